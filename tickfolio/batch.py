@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import from_cents, to_cents
-from tickfolio.functions.numbers import steady_sum, strict_sum
+from tickfolio.functions.money import from_cents, sum_cents, to_cents
+from tickfolio.functions.numbers import steady_sum
 from tickfolio.operators.feeds import concat_tables
 from tickfolio.operators.reconcile import reconcile_tables
 from tickfolio.operators.risk import latest_prices, symbol_risk
@@ -42,15 +42,20 @@ def export_rolling_metrics(
     return write_csv(rolling_metrics(ticks, window, FILE_ORDER), f"{output_folder}/rolling_metrics")
 
 
-def publish_snapshots(documents: PortfolioDocuments, risk: DataFrame, output_folder: str) -> DataFrame:
-    """Value documents read from files and write `snapshots`, with invalid ones in `rejected_portfolios`."""
-    write_table(documents.rejected(), f"{output_folder}/rejected_portfolios")
+def value_documents(documents: PortfolioDocuments, risk: DataFrame) -> DataFrame:
+    """Each valid document valued at `symbol_risk`: its `total_value` and the nested JSON `snapshot`."""
     # As one struct, the identifying columns match each other even where `file_id` is NULL.
     document = F.struct(*documents.origin).alias("document")
     nodes = documents.nodes().select(document, "node_id", "path", "name")
     held = documents.positions().select(document, "node_id", "pos_idx", "symbol", "quantity")
     snapshots = nest_snapshots(nodes, position_metrics(held, risk), by=["document"], position_order="pos_idx")
-    return write_snapshots(snapshots.select("document.*", "total_value", "snapshot"), f"{output_folder}/snapshots")
+    return snapshots.select("document.*", "total_value", "snapshot")
+
+
+def publish_snapshots(documents: PortfolioDocuments, risk: DataFrame, output_folder: str) -> DataFrame:
+    """Write the documents' `snapshots`, with invalid documents in `rejected_portfolios`."""
+    write_table(documents.rejected(), f"{output_folder}/rejected_portfolios")
+    return write_snapshots(value_documents(documents, risk), f"{output_folder}/snapshots")
 
 
 def check_totals(snapshots: DataFrame, documents: PortfolioDocuments, prices: DataFrame) -> None:
@@ -60,7 +65,7 @@ def check_totals(snapshots: DataFrame, documents: PortfolioDocuments, prices: Da
         concat_tables(values, documents.accepted().withColumn("value", F.lit(0.0)))
         .withColumn("cents", to_cents("value"))
         .groupBy(*documents.origin)
-        .agg(from_cents(strict_sum("cents")).alias("total_value"))
+        .agg(from_cents(sum_cents("cents", strict=True)).alias("total_value"))
     )
     difference = reconcile_tables(snapshots, flat, documents.origin, ["total_value"], rtol=0, atol=1e-6).first()
     if difference:
@@ -68,7 +73,12 @@ def check_totals(snapshots: DataFrame, documents: PortfolioDocuments, prices: Da
 
 
 def run_batch(
-    spark: SparkSession, tick_folder: str, portfolio_folder: str, output_folder: str, window: int = DEFAULT_WINDOW
+    spark: SparkSession,
+    tick_folder: str,
+    portfolio_folder: str,
+    output_folder: str,
+    window: int = DEFAULT_WINDOW,
+    timestamp_pattern: str | None = None,
 ) -> DataFrame:
     """Run the whole batch and return its summary, which is counted from the written outputs.
 
@@ -77,7 +87,7 @@ def run_batch(
     its own output, so a run that was stopped is simply started again.
     """
     check_window(window)
-    ticks = load_ticks(spark, tick_folder, output_folder)
+    ticks = load_ticks(spark, tick_folder, output_folder, timestamp_pattern=timestamp_pattern)
     rolling = write_table(rolling_metrics(ticks, window, FILE_ORDER), f"{output_folder}/rolling_metrics")
     risky = write_table(return_risk_metrics(ticks, window, FILE_ORDER), f"{output_folder}/return_risk_metrics")
 

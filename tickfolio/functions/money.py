@@ -13,52 +13,52 @@ from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import as_column
 
-CENTS_TYPE = "decimal(38,0)"
-
 # From this size on, neighbouring doubles are more than a cent apart and rounding changes nothing.
 _COARSER_THAN_CENTS = 2.0**46
-_LARGEST_AMOUNT = 1e33
 # Splits a double into two halves whose products with 100 are exact (Dekker, 1971).
 _SPLITTER = 2.0**27 + 1
+_LOW_BITS = 20
 
 
-def _whole_cents(amount: Column) -> Column:
-    """The amount in cents, rounded half-even on its exact binary value.
+def to_cents(amount: str) -> Column:
+    """A column or SQL expression in whole cents, as a double; NULL unless it is finite.
 
-    `round` and `bround` work on the decimal text of a double and so turn 2.675, which is stored as
-    2.67499..., into 2.68. Multiplying by 100 only misleads when the product lands on a half; the sign
-    of that multiplication's rounding error then tells on which side the true product lies.
+    The exact binary value is rounded half-even. `round` and `bround` work on the decimal text of a double and
+    so turn 2.675, which is stored as 2.67499..., into 2.68. Multiplying by 100 only misleads when the product
+    lands on a half; the sign of that multiplication's own error then tells on which side the true product lies.
     """
-    scaled = amount * 100.0
-    nearest = F.rint(scaled)
-    spread = amount * _SPLITTER
-    high = spread - (spread - amount)
-    error = (high * 100.0 - scaled) + (amount - high) * 100.0
-    return F.when(F.abs(scaled - nearest) == 0.5, F.rint(scaled + F.signum(error) * 0.5)).otherwise(nearest)
+    x = f"double({amount})"
+    scaled = f"({x} * 100)"
+    high = f"({x} * {_SPLITTER}d - ({x} * {_SPLITTER}d - {x}))"
+    error = f"({high} * 100 - {scaled}) + ({x} - {high}) * 100"
+    return F.expr(
+        f"""CASE WHEN abs({scaled} - rint({scaled})) < 0.5d THEN rint({scaled})
+                 WHEN abs({scaled}) < double('inf') THEN rint({scaled} + signum({error}) / 2) END"""
+    )
 
 
-def round_to_cents(amount: Column | str) -> Column:
-    """The amount rounded half-even to two places, as a double; NULL unless it is finite."""
-    amount = as_column(amount)
-    size = F.abs(amount)
-    # Adding zero turns a negative zero into a plain one.
-    return F.when(size < _COARSER_THAN_CENTS, _whole_cents(amount) / 100.0 + 0.0).when(size < math.inf, amount)
+def from_cents(cents: Column | str) -> Column:
+    """Whole cents as a double amount. Adding zero turns a negative zero into a plain one."""
+    return as_column(cents).cast("double") / 100.0 + 0.0
 
 
-def market_value(price: Column | str, quantity: Column | str) -> Column:
+def market_value(price: str, quantity: str) -> Column:
     """Price times quantity, rounded to cents; NULL if a factor is missing or the product is not finite."""
-    return round_to_cents(as_column(price).cast("double") * as_column(quantity))
-
+    amount = f"double({price}) * {quantity}"
+    size = F.abs(F.expr(amount))
+    return F.when(size < _COARSER_THAN_CENTS, from_cents(to_cents(amount))).when(size < math.inf, F.expr(amount))
 
-def to_cents(amount: Column | str) -> Column:
-    """The amount as a whole number of cents, for exact sums; NULL unless it is finite and below 1e33."""
-    amount = as_column(amount)
-    size = F.abs(amount)
-    ordinary = _whole_cents(amount).cast("long").cast(CENTS_TYPE)
-    outsized = (amount.cast("decimal(35,2)") * 100).cast(CENTS_TYPE)
-    return F.when(size < _COARSER_THAN_CENTS, ordinary).when(size < _LARGEST_AMOUNT, outsized)
 
+def sum_cents(cents: str, strict: bool = False) -> Column:
+    """Aggregate: the exact sum of values from `to_cents`, as a decimal that can be summed further.
 
-def from_cents(cents: Column | str) -> Column:
-    """Whole cents as a double amount."""
-    return as_column(cents).cast("double") / 100.0
+    Missing values count as 0, or make the sum NULL if it is `strict`. The high and low bits are added apart
+    as longs, which cannot overflow and is several times quicker than adding decimals. Amounts too large for a
+    double to tell cents apart are added as doubles.
+    """
+    fine = f"abs({cents}) < {100 * _COARSER_THAN_CENTS}d"
+    whole = f"if({fine}, bigint({cents}), 0)"
+    total = f"""cast(sum(shiftright({whole}, {_LOW_BITS})) AS decimal(20, 0)) * {2**_LOW_BITS}
+                + sum({whole} & {2**_LOW_BITS - 1})
+                + try_cast(sum(if(NOT {fine}, {cents}, 0)) AS decimal(36, 0))"""
+    return F.expr(f"if(count({cents}) = count(*), {total}, NULL)" if strict else total)

@@ -91,10 +91,17 @@ def portfolio_rollup(spark: SparkSession, data_dir: str, window: int = DEFAULT_W
 
 def nest_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each tree, with its rolled-up figures, as one nested JSON document."""
-    nested = snapshot.nest_snapshots(rollup.named_paths(_nodes(spark, data_dir, "name")), position_metrics(spark, data_dir))
+    paths = rollup.named_paths(_nodes(spark, data_dir, "name"))
+    nested = snapshot.nest_snapshots(paths, position_metrics(spark, data_dir))
     return write_snapshots(nested, f"{output or scratch_folder(spark, 'snapshots')}/snapshots")
 
 
+def snapshot_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tree's JSON document in numbered parts of bounded size, for trees too large for one row."""
+    paths = rollup.named_paths(_nodes(spark, data_dir, "name"))
+    return snapshot.snapshot_parts(paths, position_metrics(spark, data_dir)).drop("total_value")
+
+
 def risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its top-level portfolio's volatility that each position contributes."""
     return rollup.risk_contributions(hierarchy.node_paths(_nodes(spark, data_dir)), position_metrics(spark, data_dir))

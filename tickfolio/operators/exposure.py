@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import from_cents, to_cents
+from tickfolio.functions.money import from_cents, sum_cents, to_cents
 from tickfolio.operators.hierarchy import with_root
 from tickfolio.operators.valuation import join_market_data
 from tickfolio.plans.lookup import Lookup
@@ -21,7 +21,7 @@ def _total(cents: str) -> Column:
 
 
 def _with_cents(priced: DataFrame) -> DataFrame:
-    return priced.withColumn("cents", to_cents(F.expr("last_price * quantity")))
+    return priced.withColumn("cents", to_cents("last_price * quantity"))
 
 
 def root_positions(roots: DataFrame, positions: DataFrame, prices: DataFrame) -> DataFrame:
@@ -34,7 +34,11 @@ def lookthrough_exposure(roots: DataFrame, positions: DataFrame, prices: DataFra
     held = pin(
         root_positions(roots, positions, prices)
         .groupBy("root_id", "symbol")
-        .agg(F.count("cents").alias("position_count"), F.sum("cents").alias("net"), F.expr("sum(abs(cents)) AS gross"))
+        .agg(
+            F.count("cents").alias("position_count"),
+            sum_cents("cents").alias("net"),
+            sum_cents("abs(cents)").alias("gross"),
+        )
         .where("position_count > 0")
     )
     books = Lookup(held.groupBy("root_id").agg(_total("sum(gross)").alias("book")), "root_id")
@@ -59,9 +63,9 @@ def symbol_exposure(positions: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(
             F.count_distinct("node_id").alias("node_count"),
-            _total("sum(greatest(cents, 0))").alias("long_value"),
-            _total("sum(least(cents, 0))").alias("short_value"),
-            _total("sum(cents)").alias("net_value"),
+            from_cents(sum_cents("greatest(cents, 0)")).alias("long_value"),
+            from_cents(sum_cents("least(cents, 0)")).alias("short_value"),
+            from_cents(sum_cents("cents")).alias("net_value"),
             F.max("last_ts").alias("last_ts"),
         )
         .withColumn("stale_days", F.datediff(F.lit(market.figures["today"]).cast("date"), F.to_date("last_ts")))
@@ -73,16 +77,15 @@ def owner_gains(roots: DataFrame, positions: DataFrame, prices: DataFrame) -> Da
 
     Only positions with both a value and a cost are compared; the others are counted as skipped.
     """
-    compared = "FILTER (WHERE cents IS NOT NULL AND cost IS NOT NULL)"
     books = (
         root_positions(roots, positions, prices)
-        .withColumn("cost", to_cents(F.expr("price * quantity")))
+        .withColumn("cost", to_cents("price * quantity"))
         .groupBy("root_id")
         .agg(
             F.count("*").alias("held"),
-            F.expr(f"count(*) {compared} AS compared"),
-            F.expr(f"sum(cents) {compared} AS worth"),
-            F.expr(f"sum(cost) {compared} AS paid"),
+            F.expr("count(cents, cost) AS compared"),
+            sum_cents("if(cost IS NULL, NULL, cents)").alias("worth"),
+            sum_cents("if(cents IS NULL, NULL, cost)").alias("paid"),
         )
     )
     return (

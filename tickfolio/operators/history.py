@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import from_cents, market_value, to_cents
+from tickfolio.functions.money import from_cents, market_value, sum_cents, to_cents
 from tickfolio.functions.numbers import strict_sum
 from tickfolio.functions.returns import relative_change
 from tickfolio.operators.bars import daily_closes, daily_returns
@@ -63,10 +63,10 @@ def value_history(roots: DataFrame, positions: DataFrame, ticks: DataFrame) -> D
     )
     return (
         marked.unionByName(nothing_held)
-        .withColumn("cents", to_cents(F.expr("mark * quantity")))
+        .withColumn("cents", to_cents("mark * quantity"))
         .groupBy("root_id", "place")
         .agg(
-            from_cents(F.expr("coalesce(sum(cents), 0)")).alias("valued_total"),
+            from_cents(sum_cents("cents")).alias("valued_total"),
             F.expr("count_if(cents IS NULL) AS unvalued_count"),
         )
         .select(
@@ -122,7 +122,7 @@ def historical_value_at_risk(
     held = pin(
         root_positions(roots, positions, latest_prices(ticks))
         .groupBy("root_id", "symbol")
-        .agg(strict_sum("cents").alias("cents"))
+        .agg(sum_cents("cents", strict=True).alias("cents"))
     )
     totals = held.groupBy("root_id").agg(from_cents(strict_sum("cents")).alias("total_value"))
     exposures = held.select("root_id", "symbol", from_cents("cents").alias("value"))

@@ -14,12 +14,7 @@ from tickfolio.operators.drawdown import rows_with_drawdown
 from tickfolio.operators.rolling import DEFAULT_WINDOW, with_volatility
 from tickfolio.operators.ticks import series_ticks
 from tickfolio.plans.moments import check_window
-from tickfolio.plans.series import CONTEXT, FINAL, SLICE, TICK_ORDER, Series
-
-
-def among_last(series: Series, count: int) -> Column:
-    """True on the last `count` rows of each series, which needs a lookback of at least `count - 1`."""
-    return F.expr(f"{FINAL} AND lead(true, {count}) OVER ({series.window_sql}) IS NULL")
+from tickfolio.plans.series import CONTEXT, SLICE, TICK_ORDER, Series
 
 
 def ends_day(series: Series, count: int = 1) -> Column:
@@ -50,7 +45,7 @@ def symbol_risk(ticks: DataFrame, window: int = DEFAULT_WINDOW, order: Sequence[
     series = Series(history, order, lookback=check_window(window))
     change = zero_filled_change("price", F.lag("price").over(series.window))
     rows = rows_with_drawdown(series).withColumns(
-        {"last_price": F.when(among_last(series, 1), F.col("price")), "ret": F.when(among_last(series, window), change)}
+        {"last_price": F.when(series.among_last(1), F.col("price")), "ret": F.when(series.among_last(window), change)}
     )
     return rows.groupBy("symbol").agg(
         F.expr(f"count_if(NOT {CONTEXT}) AS tick_count"),

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import from_cents, to_cents
+from tickfolio.functions.money import from_cents, sum_cents, to_cents
 from tickfolio.functions.numbers import finite_or_null, strict_sum
 from tickfolio.operators.hierarchy import node_paths
 from tickfolio.operators.valuation import position_metrics
@@ -39,7 +39,7 @@ def _with_own_totals(nodes: DataFrame, positions: DataFrame, by: Sequence[str] =
         .groupBy(*by, "node_id")
         .agg(
             F.count("*").alias("own_count"),
-            strict_sum("cents").alias("own_cents"),
+            sum_cents("cents", strict=True).alias("own_cents"),
             strict_sum("risk").alias("own_risk"),
             F.min("drawdown").alias("own_drawdown"),
         )
@@ -69,24 +69,23 @@ def node_own_metrics(nodes: DataFrame, positions: DataFrame) -> DataFrame:
 def _gated_links(own: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per node and ancestor, with the ancestor's totals and whether the node's risk is `counted`."""
     links = own.select(
-        *by, "node_id", "own_cents", "own_risk", "own_drawdown", F.expr("array_size(path) - 1 AS depth"),
+        *by,
+        "node_id",
+        "own_cents",
+        "own_risk",
+        "own_drawdown",
+        F.expr("array_size(path) - 1 AS depth"),
         F.posexplode("path").alias("dist", "ancestor_id"),
     )
-    totals = (
-        links.groupBy(*by, "ancestor_id")
-        .agg(
-            strict_sum("own_cents").alias("cents"),
-            F.expr("sum(own_cents) FILTER (WHERE dist > 0) AS cents_below"),
-            F.min("own_drawdown").alias("max_drawdown"),
-        )
-        .select(
-            *by, "ancestor_id", from_cents("cents").alias("total_value"), "max_drawdown",
-            F.expr("cents_below > 0 AS long_below"),
-        )
+    totals = links.groupBy(*by, "ancestor_id").agg(
+        from_cents(strict_sum("own_cents")).alias("total_value"),
+        F.expr("sum(own_cents) FILTER (WHERE dist > 0) > 0 AS long_below"),
+        F.min("own_drawdown").alias("max_drawdown"),
     )
     gate = F.expr("coalesce(total_value > 0 AND if(dist = 0, own_cents > 0, long_below), false)")
     upwards = Window.partitionBy(*by, "node_id").orderBy("dist")
-    return Lookup(totals, *by, "ancestor_id").join(links, "inner").withColumn("counted", F.bool_and(gate).over(upwards))
+    with_totals = Lookup(totals, *by, "ancestor_id").join(links, "inner")
+    return with_totals.withColumn("counted", F.bool_and(gate).over(upwards))
 
 
 def roll_up(nodes: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -131,8 +130,10 @@ def risk_contributions(nodes: DataFrame, positions: DataFrame) -> DataFrame:
 
 def valuation_gaps(nodes: DataFrame, positions: DataFrame) -> DataFrame:
     """The nodes that have no total because of positions without a `value`, and what can still be valued."""
-    own = positions.groupBy("node_id", F.expr("if(value IS NULL, symbol, NULL) AS unvalued_symbol")).agg(
-        F.count("*").alias("held"), F.count("value").alias("valued"), F.sum(to_cents("value")).alias("cents")
+    own = (
+        positions.withColumn("cents", to_cents("value"))
+        .groupBy("node_id", F.expr("if(value IS NULL, symbol, NULL) AS unvalued_symbol"))
+        .agg(F.count("*").alias("held"), F.count("value").alias("valued"), sum_cents("cents").alias("cents"))
     )
     return (
         Lookup(nodes.select("node_id", "path"), "node_id")
@@ -143,7 +144,7 @@ def valuation_gaps(nodes: DataFrame, positions: DataFrame) -> DataFrame:
             F.sum("held").alias("position_count"),
             F.expr("sum(held - valued) AS unvalued_count"),
             F.count_distinct("unvalued_symbol").alias("unvalued_symbols"),
-            from_cents(F.expr("coalesce(sum(cents), 0)")).alias("valued_total"),
+            from_cents(F.sum("cents")).alias("valued_total"),
         )
         .where("unvalued_count > 0")
     )

@@ -1,4 +1,8 @@
-"""Rolled-up portfolio trees as nested JSON text."""
+"""Rolled-up portfolio trees as nested JSON text.
+
+Every node and position renders its own piece of text. In document order, a piece only needs to know the one
+before it to add the right commas and brackets, so any depth takes one sort and no recursion.
+"""
 
 from __future__ import annotations
 
@@ -7,56 +11,85 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfolio.operators.feeds import concat_tables
 from tickfolio.operators.rollup import NODE_METRICS, roll_up
+from tickfolio.plans.lookup import Lookup
+from tickfolio.plans.series import Series
 
 POSITION_FIELDS = ["symbol", "value", "volatility", "drawdown"]
+PIECES_PER_PART = 10_000
 
+# What goes between the previous piece and this one. A node's piece leaves its list of positions open.
+_JOINT = """
+    CASE WHEN slot IS NOT NULL THEN if(previous.slot IS NULL, '', ',')
+         WHEN depth = 0 THEN ''
+         WHEN depth > previous.depth THEN '],"sub_portfolios":['
+         ELSE repeat(']}', previous.depth - depth + 1) || ',' END"""
+_ENDING = "if(is_last, repeat(']}', depth + 1), '')"
 
-def _json(fields: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
+def open_json(fields: Sequence[str]) -> Column:
+    """Flat columns as a JSON object, missing values included, without its closing brace."""
+    return F.rtrim(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), F.lit("}"))
 
-def _open_node() -> Column:
-    """A node's object up to the start of its list of positions."""
-    return F.concat(F.rtrim(_json(["name", *NODE_METRICS]), F.lit("}")), F.lit(',"positions":['))
 
+def _joined_by(order: str) -> Column:
+    return F.expr(f"array_join(sort_array(collect_list(struct({order}, text))).text, '')")
 
-def _joint(previous_depth: str, depth: str) -> str:
-    """SQL for the text between a node's last position and the node that follows it in document order."""
-    return f"""CASE WHEN {depth} = 0 THEN '' WHEN {depth} > {previous_depth} THEN '],"sub_portfolios":['
-               ELSE repeat(']}}', {previous_depth} - {depth} + 1) || ',' END"""
+
+def snapshot_parts(
+    nodes: DataFrame,
+    positions: DataFrame,
+    by: Sequence[str] = (),
+    position_order: str = "position_id",
+    pieces_per_part: int = PIECES_PER_PART,
+) -> DataFrame:
+    """Each root's JSON document as `text` in parts of bounded size, to be read in order of `part_no`.
+
+    This is the form for trees of any size: a large tree is spread over many tasks. The arguments are those
+    of `roll_up`, with a `name` on each node. Children follow `node_id`, and `sub_portfolios` is left out
+    where there are none. Parts count their own nodes and positions, and the first has the `total_value`.
+    """
+    tree = [*by, "root_id"]
+    place = ["element_at(path, -1) AS root_id", "reverse(path) AS place", "array_size(path) - 1 AS depth"]
+    rolled = Lookup(roll_up(nodes, positions, by).selectExpr("*", *place).drop("path"), *by, "node_id")
+    node_text = F.concat(open_json(["name", *NODE_METRICS]), F.lit(',"positions":[')).alias("text")
+    position_text = F.concat(open_json(POSITION_FIELDS), F.lit("}")).alias("text")
+    slot = F.col(position_order).alias("slot")
+    pieces = concat_tables(
+        rolled.table.select(*tree, "place", "depth", "total_value", node_text),
+        rolled.join(positions, "inner").select(*tree, "place", "depth", slot, position_text),
+    )
+
+    document = Series(pieces, order=("place", "slot"), lookback=1, keys=tree)
+    context = {"previous": F.lag(F.struct("depth", "slot")).over(document.window), "is_last": document.among_last(1)}
+    return (
+        document.own_rows(document.numbered_rows().withColumns(context))
+        .withColumn("text", F.expr(f"{_JOINT} || text || {_ENDING}"))
+        .groupBy(*tree, F.expr(f"(row_no - 1) div {pieces_per_part} + 1 AS part_no"))
+        .agg(
+            F.expr("count_if(slot IS NULL) AS node_count"),
+            F.count("slot").alias("position_count"),
+            F.expr("max(total_value) FILTER (WHERE depth = 0) AS total_value"),
+            _joined_by("row_no").alias("text"),
+        )
+    )
 
 
 def nest_snapshots(
     nodes: DataFrame, positions: DataFrame, by: Sequence[str] = (), position_order: str = "position_id"
 ) -> DataFrame:
-    """One row per root with its counts, `total_value` and `snapshot`, the whole rolled-up tree as JSON.
+    """One row per root with its counts, `total_value` and `snapshot`: its `snapshot_parts` joined up.
 
-    The arguments are those of `roll_up`, with a `name` on each node. Children follow `node_id`, and
-    `sub_portfolios` is left out where there are none. Every node renders its own text; sorted by path,
-    the pieces only need brackets between them, so any depth takes a single aggregation.
+    A Spark string holds at most 2 GB, some fifteen million positions. Keep larger trees in parts.
     """
-    listed = (
-        positions.groupBy(*by, "node_id")
-        .agg(F.sort_array(F.collect_list(F.struct(position_order, _json(POSITION_FIELDS).alias("text")))).alias("held"))
-        .select(*by, "node_id", F.array_size("held").alias("held_count"), F.array_join("held.text", ",").alias("held"))
-    )
-    piece = F.struct(
-        F.reverse("path").alias("place"),
-        F.expr("array_size(path) - 1 AS depth"),
-        F.concat_ws("", _open_node(), "held").alias("text"),
-    )
-    body = f"transform(pieces, (piece, i) -> {_joint('get(pieces, i - 1).depth', 'piece.depth')} || piece.text)"
     return (
-        roll_up(nodes, positions, by)
-        .join(listed, [*by, "node_id"], "left")
-        .groupBy(*by, F.expr("element_at(path, -1) AS root_id"))
+        snapshot_parts(nodes, positions, by, position_order)
+        .groupBy(*by, "root_id")
         .agg(
-            F.count("*").alias("node_count"),
-            F.expr("coalesce(sum(held_count), 0) AS position_count"),
-            F.expr("max(total_value) FILTER (WHERE array_size(path) = 1) AS total_value"),
-            F.sort_array(F.collect_list(piece)).alias("pieces"),
+            F.sum("node_count").alias("node_count"),
+            F.sum("position_count").alias("position_count"),
+            F.max("total_value").alias("total_value"),
+            _joined_by("part_no").alias("snapshot"),
         )
-        .withColumn("snapshot", F.expr(f"array_join({body}, '') || repeat(']}}', element_at(pieces, -1).depth + 1)"))
-        .drop("pieces")
     )

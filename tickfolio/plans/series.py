@@ -106,6 +106,10 @@ class Series:
         """
         return F.expr(f"coalesce(NOT lead({CONTEXT}) OVER ({self.window_sql}), {FINAL})")
 
+    def among_last(self, count: int) -> Column:
+        """True on the last `count` rows of each series, as seen in its last slice with `count - 1` of lookback."""
+        return F.expr(f"{FINAL} AND lead(true, {count}) OVER ({self.window_sql}) IS NULL")
+
     def rows(self, **carries: Carry) -> DataFrame:
         """The table with its context rows, the slice columns and one column per carry.
 
@@ -117,7 +121,8 @@ class Series:
         located = self._locate()
         # Cuts alternate between the start of a context and the start of a slice, so a row that has
         # passed an odd number of them is also context for the next slice.
-        slices = "if(_passed % 2 = 0, array(_passed >> 1), array(_passed >> 1, (_passed >> 1) + 1))"
+        own = "shiftright(_passed, 1)"
+        slices = f"if(_passed % 2 = 0, array({own}), array({own}, {own} + 1))"
         rows = (
             located.selectExpr("*", f"explode_outer({slices}) AS {SLICE}")
             .selectExpr("*", f"2 * {SLICE} > _passed AS {CONTEXT}", f"2 * {SLICE} = _cut_count AS {FINAL}")
@@ -187,7 +192,7 @@ class Series:
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE)
         return (
             located.where("_cut_count > 0")
-            .groupBy(*self.keys, F.expr("((_passed + 1) >> 1) + 1").alias(SLICE))
+            .groupBy(*self.keys, F.expr("shiftright(_passed + 1, 1) + 1").alias(SLICE))
             .agg(*(carry.partial.alias(name) for name, carry in carries.items()))
             .withColumns({name: carry.combine(name).over(earlier) for name, carry in carries.items()})
         )

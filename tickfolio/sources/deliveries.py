@@ -3,40 +3,59 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfolio.plans.sizes import spread
 from tickfolio.sources import folders
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Add the `file` that each row was read from, and its `file_id` if the name starts with a number."""
-    number = F.regexp_extract("_metadata.file_name", r"^(-?\d+)[._]", 1).try_cast("long")
-    return text.select(number.alias("file_id"), F.col("_metadata.file_name").alias("file"), "*")
+def read_files(spark: SparkSession, folder: str, source: str, stream: bool = False, **options) -> DataFrame:
+    """Read all files under `folder` with a Spark file `source`, at once or as a `stream`.
+
+    Each row also has its `file`, as a path within the folder, and the `block` of that file that it is in.
+    """
+    reader = spark.readStream if stream else spark.read
+    return reader.load(folder, source, recursiveFileLookup=True, **options).select(
+        F.substring_index("_metadata.file_path", folders.uri(spark, folder).path + "/", -1).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "*",
+    )
+
+
+def with_file_id(rows: DataFrame) -> DataFrame:
+    """Add `file_id`: the number of the delivery, if the path in `file` starts with one."""
+    number = F.regexp_extract("file", r"^(?:file_id=)?(-?\d+)[._/]", 1).try_cast("long")
+    return rows.select(number.alias("file_id"), "*")
 
 
 def unpack(archive: DataFrame, folder: str, extension: str) -> str:
-    """Write each archived body to `<folder>/<file_id>.<extension>`, from the executors, and return `folder`.
+    """Add each archived body to `folder` as a file named after its `file_id`, and return `folder`.
 
-    A file appears under its name only when complete, and a retried task writes the same files again. Spark
-    never lists a file of zero bytes, so an empty delivery is written as one empty line.
+    Spark never lists a file of zero bytes, so an empty delivery is written as one empty line.
     """
-    uri = folders.make(archive.sparkSession, folder).replace("s3a:", "s3:", 1)
+    spark = archive.sparkSession
+    bodies = spread(archive.select("file_id", "body"), "file_id")
+    location = folders.uri(spark, folder)
+    if location.scheme != "file":
+        bodies.fillna("").write.mode("append").partitionBy("file_id").text(folder)
+        return folder
 
-    def write(batches):
-        from pyarrow.fs import FileSystem
+    # On a mounted file system, tasks write the files directly, which is far quicker than a folder for each.
+    # A file appears under its name only when complete, and a retried task writes the same files again.
+    target = Path(unquote(location.path))
 
-        files, base = FileSystem.from_uri(uri)
+    def write(batches):
         for batch in batches:
-            for file_id, body in zip(*batch.to_pydict().values()):
-                hidden = f"{base}/.{uuid.uuid4().hex}"
-                with files.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(body or b"\n")
-                files.move(hidden, f"{base}/{file_id}.{extension}")
+            for file_id, body in zip(batch["file_id"].to_pylist(), batch["body"].cast("binary").to_pylist()):
+                hidden = target / f".{uuid.uuid4().hex}"
+                hidden.write_bytes(body or b"\n")
+                hidden.rename(target / f"{file_id}.{extension}")
             yield batch.select(["file_id"])
 
-    bodies = spread(archive.selectExpr("file_id", "cast(body AS binary) AS body"), "file_id")
+    folders.make(spark, folder)
     bodies.mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
     return folder

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from urllib.parse import SplitResult, urlsplit
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def make(spark: SparkSession, path: str) -> str:
-    """Make a folder unless it exists, and return its full URI."""
+def uri(spark: SparkSession, path: str) -> SplitResult:
+    """A path in full, with the scheme of its file system."""
+    files, location = _resolve(spark, path)
+    return urlsplit(files.makeQualified(location).toUri().toString())
+
+
+def make(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
     files, location = _resolve(spark, path)
     files.mkdirs(location)
-    return files.makeQualified(location).toUri().toString()
 
 
 def make_temporary(spark: SparkSession, path: str) -> None:
@@ -29,4 +36,4 @@ def make_temporary(spark: SparkSession, path: str) -> None:
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly under `path` into which a Spark write has been committed."""
     files, pattern = _resolve(spark, f"{path}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or []]
+    return [marker.getPath().toString().split("/")[-2] for marker in files.globStatus(pattern) or []]

@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 
 from tickfolio.functions.columns import quoted
 from tickfolio.operators.rollup import DEFAULT_NAME, NODE_METRICS
-from tickfolio.operators.snapshot import POSITION_FIELDS
+from tickfolio.operators.snapshot import POSITION_FIELDS, open_json
 from tickfolio.plans.scratch import pin
 from tickfolio.plans.sizes import gathered, spread
-from tickfolio.sources.deliveries import with_origin
+from tickfolio.sources.deliveries import read_files, with_file_id
 
 _JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
@@ -39,7 +39,7 @@ def _list_of(node: dict, key: str) -> list[dict]:
 def _text(value: object, what: str) -> str:
     if not isinstance(value, str):
         raise ValueError(f"{what} is missing or not text")
-    return value if value.isascii() else _LONE_SURROGATE.sub("�", value)
+    return value if value.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", value)
 
 
 def _quantity(value: object) -> float:
@@ -171,7 +171,8 @@ class PortfolioDocuments:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: `file_id`, `file` and its whole text as `body`."""
-    return gathered(with_origin(spark.read.text(folder, wholetext=True)).withColumnRenamed("value", "body"))
+    files = read_files(spark, folder, "binaryFile")
+    return with_file_id(gathered(files).selectExpr("file", "cast(content AS string) AS body"))
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
@@ -180,8 +181,8 @@ def write_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
     Each document is one line of UTF-8 JSON: the identifying columns, then the tree under "snapshot".
     """
     labels = snapshots.drop("snapshot")
-    opening = F.rtrim(F.to_json(F.struct(*labels.columns), {"ignoreNullFields": "false"}), F.lit("}"))
-    snapshots.select(F.concat(opening, F.lit(_SNAPSHOT_KEY), "snapshot", F.lit("}"))).write.mode("overwrite").text(path)
+    line = F.concat(open_json(labels.columns), F.lit(_SNAPSHOT_KEY), "snapshot", F.lit("}"))
+    snapshots.select(line).write.mode("overwrite").text(path)
     return read_snapshots(snapshots.sparkSession, path, labels.schema)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tickfolio.operators.drawdown import rows_with_drawdown
 from tickfolio.operators.feeds import concat_tables
 from tickfolio.operators.profile import mark_late
-from tickfolio.operators.risk import among_last
 from tickfolio.operators.rolling import DEFAULT_WINDOW, PRICE_METRICS, with_return, with_statistics
 from tickfolio.operators.ticks import positive_ticks, series_ticks
 from tickfolio.plans.moments import check_window
@@ -45,11 +44,10 @@ class LiveRollingMetrics(Updater):
     def update(self, rows: DataFrame, load: int) -> None:
         ticks = _continued(rows, self.tails, load)
         series = Series(ticks.where("NOT late"), order=("seq",), lookback=self.window)
-        marked = with_return(series.rows(), series).withColumn("in_tail", among_last(series, self.window))
-        measured = series.own_rows(with_statistics(marked, series, self.window, PRICE_METRICS))
-        done = pin(concat_tables(measured, ticks.where("late")))
-        self.metrics.append(done.where("fresh"), load)
-        self.tails.upsert(done.where("in_tail"), load)
+        marked = with_return(series.rows(), series).withColumn("in_tail", series.among_last(self.window))
+        measured = pin(with_statistics(marked, series, self.window, PRICE_METRICS))
+        self.metrics.append(concat_tables(series.own_rows(measured), ticks.where("late")).where("fresh"), load)
+        self.tails.upsert(measured.where("in_tail"), load)
 
     def result(self) -> DataFrame:
         return self.metrics.read().drop("load")

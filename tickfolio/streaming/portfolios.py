@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import from_cents, to_cents
+from tickfolio.functions.money import from_cents, sum_cents, to_cents
 from tickfolio.operators.feeds import concat_tables
 from tickfolio.operators.hierarchy import node_paths
 from tickfolio.operators.rolling import DEFAULT_WINDOW
@@ -52,11 +52,11 @@ class PortfolioValues(Updater):
         how = "left" if opening else "inner"
         own = (
             moves.join(self.positions, how)
-            .withColumn("new_cents", to_cents(F.expr("latest.price * quantity")))
-            .withColumn("old_cents", to_cents(F.expr("previous.price * quantity")))
+            .withColumn("new_cents", to_cents("latest.price * quantity"))
+            .withColumn("old_cents", to_cents("previous.price * quantity"))
             .groupBy("node_id")
             .agg(
-                F.expr("coalesce(sum(new_cents), 0) - coalesce(sum(old_cents), 0) AS cents"),
+                (sum_cents("new_cents") - sum_cents("old_cents")).alias("cents"),
                 F.expr(f"count({'*' if opening else 'old_cents'}) - count(new_cents) AS unvalued"),
                 F.max("latest.ts").alias("as_of"),
             )

@@ -44,7 +44,7 @@ class Updater(ABC):
         if load in finished:
             return False
         if load < max(finished, default=0):
-            raise ValueError(f"load {load} is out of order: loads count up from 0, and {finished} are finished")
+            raise ValueError(f"load {load} is out of order: load numbers start at 0 or more and only go up")
         self.update(rows, load)
         return True
 
