@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.awkward_data import awkward_tables, write_tables
 from tests.support import DataSet, start_session
 from tickfolio.plans.sizes import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 
@@ -13,6 +14,21 @@ def spark():
     return start_session()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session in which small input takes the plans for large input: sliced series and salted joins."""
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "45")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    return session
+
+
+@pytest.fixture(params=["spark", "spark_at_scale"])
+def either_spark(request):
+    """Run a test once with each kind of plan."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample():
     return DataSet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
@@ -23,19 +39,6 @@ def larger_sample():
     return DataSet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture
-def at_scale(spark):
-    """Make small input take the plans meant for large input: sliced series, salted joins, no broadcasts."""
-    settings = {GROUP_ROWS_SETTING: "30", BROADCAST_BYTES_SETTING: "0"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
-@pytest.fixture(params=["plain", "at_scale"])
-def either_plan(request):
-    """Run a test once with each kind of plan."""
-    if request.param == "at_scale":
-        request.getfixturevalue("at_scale")
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return DataSet(write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()))

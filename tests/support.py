@@ -8,6 +8,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickfolio.session import build_session
 from tickfolio.sources.tables import SCHEMAS
@@ -24,6 +26,8 @@ def start_session() -> SparkSession:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            # Tests are over before the optimising compiler would pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -39,7 +43,9 @@ class DataSet:
         for name in SCHEMAS:
             self._duck.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
 
-    def query(self, sql: str) -> pa.Table:
+    def query(self, sql: str, **extra_tables: pa.Table) -> pa.Table:
+        for name, rows in extra_tables.items():
+            self._duck.register(name, rows)
         return self._duck.sql(sql).to_arrow_table()
 
     def rows(self, sql: str) -> list[tuple]:
@@ -53,13 +59,18 @@ def minute(number: float) -> dt.datetime:
 
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A small table from Python rows."""
-    return spark.createDataFrame(rows, schema).coalesce(2).checkpoint()
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow_table(rows, to_arrow_schema(fields)), fields).repartition(2)
+
+
+def _arrow_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def price_ticks(spark: SparkSession, **prices: list[float | None]) -> DataFrame:
     """Ticks one minute apart for each symbol, stored in reverse order."""
     listed = [(symbol, minute(n), price) for symbol, series in prices.items() for n, price in enumerate(series)]
-    rows = [(seq, symbol, ts, None if price is None else float(price)) for seq, (symbol, ts, price) in enumerate(listed)]
+    rows = [(seq, *tick) for seq, tick in enumerate(listed)]
     return table(spark, "seq long, symbol string, ts timestamp_ntz, price double", rows[::-1])
 
 
@@ -72,14 +83,15 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     """Same columns, types and rows in any order. Doubles agree to nine digits, and NULL is never NaN."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, list):
-        expected = pa.Table.from_pylist([dict(zip(actual.column_names, row, strict=True)) for row in expected], actual.schema)
+        expected = _arrow_table(expected, actual.schema)
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
 
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (rows.sort_by([(field.name, "ascending") for field in exact_first]) for rows in (actual, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in exact_first:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):

@@ -52,7 +52,8 @@ def concat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row and symbol counts of each input table, as a check on a load."""
-    return profile.table_profile({name: read_table(spark, data_dir, name) for name in ("ticks", "backup_ticks", "positions")})
+    names = ("ticks", "backup_ticks", "positions")
+    return profile.table_profile({name: read_table(spark, data_dir, name) for name in names})
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_tick_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the ticks with amendments and cancellations merged in, and set unmatched corrections aside."""
     output = output or scratch_folder(spark, "corrected")
-    corrected = feeds.apply_corrections(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "tick_corrections"))
+    corrections = read_table(spark, data_dir, "tick_corrections")
+    corrected = feeds.apply_corrections(read_table(spark, data_dir, "ticks"), corrections)
     write_table(corrected.unmatched, f"{output}/unmatched_corrections")
     return write_table(corrected.ticks, f"{output}/ticks").select("seq", "ts", "symbol", "price", "correction_id")
 

@@ -41,4 +41,5 @@ def symbol_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each recent tick is to be corrected, learned from earlier corrections."""
-    return misprints.bad_tick_scores(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "tick_corrections"))
+    corrections = read_table(spark, data_dir, "tick_corrections")
+    return misprints.bad_tick_scores(read_table(spark, data_dir, "ticks"), corrections)

@@ -37,7 +37,8 @@ def market_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_metrics(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Every position's value, with its symbol's volatility and drawdown."""
-    return valuation.position_metrics(_positions(spark, data_dir), symbol_risk(spark, data_dir, window)).drop("quantity")
+    risk = symbol_risk(spark, data_dir, window)
+    return valuation.position_metrics(_positions(spark, data_dir), risk).drop("quantity")
 
 
 def unpriced_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def write_table_csv(spark: SparkSession, data_dir: str, output: str | None = Non
     """Export the valued holdings, with their portfolios' names, as CSV."""
     valued = valuation.position_values(_positions(spark, data_dir), latest_price(spark, data_dir))
     named = Lookup(_nodes(spark, data_dir, "name").drop("parent_id"), "node_id").join(valued)
-    holdings = named.select("position_id", "node_id", "name", "symbol", finite_or_null("quantity").alias("quantity"), "value")
+    quantity = finite_or_null("quantity").alias("quantity")
+    holdings = named.select("position_id", "node_id", "name", "symbol", quantity, "value")
     return write_csv(holdings, f"{output or scratch_folder(spark, 'export')}/holdings")
 
 

@@ -10,7 +10,7 @@ def money(amount: str) -> str:
 
 def strict_sum(term: str, where: str = "position_id IS NOT NULL") -> str:
     """A sum that is 0 without terms and NULL if any term is."""
-    return f"CASE WHEN count(*) FILTER ({where} AND {term} IS NULL) = 0 THEN coalesce(sum({term}) FILTER ({where}), 0) END"
+    return f"if(count(*) FILTER ({where} AND {term} IS NULL) = 0, coalesce(sum({term}) FILTER ({where}), 0), NULL)"
 
 
 def gated(valued: str, cases: str) -> str:
@@ -42,12 +42,14 @@ TABLES = f"""
         SELECT child.node_id, root_id, list_prepend(child.node_id, path)
         FROM portfolio_nodes child JOIN paths ON child.parent_id = paths.node_id),
     links AS (SELECT node_id, root_id, unnest(path) AS ancestor_id, unnest(range(len(path)))::INT AS dist FROM paths),
-    valued AS (SELECT *, {money("quantity * last_price")} AS value FROM positions LEFT JOIN ({SYMBOL_RISK}) USING (symbol))"""
+    valued AS (SELECT *, {money("quantity * last_price")} AS value
+               FROM positions LEFT JOIN ({SYMBOL_RISK}) USING (symbol))"""
 GATED = f"{TABLES}, {gated('(SELECT *, 0 AS case_key FROM valued)', '[0]')}"
 
 POSITION_PRICE_JOIN = f"{TABLES} SELECT position_id, node_id, symbol, last_ts, last_price FROM valued"
 MARKET_VALUE = f"{TABLES} SELECT position_id, node_id, symbol, value::DOUBLE AS value FROM valued"
-POSITION_METRICS = f"{TABLES} SELECT position_id, node_id, symbol, value::DOUBLE AS value, volatility, drawdown FROM valued"
+POSITION_METRICS = f"""{TABLES}
+    SELECT position_id, node_id, symbol, value::DOUBLE AS value, volatility, drawdown FROM valued"""
 
 UNPRICED_POSITIONS = f"""{TABLES}
     SELECT position_id, node_id, symbol,
@@ -162,6 +164,7 @@ HISTORICAL_VALUE_AT_RISK = f"""{TABLES},
     profits AS (
         SELECT root_id, ({strict_sum("value")})::DOUBLE AS total_value, sum(value * coalesce(ret, 0)) AS profit
         FROM held LEFT JOIN moves USING (symbol, trade_date) GROUP BY root_id, trade_date
-        QUALIFY row_number() OVER (PARTITION BY root_id ORDER BY profit) <= ceil(count(*) OVER (PARTITION BY root_id) / 20))
+        QUALIFY row_number() OVER (PARTITION BY root_id ORDER BY profit)
+                <= ceil(count(*) OVER (PARTITION BY root_id) / 20))
     SELECT root_id, total_value, -max(profit) AS value_at_risk, -avg(profit) AS expected_shortfall
     FROM profits WHERE total_value IS NOT NULL GROUP BY ALL"""

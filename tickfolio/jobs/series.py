@@ -19,7 +19,8 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _statistic(spark: SparkSession, data_dir: str, window: int, **statistics: str) -> DataFrame:
-    return rolling.rolling_statistics(_ticks(spark, data_dir), statistics, window).select("seq", "symbol", "ts", *statistics)
+    measured = rolling.rolling_statistics(_ticks(spark, data_dir), statistics, window)
+    return measured.select("seq", "symbol", "ts", *statistics)
 
 
 def rolling_metrics(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
@@ -40,7 +41,8 @@ def rolling_volatility(spark: SparkSession, data_dir: str, window: int = DEFAULT
 def forward_filled_metrics(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Return statistics that bridge missing prices by carrying the last known one forward."""
     statistics = {"ret_mean": "return_mean", "ret_std": "return_std", "sharpe": "rolling_sharpe"}
-    return rolling.rolling_statistics(_ticks(spark, data_dir), statistics, window, forward_fill=True).drop("ts", "price")
+    measured = rolling.rolling_statistics(_ticks(spark, data_dir), statistics, window, forward_fill=True)
+    return measured.drop("ts", "price")
 
 
 def multi_window_metrics(spark: SparkSession, data_dir: str, windows: Sequence[int] = (5, 50, 200)) -> DataFrame:
@@ -99,7 +101,9 @@ def price_series(spark: SparkSession, data_dir: str, symbol: str = INDEX_FUND) -
     return ticks.price_series(_ticks(spark, data_dir), symbol)
 
 
-def price_vs_ma(spark: SparkSession, data_dir: str, symbol: str = INDEX_FUND, window: int = DEFAULT_WINDOW) -> DataFrame:
+def price_vs_ma(
+    spark: SparkSession, data_dir: str, symbol: str = INDEX_FUND, window: int = DEFAULT_WINDOW
+) -> DataFrame:
     """One symbol's prices beside their moving average, for a chart."""
     return rolling.price_vs_ma(_ticks(spark, data_dir), symbol, window).select("row_no", "seq", "ts", "price", "ma")
 

@@ -68,7 +68,8 @@ REFRESHED_ROLLUP = f"""{GATED},
     overnight AS (SELECT * FROM ticks WHERE received_at < (SELECT max(ts)::DATE FROM ticks)),
     earlier AS (SELECT node_id, position_id, {money("quantity * last_price")} AS value
                 FROM positions LEFT JOIN ({symbol_risk("overnight")}) USING (symbol)),
-    previous AS (SELECT ancestor_id, {strict_sum("value")} AS was FROM links LEFT JOIN earlier USING (node_id) GROUP BY ALL)
+    previous AS (SELECT ancestor_id, {strict_sum("value")} AS was
+                 FROM links LEFT JOIN earlier USING (node_id) GROUP BY ALL)
     SELECT node_id, was::DOUBLE AS previous_total, total_value, (total - was)::DOUBLE AS value_change,
            aggregate_volatility, rolled.max_drawdown
     FROM previous JOIN totals USING (ancestor_id) JOIN rolled ON ancestor_id = node_id"""

@@ -66,6 +66,7 @@ def volatility_forecast(ticks: DataFrame, size: int = DEFAULT_WINDOW, held_out_p
     if figures["fitted"] >= _MIN_TRAINING_BLOCKS:
         examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.where(fitted))
         model = LinearRegression(labelCol="target", solver="normal", regParam=1e-3).fit(examples)
-        predicted = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+        terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+        predicted = sum(terms, F.lit(model.intercept))
     forecast = F.coalesce(finite_or_null(F.exp(predicted)), F.exp("last_actual"), F.lit(0.0))
     return rows.where("block_no > last_fitted").select("symbol", "block_no", "actual", forecast.alias("forecast"))

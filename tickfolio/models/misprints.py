@@ -26,7 +26,7 @@ def tick_features(ticks: DataFrame) -> DataFrame:
     `spike` is how far it lies outside the prices before and after it, `jump` its distance from the one
     before, and `usual` the size of the symbol's recent moves.
     """
-    series = Series(positive_ticks(ticks.select("seq", "symbol", "ts", "price", "venue")), lookback=_USUAL_MOVE_TICKS + 2)
+    series = Series(positive_ticks(ticks), lookback=_USUAL_MOVE_TICKS + 2)
     level = F.log("price")
     moves = series.rows().withColumns(
         {
@@ -58,16 +58,16 @@ def bad_tick_scores(ticks: DataFrame, corrections: DataFrame, held_out_percent:
     held_out = len(days) * held_out_percent // 100
     scored = F.col("trade_date") >= F.lit(days.dates[-held_out]).cast("date") if held_out else F.lit(False)
 
-    venues = Lookup(
-        days.rows.where(~scored).groupBy("venue_key").agg(F.count("*").alias("seen"), F.count_if("corrected").alias("hits")),
-        "venue_key",
-        seen=F.sum("seen"),
-        hits=F.sum("hits"),
-    )
+    record = F.count("*").alias("seen"), F.count_if("corrected").alias("hits")
+    by_venue = days.rows.where(~scored).groupBy("venue_key").agg(*record)
+    venues = Lookup(by_venue, "venue_key", seen=F.sum("seen"), hits=F.sum("hits"))
     rate = venues.figures["hits"] / venues.figures["seen"] if venues.figures["seen"] else 0.0
     rows = venues.join(days.rows)
-    # Without examples of both kinds there is nothing to learn, and the size of the spike has to do.
-    score = _fitted_score(rows.where(~scored), rate) if 0 < rate < 1 else F.expr(f"spike / (spike + 10 * (usual + {_NOISE}d))")
+    if 0 < rate < 1:
+        score = _fitted_score(rows.where(~scored), rate)
+    else:
+        # Without examples of both kinds there is nothing to learn, and the size of the spike has to do.
+        score = F.expr(f"spike / (spike + 10 * (usual + {_NOISE}d))")
     return rows.where(scored).select("seq", "symbol", "corrected", score.alias("score"))
 
 

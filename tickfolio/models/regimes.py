@@ -27,7 +27,8 @@ def _smooth(densities: np.ndarray, moves: np.ndarray, present: np.ndarray) -> tu
     for day in range(len(densities) - 1, 0, -1):
         behind[day - 1] = np.einsum("sij,sj->si", moves, densities[day] * behind[day] / scale[day])
     arrivals = (densities * behind / scale * present)[1:]
-    return ahead * behind * present, moves * np.einsum("dsi,dsj->sij", ahead[:-1], arrivals), np.log(scale).sum(axis=(0, 2))
+    counts = moves * np.einsum("dsi,dsj->sij", ahead[:-1], arrivals)
+    return ahead * behind * present, counts, np.log(scale).sum(axis=(0, 2))
 
 
 def _turbulence(series: pd.Series) -> pd.Series:

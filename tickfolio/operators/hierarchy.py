@@ -53,7 +53,8 @@ def _climb(nodes: DataFrame, with_path: bool) -> DataFrame:
         jumps = _JUMPS_PER_BROADCAST if known.is_small else 1
         moving = state.where(_CLIMBING)
         for _ in range(jumps):
-            moving = known.join(moving.selectExpr("*", "_climb.above AS _next")).select("_node", climbed.alias("_climb"))
+            joined = known.join(moving.selectExpr("*", "_climb.above AS _next"))
+            moving = joined.select("_node", climbed.alias("_climb"))
         state = state.where(f"NOT ({_CLIMBING})").unionByName(moving)
         reach *= jumps + 1
 

@@ -35,7 +35,8 @@ def similar_portfolios(
     holdings = pin(positions.where("symbol IS NOT NULL").select("node_id", "symbol").distinct())
     # Two independent 64-bit hashes identify a set.
     basket = "struct(count(*) AS size, bit_xor(xxhash64(0, symbol)) AS a, bit_xor(xxhash64(1, symbol)) AS b)"
-    members = pin(holdings.groupBy("node_id").agg(F.expr(basket).alias("basket")).where(f"basket.size >= {min_symbols}"))
+    sets = holdings.groupBy("node_id").agg(F.expr(basket).alias("basket"))
+    members = pin(sets.where(f"basket.size >= {min_symbols}"))
     baskets = Lookup(members.groupBy("basket").agg(F.min("node_id").alias("leader"), _shards(positions)), "basket")
     leaders = baskets.table.selectExpr("leader", "basket.size", "shards")
 

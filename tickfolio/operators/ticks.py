@@ -68,7 +68,7 @@ def head_per_symbol(ticks: DataFrame, limit: int, order: Sequence[str] = ("seq",
     # Slices that start beyond the limit are left out before the shuffle.
     rows = series.rows(_earlier=counted()).where(earlier < limit)
     numbered = rows.withColumn("row_no", earlier + F.row_number().over(series.window))
-    return series.own_rows(numbered).where(F.col("row_no") <= limit).select(*ticks.columns, "row_no")
+    return series.own_rows(numbered).where(F.col("row_no") <= limit).drop("_earlier")
 
 
 def store_sorted(ticks: DataFrame, path: str, order: Sequence[str] = TICK_ORDER) -> DataFrame:

@@ -37,9 +37,10 @@ class Lookup:
         """Join `rows` to the table; `how` is "left", "inner", "left_semi" or "left_anti"."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        # The hint keeps Spark from broadcasting after all, on the strength of a low estimate.
         busy = self._busy_keys(rows)
         if busy is None:
-            return rows.join(self.table, self.keys, how)
+            return rows.join(self.table.hint("merge"), self.keys, how)
 
         def with_salt(side: DataFrame, salt: Column) -> DataFrame:
             counted = side.join(F.broadcast(busy), F.xxhash64(*self.keys) == F.col("_key"), "left")
@@ -48,7 +49,7 @@ class Lookup:
         salts = F.coalesce("_salts", F.lit(1))
         scattered = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
         repeated = with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return scattered.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return scattered.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _busy_keys(self, rows: DataFrame) -> DataFrame | None:
         """The hashes of the keys that need salting, NULL keys included, and over how many tasks."""

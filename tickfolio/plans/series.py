@@ -128,7 +128,10 @@ class Series:
             .selectExpr("*", f"2 * {SLICE} > _passed AS {CONTEXT}", f"2 * {SLICE} = _cut_count AS {FINAL}")
             .drop("_passed", "_cut_count")
         )
-        return rows.join(F.broadcast(self._carried(located, carries)), self.partition, "left") if carries else rows
+        if not carries:
+            return rows
+        carried = rows.join(F.broadcast(self._carried(located, carries)), self.partition, "left")
+        return carried.selectExpr(*map(quoted, [*rows.columns, *carries]))
 
     def numbered_rows(self, **carries: Carry) -> DataFrame:
         """`rows` with `row_no`, each row's place in its whole series, from 1."""

@@ -15,7 +15,6 @@ from tickfolio.operators.valuation import position_metrics
 from tickfolio.operators.versions import VERSION_ORDER
 from tickfolio.plans.lookup import Lookup
 from tickfolio.sources.portfolio_json import PortfolioDocuments
-from tickfolio.streaming.prices import TICK_TYPE
 from tickfolio.streaming.restated import SymbolRisk
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 from tickfolio.streaming.updater import Updater
@@ -29,20 +28,22 @@ class PortfolioValues(Updater):
     """
 
     def __init__(self, spark: SparkSession, folder: str, nodes: DataFrame, positions: DataFrame):
+        prices = "symbol string, ts timestamp_ntz, seq long, price double"
         values = "node_id long, cents decimal(38,0), unvalued long, as_of timestamp_ntz"
         self.paths = node_paths(nodes.select("node_id", "parent_id"))
         self.positions = positions.select("position_id", "node_id", "symbol", "quantity")
-        self.prices = KeyedTable(spark, f"{folder}/prices", f"symbol string, latest {TICK_TYPE}", ["symbol"])
+        self.prices = KeyedTable(spark, f"{folder}/prices", prices, ["symbol"])
         self.values = KeyedTable(spark, f"{folder}/values", values, ["node_id"])
         super().__init__(folder, self.values)
 
     def update(self, rows: DataFrame, load: int) -> None:
-        offered = series_ticks(rows).selectExpr("symbol", "struct(ts, seq, price) AS latest")
+        tick = F.struct("ts", "seq", "price")
         moves = Lookup(
-            concat_tables(offered, self.prices.current(load).selectExpr("*", "latest AS previous"))
+            concat_tables(series_ticks(rows), self.prices.current(load).withColumn("previous", tick))
             .groupBy("symbol")
-            .agg(F.max("latest").alias("latest"), F.max("previous").alias("previous"))
-            .where("NOT (latest <=> previous)"),
+            .agg(F.max(tick).alias("latest"), F.max("previous").alias("previous"))
+            .where("NOT (latest <=> previous)")
+            .selectExpr("symbol", "latest.*", "previous.price AS old_price"),
             "symbol",
         )
         self.prices.upsert(moves.table, load)
@@ -52,13 +53,13 @@ class PortfolioValues(Updater):
         how = "left" if opening else "inner"
         own = (
             moves.join(self.positions, how)
-            .withColumn("new_cents", to_cents("latest.price * quantity"))
-            .withColumn("old_cents", to_cents("previous.price * quantity"))
+            .withColumn("new_cents", to_cents("price * quantity"))
+            .withColumn("old_cents", to_cents("old_price * quantity"))
             .groupBy("node_id")
             .agg(
                 (sum_cents("new_cents") - sum_cents("old_cents")).alias("cents"),
                 F.expr(f"count({'*' if opening else 'old_cents'}) - count(new_cents) AS unvalued"),
-                F.max("latest.ts").alias("as_of"),
+                F.max("ts").alias("as_of"),
             )
         )
         changes = self.paths.join(own, "node_id", how).selectExpr(

@@ -101,7 +101,9 @@ class ActivitySessions(Updater):
             .withColumn("start", F.max("start").over(in_time))
         )
         merged = spans.groupBy("symbol", F.col("start").alias("first_ts")).agg(
-            F.max("last_ts").alias("last_ts"), F.sum("tick_count").alias("tick_count"), F.bool_or("fresh").alias("fresh")
+            F.max("last_ts").alias("last_ts"),
+            F.sum("tick_count").alias("tick_count"),
+            F.bool_or("fresh").alias("fresh"),
         )
         absorbed = spans.where("NOT fresh AND first_ts != start").drop("start")
         self.sessions.upsert(merged.where("fresh"), load, delete=absorbed)
