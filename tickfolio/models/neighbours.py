@@ -35,7 +35,8 @@ def nearest_neighbours(vectors: ReturnVectors, neighbours: int, block_size: int)
     if blocks <= 1:
         placed = vectors.rows.selectExpr("*", "0 AS line_up", "0 AS block")
     else:
-        line_ups = Series(_signed(vectors.rows, math.ceil(3 * math.log2(blocks)) + 1), ("signature", "symbol"), keys=("line_up",))
+        signed = _signed(vectors.rows, line_ups=math.ceil(3 * math.log2(blocks)) + 1)
+        line_ups = Series(signed, order=("signature", "symbol"), keys=("line_up",))
         ranks = line_ups.own_rows(line_ups.numbered_rows())
         block = F.expr(f"((row_no - 1) * {blocks}) div {vectors.count} AS block")
         placed = ranks.select("symbol", "line_up", block).join(vectors.rows, "symbol")
@@ -47,7 +48,8 @@ def nearest_neighbours(vectors: ReturnVectors, neighbours: int, block_size: int)
         np.fill_diagonal(products, -np.inf)
         rows = np.repeat(np.arange(len(symbols)), wanted)
         best = np.argpartition(-products, wanted, axis=1)[:, :wanted].ravel()
-        return pd.DataFrame({"symbol": symbols[rows], "neighbour": symbols[best], "correlation": products[rows, best].clip(-1, 1)})
+        correlations = products[rows, best].clip(-1, 1)
+        return pd.DataFrame({"symbol": symbols[rows], "neighbour": symbols[best], "correlation": correlations})
 
     closest_first = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "neighbour")
     return (

@@ -13,6 +13,7 @@ ROWS_PER_SALT = 500_000
 # Only the busiest keys are salted. Any other key then holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 10_000
+_SAMPLED_PER_SALT = 100
 
 
 class Lookup:
@@ -52,11 +53,16 @@ class Lookup:
         return scattered.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _busy_keys(self, rows: DataFrame) -> DataFrame | None:
-        """The hashes of the keys that need salting, NULL keys included, and over how many tasks."""
+        """The hashes of the keys that need salting, NULL keys included, and over how many tasks.
+
+        They are found in a sample, which only steers where rows go and has no bearing on the result.
+        """
         per_salt = sizes.setting(rows.sparkSession, sizes.GROUP_ROWS_SETTING, ROWS_PER_SALT)
+        fraction = min(1.0, _SAMPLED_PER_SALT / per_salt)
         busy, figures = pin_and_measure(
-            rows.groupBy(F.xxhash64(*self.keys).alias("_key"))
-            .agg(F.least(F.ceil(F.count("*") / per_salt), F.lit(MAX_SALTS)).alias("_salts"))
+            rows.sample(fraction, seed=0)
+            .groupBy(F.xxhash64(*self.keys).alias("_key"))
+            .agg(F.least(F.ceil(F.count("*") / (fraction * per_salt)), F.lit(MAX_SALTS)).alias("_salts"))
             .where("_salts > 1")
             .orderBy(F.desc("_salts"))
             .limit(MAX_SALTED_KEYS),
