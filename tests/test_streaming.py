@@ -101,7 +101,7 @@ def test_a_load_in_time_order_replays_no_stored_tick(spark, tmp_path):
     ticks = price_ticks(spark, A=[5, 9, None, 4, 6, 3, 7, 8])
     risk = restated.SymbolRisk(spark, str(tmp_path), window=5)
     risk.apply(ticks.where("seq < 6"), 0)
-    assert_same_table(risk.history.add(ticks.where("seq >= 6"), 1).ticks.select("seq"), [(6,), (7,)])
+    assert_same_table(risk.history.add(ticks.where("seq >= 6"), 1).ticks.table.select("seq"), [(6,), (7,)])
     risk.apply(ticks.where("seq >= 6"), 1)
     risk.apply(ticks.limit(0), 2)
     assert_same_table(risk.result(), symbol_risk(ticks, 5).drop("last_ts"))

@@ -11,6 +11,7 @@ from tickfolio.functions.times import trade_date
 from tickfolio.operators.ticks import positive_ticks
 from tickfolio.plans.calendar import Calendar
 from tickfolio.plans.lookup import Lookup
+from tickfolio.plans.scratch import pin
 from tickfolio.plans.series import Series
 
 _USUAL_MOVE_TICKS = 10
@@ -18,6 +19,7 @@ _USUAL_MOVE_TICKS = 10
 _NOISE = 1e-4
 # A venue is credited with this many corrections at the overall rate, so that a rare one stays near it.
 _PRIOR_CORRECTIONS = 5
+_GRID = 20
 
 
 def tick_features(ticks: DataFrame) -> DataFrame:
@@ -78,9 +80,10 @@ def _fitted_score(examples: DataFrame, rate: float) -> Column:
         f"tanh(spike / {300 * _NOISE}d)",
         f"coalesce(ln((hits + {_PRIOR_CORRECTIONS}) / (seen * {rate:.17e} + {_PRIOR_CORRECTIONS})), 0d)",
     ]
-    training = examples.select(
-        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"), F.expr("double(corrected) AS label")
-    )
-    model = LogisticRegression(regParam=rate / 10, maxIter=15, tol=1e-4).fit(training)
+    # On a fine grid, any number of ticks shrinks to a bounded number of weighted cells before the fit.
+    cell = F.expr(f"array({', '.join(f'rint({feature} * {_GRID}) / {_GRID}' for feature in features)}) AS cell")
+    cells = pin(examples.groupBy(cell, F.expr("double(corrected) AS label")).count())
+    regression = LogisticRegression(weightCol="count", regParam=rate / 10, maxIter=15, tol=1e-4)
+    model = regression.fit(cells.withColumn("features", array_to_vector("cell")))
     terms = (f"{weight:.17e} * {feature}" for weight, feature in zip(model.coefficients, features))
     return F.expr(f"1 / (1 + exp(-({model.intercept:.17e} + {' + '.join(terms)})))")

@@ -42,8 +42,8 @@ def with_benchmark_price(ticks: DataFrame, benchmark: str) -> DataFrame:
 def benchmark_relative_returns(ticks: DataFrame, benchmark: str) -> DataFrame:
     """Each positive tick's `ret` beside `benchmark_ret`, the benchmark's return over the same span of time."""
     ticks = positive_ticks(ticks.select("seq", "symbol", "ts", "price"))
-    others = ticks.where(F.col("symbol") != benchmark)
-    series = Series(with_benchmark_price(ticks, benchmark), lookback=1, cut_like=others)
+    # The cuts are chosen on the plain ticks, so that the as-of join runs only once.
+    series = Series(ticks.where(F.col("symbol") != benchmark), lookback=1).of(with_benchmark_price(ticks, benchmark))
     benchmark_ret = relative_change("benchmark_price", F.lag("benchmark_price").over(series.window))
     rows = with_return(series.rows(), series).withColumn("benchmark_ret", benchmark_ret)
     return series.own_rows(rows).select("seq", "symbol", "ts", "ret", "benchmark_price", "benchmark_ret")

@@ -41,8 +41,14 @@ def lookthrough_exposure(roots: DataFrame, positions: DataFrame, prices: DataFra
         )
         .where("position_count > 0")
     )
-    books = Lookup(held.groupBy("root_id").agg(_total("sum(gross)").alias("book")), "root_id")
-    ranking = Series(held.selectExpr("*", "-gross AS largest_first"), ("largest_first", "symbol"), keys=("root_id",))
+    totals = held.groupBy("root_id").agg(_total("sum(gross)").alias("book"), F.count("*").alias("symbols"))
+    books = Lookup(totals, "root_id", longest=F.max("symbols"))
+    ranking = Series(
+        held.selectExpr("*", "-gross AS largest_first"),
+        order=("largest_first", "symbol"),
+        keys=("root_id",),
+        longest=books.figures["longest"] or 0,
+    )
     return books.join(ranking.own_rows(ranking.numbered_rows())).select(
         "root_id",
         "symbol",

@@ -14,11 +14,12 @@ without a second pass. The sample only places the cuts: results are the same whe
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import quoted
@@ -38,6 +39,9 @@ FINAL = "_final"
 # The tables of cuts and carries are broadcast. This bounds both, whatever the size of the input.
 MAX_SLICES = 200_000
 MIN_SLICE_ROWS = 50_000
+# Between these lengths, a series is worth cutting if it is more than one core's share of the rows.
+NEVER_CUT_ROWS = 200_000
+ALWAYS_CUT_ROWS = 1_000_000
 # Input of this size is done sooner than it could be measured and cut.
 SMALL_INPUT_BYTES = 8 << 20
 # A slice is this many times as long as its context.
@@ -61,13 +65,17 @@ def counted(condition: Column | None = None) -> Carry:
     return Carry(F.count("*") if condition is None else F.count_if(condition), F.sum)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is too small to be worth measuring, unless the session asks for a set slice length."""
+    wanted = sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING)
+    return not wanted and sizes.estimated_bytes(table) <= SMALL_INPUT_BYTES
+
+
 class Series:
     """The rows of a table as one ordered series per key, with long series cut into slices.
 
     Take `rows()`, apply window functions over `window` or `so_far`, and finish with `own_rows`. Functions
-    may look up to `lookback` rows back. If `table` is costly to compute, pass a cheaper table with the
-    same keys and order values as `cut_like`. Series that are `bounded` by nature, such as those with one
-    row per date, are neither measured nor cut.
+    may look up to `lookback` rows back. If a bound on the `longest` series is known, pass it to save a count.
     """
 
     def __init__(
@@ -76,19 +84,23 @@ class Series:
         order: Sequence[str] = TICK_ORDER,
         lookback: int = 0,
         keys: Sequence[str] = ("symbol",),
-        cut_like: DataFrame | None = None,
-        bounded: bool = False,
+        longest: float = math.inf,
     ):
         self.table, self.keys, self.order = table, list(keys), list(order)
-        self._cuts, self._most_cuts = None, 0
-        if not bounded:
-            self._cuts, self._most_cuts = self._choose_cuts(table if cut_like is None else cut_like, lookback)
-        self.is_sliced = self._cuts is not None
+        slice_rows = self._slice_rows(lookback, longest)
+        self._cuts, self._most_cuts = self._choose_cuts(lookback, slice_rows) if slice_rows else (None, 0)
+        self.is_sliced = self._most_cuts > 0
         self.partition = [*self.keys, SLICE] if self.is_sliced else self.keys
         self.window = Window.partitionBy(*self.partition).orderBy(*self.order)
 
+    def of(self, table: DataFrame) -> Series:
+        """The same slicing for another table, which must have at least this one's keys and order values."""
+        twin = copy.copy(self)
+        twin.table = table
+        return twin
+
     @property
-    def so_far(self):
+    def so_far(self) -> WindowSpec:
         """The frame from the first row of the slice, context included, to the current row."""
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -143,22 +155,27 @@ class Series:
         """Drop the context rows and the slice columns, leaving every input row once."""
         return rows.where(f"NOT {CONTEXT}").drop(SLICE, CONTEXT, FINAL)
 
-    def _choose_cuts(self, table: DataFrame, lookback: int) -> tuple[DataFrame | None, int]:
+    def _slice_rows(self, lookback: int, longest: float) -> int | None:
+        """How long slices should be, or None if no series is worth cutting."""
+        spark = self.table.sparkSession
+        wanted = sizes.setting(spark, sizes.GROUP_ROWS_SETTING)
+        if longest <= (wanted or NEVER_CUT_ROWS) or is_small(self.table):
+            return None
+        lengths = self.table.groupBy(*self.keys).count()
+        total, longest = lengths.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").collect()[0]
+        fair_share = total // spark.sparkContext.defaultParallelism
+        if longest <= (wanted or min(max(fair_share, NEVER_CUT_ROWS), ALWAYS_CUT_ROWS)):
+            return None
+        # At this length, the whole sample is no larger than one slice.
+        balanced = math.isqrt(_SLICE_TO_CONTEXT * max(lookback, 2) * total)
+        return max(wanted or max(MIN_SLICE_ROWS, balanced), total // MAX_SLICES)
+
+    def _choose_cuts(self, lookback: int, slice_rows: int) -> tuple[DataFrame, int]:
         """One sorted array of cuts for each long series, and the length of the longest array."""
-        wanted = sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING)
-        if wanted is None and sizes.estimated_bytes(table) <= SMALL_INPUT_BYTES:
-            return None, 0
-        total = table.count()
-        per_slice = _SLICE_TO_CONTEXT * max(lookback, 2)
-        # At the square root, the whole sample is no larger than one slice.
-        slice_rows = max(wanted or max(MIN_SLICE_ROWS, math.isqrt(per_slice * total)), total // MAX_SLICES)
-        if total <= slice_rows:
-            return None, 0
-        per_slice = max(lookback + 1, min(per_slice, slice_rows // 2))
-
+        per_slice = max(lookback + 1, min(_SLICE_TO_CONTEXT * max(lookback, 2), slice_rows // 2))
         in_order = Window.partitionBy(*self.keys).orderBy("_place")
         cuts, figures = pin_and_measure(
-            table.sample(min(1.0, per_slice / slice_rows), seed=0)
+            self.table.sample(min(1.0, per_slice / slice_rows), seed=0)
             .select(*self.keys, F.struct(*self.order).alias("_place"))
             .repartition(*self.keys)
             .distinct()
@@ -172,7 +189,7 @@ class Series:
             .agg(F.flatten(F.sort_array(F.collect_list("_pair"))).alias("_cuts")),
             most=F.max(F.array_size("_cuts")),
         )
-        return (cuts, figures["most"]) if figures["most"] else (None, 0)
+        return cuts, figures["most"] or 0
 
     def _locate(self) -> DataFrame:
         """Add `_passed`, the number of cuts at or before each row, found by a binary search.

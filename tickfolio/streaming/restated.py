@@ -21,7 +21,7 @@ from tickfolio.operators.rolling import DEFAULT_WINDOW, PRICE_METRICS, with_retu
 from tickfolio.operators.ticks import series_ticks
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.moments import check_window
-from tickfolio.plans.series import Series
+from tickfolio.plans.series import Series, is_small
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 from tickfolio.streaming.updater import Updater
 
@@ -34,7 +34,7 @@ class Rewind(NamedTuple):
     #: For each symbol that has one, the last day state that the load leaves valid.
     states: DataFrame
     #: The ticks after that state, old and `fresh`, each with the state's peak as `earlier_peak`.
-    ticks: DataFrame
+    ticks: Series
     #: A condition on `ts` that all those ticks meet, for pruning files.
     recent: Column
 
@@ -78,18 +78,21 @@ class TickHistory:
         latest = F.max_by("state", "state.last_ts").alias("state")
         starts = Lookup(concat_tables(candidates, touched.table).groupBy("symbol").agg(latest), "symbol")
         recent = F.col("ts") >= F.lit(touched.figures["first_date"]).cast("timestamp_ntz")
+        stored = self.ticks.read(before=load + 1).where(recent)
         ticks = (
-            starts.join(self.ticks.read(before=load + 1).where(recent), "inner")
+            starts.join(stored, "inner")
             .where("state IS NULL OR ts > state.last_ts")
             .selectExpr("seq", "symbol", "ts", "price", f"load = {load} AS fresh", "state.peak AS earlier_peak")
         )
-        return Rewind(starts.table.where("state IS NOT NULL").select("symbol", "state.*"), ticks, recent)
+        # The join above only drops rows, which Spark's estimate of its size does not know.
+        series = Series(stored if is_small(stored) else ticks, lookback=self.tail_length - 1).of(ticks)
+        return Rewind(starts.table.where("state IS NOT NULL").select("symbol", "state.*"), series, recent)
 
     def _day_states(self, rewind: Rewind) -> DataFrame:
         def last_prices(prices: str) -> Column:
             return F.expr(f"slice({prices}, greatest(size({prices}) - {self.tail_length - 1}, 1), {self.tail_length})")
 
-        series = Series(rewind.ticks)
+        series = rewind.ticks
         rows = rows_with_drawdown(series, "earlier_peak").select("*", trade_date())
         days = (
             series.own_rows(rows.withColumn("closing", ends_day(series, self.tail_length)))
@@ -164,7 +167,7 @@ class RestatedRollingMetrics(Updater):
     def update(self, rows: DataFrame, load: int) -> None:
         rewind = self.history.add(rows, load)
         lead_in = rewind.states.selectExpr("symbol", "last_ts AS ts", "posexplode(tail) AS (seq, price)")
-        series = Series(concat_tables(rewind.ticks.drop("earlier_peak"), lead_in), lookback=self.window)
+        series = rewind.ticks.of(concat_tables(rewind.ticks.table.drop("earlier_peak"), lead_in))
         numbered = with_return(series.rows(), series).withColumn("place", F.row_number().over(series.window))
         since_fresh = F.col("place") - F.max(F.when(F.col("fresh"), F.col("place"))).over(series.so_far)
         measured = with_statistics(numbered.withColumn("since_fresh", since_fresh), series, self.window, PRICE_METRICS)
