@@ -79,13 +79,14 @@ def test_rolling_metrics_run_across_files(either_spark, deliveries, bodies):
     assert_same_table(files.csv_rolling_metrics(either_spark, deliveries.folder), expected)
 
 
-def test_a_large_file_is_split_and_keeps_its_header_and_order(spark, tmp_path):
+def test_large_files_are_split_and_keep_their_header_and_order(spark, bodies, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     body = "\n" * 1500 + "price,symbol,timestamp\r\n" + "".join(f"{n if n % 7 else 'x'},A,\r\n" for n in range(2000))
-    (tmp_path / "5.csv").write_text(body, newline="")
-    ticks = TickFiles.from_folder(session, str(tmp_path)).ticks()
-    assert_same_table(ticks.drop("file", "other_fields"), tick_rows([(5, body)]))
+    for file_id, text in [(500, body), *bodies]:
+        (tmp_path / f"{file_id}.csv").write_bytes((text or "").encode())
+    ticks = TickFiles.from_folder(session, str(tmp_path), whole_file_bytes=85).ticks()
+    assert_same_table(ticks.drop("file", "other_fields"), tick_rows([(500, body), *bodies]))
 
 
 def test_subfolders_compression_other_columns_and_time_patterns(spark, tmp_path):
@@ -120,3 +121,11 @@ def test_a_single_column_keeps_its_missing_values(spark, tmp_path):
 def test_nested_columns_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="nested"):
         write_csv(spark.range(1).selectExpr("array(id) AS ids"), f"{tmp_path}/out")
+
+
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"

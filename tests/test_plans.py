@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table
 from tickfolio.jobs import series as jobs
+from tickfolio.plans import scratch
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import scratch_folder, shared_folder
 from tickfolio.plans.series import CONTEXT, MIN_SLICE_ROWS, Series, highest
@@ -75,6 +76,12 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark):
     assert not Lookup(spark.range(100).selectExpr("id", "sequence(id, 100000) AS numbers"), "id").is_small
 
 
+def test_figures_are_recomputed_if_their_observation_is_lost(spark, monkeypatch):
+    assert scratch.pin_and_measure(spark.range(5), total=F.sum("id"))[1] == {"total": 10}
+    monkeypatch.setattr(scratch, "_OBSERVATION_SECONDS", 0)
+    assert scratch.pin_and_measure(spark.range(5), total=F.sum("id"))[1] == {"total": 10}
+
+
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second

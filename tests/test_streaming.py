@@ -10,7 +10,7 @@ from tickfolio.operators.rolling import rolling_metrics
 from tickfolio.sources.tables import read_table
 from tickfolio.sources.tick_csv import read_lines
 from tickfolio.streaming import feeds, live, portfolios, prices, restated
-from tickfolio.streaming.replay import land_as_parquet, load_ranges, replay
+from tickfolio.streaming.replay import replay
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 
 TICKS = "seq long, symbol string, ts timestamp_ntz, price double"
@@ -24,8 +24,8 @@ def test_a_keyed_table_replaces_deletes_and_compacts(spark, tmp_path):
 
     assert_same_table(stored.current(), [])
     stored.upsert(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)), 0)
+    stored.upsert(rows(("first attempt", 99)), 1)
     stored.upsert(rows(("a", 3)), 1, delete=rows(("b", None)))
-    stored.upsert(rows(("a", 99)), 1)
     stored.upsert(rows((None, 2)), 2)
     stored.upsert(rows(("b", 4)), 3)
     assert_same_table(stored.current(), [("a", 3), ("b", 4), ("c", 1), (None, 2)])
@@ -67,16 +67,14 @@ def test_stopping_after_every_write_loses_and_doubles_nothing(spark, awkward, tm
 
     monkeypatch.setattr(AppendTable, "append", append_and_stop)
     updater = job(spark, str(tmp_path), *(read_table(spark, awkward.folder, name) for name in still))
-    for in_load in load_ranges(ticks, "seq", 3):
-        stream = land_as_parquet(ticks.where(in_load), f"{tmp_path}/landing")
-        while True:
-            try:
-                updater.start(stream).awaitTermination()
-                break
-            except StreamingQueryException as error:
-                assert "stopped for the test" in str(error)
+    result = None
+    while result is None:
+        try:
+            result = replay(updater, [ticks], by="seq")
+        except StreamingQueryException as error:
+            assert "stopped for the test" in str(error)
     assert stops
-    assert_same_table(updater.result(), awkward.query(sql))
+    assert_same_table(result, awkward.query(sql))
 
 
 def test_a_late_tick_joins_two_sessions(spark, tmp_path):
@@ -107,14 +105,12 @@ def test_a_load_in_time_order_replays_no_stored_tick(spark, tmp_path):
     assert_same_table(risk.result(), symbol_risk(ticks, 5).drop("last_ts"))
 
 
-def test_loads_cannot_go_backwards_and_history_cannot_be_replayed_twice(spark, tmp_path):
+def test_loads_cannot_go_backwards(spark, tmp_path):
     ticks = price_ticks(spark, A=[1, 2])
     bars = prices.PriceBars(spark, str(tmp_path))
     bars.apply(ticks, 5)
     with pytest.raises(ValueError, match="out of order"):
         bars.apply(ticks, 4)
-    with pytest.raises(ValueError, match="already holds results"):
-        replay(bars, [ticks], "seq")
 
 
 def test_a_file_resent_into_another_subfolder_is_skipped(spark, tmp_path):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.plans import sizes
@@ -50,8 +50,8 @@ def similar_portfolios(
     sharded = baskets.join(members).selectExpr("leader", "pmod(xxhash64(node_id), shards) AS shard", "node_id")
     for side in "ab":
         wanted = links.selectExpr("*", f"{side}.leader", f"explode(sequence(0, {side}.shards - 1)) AS shard")
-        found = sharded.withColumnRenamed("node_id", f"{side}_id")
-        links = wanted.join(found, ["leader", "shard"]).drop("leader", "shard")
+        found = sharded.withColumnRenamed("node_id", f"{side}_id").hint("merge")
+        links = sizes.scattered(wanted, "leader", "shard").join(found, ["leader", "shard"]).drop("leader", "shard")
     return links.where("a.leader != b.leader OR a_id < b_id").selectExpr(
         "least(a_id, b_id) AS node_a",
         "greatest(a_id, b_id) AS node_b",
@@ -61,7 +61,7 @@ def similar_portfolios(
     )
 
 
-def _shards(rows: DataFrame):
+def _shards(rows: DataFrame) -> Column:
     """Aggregate: into how many shards a group is split."""
     return F.ceil(F.count("*") / sizes.setting(rows.sparkSession, sizes.GROUP_ROWS_SETTING, SHARD_ROWS)).alias("shards")
 
@@ -83,7 +83,8 @@ def _candidates(holdings: DataFrame, leaders: DataFrame, bands: int, min_percent
     left = crowded.selectExpr("bucket", "pmod(xxhash64(entry.leader), shards) AS shard", "entry AS a")
     right = crowded.selectExpr("bucket", "explode(sequence(0, shards - 1)) AS shard", "entry AS b")
     return (
-        left.join(right, ["bucket", "shard"])
+        sizes.scattered(left, "bucket", "shard")
+        .join(right.hint("merge"), ["bucket", "shard"])
         .where(f"a.leader < b.leader AND 100 * least(a.size, b.size) >= {min_percent} * greatest(a.size, b.size)")
         .select("a", "b")
         .distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from typing import Any
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tickfolio.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OBSERVATION_SECONDS = 30
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +44,16 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `pin`, and evaluate whole-table aggregates during the same pass."""
-    observation = Observation()
-    pinned = pin(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return pinned, observation.get
+    observation, figures = Observation(), [value.alias(name) for name, value in aggregates.items()]
+    pinned = pin(rows.observe(observation, *figures))
+    return pinned, observation.get if _arrives(observation) else pinned.agg(*figures).first().asDict()
+
+
+def _arrives(observation: Observation) -> bool:
+    """Observed figures travel on Spark's event bus, which drops events when it is overloaded."""
+    delivery, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if delivery.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False

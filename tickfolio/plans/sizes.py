@@ -64,6 +64,13 @@ def gathered(rows: DataFrame) -> DataFrame:
 
 def clustered(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Bring each group's rows together in even ranges, so that only a very large group spans partitions."""
-    spark = rows.sparkSession
-    count = max(spark.sparkContext.defaultParallelism, setting(spark, "spark.sql.shuffle.partitions", 0))
-    return rows.repartitionByRange(count, group, member)
+    return rows.repartitionByRange(_full_width(rows.sparkSession), group, member)
+
+
+def scattered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply over all partitions, which Spark would merge while they are few."""
+    return rows.repartition(_full_width(rows.sparkSession), *keys)
+
+
+def _full_width(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -16,11 +16,12 @@ from tickfolio.sources import folders
 def read_files(spark: SparkSession, folder: str, source: str, stream: bool = False, **options) -> DataFrame:
     """Read all files under `folder` with a Spark file `source`, at once or as a `stream`.
 
-    Each row also has its `file`, as a path within the folder, and the `block` of that file that it is in.
+    Each row also has its `file`, as a path within the folder, the `file_size`, and the `block` that it is in.
     """
     reader = spark.readStream if stream else spark.read
     return reader.load(folder, source, recursiveFileLookup=True, **options).select(
         F.substring_index("_metadata.file_path", folders.uri(spark, folder).path + "/", -1).alias("file"),
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block"),
         "*",
     )

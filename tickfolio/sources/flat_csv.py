@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from tickfolio.sources.tables import replacing
+
 # RFC 4180 quoting, with spaces, microseconds and line breaks inside fields all left intact.
 _DIALECT = {
     "header": True,
@@ -29,5 +31,5 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
     if nested:
         raise ValueError(f"CSV cannot hold the nested columns {nested}")
     # Unquoted, a lone missing value would be an empty line, which readers skip.
-    table.write.options(**_DIALECT, quoteAll=len(table.columns) == 1).mode("overwrite").csv(path)
+    replacing(table, path).save(format="csv", quoteAll=len(table.columns) == 1, **_DIALECT)
     return read_csv(table.sparkSession, path, table.schema)

@@ -33,6 +33,15 @@ def make_temporary(spark: SparkSession, path: str) -> None:
     files.deleteOnExit(location)
 
 
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, or a folder with anything in it but the output of a Spark write."""
+    files, location = _resolve(spark, path)
+    if not files.exists(location):
+        return False
+    _, spark_output = _resolve(spark, f"{path}/{{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}}")
+    return len(files.listStatus(location)) > len(files.globStatus(spark_output) or [])
+
+
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly under `path` into which a Spark write has been committed."""
     files, pattern = _resolve(spark, f"{path}/*/_SUCCESS")

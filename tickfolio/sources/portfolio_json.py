@@ -23,6 +23,7 @@ from tickfolio.operators.snapshot import POSITION_FIELDS, open_json
 from tickfolio.plans.scratch import pin
 from tickfolio.plans.sizes import gathered, spread
 from tickfolio.sources.deliveries import read_files, with_file_id
+from tickfolio.sources.tables import replacing
 
 _JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
@@ -182,7 +183,7 @@ def write_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
     """
     labels = snapshots.drop("snapshot")
     line = F.concat(open_json(labels.columns), F.lit(_SNAPSHOT_KEY), "snapshot", F.lit("}"))
-    snapshots.select(line).write.mode("overwrite").text(path)
+    replacing(snapshots.select(line), path).save(format="text")
     return read_snapshots(snapshots.sparkSession, path, labels.schema)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tickfolio.sources import folders
 
 SCHEMAS = {
     "ticks": "seq long, ts timestamp_ntz, symbol string, price double, venue string, received_at timestamp_ntz",
@@ -14,13 +16,22 @@ SCHEMAS = {
     "positions": "position_id long, node_id long, symbol string, quantity double, price double",
 }
 
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose `save` takes the place of earlier output at `path`. Any other content there is refused."""
+    if folders.holds_other_files(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than earlier output and will not be replaced")
+    return rows.write.mode("overwrite").options(path=path, **{_MARK_FINISHED: True})
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

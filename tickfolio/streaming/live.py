@@ -50,7 +50,7 @@ class LiveRollingMetrics(Updater):
         self.tails.upsert(measured.where("in_tail"), load)
 
     def result(self) -> DataFrame:
-        return self.metrics.read().drop("load")
+        return self.metrics.read(before=self.next_load()).drop("load")
 
 
 class DrawdownAlerts(Updater):
@@ -84,4 +84,4 @@ class DrawdownAlerts(Updater):
         self.peaks.upsert(peaks.groupBy("symbol").agg(highest).select("symbol", "state.*"), load)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("load")
+        return self.alerts.read(before=self.next_load()).drop("load")

@@ -49,7 +49,7 @@ class PortfolioValues(Updater):
         self.prices.upsert(moves.table, load)
 
         # The first load enters every node and position; before it, nothing is counted at all.
-        opening = not self.finished_loads()
+        opening = self.next_load() == 0
         how = "left" if opening else "inner"
         own = (
             moves.join(self.positions, how)
@@ -92,9 +92,9 @@ class PortfolioRollup(Updater):
         super().__init__(folder, self.nodes)
 
     def update(self, rows: DataFrame, load: int) -> None:
-        self.symbols.apply(rows, load)
+        self.symbols.update(rows, load)
         paths, positions = self.paths.selectExpr("node_id", "path", "element_at(path, -1) AS root_id"), self.positions
-        if self.finished_loads():
+        if self.next_load() > 0:
             moved = Lookup(self.symbols.risk.changes(load).select("symbol"), "symbol")
             holders = moved.join(positions, "left_semi").select("node_id").distinct()
             roots = paths.join(holders, "node_id").select("root_id").distinct()
@@ -150,11 +150,16 @@ class PortfolioStore(Updater):
 
     def nodes(self) -> DataFrame:
         """The nodes of the current versions."""
-        return self._nodes.current(self._next_load())
+        return self._nodes.current(self.next_load())
 
     def result(self) -> DataFrame:
         """The positions of the current versions."""
-        return self._positions.current(self._next_load())
-
-    def _next_load(self) -> int:
-        return max(self.finished_loads(), default=-1) + 1
+        return self._positions.current(self.next_load())
+
+    def pending(self, uploads: DataFrame) -> DataFrame:
+        """Of uploads that arrive in `file_id` order, those after the last one that was stored or rejected."""
+        if self.next_load() == 0:
+            return uploads
+        known = concat_tables(self.versions.versions(), self.rejected.read(before=self.next_load()))
+        last = known.agg(F.max("file_id")).first()[0]
+        return uploads if last is None else uploads.where(F.col("file_id") > last)

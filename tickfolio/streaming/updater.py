@@ -14,7 +14,7 @@ class Updater(ABC):
     """Applies numbered loads to the tables under `folder`, each exactly once.
 
     Drive it from a stream with `start`, or from a scheduler with `apply`. A load reads only what earlier
-    loads stored and writes `last_written` last, so after a stop it can be run again with the same outcome.
+    loads stored, and counts only once it has written `last_written`, so after a stop it is simply run again.
     """
 
     output_mode = "append"
@@ -34,19 +34,18 @@ class Updater(ABC):
     def result(self) -> DataFrame:
         """The maintained table as it stands."""
 
-    def finished_loads(self) -> list[int]:
-        """The numbers of the loads that have been applied in full."""
-        return self._last_written.loads()
+    def next_load(self) -> int:
+        """The number after that of the last load to be applied in full; 0 at first."""
+        return max(self._last_written.loads(), default=-1) + 1
 
     def apply(self, rows: DataFrame, load: int) -> bool:
         """Apply a load unless it is finished already, and tell whether it was applied."""
-        finished = self.finished_loads()
-        if load in finished:
-            return False
-        if load < max(finished, default=0):
-            raise ValueError(f"load {load} is out of order: load numbers start at 0 or more and only go up")
-        self.update(rows, load)
-        return True
+        if load >= self.next_load():
+            self.update(rows, load)
+            return True
+        if load not in self._last_written.loads():
+            raise ValueError(f"load {load} is out of order: the next one must be {self.next_load()} or higher")
+        return False
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Apply each micro-batch as a load. Without a `trigger`, stop once all available input is done."""
