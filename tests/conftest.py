@@ -16,10 +16,16 @@ def spark():
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark):
-    """A session in which small input takes the plans for large input: sliced series and salted joins."""
+    """A session in which small input takes the plans for large input: sliced series and salted joins.
+
+    It also goes without adaptive execution, which would merge all partitions into one, and without ANSI mode.
+    """
     session = spark.newSession()
     session.conf.set(GROUP_ROWS_SETTING, "45")
     session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.ansi.enabled", "false")
     return session
 
 

@@ -20,7 +20,7 @@ def plan_of(rows) -> str:
 
 
 def operators_of(rows) -> Counter:
-    return Counter(re.findall(r"[+:]- (\w+)", plan_of(rows)))
+    return Counter(re.findall(r"[+:]- (?:\*\(\d+\) )?(\w+)", plan_of(rows)))
 
 
 def test_a_dominant_series_is_cut_evenly_even_if_its_ticks_share_one_instant(spark):
