@@ -6,13 +6,15 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.awkward_data import write_tables
 from tests.brute_force import parse_tick_file, tick_rows
 from tests.support import START, DataSet, assert_same_table, table
 from tickfolio.jobs import files, series_sql, streams
+from tickfolio.operators.rolling import rolling_metrics
 from tickfolio.sources.flat_csv import write_csv
-from tickfolio.sources.tick_csv import TickFiles
+from tickfolio.sources.tick_csv import TickFiles, read_uniform_ticks
 
 # Made-up deliveries, most of them damaged on purpose.
 DELIVERIES = [
@@ -102,6 +104,23 @@ def test_subfolders_compression_other_columns_and_time_patterns(spark, tmp_path)
     ]
 
 
+def test_a_clean_file_is_bound_by_name_and_keeps_the_order_of_equal_times(either_spark, tmp_path):
+    times = ["2024-01-01", "2024-01-01 07:29", *["2024-01-01 09:30:00+02:00"] * 198]
+    lines = ["price,lot.size,symbol,timestamp", *(f"{n},{n}x,A,{time}" for n, time in enumerate(times, 1))]
+    (tmp_path / "market.csv").write_text("\n".join(lines))
+    metrics = rolling_metrics(read_uniform_ticks(either_spark, f"{tmp_path}/market.csv"), window=2)
+    parsed = [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 7, 29), *[dt.datetime(2024, 1, 1, 7, 30)] * 198]
+    expected = [(f"{n}x", ts, n - 0.5 if n > 1 else None) for n, ts in enumerate(parsed, 1)]
+    assert_same_table(metrics.select("`lot.size`", "ts", "ma"), expected)
+
+
+@pytest.mark.parametrize(("line", "fault"), [("bad,A,1", "timestamp: bad"), ("2024-01-01,A,halted", "price: halted")])
+def test_a_fault_in_a_clean_file_is_an_error(spark, tmp_path, line, fault):
+    (tmp_path / "market.csv").write_text(f"timestamp,symbol,price\n,,\n{line}\n")
+    with pytest.raises(PySparkException, match=f"malformed {fault}"):
+        read_uniform_ticks(spark, str(tmp_path)).collect()
+
+
 def test_written_csv_reads_back_unharmed(spark, tmp_path):
     texts = ["a,b", 'say "x"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r", " a ", "\t", " ", "null"]
     texts += ["#a", "\\N", "Ørn\U0001f4c8", "\N{BOM}a", "a\x00b", "\x00", "x" * 100_000, None]

@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from tests.support import assert_same_table, column, price_ticks, table
+from tests.support import assert_same_table, column, minute, price_ticks, table
 from tickfolio.operators import rolling
 from tickfolio.operators.drawdown import drawdown_series
 from tickfolio.operators.risk import latest_prices, symbol_risk
@@ -98,6 +98,22 @@ def test_volatility_needs_exactly_one_window_of_ticks(spark):
     assert_same_table(risk.select("symbol", "volatility"), [("SHORT", None), ("FULL", 0.0)])
 
 
+@pytest.mark.parametrize("time_type", ["timestamp", "timestamp_ntz"])
+def test_skipping_days_never_changes_a_symbols_risk(spark, spark_at_scale, time_type):
+    dice, rows = random.Random(9), []
+    for symbol in range(600):
+        price = dice.choice([-3, 0, 2, 5, 40])
+        for hour in sorted(dice.choices(range(240), k=dice.randrange(1, 40))):
+            price += dice.choice([-2, -1, 0, 0, 1, 2])
+            rows.append((len(rows), str(symbol), minute(60 * hour), price if dice.random() > 0.15 else None))
+
+    def risk(session):
+        ticks = table(session, "seq long, symbol string, ts timestamp_ntz, price double", rows)
+        return symbol_risk(ticks.withColumn("ts", ticks["ts"].cast(time_type)), window=4)
+
+    assert_same_table(risk(spark_at_scale), risk(spark))
+
+
 def test_metrics_can_be_recomputed_on_their_own_output(spark):
     ticks = price_ticks(spark, A=PRICES)
     assert_same_table(rolling.rolling_metrics(rolling.rolling_metrics(ticks, 2), 3), rolling.rolling_metrics(ticks, 3))

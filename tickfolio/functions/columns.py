@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,8 @@ def as_column(value: Column | str) -> Column:
 def quoted(name: str) -> str:
     """A column name as it is written in SQL text."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def columns_of(table: DataFrame, *without: str) -> list[str]:
+    """A table's columns, quoted so that any name can pass through `select`."""
+    return [quoted(name) for name in table.columns if name not in without]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfolio.functions.columns import columns_of
 from tickfolio.functions.returns import relative_change
 from tickfolio.functions.times import trade_date
 from tickfolio.operators.bars import daily_returns
@@ -35,7 +36,7 @@ def with_benchmark_price(ticks: DataFrame, benchmark: str) -> DataFrame:
     return (
         Lookup(openings, "trade_date")
         .join(quoted)
-        .select(*ticks.columns, F.coalesce("latest", "opening").alias("benchmark_price"))
+        .select(*columns_of(ticks), F.coalesce("latest", "opening").alias("benchmark_price"))
     )
 
 

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from tickfolio.functions.columns import columns_of
 from tickfolio.functions.numbers import finite_or_null
 from tickfolio.functions.returns import zero_filled_change
 from tickfolio.functions.times import trade_date
 from tickfolio.operators.drawdown import rows_with_drawdown
 from tickfolio.operators.rolling import DEFAULT_WINDOW, with_volatility
 from tickfolio.operators.ticks import series_ticks
+from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.moments import check_window
-from tickfolio.plans.series import CONTEXT, SLICE, TICK_ORDER, Series
+from tickfolio.plans.series import CONTEXT, SLICE, TICK_ORDER, Series, is_small
+
+# If there are too many symbols to broadcast their deciding days, at most this many of the busiest are.
+_BUSY_SYMBOLS = 50_000
 
 
 def ends_day(series: Series, count: int = 1) -> Column:
@@ -22,6 +29,11 @@ def ends_day(series: Series, count: int = 1) -> Column:
     return F.expr(f"NOT (lead(trade_date, {count}) OVER ({series.window_sql}) <=> trade_date)")
 
 
+def full_volatility(window: int) -> Column:
+    """Aggregate: the population deviation of `ret`, if exactly `window` returns are present."""
+    return finite_or_null(F.expr(f"if(count(ret) = {window}, stddev_pop(ret), NULL)")).alias("volatility")
+
+
 def latest_prices(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """`last_ts` and `last_price` of each symbol, from its last tick even if that price is missing.
 
@@ -42,20 +54,78 @@ def symbol_risk(ticks: DataFrame, window: int = DEFAULT_WINDOW, order: Sequence[
     is computed. `drawdown` is the deepest fall from a peak over the whole history.
     """
     history = series_ticks(ticks.select("symbol", *order, "price"), order)
-    series = Series(history, order, lookback=check_window(window))
+    series = _deciding_ticks(history, check_window(window), order)
     change = zero_filled_change("price", F.lag("price").over(series.window))
-    rows = rows_with_drawdown(series).withColumns(
+    rows = rows_with_drawdown(series, "earlier_peak").withColumns(
         {"last_price": F.when(series.among_last(1), F.col("price")), "ret": F.when(series.among_last(window), change)}
     )
     return rows.groupBy("symbol").agg(
-        F.expr(f"count_if(NOT {CONTEXT}) AS tick_count"),
+        F.expr(f"count_if(NOT {CONTEXT}) + coalesce(max(skipped), 0) AS tick_count"),
         F.max(order[0]).alias("last_ts"),
         F.max("last_price").alias("last_price"),
-        finite_or_null(F.expr(f"if(count(ret) = {window}, stddev_pop(ret), NULL)")).alias("volatility"),
+        full_volatility(window),
         finite_or_null(F.min("drawdown")).alias("drawdown"),
     )
 
 
+def _deciding_ticks(history: DataFrame, window: int, order: Sequence[str]) -> Series:
+    """The series without the days that cannot affect `symbol_risk`, so that most ticks are never shuffled.
+
+    Each tick gets the `earlier_peak` of the days before its own, and its symbol's count of `skipped` ticks.
+    """
+    if is_small(history):
+        return Series(history.selectExpr("*", "double(NULL) AS earlier_peak", "0L AS skipped"), order, longest=0)
+    zoned = isinstance(history.schema[order[0]].dataType, TimestampType)
+    day = F.floor(F.unix_seconds(order[0]) / 86_400) if zoned else F.unix_date(trade_date(order[0]))
+    dated = history.withColumn("_day", day)
+
+    plan = Lookup(_deciding_days(dated, window), "symbol", total=F.expr("sum(kept + skipped)"), longest=F.max("kept"))
+    longest = plan.figures["longest"] or 0
+    if not plan.is_small:
+        busy = math.ceil(plan.figures["total"] / _BUSY_SYMBOLS)
+        plan, longest = Lookup(plan.table.where(f"skipped >= {busy}"), "symbol"), longest + busy
+    ticks = (
+        plan.join(dated)
+        .where("days IS NULL OR array_contains(days, _day)")
+        .selectExpr(*columns_of(history), "get(peaks, int(array_position(days, _day)) - 1) AS earlier_peak", "skipped")
+    )
+    return Series(ticks, order, lookback=window, longest=longest)
+
+
+def _deciding_days(dated: DataFrame, window: int) -> DataFrame:
+    """For each symbol, the `days` that hold its last window or may hold its deepest fall, and the `peaks` before them.
+
+    A day's low was reached under a peak somewhere between the one that the day began with and the one that it
+    ended with. That brackets the day's lowest ratio of price to peak, whatever the order of its ticks. A day
+    can be skipped if even the bottom of its bracket is no lower than the top of another day's.
+    """
+    whole = Window.partitionBy("symbol")
+    in_time = whole.orderBy("_day")
+    ratios = "try_divide(low, start), try_divide(low, greatest(peak, high))"
+    return (
+        dated.groupBy("symbol", "_day")
+        .agg(F.count("*").alias("n"), F.max("price").alias("high"), F.min("price").alias("low"))
+        .withColumn("peak", F.max("high").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("later", F.sum("n").over(whole) - F.sum("n").over(in_time))
+        .selectExpr("*", "coalesce(peak, low) AS start")
+        # Until there is a positive peak, nothing is known about a day's ratios.
+        .selectExpr(
+            "*",
+            f"if(start > 0, least({ratios}), double('-inf')) AS bottom",
+            f"coalesce(if(start > 0, greatest({ratios}), NULL), double('inf')) AS top",
+        )
+        .withColumn("best", F.min(F.struct("top", "_day")).over(whole))
+        .selectExpr("*", f"later <= {window} OR bottom < best.top OR _day = best._day AS decides")
+        .groupBy("symbol")
+        .agg(
+            F.expr("collect_list(struct(_day, peak)) FILTER (WHERE decides) AS chosen"),
+            F.expr("sum(if(decides, n, 0)) AS kept"),
+            F.expr("sum(if(decides, 0, n)) AS skipped"),
+        )
+        .selectExpr("symbol", "chosen._day AS days", "chosen.peak AS peaks", "kept", "skipped")
+    )
+
+
 def symbol_risk_history(ticks: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """`last_price`, `volatility` and `drawdown` as they stood at the end of each day on which a symbol traded."""
     series = Series(series_ticks(ticks.select("symbol", "ts", "seq", "price")), lookback=check_window(window))

@@ -21,6 +21,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfolio.functions.columns import columns_of
 from tickfolio.functions.returns import relative_change, zero_filled_change
 from tickfolio.operators.ticks import clean_prices, filter_symbol, in_series, series_ticks
 from tickfolio.plans.moments import check_window, mean, population_std, sample_std, with_moments
@@ -53,7 +54,7 @@ def with_statistics(rows: DataFrame, series: Series, window: int, statistics: Ma
     if unknown:
         raise ValueError(f"unknown statistics {sorted(unknown)}; choose from {sorted(STATISTICS)}")
     return with_moments(rows, series, ["price", "ret"], [window]).select(
-        *(name for name in rows.columns if name not in statistics),
+        *columns_of(rows, *statistics),
         *(STATISTICS[statistic](window).alias(name) for name, statistic in statistics.items()),
     )
 
@@ -109,8 +110,7 @@ def with_volatility(rows: DataFrame, series: Series, window: int) -> DataFrame:
     """Add the zero-filled `ret` and its population deviation, `volatility`, to the rows of a series."""
     rows = rows.withColumn("ret", zero_filled_change("price", F.lag("price").over(series.window)))
     return with_moments(rows, series, ["ret"], [window]).select(
-        *(name for name in rows.columns if name != "volatility"),
-        population_std("ret", window).alias("volatility"),
+        *columns_of(rows, "volatility"), population_std("ret", window).alias("volatility")
     )
 
 
@@ -137,8 +137,7 @@ def multi_window_metrics(
     names = {"ma": "moving_average", "price_std": "price_std", "ret_mean": "return_mean", "ret_std": "return_std"}
     cells = [cell for n in lengths for cell in (F.lit(n), *(STATISTICS[name](n) for name in names.values()))]
     return series.own_rows(rows).select(
-        *(name for name in ticks.columns if name not in names),
-        F.stack(F.lit(len(lengths)), *cells).alias("window_len", *names),
+        *columns_of(ticks, *names), F.stack(F.lit(len(lengths)), *cells).alias("window_len", *names)
     )
 
 

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfolio.functions.columns import columns_of
 from tickfolio.functions.money import from_cents, sum_cents, to_cents
 from tickfolio.functions.numbers import finite_or_null, strict_sum
 from tickfolio.operators.hierarchy import node_paths
@@ -104,7 +105,7 @@ def roll_up(nodes: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> D
         )
         .withColumn("aggregate_volatility", finite_or_null(F.expr("if(total_value > 0, risk / total_value, 0d)")))
     )
-    return own.join(metrics, [*by, "node_id"]).select(*nodes.columns, *NODE_METRICS)
+    return own.join(metrics, [*by, "node_id"]).select(*columns_of(nodes), *NODE_METRICS)
 
 
 def named_paths(nodes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.columns import quoted
+from tickfolio.functions.columns import columns_of, quoted
 from tickfolio.functions.numbers import finite_or_null
 from tickfolio.plans.series import TICK_ORDER, Series, counted
 from tickfolio.sources.tables import write_table
@@ -85,4 +85,4 @@ def store_sorted(ticks: DataFrame, path: str, order: Sequence[str] = TICK_ORDER)
     for (number, first_key, _), first_row in zip(extents, accumulate((n for *_, n in extents), initial=1)):
         shifts[number] = first_row - first_key
     row_no = f"sort_key + get(array({', '.join(f'{shift}L' for shift in shifts)}), sort_range)"
-    return stored.select(F.expr(row_no).alias("row_no"), *ticks.columns)
+    return stored.select(F.expr(row_no).alias("row_no"), *columns_of(ticks))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfolio.functions.columns import columns_of
 from tickfolio.functions.money import market_value
 from tickfolio.plans.lookup import Lookup
 
@@ -26,11 +27,11 @@ def position_values(positions: DataFrame, market: DataFrame) -> DataFrame:
 def position_metrics(positions: DataFrame, risk: DataFrame) -> DataFrame:
     """Add `value`, and the symbol's `volatility` and `drawdown` from `symbol_risk`, to every position."""
     valued = position_values(positions, risk.select("symbol", "last_price", "volatility", "drawdown"))
-    return valued.select(*positions.columns, "value", "volatility", "drawdown")
+    return valued.select(*columns_of(positions), "value", "volatility", "drawdown")
 
 
 def unpriced_positions(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """The positions for which `latest_prices` has no price, with the `cause`."""
     cause = "CASE WHEN symbol IS NULL THEN 'no_symbol' WHEN last_ts IS NULL THEN 'no_ticks' ELSE 'no_last_price' END"
     unpriced = join_market_data(positions, prices).where("last_price IS NULL")
-    return unpriced.select(*positions.columns, F.expr(cause).alias("cause"))
+    return unpriced.select(*columns_of(positions), F.expr(cause).alias("cause"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfolio.functions.columns import columns_of
 from tickfolio.plans import sizes
 from tickfolio.plans.scratch import pin_and_measure
 
@@ -28,9 +29,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, *keys: str, **aggregates: Column):
         self.keys = list(keys)
-        self.table, self.figures = pin_and_measure(
-            table, bytes=F.sum(sizes.row_bytes(table.schema)), **aggregates
-        )
+        self.table, self.figures = pin_and_measure(table, bytes=F.sum(sizes.row_bytes(table.schema)), **aggregates)
         limit = sizes.setting(table.sparkSession, sizes.BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
         self.is_small = (self.figures["bytes"] or 0) <= limit
 
@@ -38,9 +37,9 @@ class Lookup:
         """Join `rows` to the table; `how` is "left", "inner", "left_semi" or "left_anti"."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        # The hint keeps Spark from broadcasting after all, on the strength of a low estimate.
         busy = self._busy_keys(rows)
         if busy is None:
+            # The hint keeps Spark from broadcasting after all, on the strength of a low estimate.
             return rows.join(self.table.hint("merge"), self.keys, how)
 
         def with_salt(side: DataFrame, salt: Column) -> DataFrame:
@@ -48,7 +47,9 @@ class Lookup:
             return counted.withColumn("_salt", salt).drop("_key", "_salts")
 
         salts = F.coalesce("_salts", F.lit(1))
-        scattered = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+        # A salt made from the row itself stays the same when a task is run again. Maps cannot be hashed.
+        content = columns_of(rows, *(name for name, kind in rows.dtypes if "map<" in kind))
+        scattered = with_salt(rows, F.pmod(F.xxhash64(*content), salts))
         repeated = with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

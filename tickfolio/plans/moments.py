@@ -18,7 +18,7 @@ from numbers import Integral
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.columns import quoted
+from tickfolio.functions.columns import columns_of, quoted
 from tickfolio.plans.series import Series
 
 _FAN_IN = 5
@@ -98,4 +98,4 @@ def _merge(rows: DataFrame, window: str, values: Sequence[str], tiles: list[int]
         shift = f"({' + '.join(shifts)})"
         merged.append(f"{origin} + {shift} / {length}d AS {_mean(value, length)}")
         merged.append(f"{' + '.join(squares)} - {shift} * {shift} / {length}d AS {_squares(value, length)}")
-    return rows.selectExpr("*", *fetched).selectExpr(*map(quoted, rows.columns), *merged)
+    return rows.selectExpr("*", *fetched).selectExpr(*columns_of(rows), *merged)

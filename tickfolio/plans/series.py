@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfolio.functions.columns import quoted
+from tickfolio.functions.columns import columns_of, quoted
 from tickfolio.plans import sizes
 from tickfolio.plans.scratch import pin_and_measure
 
@@ -60,9 +60,9 @@ def highest(value: Column | str) -> Carry:
     return Carry(F.max(value), F.max)
 
 
-def counted(condition: Column | None = None) -> Carry:
-    """Carry the number of earlier rows, or of those that meet `condition`."""
-    return Carry(F.count("*") if condition is None else F.count_if(condition), F.sum)
+def counted() -> Carry:
+    """Carry the number of earlier rows."""
+    return Carry(F.count("*"), F.sum)
 
 
 def is_small(table: DataFrame) -> bool:
@@ -143,7 +143,7 @@ class Series:
         if not carries:
             return rows
         carried = rows.join(F.broadcast(self._carried(located, carries)), self.partition, "left")
-        return carried.selectExpr(*map(quoted, [*rows.columns, *carries]))
+        return carried.selectExpr(*columns_of(rows), *carries)
 
     def numbered_rows(self, **carries: Carry) -> DataFrame:
         """`rows` with `row_no`, each row's place in its whole series, from 1."""
@@ -197,7 +197,7 @@ class Series:
         The search is unrolled into projections: a higher-order function would leave generated code and
         copy the array of cuts into every row.
         """
-        columns = [quoted(name) for name in self.table.columns]
+        columns = columns_of(self.table)
         place = f"struct({', '.join(map(quoted, self.order))})"
         rows = self.table.join(F.broadcast(self._cuts), self.keys, "left").selectExpr(
             *columns, "_cuts", f"if(_cuts IS NULL, NULL, {place}) AS _place", "0 AS _passed"

@@ -16,7 +16,7 @@ from tickfolio.functions.returns import zero_filled_change
 from tickfolio.functions.times import trade_date
 from tickfolio.operators.drawdown import rows_with_drawdown
 from tickfolio.operators.feeds import concat_tables
-from tickfolio.operators.risk import ends_day
+from tickfolio.operators.risk import ends_day, full_volatility
 from tickfolio.operators.rolling import DEFAULT_WINDOW, PRICE_METRICS, with_return, with_statistics
 from tickfolio.operators.ticks import series_ticks
 from tickfolio.plans.lookup import Lookup
@@ -139,10 +139,7 @@ class SymbolRisk(Updater):
             .where(f"place >= size(tail) - {self.window}")
             .withColumn("ret", zero_filled_change("price", F.expr("get(tail, place - 1)")))
             .groupBy("symbol", "tick_count", finite_or_null("drawdown").alias("drawdown"))
-            .agg(
-                F.max_by("price", "place").alias("last_price"),
-                finite_or_null(F.expr(f"if(count(ret) = {self.window}, stddev_pop(ret), NULL)")).alias("volatility"),
-            )
+            .agg(F.max_by("price", "place").alias("last_price"), full_volatility(self.window))
         )
         self.risk.upsert(risk, load)
 
