@@ -18,9 +18,9 @@ START = dt.datetime(2025, 3, 3, 14, 30)
 
 
 def start_session() -> SparkSession:
-    """A local session in a zone with daylight saving, which no result may depend on."""
+    """A local session that retries a failed task once, in a time zone that no result may depend on."""
     spark = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -114,6 +114,12 @@ def test_skipping_days_never_changes_a_symbols_risk(spark, spark_at_scale, time_
     assert_same_table(risk(spark_at_scale), risk(spark))
 
 
+def test_scaling_all_prices_leaves_volatility_and_drawdown_unchanged(spark):
+    risk = symbol_risk(price_ticks(spark, A=PRICES, B=[price * 1e-7 for price in PRICES]), 3)
+    plain, scaled = risk.select("volatility", "drawdown").collect()
+    assert plain == pytest.approx(scaled)
+
+
 def test_metrics_can_be_recomputed_on_their_own_output(spark):
     ticks = price_ticks(spark, A=PRICES)
     assert_same_table(rolling.rolling_metrics(rolling.rolling_metrics(ticks, 2), 3), rolling.rolling_metrics(ticks, 3))

@@ -9,10 +9,10 @@ import pytest
 from tests.brute_force import house_documents, snapshot_of, snapshot_rows
 from tests.support import assert_same_table, table
 from tickfolio.jobs import portfolios, series_sql
-from tickfolio.operators.hierarchy import hierarchy_audit
-from tickfolio.operators.overlap import similar_portfolios
+from tickfolio.operators import overlap
+from tickfolio.operators.hierarchy import hierarchy_audit, node_paths
 from tickfolio.operators.rollup import roll_up
-from tickfolio.operators.snapshot import snapshot_parts
+from tickfolio.operators.snapshot import nest_snapshots, snapshot_parts
 
 POSITIONS = "node_id long, value double, volatility double, drawdown double"
 ENTRIES = "root_id long, path string, place int, label string, value double, volatility double, drawdown double"
@@ -92,6 +92,15 @@ def test_house_snapshots_equal_a_recursive_valuation(either_spark, awkward):
     assert_same_table(table(either_spark, ENTRIES, found), expected)
 
 
+def test_a_tree_three_hundred_levels_deep_is_rolled_up_and_nested(spark):
+    nodes = table(spark, "node_id long, parent_id long, name string", [(n, n - 1 or None, "") for n in range(1, 301)])
+    held = [(node, "A", node, 1.0, 0.5, -node / 1000) for node in range(1, 301)]
+    positions = table(spark, f"position_id long, symbol string, {POSITIONS}", held)
+    (tree,) = nest_snapshots(node_paths(nodes), positions).collect()
+    figures = [row[3:] for row in snapshot_rows(json.loads(tree.snapshot)) if row[1] < 0]
+    assert figures == [(total, 0.5, -0.3) for total in range(300, 0, -1)]
+
+
 def test_a_large_tree_comes_in_bounded_parts(spark_at_scale):
     nodes = table(spark_at_scale, "node_id long, path array<long>, name string", [(1, [1], "top"), (2, [2, 1], "end")])
     held = [(number, str(number), 1, 1.0, 0.0, 0.0) for number in range(298)]
@@ -102,13 +111,14 @@ def test_a_large_tree_comes_in_bounded_parts(spark_at_scale):
     assert labels == ["top", *map(str, range(298)), "end"]
 
 
-def test_similar_portfolios_are_exact_and_nearly_all_found(either_spark, sample):
+@pytest.mark.parametrize(("session", "family"), [("spark", 10), ("spark_at_scale", 300)])
+def test_similar_portfolios_are_exact_and_nearly_all_found(request, sample, session, family):
     dice = random.Random(5)
     holdings = sample.rows("SELECT node_id, symbol FROM positions")
-    holdings += [(node, symbol) for node in range(100) for symbol in ["a", "b", "c", "d", "e", "a", None]]
-    holdings += [(node, symbol) for node in range(100, 110) for symbol in ["a", "b", "c", "d", "e", str(node)]]
+    holdings += [(node, symbol) for node in range(100) for symbol in [*"abcdea", None]]
+    holdings += [(node, symbol) for node in range(1000, 1000 + family) for symbol in [*"abcde", str(node)]]
     holdings += [(node, symbol) for node in range(110, 113) for symbol in "abcd"]
-    holdings += [(node, f"s{n}") for node in range(200, 320) for n in dice.sample(range(30), 26)]
+    holdings += [(node, f"s{n}") for node in range(200, 220 + family) for n in dice.sample(range(30), 26)]
     sets = {}
     for node, symbol in holdings:
         sets.setdefault(node, set()).update({symbol} - {None})
@@ -116,9 +126,23 @@ def test_similar_portfolios_are_exact_and_nearly_all_found(either_spark, sample)
     counts = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs)
     qualifying = {(a, b, shared, union, shared / union) for a, b, shared, union in counts if 5 * shared >= 4 * union}
 
-    found = similar_portfolios(table(either_spark, "node_id long, symbol string", holdings)).collect()
+    positions = table(request.getfixturevalue(session), "node_id long, symbol string", holdings)
+    found = overlap.similar_portfolios(positions).collect()
     assert len(found) == len(set(found))
     assert set(found) <= qualifying
     missed, unequal = qualifying - set(found), {pair for pair in qualifying if pair[4] < 1}
     assert missed <= unequal
     assert len(missed) <= 0.05 * len(unequal)
+
+
+def test_a_large_family_of_near_misses_makes_no_candidates(spark, monkeypatch):
+    count_exactly, compared = overlap._shared_counts, []
+
+    def record(candidates, holdings):
+        compared.append(candidates.count())
+        return count_exactly(candidates, holdings)
+
+    monkeypatch.setattr(overlap, "_shared_counts", record)
+    symbols = "explode(array('a', 'b', 'c', 'd', 'e', string(id))) AS symbol"
+    assert overlap.similar_portfolios(spark.range(5_000).selectExpr("id AS node_id", symbols)).isEmpty()
+    assert compared == [0]

@@ -16,8 +16,8 @@ from tickfolio.streaming.tables import AppendTable, KeyedTable
 TICKS = "seq long, symbol string, ts timestamp_ntz, price double"
 
 
-def test_a_keyed_table_replaces_deletes_and_compacts(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2)
+def test_a_keyed_table_replaces_deletes_and_merges_its_loads(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], merge_every=2)
 
     def rows(*pairs):
         return table(spark, "key string, value int", list(pairs))
@@ -30,7 +30,9 @@ def test_a_keyed_table_replaces_deletes_and_compacts(spark, tmp_path):
     stored.upsert(rows(("b", 4)), 3)
     assert_same_table(stored.current(), [("a", 3), ("b", 4), ("c", 1), (None, 2)])
     assert_same_table(stored.current(before=2), [("a", 3), ("c", 1), (None, 1)])
-    assert stored.versions().count() == 4
+    stored.upsert(rows(), 4, delete=rows(("c", None)))
+    assert_same_table(stored.current(), [("a", 3), ("b", 4), (None, 2)])
+    assert_same_table(stored.versions().select("load").distinct(), [(0,), (4,)])
 
 
 def test_an_uncommitted_load_is_invisible_and_is_written_again(spark, tmp_path):

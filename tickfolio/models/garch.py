@@ -23,6 +23,8 @@ def _fit(returns: np.ndarray) -> tuple[float, ...]:
         offsets = step * np.arange(-reach, reach + 1)
         alpha, beta = (axis.ravel().round(6) for axis in np.meshgrid(best_alpha + offsets, best_beta + offsets))
         allowed = (alpha >= 0) & (beta >= 0) & (alpha + beta <= MAX_PERSISTENCE)
+        # Without alpha the variance never moves, and every beta would fit equally well.
+        allowed &= (alpha > 0) | (beta == 0)
         alpha, beta = alpha[allowed], beta[allowed]
         variances = np.vstack([np.full(len(alpha), long_run), long_run * (1 - alpha - beta) + np.outer(squares, alpha)])
         for today, tomorrow in zip(variances, variances[1:]):

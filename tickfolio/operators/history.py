@@ -18,6 +18,7 @@ from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.operators.rollup import NODE_METRICS, roll_up
 from tickfolio.operators.valuation import join_market_data
 from tickfolio.plans.calendar import Calendar
+from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin
 from tickfolio.plans.sizes import clustered
 
@@ -46,6 +47,17 @@ def rollup_at_month_ends(
     return roll_up(monthly_nodes, valued, by=["month_end"]).select("node_id", "month_end", *NODE_METRICS)
 
 
+def _with_vectors(held: DataFrame, member: str, vectors: DataFrame) -> DataFrame:
+    """Join each symbol's daily array to holdings, and put each root's holdings side by side.
+
+    That way their many daily values are summed before they are shuffled.
+    """
+    lookup = Lookup(vectors, "symbol")
+    if lookup.is_small:
+        return lookup.join(clustered(held, "root_id", member))
+    return clustered(lookup.join(held), "root_id", member)
+
+
 def value_history(roots: DataFrame, positions: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each top-level portfolio of `node_roots` valued at the end of every trading day.
 
@@ -53,9 +65,8 @@ def value_history(roots: DataFrame, positions: DataFrame, ticks: DataFrame) -> D
     value; `valued_total` adds those that have one.
     """
     days = Calendar(daily_closes(ticks))
-    # With a portfolio's positions side by side, their many daily values are summed before they are shuffled.
     held = with_root(positions.select("position_id", "node_id", "symbol", "quantity"), roots)
-    marked = join_market_data(clustered(held, "root_id", "position_id"), days.vectors("close")).selectExpr(
+    marked = _with_vectors(held, "position_id", days.vectors("close")).selectExpr(
         "root_id", "quantity", f"posexplode(coalesce(close, array_repeat(NULL, {len(days)}))) AS (place, mark)"
     )
     nothing_held = roots.where("depth = 0").selectExpr(
@@ -127,7 +138,7 @@ def historical_value_at_risk(
     totals = held.groupBy("root_id").agg(from_cents(strict_sum("cents")).alias("total_value"))
     exposures = held.select("root_id", "symbol", from_cents("cents").alias("value"))
     worst_days = (
-        join_market_data(clustered(exposures, "root_id", "symbol"), days.vectors("ret", gap=0.0))
+        _with_vectors(exposures, "symbol", days.vectors("ret", gap=0.0))
         .selectExpr("root_id", "value", f"posexplode(coalesce(ret, array_repeat(0d, {len(days)}))) AS (place, move)")
         .groupBy("root_id", "place")
         .agg(F.expr("0d - sum(value * move) AS loss"))

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from tickfolio.plans import sizes
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin
+from tickfolio.plans.series import Series
 
 # With this many values in a band, sharing a few popular symbols almost never makes a candidate.
 HASHES_PER_BAND = 8
+# Once a bucket holds more baskets than this, buckets are split before any pair is formed.
+SMALL_BUCKET = 32
 # Groups larger than this are joined in shards of about this size.
 SHARD_ROWS = 1_000
 
@@ -42,7 +45,7 @@ def similar_portfolios(
 
     bands = math.ceil(math.log(miss_rate) / math.log(1 - (min_percent / 100) ** HASHES_PER_BAND))
     links = (
-        _shared_counts(_candidates(holdings, leaders, bands, min_percent), holdings)
+        _shared_counts(_candidates(_buckets(holdings, leaders, bands), holdings, min_percent), holdings)
         .unionByName(leaders.selectExpr("struct(*) AS a", "struct(*) AS b", "size AS shared_count"))
         .selectExpr("*", "a.size + b.size - shared_count AS union_count")
         .where(f"100 * shared_count >= {min_percent} * union_count")
@@ -66,31 +69,59 @@ def _shards(rows: DataFrame) -> Column:
     return F.ceil(F.count("*") / sizes.setting(rows.sparkSession, sizes.GROUP_ROWS_SETTING, SHARD_ROWS)).alias("shards")
 
 
-def _candidates(holdings: DataFrame, leaders: DataFrame, bands: int, min_percent: int) -> DataFrame:
-    """The distinct pairs of baskets, `a` and `b`, that are close in size and share a bucket."""
+def _buckets(holdings: DataFrame, leaders: DataFrame, bands: int) -> DataFrame:
+    """Each basket, as `entry`, once per band with the `bucket` that its MinHash values put it in."""
     minima = (F.expr(f"min(xxhash64(token, band, {number}))") for number in range(HASHES_PER_BAND))
     tokens = holdings.selectExpr("node_id AS leader", "xxhash64(symbol) AS token")
-    bucketed = pin(
+    return pin(
         sizes.clustered(Lookup(leaders, "leader").join(tokens, "inner"), "leader", "token")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
         .groupBy(*leaders.columns, "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .select("bucket", F.struct(*leaders.columns).alias("entry"))
     )
-    crowded = Lookup(
-        bucketed.groupBy("bucket").agg(_shards(holdings), F.count("*").alias("n")).where("n > 1").drop("n"), "bucket"
-    ).join(bucketed, "inner")
-    left = crowded.selectExpr("bucket", "pmod(xxhash64(entry.leader), shards) AS shard", "entry AS a")
-    right = crowded.selectExpr("bucket", "explode(sequence(0, shards - 1)) AS shard", "entry AS b")
+
+
+def _candidates(buckets: DataFrame, holdings: DataFrame, min_percent: int) -> DataFrame:
+    """The distinct pairs of a smaller basket `a` and a larger `b` that are close in size and share a bucket."""
+    shared = Lookup(buckets.groupBy("bucket").count().where("count > 1"), "bucket", largest=F.max("count"))
+    entries = shared.join(buckets, "left_semi")
+    if (shared.figures["largest"] or 0) > SMALL_BUCKET:
+        entries = pin(_split_by_rare_symbols(entries, holdings, min_percent))
+        shards = entries.where("as_smaller").groupBy("bucket").agg(_shards(entries))
+        entries = Lookup(shards, "bucket").join(entries, "inner")
+    else:
+        entries = entries.selectExpr("*", "true AS as_smaller", "1L AS shards")
+    left = entries.where("as_smaller").selectExpr("bucket", "pmod(xxhash64(entry), shards) AS shard", "entry AS a")
+    right = entries.selectExpr("bucket", "explode(sequence(0, shards - 1)) AS shard", "entry AS b")
     return (
         sizes.scattered(left, "bucket", "shard")
         .join(right.hint("merge"), ["bucket", "shard"])
-        .where(f"a.leader < b.leader AND 100 * least(a.size, b.size) >= {min_percent} * greatest(a.size, b.size)")
+        .where(f"(a.size, a.leader) < (b.size, b.leader) AND 100 * a.size >= {min_percent} * b.size")
         .select("a", "b")
         .distinct()
     )
 
 
+def _split_by_rare_symbols(entries: DataFrame, holdings: DataFrame, min_percent: int) -> DataFrame:
+    """Split buckets by each basket's rarest symbols, which loses no qualifying pair (Xiao et al., 2008).
+
+    Two baskets can only lack so many of each other's symbols, so they must share one of their first few. That
+    parts the members of a large family that have a core in common but too much of their own.
+    """
+    involved = entries.selectExpr("entry.leader AS node_id", "entry.size").distinct()
+    held = pin(Lookup(involved, "node_id").join(holdings, "inner"))
+    by_rarity = Lookup(held.groupBy("symbol").count(), "symbol").join(held)
+    ranking = Series(by_rarity, order=("count", "symbol"), keys=("node_id",))
+    slack = 100 - min_percent
+    rarest = ranking.own_rows(ranking.numbered_rows()).where(f"100 * (row_no - 1) <= {slack} * size")
+    return entries.join(rarest, F.expr("entry.leader = node_id")).selectExpr(
+        "xxhash64(bucket, symbol) AS bucket",
+        "entry",
+        f"{100 + min_percent} * (row_no - 1) <= {slack} * size AS as_smaller",
+    )
+
+
 def _shared_counts(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
     """Add `shared_count`, by looking each symbol of `a` up among those of `b`."""
     probes = candidates.selectExpr("*", "a.leader AS node_id").join(holdings, "node_id")

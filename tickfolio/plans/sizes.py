@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,12 @@ def setting(spark: SparkSession, name: str, default: int | None = None) -> int |
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of a table's size, from its input files. No job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return int(statistics.sizeInBytes())
+    except ValueError:
+        # Estimates multiply through joins, and after many they have more digits than Python will read.
+        return sys.maxsize
 
 
 def row_bytes(schema: T.StructType) -> Column:

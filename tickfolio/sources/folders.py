@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import SplitResult, urlsplit
 
 from pyspark.sql import SparkSession
@@ -45,4 +46,7 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly under `path` into which a Spark write has been committed."""
     files, pattern = _resolve(spark, f"{path}/*/_SUCCESS")
-    return [marker.getPath().toString().split("/")[-2] for marker in files.globStatus(pattern) or []]
+    markers = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(pattern))
+    # One string for all of them, because every call into the JVM takes its time.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(markers)
+    return re.findall(r"([^/]+)/_SUCCESS[,}]", listed)

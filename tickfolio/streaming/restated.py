@@ -6,6 +6,7 @@ oldest tick, symbol by symbol.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,8 +36,8 @@ class Rewind(NamedTuple):
     states: DataFrame
     #: The ticks after that state, old and `fresh`, each with the state's peak as `earlier_peak`.
     ticks: Series
-    #: A condition on `ts` that all those ticks meet, for pruning files.
-    recent: Column
+    #: Cuts any table with a `symbol` and `ts` down to that same stretch of history.
+    narrow: Callable[[DataFrame], DataFrame]
 
 
 class TickHistory:
@@ -62,7 +63,7 @@ class TickHistory:
 
     def _rewind(self, load: int) -> Rewind:
         touched = Lookup(
-            self.ticks.read(load, load + 1).groupBy("symbol").agg(F.min("ts").alias("since")),
+            self.ticks.read_loads(load).groupBy("symbol").agg(F.min("ts").alias("since")),
             "symbol",
             first_date=F.expr("cast(cast(min(since) AS date) AS string)"),
         )
@@ -78,15 +79,17 @@ class TickHistory:
         latest = F.max_by("state", "state.last_ts").alias("state")
         starts = Lookup(concat_tables(candidates, touched.table).groupBy("symbol").agg(latest), "symbol")
         recent = F.col("ts") >= F.lit(touched.figures["first_date"]).cast("timestamp_ntz")
-        stored = self.ticks.read(before=load + 1).where(recent)
-        ticks = (
-            starts.join(stored, "inner")
-            .where("state IS NULL OR ts > state.last_ts")
-            .selectExpr("seq", "symbol", "ts", "price", f"load = {load} AS fresh", "state.peak AS earlier_peak")
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return starts.join(rows.where(recent), "inner").where("state IS NULL OR ts > state.last_ts")
+
+        stored = self.ticks.read(before=load + 1)
+        ticks = narrow(stored).selectExpr(
+            "seq", "symbol", "ts", "price", f"load = {load} AS fresh", "state.peak AS earlier_peak"
         )
-        # The join above only drops rows, which Spark's estimate of its size does not know.
+        # Narrowing only drops rows, which Spark's estimate for a join does not know.
         series = Series(stored if is_small(stored) else ticks, lookback=self.tail_length - 1).of(ticks)
-        return Rewind(starts.table.where("state IS NOT NULL").select("symbol", "state.*"), series, recent)
+        return Rewind(starts.table.where("state IS NOT NULL").select("symbol", "state.*"), series, narrow)
 
     def _day_states(self, rewind: Rewind) -> DataFrame:
         def last_prices(prices: str) -> Column:
@@ -169,7 +172,7 @@ class RestatedRollingMetrics(Updater):
         since_fresh = F.col("place") - F.max(F.when(F.col("fresh"), F.col("place"))).over(series.so_far)
         measured = with_statistics(numbered.withColumn("since_fresh", since_fresh), series, self.window, PRICE_METRICS)
 
-        stored = self.metrics.current(load, lambda metrics: metrics.where(rewind.recent)).select("seq", "first_ma")
+        stored = self.metrics.current(load, rewind.narrow).select("seq", "first_ma")
         changed = series.own_rows(measured).where(f"since_fresh <= {self.window}").join(stored, "seq", "left")
         self.metrics.upsert(changed.withColumn("first_ma", F.expr("if(fresh, ma, first_ma)")), load)
 

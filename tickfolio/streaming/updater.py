@@ -22,8 +22,9 @@ class Updater(ABC):
     def __init__(self, folder: str, last_written: AppendTable | KeyedTable):
         self.folder, self._last_written = folder, last_written
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output arrives in `update`."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The streaming part of the job, whose output arrives in `update`. By default one stream, unchanged."""
+        (stream,) = streams
         return stream
 
     @abstractmethod
