@@ -23,7 +23,8 @@ def open_bars(ticks: DataFrame, period: Column) -> DataFrame:
     tick = F.struct("ts", "seq", "price")
     return (
         priced_ticks(ticks)
-        .groupBy("symbol", period)
+        # Spark aggregates structs by sorting, which is much quicker if the first key alone tells groups apart.
+        .groupBy(F.xxhash64("symbol", period).alias("_group"), "symbol", period)
         .agg(
             F.min(tick).alias("first_tick"),
             F.max("price").alias("high"),
@@ -31,6 +32,7 @@ def open_bars(ticks: DataFrame, period: Column) -> DataFrame:
             F.max(tick).alias("last_tick"),
             F.count("*").alias("tick_count"),
         )
+        .drop("_group")
     )
 
 
