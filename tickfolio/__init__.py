@@ -1,10 +1,41 @@
-"""Market time-series and portfolio analytics on PySpark."""
+"""Market time-series and portfolio analytics on PySpark.
+
+The path from files to risk snapshots is exported here; the subpackages hold the rest.
+"""
 
 import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+from tickfolio.batch import run_batch, value_documents
+from tickfolio.operators.drawdown import drawdown_series
+from tickfolio.operators.per_symbol import RunningState, apply_per_symbol
+from tickfolio.operators.risk import latest_prices, symbol_risk
+from tickfolio.operators.rolling import return_risk_metrics, rolling_metrics, rolling_statistics, rolling_volatility
+from tickfolio.operators.rollup import portfolio_rollup
+from tickfolio.operators.valuation import position_metrics
+from tickfolio.sources.portfolio_json import PortfolioDocuments
+from tickfolio.sources.tick_csv import FILE_ORDER, TickFiles, read_uniform_ticks
+
+__all__ = [
+    "FILE_ORDER",
+    "PortfolioDocuments",
+    "RunningState",
+    "TickFiles",
+    "apply_per_symbol",
+    "drawdown_series",
+    "latest_prices",
+    "portfolio_rollup",
+    "position_metrics",
+    "read_uniform_ticks",
+    "return_risk_metrics",
+    "rolling_metrics",
+    "rolling_statistics",
+    "rolling_volatility",
+    "run_batch",
+    "symbol_risk",
+    "value_documents",
+]
 
 # The few helpers that run inside Python workers travel with their tasks, so executors need numpy,
 # pandas and pyarrow but no copy of this package.

@@ -40,6 +40,7 @@ def _climb(nodes: DataFrame, with_path: bool) -> DataFrame:
     )
     reach = 1
     while True:
+        # The state is pinned under other names, so that it can be joined to itself as the node `_next` above.
         known = Lookup(
             state.selectExpr("_node.node_id AS _next", "_climb AS _up", "_node AS _row"),
             "_next",
