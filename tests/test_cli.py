@@ -14,6 +14,7 @@ def test_every_job_is_listed_with_one_line_of_purpose(capsys):
 
 def test_a_job_takes_options_and_saves_its_result(spark, sample, tmp_path):
     cli.main(["run", "head_per_symbol", sample.folder, "limit=1", "--save", f"{tmp_path}/out", "--format", "csv"])
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
     saved = spark.read.csv(f"{tmp_path}/out", header=True)
     assert [(saved.count(),)] == sample.rows("SELECT count(DISTINCT symbol) FROM ticks")
 

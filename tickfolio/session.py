@@ -24,6 +24,9 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Without `master`, spark-submit decides where it runs."""
+    """Start a session, or return the running one unchanged. Without `master`, spark-submit decides where it runs."""
+    running = SparkSession.getActiveSession()
+    if running:
+        return running
     builder = SparkSession.builder.appName("tickfolio").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
