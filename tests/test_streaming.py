@@ -76,6 +76,7 @@ def test_stopping_after_every_write_loses_and_doubles_nothing(spark, awkward, tm
         except StreamingQueryException as error:
             assert "stopped for the test" in str(error)
     assert stops
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert_same_table(result, awkward.query(sql))
 
 

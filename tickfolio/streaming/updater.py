@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 class Updater(ABC):
     """Applies numbered loads to the tables under `folder`, each exactly once.
@@ -48,19 +52,31 @@ class Updater(ABC):
             raise ValueError(f"load {load} is out of order: the next one must be {self.next_load()} or higher")
         return False
 
-    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        """Apply each micro-batch as a load. Without a `trigger`, stop once all available input is done."""
+    def start(self, *streams: DataFrame, max_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Apply each micro-batch as a load. Without a `trigger`, stop once all available input is done.
+
+        Spark never merges a stream's shuffle partitions and writes state files for each in every batch, so a
+        small stream is much quicker with `max_partitions` below the session's number.
+        """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             if not self.apply(rows, batch_id):
                 # Stateful operators upstream commit only when their batch has been read.
                 rows.write.format("noop").mode("append").save()
 
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(on_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        spark = streams[0].sparkSession
+        # A query copies the session's settings as it starts, so the change need not last any longer.
+        with _STARTING:
+            usual = int(spark.conf.get(_PARTITIONS))
+            spark.conf.set(_PARTITIONS, min(usual, max_partitions or usual))
+            try:
+                return writer.start()
+            finally:
+                spark.conf.set(_PARTITIONS, usual)
