@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import time
 import uuid
@@ -9,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tickfolio.plans import sizes
 from tickfolio.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,7 +41,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    return _without_estimate(pinned) if sizes.estimated_bytes(pinned) >= sys.maxsize else pinned
+
+
+def _without_estimate(pinned: DataFrame) -> DataFrame:
+    """A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that number would
+    grow until planning does nothing but arithmetic, so it is dropped once it means nothing."""
+    spark, plan = pinned.sparkSession, pinned._jdf
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.logicalPlan().rdd(), plan.schema(), False), spark)
 
 
 def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
