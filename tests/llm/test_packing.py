@@ -26,6 +26,7 @@ TOKENIZER = Tokenizer.from_str(DEFINITION)
 TOKENIZER.encode_special_tokens = True
 ENCODER = Encoder(DEFINITION)
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "'s", "'", "ll", "a", "é", "語", "7", "!", "\x00", "<|endoftext|>"]
+FRAGMENTS += ["×", "÷", "à", "í", "Word", "я", "ω", ",", "\r", "\x1c", "\x85"]
 
 
 def plain_pieces(rows, capacity):
@@ -73,7 +74,7 @@ def test_empty_tables_and_pieces_that_cannot_fit(spark):
         pack_pieces(table(spark, "doc_id long, piece int, length long", [(1, 0, 9)]), 8)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=1000, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
     ids, bounds = ENCODER.encode(pa.array(texts))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
-import json
+import codecs
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -13,14 +12,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickfolio.llm.tables import id_and_text
-from tickfolio.llm.text import bounds_of, chunks, lists, ranges, strings, utf8_bytes
+from tickfolio.llm.text import bounds_of, chunks, ranges, strings, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_BYTES = 32 << 20
-_SEGMENTS_AT_ONCE = 20_000
+# Latin, Greek or Cyrillic letters, after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏά-ώА-я]+$"
+# A byte-level vocabulary spells printable Latin-1 bytes as themselves, and the others as U+0100 onwards.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_CHARACTERS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def token_pieces(
@@ -72,8 +76,9 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int)
 class Encoder:
     """Gives the same ids as the tokenizer, but asks it only once for each distinct word.
 
-    A byte-level tokenizer never merges across a space that follows a visible ASCII character, so texts can be
-    cut there and the segments encoded on their own. Any other kind of tokenizer gets whole texts as segments.
+    A byte-level tokenizer first splits a text into words, numbers, signs and white space, and never merges across
+    those. So texts are cut where such a split is certain, and the segments are encoded on their own. Any other
+    kind of tokenizer gets whole texts as segments.
     """
 
     def __init__(self, definition: str):
@@ -81,24 +86,24 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cuts_at_spaces = _cuts_at_spaces(self.tokenizer)
+        self.is_byte_level = _is_byte_level(self.tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         data, text_bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_spaces:
-            codes = np.frombuffer(data, np.uint8)
-            is_cut[1:-1] = (codes[1:] == ord(" ")) & (codes[:-1] >= ord("!")) & (codes[:-1] <= ord("~"))
+        if self.is_byte_level:
+            is_cut[1:-1] = _certain_splits(np.frombuffer(data, np.uint8))
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = strings(data, cuts).dictionary_encode()
-        encoded = self._ids_of(segments.dictionary).take(segments.indices)
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-        return encoded.flatten().to_numpy(), bounds.astype(np.int64)
+        places, indices = self._remembered(segments.dictionary), segments.indices.to_numpy()
+        starts, counts = bounds_of(self.counts)[places][indices], self.counts[places][indices]
+        return self.ids[ranges(starts, counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
-    def _ids_of(self, segments: pa.Array) -> pa.Array:
+    def _remembered(self, segments: pa.Array) -> np.ndarray:
+        """The place of each of these distinct segments in memory, where the new ones are added."""
         if self.segments.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = np.full(len(segments), -1)
@@ -106,23 +111,51 @@ class Encoder:
         places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
         new = segments.filter(places < 0)
         places[places < 0] = len(self.segments) + np.arange(len(new))
-        parts = (new[first : first + _SEGMENTS_AT_ONCE] for first in range(0, len(new), _SEGMENTS_AT_ONCE))
-        self.ids = pa.concat_arrays([self.ids, *map(self._ask_tokenizer, parts)])
-        self.segments = pa.concat_arrays([self.segments, new])
-        return self.ids.take(places)
 
-    def _ask_tokenizer(self, segments: pa.Array) -> pa.Array:
-        ids = [one.ids for one in self.tokenizer.encode_batch_fast(segments.to_pylist(), add_special_tokens=False)]
-        return lists(np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64))
+        ids, counts = [], []
+        for own in self._ask_tokenizer(new):
+            ids += own
+            counts.append(len(own))
+        self.segments = pa.concat_arrays([self.segments, new])
+        self.ids = np.concatenate([self.ids, np.array(ids, ID_TYPE)])
+        self.counts = np.concatenate([self.counts, np.array(counts, np.int32)])
+        return places
+
+    def _ask_tokenizer(self, segments: pa.Array) -> Iterator[list[int]]:
+        """A segment that is one plain word needs no splitting, and goes straight to the tokenizer's model."""
+        merge = self.tokenizer.model.tokenize
+        plain = pc.match_substring_regex(segments, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.is_byte_level
+        for segment, is_plain in zip(segments.cast(pa.large_binary()).to_numpy(zero_copy_only=False), plain.tolist()):
+            if is_plain:
+                yield [token.id for token in merge(codecs.charmap_decode(segment, "strict", _BYTE_CHARACTERS)[0])]
+            else:
+                yield self.tokenizer.encode(segment.decode(), add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self.segments, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+        self.segments, self.ids, self.counts = pa.array([], pa.large_string()), np.zeros(0, ID_TYPE), np.zeros(0, np.int32)
+
+
+def _certain_splits(codes: np.ndarray) -> np.ndarray:
+    """For each two neighbouring bytes, whether a byte-level tokenizer is sure to split between them."""
+
+    def within(first: str, last: str) -> np.ndarray:
+        return (codes >= ord(first)) & (codes <= ord(last))
+
+    visible, letter, line_end = within("!", "~"), within("a", "z") | within("A", "Z"), codes == ord("\n")
+    sign = visible & ~letter & ~within("0", "9")
+    # After the byte C3 comes an accented Latin letter, or else the multiplication or division sign.
+    letter[1:] |= (codes[:-1] == 0xC3) & (codes[1:] != 0x97) & (codes[1:] != 0xB7)
+    splits = (visible | letter)[:-1] & (line_end | (codes == ord(" ")))[1:] | letter[:-1] & sign[1:]
+    splits[1:] |= splits[:-1] & line_end[1:-1] & visible[2:]
+    return splits
 
 
-def _cuts_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
