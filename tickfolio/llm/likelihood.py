@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tickfolio.llm.suffix_tree import END, SuffixTree, Tokens
 from tickfolio.llm.tables import id_and_text, on_all_cores, whole_text
 from tickfolio.llm.text import chunks, lists
-from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin, pin_and_measure
 
 _KEYS_AT_ONCE = 4 << 20
@@ -33,7 +32,7 @@ class TextModel:
     """The tree, the counts of the words that are too rare for it, and the number of training tokens."""
 
     tree: SuffixTree
-    rare_words: Lookup
+    rare_words: DataFrame
     train_tokens: int
 
 
@@ -67,7 +66,7 @@ def train_text_model(
         if not len(keys):
             break
         tree = tree.deepened(keys, counts, smoothing, divergence)
-    return TextModel(tree, Lookup(words.where(~is_symbol), "key"), total)
+    return TextModel(tree, words.where(~is_symbol), total)
 
 
 def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
@@ -99,7 +98,8 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
 
     schema = "doc_id long, n_tokens long, base_score double, score double, rare array<long>"
     scored = pin(id_and_text(documents).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
-    seen = model.rare_words.join(scored.select("row", F.explode("rare").alias("key")), "inner")
+    uses = scored.select("row", "rare").mapInArrow(_rows_by_word, "key long, rows array<long>")
+    seen = uses.join(model.rare_words.hint("merge"), "key").select(F.explode("rows").alias("row"), "count")
     credit = F.sum(F.rint(F.log10(F.col("count") + 1) / _RESOLUTION).cast("long")) * _RESOLUTION
     credits = seen.groupBy("row").agg(F.count("*").alias("seen"), credit.alias("credit"))
     totals = scored.withColumn("rare", F.size("rare")).join(credits, "row", "left").fillna(0, ["seen", "credit"])
@@ -112,6 +112,14 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     )
 
 
+def _rows_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each rare word once per batch, so that one that is rare only in training makes no hot key in the join."""
+    for batch in batches:
+        uses = pa.table({"key": batch["rare"].flatten(), "row": batch["row"].take(batch["rare"].value_parent_indices())})
+        grouped = uses.group_by("key", use_threads=False).aggregate([("row", "list")])
+        yield from grouped.select(["key", "row_list"]).rename_columns(["key", "rows"]).to_batches()
+
+
 def _counted(texts: DataFrame, keys_of: Callable[[Tokens], np.ndarray]) -> DataFrame:
     """Each `key` with its `count` over all texts. Tasks add up their own before the shuffle."""
 
