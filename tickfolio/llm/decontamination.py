@@ -149,8 +149,8 @@ def _in_context(
         "hash": hashes,
         "window": np.full(len(positions), window, np.int32),
         "position": within,
-        "before": lists(words.values.take(-ranges(1 - positions, back)).cast(pa.string()), back),
-        "onward": lists(words.values.take(ranges(positions, ahead)).cast(pa.string()), ahead),
+        "before": lists(words.spelt(-ranges(1 - positions, back)).cast(pa.string()), back),
+        "onward": lists(words.spelt(ranges(positions, ahead)).cast(pa.string()), ahead),
     }
     return texts, pa.record_batch(fields).to_struct_array()
 

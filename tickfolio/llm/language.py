@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of
 from tickfolio.llm.tables import on_all_cores, whole_text
-from tickfolio.llm.text import chunks, utf8_bytes
+from tickfolio.llm.text import between_spaces, chunks, utf8_bytes
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin_and_measure
 
@@ -127,8 +127,7 @@ def gram_presence(texts: pa.Array, longest_gram: int) -> tuple[np.ndarray, np.nd
 
     Texts are lower-cased and get a space at each end. ASCII characters other than letters count as spaces.
     """
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    data, bounds = utf8_bytes(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing))
+    data, bounds = utf8_bytes(between_spaces(pc.utf8_lower(texts)))
     codes = np.frombuffer(data.translate(_LETTERS_ONLY), np.uint8)
     occurs, hashes, grams = np.zeros(_BUCKETS + 1, bool), np.ones(len(codes), np.uint32), []
     for extra in range(min(longest_gram, len(codes))):

@@ -143,7 +143,7 @@ class _IndexedTemplate:
 
 
 def _words(text: str) -> list[str]:
-    return Words.split(pa.array([text]), BY_PUNCTUATION).values.to_pylist()
+    return Words.split(pa.array([text]), BY_PUNCTUATION).spelt().to_pylist()
 
 
 def _place_of(phrase: str, template_words: list[str]) -> slice:
@@ -156,7 +156,7 @@ def _place_of(phrase: str, template_words: list[str]) -> slice:
 
 def _known(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the words that are in the vocabulary, and their numbers there."""
-    numbers = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy()
+    numbers = pc.index_in(words.spelt(), vocabulary).fill_null(-1).to_numpy()
     positions = np.flatnonzero(numbers >= 0)
     return positions, numbers[positions]
 

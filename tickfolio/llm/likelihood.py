@@ -54,7 +54,7 @@ def train_text_model(
     if min(min_share, smoothing) <= 0:
         raise ValueError("min_share and smoothing must be above 0")
     texts = on_all_cores(documents.select(whole_text().alias("text")))
-    words = _counted(texts, lambda tokens: tokens.distinct[tokens.indices])
+    words = _counted(texts, lambda tokens: tokens.hashes)
     words, figures = pin_and_measure(words, distinct=F.count("*"), tokens=F.sum("count"))
     total = figures["tokens"] or 0
     frequent = F.col("count") >= max(min_count, math.ceil(min_share * total))
@@ -92,7 +92,7 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
                     "n_tokens": np.diff(tokens.bounds),
                     "base_score": np.add.reduceat(at_root, tokens.bounds[:-1]) + as_unseen,
                     "score": np.add.reduceat(in_context, tokens.bounds[:-1]) + as_unseen,
-                    "rare": lists(tokens.distinct[tokens.indices[~is_symbol]], rare_counts),
+                    "rare": lists(tokens.hashes[~is_symbol], rare_counts),
                 }
             )
 

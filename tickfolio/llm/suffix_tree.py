@@ -24,19 +24,17 @@ ABSENT = -1
 
 @dataclass(frozen=True)
 class Tokens:
-    """Each text's words and then one end, as indices into `distinct`, the 64-bit hashes of the batch's tokens."""
+    """The 64-bit `hashes` of each text's words and then one END, with the `bounds` of each text among them."""
 
-    distinct: np.ndarray
-    indices: np.ndarray
+    hashes: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def split(cls, texts: pa.Array) -> Tokens:
         """Split at ASCII white space, with A-Z lower-cased."""
         words = Words.split(texts, BY_WHITESPACE)
-        hashes, indices = words.vocabulary()
-        indices = np.insert(indices, words.bounds[1:], len(hashes))
-        return cls(np.append(hashes.view(np.int64), END), indices, words.bounds + np.arange(len(words.bounds)))
+        hashes = np.insert(words.hashes().view(np.int64), words.bounds[1:], END)
+        return cls(hashes, words.bounds + np.arange(len(words.bounds)))
 
 
 @dataclass(frozen=True)
@@ -126,7 +124,7 @@ class SuffixTree:
 
     def _walk(self, tokens: Tokens) -> Iterator[tuple[np.ndarray | None, np.ndarray]]:
         """Level by level, the context before each token and the run that ends with it, or ABSENT."""
-        runs = symbols = self.levels[0].keys.get_indexer(tokens.distinct)[tokens.indices]
+        runs = symbols = self.levels[0].keys.get_indexer(tokens.hashes)
         yield None, symbols
         for length, level in enumerate(self.levels[1:], 1):
             contexts = _contexts(runs, length, tokens)

@@ -13,10 +13,11 @@ import xxhash
 
 CHUNK_BYTES = 2 << 20
 
-# Byte translations that lower-case A-Z and turn every separator of words into white space.
-BY_WHITESPACE = bytes(range(256)).lower()
+# Byte translations that lower-case A-Z and turn every separator of words into a space.
+BY_WHITESPACE = re.sub(rb"[\x09-\x0D]", b" ", bytes(range(256)).lower())
 BY_PUNCTUATION = re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", BY_WHITESPACE)
 
+_BLOCK_BYTES, _LONG_WORD_BYTES = 8, 32
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,6 +42,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return (data[bounds[0] : bounds[-1]].to_pybytes() if data else b""), bounds - bounds[0]
 
 
+def between_spaces(texts: pa.Array) -> pa.Array:
+    """Each text with a space before and after it."""
+    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    return pc.binary_join_element_wise(space, texts, space, nothing)
+
+
 def strings(data: bytes, bounds: np.ndarray) -> pa.Array:
     """The reverse of `utf8_bytes`, without a copy."""
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
@@ -80,18 +87,23 @@ def gram_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts in one array. Those of text `i` are `values[bounds[i]:bounds[i + 1]]`."""
+    """The words of several texts, numbered throughout. Text `i` has those from `bounds[i]` up to `bounds[i + 1]`.
+
+    `edges` holds where each word starts and ends in the lower-cased `data`.
+    """
 
-    values: pa.Array
+    data: bytes
+    edges: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def split(cls, texts: pa.Array, translation: bytes) -> Words:
         """Split texts `BY_WHITESPACE` or `BY_PUNCTUATION`."""
-        data, bounds = utf8_bytes(texts)
-        trimmed = pc.ascii_trim_whitespace(strings(data.translate(translation), bounds))
-        per_text = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        return cls(per_text.flatten(), bounds_of(per_text.value_lengths().fill_null(0).to_numpy()))
+        data, bounds = utf8_bytes(between_spaces(texts))
+        data = data.translate(translation) + b" " * _BLOCK_BYTES
+        inside = np.frombuffer(data, np.uint8) != ord(" ")
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        return cls(data, edges, np.searchsorted(edges, bounds) // 2)
 
     @property
     def counts(self) -> np.ndarray:
@@ -99,17 +111,24 @@ class Words:
         return np.diff(self.bounds)
 
     def text_of(self, positions: np.ndarray) -> np.ndarray:
-        """The text that each position of `values` belongs to."""
+        """The text that each of these words belongs to."""
         return np.searchsorted(self.bounds, positions, "right") - 1
 
-    def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit hashes of the distinct words, and each word's index among them."""
-        encoded = self.values.dictionary_encode()
-        distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes, encoded.indices.to_numpy()
+    def spelt(self, positions: np.ndarray | None = None) -> pa.Array:
+        """Some or all of the words as strings."""
+        words_and_gaps = strings(self.data, np.append(self.edges, len(self.data)))
+        return words_and_gaps.take(2 * (np.arange(self.bounds[-1]) if positions is None else positions))
 
     def hashes(self) -> np.ndarray:
-        """The 64-bit hash of every word."""
-        hashes, indices = self.vocabulary()
-        return hashes[indices]
+        """A 64-bit hash of every word. All words advance together by eight bytes; the few long ones go singly."""
+        blocks = np.ndarray(len(self.data) - _BLOCK_BYTES + 1, "<u8", self.data, strides=1)
+        starts, lengths = self.edges[::2], self.edges[1::2] - self.edges[::2]
+        hashes, unfinished = lengths.astype(np.uint64) * _GOLDEN_RATIO, slice(None)
+        for done in range(0, _LONG_WORD_BYTES, _BLOCK_BYTES):
+            beyond_end = np.maximum(done + _BLOCK_BYTES - lengths[unfinished], 0).astype(np.uint64)
+            block = blocks[starts[unfinished] + done] << (beyond_end << np.uint64(3))
+            hashes[unfinished] = scrambled(scrambled(hashes[unfinished] + block))
+            unfinished = np.flatnonzero(lengths > done + _BLOCK_BYTES)
+        spans = zip(starts[unfinished].tolist(), lengths[unfinished].tolist())
+        hashes[unfinished] = [xxhash.xxh3_64_intdigest(self.data[start : start + length]) for start, length in spans]
+        return hashes
