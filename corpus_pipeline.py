@@ -17,7 +17,6 @@ from tickfolio.llm.language import UNDETERMINED, identify_languages, train_langu
 from tickfolio.llm.secrets import redact_secrets
 from tickfolio.llm.tables import read_table
 from tickfolio.plans.scratch import scratch_folder
-from tickfolio.sources.tables import write_table
 
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -66,9 +65,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, each into its own folder under `output_dir` or a scratch folder."""
+    """Apply all stages to `documents`, each into a new folder under `output_dir` or a scratch folder."""
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
