@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 import duckdb
 import numpy as np
@@ -106,3 +108,15 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             f"{field.name} differs in {len(wrong)} rows: "
             f"{actual.take(wrong[:3]).to_pylist()} instead of {expected.take(wrong[:3]).to_pylist()}"
         )
+
+
+def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs that `work` starts read from files and checkpoints."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, inner = context.statusTracker(), context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -7,12 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table
+from tests.awkward_data import write_tables
+from tests.support import START, assert_same_table, minute, records_read
+from tickfolio.jobs import feeds
 from tickfolio.jobs import series as jobs
 from tickfolio.plans import scratch
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import scratch_folder, shared_folder
 from tickfolio.plans.series import CONTEXT, MIN_SLICE_ROWS, Series, highest
+from tickfolio.plans.sizes import GROUP_ROWS_SETTING
 
 
 def plan_of(rows) -> str:
@@ -55,6 +58,29 @@ def test_rolling_jobs_take_one_shuffle_one_sort_and_no_python(either_spark, samp
     assert not [name for name in operators if re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", name)]
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (jobs.rolling_metrics, 2),
+        (jobs.drawdown_series, 3),
+        (jobs.benchmark_relative_returns, 4),
+        (feeds.symbol_coverage, 4),
+        (feeds.reconcile_results, 4),
+    ],
+)
+def test_sliced_plans_read_the_ticks_only_a_few_times(spark, busy_day, job, scans):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "10000")
+    read = records_read(session, lambda: job(session, busy_day).write.format("noop").mode("append").save())
+    assert scans <= read / 40_000 < scans + 0.2
+
+
+@pytest.fixture(scope="module")
+def busy_day(tmp_path_factory):
+    ticks = [(n, minute(n / 100), "A" if n % 5 else "QXBRD", 1.0 + n % 7, None, START) for n in range(40_000)]
+    return write_tables(tmp_path_factory.mktemp("busy"), ticks=ticks, tick_corrections=[(1, 1, True, None, START)])
+
+
 def test_a_single_symbol_is_filtered_in_the_scan(spark, sample):
     plan = plan_of(jobs.price_vs_ma(spark, sample.folder))
     assert "EqualTo(symbol,QXBRD)" in plan

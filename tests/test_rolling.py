@@ -77,6 +77,12 @@ def test_a_constant_price_has_no_deviation_and_no_sharpe_ratio(spark):
     assert (last.ma, last.std, last.sharpe) == (0.1, 0.0, None)
 
 
+def test_a_deviation_that_overflows_is_missing_and_spoils_no_later_window(spark):
+    metrics = rolling.rolling_metrics(price_ticks(spark, A=[1, 1e160, 1, 3]), 2)
+    assert column(metrics, "std") == near([None, None, None, 2**0.5])
+    assert column(metrics, "sharpe")[:3] == [None] * 3
+
+
 def test_zero_prices(spark):
     ticks = price_ticks(spark, A=[10, 0, 0, 5])
     assert column(rolling.rolling_metrics(ticks), "ret") == [None, -1, None, None]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfolio.jobs.series import INDEX_FUND
-from tickfolio.operators import feeds, profile, reconcile, rolling, ticks
+from tickfolio.operators import feeds, profile, reconcile, ticks
 from tickfolio.plans.scratch import scratch_folder
 from tickfolio.sources.tables import read_table, write_table
 
@@ -100,6 +100,4 @@ def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return metrics that the tick corrections restate."""
     original = read_table(spark, data_dir, "ticks").select("seq", "symbol", "ts", "price")
-    corrected = feeds.apply_corrections(original, read_table(spark, data_dir, "tick_corrections")).ticks
-    old, new = rolling.return_risk_metrics(original), rolling.return_risk_metrics(corrected)
-    return reconcile.reconcile_tables(old, new, ["seq"], ["price", "ret", "ma", "std", "sharpe"], labels=["symbol"])
+    return reconcile.restated_metrics(original, read_table(spark, data_dir, "tick_corrections"))

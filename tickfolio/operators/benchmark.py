@@ -12,16 +12,20 @@ from tickfolio.operators.bars import daily_returns
 from tickfolio.operators.rolling import with_return
 from tickfolio.operators.ticks import filter_symbol, positive_ticks
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.series import Series, highest
+from tickfolio.plans.series import Sample, Series, highest
 
 
-def with_benchmark_price(ticks: DataFrame, benchmark: str) -> DataFrame:
+def with_benchmark_price(ticks: DataFrame, benchmark: str, sample: Sample | None = None) -> DataFrame:
     """The priced series ticks of all other symbols, with the benchmark's last price at or before their time.
 
     This as-of join pairs no rows. All ticks of a day are laid on one time line, sliced like any other
     series, and the benchmark's price is carried along it; each day starts from the last earlier close.
     """
-    line = ticks.select("*", trade_date(), (F.col("symbol") != benchmark).alias("follows"))
+
+    def on_line(rows: DataFrame) -> DataFrame:
+        return rows.select("*", trade_date(), (F.col("symbol") != benchmark).alias("follows"))
+
+    line = on_line(ticks)
     quote = F.expr("if(follows, NULL, struct(ts, seq, price))")
     # One row per date, so a single ordered pass is bounded by the calendar.
     earlier_days = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -30,7 +34,8 @@ def with_benchmark_price(ticks: DataFrame, benchmark: str) -> DataFrame:
         .agg(F.max(quote).alias("closing"))
         .select("trade_date", F.max("closing").over(earlier_days)["price"].alias("opening"))
     )
-    series = Series(line, order=("ts", "follows", "seq"), keys=("trade_date",))
+    line_sample = sample and sample.through(on_line)
+    series = Series(line, order=("ts", "follows", "seq"), keys=("trade_date",), sample=line_sample)
     latest = F.greatest(F.max(quote).over(series.so_far), "_quote")["price"]
     quoted = series.own_rows(series.rows(_quote=highest(quote)).withColumn("latest", latest)).where("follows")
     return (
@@ -43,8 +48,9 @@ def with_benchmark_price(ticks: DataFrame, benchmark: str) -> DataFrame:
 def benchmark_relative_returns(ticks: DataFrame, benchmark: str) -> DataFrame:
     """Each positive tick's `ret` beside `benchmark_ret`, the benchmark's return over the same span of time."""
     ticks = positive_ticks(ticks.select("seq", "symbol", "ts", "price"))
-    # The cuts are chosen on the plain ticks, so that the as-of join runs only once.
-    series = Series(ticks.where(F.col("symbol") != benchmark), lookback=1).of(with_benchmark_price(ticks, benchmark))
+    sample = Sample.of(ticks, lookback=1)
+    followers = sample.through(lambda rows: rows.where(F.col("symbol") != benchmark))
+    series = Series(with_benchmark_price(ticks, benchmark, sample), lookback=1, sample=followers)
     benchmark_ret = relative_change("benchmark_price", F.lag("benchmark_price").over(series.window))
     rows = with_return(series.rows(), series).withColumn("benchmark_ret", benchmark_ret)
     return series.own_rows(rows).select("seq", "symbol", "ts", "ret", "benchmark_price", "benchmark_ret")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tickfolio.functions.numbers import ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE, differs
-from tickfolio.operators.feeds import concat_feeds
+from tickfolio.operators.feeds import apply_corrections, concat_feeds
+from tickfolio.operators.rolling import DEFAULT_WINDOW, RETURN_RISK_METRICS, rolling_statistics
 from tickfolio.operators.ticks import distinct_symbols, in_series
 from tickfolio.plans.lookup import Lookup
+from tickfolio.plans.series import Sample
 
 
 def reconcile_tables(
@@ -67,6 +69,23 @@ def reconcile_tables(
     )
 
 
+def restated_metrics(ticks: DataFrame, corrections: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """The cells of `return_risk_metrics` that corrections change, as `reconcile_tables` lists them.
+
+    Only symbols with a corrected tick are worked out, and both versions are cut by one sample.
+    """
+    targets = Lookup(corrections.select("seq").distinct(), "seq")
+    symbols = Lookup(distinct_symbols(targets.join(ticks, "left_semi")), "symbol")
+    # Cuts must lie on ticks that both versions have.
+    sample = Sample.of(ticks, window).through(
+        lambda rows: targets.join(symbols.join(rows.where(in_series()), "left_semi"), "left_anti")
+    )
+    original = symbols.join(ticks, "left_semi")
+    versions = original, apply_corrections(original, corrections).ticks
+    old, new = (rolling_statistics(version, RETURN_RISK_METRICS, window, sample=sample) for version in versions)
+    return reconcile_tables(old, new, ["seq"], ["price", "ret", *RETURN_RISK_METRICS], labels=["symbol"])
+
+
 def reconcile_feeds(
     main: DataFrame, backup: DataFrame, rtol: float = RELATIVE_TOLERANCE, atol: float = ABSOLUTE_TOLERANCE
 ) -> DataFrame:

@@ -16,6 +16,7 @@ Operator                Deviation of             Divisor     Sharpe ratio
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from tickfolio.functions.columns import columns_of
 from tickfolio.functions.returns import relative_change, zero_filled_change
 from tickfolio.operators.ticks import clean_prices, filter_symbol, in_series, series_ticks
 from tickfolio.plans.moments import check_window, mean, population_std, sample_std, with_moments
-from tickfolio.plans.series import TICK_ORDER, Series, highest
+from tickfolio.plans.series import TICK_ORDER, Sample, Series, highest, is_small
 
 DEFAULT_WINDOW = 20
 
@@ -65,15 +66,20 @@ def rolling_statistics(
     window: int = DEFAULT_WINDOW,
     order: Sequence[str] = TICK_ORDER,
     forward_fill: bool = False,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add `ret` and the chosen `STATISTICS` to every tick of a series. Other columns pass through.
 
     `statistics` maps output names to statistics, as in `{"ma": "moving_average"}`. With `forward_fill`,
     returns bridge missing prices: they are taken on `filled_price`, the last price known at each row.
     """
-    series = Series(series_ticks(ticks, order), order, lookback=check_window(window))
+    series = Series(series_ticks(ticks, order), order, lookback=check_window(window), sample=sample)
+    return _measured(series, statistics, window, forward_fill)
+
+
+def _measured(series: Series, statistics: Mapping[str, str], window: int, forward_fill: bool) -> DataFrame:
     if forward_fill:
-        known = F.when(F.col("price").isNotNull(), F.struct(*order, "price"))
+        known = F.when(F.col("price").isNotNull(), F.struct(*series.order, "price"))
         latest = F.greatest(F.max(known).over(series.so_far), "_known")
         rows = series.rows(_known=highest(known)).withColumn("filled_price", latest["price"]).drop("_known")
         rows = with_return(rows, series, "filled_price")
@@ -90,10 +96,17 @@ def rolling_metrics(
 ) -> DataFrame:
     """Add `ret`, `ma`, `std` (of prices) and `sharpe` (of the mean return) to every tick.
 
-    Ticks without a symbol or time are kept with NULL metrics. They go around the shuffle.
+    Ticks without a symbol or time are kept with NULL metrics. They take the same pass without their price, as
+    tiny series of their own.
     """
-    measured = rolling_statistics(ticks, PRICE_METRICS, window, order, forward_fill)
-    return measured.unionByName(clean_prices(ticks.where(~in_series(order))), allowMissingColumns=True)
+    hashable = columns_of(ticks, *(name for name, kind in ticks.dtypes if "map<" in kind or "variant" in kind))
+    apart = F.when(in_series(order), 0).otherwise(F.xxhash64(*hashable).bitwiseOR(1))
+    keyed = clean_prices(ticks).withColumn("_apart", apart)
+    prices = {"price": F.expr("if(_apart = 0, price, NULL)"), "_kept": F.expr("if(_apart = 0, NULL, price)")}
+    longest = 0 if is_small(ticks) else math.inf
+    series = Series(keyed.withColumns(prices), order, check_window(window), ("symbol", "_apart"), longest)
+    measured = _measured(series, PRICE_METRICS, window, forward_fill)
+    return measured.withColumn("price", F.coalesce("price", "_kept")).drop("_apart", "_kept")
 
 
 def return_risk_metrics(

@@ -6,7 +6,8 @@ a few shorter windows that tile it, each fetched with `lag`: 20 rows are four wi
 are four of 50 (pairwise merging after Chan, Golub and LeVeque, 1983). All steps share one sort.
 
 Three properties follow from the arithmetic. Rows outside a window never touch it. Equal values have a
-deviation of exactly 0. And one missing input, or a series still too short, makes the result NULL.
+deviation of exactly 0. And one missing input, or a series still too short, makes the result NULL. So does
+a gap of more than about 1e153 within a window, whose square no double can hold.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of, quoted
+from tickfolio.functions.numbers import finite_or_null
 from tickfolio.plans.series import Series
 
 _FAN_IN = 5
@@ -47,17 +49,17 @@ def with_moments(rows: DataFrame, series: Series, values: Sequence[str], lengths
 
 def mean(value: str, length: int) -> Column:
     """The mean of the last `length` values."""
-    return F.expr(_mean(value, length))
+    return finite_or_null(F.expr(_mean(value, length)))
 
 
 def sample_std(value: str, length: int) -> Column:
     """Their sample standard deviation; NULL for a window of one."""
-    return F.expr(f"sqrt(try_divide({_squares(value, length)}, {length - 1}d))")
+    return finite_or_null(F.expr(f"sqrt(try_divide({_squares(value, length)}, {length - 1}d))"))
 
 
 def population_std(value: str, length: int) -> Column:
     """Their population standard deviation."""
-    return F.expr(f"sqrt({_squares(value, length)} / {length}d)")
+    return finite_or_null(F.expr(f"sqrt({_squares(value, length)} / {length}d)"))
 
 
 def _mean(value: str, length: int) -> str:

@@ -9,7 +9,8 @@ rows before it:
 
 Cut points are rows of a random sample, so slices are even however bursty the times are. The context of
 a slice starts `lookback` *sampled* rows before its cut, which guarantees at least that many real rows
-without a second pass. The sample only places the cuts: results are the same wherever they fall.
+without a second pass. The same sample tells which series are long. It only places the cuts: results are the
+same wherever they fall.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of, quoted
 from tickfolio.plans import sizes
-from tickfolio.plans.scratch import pin_and_measure
+from tickfolio.plans.scratch import pin, pin_and_measure
 
 #: The order of a symbol's ticks: the time column first, then whatever breaks ties.
 TICK_ORDER = ("ts", "seq")
@@ -71,11 +72,39 @@ def is_small(table: DataFrame) -> bool:
     return not wanted and sizes.estimated_bytes(table) <= SMALL_INPUT_BYTES
 
 
+class Sample(NamedTuple):
+    """A stored random `fraction` of a table's `rows`, or no rows if the table is too small to be worth cutting.
+
+    Several series over the same table can share one, so that the table is read only once for all their cuts.
+    """
+
+    rows: DataFrame | None
+    fraction: float = 0
+
+    @classmethod
+    def of(cls, table: DataFrame, lookback: int = 0) -> Sample:
+        """A sample that is dense enough to cut the shortest slices for this `lookback`."""
+        if is_small(table):
+            return cls(None)
+        shortest = sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING, MIN_SLICE_ROWS)
+        fraction = min(1.0, _sampled_per_slice(lookback, shortest) / shortest)
+        return cls(pin(table.sample(fraction, seed=0)), fraction)
+
+    def through(self, derive: Callable[[DataFrame], DataFrame]) -> Sample:
+        """The sample of a table that `derive` makes, row by row, from the sampled one."""
+        return self if self.rows is None else Sample(derive(self.rows), self.fraction)
+
+
+def _sampled_per_slice(lookback: int, slice_rows: int) -> int:
+    return max(lookback + 1, min(_SLICE_TO_CONTEXT * max(lookback, 2), slice_rows // 2))
+
+
 class Series:
     """The rows of a table as one ordered series per key, with long series cut into slices.
 
     Take `rows()`, apply window functions over `window` or `so_far`, and finish with `own_rows`. Functions
-    may look up to `lookback` rows back. If a bound on the `longest` series is known, pass it to save a count.
+    may look up to `lookback` rows back. If a bound on the `longest` series is known, or a `sample` of the table
+    is at hand, pass it to save a scan.
     """
 
     def __init__(
@@ -85,10 +114,14 @@ class Series:
         lookback: int = 0,
         keys: Sequence[str] = ("symbol",),
         longest: float = math.inf,
+        sample: Sample | None = None,
     ):
         self.table, self.keys, self.order = table, list(keys), list(order)
-        slice_rows = self._slice_rows(lookback, longest)
-        self._cuts, self._most_cuts = self._choose_cuts(lookback, slice_rows) if slice_rows else (None, 0)
+        self._cuts, self._most_cuts = None, 0
+        if longest > sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING, NEVER_CUT_ROWS):
+            sample = sample or Sample.of(table.select(*self.keys, *self.order), lookback)
+            if sample.rows is not None and (slice_rows := self._slice_rows(sample, lookback)):
+                self._cuts, self._most_cuts = self._choose_cuts(sample, lookback, slice_rows)
         self.is_sliced = self._most_cuts > 0
         self.partition = [*self.keys, SLICE] if self.is_sliced else self.keys
         self.window = Window.partitionBy(*self.partition).orderBy(*self.order)
@@ -155,27 +188,25 @@ class Series:
         """Drop the context rows and the slice columns, leaving every input row once."""
         return rows.where(f"NOT {CONTEXT}").drop(SLICE, CONTEXT, FINAL)
 
-    def _slice_rows(self, lookback: int, longest: float) -> int | None:
+    def _slice_rows(self, sample: Sample, lookback: int) -> int | None:
         """How long slices should be, or None if no series is worth cutting."""
         spark = self.table.sparkSession
         wanted = sizes.setting(spark, sizes.GROUP_ROWS_SETTING)
-        if longest <= (wanted or NEVER_CUT_ROWS) or is_small(self.table):
-            return None
-        lengths = self.table.groupBy(*self.keys).count()
-        total, longest = lengths.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").collect()[0]
+        sampled = sample.rows.groupBy(*self.keys).count().select(F.sum("count"), F.max("count")).collect()[0]
+        total, longest = (round((count or 0) / sample.fraction) for count in sampled)
         fair_share = total // spark.sparkContext.defaultParallelism
         if longest <= (wanted or min(max(fair_share, NEVER_CUT_ROWS), ALWAYS_CUT_ROWS)):
             return None
-        # At this length, the whole sample is no larger than one slice.
+        # At this length, the rows that cuts are chosen from are no more than one slice.
         balanced = math.isqrt(_SLICE_TO_CONTEXT * max(lookback, 2) * total)
         return max(wanted or max(MIN_SLICE_ROWS, balanced), total // MAX_SLICES)
 
-    def _choose_cuts(self, lookback: int, slice_rows: int) -> tuple[DataFrame, int]:
+    def _choose_cuts(self, sample: Sample, lookback: int, slice_rows: int) -> tuple[DataFrame, int]:
         """One sorted array of cuts for each long series, and the length of the longest array."""
-        per_slice = max(lookback + 1, min(_SLICE_TO_CONTEXT * max(lookback, 2), slice_rows // 2))
+        per_slice = _sampled_per_slice(lookback, slice_rows)
         in_order = Window.partitionBy(*self.keys).orderBy("_place")
         cuts, figures = pin_and_measure(
-            self.table.sample(min(1.0, per_slice / slice_rows), seed=0)
+            sample.rows.sample(min(1.0, per_slice / slice_rows / sample.fraction), seed=2**40)
             .select(*self.keys, F.struct(*self.order).alias("_place"))
             .repartition(*self.keys)
             .distinct()
