@@ -1,11 +1,13 @@
 """Custom calculations per symbol."""
 
+import datetime as dt
+import operator
+
 import pandas as pd
-import pytest
 
-from tests.support import assert_same_table, price_ticks
+from tests.support import assert_same_table, minute, price_ticks, table
 from tickfolio.jobs import series, series_sql
-from tickfolio.operators.per_symbol import apply_per_symbol
+from tickfolio.operators.per_symbol import RunningState, apply_per_symbol
 from tickfolio.operators.rolling import rolling_statistics
 
 
@@ -37,6 +39,34 @@ def test_a_whole_series_arrives_in_order_and_may_be_reduced(spark):
     assert_same_table(result, [("A", "[3.0, 1.0, 2.0]"), ("B", "[9.0]")])
 
 
-def test_a_series_too_long_for_one_call_is_refused(spark):
-    with pytest.raises(ValueError, match="'A' has 3 ticks"):
-        apply_per_symbol(price_ticks(spark, A=[3, 1, 2], B=[9]), lambda rows: rows, "seq long", max_series_rows=2)
+def test_far_off_times_and_small_batches_in_every_mode(either_spark):
+    times = [dt.datetime(1, 1, 1), *map(minute, range(148)), dt.datetime(9999, 12, 31, 23, 59, 59, 999_999)]
+    rows = [(n, "A", ts, 1.0) for n, ts in enumerate(times)]
+    ticks = table(either_spark, "seq long, symbol string, ts timestamp_ntz, price double", rows)
+
+    def numbered(frame, before=0):
+        return frame[["ts"]].assign(number=range(before, before + len(frame)), held=len(frame))
+
+    def from_previous(frame):
+        return numbered(frame).assign(number=frame["seq"].shift(fill_value=-1) + 1)
+
+    def one_by_one(frames):
+        before = 0
+        for frame in frames:
+            yield numbered(frame, before)
+            before += len(frame)
+
+    modes = [
+        (numbered, {}, 150),
+        (from_previous, {"lookback": 1}, 8),
+        (numbered, {"state": RunningState(0, len, operator.add)}, 7),
+        (one_by_one, {"in_batches": True}, 7),
+    ]
+    either_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        for calculate, mode, most_held in modes:
+            result = apply_per_symbol(ticks, calculate, "ts timestamp_ntz, number long, held int", **mode).toArrow()
+            assert_same_table(result.drop_columns("held"), [(ts, n) for n, ts in enumerate(times)])
+            assert max(result["held"].to_pylist()) == most_held
+    finally:
+        either_spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

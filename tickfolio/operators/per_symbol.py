@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickfolio.operators.rolling import DEFAULT_WINDOW
@@ -19,7 +24,8 @@ from tickfolio.plans.moments import check_window
 from tickfolio.plans.scratch import pin
 from tickfolio.plans.series import CONTEXT, FINAL, SLICE, TICK_ORDER, Series
 
-MAX_WHOLE_SERIES_ROWS = 5_000_000
+Frames = Iterator[pd.DataFrame]
+_STATE = "_state"
 
 
 class RunningState(NamedTuple):
@@ -36,82 +42,121 @@ class RunningState(NamedTuple):
 
 def apply_per_symbol(
     ticks: DataFrame,
-    calculate: Callable[..., pd.DataFrame],
+    calculate: Callable[..., Any],
     schema: StructType | str,
     *,
     lookback: int | None = None,
     state: RunningState | None = None,
+    in_batches: bool = False,
     order: Sequence[str] = TICK_ORDER,
-    max_series_rows: int = MAX_WHOLE_SERIES_ROWS,
 ) -> DataFrame:
     """Call `calculate` on each symbol's ticks, in series order, and combine the results under `schema`.
 
-    Say how much of the past the calculation needs, and long series are worked on in parallel:
+    Say how much of the past the calculation needs, and a worker holds only one Arrow batch of ticks at a time:
 
     * `lookback=n`: it reads at most `n` earlier rows and returns one row per tick, in order.
     * `state=RunningState(...)`: it is called as `calculate(ticks, state)`, with the state before `ticks`.
+    * `in_batches=True`: it gets an iterator over one symbol's frames, in order, and yields any frames.
 
-    With neither, it sees a whole series at once and may return any rows. A series with more than
-    `max_series_rows` ticks is then refused up front rather than left to exhaust a worker's memory.
+    The first two also work on a long series in parallel. With none of them, the calculation sees a whole series
+    as one frame, which must fit in a worker's memory, and may return any rows. Times keep their microseconds, so
+    all years from 1 to 9999 pass.
     """
-    if lookback is not None and state is not None:
-        raise ValueError("give either lookback or state, not both")
+    if (lookback is not None) + (state is not None) + in_batches > 1:
+        raise ValueError("give only one of lookback, state and in_batches")
     if lookback is not None and lookback < 0:
         raise ValueError(f"lookback cannot be negative: {lookback}")
     ticks = series_ticks(ticks, order)
-    columns, order = ticks.columns, list(order)
+    if state is not None:
+        return _apply_with_state(Series(ticks, order), calculate, schema, state)
+    if lookback is not None:
+        return _apply_with_lookback(Series(ticks, order, lookback), calculate, schema, lookback)
 
-    def in_order(frame: pd.DataFrame) -> pd.DataFrame:
-        return frame.sort_values(order, ignore_index=True)
+    def whole(frames: Frames) -> Frames:
+        yield calculate(pd.concat(frames, ignore_index=True))
+
+    return _per_group(_arranged(ticks, ["symbol"], order), ["symbol"], calculate if in_batches else whole, schema)
+
+
+def _arranged(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def _per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[Frames], Iterable], schema) -> DataFrame:
+    """Stream each group of `_arranged` rows through `work`, as frames of bounded size."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema, keys = to_arrow_schema(schema), list(keys)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            differs = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+            for start, end in itertools.pairwise([0, *np.flatnonzero(np.any(differs, axis=0)) + 1, len(batch)]):
+                yield [batch[key][start].as_py() for key in keys], batch[start:end]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in itertools.groupby(stretches(batches), itemgetter(0)):
+            for result in filter(len, work(stretch.to_pandas() for _, stretch in group)):
+                yield from pa.Table.from_pandas(result, arrow_schema, preserve_index=False, nthreads=1).to_batches()
+
+    return rows.mapInArrow(run, schema)
 
-    if state is not None:
-        return _apply_with_state(Series(ticks, order), calculate, schema, state, lambda f: in_order(f)[columns])
 
-    if lookback is None:
-        too_long = ticks.groupBy("symbol").count().where(F.col("count") > max_series_rows).first()
-        if too_long:
-            raise ValueError(
-                f"{too_long['symbol']!r} has {too_long['count']} ticks, too many for one call; "
-                "give lookback or state so that it can be split"
-            )
-        return ticks.groupBy("symbol").applyInPandas(lambda frame: calculate(in_order(frame)), schema)
+def _apply_with_lookback(series: Series, calculate, schema, lookback: int) -> DataFrame:
+    columns = series.table.columns
 
-    def calculate_slice(frame):
-        frame = in_order(frame)
-        result = calculate(frame[columns])
-        if len(result) != len(frame):
-            raise ValueError("with a lookback, the calculation must return one row per tick")
-        return result[~frame[CONTEXT].to_numpy()]
+    def calculate_slice(frames: Frames) -> Frames:
+        earlier = []
+        for fresh in frames:
+            frame = pd.concat([*earlier, fresh], ignore_index=True)
+            result = calculate(frame[columns])
+            if len(result) != len(frame):
+                raise ValueError("with a lookback, the calculation must return one row per tick")
+            yield result[~frame[CONTEXT].to_numpy()]
+            earlier = [frame.tail(lookback).assign(**{CONTEXT: True})] if lookback else []
 
-    series = Series(ticks, order, lookback)
-    return series.rows().groupBy(*series.partition).applyInPandas(calculate_slice, schema)
+    rows = _arranged(series.rows(), series.partition, series.order)
+    return _per_group(rows, series.partition, calculate_slice, schema)
 
 
-def _apply_with_state(series: Series, calculate, schema, state: RunningState, prepare) -> DataFrame:
+def _apply_with_state(series: Series, calculate, schema, state: RunningState) -> DataFrame:
     """Summarise all slices at once, chain the summaries per symbol, then calculate all slices at once."""
-    initial, summarise, advance = state
+    _, summarise, advance = state
+    columns, initial, rows = series.table.columns, pickle.dumps(state.initial), series.rows()
+
+    def summarise_slice(frames: Frames) -> Frames:
+        for step, frame in enumerate(frames):
+            yield frame[["symbol", SLICE]][:1].assign(step=step, summary=pickle.dumps(summarise(frame[columns])))
+
+    def chain(frames: Frames) -> Frames:
+        current = pickle.loads(initial)
+        summaries = (row for frame in frames for row in frame.itertuples(index=False, name=None))
+        for (symbol, number), steps in itertools.groupby(summaries, itemgetter(0, 1)):
+            for *_, summary in steps:
+                current = advance(current, pickle.loads(summary))
+            yield pd.DataFrame({"symbol": [symbol], SLICE: number + 1, _STATE: pickle.dumps(current)})
+
+    def calculate_slice(frames: Frames) -> Frames:
+        current, before = pickle.loads(initial), None
+        for frame in frames:
+            if isinstance(frame[_STATE].iloc[0], bytes):
+                current = pickle.loads(frame[_STATE].iloc[0])
+            elif before is not None:
+                current = advance(current, summarise(before[columns]))
+            yield calculate(frame[columns], current)
+            before = frame
+
+    keys, order, packed = series.partition, series.order, f"symbol string, {SLICE} int"
     if not series.is_sliced:
-        return series.table.groupBy("symbol").applyInPandas(lambda f: calculate(prepare(f), initial), schema)
-    packed = f"symbol string, {SLICE} int, payload binary"
-
-    def summarise_slice(key, frame):
-        return pd.DataFrame([(*key, pickle.dumps(summarise(prepare(frame))))])
-
-    def chain(summaries):
-        current, starts = initial, []
-        for symbol, number, summary in summaries.sort_values(SLICE).itertuples(index=False, name=None):
-            current = advance(current, pickle.loads(summary))
-            starts.append((symbol, number + 1, pickle.dumps(current)))
-        return pd.DataFrame(starts)
-
-    def calculate_slice(frame, start):
-        return calculate(prepare(frame), pickle.loads(start["payload"].iloc[0]) if len(start) else initial)
-
-    rows = series.rows()
-    summaries = rows.where(f"NOT {FINAL}").groupBy(*series.partition).applyInPandas(summarise_slice, packed)
-    starts = pin(summaries.groupBy("symbol").applyInPandas(chain, packed))
-    slices = rows.groupBy(*series.partition).cogroup(starts.groupBy(*series.partition))
-    return slices.applyInPandas(calculate_slice, schema)
+        stateless = _arranged(rows, keys, order).withColumn(_STATE, F.lit(None).cast("binary"))
+        return _per_group(stateless, keys, calculate_slice, schema)
+    earlier = _arranged(rows.where(f"NOT {FINAL}"), keys, order)
+    summaries = _per_group(earlier, keys, summarise_slice, f"{packed}, step long, summary binary")
+    by_symbol = _arranged(summaries, ["symbol"], [SLICE, "step"])
+    starts = _per_group(by_symbol, ["symbol"], chain, f"{packed}, {_STATE} binary")
+    # A slice's state rides on its first row. The window has already brought the slice together, in order.
+    first = F.when(F.row_number().over(series.window) == 1, F.col(_STATE))
+    started = rows.join(pin(starts).hint("merge"), keys, "left").withColumn(_STATE, first)
+    return _per_group(started.sortWithinPartitions(*keys, *order), keys, calculate_slice, schema)
 
 
 def exponential_moving_average(ticks: DataFrame, span: int = DEFAULT_WINDOW) -> DataFrame:
