@@ -115,7 +115,8 @@ def _split_by_rare_symbols(entries: DataFrame, holdings: DataFrame, min_percent:
     ranking = Series(by_rarity, order=("count", "symbol"), keys=("node_id",))
     slack = 100 - min_percent
     rarest = ranking.own_rows(ranking.numbered_rows()).where(f"100 * (row_no - 1) <= {slack} * size")
-    return entries.join(rarest, F.expr("entry.leader = node_id")).selectExpr(
+    baskets = entries.groupBy(F.expr("entry.leader AS node_id"), "entry").agg(F.collect_list("bucket").alias("buckets"))
+    return Lookup(baskets, "node_id").join(rarest, "inner").withColumn("bucket", F.explode("buckets")).selectExpr(
         "xxhash64(bucket, symbol) AS bucket",
         "entry",
         f"{100 + min_percent} * (row_no - 1) <= {slack} * size AS as_smaller",
@@ -123,8 +124,16 @@ def _split_by_rare_symbols(entries: DataFrame, holdings: DataFrame, min_percent:
 
 
 def _shared_counts(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Add `shared_count`, by looking each symbol of `a` up among those of `b`."""
-    probes = candidates.selectExpr("*", "a.leader AS node_id").join(holdings, "node_id")
+    """Add `shared_count`, by looking each symbol of `a` up among those of `b`.
+
+    A basket's symbols are dealt into parts of bounded size, so that a large one is spread over many tasks.
+    """
+    per_part = sizes.setting(holdings.sparkSession, sizes.GROUP_ROWS_SETTING, SHARD_ROWS)
+    candidates = pin(candidates).selectExpr("*", "a.leader AS node_id", f"ceil(a.size / {per_part}) AS parts")
+    dealt = Lookup(candidates.select("node_id", "parts").distinct(), "node_id").join(holdings, "inner")
+    symbols = dealt.selectExpr("node_id", "pmod(xxhash64(symbol), parts) AS part", "symbol")
+    wanted = candidates.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    probes = sizes.scattered(wanted, "node_id", "part").join(symbols.hint("merge"), ["node_id", "part"])
     return (
         probes.withColumn("node_id", F.col("b.leader"))
         .join(holdings, ["node_id", "symbol"], "left_semi")
