@@ -121,6 +121,19 @@ def test_a_fault_in_a_clean_file_is_an_error(spark, tmp_path, line, fault):
         read_uniform_ticks(spark, str(tmp_path)).collect()
 
 
+def test_extra_columns_take_the_given_types(spark, tmp_path):
+    header = "size,seq,timestamp,symbol,price,booked,note"
+    lines = [header, '3,-9,,"",-inf,2024-01-01T09:00:00.5+01:00, null', ",7,,A,NaN,,"]
+    (tmp_path / "market.csv").write_text("\n".join(lines))
+    ticks = read_uniform_ticks(spark, str(tmp_path), types={"seq": "long", "size": "int", "booked": "timestamp_ntz"})
+    booked = dt.datetime(2024, 1, 1, 8, 0, 0, 500_000)
+    assert_same_table(ticks, [(-9, None, None, None, 3, booked, " null"), (7, None, "A", None, None, None, None)])
+    with pytest.raises(PySparkException, match="malformed note:  null"):
+        read_uniform_ticks(spark, str(tmp_path), types={"note": "double"}).collect()
+    with pytest.raises(ValueError, match="the header must name"):
+        read_uniform_ticks(spark, str(tmp_path), types={"absent": "long"})
+
+
 def test_written_csv_reads_back_unharmed(spark, tmp_path):
     texts = ["a,b", 'say "x"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r", " a ", "\t", " ", "null"]
     texts += ["#a", "\\N", "Ørn\U0001f4c8", "\N{BOM}a", "a\x00b", "\x00", "x" * 100_000, None]

@@ -3,13 +3,14 @@
 import datetime as dt
 import math
 import random
-from decimal import Decimal
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import column, table
-from tickfolio.functions.money import market_value, sum_cents, to_cents
-from tickfolio.functions.numbers import differs, finite_or_null, steady_sum
+from tickfolio.functions.money import Ledger, largest, market_value
+from tickfolio.functions.numbers import differs, finite_or_null
 from tickfolio.functions.times import as_instant, parse_timestamp
 
 
@@ -32,17 +33,36 @@ def test_market_value_needs_a_finite_product(spark):
     assert evaluate(spark, market_value("price", "quantity"), "price double, quantity double", rows) == [None] * 5
 
 
-def test_cents_add_exactly_beyond_the_range_of_a_long(spark):
-    amounts = [6.9e13 + 0.01] * 2000 + [0.1, 0.2, -0.3, 1e20, -1e20, None]
-    cents = table(spark, "amount double", [(amount,) for amount in amounts]).select(to_cents("amount").alias("cents"))
-    exact = sum(Decimal(f"{amount:.2f}") for amount in amounts[:-1]) * 100
-    assert exact > 2**63
-    assert tuple(cents.select(sum_cents("cents"), sum_cents("cents", strict=True)).first()) == (exact, None)
-
-
-def test_steady_sum_is_exact_for_ordinary_terms_and_survives_huge_ones(spark):
-    rows = table(spark, "seq long, term double", [(1, 0.1), (1, 0.2), (1, -0.3), (2, 1e300), (2, 1.0)])
-    assert column(rows.groupBy("seq").agg(steady_sum("term", 6).alias("total")), "total") == [0.0, 1e300]
+@pytest.mark.parametrize("top", [0, 1e15, 1e20, 1e35, 1e200, 1.7e308])
+def test_amounts_of_any_size_add_exactly_under_any_partitioning(spark, top):
+    dice = random.Random(2)
+    spread = [dice.uniform(-1, 1) * top ** dice.random() for _ in range(40)]
+    books = {
+        "beyond a long": [6.9e13 + 0.01] * 2000 + [0.1, 0.2, -0.3, top, -top, None],
+        "cancelling": [*spread, 0.07, *(-amount for amount in spread)],
+        "borrowing": [top, -math.nextafter(top, 0)],
+        "mixed": spread,
+    }
+    rows = table(spark, "book string, amount double", [(book, amount) for book in books for amount in books[book]])
+    exact = {book: sum(round(Fraction(amount or 0) * 100) for amount in books[book]) / 100 for book in books}
+    results = []
+    for ledger, partitions in ((Ledger(largest(rows, "amount")), 1), (Ledger(), 7)):
+        parts = rows.groupBy("book", F.hash("amount") % partitions).agg(
+            ledger.sum("amount").alias("lenient"), ledger.sum("amount", strict=True).alias("strict")
+        )
+        totals = ledger.amount(ledger.add("lenient")), ledger.amount(ledger.add("strict", strict=True))
+        results.append(sorted(map(tuple, parts.groupBy("book").agg(*totals).collect())))
+    assert results[0] == results[1]
+    for book, lenient, strict in results[0]:
+        assert lenient == (exact[book] if abs(exact[book]) < 1e35 else pytest.approx(exact[book], rel=1e-15))
+        assert strict == (None if None in books[book] else lenient)
+
+
+def test_steady_sums_are_exact_beside_huge_terms(spark):
+    terms = [(1, 0.1), (1, 0.2), (1, -0.3), (2, 1e300), (2, 1.0), (3, 1e300), (3, 0.000001), (3, -1e300)]
+    total = Ledger().steady_sum("term", 6).alias("total")
+    sums = table(spark, "seq long, term double", terms).groupBy("seq").agg(total)
+    assert column(sums, "total") == [0.0, 1e300, 0.000001]
 
 
 def test_finite_or_null(spark):

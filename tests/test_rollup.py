@@ -10,9 +10,10 @@ from tests.brute_force import house_documents, snapshot_of, snapshot_rows
 from tests.support import assert_same_table, table
 from tickfolio.jobs import portfolios, series_sql
 from tickfolio.operators import overlap
-from tickfolio.operators.hierarchy import hierarchy_audit, node_paths
+from tickfolio.operators.hierarchy import hierarchy_audit, near_paths, node_paths
 from tickfolio.operators.rollup import roll_up
 from tickfolio.operators.snapshot import nest_snapshots, snapshot_parts
+from tickfolio.sources.portfolio_json import write_snapshot_parts
 
 POSITIONS = "node_id long, value double, volatility double, drawdown double"
 ENTRIES = "root_id long, path string, place int, label string, value double, volatility double, drawdown double"
@@ -101,15 +102,38 @@ def test_a_tree_three_hundred_levels_deep_is_rolled_up_and_nested(spark):
     assert figures == [(total, 0.5, -0.3) for total in range(300, 0, -1)]
 
 
-def test_a_large_tree_comes_in_bounded_parts(spark_at_scale):
+def test_a_chain_of_a_hundred_thousand_nodes_rolls_up_through_its_gates(spark):
+    # Every node holds 1. Node 60,000 is so short that totals stay below zero for 1,500 levels above it.
+    size, short = 100_000, 60_000
+    nodes = spark.range(size).selectExpr("id AS node_id", "nullif(id - 1, -1) AS parent_id")
+    value = f"if(node_id = {short}, -41500d, 1d) AS value"
+    risks = "node_id % 8 / 8 AS volatility", "-(node_id % 70001) / 1e6 AS drawdown"
+    positions = nodes.selectExpr("node_id", value, *risks)
+
+    expected, total, risk, worst = [], 0.0, 0.0, 0.0
+    for node in reversed(range(size)):
+        own = -41500.0 if node == short else 1.0
+        risk = (node % 8 / 8 if own > 0 else 0) + (risk if total > 0 else 0) if total + own > 0 else 0
+        total, worst = total + own, min(worst, -(node % 70001) / 1e6)
+        expected.append((node, total, risk / total if total > 0 else 0, worst))
+    assert_same_table(roll_up(near_paths(nodes), positions).drop("parent_id", "path"), expected)
+
+
+def test_a_large_tree_comes_in_bounded_parts(spark_at_scale, tmp_path):
     nodes = table(spark_at_scale, "node_id long, path array<long>, name string", [(1, [1], "top"), (2, [2, 1], "end")])
     held = [(number, str(number), 1, 1.0, 0.0, 0.0) for number in range(298)]
     positions = table(spark_at_scale, f"position_id long, symbol string, {POSITIONS}", held)
-    parts = snapshot_parts(nodes, positions, pieces_per_part=100).orderBy("part_no").collect()
+    stored = snapshot_parts(nodes, positions, pieces_per_part=100)
+    parts = stored.orderBy("part_no").collect()
     assert [part.node_count + part.position_count for part in parts] == [100, 100, 100]
     labels = [row[2] for row in snapshot_rows(json.loads("".join(part.text for part in parts)))]
     assert labels == ["top", *map(str, range(298)), "end"]
 
+    write_snapshot_parts(stored, str(tmp_path))
+    written = json.loads("".join(file.read_text() for file in sorted(tmp_path.glob("part-*"))))
+    assert (written["root_id"], written["total_value"]) == (1, 298)
+    assert [row[2] for row in snapshot_rows(written["snapshot"])] == labels
+
 
 @pytest.mark.parametrize(("session", "family"), [("spark", 10), ("spark_at_scale", 300)])
 def test_similar_portfolios_are_exact_and_nearly_all_found(request, sample, session, family):

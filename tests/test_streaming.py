@@ -1,16 +1,20 @@
 """Stored tables and the jobs that keep them current: repeats, stops, restarts and late ticks."""
 
+import itertools
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_table, minute, price_ticks, table
-from tickfolio.jobs import streams_sql
+from tests.awkward_data import write_tables
+from tests.support import assert_same_table, minute, price_ticks, records_read, table
+from tickfolio.jobs import streams, streams_sql
 from tickfolio.operators.risk import symbol_risk
 from tickfolio.operators.rolling import rolling_metrics
-from tickfolio.sources.tables import read_table
 from tickfolio.sources.tick_csv import read_lines
-from tickfolio.streaming import feeds, live, portfolios, prices, restated
-from tickfolio.streaming.replay import replay
+from tickfolio.streaming import feeds, prices, replay, restated
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 
 TICKS = "seq long, symbol string, ts timestamp_ntz, price double"
@@ -44,40 +48,116 @@ def test_an_uncommitted_load_is_invisible_and_is_written_again(spark, tmp_path):
     assert stored.read().count() == 3
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (prices.LatestPrices, streams_sql.LATEST_TICKS),
-        (prices.PriceBars, streams_sql.PRICE_BARS),
-        (live.DrawdownAlerts, streams_sql.DRAWDOWN_ALERTS),
-        (live.LiveRollingMetrics, streams_sql.LIVE_ROLLING_METRICS),
-        (restated.SymbolRisk, streams_sql.CURRENT_SYMBOL_RISK),
-        (portfolios.PortfolioValues, streams_sql.PORTFOLIO_VALUES),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
-)
-def test_stopping_after_every_write_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, job, sql):
-    ticks = read_table(spark, awkward.folder, "ticks")
-    still = ("portfolio_nodes", "positions") if job is portfolios.PortfolioValues else ()
-    append, stops = AppendTable.append, set()
+def finished_despite_stops(job, spark, data_dir, output, monkeypatch):
+    """Run a job again and again, stopping it once after each table's write in its second load."""
+    append, writes = AppendTable.append, Counter()
 
     def append_and_stop(stored, rows, load):
         append(stored, rows, load)
-        if load == 1 and stored.folder not in stops:
-            stops.add(stored.folder)
+        writes[stored.folder] += 1
+        if writes[stored.folder] == 2:
             raise OSError("stopped for the test")
 
     monkeypatch.setattr(AppendTable, "append", append_and_stop)
-    updater = job(spark, str(tmp_path), *(read_table(spark, awkward.folder, name) for name in still))
-    result = None
-    while result is None:
+    for stops in itertools.count():
         try:
-            result = replay(updater, [ticks], by="seq")
-        except StreamingQueryException as error:
+            result = job(spark, data_dir, str(output))
+        except (OSError, StreamingQueryException) as error:
             assert "stopped for the test" in str(error)
-    assert stops
+        else:
+            assert stops == len(writes) > 0
+            return result
+
+
+MAINTAINED = {
+    streams.stream_dedupe_ticks: streams_sql.FIRST_ARRIVALS,
+    streams.stream_latest_price: streams_sql.LATEST_TICKS,
+    streams.stream_price_bars: streams_sql.PRICE_BARS,
+    streams.stream_activity_sessions: streams_sql.ACTIVITY_SESSIONS,
+    streams.stream_drawdown_alerts: streams_sql.DRAWDOWN_ALERTS,
+    streams.stream_rolling_metrics: streams_sql.LIVE_ROLLING_METRICS,
+    streams.stream_symbol_risk: streams_sql.CURRENT_SYMBOL_RISK,
+    streams.stream_portfolio_values: streams_sql.PORTFOLIO_VALUES,
+    streams.stream_feed_match: streams_sql.FEED_MATCH,
+    streams.incremental_rolling_metrics: streams_sql.RESTATED_ROLLING_METRICS,
+    streams.incremental_portfolio_rollup: streams_sql.REFRESHED_ROLLUP,
+}
+
+
+@pytest.mark.parametrize("job", MAINTAINED, ids=lambda job: job.__name__)
+def test_stopping_after_every_write_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, job):
+    result = finished_despite_stops(job, spark, awkward.folder, tmp_path, monkeypatch)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert_same_table(result, awkward.query(sql))
+    assert_same_table(result, awkward.query(MAINTAINED[job]))
+
+
+@pytest.fixture
+def resent(tmp_path_factory):
+    """Made-up deliveries in three loads. The middle one has a file and its resend."""
+    names = {0: "first", 4: "a", 5: "a", 9: "last"}
+    book = '{"positions": [{"symbol": "A", "quantity": %d}]}'
+    return write_tables(
+        tmp_path_factory.mktemp("resent"),
+        tick_files=[(n, name, minute(n), f"timestamp,symbol,price\n,A,{n}\n") for n, name in names.items()],
+        portfolio_files=[(n, name, minute(n), book % n) for n, name in names.items()],
+    )
+
+
+def test_stopping_the_portfolio_store_after_every_write(spark, resent, tmp_path, monkeypatch):
+    stored = finished_despite_stops(streams.upsert_portfolio_files, spark, resent, tmp_path, monkeypatch)
+    assert_same_table(stored.select("file_name", "quantity"), [("first", 0), ("a", 5), ("last", 9)])
+
+
+def test_stopping_the_csv_ingest_while_files_land_and_after_every_write(spark, resent, tmp_path, monkeypatch):
+    unpack, expected = replay.unpack, [("first", 0), ("a", 4), ("last", 9)]
+
+    def land_only_the_resend(archive, folder, *arguments, **options):
+        if not folder.endswith("1"):
+            return unpack(archive, folder, *arguments, **options)
+        Path(folder).mkdir()
+        Path(folder, "5.csv").write_text("timestamp,symbol,price\n,A,5\n")
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as stopping, pytest.raises(OSError, match="stopped"):
+        stopping.setattr(replay, "unpack", land_only_the_resend)
+        streams.stream_tick_csv_ingest(spark, resent, f"{tmp_path}/a")
+    resumed = streams.stream_tick_csv_ingest(spark, resent, f"{tmp_path}/a")
+    assert_same_table(resumed.select("file_name", "price"), expected)
+
+    loaded = finished_despite_stops(streams.stream_tick_csv_ingest, spark, resent, tmp_path / "b", monkeypatch)
+    assert_same_table(loaded.select("file_name", "price"), expected)
+
+
+@pytest.mark.parametrize(
+    "job", [restated.RestatedRollingMetrics, feeds.TickDeduplication, prices.PriceBars, prices.ActivitySessions]
+)
+def test_a_load_of_one_tick_reads_little_however_long_the_history_and_leaves_no_checkpoint(spark, tmp_path, job):
+    def ticks(first, end, hours_late=0):
+        """Fifty symbols with a tick every four hours."""
+        when = f"TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 4 * int(id div 50) - {hours_late}) AS ts"
+        columns = "id AS seq", "string(id % 50) AS symbol", when, "10d + id % 13 AS price", "'V' AS venue"
+        return spark.range(first, end, numPartitions=1).selectExpr(*columns)
+
+    def checkpoints():
+        return set(Path(urlsplit(spark.sparkContext.getCheckpointDir()).path).iterdir())
+
+    updater = job(spark, str(tmp_path))
+    updater.apply(ticks(0, 108_000), 0)
+    before = checkpoints()
+    early = records_read(spark, lambda: updater.apply(ticks(108_000, 108_001, hours_late=5), 1))
+    updater.apply(ticks(108_001, 216_000), 2)
+    later = records_read(spark, lambda: updater.apply(ticks(216_000, 216_001, hours_late=5), 3))
+    assert max(early, later) < 0.05 * 108_000 and later < early + 1500
+    assert checkpoints() <= before
+
+
+def test_dates_may_span_the_whole_calendar(spark, tmp_path):
+    when = "TIMESTAMP_NTZ '0001-01-01' + make_dt_interval(int(id) * 365200) AS ts"
+    ticks = spark.range(11).selectExpr("id AS seq", "'A' AS symbol", when, "1d AS price", "'V' AS venue")
+    unique = feeds.TickDeduplication(spark, str(tmp_path))
+    unique.apply(ticks, 0)
+    unique.apply(ticks.withColumn("seq", ticks["seq"] + 11), 1)
+    assert_same_table(unique.result(), ticks)
 
 
 def test_a_late_tick_joins_two_sessions(spark, tmp_path):

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import from_cents, sum_cents, to_cents
-from tickfolio.functions.numbers import steady_sum
+from tickfolio.functions.money import Ledger, largest
 from tickfolio.operators.feeds import concat_tables
 from tickfolio.operators.reconcile import reconcile_tables
 from tickfolio.operators.risk import latest_prices, symbol_risk
@@ -16,10 +15,17 @@ from tickfolio.operators.valuation import position_metrics, position_values
 from tickfolio.plans.moments import check_window
 from tickfolio.plans.scratch import pin
 from tickfolio.sources.flat_csv import write_csv
-from tickfolio.sources.portfolio_json import PortfolioDocuments, flatten_snapshots, write_snapshots
+from tickfolio.sources.portfolio_json import (
+    PortfolioDocuments,
+    flatten_snapshots,
+    write_bare_snapshots,
+    write_snapshots,
+)
 from tickfolio.sources.tables import write_table
 from tickfolio.sources.tick_csv import FILE_ORDER, TickFiles
 
+SECTIONS = ["ingestion", "rolling", "return_risk", "positions", "nodes"]
+
 
 class TotalsDisagree(RuntimeError):
     """A portfolio's rolled-up total differs from the plain sum of its positions."""
@@ -46,7 +52,8 @@ def value_documents(documents: PortfolioDocuments, risk: DataFrame) -> DataFrame
     """Each valid document valued at `symbol_risk`: its `total_value` and the nested JSON `snapshot`."""
     # As one struct, the identifying columns match each other even where `file_id` is NULL.
     document = F.struct(*documents.origin).alias("document")
-    nodes = documents.nodes().select(document, "node_id", "path", "name")
+    nodes = documents.nodes().select(document, "node_id", "path", "name", "depth")
+    nodes = nodes.selectExpr("*", "0L AS root_id", "node_id AS place")
     held = documents.positions().select(document, "node_id", "pos_idx", "symbol", "quantity")
     snapshots = nest_snapshots(nodes, position_metrics(held, risk), by=["document"], position_order="pos_idx")
     return snapshots.select("document.*", "total_value", "snapshot")
@@ -61,11 +68,11 @@ def publish_snapshots(documents: PortfolioDocuments, risk: DataFrame, output_fol
 def check_totals(snapshots: DataFrame, documents: PortfolioDocuments, prices: DataFrame) -> None:
     """Fail unless every snapshot's total equals a flat sum of its document's positions, tree aside."""
     values = position_values(documents.positions(), prices).select(*documents.origin, "value")
+    ledger = Ledger(largest(values, "value"))
     flat = (
         concat_tables(values, documents.accepted().withColumn("value", F.lit(0.0)))
-        .withColumn("cents", to_cents("value"))
         .groupBy(*documents.origin)
-        .agg(from_cents(sum_cents("cents", strict=True)).alias("total_value"))
+        .agg(ledger.amount(ledger.sum("value", strict=True)).alias("total_value"))
     )
     difference = reconcile_tables(snapshots, flat, documents.origin, ["total_value"], rtol=0, atol=1e-6).first()
     if difference:
@@ -79,39 +86,48 @@ def run_batch(
     output_folder: str,
     window: int = DEFAULT_WINDOW,
     timestamp_pattern: str | None = None,
+    bare_snapshots: bool = False,
 ) -> DataFrame:
     """Run the whole batch and return its summary, which is counted from the written outputs.
 
     Under `output_folder` it writes `ticks`, `rolling_metrics`, `return_risk_metrics`, `rejected_lines` and
     `rejected_portfolios` as Parquet, `snapshots` as JSON and, last, `summary` as CSV. Every step replaces
-    its own output, so a run that was stopped is simply started again.
+    its own output, so a run that was stopped is simply started again. Earlier snapshots stay until the new
+    ones have passed `check_totals`. With `bare_snapshots`, each tree is also written alone into a file of its own.
     """
     check_window(window)
     ticks = load_ticks(spark, tick_folder, output_folder, timestamp_pattern=timestamp_pattern)
     rolling = write_table(rolling_metrics(ticks, window, FILE_ORDER), f"{output_folder}/rolling_metrics")
     risky = write_table(return_risk_metrics(ticks, window, FILE_ORDER), f"{output_folder}/return_risk_metrics")
 
-    documents = PortfolioDocuments.from_folder(spark, portfolio_folder)
-    snapshots = publish_snapshots(documents, symbol_risk(ticks, window, FILE_ORDER), output_folder)
-    check_totals(snapshots, documents, latest_prices(ticks, FILE_ORDER))
-
-    entries = flatten_snapshots(snapshots)
-    summary = concat_tables(
-        _section("ingestion", ticks, "symbol", "price"),
-        _section("rolling", rolling, "symbol", "sharpe"),
-        _section("return_risk", risky, "symbol", "sharpe"),
-        _section("positions", entries.where("pos_idx >= 0"), "label", "value"),
-        _section("nodes", entries.where("pos_idx < 0"), "cast(NULL AS string)", "value"),
+    documents = PortfolioDocuments.from_folder(spark, portfolio_folder, node_paths=False)
+    write_table(documents.rejected(), f"{output_folder}/rejected_portfolios")
+    valued = pin(value_documents(documents, symbol_risk(ticks, window, FILE_ORDER)))
+    check_totals(valued, documents, latest_prices(ticks, FILE_ORDER))
+    snapshots = write_snapshots(valued, f"{output_folder}/snapshots")
+    if bare_snapshots:
+        write_bare_snapshots(valued, f"{output_folder}/bare_snapshots")
+
+    summary = _summary(
+        ticks.selectExpr("'ingestion' AS section", "symbol", "price AS figure"),
+        rolling.selectExpr("'rolling' AS section", "symbol", "sharpe AS figure"),
+        risky.selectExpr("'return_risk' AS section", "symbol", "sharpe AS figure"),
+        flatten_snapshots(snapshots, node_paths=False).selectExpr(
+            "if(pos_idx < 0, 'nodes', 'positions') AS section",
+            "if(pos_idx < 0, NULL, label) AS symbol",
+            "value AS figure",
+        ),
     )
     return write_csv(summary.repartition(1), f"{output_folder}/summary")
 
 
-def _section(name: str, rows: DataFrame, symbol: str, figure: str) -> DataFrame:
-    """One line of the summary: the size of an output and a checksum of its headline figure."""
-    return rows.select(
-        F.lit(name).alias("section"),
-        F.count("*").alias("row_count"),
-        F.expr(f"count(DISTINCT {symbol}) AS symbol_count"),
-        F.count(figure).alias("filled_count"),
-        F.coalesce(steady_sum(F.abs(figure), 12), F.lit(0.0)).alias("abs_sum"),
+def _summary(*outputs: DataFrame) -> DataFrame:
+    """One line for each section, empty ones too: its size and a checksum of its headline `figure`."""
+    headings = outputs[0].sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(SECTIONS)).alias("section"))
+    rows = concat_tables(*outputs).withColumn("counts", F.lit(True))
+    return concat_tables(rows, headings).groupBy("section").agg(
+        F.count("counts").alias("row_count"),
+        F.count_distinct("symbol").alias("symbol_count"),
+        F.count("figure").alias("filled_count"),
+        F.coalesce(Ledger().steady_sum("abs(figure)", 12), F.lit(0.0)).alias("abs_sum"),
     )

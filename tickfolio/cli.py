@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("output_folder")
     batch.add_argument("--window", type=int, default=DEFAULT_WINDOW)
     batch.add_argument("--timestamp-pattern", help="a Spark datetime pattern, if times are not in ISO form")
+    batch.add_argument("--bare-snapshots", action="store_true", help="also write each tree alone into its own file")
     return parser
 
 
@@ -68,7 +69,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{job.__doc__}")
     elif arguments.command == "batch":
         folders = arguments.tick_folder, arguments.portfolio_folder, arguments.output_folder
-        summary = run_batch(build_session(arguments.master), *folders, arguments.window, arguments.timestamp_pattern)
+        options = arguments.window, arguments.timestamp_pattern, arguments.bare_snapshots
+        summary = run_batch(build_session(arguments.master), *folders, *options)
         summary.show(truncate=False)
     else:
         job, options = available_jobs()[arguments.job], dict(arguments.options)

@@ -7,17 +7,24 @@ partitions happen to be added.
 from __future__ import annotations
 
 import math
+import sys
+from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import as_column
+from tickfolio.functions.numbers import finite_or_null
 
 # From this size on, neighbouring doubles are more than a cent apart and rounding changes nothing.
 _COARSER_THAN_CENTS = 2.0**46
 # Splits a double into two halves whose products with 100 are exact (Dekker, 1971).
 _SPLITTER = 2.0**27 + 1
-_LOW_BITS = 20
+_LOW_BITS = 26
+_LIMB_BITS = 62
+_LIMB = "decimal(38,0)"
+#: The type of an exact total; see `Ledger`.
+TOTAL_TYPE = f"array<{_LIMB}>"
 
 
 def to_cents(amount: str) -> Column:
@@ -49,16 +56,104 @@ def market_value(price: str, quantity: str) -> Column:
     return F.when(size < _COARSER_THAN_CENTS, from_cents(to_cents(amount))).when(size < math.inf, F.expr(amount))
 
 
-def sum_cents(cents: str, strict: bool = False) -> Column:
-    """Aggregate: the exact sum of values from `to_cents`, as a decimal that can be summed further.
+def difference(amount: str, base: str) -> Column:
+    """`amount - base` for two amounts that are whole cents, without the residue of a floating-point subtraction."""
+    fine = F.greatest(F.abs(amount), F.abs(base)) < _COARSER_THAN_CENTS
+    return F.when(fine, from_cents(to_cents(amount) - to_cents(base))).otherwise(F.col(amount) - F.col(base))
 
-    Missing values count as 0, or make the sum NULL if it is `strict`. The high and low bits are added apart
-    as longs, which cannot overflow and is several times quicker than adding decimals. Amounts too large for a
-    double to tell cents apart are added as doubles.
+
+def largest(rows: DataFrame, *amounts: str) -> float:
+    """The largest finite size that any of these columns or SQL expressions reaches. This runs one aggregation."""
+    sizes = (F.max(F.abs(finite_or_null(F.expr(amount)))) for amount in amounts)
+    return rows.select(F.greatest(*sizes, F.lit(0.0))).collect()[0][0]
+
+
+class Ledger:
+    """Exact sums of amounts up to a size `bound`, by default of all finite doubles.
+
+    A *total* is an array of whole numbers, its limbs. The first counts the cents of each amount's part below
+    2**46, and each further one counts the next 62 bits. Limbs are added one by one, in any order, and turned into
+    a double only at the end. Ordinary amounts need the first limb alone, so a tight bound saves work, but every
+    sufficient bound gives the same results.
     """
-    fine = f"abs({cents}) < {100 * _COARSER_THAN_CENTS}d"
-    whole = f"if({fine}, bigint({cents}), 0)"
-    total = f"""cast(sum(shiftright({whole}, {_LOW_BITS})) AS decimal(20, 0)) * {2**_LOW_BITS}
-                + sum({whole} & {2**_LOW_BITS - 1})
-                + try_cast(sum(if(NOT {fine}, {cents}, 0)) AS decimal(36, 0))"""
-    return F.expr(f"if(count({cents}) = count(*), {total}, NULL)" if strict else total)
+
+    def __init__(self, bound: float = math.inf):
+        bits = math.frexp(min(bound, sys.float_info.max) / _COARSER_THAN_CENTS)[1]
+        self._units = [_COARSER_THAN_CENTS * 2.0**bit for bit in range(0, bits, _LIMB_BITS)]
+        self.limbs = 1 + len(self._units)
+
+    def zero(self) -> Column:
+        """The total of nothing."""
+        return F.expr(f"array_repeat(cast(0 AS {_LIMB}), {self.limbs})")
+
+    def sum(self, amount: str, strict: bool = False) -> Column:
+        """Aggregate: the total of a column or SQL expression, each value rounded as by `to_cents`.
+
+        Missing and non-finite values count as 0, or make the total NULL if it is `strict`. The high and low bits
+        of the cents are added apart as longs, which is several times quicker than adding decimals.
+        """
+        cents = to_cents(self._fine_part(amount)).try_cast("long")
+        high, low = F.sum(F.shiftright(cents, _LOW_BITS)), F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
+        total = _total(high.cast("decimal(20,0)") * 2**_LOW_BITS + low, *self._coarse_sums(amount))
+        return F.when(F.count(cents) == F.count("*"), total) if strict else total
+
+    def add(self, total: Column | str, strict: bool = False, over: WindowSpec | None = None) -> Column:
+        """Aggregate, or function `over` a window: the sum of totals. NULL counts as 0, unless it is `strict`."""
+
+        def framed(aggregate: Column) -> Column:
+            return aggregate if over is None else aggregate.over(over)
+
+        added = _total(*(framed(F.sum(as_column(total)[limb])) for limb in range(self.limbs)))
+        return F.when(framed(F.count(total)) == framed(F.count("*")), added) if strict else added
+
+    def minus(self, total: Column | str, other: Column | str) -> Column:
+        """The difference of two totals. NULL counts as 0."""
+        ours, theirs = (F.coalesce(side, self.zero()) for side in (total, other))
+        return _total(*(ours[limb] - theirs[limb] for limb in range(self.limbs)))
+
+    def amount(self, total: Column | str) -> Column:
+        """A total as a double."""
+        total = as_column(total)
+        fine = total[0] * Decimal("0.01")
+        return _as_double(fine, F.slice(total, 2, self.limbs)) if self._units else fine.cast("double")
+
+    def steady_sum(self, value: str, decimals: int) -> Column:
+        """Aggregate: a sum of finite doubles that are not money, each taken to twelve places, as a double.
+
+        It is rounded to `decimals` places and does not depend on the order of the rows.
+        """
+        fine = F.round(F.sum(F.expr(self._fine_part(value)).try_cast("decimal(28,12)")), decimals)
+        return _as_double(fine, _total(*self._coarse_sums(value))) if self._units else fine.cast("double")
+
+    def _fine_part(self, amount: str) -> str:
+        return f"(double({amount}) % {_COARSER_THAN_CENTS}d)" if self._units else amount
+
+    def _coarse_sums(self, amount: str) -> list[Column]:
+        digits = (f"try_cast(double({amount}) / {unit!r}d % {2.0**_LIMB_BITS!r}d AS long)" for unit in self._units)
+        return [F.expr(f"sum(cast({digit} AS {_LIMB}))") for digit in digits]
+
+
+def plus(total: Column | str, other: Column | str) -> Column:
+    """The sum of two totals, which may come from ledgers with different bounds."""
+    return F.zip_with(total, other, lambda a, b: (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast(_LIMB))
+
+
+def _total(*limbs: Column) -> Column:
+    return F.array(*(F.coalesce(limb, F.lit(0)).cast(_LIMB) for limb in limbs))
+
+
+def _as_double(fine: Column, coarse_limbs: Column) -> Column:
+    """Fold limbs from the top, exactly for as long as a decimal holds them. Beyond that nothing can cancel."""
+
+    def shifted_in(above: Column, radix: int, limb: Column) -> Column:
+        exact = F.try_add(F.try_multiply(above["exact"], F.lit(radix)), limb)
+        rounded = F.coalesce(exact.cast("double"), above["rounded"] * float(radix) + limb.cast("double"))
+        return F.struct(exact.alias("exact"), rounded.alias("rounded"))
+
+    def finished(above: Column) -> Column:
+        combined = shifted_in(above, int(_COARSER_THAN_CENTS), fine)["rounded"]
+        return F.when(above["exact"] == 0, fine.cast("double")).otherwise(combined)
+
+    nothing = F.expr(f"struct(cast(0 AS {_LIMB}) AS exact, 0d AS rounded)")
+    top_down = F.reverse(coarse_limbs)
+    return F.aggregate(top_down, nothing, lambda above, limb: shifted_in(above, 2**_LIMB_BITS, limb), finished)

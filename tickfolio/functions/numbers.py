@@ -40,13 +40,3 @@ def differs(
 def strict_sum(value: Column | str) -> Column:
     """Aggregate: the sum, or NULL if any term is NULL. Spark's own `sum` would skip such terms."""
     return F.when(F.count(value) == F.count("*"), F.sum(value))
-
-
-def steady_sum(value: Column | str, decimals: int) -> Column:
-    """Aggregate: a sum of doubles, rounded to `decimals` places, that does not depend on row order.
-
-    Terms are added as decimals with twelve places. Groups too large for that are added as doubles.
-    """
-    term = as_column(value).try_cast("decimal(38,12)")
-    exact = F.when(F.count(term) == F.count(value), F.round(F.try_sum(term), decimals).cast("double"))
-    return F.coalesce(exact, F.sum(value))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfolio import batch
 from tickfolio.jobs import series
+from tickfolio.operators.profit import daily_profit
 from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.operators.versions import version_changes
 from tickfolio.plans.scratch import scratch_folder
@@ -23,8 +24,9 @@ def _portfolio_folder(spark: SparkSession, data_dir: str) -> str:
     return unpack(read_table(spark, data_dir, "portfolio_files"), scratch_folder(spark, "portfolio-files"), "json")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> PortfolioDocuments:
-    return PortfolioDocuments.from_archive(read_table(spark, data_dir, "portfolio_files").select("file_id", "body"))
+def _documents(spark: SparkSession, data_dir: str, node_paths: bool = True) -> PortfolioDocuments:
+    uploads = read_table(spark, data_dir, "portfolio_files").select("file_id", "body")
+    return PortfolioDocuments.from_archive(uploads, node_paths)
 
 
 def _screened_documents(spark: SparkSession, data_dir: str, output: str | None) -> PortfolioDocuments:
@@ -65,13 +67,13 @@ def csv_rolling_metrics(
 
 def read_portfolio_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root of each valid document in a folder of JSON files."""
-    nodes = PortfolioDocuments.from_folder(spark, _portfolio_folder(spark, data_dir)).nodes()
+    nodes = PortfolioDocuments.from_folder(spark, _portfolio_folder(spark, data_dir), node_paths=False).nodes()
     return nodes.where("depth = 0").select("file_id", "name", "position_count", "child_count")
 
 
 def validate_portfolio_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploaded documents can be valued, and why the others cannot."""
-    return _documents(spark, data_dir).verdicts()
+    return _documents(spark, data_dir, node_paths=False).verdicts()
 
 
 def flatten_portfolio(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,15 +95,21 @@ def portfolio_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings that were opened, closed or resized between successive uploads of each portfolio."""
-    documents = PortfolioDocuments.from_archive(read_table(spark, data_dir, "portfolio_files"))
+    documents = PortfolioDocuments.from_archive(read_table(spark, data_dir, "portfolio_files"), node_paths=False)
     return version_changes(documents.accepted(), documents.positions())
 
 
+def portfolio_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded portfolio's daily profit and return on the holdings that it had at the time."""
+    documents = PortfolioDocuments.from_archive(read_table(spark, data_dir, "portfolio_files"), node_paths=False)
+    return daily_profit(documents.accepted(), documents.positions(), read_table(spark, data_dir, "ticks"))
+
+
 def write_snapshot_json(
     spark: SparkSession, data_dir: str, output: str | None = None, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
     """Value each uploaded document at the latest prices and write it as a nested JSON risk snapshot."""
-    documents = PortfolioDocuments.from_folder(spark, _portfolio_folder(spark, data_dir))
+    documents = PortfolioDocuments.from_folder(spark, _portfolio_folder(spark, data_dir), node_paths=False)
     risk = series.symbol_risk(spark, data_dir, window)
     return batch.publish_snapshots(documents, risk, output or scratch_folder(spark, "snapshots")).drop("file")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfolio.jobs.series import symbol_risk
-from tickfolio.models import clusters, factors, forecast, garch, misprints, neighbours, regimes
+from tickfolio.models import clusters, factors, forecast, garch, min_variance, misprints, neighbours, regimes
+from tickfolio.operators.hierarchy import node_roots
 from tickfolio.sources.tables import read_table
 
 
@@ -39,6 +40,12 @@ def symbol_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.risk_clusters(symbol_risk(spark, data_dir))
 
 
+def minimum_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each top-level portfolio, the long-only mix of its symbols with the lowest daily volatility."""
+    nodes, positions, ticks = (read_table(spark, data_dir, name) for name in ("portfolio_nodes", "positions", "ticks"))
+    return min_variance.minimum_variance_weights(node_roots(nodes.select("node_id", "parent_id")), positions, ticks)
+
+
 def bad_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each recent tick is to be corrected, learned from earlier corrections."""
     corrections = read_table(spark, data_dir, "tick_corrections")

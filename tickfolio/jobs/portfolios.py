@@ -9,9 +9,9 @@ from tickfolio.jobs.series import latest_price, max_drawdown, symbol_risk
 from tickfolio.operators import exposure, hierarchy, history, overlap, rollup, snapshot, valuation
 from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import scratch_folder
+from tickfolio.plans.scratch import pin, scratch_folder
 from tickfolio.sources.flat_csv import write_csv
-from tickfolio.sources.portfolio_json import write_snapshots
+from tickfolio.sources.portfolio_json import write_snapshot_parts
 from tickfolio.sources.tables import read_table
 
 
@@ -23,6 +23,11 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "positions").drop("price")
 
 
+def _snapshot_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = hierarchy.node_paths(rollup.named(_nodes(spark, data_dir, "name")))
+    return snapshot.snapshot_parts(paths, position_metrics(spark, data_dir))
+
+
 def position_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position beside the time and price of its symbol's last tick."""
     joined = valuation.join_market_data(_positions(spark, data_dir), latest_price(spark, data_dir))
@@ -72,7 +77,7 @@ def node_own_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each portfolio's direct holdings; missing if any of them has none."""
-    return node_own_metrics(spark, data_dir).select("node_id", "total_value")
+    return rollup.node_own_values(_nodes(spark, data_dir), market_value(spark, data_dir))
 
 
 def weighted_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +98,14 @@ def portfolio_rollup(spark: SparkSession, data_dir: str, window: int = DEFAULT_W
 
 def nest_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each tree, with its rolled-up figures, as one nested JSON document."""
-    paths = rollup.named_paths(_nodes(spark, data_dir, "name"))
-    nested = snapshot.nest_snapshots(paths, position_metrics(spark, data_dir))
-    return write_snapshots(nested, f"{output or scratch_folder(spark, 'snapshots')}/snapshots")
+    parts = pin(_snapshot_parts(spark, data_dir))
+    write_snapshot_parts(parts, f"{output or scratch_folder(spark, 'snapshots')}/snapshots")
+    return snapshot.join_parts(parts)
 
 
 def snapshot_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tree's JSON document in numbered parts of bounded size, for trees too large for one row."""
-    paths = rollup.named_paths(_nodes(spark, data_dir, "name"))
-    return snapshot.snapshot_parts(paths, position_metrics(spark, data_dir)).drop("total_value")
+    return _snapshot_parts(spark, data_dir).drop("total_value", "is_last")
 
 
 def risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +148,7 @@ def similar_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_rollup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roll-up restated for each month end, from only the ticks up to then."""
-    paths = hierarchy.node_paths(_nodes(spark, data_dir))
+    paths = hierarchy.near_paths(_nodes(spark, data_dir))
     return history.rollup_at_month_ends(paths, _positions(spark, data_dir), read_table(spark, data_dir, "ticks"))
 
 

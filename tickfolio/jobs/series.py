@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfolio.operators import bars, benchmark, drawdown, per_symbol, risk, rolling, signals, ticks
+from tickfolio.operators import backtest, bars, benchmark, drawdown, per_symbol, risk, rolling, signals, ticks
 from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.sources.tables import read_table
 
@@ -163,6 +163,11 @@ def ma_crossovers(spark: SparkSession, data_dir: str, window: int = DEFAULT_WIND
     return signals.ma_crossovers(_ticks(spark, data_dir), window)
 
 
+def ma_strategy_backtest(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """What holding each symbol only above its moving average would have earned, beside holding it throughout."""
+    return backtest.moving_average_backtest(_ticks(spark, data_dir), window)
+
+
 def return_outliers(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The ticks whose return exceeds three rolling deviations, with the return that followed."""
     return signals.return_outliers(_ticks(spark, data_dir), window)

@@ -148,6 +148,18 @@ MA_CROSSOVERS = f"""
     FROM (SELECT *, {mean("price")} AS ma FROM {SERIES})
     WHERE direction IS NOT NULL QUALIFY direction != lag(direction) OVER ({ORDER})"""
 
+MA_STRATEGY_BACKTEST = f"""
+    WITH sides AS (SELECT *, coalesce(price - {mean("price")} > 1e-6, false) AS held FROM {POSITIVE}),
+    earnings AS (SELECT *, lag(held) OVER ({ORDER}) AS was_held,
+                        was_held::INT * ln(price / lag(price) OVER ({ORDER})) AS earned FROM sides),
+    equities AS (SELECT *, exp(coalesce(sum(earned) OVER ({SO_FAR}), 0)) AS equity FROM earnings)
+    SELECT symbol, count(*) AS tick_count, count(*) FILTER (held AND was_held IS NOT TRUE) AS entry_count,
+           coalesce(sum(earned), 0) AS log_return,
+           ln(last(price ORDER BY ts, seq) / first(price ORDER BY ts, seq)) AS hold_log_return,
+           if(min(earned) < max(earned), avg(earned) / stddev_samp(earned), NULL) AS sharpe,
+           min(equity / peak - 1) AS max_drawdown
+    FROM (SELECT *, max(equity) OVER ({SO_FAR}) AS peak FROM equities) GROUP BY symbol"""
+
 RETURN_OUTLIERS = f"""
     SELECT seq, symbol, ts, price, ret, sharpe AS score, lead(ret) OVER ({ORDER}) AS next_ret
     FROM ({RETURN_RISK_METRICS}) QUALIFY abs(sharpe) > 3"""

@@ -1,26 +1,34 @@
-"""Risk classes: k-means over each symbol's volatility and drawdown."""
+"""Risk classes: k-means over each symbol's volatility and drawdown.
+
+MLlib's seeding depends on how the input is partitioned, so the same symbols could end in other classes from one
+run to the next. Here every draw is decided by a hash of the symbol, and every step is one aggregation over all
+symbols that serves several attempts at once.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickfolio.plans.scratch import pin_and_measure
 
-SEED_POINTS = 2_000
-_SEED_ATTEMPTS = 10
-_MAX_STEPS = 50
+_ATTEMPTS = 10
+# All attempts take this many steps. Only the best of them is then followed until it settles.
+_TRIAL_STEPS = 4
 # In standard deviations. Centres that move less than this have settled.
 _SETTLED = 2e-3
 
+Centres = list[tuple[float, float]]
+
 
-def risk_clusters(risk: DataFrame, classes: int = 5, seed_points: int = SEED_POINTS) -> DataFrame:
+def risk_clusters(risk: DataFrame, classes: int = 5) -> DataFrame:
     """Put each moving symbol of `symbol_risk` into a `cluster`, numbered from the least volatile.
 
-    Symbols are placed by log volatility and by drawdown, floored at -1, both standardised. Starting centres
-    come from at most `seed_points` points picked by hash, so unlike MLlib's they do not depend on how the
-    input is partitioned. They are then refined over all symbols, at one aggregation per step.
+    Symbols are placed by log volatility and by drawdown, floored at -1, both standardised. All classes are
+    used unless there are fewer distinct points.
     """
     points, scales = pin_and_measure(
         risk.where("volatility > 0 AND drawdown IS NOT NULL").selectExpr(
@@ -32,45 +40,69 @@ def risk_clusters(risk: DataFrame, classes: int = 5, seed_points: int = SEED_POI
     points = points.withColumns(
         {name: (F.col(name) - centre) / scale if scale else F.lit(0.0) for name, (centre, scale) in scales.items()}
     )
-    seeds = points.groupBy("x", "y").agg(F.min(F.xxhash64("symbol")).alias("lot")).orderBy("lot").limit(seed_points)
-    centres = _starting_centres(np.array([(row.x, row.y) for row in seeds.collect()]), classes)
+    attempts = _seeds(points, classes)
+    centres = _settle(points, attempts) if attempts else [(0.0, 0.0)]
+    return _assigned(points, [sorted(centres)]).select("symbol", "volatility", "drawdown", "cluster")
 
-    occupied = centres
-    for _ in range(_MAX_STEPS):
-        means = points.groupBy(_nearest(centres)).agg(F.avg("x"), F.avg("y")).collect()
-        if len(means) < len(centres):
-            break
-        occupied, centres = centres, np.array(sorted(means))[:, 1:].round(12)
-        if np.abs(centres - occupied).max() < _SETTLED:
-            break
-    return points.select("symbol", "volatility", "drawdown", _nearest(sorted(occupied.tolist())))
+
+def _assigned(points: DataFrame, attempts: Sequence[Centres]) -> DataFrame:
+    """Each point once for every `attempt`, with its nearest `cluster` there and the squared distance as `gap`."""
+    listed = ", ".join(f"{value:.17e}" for centres in attempts for centre in centres for value in centre)
+    width = 2 * len(attempts[0])
+    gaps = ", ".join(
+        f"pow(x - centres[attempt * {width} + {at}], 2) + pow(y - centres[attempt * {width} + {at + 1}], 2)"
+        for at in range(0, width, 2)
+    )
+    return (
+        points.selectExpr("*", f"explode(sequence(0, {len(attempts) - 1})) AS attempt", f"array({listed}) AS centres")
+        .selectExpr("*", f"array({gaps}) AS gaps")
+        .selectExpr("*", "array_min(gaps) AS gap", "int(array_position(gaps, array_min(gaps))) - 1 AS cluster")
+    )
 
 
-def _nearest(centres) -> Column:
-    distances = ", ".join(f"pow(x - {x:.17e}, 2) + pow(y - {y:.17e}, 2)" for x, y in centres)
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1 AS cluster")
+def _seeds(points: DataFrame, classes: int) -> list[Centres]:
+    """k-means++ (Arthur and Vassilvitskii, 2007): each further centre is drawn in proportion to `gap`.
 
+    Every point waits an exponential time at that rate, and the first to be done is the draw.
+    """
+    attempts: list[Centres] = []
+    runners = points.selectExpr("*", f"explode(sequence(0, {_ATTEMPTS - 1})) AS attempt", "1d AS gap")
+    for number in range(classes):
+        wait = -F.log(F.xxhash64("symbol", "attempt", F.lit(number)) / 2.0**64 + 0.5) / F.col("gap")
+        drawn = sorted(runners.where("gap > 0").groupBy("attempt").agg(F.min_by(F.struct("x", "y"), wait)).collect())
+        if not drawn:
+            break
+        attempts = [[*(attempts[attempt] if number else []), tuple(point)] for attempt, point in drawn]
+        runners = _assigned(points, attempts)
+    return attempts
 
-def _starting_centres(points: np.ndarray, classes: int) -> np.ndarray:
-    """The best of several k-means++ runs (Arthur and Vassilvitskii, 2007) over a few distinct points."""
-    if len(points) <= classes:
-        return points if len(points) else np.zeros((1, 2))
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+def _settle(points: DataFrame, attempts: list[Centres]) -> Centres:
+    """Lloyd's steps, until every class has members and no centre moves. Each lowers the cost, so they end."""
+    steps = 0
+    while True:
+        classes = (
+            _assigned(points, attempts)
+            .groupBy("attempt", "cluster")
+            .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.sum("gap").alias("cost"))
+            .collect()
+        )
+        outcomes = [[row for row in classes if row.attempt == number] for number in range(len(attempts))]
+        if (steps := steps + 1) >= _TRIAL_STEPS:
+            best = min(range(len(attempts)), key=lambda number: round(sum(row.cost for row in outcomes[number]), 6))
+            attempts, outcomes = [attempts[best]], [outcomes[best]]
+            shifts = [math.dist(attempts[0][row.cluster], (row.x, row.y)) for row in outcomes[0]]
+            if len(shifts) == len(attempts[0]) and max(shifts) < _SETTLED:
+                return attempts[0]
+        attempts = [_moved(points, centres, outcome) for centres, outcome in zip(attempts, outcomes)]
 
-    def attempt(random: np.random.Generator) -> np.ndarray:
-        centres = points[random.integers(len(points), size=1)]
-        while len(centres) < classes:
-            gaps = distances(centres).min(axis=1)
-            centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-        for _ in range(_MAX_STEPS):
-            labels = distances(centres).argmin(axis=1)
-            moved = np.array([points[labels == label].mean(axis=0) for label in range(classes)])
-            if np.array_equal(moved, centres) or len(np.unique(distances(moved).argmin(axis=1))) < classes:
-                break
-            centres = moved
-        return centres
 
-    attempts = (attempt(np.random.default_rng(seed)) for seed in range(_SEED_ATTEMPTS))
-    return min(attempts, key=lambda centres: distances(centres).min(axis=1).sum().round(9))
+def _moved(points: DataFrame, centres: Centres, classes: Sequence[Row]) -> Centres:
+    """Move the centres to their means. A class without members restarts at the point farthest from all centres."""
+    moved = [(round(row.x, 12), round(row.y, 12)) for row in sorted(classes)]
+    if len(moved) == len(centres):
+        return moved
+    kept = [centres[row.cluster] for row in sorted(classes)]
+    while len(kept) < len(centres):
+        kept.append(_assigned(points, [kept]).agg(F.max(F.struct("gap", "x", "y"))).first()[0][1:])
+    return kept

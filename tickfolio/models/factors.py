@@ -7,49 +7,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.models.vectors import unit_return_vectors
+from tickfolio.models.vectors import ReturnVectors, unit_return_vectors
 
-# Twenty years of trading days, for a matrix of 200 MB.
-MAX_DATES = 5_000
-
-_SCHEMA = "factor int, trade_date date, score double, explained_share double"
+# Directions followed beside the wanted ones. They keep close rivals from slowing the iteration down.
+_SPARE_DIRECTIONS = 24
+_RESIDUAL = 1e-10
+_SCHEMA = "factor int, place int, score double, explained_share double"
 
 
 def return_factors(ticks: DataFrame, factors: int = 3, min_days: int = 40) -> DataFrame:
     """Each leading factor's `score` per date, and the share of the symbols' variance that it explains.
 
-    Tasks add up the date-by-date product matrix of their own symbols. Only the sum of those, whose size does
-    not depend on the number of symbols, is collected and decomposed. A factor's largest score is positive.
+    A factor's largest score is positive. With fewer symbols or dates than factors there are no rows.
     """
     vectors = unit_return_vectors(ticks, min_days)
+    size, found = len(vectors.calendar), []
+    if min(vectors.count, size) >= factors:
+        shares, scores = _principal_components(vectors, factors)
+        scores = scores * np.sign(scores[np.arange(factors), np.abs(scores).argmax(axis=1)])[:, None]
+        numbers, places = np.indices(scores.shape).reshape(2, -1)
+        found = pa.table(
+            {"factor": numbers + 1, "place": places, "score": scores.ravel(), "explained_share": shares[numbers]}
+        )
+    rows = vectors.calendar.dated(ticks.sparkSession.createDataFrame(found, _SCHEMA))
+    return rows.select("factor", "trade_date", "score", "explained_share")
+
+
+def _principal_components(vectors: ReturnVectors, factors: int) -> tuple[np.ndarray, np.ndarray]:
+    """Subspace iteration with conjugate directions (Knyazev, 2001), until the leading ones stand still.
+
+    The covariance matrix of the dates is never formed. Each pass over the symbols multiplies it with a few
+    directions, so no task holds more than those few numbers for each date.
+    """
     size = len(vectors.calendar)
-    if vectors.count < factors or size < factors:
-        return ticks.sparkSession.createDataFrame([], _SCHEMA)
-    if size > MAX_DATES:
-        raise ValueError(f"returns span {size} dates; factors can be extracted over at most {MAX_DATES}")
+    width = min(factors + _SPARE_DIRECTIONS, size)
+    search = previous = np.random.default_rng(0).standard_normal((size, width))
+    while True:
+        basis = np.linalg.qr(search)[0]
+        image = _covariance_times(vectors, basis)
+        shares, rotation = np.linalg.eigh(basis.T @ image)
+        shares, rotation = shares[::-1][:width], rotation[:, ::-1][:, :width]
+        directions = basis @ rotation
+        residuals = image @ rotation - directions * shares
+        if np.linalg.norm(residuals[:, :factors], axis=0).max() < _RESIDUAL:
+            return shares[:factors], directions.T[:factors]
+        search, previous = np.hstack([directions, residuals, previous]), directions
+
 
+def _covariance_times(vectors: ReturnVectors, basis: np.ndarray) -> np.ndarray:
     def partial_products(batches):
-        total = np.zeros((size, size))
+        total = np.zeros(basis.shape)
         for batch in batches:
-            block = batch["vector"].flatten().to_numpy().reshape(-1, size)
-            total += block.T @ block
+            block = batch["vector"].flatten().to_numpy().reshape(-1, len(basis))
+            total += block.T @ (block @ basis)
         yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
 
-    cells = (
-        vectors.rows.select("vector")
-        .mapInArrow(partial_products, "cell long, product double")
-        .groupBy("cell")
-        .agg(F.sum("product").alias("product"))
-        .toArrow()
-        .sort_by("cell")
-    )
-    shares, directions = np.linalg.eigh(cells["product"].to_numpy().reshape(size, size) / vectors.count)
-    shares, scores = shares[::-1][:factors], directions.T[::-1][:factors]
-    scores = scores * np.sign(scores[np.arange(factors), np.abs(scores).argmax(axis=1)])[:, None]
-    result = {
-        "factor": np.repeat(np.arange(1, factors + 1), size),
-        "trade_date": pa.array(vectors.calendar.dates * factors).cast(pa.date32()),
-        "score": scores.ravel(),
-        "explained_share": np.repeat(shares, size),
-    }
-    return ticks.sparkSession.createDataFrame(pa.table(result), _SCHEMA)
+    parts = vectors.rows.select("vector").mapInArrow(partial_products, "cell long, product double")
+    cells = parts.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
+    return cells["product"].to_numpy().reshape(basis.shape) / vectors.count

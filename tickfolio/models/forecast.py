@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,8 @@ from tickfolio.plans.scratch import pin, pin_and_measure
 from tickfolio.plans.series import Series
 
 _MEMORY_BLOCKS = 12
-_MIN_TRAINING_BLOCKS = 50
+# Pulls all weights towards 0, which leaves the long average. It fades as training blocks add up.
+_RIDGE = 5.0
 
 
 def return_blocks(ticks: DataFrame, size: int = DEFAULT_WINDOW) -> DataFrame:
@@ -39,8 +39,9 @@ def return_blocks(ticks: DataFrame, size: int = DEFAULT_WINDOW) -> DataFrame:
 def volatility_forecast(ticks: DataFrame, size: int = DEFAULT_WINDOW, held_out_percent: int = 20) -> DataFrame:
     """`forecast` beside `actual` for each symbol's last blocks, from a model fitted on the earlier ones.
 
-    One regression, shared by all symbols, predicts log volatility from its own past over short, medium and
-    long horizons (after Corsi, 2009). A symbol that has stood still lately is forecast to repeat its last block.
+    One ridge regression, shared by all symbols, predicts how far log volatility departs from its long average,
+    from its own past over short, medium and long horizons (after Corsi, 2009). A symbol that has stood still
+    lately is forecast to repeat its last block.
     """
     blocks = pin(return_blocks(ticks, size))
     series = Series(blocks, order=("block_no",), lookback=_MEMORY_BLOCKS)
@@ -55,18 +56,18 @@ def volatility_forecast(ticks: DataFrame, size: int = DEFAULT_WINDOW, held_out_p
     described = series.rows().withColumns({name: finite_or_null(value) for name, value in features.items()})
     last_fitted = F.expr(f"max(block_no) - (max(block_no) * {held_out_percent}) div 100 AS last_fitted")
     fitted = F.expr(f"block_no <= last_fitted AND target + {' + '.join(features)} IS NOT NULL")
+    inputs = ["1d", *(f"({name} - long_actual)" for name in features if name != "long_actual")]
+    products = (F.expr(f"{a} * {b}") for a in inputs for b in (*inputs, "(target - long_actual)"))
     rows, figures = pin_and_measure(
         Lookup(blocks.groupBy("symbol").agg(last_fitted), "symbol")
         .join(series.own_rows(described))
-        .withColumn("target", finite_or_null(F.log("actual"))),
-        fitted=F.count_if(fitted),
+        .withColumn("target", finite_or_null(F.log("actual")))
+        .withColumn("fitted", fitted),
+        sums=F.array(*(F.coalesce(F.sum(F.when(F.col("fitted"), product)), F.lit(0.0)) for product in products)),
     )
 
-    predicted = F.col("long_actual")
-    if figures["fitted"] >= _MIN_TRAINING_BLOCKS:
-        examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.where(fitted))
-        model = LinearRegression(labelCol="target", solver="normal", regParam=1e-3).fit(examples)
-        terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-        predicted = sum(terms, F.lit(model.intercept))
+    sums = np.reshape(figures["sums"], (len(inputs), -1))
+    weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(inputs)), sums[:, -1])
+    predicted = sum((F.expr(name) * float(weight) for name, weight in zip(inputs, weights)), F.col("long_actual"))
     forecast = F.coalesce(finite_or_null(F.exp(predicted)), F.exp("last_actual"), F.lit(0.0))
     return rows.where("block_no > last_fitted").select("symbol", "block_no", "actual", forecast.alias("forecast"))

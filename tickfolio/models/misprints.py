@@ -58,13 +58,13 @@ def bad_tick_scores(ticks: DataFrame, corrections: DataFrame, held_out_percent:
     labels = Lookup(corrections.selectExpr("seq", "true AS corrected").distinct(), "seq")
     days = Calendar(labels.join(tick_features(ticks)).fillna(False))
     held_out = len(days) * held_out_percent // 100
-    scored = F.col("trade_date") >= F.lit(days.dates[-held_out]).cast("date") if held_out else F.lit(False)
+    placed, scored = days.dates.join(days.rows), F.col("place") >= len(days) - held_out
 
     record = F.count("*").alias("seen"), F.count_if("corrected").alias("hits")
-    by_venue = days.rows.where(~scored).groupBy("venue_key").agg(*record)
+    by_venue = placed.where(~scored).groupBy("venue_key").agg(*record)
     venues = Lookup(by_venue, "venue_key", seen=F.sum("seen"), hits=F.sum("hits"))
     rate = venues.figures["hits"] / venues.figures["seen"] if venues.figures["seen"] else 0.0
-    rows = venues.join(days.rows)
+    rows = venues.join(placed)
     if 0 < rate < 1:
         score = _fitted_score(rows.where(~scored), rate)
     else:

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from tickfolio.models.vectors import ReturnVectors, unit_return_vectors
 from tickfolio.plans.scratch import pin
 from tickfolio.plans.series import Series
+from tickfolio.plans.sizes import scattered
 
 _SIGNATURE_BITS = 40
+_SKETCH_ROWS = 256
+_MIN_BLOCKS = 2
 
 
 def correlated_symbols(ticks: DataFrame, neighbours: int = 5, min_days: int = 40, block_size: int = 2_000) -> DataFrame:
@@ -27,19 +30,17 @@ def nearest_neighbours(vectors: ReturnVectors, neighbours: int, block_size: int)
     The symbols are lined up several times, each time by the sides of different hyperplanes on which they
     fall (Charikar, 2002), so that similar ones stand close. Every line-up is cut into blocks of at most
     `block_size`, and one matrix product per block yields its best few. Blocks are cut by rank and so stay
-    even when many symbols are alike. If all symbols fit into one block, the choice is exact.
+    even when many symbols are alike.
     """
     if block_size < 2 * (neighbours + 1):
         raise ValueError(f"blocks of {block_size} are too small to find {neighbours} neighbours")
-    blocks = math.ceil(vectors.count / block_size)
-    if blocks <= 1:
-        placed = vectors.rows.selectExpr("*", "0 AS line_up", "0 AS block")
-    else:
-        signed = _signed(vectors.rows, line_ups=math.ceil(3 * math.log2(blocks)) + 1)
-        line_ups = Series(signed, order=("signature", "symbol"), keys=("line_up",))
-        ranks = line_ups.own_rows(line_ups.numbered_rows())
-        block = F.expr(f"((row_no - 1) * {blocks}) div {vectors.count} AS block")
-        placed = ranks.select("symbol", "line_up", block).join(vectors.rows, "symbol")
+    # A block must be large enough to give each member all its neighbours.
+    blocks = max(1, math.ceil(vectors.count / block_size), min(_MIN_BLOCKS, vectors.count // (neighbours + 1)))
+    signed = _signed(vectors, line_ups=math.ceil(3 * math.log2(blocks)) + 4)
+    line_ups = Series(signed, order=("signature", "symbol"), keys=("line_up",), longest=vectors.count)
+    ranks = line_ups.own_rows(line_ups.numbered_rows())
+    block = F.expr(f"((row_no - 1) * {blocks}) div {max(vectors.count, 1)} AS block")
+    placed = ranks.select("symbol", "line_up", block).join(vectors.rows, "symbol")
 
     def best_in_block(block):
         symbols, matrix = block["symbol"].to_numpy(), np.stack(block["vector"].to_numpy())
@@ -53,7 +54,8 @@ def nearest_neighbours(vectors: ReturnVectors, neighbours: int, block_size: int)
 
     closest_first = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "neighbour")
     return (
-        placed.groupBy("line_up", "block")
+        scattered(placed, "line_up", "block")
+        .groupBy("line_up", "block")
         .applyInPandas(best_in_block, "symbol string, neighbour string, correlation double")
         .groupBy("symbol", "neighbour")
         .agg(F.max("correlation").alias("correlation"))
@@ -62,15 +64,26 @@ def nearest_neighbours(vectors: ReturnVectors, neighbours: int, block_size: int)
     )
 
 
-def _signed(vectors: DataFrame, line_ups: int) -> DataFrame:
-    """Each symbol's `signature` in each `line_up`.
+def _sketch(vectors: ReturnVectors) -> np.ndarray:
+    """All vectors added up under random signs into a few rows, which vary in the directions that they do.
 
-    Every hyperplane lies midway between two of the symbols, so it cuts where the data varies.
+    The sums are of whole numbers, so they do not depend on the order of the rows.
     """
-    anchors = vectors.orderBy(F.xxhash64("symbol")).limit(2 * line_ups * _SIGNATURE_BITS).select("vector").collect()
-    anchors = np.array([row.vector for row in anchors])
-    ends = np.random.default_rng(0).integers(len(anchors), size=(2, line_ups * _SIGNATURE_BITS))
-    normals = (anchors[ends[0]] - anchors[ends[1]]).T
+    cells = (
+        vectors.rows.selectExpr("xxhash64(symbol) AS lot", "posexplode(vector) AS (place, value)")
+        .groupBy(F.expr(f"pmod(lot, {_SKETCH_ROWS}) AS row"), "place")
+        .agg(F.expr("sum(try_cast(signum(lot) * value * 1e9d AS long)) AS total"))
+        .toArrow()
+    )
+    sketch = np.zeros((_SKETCH_ROWS, len(vectors.calendar)))
+    sketch[cells["row"].to_numpy(), cells["place"].to_numpy()] = cells["total"].fill_null(0).to_numpy()
+    return sketch
+
+
+def _signed(vectors: ReturnVectors, line_ups: int) -> DataFrame:
+    """Each symbol's `signature` in each `line_up`. The hyperplanes are drawn from a sketch of all the vectors."""
+    mixing = np.random.default_rng(0).standard_normal((_SKETCH_ROWS, line_ups * _SIGNATURE_BITS))
+    normals = _sketch(vectors).T @ mixing
     bit_values = 1 << np.arange(_SIGNATURE_BITS)
 
     def signatures(batch):
@@ -78,4 +91,4 @@ def _signed(vectors: DataFrame, line_ups: int) -> DataFrame:
         return pd.Series(list(sides @ bit_values))
 
     signed = F.posexplode(F.pandas_udf(signatures, "array<long>")("vector")).alias("line_up", "signature")
-    return pin(vectors.select("symbol", signed))
+    return pin(vectors.rows.select("symbol", signed))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfolio.models.vectors import return_series
+from tickfolio.operators.feeds import concat_tables
+from tickfolio.operators.ticks import priced_ticks
+from tickfolio.plans.scratch import pin
 
 _ITERATIONS = 40
 # Imagined days of staying and of switching, added to the observed ones, that keep regimes from flickering.
@@ -56,17 +59,19 @@ def _turbulence(series: pd.Series) -> pd.Series:
 def volatility_regimes(ticks: DataFrame, min_days: int = 20) -> DataFrame:
     """Each symbol's history as alternating 'calm' and 'turbulent' periods, with their dates and volatility.
 
-    Every symbol with `min_days` daily returns gets its own model, and one for which a second state explains
-    nothing is a single calm period. `volatility` is a period's root mean square return, and `confidence` the
-    mean probability that the model gives to its regime.
+    Every symbol with a priced tick has at least one period. One with `min_days` daily returns gets its own
+    model, and is a single calm period if a second state explains nothing. A shorter history is a single calm
+    period that is not `fitted`. `day_count` counts a period's daily returns, `volatility` is their root mean
+    square, and `confidence` the mean probability that the model gives to its regime.
     """
     in_time = Window.partitionBy("symbol").orderBy("dates")
     switches = F.col("regime") != F.lag("regime").over(in_time)
-    return (
-        return_series(ticks, min_days)
+    periods = pin(
+        return_series(ticks, min_days=1)
         .withColumn("turbulence", F.pandas_udf(_turbulence, "array<double>")("returns"))
-        .selectExpr("symbol", "inline(arrays_zip(dates, returns, turbulence))")
-        .withColumn("regime", F.expr("if(turbulence > 0.5, 'turbulent', 'calm')"))
+        .withColumn("fitted", F.size("returns") >= min_days)
+        .selectExpr("symbol", "fitted", "inline(arrays_zip(dates, returns, turbulence))")
+        .withColumn("regime", F.expr("if(fitted AND turbulence > 0.5, 'turbulent', 'calm')"))
         .withColumn("switches", switches)
         .withColumn("period_no", F.count_if("switches").over(in_time) + 1)
         .groupBy("symbol", "period_no", "regime")
@@ -75,6 +80,15 @@ def volatility_regimes(ticks: DataFrame, min_days: int = 20) -> DataFrame:
             F.max("dates").alias("last_date"),
             F.count("*").alias("day_count"),
             F.expr("sqrt(avg(returns * returns)) AS volatility"),
-            F.expr("avg(least(greatest(turbulence, 1 - turbulence), 1)) AS confidence"),
+            F.expr("avg(least(greatest(turbulence, 1 - turbulence), 1)) FILTER (WHERE fitted) AS confidence"),
+            F.bool_and("fitted").alias("fitted"),
         )
     )
+    without_returns = (
+        priced_ticks(ticks)
+        .groupBy("symbol")
+        .agg(F.min("ts").cast("date").alias("first_date"), F.max("ts").cast("date").alias("last_date"))
+        .join(periods, "symbol", "left_anti")
+        .selectExpr("*", "1L AS period_no", "'calm' AS regime", "0L AS day_count", "false AS fitted")
+    )
+    return concat_tables(periods, without_returns)

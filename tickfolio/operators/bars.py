@@ -13,7 +13,6 @@ from tickfolio.functions.returns import relative_change
 from tickfolio.functions.times import trade_date
 from tickfolio.operators.rolling import PRICE_METRICS, with_return, with_statistics
 from tickfolio.operators.ticks import positive_ticks, priced_ticks
-from tickfolio.plans.calendar import MAX_DATES
 from tickfolio.plans.moments import check_window
 from tickfolio.plans.series import Series
 
@@ -66,7 +65,7 @@ def daily_closes(ticks: DataFrame) -> DataFrame:
 
 def daily_rolling_metrics(ticks: DataFrame, window: int = 5) -> DataFrame:
     """The rolling metrics of daily closes, on which busy and quiet symbols can be compared."""
-    series = Series(daily_closes(ticks).withColumnRenamed("close", "price"), ["trade_date"], longest=MAX_DATES)
+    series = Series(daily_closes(ticks).withColumnRenamed("close", "price"), ["trade_date"], longest=0)
     rows = with_statistics(with_return(series.rows(), series), series, check_window(window), PRICE_METRICS)
     return series.own_rows(rows).withColumnRenamed("price", "close")
 

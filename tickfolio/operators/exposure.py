@@ -5,10 +5,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import from_cents, sum_cents, to_cents
+from tickfolio.functions.money import Ledger, largest
+from tickfolio.functions.numbers import finite_or_null
 from tickfolio.operators.hierarchy import with_root
 from tickfolio.operators.valuation import join_market_data
 from tickfolio.plans.lookup import Lookup
@@ -16,35 +17,31 @@ from tickfolio.plans.scratch import pin
 from tickfolio.plans.series import Series
 
 
-def _total(cents: str) -> Column:
-    return from_cents(F.expr(f"coalesce({cents}, 0)"))
-
-
-def _with_cents(priced: DataFrame) -> DataFrame:
-    return priced.withColumn("cents", to_cents("last_price * quantity"))
+def _with_worth(priced: DataFrame) -> DataFrame:
+    return priced.withColumn("worth", finite_or_null(F.expr("last_price * quantity")))
 
 
 def root_positions(roots: DataFrame, positions: DataFrame, prices: DataFrame) -> DataFrame:
-    """The positions of rooted nodes, with `root_id` and their market value in `cents`."""
-    return _with_cents(join_market_data(with_root(positions, roots), prices.select("symbol", "last_price")))
+    """The positions of rooted nodes, with `root_id` and their `worth`: the market value, not yet rounded."""
+    return _with_worth(join_market_data(with_root(positions, roots), prices.select("symbol", "last_price")))
 
 
 def lookthrough_exposure(roots: DataFrame, positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Each top-level portfolio's valued holdings netted by symbol over its whole tree, ranked by gross value."""
+    valued = root_positions(roots, positions, prices).where("worth IS NOT NULL")
+    ledger = Ledger(largest(valued, "worth"))
     held = pin(
-        root_positions(roots, positions, prices)
-        .groupBy("root_id", "symbol")
-        .agg(
-            F.count("cents").alias("position_count"),
-            sum_cents("cents").alias("net"),
-            sum_cents("abs(cents)").alias("gross"),
+        valued.groupBy("root_id", "symbol").agg(
+            F.count("*").alias("position_count"),
+            ledger.amount(ledger.sum("worth")).alias("net_value"),
+            ledger.sum("abs(worth)").alias("gross"),
         )
-        .where("position_count > 0")
-    )
-    totals = held.groupBy("root_id").agg(_total("sum(gross)").alias("book"), F.count("*").alias("symbols"))
+    ).withColumn("gross_value", ledger.amount("gross"))
+    book = ledger.amount(ledger.add("gross")).alias("book")
+    totals = held.groupBy("root_id").agg(book, F.count("*").alias("symbols"))
     books = Lookup(totals, "root_id", longest=F.max("symbols"))
     ranking = Series(
-        held.selectExpr("*", "-gross AS largest_first"),
+        held.selectExpr("*", "-gross_value AS largest_first"),
         order=("largest_first", "symbol"),
         keys=("root_id",),
         longest=books.figures["longest"] or 0,
@@ -53,9 +50,9 @@ def lookthrough_exposure(roots: DataFrame, positions: DataFrame, prices: DataFra
         "root_id",
         "symbol",
         "position_count",
-        from_cents("net").alias("net_value"),
-        from_cents("gross").alias("gross_value"),
-        F.try_divide(from_cents("gross"), "book").alias("gross_share"),
+        "net_value",
+        "gross_value",
+        F.try_divide("gross_value", "book").alias("gross_share"),
         F.col("row_no").alias("place"),
     )
 
@@ -63,15 +60,15 @@ def lookthrough_exposure(roots: DataFrame, positions: DataFrame, prices: DataFra
 def symbol_exposure(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Long, short and net value held in each symbol, and by how many days its price lags the feed."""
     market = Lookup(prices, "symbol", today=F.expr("cast(cast(max(last_ts) AS date) AS string)"))
+    valued = _with_worth(market.join(positions, "inner")).where("worth IS NOT NULL")
+    ledger = Ledger(largest(valued, "worth"))
     return (
-        _with_cents(market.join(positions, "inner"))
-        .where("cents IS NOT NULL")
-        .groupBy("symbol")
+        valued.groupBy("symbol")
         .agg(
             F.count_distinct("node_id").alias("node_count"),
-            from_cents(sum_cents("greatest(cents, 0)")).alias("long_value"),
-            from_cents(sum_cents("least(cents, 0)")).alias("short_value"),
-            from_cents(sum_cents("cents")).alias("net_value"),
+            ledger.amount(ledger.sum("greatest(worth, 0)")).alias("long_value"),
+            ledger.amount(ledger.sum("least(worth, 0)")).alias("short_value"),
+            ledger.amount(ledger.sum("worth")).alias("net_value"),
             F.max("last_ts").alias("last_ts"),
         )
         .withColumn("stale_days", F.datediff(F.lit(market.figures["today"]).cast("date"), F.to_date("last_ts")))
@@ -83,16 +80,13 @@ def owner_gains(roots: DataFrame, positions: DataFrame, prices: DataFrame) -> Da
 
     Only positions with both a value and a cost are compared; the others are counted as skipped.
     """
-    books = (
-        root_positions(roots, positions, prices)
-        .withColumn("cost", to_cents("price * quantity"))
-        .groupBy("root_id")
-        .agg(
-            F.count("*").alias("held"),
-            F.expr("count(cents, cost) AS compared"),
-            sum_cents("if(cost IS NULL, NULL, cents)").alias("worth"),
-            sum_cents("if(cents IS NULL, NULL, cost)").alias("paid"),
-        )
+    costed = root_positions(roots, positions, prices).withColumn("cost", finite_or_null(F.expr("price * quantity")))
+    ledger = Ledger(largest(costed, "worth", "cost"))
+    books = costed.groupBy("root_id").agg(
+        F.count("*").alias("held"),
+        F.expr("count(worth, cost) AS compared"),
+        ledger.sum("nvl2(cost, worth, NULL)").alias("worth"),
+        ledger.sum("nvl2(worth, cost, NULL)").alias("paid"),
     )
     return (
         roots.where("depth = 0")
@@ -102,8 +96,8 @@ def owner_gains(roots: DataFrame, positions: DataFrame, prices: DataFrame) -> Da
             F.count("*").alias("root_count"),
             F.expr("coalesce(sum(compared), 0) AS compared_count"),
             F.expr("coalesce(sum(held - compared), 0) AS skipped_count"),
-            _total("sum(worth)").alias("market_value"),
-            _total("sum(paid)").alias("cost_value"),
-            _total("sum(worth) - sum(paid)").alias("gain"),
+            ledger.amount(ledger.add("worth")).alias("market_value"),
+            ledger.amount(ledger.add("paid")).alias("cost_value"),
+            ledger.amount(ledger.minus(ledger.add("worth"), ledger.add("paid"))).alias("gain"),
         )
     )

@@ -7,6 +7,8 @@ depth limit, and cycles and missing parents neither hang nor fail a job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +16,23 @@ from tickfolio.plans.lookup import Lookup
 
 # Against a broadcast table, further jumps within one pass cost no shuffle.
 _JUMPS_PER_BROADCAST = 3
+#: How many ancestors `near_paths` lists for a node.
+NEAR_ANCESTORS = 32
+_WHOLE_PATH = 2**31 - 1
 
 _CLIMBING = "_climb.above IS NOT NULL AND NOT _climb.orphaned"
 
 
-def _climb(nodes: DataFrame, with_path: bool) -> DataFrame:
+def _climb(nodes: DataFrame, path_length: int = 0) -> DataFrame:
     """Add `_climb`, which tells how far each node's chain of parents leads.
 
     `top` is the highest node reached, `depth` the number of links up to it and `above` its parent: NULL if
-    `top` is a root, a missing node if `orphaned`, and otherwise a node in or under a cycle.
+    `top` is a root, a missing node if `orphaned`, and otherwise a node in or under a cycle. Given a
+    `path_length`, `path` lists up to that many nodes of the chain, starting with the node itself.
     """
-    start, extend = (", 'path', array(node_id)", ", 'path', _climb.path || _up.path") if with_path else ("", "")
+    start, extend = "", ""
+    if path_length:
+        start, extend = ", 'path', array(node_id)", f", 'path', slice(_climb.path || _up.path, 1, {path_length})"
     jump = F.expr(
         "named_struct('top', _up.top, 'above', _up.above, 'depth', _climb.depth + _up.depth + 1,"
         f" 'orphaned', _up.orphaned{extend})"
@@ -51,27 +59,47 @@ def _climb(nodes: DataFrame, with_path: bool) -> DataFrame:
         # A chain that ends has a part of every shorter length. If none fills the reach, the rest never end.
         if not known.figures["climbing"] or (known.figures["longest"] or 0) < reach - 1:
             return state.select("_node.*", "_climb")
-        jumps = _JUMPS_PER_BROADCAST if known.is_small else 1
-        moving = state.where(_CLIMBING)
+        # Finished nodes go around a shuffle. Around a broadcast, that union would only double the partitions.
+        jumps, moving = (_JUMPS_PER_BROADCAST, state) if known.is_small else (1, state.where(_CLIMBING))
         for _ in range(jumps):
             joined = known.join(moving.selectExpr("*", "_climb.above AS _next"))
             moving = joined.select("_node", climbed.alias("_climb"))
-        state = state.where(f"NOT ({_CLIMBING})").unionByName(moving)
+        state = moving if known.is_small else state.where(f"NOT ({_CLIMBING})").unionByName(moving)
         reach *= jumps + 1
 
 
 def node_roots(nodes: DataFrame) -> DataFrame:
     """The nodes that reach a root, with `root_id` and `depth`."""
-    rooted = _climb(nodes, with_path=False).where("_climb.above IS NULL")
+    rooted = _climb(nodes).where("_climb.above IS NULL")
     return rooted.selectExpr("*", "_climb.top AS root_id", "_climb.depth").drop("_climb")
 
 
-def node_paths(nodes: DataFrame) -> DataFrame:
-    """The nodes that reach a root, with `path`: the ids from the node itself up to that root."""
-    rooted = _climb(nodes, with_path=True).where("_climb.above IS NULL")
+def node_paths(nodes: DataFrame, length: int = _WHOLE_PATH) -> DataFrame:
+    """The nodes that reach a root, with `path`: the ids from the node itself up to that root, or the first `length`."""
+    rooted = _climb(nodes, length).where("_climb.above IS NULL")
     return rooted.selectExpr("*", "_climb.path").drop("_climb")
 
 
+def near_paths(nodes: DataFrame) -> DataFrame:
+    """`node_paths` with only the nearest ancestors, so that the table's size does not depend on the depth."""
+    return node_paths(nodes, 1 + NEAR_ANCESTORS)
+
+
+def longer_strides(paths: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Tables of paths that take ever longer steps, for as long as some tree is deep enough to have such a step.
+
+    With n `NEAR_ANCESTORS`, the first lists every n-th ancestor, the next every n*n-th, and so on. Like the digits
+    of a number, one of the first n entries of each path, `paths` included, leads to any ancestor in exactly one
+    way. The columns `by` tell apart forests that reuse node ids.
+    """
+    goes_on = F.size("path") > NEAR_ANCESTORS
+    while not paths.where(goes_on).isEmpty():
+        far_parent = F.struct(*by, F.col("path")[NEAR_ANCESTORS].alias("node_id"))
+        steps = paths.select(F.struct(*by, "node_id").alias("node_id"), F.when(goes_on, far_parent).alias("parent_id"))
+        paths = near_paths(steps).selectExpr("node_id.*", "path.node_id AS path")
+        yield paths
+
+
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add `root_id` from `node_roots` to rows that have a `node_id`, dropping those that reach no root."""
     return Lookup(roots.select("node_id", "root_id"), "node_id").join(rows, "inner")
@@ -109,7 +137,7 @@ def hierarchy_audit(nodes: DataFrame, positions: DataFrame) -> DataFrame:
     A node is 'rooted', 'orphaned' (under a missing parent), 'in_cycle', 'under_cycle', or 'unknown' if
     only positions name it.
     """
-    climbed = _climb(nodes.select("node_id", "parent_id"), with_path=False)
+    climbed = _climb(nodes.select("node_id", "parent_id"))
     endless = climbed.where(_CLIMBING).selectExpr("node_id", "_climb.above AS target")
     status = """CASE WHEN _climb IS NULL THEN 'unknown' WHEN _climb.above IS NULL THEN 'rooted'
                      WHEN _climb.orphaned THEN 'orphaned' WHEN looped THEN 'in_cycle' ELSE 'under_cycle' END"""

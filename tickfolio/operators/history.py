@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import from_cents, market_value, sum_cents, to_cents
-from tickfolio.functions.numbers import strict_sum
+from tickfolio.functions.money import Ledger, largest, market_value
+from tickfolio.functions.numbers import finite_or_null
 from tickfolio.functions.returns import relative_change
 from tickfolio.operators.bars import daily_closes, daily_returns
 from tickfolio.operators.exposure import root_positions
@@ -26,7 +26,7 @@ from tickfolio.plans.sizes import clustered
 def rollup_at_month_ends(
     nodes: DataFrame, positions: DataFrame, ticks: DataFrame, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The roll-up of `node_paths` at every `month_end`, from only the ticks dated up to then.
+    """The roll-up of `near_paths` at every `month_end`, from only the ticks dated up to then.
 
     The ticks are read once for all months, and a silent symbol keeps its earlier figures.
     """
@@ -39,12 +39,12 @@ def rollup_at_month_ends(
     )
     valued = (
         join_market_data(positions.select("position_id", "node_id", "symbol", "quantity"), months.vectors("risk"))
-        .select("*", F.posexplode(months.array()).alias("place", "month_end"))
-        .selectExpr("month_end", "node_id", "quantity", "risk[place] AS risk")
-        .select("month_end", "node_id", market_value("risk.last_price", "quantity").alias("value"), "risk.*")
+        .select("*", months.places())
+        .selectExpr("place", "node_id", "quantity", "risk[place] AS risk")
+        .select("place", "node_id", market_value("risk.last_price", "quantity").alias("value"), "risk.*")
     )
-    monthly_nodes = nodes.select("node_id", "path", F.explode(months.array()).alias("month_end"))
-    return roll_up(monthly_nodes, valued, by=["month_end"]).select("node_id", "month_end", *NODE_METRICS)
+    rolled = roll_up(nodes.select("node_id", "path", months.places()), valued, by=["place"])
+    return months.dated(rolled).select("node_id", "month_end", *NODE_METRICS)
 
 
 def _with_vectors(held: DataFrame, member: str, vectors: DataFrame) -> DataFrame:
@@ -65,6 +65,7 @@ def value_history(roots: DataFrame, positions: DataFrame, ticks: DataFrame) -> D
     value; `valued_total` adds those that have one.
     """
     days = Calendar(daily_closes(ticks))
+    ledger = Ledger(largest(positions, "quantity") * largest(days.rows, "close"))
     held = with_root(positions.select("position_id", "node_id", "symbol", "quantity"), roots)
     marked = _with_vectors(held, "position_id", days.vectors("close")).selectExpr(
         "root_id", "quantity", f"posexplode(coalesce(close, array_repeat(NULL, {len(days)}))) AS (place, mark)"
@@ -72,22 +73,17 @@ def value_history(roots: DataFrame, positions: DataFrame, ticks: DataFrame) -> D
     nothing_held = roots.where("depth = 0").selectExpr(
         "root_id", "0d AS quantity", f"posexplode(array_repeat(0d, {len(days)})) AS (place, mark)"
     )
-    return (
+    totals = (
         marked.unionByName(nothing_held)
-        .withColumn("cents", to_cents("mark * quantity"))
+        .withColumn("worth", finite_or_null(F.expr("mark * quantity")))
         .groupBy("root_id", "place")
         .agg(
-            from_cents(sum_cents("cents")).alias("valued_total"),
-            F.expr("count_if(cents IS NULL) AS unvalued_count"),
-        )
-        .select(
-            "root_id",
-            F.get(days.array(), "place").alias("trade_date"),
-            F.expr("if(unvalued_count = 0, valued_total, NULL) AS total_value"),
-            "valued_total",
-            "unvalued_count",
+            ledger.amount(ledger.sum("worth")).alias("valued_total"),
+            F.expr("count_if(worth IS NULL) AS unvalued_count"),
         )
     )
+    total_value = "if(unvalued_count = 0, valued_total, NULL) AS total_value"
+    return days.dated(totals).selectExpr("root_id", "trade_date", total_value, "valued_total", "unvalued_count")
 
 
 def value_series_risk(history: DataFrame) -> DataFrame:
@@ -130,13 +126,11 @@ def historical_value_at_risk(
         raise ValueError(f"tail_percent must be above 0 and at most 100, not {tail_percent}")
     days = Calendar(daily_returns(ticks).drop("previous_date"))
     tail = max(1, math.ceil(len(days) * tail_percent / 100))
-    held = pin(
-        root_positions(roots, positions, latest_prices(ticks))
-        .groupBy("root_id", "symbol")
-        .agg(sum_cents("cents", strict=True).alias("cents"))
-    )
-    totals = held.groupBy("root_id").agg(from_cents(strict_sum("cents")).alias("total_value"))
-    exposures = held.select("root_id", "symbol", from_cents("cents").alias("value"))
+    valued = root_positions(roots, positions, latest_prices(ticks))
+    ledger = Ledger(largest(valued, "worth"))
+    held = pin(valued.groupBy("root_id", "symbol").agg(ledger.sum("worth", strict=True).alias("total")))
+    totals = held.groupBy("root_id").agg(ledger.amount(ledger.add("total", strict=True)).alias("total_value"))
+    exposures = held.select("root_id", "symbol", ledger.amount("total").alias("value"))
     worst_days = (
         _with_vectors(exposures, "symbol", days.vectors("ret", gap=0.0))
         .selectExpr("root_id", "value", f"posexplode(coalesce(ret, array_repeat(0d, {len(days)}))) AS (place, move)")

@@ -5,9 +5,9 @@ sub-portfolios. A group whose net value is not above zero adds no risk, though i
 a node whose total is not above zero has no volatility at all. One position without a value leaves every
 portfolio above it without a total.
 
-These rules are recursive, but they need no pass per level. Totals are plain sums over each node's `path`,
+These rules are recursive, but they need no pass per level. Totals are plain sums over each node's ancestors,
 and they decide which *gates* are open. A position's risk then reaches an ancestor exactly when every gate
-on the way up is open.
+on the way up is open. Both travel a bounded number of steps at a time, in strides that grow geometrically.
 
 Throughout, `nodes` has `node_id` and `path`, and `positions` has `node_id` and the columns of
 `position_metrics`. The columns `by`, in both, tell apart forests that reuse node ids.
@@ -17,48 +17,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of
-from tickfolio.functions.money import from_cents, sum_cents, to_cents
+from tickfolio.functions.money import Ledger, largest
 from tickfolio.functions.numbers import finite_or_null, strict_sum
-from tickfolio.operators.hierarchy import node_paths
+from tickfolio.operators.hierarchy import NEAR_ANCESTORS, longer_strides, near_paths
 from tickfolio.operators.valuation import position_metrics
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import pin
+from tickfolio.plans.scratch import pin_and_measure
 
 #: The name of a portfolio that has none.
 DEFAULT_NAME = "Portfolio"
 NODE_METRICS = ["total_value", "aggregate_volatility", "max_drawdown"]
 
 
-def _with_own_totals(nodes: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the count, cents, value-weighted risk and worst drawdown of each node's own positions."""
-    totals = (
-        positions.withColumns({"cents": to_cents("value"), "risk": F.expr("value * volatility")})
-        .groupBy(*by, "node_id")
-        .agg(
-            F.count("*").alias("own_count"),
-            sum_cents("cents", strict=True).alias("own_cents"),
-            strict_sum("risk").alias("own_risk"),
-            F.min("drawdown").alias("own_drawdown"),
-        )
+def _with_own(nodes: DataFrame, positions: DataFrame, ledger: Ledger, by: Sequence[str], **more: Column) -> DataFrame:
+    """Add the count and exact total of each node's own positions, and `more` aggregates of them."""
+    totals = positions.groupBy(*by, "node_id").agg(
+        F.count("*").alias("own_count"),
+        ledger.sum("value", strict=True).alias("own_total"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
-    return nodes.join(totals, [*by, "node_id"], "left").withColumns(
-        {
-            "own_cents": F.expr("if(own_count > 0, own_cents, 0)"),
-            "own_risk": F.expr("if(own_count > 0, own_risk, 0d)"),
-            "own_drawdown": F.expr("least(own_drawdown, 0d)"),
-            "own_count": F.expr("coalesce(own_count, 0)"),
-        }
+    own_total = F.when(F.col("own_count") > 0, F.col("own_total")).otherwise(ledger.zero())
+    joined = nodes.join(totals, [*by, "node_id"], "left")
+    return joined.withColumns({"own_total": own_total, "own_count": F.expr("coalesce(own_count, 0)")})
+
+
+def _with_own_risk(nodes: DataFrame, positions: DataFrame, ledger: Ledger, by: Sequence[str] = ()) -> DataFrame:
+    """`_with_own`, with the positions' value-weighted risk, their worst drawdown and the largest of their values."""
+    risk, largest_value = strict_sum(F.expr("value * volatility")), F.max(F.abs("value"))
+    own = _with_own(nodes, positions, ledger, by, own_risk=risk, own_drawdown=F.min("drawdown"), own_max=largest_value)
+    return own.withColumns(
+        {"own_risk": F.expr("if(own_count > 0, own_risk, 0d)"), "own_drawdown": F.expr("least(own_drawdown, 0d)")}
     )
 
 
+def node_own_values(nodes: DataFrame, positions: DataFrame) -> DataFrame:
+    """The `total_value` of each node's direct holdings, which need only a `value`."""
+    ledger = Ledger(largest(positions, "value"))
+    own = _with_own(nodes.select("node_id"), positions, ledger, ())
+    return own.select("node_id", ledger.amount("own_total").alias("total_value"))
+
+
 def node_own_metrics(nodes: DataFrame, positions: DataFrame) -> DataFrame:
     """Total value, value-weighted volatility and worst drawdown of each node's direct holdings."""
-    own = _with_own_totals(nodes.select("node_id"), positions).withColumn("total_value", from_cents("own_cents"))
-    return own.selectExpr(
+    ledger = Ledger(largest(positions, "value"))
+    own = _with_own_risk(nodes.select("node_id"), positions, ledger)
+    return own.withColumn("total_value", ledger.amount("own_total")).selectExpr(
         "node_id",
         "own_count AS position_count",
         "total_value",
@@ -67,74 +74,131 @@ def node_own_metrics(nodes: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def _gated_links(own: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per node and ancestor, with the ancestor's totals and whether the node's risk is `counted`."""
-    links = own.select(
-        *by,
-        "node_id",
-        "own_cents",
-        "own_risk",
-        "own_drawdown",
-        F.expr("array_size(path) - 1 AS depth"),
-        F.posexplode("path").alias("dist", "ancestor_id"),
-    )
-    totals = links.groupBy(*by, "ancestor_id").agg(
-        from_cents(strict_sum("own_cents")).alias("total_value"),
-        F.expr("sum(own_cents) FILTER (WHERE dist > 0) > 0 AS long_below"),
-        F.min("own_drawdown").alias("max_drawdown"),
-    )
-    gate = F.expr("coalesce(total_value > 0 AND if(dist = 0, own_cents > 0, long_below), false)")
-    upwards = Window.partitionBy(*by, "node_id").orderBy("dist")
-    with_totals = Lookup(totals, *by, "ancestor_id").join(links, "inner")
-    return with_totals.withColumn("counted", F.bool_and(gate).over(upwards))
+class _Forest:
+    """Nodes with the totals of their `own` positions, computed once, and the `strides` that lead up from them."""
+
+    def __init__(self, nodes: DataFrame, positions: DataFrame, by: Sequence[str] = ()):
+        self.by, self.key = list(by), [*by, "node_id"]
+        # The first pass assumes ordinary amounts and measures them. It is repeated if they need more limbs.
+        self.ledger, needed = None, Ledger(0)
+        while self.ledger is None or self.ledger.limbs < needed.limbs:
+            self.ledger = needed
+            self.own, figures = pin_and_measure(
+                _with_own_risk(nodes, positions, needed, by), value=F.max("own_max"), path=F.max(F.size("path"))
+            )
+            needed = Ledger(figures["value"] or 0)
+        near = self.own.select(*self.key, "path")
+        self.strides = [near, *(longer_strides(near, by) if (figures["path"] or 0) > NEAR_ANCESTORS else ())]
+
+    def gates(self) -> DataFrame:
+        """Each node's subtree figures, whether its two gates are open, and the `risk` that its own one admits."""
+        ledger, at_home = self.ledger, F.col("dist") == 0
+        rows = self.own.select(
+            *self.key,
+            "path",
+            "own_risk",
+            F.col("own_total").alias("total"),
+            ledger.zero().alias("below"),
+            F.col("own_drawdown").alias("max_drawdown"),
+        )
+        for number, paths in enumerate(self.strides):
+            rows = (
+                _steps(rows.join(paths, self.key) if number else rows)
+                .groupBy(*self.key)
+                .agg(
+                    F.max(F.when(at_home, F.col("own_risk"))).alias("own_risk"),
+                    ledger.add("total", strict=True).alias("total"),
+                    ledger.add(F.when(at_home, F.col("below")).otherwise(F.col("total"))).alias("below"),
+                    F.min("max_drawdown").alias("max_drawdown"),
+                )
+            )
+
+        def gate(group: Column | str) -> Column:
+            return F.coalesce((F.col("total_value") > 0) & (ledger.amount(group) > 0), F.lit(False))
+
+        return (
+            rows.withColumn("total_value", ledger.amount("total"))
+            .withColumns({"admits_own": gate(ledger.minus("total", "below")), "admits_below": gate("below")})
+            .selectExpr("*", "if(admits_own, own_risk, 0d) AS risk")
+            .drop("own_risk", "total", "below")
+        )
+
+    def flow(self) -> DataFrame:
+        """Each node's subtree figures, with all the `risk` that reaches it.
+
+        `clear` says that all gates between a node and the next entry of its path are open.
+        """
+        state, source = self.gates().withColumn("clear", F.lit(True)), Window.partitionBy(*self.by, "source_id")
+        barrier = F.expr("CASE WHEN dist > 0 AND NOT admits_below THEN dist WHEN NOT clear THEN dist + 1 END")
+        sent = {"barrier": F.min(barrier).over(source), "sent": F.max(F.expr("if(dist = 0, risk, NULL)")).over(source)}
+        for paths in self.strides:
+            state = (
+                Lookup(state, *self.key)
+                .join(_steps(paths), "inner")
+                .withColumns(sent)
+                .groupBy(*self.key)
+                .agg(
+                    *(F.max(name).alias(name) for name in ("total_value", "max_drawdown", "admits_below")),
+                    strict_sum(F.expr("if(dist >= barrier, 0d, sent)")).alias("risk"),
+                    F.expr("bool_or(dist = 0 AND barrier IS NULL) AS clear"),
+                )
+            )
+        return state
+
+
+def _steps(paths: DataFrame) -> DataFrame:
+    """One row for each node within one stride of `source_id`, `dist` entries along its path."""
+    step = f"posexplode(slice(path, 1, {NEAR_ANCESTORS})) AS (dist, node_id)"
+    return paths.selectExpr(*columns_of(paths, "node_id", "path"), "node_id AS source_id", step)
 
 
 def roll_up(nodes: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `total_value`, `aggregate_volatility` and `max_drawdown` of its whole subtree to every node.
 
-    `max_drawdown` is that of the worst single holding, not of the portfolio's value.
+    `max_drawdown` is that of the worst single holding, not of the portfolio's value. The paths of `near_paths`
+    are enough, at any depth.
     """
-    own = pin(_with_own_totals(nodes, positions, by))
-    metrics = (
-        _gated_links(own, by)
-        .groupBy(*by, F.col("ancestor_id").alias("node_id"))
-        .agg(
-            F.max("total_value").alias("total_value"),
-            strict_sum(F.expr("if(counted, own_risk, 0d)")).alias("risk"),
-            F.max("max_drawdown").alias("max_drawdown"),
-        )
-        .withColumn("aggregate_volatility", finite_or_null(F.expr("if(total_value > 0, risk / total_value, 0d)")))
-    )
-    return own.join(metrics, [*by, "node_id"]).select(*columns_of(nodes), *NODE_METRICS)
+    forest = _Forest(nodes, positions, by)
+    volatility = finite_or_null(F.expr("if(total_value > 0, risk / total_value, 0d)"))
+    metrics = forest.flow().withColumn("aggregate_volatility", volatility).select(*forest.key, *NODE_METRICS)
+    return forest.own.join(metrics, forest.key).select(*columns_of(nodes), *NODE_METRICS)
 
 
-def named_paths(nodes: DataFrame) -> DataFrame:
-    """`node_id`, `parent_id`, `name` and `path` of the rooted nodes, with unnamed ones given a name."""
-    return node_paths(nodes.select("node_id", "parent_id", F.coalesce("name", F.lit(DEFAULT_NAME)).alias("name")))
+def named(nodes: DataFrame) -> DataFrame:
+    """`node_id`, `parent_id` and `name`, with unnamed nodes given one."""
+    return nodes.select("node_id", "parent_id", F.coalesce("name", F.lit(DEFAULT_NAME)).alias("name"))
 
 
 def portfolio_rollup(nodes: DataFrame, holdings: DataFrame, risk: DataFrame) -> DataFrame:
     """Value a table of parent links and its holdings at `symbol_risk`: one row per rooted node."""
     positions = position_metrics(holdings.select("position_id", "node_id", "symbol", "quantity"), risk)
-    return roll_up(named_paths(nodes), positions).drop("path")
+    return roll_up(near_paths(named(nodes)), positions).drop("path")
 
 
 def risk_contributions(nodes: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each position's share of its root's `aggregate_volatility`; 0 if a gate on the way up is closed."""
-    own = pin(_with_own_totals(nodes.select("node_id", "path"), positions))
-    at_root = _gated_links(own).where("dist = depth")
-    holders = Lookup(at_root.selectExpr("node_id", "ancestor_id AS root_id", "counted", "total_value"), "node_id")
-    return holders.join(positions, "inner").selectExpr(
+    """Each position's share of its root's `aggregate_volatility`; 0 if a gate on its whole `path` is closed."""
+    nodes = nodes.select("node_id", "path")
+    ancestors = nodes.selectExpr("node_id AS holder", "element_at(path, -1) AS root_id", "explode(path) AS node_id")
+    holders = (
+        Lookup(_Forest(nodes, positions).gates(), "node_id")
+        .join(ancestors, "inner")
+        .groupBy("holder", "root_id")
+        .agg(
+            F.expr("bool_and(if(node_id = holder, admits_own, admits_below)) AS counted"),
+            F.expr("max(total_value) FILTER (WHERE node_id = root_id) AS total_value"),
+        )
+        .withColumnRenamed("holder", "node_id")
+    )
+    return Lookup(holders, "node_id").join(positions, "inner").selectExpr(
         "position_id", "root_id", "counted", "if(counted, value * volatility / total_value, 0d) AS contribution"
     )
 
 
 def valuation_gaps(nodes: DataFrame, positions: DataFrame) -> DataFrame:
     """The nodes that have no total because of positions without a `value`, and what can still be valued."""
-    own = (
-        positions.withColumn("cents", to_cents("value"))
-        .groupBy("node_id", F.expr("if(value IS NULL, symbol, NULL) AS unvalued_symbol"))
-        .agg(F.count("*").alias("held"), F.count("value").alias("valued"), sum_cents("cents").alias("cents"))
+    ledger = Ledger(largest(positions, "value"))
+    own = positions.groupBy("node_id", F.expr("if(value IS NULL, symbol, NULL) AS unvalued_symbol")).agg(
+        F.count("*").alias("held"), F.count("value").alias("valued"), ledger.sum("value").alias("total")
     )
     return (
         Lookup(nodes.select("node_id", "path"), "node_id")
@@ -145,7 +209,7 @@ def valuation_gaps(nodes: DataFrame, positions: DataFrame) -> DataFrame:
             F.sum("held").alias("position_count"),
             F.expr("sum(held - valued) AS unvalued_count"),
             F.count_distinct("unvalued_symbol").alias("unvalued_symbols"),
-            from_cents(F.sum("cents")).alias("valued_total"),
+            ledger.amount(ledger.add("total")).alias("valued_total"),
         )
         .where("unvalued_count > 0")
     )

@@ -48,11 +48,16 @@ def snapshot_parts(
 
     This is the form for trees of any size: a large tree is spread over many tasks. The arguments are those
     of `roll_up`, with a `name` on each node. Children follow `node_id`, and `sub_portfolios` is left out
-    where there are none. Parts count their own nodes and positions, and the first has the `total_value`.
+    where there are none. Parts count their own nodes and positions, the first has the `total_value`, and the
+    last `is_last`. Nodes need their whole `path`, unless they bring `root_id`, `depth` and a `place` that sorts
+    them in reading order.
     """
     tree = [*by, "root_id"]
-    place = ["element_at(path, -1) AS root_id", "reverse(path) AS place", "array_size(path) - 1 AS depth"]
-    rolled = Lookup(roll_up(nodes, positions, by).selectExpr("*", *place).drop("path"), *by, "node_id")
+    if "place" not in nodes.columns:
+        nodes = nodes.selectExpr(
+            "*", "element_at(path, -1) AS root_id", "reverse(path) AS place", "array_size(path) - 1 AS depth"
+        )
+    rolled = Lookup(roll_up(nodes, positions, by).drop("path"), *by, "node_id")
     node_text = F.concat(open_json(["name", *NODE_METRICS]), F.lit(',"positions":[')).alias("text")
     position_text = F.concat(open_json(POSITION_FIELDS), F.lit("}")).alias("text")
     slot = F.col(position_order).alias("slot")
@@ -71,25 +76,27 @@ def snapshot_parts(
             F.expr("count_if(slot IS NULL) AS node_count"),
             F.count("slot").alias("position_count"),
             F.expr("max(total_value) FILTER (WHERE depth = 0) AS total_value"),
+            F.bool_or("is_last").alias("is_last"),
             _joined_by("row_no").alias("text"),
         )
     )
 
 
-def nest_snapshots(
-    nodes: DataFrame, positions: DataFrame, by: Sequence[str] = (), position_order: str = "position_id"
-) -> DataFrame:
-    """One row per root with its counts, `total_value` and `snapshot`: its `snapshot_parts` joined up.
+def join_parts(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per root of `snapshot_parts`, with its counts, `total_value` and whole `snapshot`.
 
     A Spark string holds at most 2 GB, some fifteen million positions. Keep larger trees in parts.
     """
-    return (
-        snapshot_parts(nodes, positions, by, position_order)
-        .groupBy(*by, "root_id")
-        .agg(
-            F.sum("node_count").alias("node_count"),
-            F.sum("position_count").alias("position_count"),
-            F.max("total_value").alias("total_value"),
-            _joined_by("part_no").alias("snapshot"),
-        )
+    return parts.groupBy(*by, "root_id").agg(
+        F.sum("node_count").alias("node_count"),
+        F.sum("position_count").alias("position_count"),
+        F.max("total_value").alias("total_value"),
+        _joined_by("part_no").alias("snapshot"),
     )
+
+
+def nest_snapshots(
+    nodes: DataFrame, positions: DataFrame, by: Sequence[str] = (), position_order: str = "position_id"
+) -> DataFrame:
+    """Each root's `snapshot_parts`, joined up."""
+    return join_parts(snapshot_parts(nodes, positions, by, position_order), by)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.numbers import steady_sum
+from tickfolio.functions.money import Ledger, largest
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.series import Series
 
@@ -28,7 +28,9 @@ def version_changes(uploads: DataFrame, positions: DataFrame) -> DataFrame:
         }
     )
     versions = Lookup(neighbours.where("reported").select("file_id", "file_name", "previous_id", "next_id"), "file_id")
-    holdings = positions.groupBy("file_id", "symbol").agg(steady_sum("quantity", 6).alias("quantity"))
+    finite = Ledger(largest(positions, "quantity")).steady_sum("quantity", 6)
+    quantity = F.coalesce(F.expr("sum(quantity) FILTER (WHERE abs(quantity) = double('inf'))"), finite)
+    holdings = positions.groupBy("file_id", "symbol").agg(quantity.alias("quantity"))
     # A holding is the new side of its own version's comparison and the old side of the next one's.
     sides = """stack(2, file_id, previous_id, NULL, quantity, next_id, file_id, quantity, NULL)
                AS (file_id, previous_file_id, old_quantity, new_quantity)"""

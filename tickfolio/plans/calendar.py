@@ -6,39 +6,42 @@ symbol's whole history in one join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfolio.plans.scratch import pin_and_measure
-
-# Over a century of days. More distinct dates than this mean that the time column is corrupt.
-MAX_DATES = 50_000
+from tickfolio.plans.lookup import Lookup
+from tickfolio.plans.scratch import pin
 
 
 class Calendar:
-    """A table, computed once and kept as `rows`, and the distinct `dates` of one of its columns as text."""
+    """A table, computed once and kept as `rows`, and `dates`: a date column's values, each with its `place` from 0.
+
+    The windows here are not partitioned, since they see one row per date.
+    """
 
     def __init__(self, table: DataFrame, column: str = "trade_date"):
-        self.column = column
-        dates = F.expr(f"cast(sort_array(collect_set(cast({column} AS date))) AS array<string>)")
-        self.rows, figures = pin_and_measure(table, dates=dates)
-        self.dates: list[str] = list(figures["dates"])
-        if len(self.dates) > MAX_DATES:
-            raise ValueError(f"{column} has over {MAX_DATES} distinct dates")
+        self.column, self.rows = column, pin(table)
+        place = F.row_number().over(Window.orderBy(column)) - 1
+        self.dates = Lookup(self.rows.select(column).distinct().withColumn("place", place), column, size=F.count("*"))
 
     def __len__(self) -> int:
-        return len(self.dates)
+        return self.dates.figures["size"]
 
-    def array(self) -> Column:
-        """The dates in order, as a constant."""
-        return F.expr(f"cast(array({', '.join(map(repr, self.dates))}) AS array<date>)")
+    def places(self) -> Column:
+        """A generator that repeats a row for every `place`."""
+        return F.expr(f"explode(slice(sequence(0, {len(self)}), 1, {len(self)})) AS place")
 
-    def covers(self, ts: str) -> Column:
-        """True where the zoneless timestamp `ts` falls on one of the dates. The lower bound prunes files."""
-        if not self.dates:
-            return F.lit(False)
-        listed = ", ".join(f"DATE '{date}'" for date in self.dates)
-        return F.expr(f"{ts} >= TIMESTAMP_NTZ '{self.dates[0]}' AND cast({ts} AS date) IN ({listed})")
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """Add the date of each row's `place`."""
+        return self.dates.by("place").join(rows, "inner")
+
+    def on_or_after(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add the `place` of the first date that is not before the day of `time`; past the last, their number."""
+        asked = rows.selectExpr(f"cast({time} AS date) AS _day", "int(NULL) AS place")
+        days = asked.union(self.dates.table).groupBy("_day").agg(F.max("place").alias("place"))
+        following = F.coalesce(F.min("place").over(Window.orderBy(F.desc("_day"))), F.lit(len(self)))
+        found = Lookup(days.withColumn("place", following), "_day")
+        return found.join(rows.withColumn("_day", F.col(time).cast("date"))).drop("_day")
 
     def vectors(self, value: str, gap: float | None = None) -> DataFrame:
         """One row per symbol, in which `value` has become an array with an entry for every date.
@@ -46,9 +49,6 @@ class Calendar:
         Dates on which the symbol has no row get `gap`. Without one, they repeat the latest earlier value,
         and are NULL before the first.
         """
-        places = self.rows.sparkSession.range(0, 1, numPartitions=1).select(
-            F.posexplode(self.array()).alias("place", self.column)
-        )
         stay = f"coalesce(get(entries, i + 1).place, {len(self)}) - entry.place"
         if gap is None:
             lead_in, stretch = "NULL", f"array_repeat(entry.{value}, {stay})"
@@ -56,7 +56,7 @@ class Calendar:
             lead_in, stretch = f"{gap}d", f"array(entry.{value}) || array_repeat({gap}d, {stay} - 1)"
         vector = f"array_repeat({lead_in}, entries[0].place) || flatten(transform(entries, (entry, i) -> {stretch}))"
         return (
-            self.rows.join(F.broadcast(places), self.column)
+            self.dates.join(self.rows, "inner")
             .groupBy("symbol")
             .agg(F.expr(f"sort_array(collect_list(struct(place, {value}))) AS entries"))
             .selectExpr("symbol", f"{vector} AS {value}")

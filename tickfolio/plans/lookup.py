@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ class Lookup:
         limit = sizes.setting(table.sparkSession, sizes.BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
         self.is_small = (self.figures["bytes"] or 0) <= limit
 
+    def by(self, *keys: str) -> Lookup:
+        """The same table under other columns that identify its rows."""
+        twin = copy.copy(self)
+        twin.keys = list(keys)
+        return twin
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` to the table; `how` is "left", "inner", "left_semi" or "left_anti"."""
         if self.is_small:

@@ -6,6 +6,9 @@ import sys
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +18,7 @@ from tickfolio.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OBSERVATION_SECONDS = 30
+_to_release: ContextVar[list[str] | None] = ContextVar("to_release", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,14 +46,29 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)
     pinned = rows.checkpoint()
+    if (made := _to_release.get()) is not None:
+        made.append(pinned._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return _without_estimate(pinned) if sizes.estimated_bytes(pinned) >= sys.maxsize else pinned
 
 
+@contextmanager
+def short_lived_pins(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove what this thread has pinned meanwhile. Nothing that outlives the block may read it."""
+    token = _to_release.set(made := [])
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for path in made:
+            folders.remove_own(spark, path)
+
+
 def _without_estimate(pinned: DataFrame) -> DataFrame:
     """A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that number would
     grow until planning does nothing but arithmetic, so it is dropped once it means nothing."""
     spark, plan = pinned.sparkSession, pinned._jdf
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.logicalPlan().rdd(), plan.schema(), False), spark)
+    bare = spark._jsparkSession.internalCreateDataFrame(plan.logicalPlan().rdd(), plan.schema(), False)
+    return DataFrame(bare, spark)
 
 
 def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfolio.plans.sizes import spread
 from tickfolio.sources import folders
+from tickfolio.sources.tables import replacing
+
+#: Deliveries that land together may share a subfolder with this name and a number.
+LOAD_PREFIX = "load-"
 
 
 def read_files(spark: SparkSession, folder: str, source: str, stream: bool = False, **options) -> DataFrame:
@@ -20,29 +26,51 @@ def read_files(spark: SparkSession, folder: str, source: str, stream: bool = Fal
     """
     reader = spark.readStream if stream else spark.read
     return reader.load(folder, source, recursiveFileLookup=True, **options).select(
-        F.substring_index("_metadata.file_path", folders.uri(spark, folder).path + "/", -1).alias("file"),
+        _within(spark, folder, "_metadata.file_path"),
         "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block"),
         "*",
     )
 
 
+def listed_files(files: DataFrame, folder: str) -> tuple[Callable[[], DataFrame], int]:
+    """A function that gives every `file` behind `read_files`, empty ones included, and their number.
+
+    This is Spark's own listing, and it stays in the JVM.
+    """
+    spark, paths = files.sparkSession, files._jdf.inputFiles()
+
+    def table() -> DataFrame:
+        strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+        sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        listing = spark._jsparkSession.createDataset(sequence, strings)
+        return DataFrame(listing.toDF(), spark).select(_within(spark, folder, "value"))
+
+    return table, len(paths)
+
+
+def _within(spark: SparkSession, folder: str, full_path: str) -> Column:
+    """The path below `folder`, or in full if `folder` is the file itself."""
+    below = F.substring_index(full_path, folders.uri(spark, folder).path + "/", -1)
+    return F.regexp_replace(below, "^file:/+", "file:/").alias("file")
+
+
 def with_file_id(rows: DataFrame) -> DataFrame:
     """Add `file_id`: the number of the delivery, if the path in `file` starts with one."""
-    number = F.regexp_extract("file", r"^(?:file_id=)?(-?\d+)[._/]", 1).try_cast("long")
+    number = F.regexp_extract("file", rf"^(?:{LOAD_PREFIX}\d+/)?(?:file_id=)?(-?\d+)[._/]", 1).try_cast("long")
     return rows.select(number.alias("file_id"), "*")
 
 
-def unpack(archive: DataFrame, folder: str, extension: str) -> str:
-    """Add each archived body to `folder` as a file named after its `file_id`, and return `folder`.
+def unpack(archive: DataFrame, folder: str, extension: str, empty: bytes = b"") -> str:
+    """Fill `folder` with each archived body as a file named after its `file_id`, and return `folder`.
 
-    Spark never lists a file of zero bytes, so an empty delivery is written as one empty line.
+    A NULL or empty body is written as `empty`. The folder is marked as finished once all files are there.
     """
     spark = archive.sparkSession
     bodies = spread(archive.select("file_id", "body"), "file_id")
     location = folders.uri(spark, folder)
     if location.scheme != "file":
-        bodies.fillna("").write.mode("append").partitionBy("file_id").text(folder)
+        replacing(bodies.fillna(""), folder, partition_by="file_id").save(format="text")
         return folder
 
     # On a mounted file system, tasks write the files directly, which is far quicker than a folder for each.
@@ -50,13 +78,19 @@ def unpack(archive: DataFrame, folder: str, extension: str) -> str:
     target = Path(unquote(location.path))
 
     def write(batches):
+        written = 0
         for batch in batches:
             for file_id, body in zip(batch["file_id"].to_pylist(), batch["body"].cast("binary").to_pylist()):
                 hidden = target / f".{uuid.uuid4().hex}"
-                hidden.write_bytes(body or b"\n")
+                hidden.write_bytes(body or empty)
                 hidden.rename(target / f"{file_id}.{extension}")
-            yield batch.select(["file_id"])
+            written += len(batch)
+        yield pa.record_batch({"written": [written]})
 
     folders.make(spark, folder)
-    bodies.mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
+    written = sum(task.written for task in bodies.mapInArrow(write, "written long").collect())
+    landed = folders.count_matches(spark, f"{folder}/*.{extension}")
+    if landed < written:
+        raise OSError(f"only {landed} of {written} files reached {folder}; all executors must share that mount")
+    folders.mark_finished(spark, folder)
     return folder

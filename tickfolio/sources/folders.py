@@ -19,6 +19,30 @@ def uri(spark: SparkSession, path: str) -> SplitResult:
     return urlsplit(files.makeQualified(location).toUri().toString())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    files, location = _resolve(spark, pattern)
+    return len(files.globStatus(location) or [])
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave the marker with which Spark commits a write."""
+    files, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    files.create(marker).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has made itself."""
+    files, location = _resolve(spark, path)
+    files.delete(location, True)
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Make a folder unless it exists."""
     files, location = _resolve(spark, path)
@@ -34,12 +58,13 @@ def make_temporary(spark: SparkSession, path: str) -> None:
     files.deleteOnExit(location)
 
 
-def holds_other_files(spark: SparkSession, path: str) -> bool:
+def holds_other_files(spark: SparkSession, path: str, partition_by: str | None = None) -> bool:
     """Whether `path` is a file, or a folder with anything in it but the output of a Spark write."""
     files, location = _resolve(spark, path)
     if not files.exists(location):
         return False
-    _, spark_output = _resolve(spark, f"{path}/{{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}}")
+    data = f"{partition_by}=*" if partition_by else "part-*"
+    _, spark_output = _resolve(spark, f"{path}/{{{data},_SUCCESS,_temporary,.*.crc,.spark-staging-*}}")
     return len(files.listStatus(location)) > len(files.globStatus(spark_output) or [])
 
 

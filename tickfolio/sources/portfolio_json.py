@@ -7,7 +7,6 @@ valuation to nesting the results again, is done on flat tables.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable, Iterator
 
@@ -18,11 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tickfolio.functions.columns import quoted
+from tickfolio.operators.feeds import concat_tables
+from tickfolio.operators.hierarchy import NEAR_ANCESTORS
 from tickfolio.operators.rollup import DEFAULT_NAME, NODE_METRICS
 from tickfolio.operators.snapshot import POSITION_FIELDS, open_json
-from tickfolio.plans.scratch import pin
-from tickfolio.plans.sizes import gathered, spread
-from tickfolio.sources.deliveries import read_files, with_file_id
+from tickfolio.plans.scratch import pin_and_measure
+from tickfolio.plans.sizes import clustered, gathered, spread
+from tickfolio.sources.deliveries import listed_files, read_files, with_file_id
+from tickfolio.sources.json_text import decode_json
 from tickfolio.sources.tables import replacing
 
 _JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
@@ -49,10 +51,6 @@ def _quantity(value: object) -> float:
     raise ValueError("a quantity is missing or not a number")
 
 
-def _refuse_constant(word: str) -> None:
-    raise ValueError(f"{word} is not JSON")
-
-
 def _portfolio_fields(node: dict) -> tuple:
     name = node.get("name", DEFAULT_NAME)
     held = [(_text(p.get("symbol"), "a symbol"), _quantity(p.get("quantity"))) for p in _list_of(node, "positions")]
@@ -64,34 +62,34 @@ def _snapshot_fields(node: dict) -> tuple:
     return ([tuple(node[field] for field in ("name", *NODE_METRICS)), *held],)
 
 
-def _walk(body: str | None, fields: Callable[[dict], tuple]) -> Iterator[tuple]:
-    """A document's nodes in reading order, numbered from 0: their paths, child count and `fields`."""
-    root = json.loads(body or "", parse_int=float, parse_constant=_refuse_constant)
+def _walk(body: str | None, fields: Callable[[dict], tuple], node_paths: bool) -> Iterator[tuple]:
+    """A document's nodes in reading order, numbered from 0: their paths, depth, child count and `fields`."""
+    root = decode_json(body or "")
     if not isinstance(root, dict):
         raise ValueError("the document is not an object")
-    pending, number = [(root, "/", [])], 0
+    pending, steps, number = [(root, "/", 0, [])], [], 0
     while pending:
-        node, node_path, above = pending.pop()
-        path, number = [number, *above], number + 1
+        node, step, depth, above = pending.pop()
+        steps[depth:] = [step]
+        path, number = [number, *above[:NEAR_ANCESTORS]], number + 1
         try:
             children = _list_of(node, "sub_portfolios")
-            yield node_path, path, len(children), *fields(node)
+            yield "".join(steps) if node_paths else None, depth, path, len(children), *fields(node)
         except ValueError as fault:
-            raise ValueError(f"{fault} in node {node_path}") from None
-        pending += reversed([(child, f"{node_path}{index}/", path) for index, child in enumerate(children)])
+            raise ValueError(f"{fault} in node {''.join(steps)}") from None
+        pending += reversed([(child, f"{index}/", depth + 1, path) for index, child in enumerate(children)])
 
 
-def _tree(body: str, fields: Callable[[dict], tuple], field_types: str) -> Column:
+def _tree(body: str, fields: Callable[[dict], tuple], field_types: str, node_paths: bool) -> Column:
     """A struct of either the document's `nodes` or the `reason` why it is invalid."""
-    schema = StructType.fromDDL(
-        f"reason string, nodes array<struct<node_path string, path array<long>, child_count long, {field_types}>>"
-    )
+    place = "node_path string, depth int, path array<long>, child_count long"
+    schema = StructType.fromDDL(f"reason string, nodes array<struct<{place}, {field_types}>>")
     arrow_type = to_arrow_type(schema)
 
     def parse(text: str | None) -> tuple:
         try:
-            return None, list(_walk(text, fields))
-        except (ValueError, RecursionError) as fault:
+            return None, list(_walk(text, fields, node_paths))
+        except ValueError as fault:
             return str(fault), None
 
     def parse_all(bodies):
@@ -105,23 +103,34 @@ class PortfolioDocuments:
     """A set of portfolio documents, parsed once, as flat tables. One fault anywhere rejects a document.
 
     `documents` has each document's text as `body`. Its other columns identify the document and are passed
-    on to every result.
+    on to every result. Without `node_paths` the column `node_path` is NULL, which saves text that grows with the
+    square of a document's depth.
     """
 
-    def __init__(self, documents: DataFrame):
+    def __init__(self, documents: DataFrame, node_paths: bool = True):
         self.origin = [name for name in documents.columns if name != "body"]
         types = "name string, positions array<struct<symbol string, quantity double>>"
-        self._trees = pin(documents.select(*self.origin, _tree("body", _portfolio_fields, types).alias("tree")))
+        trees = documents.select(*self.origin, _tree("body", _portfolio_fields, types, node_paths).alias("tree"))
+        self._trees, figures = pin_and_measure(trees, documents=F.count("*"))
+        self._parsed = figures["documents"]
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> PortfolioDocuments:
-        """Parse a UTF-8 JSON file, or every file in a folder."""
-        return cls(read_documents(spark, folder))
+    def from_folder(cls, spark: SparkSession, folder: str, node_paths: bool = True) -> PortfolioDocuments:
+        """Parse a UTF-8 JSON file, or every file in a folder. Results name their `file` and its `file_id`."""
+        files = read_files(spark, folder, "binaryFile")
+        documents = cls(with_file_id(gathered(files).selectExpr("file", "cast(content AS string) AS body")), node_paths)
+        # Spark lists a file of zero bytes but yields no row for it.
+        listed, count = listed_files(files, folder)
+        if count > documents._parsed:
+            empty = with_file_id(listed().join(documents._trees, "file", "left_anti"))
+            refused = empty.selectExpr("*", "struct('the file is empty' AS reason) AS tree")
+            documents._trees = concat_tables(documents._trees, refused)
+        return documents
 
     @classmethod
-    def from_archive(cls, archive: DataFrame) -> PortfolioDocuments:
+    def from_archive(cls, archive: DataFrame, node_paths: bool = True) -> PortfolioDocuments:
         """Parse a table of uploads."""
-        return cls(spread(archive, "file_id"))
+        return cls(spread(archive, "file_id"), node_paths)
 
     def verdicts(self) -> DataFrame:
         """One row per document: whether it is `valid`, with its size if so and the `reason` if not."""
@@ -144,13 +153,13 @@ class PortfolioDocuments:
     def nodes(self) -> DataFrame:
         """One row per node. `node_path` lists child indexes from the root, as in '/0/2/'.
 
-        `node_id` numbers a document's nodes in reading order, and `path` is as in `node_paths`.
+        `node_id` numbers a document's nodes in reading order, and `path` is as in `near_paths`.
         """
         return self._select(
             self._flat(),
             "node_path",
-            r"if(size(path) = 1, NULL, regexp_replace(node_path, '[0-9]+/$', '')) AS parent_path",
-            "size(path) - 1 AS depth",
+            r"if(depth = 0, NULL, regexp_replace(node_path, '[0-9]+/$', '')) AS parent_path",
+            "depth",
             "name",
             "cast(size(positions) AS long) AS position_count",
             "child_count",
@@ -170,12 +179,6 @@ class PortfolioDocuments:
         return rows.selectExpr(*map(quoted, self.origin), *expressions)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: `file_id`, `file` and its whole text as `body`."""
-    files = read_files(spark, folder, "binaryFile")
-    return with_file_id(gathered(files).selectExpr("file", "cast(content AS string) AS body"))
-
-
 def write_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
     """Write the result of `nest_snapshots` in place of earlier output, and return it as stored.
 
@@ -187,6 +190,23 @@ def write_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
     return read_snapshots(snapshots.sparkSession, path, labels.schema)
 
 
+def write_snapshot_parts(parts: DataFrame, path: str) -> None:
+    """Write `snapshot_parts` in place of earlier output, without any task holding a whole tree.
+
+    The files, in order of their names, are a stream of UTF-8 JSON documents with `root_id`, `total_value` and the
+    tree under "snapshot". Each part is a line, so only a very large tree runs on over several lines and files.
+    """
+    opening = F.when(F.col("part_no") == 1, F.concat(open_json(["root_id", "total_value"]), F.lit(_SNAPSHOT_KEY)))
+    line = F.concat_ws("", opening, "text", F.when(F.col("is_last"), "}"))
+    ordered = clustered(parts, "root_id", "part_no").sortWithinPartitions("root_id", "part_no")
+    replacing(ordered.select(line), path).save(format="text")
+
+
+def write_bare_snapshots(snapshots: DataFrame, path: str, name: str = "file") -> None:
+    """Write each `snapshot` as a file that holds the tree alone, in a folder named after the column `name`."""
+    replacing(snapshots.select(name, "snapshot"), path, partition_by=name).save(format="text")
+
+
 def read_snapshots(spark: SparkSession, path: str, labels: StructType | str) -> DataFrame:
     """Read written snapshots: the columns that the schema `labels` names, and `snapshot` as JSON text."""
     halves = spark.read.text(path, lineSep="\n").select(F.split("value", _SNAPSHOT_KEY, 2).alias("half"))
@@ -196,11 +216,11 @@ def read_snapshots(spark: SparkSession, path: str, labels: StructType | str) ->
     ).select("labels.*", "snapshot")
 
 
-def flatten_snapshots(snapshots: DataFrame, *keys: str) -> DataFrame:
+def flatten_snapshots(snapshots: DataFrame, *keys: str, node_paths: bool = True) -> DataFrame:
     """One row per node (`pos_idx` -1) and position of each snapshot, with its name or symbol as `label`."""
     types = "entries array<struct<label string, value double, volatility double, drawdown double>>"
     return (
-        snapshots.select(*keys, _tree("snapshot", _snapshot_fields, types).alias("tree"))
+        snapshots.select(*keys, _tree("snapshot", _snapshot_fields, types, node_paths).alias("tree"))
         .select(*keys, F.expr("inline(if(tree.reason IS NULL, tree.nodes, raise_error(tree.reason)))"))
         .select(*keys, "node_path", F.posexplode("entries").alias("place", "entry"))
         .select(*keys, "node_path", F.expr("place - 1 AS pos_idx"), "entry.*")

@@ -24,11 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer whose `save` takes the place of earlier output at `path`. Any other content there is refused."""
-    if folders.holds_other_files(rows.sparkSession, path):
+    if folders.holds_other_files(rows.sparkSession, path, partition_by):
         raise FileExistsError(f"{path} holds something other than earlier output and will not be replaced")
-    return rows.write.mode("overwrite").options(path=path, **{_MARK_FINISHED: True})
+    writer = rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static", **{_MARK_FINISHED: True})
+    return writer.partitionBy(partition_by) if partition_by else writer
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import from_cents, sum_cents, to_cents
+from tickfolio.functions.money import TOTAL_TYPE, Ledger, difference, largest, plus
+from tickfolio.functions.numbers import finite_or_null
 from tickfolio.operators.feeds import concat_tables
-from tickfolio.operators.hierarchy import node_paths
+from tickfolio.operators.hierarchy import near_paths, node_paths, node_roots
 from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.operators.rollup import roll_up
 from tickfolio.operators.ticks import series_ticks
@@ -19,6 +20,8 @@ from tickfolio.streaming.restated import SymbolRisk
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 from tickfolio.streaming.updater import Updater
 
+_WORTHS = {"new_worth": "price", "old_worth": "old_price"}
+
 
 class PortfolioValues(Updater):
     """The market value of every rooted node, for portfolios that stand still while ticks stream in.
@@ -29,9 +32,10 @@ class PortfolioValues(Updater):
 
     def __init__(self, spark: SparkSession, folder: str, nodes: DataFrame, positions: DataFrame):
         prices = "symbol string, ts timestamp_ntz, seq long, price double"
-        values = "node_id long, cents decimal(38,0), unvalued long, as_of timestamp_ntz"
+        values = f"node_id long, total {TOTAL_TYPE}, unvalued long, as_of timestamp_ntz"
         self.paths = node_paths(nodes.select("node_id", "parent_id"))
         self.positions = positions.select("position_id", "node_id", "symbol", "quantity")
+        self.largest_quantity = largest(positions, "quantity")
         self.prices = KeyedTable(spark, f"{folder}/prices", prices, ["symbol"])
         self.values = KeyedTable(spark, f"{folder}/values", values, ["node_id"])
         super().__init__(folder, self.values)
@@ -45,36 +49,44 @@ class PortfolioValues(Updater):
             .where("NOT (latest <=> previous)")
             .selectExpr("symbol", "latest.*", "previous.price AS old_price"),
             "symbol",
+            largest=F.expr("max(greatest(abs(price), abs(old_price)))"),
         )
         self.prices.upsert(moves.table, load)
 
         # The first load enters every node and position; before it, nothing is counted at all.
         opening = self.next_load() == 0
         how = "left" if opening else "inner"
-        own = (
-            moves.join(self.positions, how)
-            .withColumn("new_cents", to_cents("price * quantity"))
-            .withColumn("old_cents", to_cents("old_price * quantity"))
+        worths = {name: finite_or_null(F.col(price) * F.col("quantity")) for name, price in _WORTHS.items()}
+        held = moves.join(self.positions, how).withColumns(worths)
+        ledger = Ledger(self.largest_quantity * (moves.figures["largest"] or 0))
+        own = held.groupBy("node_id").agg(
+            ledger.minus(ledger.sum("new_worth"), ledger.sum("old_worth")).alias("change"),
+            F.expr(f"count({'*' if opening else 'old_worth'}) - count(new_worth) AS unvalued"),
+            F.max("ts").alias("as_of"),
+        )
+        changes = Lookup(
+            Lookup(own, "node_id")
+            .join(self.paths, how)
+            .withColumn("node_id", F.explode("path"))
             .groupBy("node_id")
             .agg(
-                (sum_cents("new_cents") - sum_cents("old_cents")).alias("cents"),
-                F.expr(f"count({'*' if opening else 'old_cents'}) - count(new_cents) AS unvalued"),
-                F.max("ts").alias("as_of"),
-            )
+                ledger.add("change").alias("change"),
+                F.sum("unvalued").alias("unvalued"),
+                F.max("as_of").alias("as_of"),
+            ),
+            "node_id",
         )
-        changes = self.paths.join(own, "node_id", how).selectExpr(
-            "explode(path) AS node_id", "cents", "unvalued", "as_of", "true AS changed"
+        stored = self.values.current(load, lambda values: changes.join(values, "left_semi"))
+        totals = changes.table.join(stored.selectExpr("node_id", "struct(*) AS old"), "node_id", "left").select(
+            "node_id",
+            F.coalesce(plus("change", "old.total"), "change").alias("total"),
+            F.expr("coalesce(unvalued, 0) + coalesce(old.unvalued, 0) AS unvalued"),
+            F.greatest("as_of", "old.as_of").alias("as_of"),
         )
-        totals = concat_tables(changes, self.values.current(load)).groupBy("node_id").agg(
-            F.expr("coalesce(sum(cents), 0) AS cents"),
-            F.expr("coalesce(sum(unvalued), 0) AS unvalued"),
-            F.max("as_of").alias("as_of"),
-            F.bool_or("changed").alias("changed"),
-        )
-        self.values.upsert(totals.where("changed"), load)
+        self.values.upsert(totals, load)
 
     def result(self) -> DataFrame:
-        total = F.when(F.col("unvalued") == 0, from_cents("cents"))
+        total = F.when(F.col("unvalued") == 0, Ledger().amount("total"))
         return self.values.current().select("node_id", total.alias("total_value"), "as_of")
 
 
@@ -85,7 +97,7 @@ class PortfolioRollup(Updater):
         self, spark: SparkSession, folder: str, nodes: DataFrame, positions: DataFrame, window: int = DEFAULT_WINDOW
     ):
         schema = "node_id long, total_value double, aggregate_volatility double, max_drawdown double"
-        self.paths = node_paths(nodes.select("node_id", "parent_id"))
+        self.paths = near_paths(node_roots(nodes.select("node_id", "parent_id"))).select("node_id", "path", "root_id")
         self.positions = positions.select("position_id", "node_id", "symbol", "quantity")
         self.symbols = SymbolRisk(spark, folder, window)
         self.nodes = KeyedTable(spark, f"{folder}/node_metrics", schema, ["node_id"])
@@ -93,12 +105,13 @@ class PortfolioRollup(Updater):
 
     def update(self, rows: DataFrame, load: int) -> None:
         self.symbols.update(rows, load)
-        paths, positions = self.paths.selectExpr("node_id", "path", "element_at(path, -1) AS root_id"), self.positions
+        paths, positions = self.paths, self.positions
         if self.next_load() > 0:
             moved = Lookup(self.symbols.risk.changes(load).select("symbol"), "symbol")
-            holders = moved.join(positions, "left_semi").select("node_id").distinct()
-            roots = paths.join(holders, "node_id").select("root_id").distinct()
-            paths = Lookup(roots, "root_id").join(paths, "left_semi")
+            holders = Lookup(moved.join(positions, "left_semi").select("node_id").distinct(), "node_id")
+            roots = Lookup(holders.join(paths, "left_semi").select("root_id").distinct(), "root_id")
+            affected = Lookup(roots.join(paths, "left_semi"), "node_id")
+            paths, positions = affected.table, affected.join(positions, "left_semi")
         risk = self.symbols.risk.current(load + 1)
         self.nodes.upsert(roll_up(paths, position_metrics(positions, risk)), load)
 
@@ -108,7 +121,7 @@ class PortfolioRollup(Updater):
     def changes_since(self, load: int) -> DataFrame:
         """`result` with each node's `previous_total`, as it stood before `load`, and the `value_change`."""
         previous = self.nodes.current(load).selectExpr("node_id", "total_value AS previous_total")
-        change = from_cents(to_cents("total_value") - to_cents("previous_total")).alias("value_change")
+        change = difference("total_value", "previous_total").alias("value_change")
         return self.result().join(previous, "node_id", "left").select(
             "node_id", "previous_total", "total_value", change, "aggregate_volatility", "max_drawdown"
         )

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tickfolio.operators.bars import finish_bars, merge_bars, open_bars
 from tickfolio.operators.ticks import in_series, series_ticks
-from tickfolio.plans.calendar import Calendar
-from tickfolio.plans.scratch import pin, pin_and_measure
-from tickfolio.streaming.tables import KeyedTable
+from tickfolio.plans.lookup import Lookup
+from tickfolio.plans.scratch import pin
+from tickfolio.streaming.tables import KeyedTable, footprint, within
 from tickfolio.streaming.updater import Updater
 
 TICK_TYPE = "struct<ts timestamp_ntz, seq long, price double>"
@@ -54,15 +54,15 @@ class PriceBars(Updater):
         schema = f"""symbol string, bar_start timestamp_ntz, first_tick {TICK_TYPE}, high double, low double,
                      last_tick {TICK_TYPE}, tick_count long"""
         self.minutes = minutes
-        self.bars = KeyedTable(spark, f"{folder}/bars", schema, ["symbol", "bar_start"])
+        self.bars = KeyedTable(spark, f"{folder}/bars", schema, ["symbol", "bar_start"], dated_by="bar_start")
         super().__init__(folder, self.bars)
 
     def update(self, rows: DataFrame, load: int) -> None:
         start = F.window("ts", f"{self.minutes} minutes")["start"].alias("bar_start")
-        fresh = Calendar(open_bars(rows, start), "bar_start")
-        stored = self.bars.current(load, lambda bars: bars.where(fresh.covers("bar_start")))
-        touched = stored.join(fresh.rows, self.bars.keys, "left_semi")
-        self.bars.upsert(merge_bars(fresh.rows.unionByName(touched), "bar_start"), load)
+        fresh = Lookup(open_bars(rows, start), *self.bars.keys, cells=footprint("bar_start"))
+        nearby = within(fresh.figures["cells"])
+        touched = self.bars.current(load, lambda bars: fresh.join(bars.where(nearby), "left_semi"))
+        self.bars.upsert(merge_bars(fresh.table.unionByName(touched), "bar_start"), load)
 
     def result(self) -> DataFrame:
         return finish_bars(self.bars.current(), "bar_start")
@@ -78,20 +78,24 @@ class ActivitySessions(Updater):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         schema = "symbol string, first_ts timestamp_ntz, last_ts timestamp_ntz, tick_count long"
         self.gap = f"{gap_minutes} minutes"
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["symbol", "first_ts"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["symbol", "first_ts"], dated_by="last_ts")
         super().__init__(folder, self.sessions)
 
     def update(self, rows: DataFrame, load: int) -> None:
-        slots, figures = pin_and_measure(
+        slots = pin(
             rows.where(in_series())
             .groupBy("symbol", F.window("ts", self.gap))
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("tick_count"))
-            .selectExpr("symbol", "first_ts", "last_ts", "tick_count", "true AS fresh"),
-            reach=F.expr(f"cast(min(first_ts) - INTERVAL {self.gap} AS string)"),
+            .selectExpr("symbol", "first_ts", "last_ts", "tick_count", "true AS fresh")
         )
-        in_reach = F.col("last_ts") >= F.lit(figures["reach"]).cast("timestamp_ntz")
-        stored = self.sessions.current(load, lambda sessions: sessions.where(in_reach))
+        earliest = slots.groupBy("symbol").agg(F.expr(f"min(first_ts) - INTERVAL {self.gap} AS reach"))
+        reach = Lookup(earliest, "symbol", cells=footprint("reach"))
 
+        def in_reach(sessions: DataFrame) -> DataFrame:
+            recent = sessions.where(within(reach.figures["cells"], and_later=True))
+            return reach.join(recent, "inner").where("last_ts >= reach").drop("reach")
+
+        stored = self.sessions.current(load, in_reach)
         in_time = Window.partitionBy("symbol").orderBy("first_ts", "last_ts", "fresh")
         reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("first_ts") <= reached + F.expr(f"INTERVAL {self.gap}")

@@ -22,8 +22,9 @@ from tickfolio.operators.rolling import DEFAULT_WINDOW, PRICE_METRICS, with_retu
 from tickfolio.operators.ticks import series_ticks
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.moments import check_window
+from tickfolio.plans.scratch import pin
 from tickfolio.plans.series import Series, is_small
-from tickfolio.streaming.tables import AppendTable, KeyedTable
+from tickfolio.streaming.tables import AppendTable, KeyedTable, footprint, within
 from tickfolio.streaming.updater import Updater
 
 _STATE = ["trade_date", "last_ts", "tick_count", "peak", "drawdown", "tail"]
@@ -44,41 +45,47 @@ class TickHistory:
     """All ticks received so far, and each symbol's state at the end of each day on which it traded.
 
     A state holds the tick count, peak and deepest drawdown up to then, and the last `window + 1` prices as
-    `tail`. Work can resume from any of them.
+    `tail`. Work can resume from any of them. Each day also keeps the state that it `opened` with, and each symbol's
+    newest state is kept apart as `latest`, so a load never looks at days before its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: int):
-        days = """symbol string, trade_date date, last_ts timestamp_ntz, tick_count long, peak double,
-                  drawdown double, tail array<double>"""
+        state = """trade_date date, last_ts timestamp_ntz, tick_count long, peak double, drawdown double,
+                   tail array<double>"""
+        days = f"symbol string, {state}, opened struct<{state}>"
+        ticks = "seq long, symbol string, ts timestamp_ntz, price double"
         self.tail_length = check_window(window) + 1
-        self.ticks = AppendTable(spark, f"{folder}/ticks", "seq long, symbol string, ts timestamp_ntz, price double")
-        self.days = KeyedTable(spark, f"{folder}/days", days, ["symbol", "trade_date"])
+        self.ticks = AppendTable(spark, f"{folder}/ticks", ticks, dated_by="ts")
+        self.days = KeyedTable(spark, f"{folder}/days", days, ["symbol", "trade_date"], dated_by="last_ts")
+        self.latest = KeyedTable(spark, f"{folder}/latest", days, ["symbol"])
 
     def add(self, ticks: DataFrame, load: int) -> Rewind:
         """Store a load and restate the days that it affects."""
         self.ticks.append(series_ticks(ticks), load)
         rewind = self._rewind(load)
-        self.days.upsert(self._day_states(rewind), load)
+        states = pin(self._day_states(rewind))
+        self.days.upsert(states, load)
+        self.latest.upsert(states.where("is_latest"), load)
         return rewind
 
     def _rewind(self, load: int) -> Rewind:
-        touched = Lookup(
-            self.ticks.read_loads(load).groupBy("symbol").agg(F.min("ts").alias("since")),
-            "symbol",
-            first_date=F.expr("cast(cast(min(since) AS date) AS string)"),
+        oldest = self.ticks.read_loads(load).groupBy("symbol").agg(F.min("ts").alias("since"))
+        touched = Lookup(oldest, "symbol", cells=footprint("since"))
+        recent, state = within(touched.figures["cells"], and_later=True), F.struct(*_STATE, "opened")
+        # The place to resume is the newest state that the load does not reach back into. That is the symbol's
+        # latest, or else the close or the opening of its first day from the load's oldest tick on.
+        from_then = touched.join(self.days.versions(load).where(recent), "inner").where("trade_date >= date(since)")
+        known = concat_tables(
+            from_then.withColumn("first", F.struct("trade_date", -F.col("load"))),
+            touched.join(self.latest.versions(load), "inner").withColumn("newest", F.col("load")),
+            touched.table,
         )
-        # Two states can be the place to resume: that of the very day, if the load only extends it, or else
-        # that of the last day before.
-        candidates = (
-            touched.join(self.days.versions(load), "inner")
-            .where("trade_date <= cast(since AS date)")
-            .groupBy("symbol", "since", F.expr("trade_date = cast(since AS date)"))
-            .agg(F.max_by(F.struct(*_STATE), F.struct("trade_date", "load")).alias("state"))
-            .where("state.last_ts < since")
+        choices = known.groupBy("symbol", "since").agg(
+            F.max_by(state, "newest").alias("latest"), F.min_by(state, "first").alias("first")
         )
-        latest = F.max_by("state", "state.last_ts").alias("state")
-        starts = Lookup(concat_tables(candidates, touched.table).groupBy("symbol").agg(latest), "symbol")
-        recent = F.col("ts") >= F.lit(touched.figures["first_date"]).cast("timestamp_ntz")
+        opening = F.when(F.expr("first.opened IS NOT NULL"), F.col("first.opened").withField("opened", F.lit(None)))
+        valid = (F.when(F.col(name)["last_ts"] < F.col("since"), F.col(name)) for name in ("latest", "first"))
+        starts = Lookup(choices.select("symbol", F.coalesce(*valid, opening).alias("state")), "symbol")
 
         def narrow(rows: DataFrame) -> DataFrame:
             return starts.join(rows.where(recent), "inner").where("state IS NULL OR ts > state.last_ts")
@@ -115,8 +122,12 @@ class TickHistory:
             "drawdown": F.min("drawdown").over(so_far),
             "tail": F.flatten(F.collect_list("tail").over(so_far.rowsBetween(1 - self.tail_length, 0))),
         }
-        states = concat_tables(days, rewind.states).withColumns(running).where("restated")
-        return states.withColumn("tail", last_prices("tail")).select("symbol", *_STATE)
+        states = concat_tables(days, rewind.states).withColumns(running).withColumn("tail", last_prices("tail"))
+        # A day that was only extended keeps the opening that it had.
+        extended = F.lag("trade_date").over(so_far) == F.col("trade_date")
+        opened = F.when(extended, F.lag("opened").over(so_far)).otherwise(F.lag(F.struct(*_STATE)).over(so_far))
+        linked = states.withColumns({"opened": opened, "is_latest": F.lead("last_ts").over(so_far).isNull()})
+        return linked.where("restated").select("symbol", *_STATE, "opened", "is_latest")
 
 
 class SymbolRisk(Updater):
@@ -131,14 +142,9 @@ class SymbolRisk(Updater):
 
     def update(self, rows: DataFrame, load: int) -> None:
         self.history.add(rows, load)
-        latest = (
-            self.history.days.changes(load)
-            .groupBy("symbol")
-            .agg(F.max_by(F.struct("tick_count", "drawdown", "tail"), "trade_date").alias("state"))
-            .select("symbol", "state.*")
-        )
         risk = (
-            latest.select("*", F.posexplode("tail").alias("place", "price"))
+            self.history.latest.changes(load)
+            .select("*", F.posexplode("tail").alias("place", "price"))
             .where(f"place >= size(tail) - {self.window}")
             .withColumn("ret", zero_filled_change("price", F.expr("get(tail, place - 1)")))
             .groupBy("symbol", "tick_count", finite_or_null("drawdown").alias("drawdown"))
@@ -161,7 +167,7 @@ class RestatedRollingMetrics(Updater):
                     first_ma double"""
         self.window = window
         self.history = TickHistory(spark, folder, window)
-        self.metrics = KeyedTable(spark, f"{folder}/metrics", schema, ["seq"])
+        self.metrics = KeyedTable(spark, f"{folder}/metrics", schema, ["seq"], dated_by="ts")
         super().__init__(folder, self.metrics)
 
     def update(self, rows: DataFrame, load: int) -> None:

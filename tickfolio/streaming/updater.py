@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickfolio.plans.scratch import short_lived_pins
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -46,7 +47,8 @@ class Updater(ABC):
     def apply(self, rows: DataFrame, load: int) -> bool:
         """Apply a load unless it is finished already, and tell whether it was applied."""
         if load >= self.next_load():
-            self.update(rows, load)
+            with short_lived_pins(rows.sparkSession):
+                self.update(rows, load)
             return True
         if load not in self._last_written.loads():
             raise ValueError(f"load {load} is out of order: the next one must be {self.next_load()} or higher")
