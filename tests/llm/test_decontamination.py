@@ -49,8 +49,9 @@ def test_repetitive_and_odd_texts_equal_a_search_for_every_window(request, sessi
     items += [(20, passage), (21, passage), (21, "Été"), (22, None), (23, "?"), (None, "x y z"), (24, "la " * 30)]
     words = passage.split()
     rows = [(n, coin_flips(100 + n, n)) for n in range(90)]
-    rows += [(100, None), (101, ""), (102, " ".join(words[:9])), (103, " ".join(words[9:19]).upper()), (104, "été Été")]
-    rows += [(None, "w x-y-z"), (None, "clean"), (105, "la " * 200), (105, "la " * 200), (106, f"{prose(2, 60_000)} {passage}")]
+    rows += [(100, None), (101, ""), (102, " ".join(words[:9])), (103, " ".join(words[9:19]).upper())]
+    rows += [(104, "été Été"), (None, "w x-y-z"), (None, "clean"), (105, "la " * 200), (105, "la " * 200)]
+    rows.append((106, f"{prose(2, 60_000)} {passage}"))
 
     given, benchmark = documents(spark, rows, "row", "spans", "hash"), with_extras(table(spark, ITEMS, items), "hash")
     found = benchmark_overlap(given, benchmark, gram_words=gram_words).collect()

@@ -16,7 +16,8 @@ PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all
 
 def plain_places(text):
     words = words_of(text)
-    return [(label, i) for i in range(len(words)) for own, label in PHRASES.items() if tuple(words[i : i + len(own)]) == own]
+    tried = ((start, phrase) for start in range(len(words)) for phrase in PHRASES)
+    return [(PHRASES[phrase], start) for start, phrase in tried if tuple(words[start : start + len(phrase)]) == phrase]
 
 
 def scan(spark, texts):
@@ -28,7 +29,8 @@ def test_the_job_finds_every_family_phrase_and_adds_labels(spark, larger_sample)
     for row in stored(larger_sample, "documents").to_pylist():
         own, places = found[row["doc_id"]], plain_places(row["text"])
         starts, labels = [start for _, start in places], sorted({label for label, _ in places})
-        assert own[1:5] == (len(words_of(row["text"])), len(places), min(starts, default=None), max(starts, default=None))
+        assert own[1:3] == (len(words_of(row["text"])), len(places))
+        assert own[3:5] == (min(starts, default=None), max(starts, default=None))
         assert own.base_labels == ",".join(labels) and set(labels) <= set(own.labels.split(","))
         assert ("mit" in own.labels) == ("mit license" in " ".join(words_of(row["text"])))
         assert (0 < own.score <= 1) if own.labels else own.score == 0

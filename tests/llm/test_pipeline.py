@@ -51,7 +51,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("rows", [[], ROWS[:4]])
 def test_stages_take_empty_tables_and_keep_extra_columns(spark, data_dir, rows):
-    docs = with_extras(table(spark, SCHEMAS["documents"], rows), "row", "score", "lang_pred", "secrets", "a.b", "offset")
+    clashing = "row", "score", "lang_pred", "secrets", "a.b", "offset"
+    docs = with_extras(table(spark, SCHEMAS["documents"], rows), *clashing)
     *filters, (_, pack) = corpus_pipeline.STAGES
     for _, stage in filters:
         kept = stage(spark, docs, data_dir)

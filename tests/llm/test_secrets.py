@@ -42,7 +42,8 @@ def plain_spans(text, classes=()):
 
 
 def jumble(seed):
-    fixed = ["token", "API_KEY", "Passwd", "=", ": ", '"', " ", "\n", "é😀", "\ufeff", "short", "AKIA", "a" * 23, "ſecret="]
+    fixed = ["token", "API_KEY", "Passwd", "ſecret=", "=", ": ", '"', " ", "\n"]
+    fixed += ["é😀", "﻿", "short", "AKIA", "a" * 23]
     drawn = [noise(seed, kind.alphabet, 14 + seed % 20) for kind in CHARACTER_CLASSES]
     return noise(seed, [*fixed, *drawn, noise(seed, "0123456789abcdef", 24)], 30)
 

@@ -50,12 +50,14 @@ def test_the_job_applies_the_rules_and_learns_the_abusive_hosts(spark, larger_sa
         host, path, rule, verdict = plain_rule(page["url"])
         own = found[page["page_id"]]
         assert own[1:5] == (host, path, rule, verdict or ("block" if own.block_probability > 0.8 else "allow"))
-    abusive, others = ([row.block_probability for row in found.values() if ("-" in row.host) == flag] for flag in (1, 0))
+    abusive = [row.block_probability for row in found.values() if "-" in row.host]
+    others = [row.block_probability for row in found.values() if "-" not in row.host]
     assert min(abusive) > 0.5 > sum(others) / len(others)
 
 
 def test_held_out_urls_are_judged_by_their_spelling(spark_at_scale):
-    model = train_url_model(table(spark_at_scale, LABELLED, [*map(invented_url, range(700)), (None, True), ("x", None)]))
+    labelled = [*map(invented_url, range(700)), (None, True), ("x", None)]
+    model = train_url_model(table(spark_at_scale, LABELLED, labelled))
     judged = filter_urls(table(spark_at_scale, LABELLED, list(map(invented_url, range(1000, 1400)))), model).collect()
     assert sum(row.blocked == (row.verdict == "block") for row in judged) / len(judged) > 0.97
 

@@ -18,7 +18,7 @@ from tickfolio.llm.warc import read_warc, write_warc
 
 # Made-up pages, a third of them with one URL and a third with one payload.
 PAGES = [
-    (n, "http://hot.example/" if n % 3 == 0 else f"http://site{n % 17:02}.example/", prose(1 if n % 3 == 1 else n + 99, 150))
+    (n, f"http://{f'site{n % 17:02}' if n % 3 else 'hot'}.example/", prose(1 if n % 3 == 1 else n + 99, 150))
     for n in range(-30, 210)
 ]
 SMALL_FILES = {"file_bytes": 6000, "min_shards": 5}

@@ -91,7 +91,8 @@ def train_boosted_trees(
 
 def _histogram(cells: DataFrame, model: BoostedTrees, tree: Tree) -> list[Row]:
     """The slope and curvature of the loss by leaf, feature and value, in that order."""
-    leaves = cells.select("*", model.probability("features").alias("p"), F.expr(tree.sql("features", True)).alias("leaf"))
+    leaf = F.expr(tree.sql("features", leaf_numbers=True))
+    leaves = cells.withColumns({"p": model.probability("features"), "leaf": leaf})
     gradients = leaves.selectExpr(
         "leaf",
         "features",

@@ -79,7 +79,9 @@ def winnow(words: Words, word_hashes: np.ndarray, window: int, gram_words: int)
     return positions, scrambled(hashes[positions] + np.uint64(window)).view(np.int64)
 
 
-def _scan(documents: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> tuple[DataFrame, DataFrame]:
+def _scan(
+    documents: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
+) -> tuple[DataFrame, DataFrame]:
     """Every document's `row` key and n_words; and the spans and item_ids of those that have a hit."""
     if min(window_words, gram_words) < 1:
         raise ValueError("windows and grams need at least one word")
@@ -115,7 +117,7 @@ def _scan(documents: DataFrame, benchmark: DataFrame, window_words: int, gram_wo
     hits = (
         spans.where("span.end - span.start >= window")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.expr("sort_array(collect_set(span)) AS spans"), F.expr("sort_array(collect_set(item_id)) AS item_ids"))
     )
     return scanned, hits.withColumn("spans", _merged(F.col("spans")))
 
@@ -158,7 +160,8 @@ def _in_context(
 def _bit_filter(fingerprints: DataFrame, count: int) -> np.ndarray:
     """64-bit cells with a bit set for every fingerprint. A crowded filter only lets more rows into the join."""
     cells = min(1 << (max(count, 1) * _FILTER_BITS_PER_FINGERPRINT).bit_length(), MAX_FILTER_BITS) // 64
-    placed = fingerprints.selectExpr(f"shiftright(hash, 6) & {cells - 1} AS cell", "shiftleft(1L, int(hash & 63)) AS bit")
+    cell, bit = f"shiftright(hash, 6) & {cells - 1} AS cell", "shiftleft(1L, int(hash & 63)) AS bit"
+    placed = fingerprints.selectExpr(cell, bit)
     filled = placed.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(cells, np.int64)
     bits[filled["cell"].to_numpy()] = filled["bits"].to_numpy()

@@ -232,4 +232,5 @@ def _report(tile: Tile) -> pa.Table:
 
 def _pairs(tile: Tile) -> pa.Table:
     left, right = np.nonzero(np.triu(tile.similarity))
-    return pa.table({"left_id": tile.ids[left], "right_id": tile.ids[right], "similarity": tile.similarity[left, right]})
+    similarity = tile.similarity[left, right]
+    return pa.table({"left_id": tile.ids[left], "right_id": tile.ids[right], "similarity": similarity})

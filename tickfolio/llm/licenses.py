@@ -71,7 +71,8 @@ def inverse_document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.n
         yield pa.record_batch({"word": np.arange(size + 1), "holders": holders}).filter(holders > 0)
 
     counts = np.zeros(size + 1)
-    for word, holders in texts.mapInArrow(count, "word long, holders long").groupBy("word").agg(F.sum("holders")).collect():
+    tallies = texts.mapInArrow(count, "word long, holders long")
+    for word, holders in tallies.groupBy("word").agg(F.sum("holders")).collect():
         counts[word] = holders
     return np.log((1 + counts[size]) / (1 + counts[:size]))
 
@@ -121,7 +122,8 @@ class _IndexedTemplate:
         words = [numbers[word] for word in spelt]
         needed = math.ceil(round(template.coverage * len(words), 9))
         anchors = np.argsort(-idf[words], kind="stable")[: len(words) - needed + 1].tolist()
-        return cls(words, anchors, [_place_of(phrase, spelt) for phrase in template.key_phrases], needed, template.slack)
+        key_phrases = [_place_of(phrase, spelt) for phrase in template.key_phrases]
+        return cls(words, anchors, key_phrases, needed, template.slack)
 
     def matches(self, postings: _Postings) -> tuple[np.ndarray, np.ndarray]:
         """The places at which the template starts, and the share of its words found at each."""

@@ -115,7 +115,8 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
 def _rows_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each rare word once per batch, so that one that is rare only in training makes no hot key in the join."""
     for batch in batches:
-        uses = pa.table({"key": batch["rare"].flatten(), "row": batch["row"].take(batch["rare"].value_parent_indices())})
+        rare = batch["rare"]
+        uses = pa.table({"key": rare.flatten(), "row": batch["row"].take(rare.value_parent_indices())})
         grouped = uses.group_by("key", use_threads=False).aggregate([("row", "list")])
         yield from grouped.select(["key", "row_list"]).rename_columns(["key", "rows"]).to_batches()
 

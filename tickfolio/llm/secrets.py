@@ -152,7 +152,9 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         )
 
     def moves(codes: Column) -> Column:
-        return F.transform(codes, lambda code, i: F.struct(code.alias("enters"), F.get(codes, i - window).alias("leaves")))
+        return F.transform(
+            codes, lambda code, i: F.struct(code.alias("enters"), F.get(codes, i - window).alias("leaves"))
+        )
 
     codes = F.transform(F.split(value, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
     empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0).cast("long"), F.lit(0).cast("long"))

@@ -132,7 +132,8 @@ class Encoder:
                 yield self.tokenizer.encode(segment.decode(), add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self.segments, self.ids, self.counts = pa.array([], pa.large_string()), np.zeros(0, ID_TYPE), np.zeros(0, np.int32)
+        self.segments = pa.array([], pa.large_string())
+        self.ids, self.counts = np.zeros(0, ID_TYPE), np.zeros(0, np.int32)
 
 
 def _certain_splits(codes: np.ndarray) -> np.ndarray:

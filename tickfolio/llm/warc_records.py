@@ -111,6 +111,5 @@ def _record(fields: dict[str, str], block: bytes) -> Record:
     page_id, refers_to = (
         int(fields[name]) if name in fields else None for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID")
     )
-    return Record(
-        page_id, None if url == NO_URL else url, kind, refers_to, length, digest, payload if kind == "response" else None
-    )
+    held = payload if kind == "response" else None
+    return Record(page_id, None if url == NO_URL else url, kind, refers_to, length, digest, held)
