@@ -1,6 +1,7 @@
 """The similarity join against a comparison of all pairs."""
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -45,11 +46,6 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
-def random_sets(chance, shared, own):
-    common = chance.integers(0, 2**64, shared, np.uint64)
-    return [np.concatenate([common, chance.integers(0, 2**64, own, np.uint64)]) for _ in range(2)]
-
-
 def test_the_job_equals_a_comparison_of_all_pairs(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in stored(sample, "documents").to_pylist()]
     assert_same_table(jobs.similar_documents(spark, sample.folder), plain_classes(rows))
@@ -61,11 +57,27 @@ def test_crowds_of_copies_near_copies_chains_and_a_common_passage(spark):
     texts += [edited(prose(1, 120), n, 1 + n % 3) for n in range(70)] + [prose(1, 120)] * 3
     texts += [" ".join(story[start : start + 100]) for start in range(0, 300, 8)]
     texts += [f"{passage} {prose(100 + n, 8 + n)}" for n in range(50)]
+    texts += [f"{prose(5, 60)} serial{n // 2}" + " more" * (n > 100) for n in range(120)] + [prose(5, 60)]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts, -40))
     assert_same_table(JaccardJoin(documents(spark, rows), block_rows=10).classes(), plain_classes(rows))
 
 
+def test_forms_and_boilerplate_leave_nothing_to_compare_pair_by_pair(spark, monkeypatch):
+    per_tile, compared = JaccardJoin._per_tile, []
+
+    def record(join, members, *arguments):
+        compared.append(members.count())
+        return per_tile(join, members, *arguments)
+
+    monkeypatch.setattr(JaccardJoin, "_per_tile", record)
+    own_words = "array_join(transform(sequence(1, 20), n -> concat('w', id, 'x', n)), ' ')"
+    text = f"if(id < 10000, concat('{prose(6, 40)} no', id), concat('{prose(7, 60)} ', {own_words})) AS text"
+    classes = JaccardJoin(spark.range(20_000).selectExpr("id AS doc_id", text)).classes()
+    assert_same_table(classes, [(n, 0, 9_999) if n < 10_000 else (n, n, 0) for n in range(20_000)])
+    assert compared == [0]
+
+
 def test_odd_rows_pairs_and_deduplication(spark_at_scale):
     nine, long = "a b c d e f g h i", prose(4, 30_000)
     rows = [(1, None), (2, ""), (3, "?!"), (4, "?!"), (5, "!?"), (6, "Two words"), (7, "two, WORDS"), (8, "two")]
@@ -94,16 +106,18 @@ def test_components_of_long_paths_and_hubs(either_spark):
 
 @pytest.mark.parametrize("forest", [Forest(), Forest(target_recall=0.9, trees=16)])
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(forest):
-    chance = np.random.default_rng(0)
-
-    def found(shared, own):
-        labels = forest.labels(random_sets(chance, shared, own))
-        matched = forest.matches(labels, ~np.eye(2, dtype=bool))[0, 1]
-        assert matched == (labels[0] >> TIP_BITS == labels[1] >> TIP_BITS).any()
-        return matched
-
-    assert np.mean([found(8 * size, size) for size in (1, 5, 40) for _ in range(400)]) >= forest.target_recall - 0.001
-    assert np.mean([found(20, 40) for _ in range(400)]) < 0.02
+    chance, pairs = np.random.default_rng(0), 8000
+
+    def share_found(shared, own):
+        drawn = chance.integers(0, 2**64, (pairs, shared + 2 * own), np.uint64)
+        labels = np.stack([forest.labels(drawn[:, own:]), forest.labels(drawn[:, :-own])], axis=1)
+        same_stem = (labels[:, 0] >> TIP_BITS == labels[:, 1] >> TIP_BITS).any(axis=1)
+        assert [forest.matches(pair, ~np.eye(2, dtype=bool))[0, 1] for pair in labels[:300]] == same_stem[:300].tolist()
+        return same_stem.mean()
+
+    sampling_error = math.sqrt(forest.target_recall * (1 - forest.target_recall) / pairs)
+    assert min(share_found(8 * size, size) for size in (1, 20)) >= forest.target_recall - 4 * sampling_error
+    assert share_found(20, 40) < 0.005
 
 
 def test_overlaps_of_rare_and_common_shingles():

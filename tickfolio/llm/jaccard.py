@@ -3,6 +3,7 @@
 1. Documents with equal shingle sets collapse into one representative, however many copies there are.
 2. Each representative is a leaf in every trie of a MinHash LSH forest. Spark range-sorts the leaves, which
    spreads even the largest subtree evenly. Representatives that are chained by subtrees form a neighbourhood.
+   One that is crowded is thinned out and taken apart by `crowds`, which loses no link.
 3. A neighbourhood is cut into blocks of bounded size, and each pair of blocks is a tile. In a tile, prefixes are
    shortened until the target recall is met, and the matched pairs are verified on their whole shingle sets.
 4. Tiles report link counts and spanning edges, never all pairs. Classes are the components of those edges.
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of
+from tickfolio.llm import crowds
 from tickfolio.llm.components import connected_components
 from tickfolio.llm.forest import TIP_BITS, Forest, overlaps, run_starts, shingle_sets
 from tickfolio.llm.tables import id_and_text, row_identity, unused_name
@@ -66,7 +68,10 @@ class JaccardJoin:
         A class is a connected component of the links, named by its smallest id. `n_links` counts the other
         documents that this one is linked to, copies included.
         """
-        reports = pin(self._per_tile(_report, "doc_id long, local_root long, links long"))
+        members, twins = self._members(merge_twins=True)
+        reports = pin(self._per_tile(members, _report, "doc_id long, local_root long, links long"))
+        if twins is not None:
+            reports = reports.unionByName(_twin_reports(twins, reports))
         roots = connected_components(reports.selectExpr("doc_id AS a", "local_root AS b"))
         facts = (
             self._representatives.selectExpr("doc_id", "fingerprint", "doc_id AS root", "copies - 1 AS links")
@@ -82,7 +87,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """The links between representatives: left_id, the larger right_id, and similarity. See `membership`."""
-        return self._per_tile(_pairs, "left_id long, right_id long, similarity double")
+        members, _ = self._members(merge_twins=False)
+        return self._per_tile(members, _pairs, "left_id long, right_id long, similarity double")
 
     def membership(self) -> DataFrame:
         """Each doc_id with its representative_id: the smallest id that has the very same shingles."""
@@ -132,48 +138,36 @@ class JaccardJoin:
         seams = found.where("open_stem IS NOT NULL").withColumn("b", F.min("a").over(Window.partitionBy("open_stem")))
         return found.unionByName(seams)
 
-    def _neighbourhoods(self, edges: DataFrame) -> tuple[DataFrame, int]:
+    def _neighbourhoods(self, representatives: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
         """The representatives that `edges` give company, with their `root` and its `blocks`; and the most blocks."""
         roots = connected_components(edges)
         nodes = roots.union(roots.select("root", "root").distinct()).withColumnRenamed("node", "doc_id")
-        members = pin(self._representatives.select("doc_id", "text_hash", "shingles", "copies").join(nodes, "doc_id"))
+        members = pin(representatives.select("doc_id", "text_hash", "shingles", "copies").join(nodes, "doc_id"))
         places = F.sum(1 + F.floor(F.col("shingles") / SHINGLES_PER_PLACE))
         totals = members.groupBy("root").agg(F.count("*").alias("members"), places.alias("places")).where("members > 1")
         blocks = F.least(F.ceil(F.col("places") / self.block_rows), "members").alias("blocks")
         sized = Lookup(totals.select("root", blocks), "root", most=F.max("blocks"))
         return sized.join(members, "inner"), sized.figures["most"] or 0
 
-    def _rare_shingle_edges(self, crowd: DataFrame) -> DataFrame:
-        """Edges from documents to their rarest shingles, which keep every true link connected.
-
-        Linked documents share at least `threshold` of the shingles of each, so the rarest one that they share
-        is at least that far down the lists of both, counted from the most frequent. Documents that a crowd
-        holds only by a common passage have no such shingle in common, and fall apart.
-        """
-        shingle_words = self.shingle_words
-
-        def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                shingles = np.concatenate(shingle_sets(chunk["text"], shingle_words)).view(np.int64)
-                owners = np.repeat(np.arange(len(chunk)), chunk["shingles"].to_numpy())
-                yield chunk.select(["doc_id", "shingles"]).take(owners).append_column("shingle", pa.array(shingles))
-
-        held = pin(self._with_text(crowd).mapInArrow(shingled, "doc_id long, shingles long, shingle long"))
-        holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle"))
-        ranked = Lookup(holders, "shingle").join(held, "inner").withColumn("rank", rank)
-        rarest = ranked.where(F.col("rank") / F.col("shingles") >= self.forest.threshold)
-        return rarest.selectExpr("doc_id AS a", "shingle AS b")
+    def _members(self, merge_twins: bool) -> tuple[DataFrame, DataFrame | None]:
+        """The members of all neighbourhoods once crowds are taken apart, and any twins that a proxy stands for."""
+        members, most_blocks = self._neighbourhoods(self._representatives, self._subtree_edges())
+        if most_blocks <= CROWDED_BLOCKS:
+            return members, None
+        crowded = F.col("blocks") > CROWDED_BLOCKS
+        crowd, twins, threshold = members.where(crowded), None, self.forest.threshold
+        shared = crowds.shared_shingles(self._with_text(crowd), self.shingle_words)
+        if merge_twins:
+            twins = pin(crowds.twins(crowd, shared, threshold))
+            crowd = crowd.join(twins, "doc_id", "left").where("proxy IS NULL OR proxy = doc_id")
+            crowd = crowd.withColumn("copies", F.coalesce("weight", "copies"))
+        edges = crowds.rare_shingle_edges(shared.join(crowd, "doc_id", "left_semi"), threshold)
+        return members.where(~crowded).unionByName(self._neighbourhoods(crowd, edges)[0]), twins
 
     def _with_text(self, members: DataFrame) -> DataFrame:
         return Lookup(members, "doc_id", "text_hash").join(self._texts, "inner").dropDuplicates(["doc_id"])
 
-    def _per_tile(self, summarise: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
-        members, most_blocks = self._neighbourhoods(self._subtree_edges())
-        if most_blocks > CROWDED_BLOCKS:
-            crowded = F.col("blocks") > CROWDED_BLOCKS
-            taken_apart, _ = self._neighbourhoods(self._rare_shingle_edges(members.where(crowded)))
-            members = members.where(~crowded).unionByName(taken_apart)
+    def _per_tile(self, members: DataFrame, summarise: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
         forest, shingle_words = self.forest, self.shingle_words
 
         def work(rows: pa.Table) -> pa.Table:
@@ -230,6 +224,13 @@ def _report(tile: Tile) -> pa.Table:
     return pa.table({"doc_id": tile.ids, "local_root": tile.ids[roots], "links": links}).filter(links > 0)
 
 
+def _twin_reports(twins: DataFrame, reports: DataFrame) -> DataFrame:
+    """Twins are linked to each other, and to whatever their proxy is linked to."""
+    outward = Lookup(reports.groupBy(F.col("doc_id").alias("proxy")).agg(F.sum("links").alias("outward")), "proxy")
+    links = "fellows + if(doc_id = proxy, 0, coalesce(outward, 0)) AS links"
+    return outward.join(twins).selectExpr("doc_id", "proxy AS local_root", links)
+
+
 def _pairs(tile: Tile) -> pa.Table:
     left, right = np.nonzero(np.triu(tile.similarity))
     similarity = tile.similarity[left, right]
