@@ -52,8 +52,8 @@ _READ_BATCH_BYTES = 8 << 20
 def write_warc(
     pages: DataFrame,
     folder: str,
-    file_bytes: int = 256 << 20,
-    shard_bytes: int = 2 << 30,
+    file_bytes: int = 128 << 20,
+    shard_bytes: int = 512 << 20,
     min_shards: int = 12,
     min_revisit_bytes: int = 0,
     date: str = "1970-01-01T00:00:00Z",
