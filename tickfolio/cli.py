@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,15 +18,17 @@ from tickfolio.sources.flat_csv import write_csv
 from tickfolio.sources.tables import write_table
 
 WRITERS = {"parquet": write_table, "csv": write_csv}
+JOB_MODULES = (series, feeds, files, portfolios, streams, models)
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def available_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of `modules` that take a session and a folder of tables."""
     return {
         name: job
-        for module in (series, feeds, files, portfolios, streams, models)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -37,14 +40,14 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickfolio", description="Market and portfolio analytics on Spark.")
     parser.add_argument("--master", help="Spark master URL; by default the one that Spark is configured with")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
-    run.add_argument("job", choices=available_jobs(), metavar="job")
+    run.add_argument("job", choices=job_names, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("options", nargs="*", type=_option, metavar="name=value", help="for example window=50")
     run.add_argument("--save", metavar="FOLDER", help="replace FOLDER with the result instead of showing it")
@@ -60,12 +63,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one command, with the jobs of `modules`."""
+    jobs = available_jobs(modules)
+    parser = _parser(list(jobs))
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in available_jobs().items():
+        for name, job in jobs.items():
             print(f"{name:30}{job.__doc__}")
     elif arguments.command == "batch":
         folders = arguments.tick_folder, arguments.portfolio_folder, arguments.output_folder
@@ -73,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         summary = run_batch(build_session(arguments.master), *folders, *options)
         summary.show(truncate=False)
     else:
-        job, options = available_jobs()[arguments.job], dict(arguments.options)
+        job, options = jobs[arguments.job], dict(arguments.options)
         accepted = list(inspect.signature(job).parameters)[2:]
         if not set(options) <= set(accepted):
             parser.error(f"{arguments.job} takes these options: {', '.join(accepted) or 'none'}")
