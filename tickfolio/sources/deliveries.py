@@ -22,11 +22,13 @@ LOAD_PREFIX = "load-"
 def read_files(spark: SparkSession, folder: str, source: str, stream: bool = False, **options) -> DataFrame:
     """Read all files under `folder` with a Spark file `source`, at once or as a `stream`.
 
-    Each row also has its `file`, as a path within the folder, the `file_size`, and the `block` that it is in.
+    Each row also has its `file`, as a path within the folder, the full `file_path`, the `file_size`, and the
+    `block` that it is in.
     """
     reader = spark.readStream if stream else spark.read
     return reader.load(folder, source, recursiveFileLookup=True, **options).select(
         _within(spark, folder, "_metadata.file_path"),
+        "_metadata.file_path",
         "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block"),
         "*",
@@ -44,15 +46,15 @@ def listed_files(files: DataFrame, folder: str) -> tuple[Callable[[], DataFrame]
         strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
         sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
         listing = spark._jsparkSession.createDataset(sequence, strings)
-        return DataFrame(listing.toDF(), spark).select(_within(spark, folder, "value"))
+        # Rows spell a local path with one slash after the scheme, and the listing with three.
+        return DataFrame(listing.toDF(), spark).select(_within(spark, folder, "regexp_replace(value, ':///', ':/')"))
 
     return table, len(paths)
 
 
 def _within(spark: SparkSession, folder: str, full_path: str) -> Column:
     """The path below `folder`, or in full if `folder` is the file itself."""
-    below = F.substring_index(full_path, folders.uri(spark, folder).path + "/", -1)
-    return F.regexp_replace(below, "^file:/+", "file:/").alias("file")
+    return F.substring_index(F.expr(full_path), folders.uri(spark, folder).path + "/", -1).alias("file")
 
 
 def with_file_id(rows: DataFrame) -> DataFrame:
