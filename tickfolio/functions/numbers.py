@@ -21,6 +21,11 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def finite_sql(number: str) -> str:
+    """`finite_or_null` as SQL text, which spares long plans many calls into the JVM."""
+    return f"if(abs(double({number})) < double('inf'), double({number}), NULL)"
+
+
 def differs(
     actual: Column | str,
     expected: Column | str,

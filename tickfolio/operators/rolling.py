@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of
+from tickfolio.functions.numbers import finite_sql
 from tickfolio.functions.returns import relative_change, zero_filled_change
-from tickfolio.operators.ticks import clean_prices, filter_symbol, in_series, series_ticks
+from tickfolio.operators.ticks import filter_symbol, in_series_sql, series_ticks
 from tickfolio.plans.moments import check_window, mean, population_std, sample_std, with_moments
 from tickfolio.plans.series import TICK_ORDER, Sample, Series, highest, is_small
 
@@ -100,11 +101,15 @@ def rolling_metrics(
     tiny series of their own.
     """
     hashable = columns_of(ticks, *(name for name, kind in ticks.dtypes if "map<" in kind or "variant" in kind))
-    apart = F.when(in_series(order), 0).otherwise(F.xxhash64(*hashable).bitwiseOR(1))
-    keyed = clean_prices(ticks).withColumn("_apart", apart)
-    prices = {"price": F.expr("if(_apart = 0, price, NULL)"), "_kept": F.expr("if(_apart = 0, NULL, price)")}
-    longest = 0 if is_small(ticks) else math.inf
-    series = Series(keyed.withColumns(prices), order, check_window(window), ("symbol", "_apart"), longest)
+    member, price = in_series_sql(order), finite_sql("price")
+    keyed = ticks.withColumns(
+        {
+            "_apart": F.expr(f"if({member}, 0, xxhash64({', '.join(hashable)}) | 1)"),
+            "_kept": F.expr(f"if({member}, NULL, {price})"),
+            "price": F.expr(f"if({member}, {price}, NULL)"),
+        }
+    )
+    series = Series(keyed, order, check_window(window), ("symbol", "_apart"), 0 if is_small(ticks) else math.inf)
     measured = _measured(series, PRICE_METRICS, window, forward_fill)
     return measured.withColumn("price", F.coalesce("price", "_kept")).drop("_apart", "_kept")
 

@@ -13,19 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of, quoted
-from tickfolio.functions.numbers import finite_or_null
+from tickfolio.functions.numbers import finite_sql
 from tickfolio.plans.series import TICK_ORDER, Series, counted
 from tickfolio.sources.tables import write_table
 
 
 def clean_prices(ticks: DataFrame) -> DataFrame:
     """Make prices doubles, with NaN and infinite ones missing."""
-    return ticks.withColumn("price", finite_or_null("price"))
+    return ticks.withColumn("price", F.expr(finite_sql("price")))
 
 
 def in_series(order: Sequence[str] = TICK_ORDER) -> Column:
     """True for ticks that belong to a series, which takes a symbol and a time."""
-    return F.expr(f"symbol IS NOT NULL AND {quoted(order[0])} IS NOT NULL")
+    return F.expr(in_series_sql(order))
+
+
+def in_series_sql(order: Sequence[str] = TICK_ORDER) -> str:
+    """`in_series` as SQL text."""
+    return f"symbol IS NOT NULL AND {quoted(order[0])} IS NOT NULL"
 
 
 def series_ticks(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFrame:

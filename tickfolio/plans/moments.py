@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of, quoted
-from tickfolio.functions.numbers import finite_or_null
+from tickfolio.functions.numbers import finite_sql
 from tickfolio.plans.series import Series
 
 _FAN_IN = 5
@@ -49,17 +49,17 @@ def with_moments(rows: DataFrame, series: Series, values: Sequence[str], lengths
 
 def mean(value: str, length: int) -> Column:
     """The mean of the last `length` values."""
-    return finite_or_null(F.expr(_mean(value, length)))
+    return F.expr(finite_sql(_mean(value, length)))
 
 
 def sample_std(value: str, length: int) -> Column:
     """Their sample standard deviation; NULL for a window of one."""
-    return finite_or_null(F.expr(f"sqrt(try_divide({_squares(value, length)}, {length - 1}d))"))
+    return F.expr(finite_sql(f"sqrt(try_divide({_squares(value, length)}, {length - 1}d))"))
 
 
 def population_std(value: str, length: int) -> Column:
     """Their population standard deviation."""
-    return finite_or_null(F.expr(f"sqrt({_squares(value, length)} / {length}d)"))
+    return F.expr(finite_sql(f"sqrt({_squares(value, length)} / {length}d)"))
 
 
 def _mean(value: str, length: int) -> str:

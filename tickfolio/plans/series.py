@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of, quoted
 from tickfolio.plans import sizes
-from tickfolio.plans.scratch import pin, pin_and_measure
+from tickfolio.plans.scratch import pin_and_measure
 
 #: The order of a symbol's ticks: the time column first, then whatever breaks ties.
 TICK_ORDER = ("ts", "seq")
@@ -80,19 +80,25 @@ class Sample(NamedTuple):
 
     rows: DataFrame | None
     fraction: float = 0
+    #: About how many rows of the table share a key at most.
+    longest: float = 0
 
     @classmethod
-    def of(cls, table: DataFrame, lookback: int = 0) -> Sample:
+    def of(cls, table: DataFrame, lookback: int = 0, keys: Sequence[str] = ()) -> Sample:
         """A sample that is dense enough to cut the shortest slices for this `lookback`."""
         if is_small(table):
             return cls(None)
         shortest = sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING, MIN_SLICE_ROWS)
         fraction = min(1.0, _sampled_per_slice(lookback, shortest) / shortest)
-        return cls(pin(table.sample(fraction, seed=0)), fraction)
+        # A frequent-items sketch of k counters is off by at most 3.5 / k of the rows.
+        top = f"get(approx_top_k(xxhash64({', '.join(['0', *map(quoted, keys)])}), 1, 350), 0).count"
+        longest = F.expr(f"coalesce({top}, 0) + count(*) / 100")
+        rows, figures = pin_and_measure(table.sample(fraction, seed=0), longest=longest)
+        return cls(rows, fraction, figures["longest"] / fraction)
 
     def through(self, derive: Callable[[DataFrame], DataFrame]) -> Sample:
         """The sample of a table that `derive` makes, row by row, from the sampled one."""
-        return self if self.rows is None else Sample(derive(self.rows), self.fraction)
+        return self if self.rows is None else self._replace(rows=derive(self.rows))
 
 
 def _sampled_per_slice(lookback: int, slice_rows: int) -> int:
@@ -118,9 +124,10 @@ class Series:
     ):
         self.table, self.keys, self.order = table, list(keys), list(order)
         self._cuts, self._most_cuts = None, 0
-        if longest > sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING, NEVER_CUT_ROWS):
-            sample = sample or Sample.of(table.select(*self.keys, *self.order), lookback)
-            if sample.rows is not None and (slice_rows := self._slice_rows(sample, lookback)):
+        uncut = sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING, NEVER_CUT_ROWS)
+        if longest > uncut:
+            sample = sample or Sample.of(table.select(*self.keys, *self.order), lookback, self.keys)
+            if sample.longest > uncut and (slice_rows := self._slice_rows(sample, lookback)):
                 self._cuts, self._most_cuts = self._choose_cuts(sample, lookback, slice_rows)
         self.is_sliced = self._most_cuts > 0
         self.partition = [*self.keys, SLICE] if self.is_sliced else self.keys
