@@ -17,6 +17,8 @@ ROWS_PER_SALT = 500_000
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 10_000
 _SAMPLED_PER_SALT = 100
+# What a broadcast hash table spends on a row beside its values.
+_HASH_ENTRY_BYTES = 32
 
 
 class Lookup:
@@ -31,7 +33,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, *keys: str, **aggregates: Column):
         self.keys = list(keys)
-        self.table, self.figures = pin_and_measure(table, bytes=F.sum(sizes.row_bytes(table.schema)), **aggregates)
+        size = F.sum(sizes.row_bytes(table.schema) + _HASH_ENTRY_BYTES)
+        self.table, self.figures = pin_and_measure(table, bytes=size, **aggregates)
         limit = sizes.setting(table.sparkSession, sizes.BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
         self.is_small = (self.figures["bytes"] or 0) <= limit
 
