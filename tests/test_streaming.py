@@ -2,7 +2,10 @@
 
 import itertools
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlsplit
 
 import pytest
@@ -48,8 +51,9 @@ def test_an_uncommitted_load_is_invisible_and_is_written_again(spark, tmp_path):
     assert stored.read().count() == 3
 
 
-def finished_despite_stops(job, spark, data_dir, output, monkeypatch):
-    """Run a job again and again, stopping it once after each table's write in its second load."""
+@contextmanager
+def stopping_after_writes():
+    """Gives a function that runs a job to its end, stopping it once after each table's write in its second load."""
     append, writes = AppendTable.append, Counter()
 
     def append_and_stop(stored, rows, load):
@@ -58,15 +62,18 @@ def finished_despite_stops(job, spark, data_dir, output, monkeypatch):
         if writes[stored.folder] == 2:
             raise OSError("stopped for the test")
 
-    monkeypatch.setattr(AppendTable, "append", append_and_stop)
-    for stops in itertools.count():
-        try:
-            result = job(spark, data_dir, str(output))
-        except (OSError, StreamingQueryException) as error:
-            assert "stopped for the test" in str(error)
-        else:
-            assert stops == len(writes) > 0
-            return result
+    def finish(job, spark, data_dir, output):
+        for stops in itertools.count():
+            try:
+                result = job(spark, data_dir, str(output))
+            except (OSError, StreamingQueryException) as error:
+                assert "stopped for the test" in str(error)
+            else:
+                assert stops == sum(folder.startswith(str(output)) for folder in list(writes)) > 0
+                return result
+
+    with mock.patch.object(AppendTable, "append", append_and_stop):
+        yield finish
 
 
 MAINTAINED = {
@@ -84,11 +91,18 @@ MAINTAINED = {
 }
 
 
+@pytest.fixture(scope="module")
+def stopped_runs(spark, awkward, tmp_path_factory):
+    """The outcome of every maintained job. They run several at a time to save waiting."""
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in reversed(MAINTAINED)}
+    with stopping_after_writes() as finish, ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(finish, job, spark, awkward.folder, folder) for job, folder in folders.items()}
+
+
 @pytest.mark.parametrize("job", MAINTAINED, ids=lambda job: job.__name__)
-def test_stopping_after_every_write_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, job):
-    result = finished_despite_stops(job, spark, awkward.folder, tmp_path, monkeypatch)
+def test_stopping_after_every_write_loses_and_doubles_nothing(spark, awkward, stopped_runs, job):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert_same_table(result, awkward.query(MAINTAINED[job]))
+    assert_same_table(stopped_runs[job].result(), awkward.query(MAINTAINED[job]))
 
 
 @pytest.fixture
@@ -103,8 +117,9 @@ def resent(tmp_path_factory):
     )
 
 
-def test_stopping_the_portfolio_store_after_every_write(spark, resent, tmp_path, monkeypatch):
-    stored = finished_despite_stops(streams.upsert_portfolio_files, spark, resent, tmp_path, monkeypatch)
+def test_stopping_the_portfolio_store_after_every_write(spark, resent, tmp_path):
+    with stopping_after_writes() as finish:
+        stored = finish(streams.upsert_portfolio_files, spark, resent, tmp_path)
     assert_same_table(stored.select("file_name", "quantity"), [("first", 0), ("a", 5), ("last", 9)])
 
 
@@ -124,7 +139,8 @@ def test_stopping_the_csv_ingest_while_files_land_and_after_every_write(spark, r
     resumed = streams.stream_tick_csv_ingest(spark, resent, f"{tmp_path}/a")
     assert_same_table(resumed.select("file_name", "price"), expected)
 
-    loaded = finished_despite_stops(streams.stream_tick_csv_ingest, spark, resent, tmp_path / "b", monkeypatch)
+    with stopping_after_writes() as finish:
+        loaded = finish(streams.stream_tick_csv_ingest, spark, resent, tmp_path / "b")
     assert_same_table(loaded.select("file_name", "price"), expected)
 
 
