@@ -3,12 +3,14 @@
 import itertools
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward_data import SYMBOLS, awkward_tables, write_tables
 from tests.brute_force import house_documents, snapshot_of, snapshot_rows
-from tests.support import assert_same_table, table
-from tickfolio.jobs import portfolios, series_sql
+from tests.support import DataSet, assert_same_table, table
+from tickfolio.jobs import portfolios, portfolios_sql, series_sql, streams, streams_sql
 from tickfolio.operators import overlap
 from tickfolio.operators.hierarchy import hierarchy_audit, near_paths, node_paths
 from tickfolio.operators.rollup import roll_up
@@ -102,6 +104,26 @@ def test_a_tree_three_hundred_levels_deep_is_rolled_up_and_nested(spark):
     assert figures == [(total, 0.5, -0.3) for total in range(300, 0, -1)]
 
 
+def test_deep_bushy_trees_give_the_same_results_as_their_sql_and_a_recursion(spark, tmp_path):
+    dice, tables = random.Random(4), awkward_tables()
+    ids = dice.sample(range(1000), 240)
+    nodes = [(node, dice.choice(ids[max(n - 3, 0) : n]) if n % 200 else None, "", "") for n, node in enumerate(ids)]
+    held = [(n, dice.choice(ids), dice.choice(SYMBOLS[:3]), dice.choice([1, 2, 3, -4]), 1) for n in range(400)]
+    held.append((400, ids[-1], "UNKNOWN", 1, 1))
+    data = DataSet(write_tables(tmp_path, ticks=tables["ticks"], portfolio_nodes=nodes, positions=held))
+    definitions = {
+        portfolios.risk_contributions: portfolios_sql.RISK_CONTRIBUTIONS,
+        portfolios.valuation_gaps: portfolios_sql.VALUATION_GAPS,
+        portfolios.worst_holding: portfolios_sql.WORST_HOLDING,
+        streams.stream_portfolio_values: streams_sql.PORTFOLIO_VALUES,
+    }
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda job: job(spark, data.folder).toArrow(), definitions)
+        test_house_snapshots_equal_a_recursive_valuation(spark, data)
+        for result, sql in zip(results, definitions.values()):
+            assert_same_table(result, data.query(sql))
+
+
 def test_a_chain_of_a_hundred_thousand_nodes_rolls_up_through_its_gates(spark):
     # Every node holds 1. Node 60,000 is so short that totals stay below zero for 1,500 levels above it.
     size, short = 100_000, 60_000

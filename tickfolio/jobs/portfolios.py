@@ -24,7 +24,7 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = hierarchy.node_paths(rollup.named(_nodes(spark, data_dir, "name")))
+    paths = hierarchy.near_paths(rollup.named(_nodes(spark, data_dir, "name")))
     return snapshot.snapshot_parts(paths, position_metrics(spark, data_dir))
 
 
@@ -110,18 +110,18 @@ def snapshot_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its top-level portfolio's volatility that each position contributes."""
-    return rollup.risk_contributions(hierarchy.node_paths(_nodes(spark, data_dir)), position_metrics(spark, data_dir))
+    return rollup.risk_contributions(hierarchy.near_paths(_nodes(spark, data_dir)), position_metrics(spark, data_dir))
 
 
 def valuation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolios that lose their total through unvalued holdings, and what can still be valued."""
-    return rollup.valuation_gaps(hierarchy.node_paths(_nodes(spark, data_dir)), market_value(spark, data_dir))
+    return rollup.valuation_gaps(hierarchy.near_paths(_nodes(spark, data_dir)), market_value(spark, data_dir))
 
 
 def worst_holding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position that sets each portfolio's maximum drawdown."""
     positions = valuation.join_market_data(_positions(spark, data_dir), max_drawdown(spark, data_dir))
-    return rollup.worst_holdings(hierarchy.node_paths(_nodes(spark, data_dir)), positions)
+    return rollup.worst_holdings(hierarchy.near_paths(_nodes(spark, data_dir)), positions)
 
 
 def lookthrough_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,16 @@ depth limit, and cycles and missing parents neither hang nor fail a job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfolio.functions.columns import columns_of
 from tickfolio.plans.lookup import Lookup
+from tickfolio.plans.scratch import pin
+from tickfolio.plans.series import Carry, Series
 
 # Against a broadcast table, further jumps within one pass cost no shuffle.
 _JUMPS_PER_BROADCAST = 3
@@ -85,19 +89,76 @@ def near_paths(nodes: DataFrame) -> DataFrame:
     return node_paths(nodes, 1 + NEAR_ANCESTORS)
 
 
-def longer_strides(paths: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Tables of paths that take ever longer steps, for as long as some tree is deep enough to have such a step.
+class Ancestry:
+    """Aggregates over each node's subtree or over its ancestors, at a cost that grows with the log of the depth.
 
-    With n `NEAR_ANCESTORS`, the first lists every n-th ancestor, the next every n*n-th, and so on. Like the digits
-    of a number, one of the first n entries of each path, `paths` included, leads to any ancestor in exactly one
-    way. The columns `by` tell apart forests that reuse node ids.
+    `paths` comes from `near_paths`; the columns `by` tell apart forests that reuse node ids. With n
+    `NEAR_ANCESTORS`, deep trees get further `strides`: tables of paths that list every n-th ancestor, every n*n-th,
+    and so on. Like the digits of a number, one of the first n entries of each path leads to any ancestor in
+    exactly one way. If the length of the `longest` path is known, pass it to save a job.
     """
-    goes_on = F.size("path") > NEAR_ANCESTORS
-    while not paths.where(goes_on).isEmpty():
-        far_parent = F.struct(*by, F.col("path")[NEAR_ANCESTORS].alias("node_id"))
-        steps = paths.select(F.struct(*by, "node_id").alias("node_id"), F.when(goes_on, far_parent).alias("parent_id"))
-        paths = near_paths(steps).selectExpr("node_id.*", "path.node_id AS path")
-        yield paths
+
+    def __init__(self, paths: DataFrame, by: Sequence[str] = (), longest: float = math.inf):
+        self.by, self.key = list(by), [*by, "node_id"]
+        self.strides = [paths.select(*self.key, "path")]
+        goes_on = F.size("path") > NEAR_ANCESTORS
+        while longest > NEAR_ANCESTORS and not self.strides[-1].where(goes_on).isEmpty():
+            far_parent = F.when(goes_on, F.struct(*by, F.col("path")[NEAR_ANCESTORS].alias("node_id")))
+            links = self.strides[-1].select(F.struct(*self.key).alias("node_id"), far_parent.alias("parent_id"))
+            self.strides.append(near_paths(links).selectExpr("node_id.*", "path.node_id AS path"))
+
+    @staticmethod
+    def steps(paths: DataFrame) -> DataFrame:
+        """One row for each `node_id` within one stride of `source_id`, `dist` entries along its path."""
+        step = f"posexplode(slice(path, 1, {NEAR_ANCESTORS})) AS (dist, node_id)"
+        return paths.selectExpr(*columns_of(paths, "node_id", "path"), "node_id AS source_id", step)
+
+    def over_subtrees(self, rows: DataFrame, *apart_by: str, **aggregates: Column) -> DataFrame:
+        """For each node, aggregates of the `rows` of its subtree, where `dist` counts the levels climbed.
+
+        Each aggregate is applied to its own results again, so it must be named after the column that it reads.
+        """
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        for power, paths in enumerate(self.strides):
+            climbed = self.steps(Lookup(paths, *self.key).join(rows, "inner"))
+            in_levels = climbed.withColumn("dist", F.col("dist") * NEAR_ANCESTORS**power)
+            rows = in_levels.groupBy(*self.key, *apart_by).agg(*named)
+        return rows
+
+    def over_ancestors(self, nodes: DataFrame, **aggregates: Column) -> DataFrame:
+        """The same over each node and all above it, from a table with one row for every node."""
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        for paths in self.strides:
+            above = Lookup(nodes, *self.key).join(self.steps(paths), "inner")
+            nodes = above.groupBy(*self.by, F.col("source_id").alias("node_id")).agg(*named)
+        return nodes
+
+
+def in_reading_order(paths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add `root_id`, `depth` and a `place` that sorts each tree of `near_paths` depth first, siblings by id.
+
+    Where paths are whole, they are that order. Otherwise a node's place is its parent's, plus one, plus the sizes
+    of the subtrees of its earlier siblings.
+    """
+    ancestry, root = Ancestry(paths, by), "element_at(path, -1) AS root_id"
+    if len(ancestry.strides) == 1:
+        return paths.selectExpr("*", root, "array_size(path) - 1 AS depth", "reverse(path) AS place")
+    key, near = ancestry.key, ancestry.strides[0]
+    sizes = ancestry.over_subtrees(near.select(*key, F.lit(1).alias("size")), size=F.sum("size"))
+    nodes = pin(near.join(sizes, key).selectExpr("*", "get(path, 1) AS parent_id"))
+    siblings = Series(nodes.where("parent_id IS NOT NULL"), order=("node_id",), keys=(*by, "parent_id"))
+    so_far = F.coalesce("earlier", F.lit(0)) + F.sum("size").over(siblings.so_far)
+    children = siblings.rows(earlier=Carry(F.sum("size"), F.sum)).select(
+        *key, F.lit(1).alias("depth"), (so_far - F.col("size") + 1).alias("place")
+    )
+    roots = nodes.where("parent_id IS NULL").selectExpr(*key, root, "0 AS depth", "0L AS place")
+    placed = ancestry.over_ancestors(
+        roots.unionByName(children, allowMissingColumns=True),
+        root_id=F.max("root_id"),
+        depth=F.sum("depth").cast("int"),
+        place=F.sum("place"),
+    )
+    return pin(paths.join(placed, key))
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ These rules are recursive, but they need no pass per level. Totals are plain sum
 and they decide which *gates* are open. A position's risk then reaches an ancestor exactly when every gate
 on the way up is open. Both travel a bounded number of steps at a time, in strides that grow geometrically.
 
-Throughout, `nodes` has `node_id` and `path`, and `positions` has `node_id` and the columns of
+Throughout, `nodes` has `node_id` and the `path` of `near_paths`, and `positions` has `node_id` and the columns of
 `position_metrics`. The columns `by`, in both, tell apart forests that reuse node ids.
 """
 
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tickfolio.functions.columns import columns_of
 from tickfolio.functions.money import Ledger, largest
 from tickfolio.functions.numbers import finite_or_null, strict_sum
-from tickfolio.operators.hierarchy import NEAR_ANCESTORS, longer_strides, near_paths
+from tickfolio.operators.hierarchy import Ancestry, near_paths
 from tickfolio.operators.valuation import position_metrics
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import pin_and_measure
+from tickfolio.plans.scratch import pin, pin_and_measure
 
 #: The name of a portfolio that has none.
 DEFAULT_NAME = "Portfolio"
@@ -75,7 +75,7 @@ def node_own_metrics(nodes: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 class _Forest:
-    """Nodes with the totals of their `own` positions, computed once, and the `strides` that lead up from them."""
+    """Nodes with the totals of their `own` positions, computed once, and their `ancestry`."""
 
     def __init__(self, nodes: DataFrame, positions: DataFrame, by: Sequence[str] = ()):
         self.by, self.key = list(by), [*by, "node_id"]
@@ -87,8 +87,7 @@ class _Forest:
                 _with_own_risk(nodes, positions, needed, by), value=F.max("own_max"), path=F.max(F.size("path"))
             )
             needed = Ledger(figures["value"] or 0)
-        near = self.own.select(*self.key, "path")
-        self.strides = [near, *(longer_strides(near, by) if (figures["path"] or 0) > NEAR_ANCESTORS else ())]
+        self.ancestry = Ancestry(self.own, by, longest=figures["path"] or 0)
 
     def gates(self) -> DataFrame:
         """Each node's subtree figures, whether its two gates are open, and the `risk` that its own one admits."""
@@ -101,9 +100,9 @@ class _Forest:
             ledger.zero().alias("below"),
             F.col("own_drawdown").alias("max_drawdown"),
         )
-        for number, paths in enumerate(self.strides):
+        for number, paths in enumerate(self.ancestry.strides):
             rows = (
-                _steps(rows.join(paths, self.key) if number else rows)
+                Ancestry.steps(rows.join(paths, self.key) if number else rows)
                 .groupBy(*self.key)
                 .agg(
                     F.max(F.when(at_home, F.col("own_risk"))).alias("own_risk"),
@@ -131,10 +130,10 @@ class _Forest:
         state, source = self.gates().withColumn("clear", F.lit(True)), Window.partitionBy(*self.by, "source_id")
         barrier = F.expr("CASE WHEN dist > 0 AND NOT admits_below THEN dist WHEN NOT clear THEN dist + 1 END")
         sent = {"barrier": F.min(barrier).over(source), "sent": F.max(F.expr("if(dist = 0, risk, NULL)")).over(source)}
-        for paths in self.strides:
+        for paths in self.ancestry.strides:
             state = (
                 Lookup(state, *self.key)
-                .join(_steps(paths), "inner")
+                .join(Ancestry.steps(paths), "inner")
                 .withColumns(sent)
                 .groupBy(*self.key)
                 .agg(
@@ -146,17 +145,10 @@ class _Forest:
         return state
 
 
-def _steps(paths: DataFrame) -> DataFrame:
-    """One row for each node within one stride of `source_id`, `dist` entries along its path."""
-    step = f"posexplode(slice(path, 1, {NEAR_ANCESTORS})) AS (dist, node_id)"
-    return paths.selectExpr(*columns_of(paths, "node_id", "path"), "node_id AS source_id", step)
-
-
 def roll_up(nodes: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `total_value`, `aggregate_volatility` and `max_drawdown` of its whole subtree to every node.
 
-    `max_drawdown` is that of the worst single holding, not of the portfolio's value. The paths of `near_paths`
-    are enough, at any depth.
+    `max_drawdown` is that of the worst single holding, not of the portfolio's value.
     """
     forest = _Forest(nodes, positions, by)
     volatility = finite_or_null(F.expr("if(total_value > 0, risk / total_value, 0d)"))
@@ -176,21 +168,17 @@ def portfolio_rollup(nodes: DataFrame, holdings: DataFrame, risk: DataFrame) ->
 
 
 def risk_contributions(nodes: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each position's share of its root's `aggregate_volatility`; 0 if a gate on its whole `path` is closed."""
-    nodes = nodes.select("node_id", "path")
-    ancestors = nodes.selectExpr("node_id AS holder", "element_at(path, -1) AS root_id", "explode(path) AS node_id")
-    holders = (
-        Lookup(_Forest(nodes, positions).gates(), "node_id")
-        .join(ancestors, "inner")
-        .groupBy("holder", "root_id")
-        .agg(
-            F.expr("bool_and(if(node_id = holder, admits_own, admits_below)) AS counted"),
-            F.expr("max(total_value) FILTER (WHERE node_id = root_id) AS total_value"),
-        )
-        .withColumnRenamed("holder", "node_id")
+    """Each position's share of its root's `aggregate_volatility`; 0 if a gate on the way up is closed."""
+    forest = _Forest(nodes.select("node_id", "path"), positions)
+    gates = pin(forest.gates().join(forest.own.selectExpr("node_id", "size(path) = 1 AS is_root"), "node_id"))
+    root = "if(is_root, struct(node_id AS root_id, total_value AS root_value), NULL) AS root"
+    above = forest.ancestry.over_ancestors(
+        gates.selectExpr("node_id", "int(NOT admits_below) AS closed", root), closed=F.sum("closed"), root=F.max("root")
     )
-    return Lookup(holders, "node_id").join(positions, "inner").selectExpr(
-        "position_id", "root_id", "counted", "if(counted, value * volatility / total_value, 0d) AS contribution"
+    counted = "admits_own AND closed = int(NOT admits_below) AS counted"
+    holders = Lookup(gates.join(above, "node_id").selectExpr("node_id", counted, "root.*"), "node_id")
+    return holders.join(positions, "inner").selectExpr(
+        "position_id", "root_id", "counted", "if(counted, value * volatility / root_value, 0d) AS contribution"
     )
 
 
@@ -201,14 +189,13 @@ def valuation_gaps(nodes: DataFrame, positions: DataFrame) -> DataFrame:
         F.count("*").alias("held"), F.count("value").alias("valued"), ledger.sum("value").alias("total")
     )
     return (
-        Lookup(nodes.select("node_id", "path"), "node_id")
-        .join(own, "inner")
-        .withColumn("node_id", F.explode("path"))
+        Ancestry(nodes)
+        .over_subtrees(own, "unvalued_symbol", held=F.sum("held"), valued=F.sum("valued"), total=ledger.add("total"))
         .groupBy("node_id")
         .agg(
             F.sum("held").alias("position_count"),
             F.expr("sum(held - valued) AS unvalued_count"),
-            F.count_distinct("unvalued_symbol").alias("unvalued_symbols"),
+            F.count("unvalued_symbol").alias("unvalued_symbols"),
             ledger.amount(ledger.add("total")).alias("valued_total"),
         )
         .where("unvalued_count > 0")
@@ -220,12 +207,8 @@ def worst_holdings(nodes: DataFrame, positions: DataFrame) -> DataFrame:
     own = (
         positions.where("drawdown < 0")
         .groupBy("node_id")
-        .agg(F.expr("min(struct(drawdown, position_id, symbol)) AS worst"))
-    )
-    return (
-        nodes.join(own, "node_id")
-        .selectExpr("posexplode(path) AS (dist, node_id)", "worst.*")
-        .groupBy("node_id")
-        .agg(F.expr("min(struct(drawdown, position_id, symbol, dist)) AS worst"))
-        .select("node_id", "worst.position_id", "worst.symbol", "worst.drawdown", "worst.dist")
+        .agg(F.expr("min(struct(drawdown, position_id, symbol, 0 AS dist)) AS worst"))
     )
+    seen_from_above = F.col("worst").withField("dist", F.col("worst.dist") + F.col("dist"))
+    worst = Ancestry(nodes).over_subtrees(own, worst=F.min(seen_from_above))
+    return worst.select("node_id", "worst.position_id", "worst.symbol", "worst.drawdown", "worst.dist")

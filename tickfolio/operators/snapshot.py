@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.operators.feeds import concat_tables
+from tickfolio.operators.hierarchy import in_reading_order
 from tickfolio.operators.rollup import NODE_METRICS, roll_up
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.series import Series
@@ -49,14 +50,10 @@ def snapshot_parts(
     This is the form for trees of any size: a large tree is spread over many tasks. The arguments are those
     of `roll_up`, with a `name` on each node. Children follow `node_id`, and `sub_portfolios` is left out
     where there are none. Parts count their own nodes and positions, the first has the `total_value`, and the
-    last `is_last`. Nodes need their whole `path`, unless they bring `root_id`, `depth` and a `place` that sorts
-    them in reading order.
+    last `is_last`. Nodes may bring their own columns of `in_reading_order`.
     """
     tree = [*by, "root_id"]
-    if "place" not in nodes.columns:
-        nodes = nodes.selectExpr(
-            "*", "element_at(path, -1) AS root_id", "reverse(path) AS place", "array_size(path) - 1 AS depth"
-        )
+    nodes = nodes if "place" in nodes.columns else in_reading_order(nodes, by)
     rolled = Lookup(roll_up(nodes, positions, by).drop("path"), *by, "node_id")
     node_text = F.concat(open_json(["name", *NODE_METRICS]), F.lit(',"positions":[')).alias("text")
     position_text = F.concat(open_json(POSITION_FIELDS), F.lit("}")).alias("text")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickfolio.functions.money import TOTAL_TYPE, Ledger, difference, largest, plus
 from tickfolio.functions.numbers import finite_or_null
 from tickfolio.operators.feeds import concat_tables
-from tickfolio.operators.hierarchy import near_paths, node_paths, node_roots
+from tickfolio.operators.hierarchy import Ancestry, near_paths, node_roots
 from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.operators.rollup import roll_up
 from tickfolio.operators.ticks import series_ticks
@@ -33,7 +33,7 @@ class PortfolioValues(Updater):
     def __init__(self, spark: SparkSession, folder: str, nodes: DataFrame, positions: DataFrame):
         prices = "symbol string, ts timestamp_ntz, seq long, price double"
         values = f"node_id long, total {TOTAL_TYPE}, unvalued long, as_of timestamp_ntz"
-        self.paths = node_paths(nodes.select("node_id", "parent_id"))
+        self.ancestry = Ancestry(near_paths(nodes.select("node_id", "parent_id")))
         self.positions = positions.select("position_id", "node_id", "symbol", "quantity")
         self.largest_quantity = largest(positions, "quantity")
         self.prices = KeyedTable(spark, f"{folder}/prices", prices, ["symbol"])
@@ -64,18 +64,10 @@ class PortfolioValues(Updater):
             F.expr(f"count({'*' if opening else 'old_worth'}) - count(new_worth) AS unvalued"),
             F.max("ts").alias("as_of"),
         )
-        changes = Lookup(
-            Lookup(own, "node_id")
-            .join(self.paths, how)
-            .withColumn("node_id", F.explode("path"))
-            .groupBy("node_id")
-            .agg(
-                ledger.add("change").alias("change"),
-                F.sum("unvalued").alias("unvalued"),
-                F.max("as_of").alias("as_of"),
-            ),
-            "node_id",
-        )
+        sums = {"change": ledger.add("change"), "unvalued": F.sum("unvalued"), "as_of": F.max("as_of")}
+        if opening:
+            own = concat_tables(own, self.ancestry.strides[0].select("node_id"))
+        changes = Lookup(self.ancestry.over_subtrees(own, **sums), "node_id")
         stored = self.values.current(load, lambda values: changes.join(values, "left_semi"))
         totals = changes.table.join(stored.selectExpr("node_id", "struct(*) AS old"), "node_id", "left").select(
             "node_id",
