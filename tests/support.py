@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -14,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickfolio.session import build_session
-from tickfolio.sources.tables import SCHEMAS
 
 START = dt.datetime(2025, 3, 3, 14, 30)
 
@@ -42,8 +42,8 @@ class DataSet:
     def __init__(self, folder: str):
         self.folder = str(folder)
         self._duck = duckdb.connect()
-        for name in SCHEMAS:
-            self._duck.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            self._duck.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
 
     def query(self, sql: str, **extra_tables: pa.Table) -> pa.Table:
         for name, rows in extra_tables.items():

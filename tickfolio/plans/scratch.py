@@ -29,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tickfolio-")
+        folder = f"{tempfile.gettempdir()}/tickfolio-{uuid.uuid4().hex}"
+        folders.make_temporary(spark, folder)
     if not active:
         context.setCheckpointDir(folder)
     return folder
