@@ -18,8 +18,8 @@ from tickfolio.llm.secrets import redact_secrets
 from tickfolio.llm.tables import read_table
 from tickfolio.plans.scratch import scratch_folder
 
-#: Text in an unknown script scores near 0. Even a single word of a known language seldom scores below this.
-MIN_LANGUAGE_SCORE = 0.2
+#: Below one half, none of the one-versus-rest classifiers claims the text.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
