@@ -112,7 +112,7 @@ class PortfolioDocuments:
         types = "name string, positions array<struct<symbol string, quantity double>>"
         trees = documents.select(*self.origin, _tree("body", _portfolio_fields, types, node_paths).alias("tree"))
         self._trees, figures = pin_and_measure(trees, documents=F.count("*"))
-        self._parsed = figures["documents"]
+        self._judged, self._parsed = self._trees, figures["documents"]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, node_paths: bool = True) -> PortfolioDocuments:
@@ -124,7 +124,7 @@ class PortfolioDocuments:
         if count > documents._parsed:
             empty = with_file_id(listed().join(documents._trees, "file", "left_anti"))
             refused = empty.selectExpr("*", "struct('the file is empty' AS reason) AS tree")
-            documents._trees = concat_tables(documents._trees, refused)
+            documents._judged = concat_tables(documents._trees, refused)
         return documents
 
     @classmethod
@@ -135,7 +135,7 @@ class PortfolioDocuments:
     def verdicts(self) -> DataFrame:
         """One row per document: whether it is `valid`, with its size if so and the `reason` if not."""
         return self._select(
-            self._trees,
+            self._judged,
             "tree.reason IS NULL AS valid",
             "cast(array_size(tree.nodes) AS long) AS node_count",
             "aggregate(tree.nodes.positions, 0L, (total, held) -> total + size(held)) AS position_count",
@@ -148,7 +148,7 @@ class PortfolioDocuments:
 
     def rejected(self) -> DataFrame:
         """The invalid documents, each with a `reason`."""
-        return self._select(self._trees.where("tree.reason IS NOT NULL"), "tree.reason")
+        return self._select(self._judged.where("tree.reason IS NOT NULL"), "tree.reason")
 
     def nodes(self) -> DataFrame:
         """One row per node. `node_path` lists child indexes from the root, as in '/0/2/'.
