@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents, in_any_order, prose, stored, with_extras, words_of
+from tests.llm.corpus import documents, in_any_order, prose, with_extras, words_of
 from tests.support import assert_same_table, table
 from tickfolio.llm import jobs, jobs_sql
 from tickfolio.llm.decontamination import benchmark_overlap, decontaminate, winnow
@@ -36,8 +36,7 @@ def coin_flips(seed, count):
 
 
 def test_the_job_equals_its_sql(spark, larger_sample):
-    tables = {name: stored(larger_sample, name) for name in ("documents", "benchmark")}
-    expected = larger_sample.query(jobs_sql.DOCUMENT_CONTAMINATION, **tables)
+    expected = larger_sample.query(jobs_sql.DOCUMENT_CONTAMINATION)
     assert any(expected["contaminated"].to_pylist())
     assert_same_table(jobs.document_contamination(spark, larger_sample.folder), expected)
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.corpus import stored, with_extras
+from tests.llm.corpus import with_extras
 from tests.support import assert_same_table, table
 from tickfolio.llm import jobs, jobs_sql
 from tickfolio.llm.topk import SortedLists, quantized, top_k_search
@@ -20,7 +20,7 @@ def brute_force(queries, candidates, k):
 
 
 def test_the_job_equals_its_sql(spark, sample):
-    expected = sample.query(jobs_sql.TOP_INNER_PRODUCTS, embeddings=stored(sample, "embeddings"))
+    expected = sample.query(jobs_sql.TOP_INNER_PRODUCTS)
     assert_same_table(jobs.top_inner_products(spark, sample.folder), expected)
 
 
@@ -32,8 +32,8 @@ def test_many_blocks_with_ties_and_a_large_group_of_equal_vectors(spark):
     assert_same_table(found, list(brute_force(rows[::5], rows, 7)))
 
 
-def test_odd_rows_and_scores_beyond_double_precision(spark):
-    big = 2**31 - 1
+@pytest.mark.parametrize("big", [2**13, 2**31 - 1])
+def test_odd_rows_and_scores_beyond_single_or_double_precision(spark, big):
     usable = [(1, [big, 1]), (2, [big, 2]), (3, [big, 3]), (4, [5]), (5, [])]
     odd = [(None, [1, 1]), (6, None), (7, [1, None]), (2, [big, 2]), (3, [big, 9])]
     vectors = with_extras(table(spark, VECTORS, usable + odd), "rank", "score", "row_block")

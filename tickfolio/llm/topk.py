@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickfolio.functions.columns import as_column
 
 _QUERIES_AT_ONCE = 256
-_EXACT_IN_DOUBLES = 2**53
+_FIRST_LOOK = 256
 _LONG = np.iinfo(np.int64)
 
 
@@ -69,8 +69,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     (query_ids, weights), (ids, values) = _matrix(queries, width), _matrix(candidates, width)
     found = [(np.empty(0, np.int64),) * 3]
     if len(query_ids) and len(ids):
-        reach = 4 * width * len(ids) * math.prod(np.abs(side.astype(float)).max() + 1 for side in (weights, values))
-        exact_type = np.float64 if reach < _EXACT_IN_DOUBLES else object
+        reach = width * math.prod(np.abs(side.astype(float)).max() + 1 for side in (weights, values))
+        exact_type = _exact_type(reach, len(ids))
         weights, values = weights.astype(exact_type), values.astype(exact_type)
         index = SortedLists(values)
         for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
@@ -84,6 +84,13 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
+def _exact_type(largest_score: float, rows: int) -> type:
+    """The quickest type in which no sum is rounded, not even once a row number is appended to break ties."""
+    if 2 * largest_score * rows >= 2**53:
+        return object
+    return np.float32 if largest_score < 2**24 else np.float64
+
+
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in ascending order, and their vectors padded to `width`."""
     ids, vectors = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
@@ -105,9 +112,7 @@ class SortedLists:
     def leaders(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows of each query's top `k` in no order, ties to earlier rows, and how deep it had to read."""
         count = len(self.rows)
-        # Scores are stretched, so that a bonus for earlier rows breaks ties and changes nothing else.
-        weights = np.maximum(np.hstack([queries, -queries]), 0) * count
-        bonus = np.arange(count)[::-1].astype(self.values.dtype)
+        weights = np.maximum(np.hstack([queries, -queries]), 0)
         seen = np.zeros(self.rows.shape, bool)
         at_least = np.tile(self.values[-1], (count, 1))
         leaders, depths = np.empty((len(queries), k), np.int64), np.empty(len(queries), np.int64)
@@ -120,10 +125,21 @@ class SortedLists:
             np.put_along_axis(at_least, self.rows[read], self.values[read], axis=0)
             at_most = np.where(seen, at_least, self.values[depth - 1])
 
-            lower, upper = (weights[undecided] @ bound.T + bonus for bound in (at_least, at_most))
+            lower = weights[undecided] @ at_least.T
+            # If more than k rows might still beat even the best lower bound, the query reads on without more ado.
+            rivals = weights[undecided] @ at_most[:_FIRST_LOOK].T > lower.max(axis=1, keepdims=True)
+            hopeful = rivals.sum(axis=1) <= k
+            tested = undecided[hopeful]
+            lower, upper = _untied(lower[hopeful]), _untied(weights[tested] @ at_most.T)
             best = np.argpartition(lower, count - k, axis=1)[:, count - k :]
             to_beat = np.take_along_axis(lower, best, axis=1).min(axis=1, keepdims=True)
             np.put_along_axis(upper, best, to_beat, axis=1)
-            leaders[undecided], depths[undecided] = best, depth
-            undecided = undecided[(upper > to_beat).any(axis=1)]
+            leaders[tested], depths[tested] = best, depth
+            undecided = np.concatenate([undecided[~hopeful], tested[(upper > to_beat).any(axis=1)]])
         return leaders, depths
+
+
+def _untied(scores: np.ndarray) -> np.ndarray:
+    """Stretch scores, so that a bonus for earlier rows breaks ties and changes nothing else."""
+    count, wide = scores.shape[1], np.promote_types(scores.dtype, np.float64)
+    return scores.astype(wide) * count + np.arange(count)[::-1].astype(wide)
