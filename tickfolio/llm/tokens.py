@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import os
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,7 +20,8 @@ from tickfolio.llm.text import bounds_of, chunks, ranges, strings, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_BYTES = 32 << 20
+_CHUNK_BYTES = 1 << 20
+_REMEMBERED_BYTES = 16 << 20
 # Latin, Greek or Cyrillic letters, after at most one space.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏά-ώА-я]+$"
 # A byte-level vocabulary spells printable Latin-1 bytes as themselves, and the others as U+0100 onwards.
@@ -47,7 +49,7 @@ def token_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for chunk in chunks(batches, 4 << 20):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             encoder = encoder or Encoder(definition)
             ids, bounds = encoder.encode(chunk["text"])
             yield _cut(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
@@ -112,9 +114,9 @@ class Encoder:
         new = segments.filter(places < 0)
         places[places < 0] = len(self.segments) + np.arange(len(new))
 
-        ids, counts = [], []
+        ids, counts = array("I"), []
         for own in self._ask_tokenizer(new):
-            ids += own
+            ids.extend(own)
             counts.append(len(own))
         self.segments = pa.concat_arrays([self.segments, new])
         self.ids = np.concatenate([self.ids, np.array(ids, ID_TYPE)])
