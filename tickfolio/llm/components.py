@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin_and_measure
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges `a` and `b`: each `node` with the smallest node of its component, `root`. Roots get no row.
@@ -16,23 +18,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     jumps to its grandparent. Edges never multiply, and paths shrink by a constant factor until only stars are
     left. Every step is a partial aggregation or a lookup, so no task gathers the neighbours of a hub.
     """
-    links, moving = _settled(edges, F.col("a"), F.col("b"), F.lit(True))
-    while moving:
-        parents = Lookup(links.groupBy("node").agg(F.min("root").alias("parent")), "node")
+    links, figures = pin_and_measure(_distinct(edges, F.col("a"), F.col("b"), F.lit(True)), moved=F.count("*"))
+    # A few edges are not worth a task for every shuffle partition, round after round.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, figures["moved"] // _EDGES_PER_TASK)
+    while figures["moved"]:
+        links = links.coalesce(tasks)
+        parents = Lookup(links.groupBy("node").agg(F.min("root").alias("parent")).coalesce(tasks), "node")
         upper_end = parents.join(links).selectExpr("node AS child", "parent AS own_parent", "root AS node")
         to_parent = F.col("node") == F.col("own_parent")
-        links, moving = _settled(
+        relinked = _distinct(
             parents.join(upper_end),
             F.when(to_parent, F.col("child")).otherwise(F.col("own_parent")),
             F.coalesce("parent", "node"),
             ~to_parent | F.col("parent").isNotNull(),
         )
-    return links
+        links, figures = pin_and_measure(relinked.coalesce(tasks), moved=F.count_if("moved"))
+    return links.drop("moved")
 
 
-def _settled(rows: DataFrame, a: Column, b: Column, moved: Column) -> tuple[DataFrame, bool]:
-    """Store the distinct edges, each from its larger to its smaller end, and tell whether any has moved."""
+def _distinct(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
+    """The distinct edges, each from its larger to its smaller end, and whether it has just `moved`."""
     edges = rows.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"), moved.alias("moved"))
-    distinct = edges.groupBy("node", "root").agg(F.max("moved").alias("moved"))
-    pinned, figures = pin_and_measure(distinct, moved=F.count_if("moved"))
-    return pinned.drop("moved"), bool(figures["moved"])
+    return edges.groupBy("node", "root").agg(F.max("moved").alias("moved"))
