@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import json
+import tempfile
 from collections.abc import Callable
 from pathlib import Path
 
@@ -111,12 +112,20 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 
 
 def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows the jobs that `work` starts read from files and checkpoints."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    work()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    tracker, inner = context.statusTracker(), context._jsc.sc()
-    inner.listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    """How many rows tasks read from files and checkpoints during `work`, from an event log of just that time."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        location = java.java.net.URI(Path(folder).as_uri())
+        log = java.org.apache.spark.scheduler.EventLoggingListener("work", java.scala.Option.empty(), location, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.addSparkListener(log)
+        try:
+            work()
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for line in Path(folder, "work").read_bytes().splitlines()]
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
