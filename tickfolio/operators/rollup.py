@@ -145,15 +145,17 @@ class _Forest:
         return state
 
 
-def roll_up(nodes: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def roll_up(nodes: DataFrame, positions: DataFrame, by: Sequence[str] = (), counted: bool = False) -> DataFrame:
     """Add `total_value`, `aggregate_volatility` and `max_drawdown` of its whole subtree to every node.
 
-    `max_drawdown` is that of the worst single holding, not of the portfolio's value.
+    `max_drawdown` is that of the worst single holding, not of the portfolio's value. If `counted`, nodes also get
+    `own_count`, the number of their own positions.
     """
     forest = _Forest(nodes, positions, by)
     volatility = finite_or_null(F.expr("if(total_value > 0, risk / total_value, 0d)"))
     metrics = forest.flow().withColumn("aggregate_volatility", volatility).select(*forest.key, *NODE_METRICS)
-    return forest.own.join(metrics, forest.key).select(*columns_of(nodes), *NODE_METRICS)
+    added = [*NODE_METRICS, "own_count"] if counted else NODE_METRICS
+    return forest.own.join(metrics, forest.key).select(*columns_of(nodes), *added)
 
 
 def named(nodes: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def snapshot_parts(
     """
     tree = [*by, "root_id"]
     nodes = nodes if "place" in nodes.columns else in_reading_order(nodes, by)
-    rolled = Lookup(roll_up(nodes, positions, by).drop("path"), *by, "node_id")
+    figures = roll_up(nodes, positions, by, counted=True).drop("path")
+    rolled = Lookup(figures, *by, "node_id", pieces=F.expr("coalesce(sum(1 + own_count), 0)"))
     node_text = F.concat(open_json(["name", *NODE_METRICS]), F.lit(',"positions":[')).alias("text")
     position_text = F.concat(open_json(POSITION_FIELDS), F.lit("}")).alias("text")
     slot = F.col(position_order).alias("slot")
@@ -63,7 +64,7 @@ def snapshot_parts(
         rolled.join(positions, "inner").select(*tree, "place", "depth", slot, position_text),
     )
 
-    document = Series(pieces, order=("place", "slot"), lookback=1, keys=tree)
+    document = Series(pieces, order=("place", "slot"), lookback=1, keys=tree, longest=rolled.figures["pieces"])
     context = {"previous": F.lag(F.struct("depth", "slot")).over(document.window), "is_last": document.among_last(1)}
     return (
         document.own_rows(document.numbered_rows().withColumns(context))
