@@ -98,7 +98,8 @@ def train_language_model(
             sums += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    parts = examples.mapInArrow(normal_equations, "sums binary").collect()
+    # One matrix comes back from each task, so their number is fixed here, however the sample is stored.
+    parts = examples.coalesce(_TRAINING_TASKS).mapInArrow(normal_equations, "sums binary").collect()
     sums = sum(np.frombuffer(part.sums) for part in parts).reshape(size, -1)
     penalty = ridge * _landmark_kernel(basis) + 1e-8 * np.eye(size)
     return LanguageModel(languages, basis, np.linalg.solve(sums[:, :size] + penalty, sums[:, size:]))
