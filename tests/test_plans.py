@@ -96,6 +96,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark_at_scale, how):
     assert_same_table(joined, rows.join(names, "key", how))
 
 
+def test_a_salted_lookup_keeps_columns_that_are_named_like_its_own(spark_at_scale):
+    rows = spark_at_scale.range(300).selectExpr("id % 2 AS key", "id AS _salt", "'x' AS _KEY", "-id AS __salt")
+    names = spark_at_scale.range(2).selectExpr("id AS key", "string(id) AS _salts")
+    assert_same_table(Lookup(names, "key").join(rows), rows.join(names, "key", "left"))
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark):
     assert Lookup(spark.range(100).selectExpr("id", "'short' AS text"), "id").is_small
     assert not Lookup(spark.range(100).selectExpr("id", "repeat(string(id), 500000) AS text"), "id").is_small

@@ -19,3 +19,11 @@ def quoted(name: str) -> str:
 def columns_of(table: DataFrame, *without: str) -> list[str]:
     """A table's columns, quoted so that any name can pass through `select`."""
     return [quoted(name) for name in table.columns if name not in without]
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """`name`, with as many leading underscores as it takes to differ from all of the tables' columns."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -7,7 +7,7 @@ import copy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.columns import columns_of
+from tickfolio.functions.columns import columns_of, unused_name
 from tickfolio.plans import sizes
 from tickfolio.plans.scratch import pin_and_measure
 
@@ -53,16 +53,18 @@ class Lookup:
             # The hint keeps Spark from broadcasting after all, on the strength of a low estimate.
             return rows.join(self.table.hint("merge"), self.keys, how)
 
-        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-            counted = side.join(F.broadcast(busy), F.xxhash64(*self.keys) == F.col("_key"), "left")
-            return counted.withColumn("_salt", salt).drop("_key", "_salts")
+        key, count, salt = (unused_name(name, rows, self.table) for name in ("_key", "_salts", "_salt"))
 
-        salts = F.coalesce("_salts", F.lit(1))
+        def with_salt(side: DataFrame, value: Column) -> DataFrame:
+            counted = side.join(F.broadcast(busy.toDF(key, count)), F.xxhash64(*self.keys) == F.col(key), "left")
+            return counted.withColumn(salt, value).drop(key, count)
+
+        salts = F.coalesce(count, F.lit(1))
         # A salt made from the row itself stays the same when a task is run again. Maps cannot be hashed.
         content = columns_of(rows, *(name for name, kind in rows.dtypes if "map<" in kind))
         scattered = with_salt(rows, F.pmod(F.xxhash64(*content), salts))
         repeated = with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return scattered.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return scattered.join(repeated.hint("merge"), [*self.keys, salt], how).drop(salt)
 
     def _busy_keys(self, rows: DataFrame) -> DataFrame | None:
         """The hashes of the keys that need salting, NULL keys included, and over how many tasks.
