@@ -144,6 +144,23 @@ def test_stopping_the_csv_ingest_while_files_land_and_after_every_write(spark, r
     assert_same_table(loaded.select("file_name", "price"), expected)
 
 
+def test_stopping_a_tick_stream_while_a_load_lands(spark, tmp_path_factory, tmp_path, monkeypatch):
+    minutes = {0: 0, 4: 1, 5: 1, 9: 2}
+    ticks = [(seq, minute(at), "A", 1.0, None, minute(seq)) for seq, at in minutes.items()]
+    data_dir, replacing = write_tables(tmp_path_factory.mktemp("landing"), ticks=ticks), replay.replacing
+
+    def land_only_the_resend(rows, folder):
+        if not folder.endswith("1"):
+            return replacing(rows, folder)
+        rows.where("seq = 5").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as stopping, pytest.raises(OSError, match="stopped"):
+        stopping.setattr(replay, "replacing", land_only_the_resend)
+        streams.stream_dedupe_ticks(spark, data_dir, str(tmp_path))
+    assert_same_table(streams.stream_dedupe_ticks(spark, data_dir, str(tmp_path)).select("seq"), [(0,), (4,), (9,)])
+
+
 @pytest.mark.parametrize(
     "job", [restated.RestatedRollingMetrics, feeds.TickDeduplication, prices.PriceBars, prices.ActivitySessions]
 )
