@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.columns import columns_of
+from tickfolio.functions.columns import columns_of, unused_name
 from tickfolio.llm.arrays import covered_before, let
-from tickfolio.llm.tables import id_and_text, row_identity, unused_name, whole_text
+from tickfolio.llm.tables import id_and_text, row_identity, whole_text
 from tickfolio.llm.text import BY_PUNCTUATION, Words, chunks, gram_hashes, lists, ranges, scrambled
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin
@@ -58,7 +58,7 @@ def benchmark_overlap(
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 6) -> DataFrame:
     """The rows, with all their columns, in which `benchmark_overlap` finds no hit."""
     _, hits = _scan(documents, benchmark, window_words, gram_words)
-    key = unused_name(documents, "row")
+    key = unused_name("row", documents)
     contaminated = Lookup(hits.select(F.col("row").alias(key)), key)
     return contaminated.join(documents.withColumn(key, row_identity()), "left_anti").select(columns_of(documents))
 

@@ -20,11 +20,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfolio.functions.columns import columns_of
+from tickfolio.functions.columns import columns_of, unused_name
 from tickfolio.llm import crowds
 from tickfolio.llm.components import connected_components
 from tickfolio.llm.forest import TIP_BITS, Forest, overlaps, run_starts, shingle_sets
-from tickfolio.llm.tables import id_and_text, row_identity, unused_name
+from tickfolio.llm.tables import id_and_text, row_identity
 from tickfolio.llm.text import chunks, lists
 from tickfolio.plans import sizes
 from tickfolio.plans.lookup import Lookup
@@ -104,7 +104,7 @@ class JaccardJoin:
         repeated = Lookup(self._sketches.where("rows > 1").select("doc_id"), "doc_id", ids=F.count("*"))
         if not repeated.figures["ids"]:
             return kept.select(columns)
-        row, name = F.struct(*columns), unused_name(kept, "row")
+        row, name = F.struct(*columns), unused_name("row", kept)
         chosen = F.min_by(row, F.struct(row_identity(), F.xxhash64(F.to_json(row)))).alias(name)
         once = repeated.join(kept, "left_semi").groupBy("doc_id").agg(chosen).select(f"{name}.*")
         return repeated.join(kept, "left_anti").select(columns).union(once)

@@ -40,11 +40,3 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 def row_identity() -> Column:
     """A join key that holds where ids are NULL or repeated: rows that share it have the same id and text."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("text_hash"))
-
-
-def unused_name(table: DataFrame, name: str) -> str:
-    """`name`, with as many leading underscores as it takes to differ from all of the table's columns."""
-    taken = {column.lower() for column in table.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
