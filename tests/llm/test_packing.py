@@ -5,7 +5,7 @@ import math
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -107,3 +107,14 @@ def test_local_search_keeps_every_piece_and_only_raises_the_squared_fill(seed):
     assert max(map(sum, bins)) <= 1024
     assert sum(sum(held) ** 2 for held in bins) > sum(sum(held) ** 2 for held in start)
     assert math.ceil(sum(lengths) / 1024) <= len(bins) < len(start)
+
+
+@pytest.mark.parametrize("shared_id", ["NULL", "7"])
+def test_rows_that_share_an_id_do_not_gather_in_one_shard(either_spark, shared_id):
+    doc_id, shards = f"if(id % 3 = 0, {shared_id}, id) AS doc_id", 30
+    pieces = either_spark.range(3000).selectExpr(doc_id, "0 AS piece", "if(id % 3 = 0, 5, 1 + id % 16) AS length")
+    packed = pack_pieces(pieces, capacity=16, shard_pieces=3000 // shards).collect()
+    assert Counter(row[:3] for row in packed) == Counter(map(tuple, pieces.collect()))
+    taken = [(row.sequence_id, row.offset + step) for row in packed for step in range(row.length)]
+    assert len(set(taken)) == len(taken) and max(offset for _, offset in taken) < 16
+    assert max(Counter(row.sequence_id % shards for row in packed).values()) < 300

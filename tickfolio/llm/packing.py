@@ -16,16 +16,19 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfolio.functions.columns import columns_of
 from tickfolio.plans import sizes
+from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin_and_measure
 
 #: The lengths of the pieces in one sequence.
 Bin = list[int]
+#: A shard with more than so many times its share of the pieces is dealt out anew.
+OVERFULL = 2
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 25_000) -> DataFrame:
@@ -34,7 +37,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 25_
     `pieces` has doc_id, piece and length, as `token_pieces` gives them. Other columns pass through, but for
     those with the two new names. Every row is placed, repeated rows and NULL ids too, and an empty table stays
     empty. A length that is NULL or outside 1 to `capacity` is refused. The result does not depend on how the
-    input is partitioned.
+    input is partitioned, unless so many rows share an id that they overfill a shard.
     """
     pieces = pieces.drop("sequence_id", "offset")
     fitting = F.count_if(F.col("length").between(1, capacity))
@@ -49,16 +52,32 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 25_
         sequence_ids = numbers * shards + shard["shard"].to_numpy()
         return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    dealt = pinned.select(
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard"),
-        F.struct(*columns_of(pinned)).alias("row"),
-        *("doc_id", "piece", "length"),
-    )
+    dealt = _dealt(pinned, shards, shard_pieces)
     schema = T.StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     packed = sizes.scattered(dealt, "shard").groupBy("shard").applyInArrow(pack, schema)
     return packed.select("row.*", "sequence_id", "offset")
 
 
+def _dealt(pinned: DataFrame, shards: int, shard_pieces: int) -> DataFrame:
+    """Each piece as a `row` with its `shard`: by its id, or else by its place, if that shard would be overfull."""
+
+    def shard_by(*keys: str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(shards))
+
+    row = F.struct(*columns_of(pinned)).alias("row")
+    dealt = pinned.select(shard_by("doc_id", "piece").alias("shard"), row, "doc_id", "piece", "length")
+    if shards <= OVERFULL:
+        return dealt
+    counts = dealt.groupBy("shard").agg(F.count("*").alias("pieces"))
+    overfull = Lookup(counts.where(F.col("pieces") > OVERFULL * shard_pieces), "shard", shards=F.count("*"))
+    if not overfull.figures["shards"]:
+        return dealt
+    # A row's place in a checkpoint stays the same when a task is run again.
+    marked = overfull.join(dealt.withColumn("place", F.monotonically_increasing_id()))
+    shard = F.when(F.col("pieces").isNull(), F.col("shard")).otherwise(shard_by("place"))
+    return marked.withColumn("shard", shard).select(dealt.columns)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids` end to end, with the `doc_ids` and `lengths` that attention masks need."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
