@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import with_extras
 from tests.support import assert_same_table, table
-from tickfolio.llm import jobs, jobs_sql
+from tickfolio.llm import jobs, jobs_sql, topk
 from tickfolio.llm.topk import SortedLists, quantized, top_k_search
 
 VECTORS = "vec_id long, vector array<long>"
@@ -32,6 +32,19 @@ def test_many_blocks_with_ties_and_a_large_group_of_equal_vectors(spark):
     assert_same_table(found, list(brute_force(rows[::5], rows, 7)))
 
 
+def test_repeats_of_one_id_do_not_swell_a_tile(spark, monkeypatch):
+    search_tile, rows = topk._search_tile, [(i, [i % 7, -i % 5]) for i in range(60)]
+
+    def search_small_tile(queries, candidates, k):
+        if max(len(queries), len(candidates)) > 32:
+            raise ValueError("the tile is too large")
+        return search_tile(queries, candidates, k)
+
+    monkeypatch.setattr(topk, "_search_tile", search_small_tile)
+    vectors = table(spark, VECTORS, rows + [(3, [9, repeat]) for repeat in range(40)])
+    assert_same_table(top_k_search(vectors, vectors, block_rows=16), list(brute_force(rows, rows, 5)))
+
+
 @pytest.mark.parametrize("big", [2**13, 2**31 - 1])
 def test_odd_rows_and_scores_beyond_single_or_double_precision(spark, big):
     usable = [(1, [big, 1]), (2, [big, 2]), (3, [big, 3]), (4, [5]), (5, [])]

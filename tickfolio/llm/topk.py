@@ -47,7 +47,9 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 5, block_ro
         usable = side.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(
             F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
         )
-        dealt = usable.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
+        # Repeats of an id collapse before the shuffle, or they would all be copied into the same tiles.
+        distinct = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        dealt = distinct.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
         return copied.repartition(tiles, "query_block", "row_block").groupBy("query_block", "row_block")
 
@@ -92,13 +94,12 @@ def _exact_type(largest_score: float, rows: int) -> type:
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors padded to `width`."""
+    """The ids in ascending order, and their vectors padded to `width`."""
     ids, vectors = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
     matrix = np.zeros((len(ids), width), np.int64)
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    by_vector = np.lexsort(matrix.T[::-1]) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
-    distinct, first = np.unique(ids[by_vector], return_index=True)
-    return distinct, matrix[by_vector[first]]
+    order = np.argsort(ids)
+    return ids[order], matrix[order]
 
 
 class SortedLists:
