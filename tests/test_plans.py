@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +17,7 @@ from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import scratch_folder, shared_folder
 from tickfolio.plans.series import CONTEXT, MIN_SLICE_ROWS, Series, highest
 from tickfolio.plans.sizes import GROUP_ROWS_SETTING
+from tickfolio.plans.steps import side_by_side
 
 
 def plan_of(rows) -> str:
@@ -124,3 +126,25 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_steps_run_at_once_as_their_caller(spark, monkeypatch):
+    context, both, released = spark.sparkContext, Barrier(2, timeout=60), []
+    monkeypatch.setattr(scratch.folders, "remove_own", lambda _, path: released.append(path))
+
+    def step(size):
+        both.wait()
+        return scratch.pin(spark.range(size)).count(), context.getLocalProperty("desk")
+
+    context.setLocalProperty("desk", "rates")
+    with scratch.short_lived_pins(spark):
+        results = side_by_side(spark, lambda: step(3), lambda: step(5))
+    context.setLocalProperty("desk", None)
+    assert results == [(3, "rates"), (5, "rates")] and len(released) == 2
+
+
+def test_a_failed_step_is_reported_once_the_others_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(4).count()))
+    assert counts == [4]

@@ -14,6 +14,7 @@ from tickfolio.operators.snapshot import nest_snapshots
 from tickfolio.operators.valuation import position_metrics, position_values
 from tickfolio.plans.moments import check_window
 from tickfolio.plans.scratch import pin
+from tickfolio.plans.steps import side_by_side
 from tickfolio.sources.flat_csv import write_csv
 from tickfolio.sources.portfolio_json import (
     PortfolioDocuments,
@@ -34,8 +35,13 @@ class TotalsDisagree(RuntimeError):
 def load_ticks(spark: SparkSession, tick_folder: str, output_folder: str, **options) -> DataFrame:
     """Load a folder of CSV files into the table `ticks`, with bad lines in `rejected_lines`."""
     files = TickFiles.from_folder(spark, tick_folder, **options)
-    write_table(files.rejected(), f"{output_folder}/rejected_lines")
-    return write_table(files.ticks(), f"{output_folder}/ticks")
+    rejected, ticks = files.rejected(), files.ticks()
+    _, stored = side_by_side(
+        spark,
+        lambda: write_table(rejected, f"{output_folder}/rejected_lines"),
+        lambda: write_table(ticks, f"{output_folder}/ticks"),
+    )
+    return stored
 
 
 def export_rolling_metrics(

@@ -9,7 +9,8 @@ from tickfolio.jobs import series
 from tickfolio.operators.profit import daily_profit
 from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.operators.versions import version_changes
-from tickfolio.plans.scratch import scratch_folder
+from tickfolio.plans.scratch import pin, scratch_folder
+from tickfolio.plans.steps import side_by_side
 from tickfolio.sources import portfolio_json, tick_csv
 from tickfolio.sources.deliveries import unpack
 from tickfolio.sources.portfolio_json import PortfolioDocuments
@@ -109,8 +110,11 @@ def write_snapshot_json(
     spark: SparkSession, data_dir: str, output: str | None = None, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
     """Value each uploaded document at the latest prices and write it as a nested JSON risk snapshot."""
-    documents = PortfolioDocuments.from_folder(spark, _portfolio_folder(spark, data_dir), node_paths=False)
-    risk = series.symbol_risk(spark, data_dir, window)
+    documents, risk = side_by_side(
+        spark,
+        lambda: PortfolioDocuments.from_folder(spark, _portfolio_folder(spark, data_dir), node_paths=False),
+        lambda: pin(series.symbol_risk(spark, data_dir, window)),
+    )
     return batch.publish_snapshots(documents, risk, output or scratch_folder(spark, "snapshots")).drop("file")
 
 

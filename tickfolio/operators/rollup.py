@@ -27,6 +27,7 @@ from tickfolio.operators.hierarchy import Ancestry, near_paths
 from tickfolio.operators.valuation import position_metrics
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin, pin_and_measure
+from tickfolio.plans.steps import side_by_side
 
 #: The name of a portfolio that has none.
 DEFAULT_NAME = "Portfolio"
@@ -165,8 +166,12 @@ def named(nodes: DataFrame) -> DataFrame:
 
 def portfolio_rollup(nodes: DataFrame, holdings: DataFrame, risk: DataFrame) -> DataFrame:
     """Value a table of parent links and its holdings at `symbol_risk`: one row per rooted node."""
-    positions = position_metrics(holdings.select("position_id", "node_id", "symbol", "quantity"), risk)
-    return roll_up(near_paths(named(nodes)), positions).drop("path")
+    paths, positions = side_by_side(
+        nodes.sparkSession,
+        lambda: near_paths(named(nodes)),
+        lambda: position_metrics(holdings.select("position_id", "node_id", "symbol", "quantity"), risk),
+    )
+    return roll_up(paths, positions).drop("path")
 
 
 def risk_contributions(nodes: DataFrame, positions: DataFrame) -> DataFrame:
