@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.corpus import ascii_lower, documents, stored
 from tests.support import assert_same_table
-from tickfolio.llm import jobs
+from tickfolio.llm import jobs, sieve
 from tickfolio.llm.likelihood import score_texts, train_text_model
 from tickfolio.llm.suffix_tree import Tokens
 
@@ -119,6 +119,16 @@ def test_the_share_threshold_bounds_every_level(spark):
     assert len(small.tree.levels) > 1 and all(len(level.keys) <= 1 + 1 / 0.03 for level in small.tree.levels)
 
 
+@pytest.mark.parametrize("min_share, full_sieve", [(0.03, False), (1, True)])
+def test_runs_under_the_share_threshold_count_in_full(spark, monkeypatch, min_share, full_sieve):
+    if full_sieve:
+        monkeypatch.setattr(sieve, "_MAX_SLOTS", 1)
+    texts = [*TRAINING, *["seldom but always together", "one cat sat here", "a dog sat there"] * 9]
+    rows = [*enumerate(texts[-40:]), (None, "never seen but always the cat"), (99, story(999, 300))]
+    trained = train_text_model(documents(spark, list(enumerate(texts))), min_share=min_share)
+    assert_same_table(score_texts(documents(spark, rows), trained), list(plain_scores(rows, texts)))
+
+
 def test_empty_tables(spark_at_scale, model):
     nothing = documents(spark_at_scale, [])
     assert score_texts(nothing, model).isEmpty()

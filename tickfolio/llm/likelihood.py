@@ -1,38 +1,46 @@
 """Train a probabilistic suffix tree on a corpus, and score texts with it.
 
-Every count covers all training texts. Runs of words are counted one length at a time, and only those whose
-shorter runs were frequent. As the method has it, a run enters the tree when it makes up `min_share` of the tokens,
-so a level holds at most `1 / min_share` runs and the tree can travel with the tasks. The vocabulary has no such
-bound: the counts of the rarer words stay in a table, which scoring joins to.
+Every count covers all training texts. Runs of words are counted one length at a time, and each that occurs
+`min_count` times is listed, whatever the size of the corpus. Every level is a table, and the divergence test alone
+decides which contexts are retained. The most frequent runs also travel with the tasks; scoring joins to the rest.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfolio.llm.suffix_tree import END, SuffixTree, Tokens
+from tickfolio.llm.sieve import Sieve
+from tickfolio.llm.suffix_tree import END, Level, SuffixTree, Tokens, run_keys
 from tickfolio.llm.tables import id_and_text, on_all_cores, whole_text
 from tickfolio.llm.text import chunks, lists
-from tickfolio.plans.scratch import pin, pin_and_measure
+from tickfolio.plans.scratch import pin, pin_and_measure, scratch_folder, short_lived_pins
 
-_KEYS_AT_ONCE = 4 << 20
-# Logarithms are added as whole multiples of this, so that a score does not depend on the order of a sum.
-_RESOLUTION = 2.0**-32
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_KEYS_AT_ONCE = 1 << 20
+_TOKENS_PER_BUCKET = 1 << 19
+# Terms are added as whole multiples of these, so that a score does not depend on the order of a sum.
+_RESOLUTION, _PROBABILITY_RESOLUTION = 2.0**-32, 2.0**-62
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The tree, the counts of the words that are too rare for it, and the number of training tokens."""
+    """The frequent head of the tree, the terms of all rarer words and runs, and the number of training tokens.
+
+    `tail` has a `key`, what it adds `in_context`, and for a word what it adds `at_root` above an unseen one.
+    """
 
     tree: SuffixTree
-    rare_words: DataFrame
+    tail: DataFrame
+    in_tail: Sieve
     train_tokens: int
 
 
@@ -46,27 +54,18 @@ def train_text_model(
 ) -> TextModel:
     """Learn from the whole `text` of every row; repeated rows count each time, and NULL is the empty text.
 
-    Tokens are the words between ASCII white space, with A-Z lower-cased and told apart by a 64-bit hash, and
-    then one end. Contexts have up to `max_context` tokens. A run must occur `min_count` times and make up
-    `min_share` of the tokens. `smoothing` and `divergence` are explained in `SuffixTree.deepened`. Without any
-    row, the model knows no token and gives each the probability 1.
+    Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. Words and runs are
+    told apart by 64-bit hashes. Contexts have up to `max_context` tokens, and a run must occur `min_count` times.
+    Runs that make up `min_share` of the tokens are sent to the tasks instead of being joined, which does not
+    change the model. `smoothing` and `divergence` are explained in `_deepened`. Without any row, the model knows
+    no token and gives each the probability 1.
     """
     if min(min_share, smoothing) <= 0:
         raise ValueError("min_share and smoothing must be above 0")
     texts = on_all_cores(documents.select(whole_text().alias("text")))
-    words = _counted(texts, lambda tokens: tokens.hashes)
-    words, figures = pin_and_measure(words, distinct=F.count("*"), tokens=F.sum("count"))
-    total = figures["tokens"] or 0
-    frequent = F.col("count") >= max(min_count, math.ceil(min_share * total))
-    is_symbol = frequent | (F.col("key") == END)
-
-    tree = SuffixTree.from_words(*_collected(words, is_symbol), root_total=total + figures["distinct"] + 1)
-    for _ in range(max_context):
-        keys, counts = _collected(_counted(texts, tree.candidates), frequent)
-        if not len(keys):
-            break
-        tree = tree.deepened(keys, counts, smoothing, divergence)
-    return TextModel(tree, words.where(~is_symbol), total)
+    with _short_lived_shuffles(texts.sparkSession), short_lived_pins(texts.sparkSession):
+        levels, total, root_total = _levels(texts, max_context, min_count, smoothing, divergence)
+        return TextModel(*_head_and_tail(levels, max(min_count, math.ceil(min_share * total)), root_total), total)
 
 
 def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
@@ -77,43 +76,46 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     Ids are only passed on, so they may be NULL or repeated. Other columns are ignored, and an empty table gives
     no rows.
     """
-    tree = model.tree
+    tree, in_tail = model.tree, model.in_tail
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             tokens = Tokens.split(chunk["text"])
-            is_symbol, at_root, in_context = tree.log_probabilities(tokens)
-            rare_counts = np.add.reduceat(~is_symbol, tokens.bounds[:-1], dtype=np.int64)
+            keys, lacking, at_root, in_context = tree.walk(tokens)
+            rare_words = np.add.reduceat(lacking[0], tokens.bounds[:-1], dtype=np.int64)
             # Each rare word is scored as unseen here. The join adds log10(count + 1) for those that were seen.
-            as_unseen = -rare_counts * math.log10(tree.root_total)
+            as_unseen = -rare_words * math.log10(tree.root_total)
+            asked = np.flatnonzero(np.column_stack([rare & in_tail.may_hold(own) for own, rare in zip(keys, lacking)]))
+            asked_counts = np.diff(np.searchsorted(asked, tokens.bounds * len(keys)))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": np.diff(tokens.bounds),
+                    "rare_words": rare_words,
                     "base_score": np.add.reduceat(at_root, tokens.bounds[:-1]) + as_unseen,
                     "score": np.add.reduceat(in_context, tokens.bounds[:-1]) + as_unseen,
-                    "rare": lists(tokens.hashes[~is_symbol], rare_counts),
+                    "rare": lists(np.column_stack(keys).ravel()[asked], asked_counts),
                 }
             )
 
-    schema = "doc_id long, n_tokens long, base_score double, score double, rare array<long>"
+    schema = "doc_id long, n_tokens long, rare_words long, base_score double, score double, rare array<long>"
     scored = pin(id_and_text(documents).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
-    uses = scored.select("row", "rare").mapInArrow(_rows_by_word, "key long, rows array<long>")
-    seen = uses.join(model.rare_words.hint("merge"), "key").select(F.explode("rows").alias("row"), "count")
-    credit = F.sum(F.rint(F.log10(F.col("count") + 1) / _RESOLUTION).cast("long")) * _RESOLUTION
-    credits = seen.groupBy("row").agg(F.count("*").alias("seen"), credit.alias("credit"))
-    totals = scored.withColumn("rare", F.size("rare")).join(credits, "row", "left").fillna(0, ["seen", "credit"])
+    uses = scored.select("row", "rare").mapInArrow(_rows_by_key, "key long, rows array<long>")
+    seen = uses.join(model.tail.hint("merge"), "key").select(F.explode("rows").alias("row"), "at_root", "in_context")
+    terms = (_exact_sum(name, _RESOLUTION).alias(name) for name in ("at_root", "in_context"))
+    credits = seen.groupBy("row").agg(F.count("at_root").alias("seen"), *terms)
+    totals = scored.drop("rare").join(credits, "row", "left").fillna(0, ["seen", "at_root", "in_context"])
     return totals.selectExpr(
         "doc_id",
         "n_tokens",
-        "n_tokens - rare + seen AS n_known",
-        "base_score + credit AS base_score",
-        "score + credit AS score",
+        "n_tokens - rare_words + seen AS n_known",
+        "base_score + at_root AS base_score",
+        "score + at_root + in_context AS score",
     )
 
 
-def _rows_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each rare word once per batch, so that one that is rare only in training makes no hot key in the join."""
+def _rows_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each rare key once per batch, so that one that is rare only in training makes no hot key in the join."""
     for batch in batches:
         rare = batch["rare"]
         uses = pa.table({"key": rare.flatten(), "row": batch["row"].take(rare.value_parent_indices())})
@@ -121,27 +123,166 @@ def _rows_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from grouped.select(["key", "row_list"]).rename_columns(["key", "rows"]).to_batches()
 
 
-def _counted(texts: DataFrame, keys_of: Callable[[Tokens], np.ndarray]) -> DataFrame:
-    """Each `key` with its `count` over all texts. Tasks add up their own before the shuffle."""
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark release each step's shuffle when the step ends, so that those of all levels do not pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _levels(
+    texts: DataFrame, max_context: int, min_count: int, smoothing: float, divergence: float
+) -> tuple[list[DataFrame], int, int]:
+    """A table for each length of run, the number of tokens, and the denominator of the root's estimate."""
+    is_symbol = (F.col("count") >= min_count) | (F.col("key") == END)
+    words, figures = pin_and_measure(
+        _counted_words(texts), distinct=F.count("*"), tokens=F.sum("count"), symbols=F.count_if(is_symbol)
+    )
+    total = figures["tokens"] or 0
+    root_total = total + figures["distinct"] + 1
+    at_root = (F.col("count") + 1) / root_total
+    level = words.select("key", "count", at_root.alias("probability"), F.log10(at_root).alias("lift"))
+
+    levels, listed = [], figures["symbols"]
+    for length in range(1, max_context + 1):
+        above = level.where(is_symbol)
+        runs = _counted_runs(texts, length, Sieve.of(above, listed), min_count, total)
+        runs, found = pin_and_measure(runs, runs=F.count("*"))
+        if not (listed := found["runs"]):
+            break
+        backoffs, deeper = _deepened(above, runs, figures["symbols"], smoothing, divergence)
+        levels.append(level.join(backoffs.hint("merge"), "key", "left"))
+        level = deeper
+    levels.append(level.withColumn("log_backoff", F.lit(None).cast("double")))
+    return levels, total, root_total
+
+
+def _deepened(
+    above: DataFrame, runs: DataFrame, symbols: int, smoothing: float, divergence: float
+) -> tuple[DataFrame, DataFrame]:
+    """The `log_backoff` of each run `above` that is retained as a context, and the level that `runs` make.
+
+    A listed word gets `(count + smoothing * p) / (context count + smoothing)`, with p from the suffix. A context
+    is retained if its count times its Kullback-Leibler divergence from the suffix exceeds `divergence` times what
+    it costs to state its words and their counts.
+    """
+    count, seen, inherited = F.col("count"), F.col("seen"), F.col("inherited")
+    runs = pin(runs.join(above.selectExpr("key AS suffix", "probability AS inherited").hint("merge"), "suffix"))
+    sums = runs.groupBy("context").agg(
+        F.count("*").alias("words"),
+        F.sum(count).alias("listed"),
+        _exact_sum("inherited", _PROBABILITY_RESOLUTION).alias("inherited"),
+        F.sum(count * F.log(count / inherited)).alias("gain"),
+    )
+    contexts = sums.join(above.selectExpr("key AS context", "count AS seen").hint("merge"), "context")
+    unlisted, inherited_rest = seen - F.col("listed"), F.greatest(1 - inherited, F.lit(math.ulp(1)))
+    gain = F.col("gain") - F.col("listed") * F.log(seen)
+    gain += unlisted * F.log(F.greatest(unlisted, F.lit(1)) / (seen * inherited_rest))
+    rest = (unlisted + smoothing * inherited_rest) / (seen + smoothing)
+    retained = contexts.where(gain > divergence * F.col("words") * (math.log(symbols) + F.log(seen) / 2))
+    retained = pin(retained.select("context", "seen", F.log10(rest / inherited_rest).alias("log_backoff")))
+
+    smoothed = (count + smoothing * inherited) / (seen + smoothing)
+    level = runs.join(retained.hint("merge"), "context", "left").select(
+        "key",
+        "count",
+        F.coalesce(smoothed, inherited).alias("probability"),
+        F.coalesce(F.log10(smoothed / inherited) - F.col("log_backoff"), F.lit(0.0)).alias("lift"),
+    )
+    return retained.selectExpr("context AS key", "log_backoff"), pin(level)
+
+
+def _head_and_tail(levels: list[DataFrame], head_count: int, root_total: int) -> tuple[SuffixTree, DataFrame, Sieve]:
+    """Collect the runs that occur `head_count` times. Of the others, all that add anything stay in a table."""
+    runs = levels[0].withColumn("depth", F.lit(0))
+    for depth, level in enumerate(levels[1:], 1):
+        runs = runs.unionByName(level.withColumn("depth", F.lit(depth)))
+    is_word, retained = F.col("depth") == 0, F.col("log_backoff").isNotNull()
+    in_head = (F.col("count") >= head_count) | (F.col("key") == END)
+    runs = runs.where(in_head | is_word | retained | (F.col("lift") != 0)).withColumn("retained", retained)
+    runs, figures = pin_and_measure(runs.drop("probability").fillna(0, ["log_backoff"]), tail=F.count_if(~in_head))
+
+    head, by_context = [], (np.zeros(0), np.zeros(0, bool))
+    collected = runs.where(in_head).toArrow().sort_by("key").to_pandas()
+    for depth in range(len(levels)):
+        own = collected[collected["depth"] == depth]
+        head.append(Level(pd.Index(own["key"]), own["lift"].to_numpy(), *by_context))
+        by_context = own["log_backoff"].to_numpy(), own["retained"].to_numpy()
+    tail = runs.where(~in_head).select(
+        "key",
+        F.when(is_word, F.log10(F.col("count") + 1)).alias("at_root"),
+        (F.when(is_word, 0.0).otherwise(F.col("lift")) + F.col("log_backoff")).alias("in_context"),
+    )
+    # The tail outlives the checkpoints of training.
+    path = f"{scratch_folder(tail.sparkSession, 'text-model')}/tail"
+    tail.write.parquet(path)
+    tail = tail.sparkSession.read.schema(tail.schema).parquet(path)
+    return SuffixTree(tuple(head), root_total), tail, Sieve.of(tail, figures["tail"])
+
 
-    def tally(held: list[np.ndarray]) -> list[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.table({"key": keys, "count": counts}).to_batches(1 << 18)
+def _exact_sum(name: str, resolution: float) -> Column:
+    return F.sum(F.rint(F.col(name) / resolution).cast("long")) * resolution
+
+
+def _counted_words(texts: DataFrame) -> DataFrame:
+    """Each token's `key` with its `count` over all texts. Tasks add up their own before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for chunk in chunks(batches):
-            held.append(keys_of(Tokens.split(chunk["text"])))
-            if sum(map(len, held)) >= _KEYS_AT_ONCE:
-                yield from tally(held)
-                held = []
-        if held:
-            yield from tally(held)
+        for (hashes,) in _gathered(batches, lambda tokens: (tokens.hashes,)):
+            keys, counts = np.unique(hashes, return_counts=True)
+            yield from pa.table({"key": keys, "count": counts}).to_batches(1 << 18)
 
     tallies = texts.mapInArrow(count, "key long, count long")
     return tallies.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _collected(counted: DataFrame, bounded: Column) -> tuple[np.ndarray, np.ndarray]:
-    rows = counted.where(bounded).toArrow().sort_by("key")
-    return rows["key"].to_numpy(), rows["count"].to_numpy()
+def _counted_runs(texts: DataFrame, length: int, listed: Sieve, min_count: int, total: int) -> DataFrame:
+    """The key, context, suffix and count of every run of `length + 1` tokens that occurs `min_count` times.
+
+    Most runs occur once, so tasks send their counts as arrays, one for each range of keys, instead of as rows.
+    The number of ranges grows with the `total` of tokens.
+    """
+    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _TOKENS_PER_BUCKET))
+    sent = "context", "suffix", "count"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for contexts, suffixes in _gathered(batches, lambda tokens: tokens.candidates(length, listed)):
+            runs = _tallied(contexts, suffixes, np.ones(len(contexts), np.int8))
+            bucket, sizes = np.unique((runs["key"] >> 32) * buckets >> 32, return_counts=True)
+            yield pa.record_batch({"bucket": bucket, **{name: lists(runs[name], sizes) for name in sent}})
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        runs = _tallied(*(bucket[name].combine_chunks().flatten().to_numpy() for name in sent))
+        return pa.table(runs).filter(runs["count"] >= min_count)
+
+    tallies = texts.mapInArrow(count, "bucket long, context array<long>, suffix array<long>, count array<long>")
+    return tallies.groupBy("bucket").applyInArrow(add_up, "key long, context long, suffix long, count long")
+
+
+def _tallied(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Each distinct run with the sum of its counts, in the order of the keys."""
+    keys = run_keys(contexts, suffixes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    first, sums = order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+    return {"key": keys[starts], "context": contexts[first], "suffix": suffixes[first], "count": sums}
+
+
+def _gathered(
+    batches: Iterator[pa.RecordBatch], keys_of: Callable[[Tokens], tuple[np.ndarray, ...]]
+) -> Iterator[list[np.ndarray]]:
+    """The columns of keys that the texts give, about `_KEYS_AT_ONCE` rows at a time."""
+    held, rows = [], 0
+    for chunk in chunks(batches):
+        held.append(keys_of(Tokens.split(chunk["text"])))
+        rows += len(held[-1][0])
+        if rows >= _KEYS_AT_ONCE:
+            columns, held, rows = [np.concatenate(parts) for parts in zip(*held)], [], 0
+            yield columns
+    if rows:
+        yield [np.concatenate(parts) for parts in zip(*held)]

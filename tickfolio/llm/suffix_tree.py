@@ -1,21 +1,25 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), stored level by level in arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as far as tasks hold it in arrays.
 
 A context of n words is a node at depth n. It lists the words that often follow it, each with a smoothed
 probability; all other words share the rest in proportion to what the context's own suffix predicts. A context
 is retained only if its distribution diverges from that of its suffix. Otherwise it just passes that one on, so
 that walking down the tree ends with the prediction of the longest retained suffix.
+
+In logarithms that walk is a sum: the root's term, the back-off of each context before a token, and the lift of
+each run that ends with it. So tasks add the terms of the frequent runs, and name the others for a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tickfolio.llm.text import BY_WHITESPACE, Words
+from tickfolio.llm.sieve import Sieve
+from tickfolio.llm.text import BY_WHITESPACE, Words, scrambled
 
 #: Stands for the end of a text, and for its start in a context.
 END = 0
@@ -36,22 +40,45 @@ class Tokens:
         hashes = np.insert(words.hashes().view(np.int64), words.bounds[1:], END)
         return cls(hashes, words.bounds + np.arange(len(words.bounds)))
 
+    def runs(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1 on: the key of the run that ends with each token, and whether it is in one text."""
+        keys, whole = self.hashes, np.ones(len(self.hashes), bool)
+        yield keys, whole
+        for length in range(1, longest):
+            keys, whole = run_keys(np.roll(keys, 1), keys), whole & self.before(whole, length, False)
+            yield keys, whole
+
+    def before(self, values: np.ndarray, length: int, missing: int | bool) -> np.ndarray:
+        """The value of the run of `length` tokens before each token. Before a text's first there is only END."""
+        shifted = np.roll(values, 1)
+        if length > 1:
+            shifted[self.bounds[:-1]] = missing
+        return shifted
+
+    def candidates(self, length: int, listed: Sieve) -> tuple[np.ndarray, np.ndarray]:
+        """The context and the suffix, both of `length` tokens, of every run for which both may be `listed`."""
+        *_, (keys, whole) = self.runs(length)
+        possible = whole & listed.may_hold(keys)
+        ends = np.flatnonzero(possible & self.before(possible, length, False))
+        return keys[ends - 1], keys[ends]
+
+
+def run_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The 64-bit key of each run, from the keys of the run without its newest word and without its oldest."""
+    return scrambled(scrambled(contexts.view(np.uint64) + np.uint64(1)) + suffixes.view(np.uint64)).view(np.int64)
+
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent runs of one length. Each is a context, the run one word shorter, and a next symbol.
+    """The frequent runs of one length, and the `lift` that each adds to the log10 probability of its last token.
 
-    At the root `keys` are word hashes, and a word's place among them is its symbol. Below, a key is
-    `context * number of symbols + symbol`, and `suffixes` gives the run without its oldest word. `log_backoff`
-    and `retained` are by context.
+    `log_backoff` and `retained` are by context, in the order of the keys one level up.
     """
 
     keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    log_probability: np.ndarray
-    log_backoff: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    retained: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))
+    lift: np.ndarray
+    log_backoff: np.ndarray
+    retained: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -61,88 +88,28 @@ class SuffixTree:
     levels: tuple[Level, ...]
     root_total: int
 
-    @classmethod
-    def from_words(cls, hashes: np.ndarray, counts: np.ndarray, root_total: int) -> SuffixTree:
-        """A tree of the root alone, whose symbols are these frequent words."""
-        root = Level(pd.Index(hashes), counts, np.zeros(len(hashes), np.int32), np.log10((counts + 1) / root_total))
-        return cls((root,), root_total)
-
-    def candidates(self, tokens: Tokens) -> np.ndarray:
-        """The key of every run that the next level could hold: one whose two shorter runs are both frequent."""
-        walked = [runs for _, runs in self._walk(tokens)]
-        contexts = _contexts(walked[-1], len(walked), tokens)
-        possible = (contexts != ABSENT) & (walked[-1] != ABSENT)
-        return self._keys(contexts[possible], walked[0][possible])
-
-    def deepened(self, keys: np.ndarray, counts: np.ndarray, smoothing: float, divergence: float) -> SuffixTree:
-        """The tree with one more level, made of these frequent runs.
-
-        A listed word gets `(count + smoothing * p) / (context count + smoothing)`, with p from the suffix. A
-        context is retained if its count times its Kullback-Leibler divergence from the suffix exceeds
-        `divergence` times what it costs to state its words and their counts.
-        """
-        above, symbol_count = self.levels[-1], len(self.levels[0].keys)
-        contexts, symbols = np.divmod(keys, symbol_count)
-        suffixes = symbols
-        if len(self.levels) > 1:
-            suffixes = above.keys.get_indexer(self._keys(above.suffixes[contexts], symbols))
-        inherited, seen = 10 ** above.log_probability[suffixes], np.maximum(above.counts, 1)
-
-        def by_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(seen))
-
-        unlisted, inherited_rest = seen - by_context(counts), 1 - by_context(inherited)
-        inherited_rest = np.maximum(inherited_rest, np.finfo(float).eps)
-        gain = by_context(counts * np.log(counts / (seen[contexts] * inherited)))
-        gain = gain + unlisted * np.log(np.maximum(unlisted, 1) / (seen * inherited_rest))
-        retained = gain > divergence * by_context(None) * (np.log(symbol_count) + np.log(seen) / 2)
-
-        smoothed = (counts + smoothing * inherited) / (seen[contexts] + smoothing)
-        rest = (unlisted + smoothing * inherited_rest) / (seen + smoothing)
-        level = Level(
-            pd.Index(keys),
-            counts,
-            suffixes.astype(np.int32),
-            np.where(retained[contexts], np.log10(smoothed), above.log_probability[suffixes]),
-            np.where(retained, np.log10(rest / inherited_rest), 0),
-            retained,
-        )
-        return replace(self, levels=(*self.levels, level))
-
     def log_probabilities(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: whether it is a symbol, and its log10 probability at the root and in its context.
+        """For each token: whether the root holds it, and its log10 probability at the root and in its context.
 
-        For a rarer word both lack the root's term, which is the same in either.
+        Both lack the terms of the words and runs that are not held here.
         """
-        walk = self._walk(tokens)
-        _, symbols = next(walk)
-        in_context = at_root = _or_zero(self.levels[0].log_probability, symbols)
-        for level, (contexts, runs) in zip(self.levels[1:], walk):
-            backed_off = in_context + _or_zero(level.log_backoff, contexts)
-            in_context = np.where(runs != ABSENT, level.log_probability[runs], backed_off)
-        return symbols != ABSENT, at_root, in_context
-
-    def _walk(self, tokens: Tokens) -> Iterator[tuple[np.ndarray | None, np.ndarray]]:
-        """Level by level, the context before each token and the run that ends with it, or ABSENT."""
-        runs = symbols = self.levels[0].keys.get_indexer(tokens.hashes)
-        yield None, symbols
+        _, lacking, at_root, in_context = self.walk(tokens)
+        return ~lacking[0], at_root, in_context
+
+    def walk(self, tokens: Tokens) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
+        """By level, the key of the run that ends with each token and whether it is lacking; then the two sums."""
+        keys, whole = zip(*tokens.runs(len(self.levels)))
+        runs = self.levels[0].keys.get_indexer(keys[0])
+        in_context = at_root = _or_zero(self.levels[0].lift, runs)
+        lacking = [runs == ABSENT]
         for length, level in enumerate(self.levels[1:], 1):
-            contexts = _contexts(runs, length, tokens)
+            contexts = tokens.before(runs, length, ABSENT)
             possible = np.flatnonzero((contexts != ABSENT) & (runs != ABSENT))
-            runs = np.full(len(symbols), ABSENT)
-            runs[possible] = level.keys.get_indexer(self._keys(contexts[possible], symbols[possible]))
-            yield contexts, runs
-
-    def _keys(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        return contexts.astype(np.int64) * len(self.levels[0].keys) + symbols
-
-
-def _contexts(runs: np.ndarray, length: int, tokens: Tokens) -> np.ndarray:
-    """The run of `length` tokens just before each token. Before a text's first there is only the end marker."""
-    contexts = np.roll(runs, 1)
-    if length > 1:
-        contexts[tokens.bounds[:-1]] = ABSENT
-    return contexts
+            runs = np.full(len(runs), ABSENT)
+            runs[possible] = level.keys.get_indexer(keys[length][possible])
+            in_context = in_context + _or_zero(level.log_backoff, contexts) + _or_zero(level.lift, runs)
+            lacking.append(whole[length] & (runs == ABSENT))
+        return list(keys), lacking, at_root, in_context
 
 
 def _or_zero(values: np.ndarray, places: np.ndarray) -> np.ndarray:
