@@ -9,16 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfolio.functions.columns import columns_of
 from tickfolio.llm.decontamination import decontaminate
 from tickfolio.llm.jaccard import JaccardJoin
 from tickfolio.llm.jobs import packing_plan
-from tickfolio.llm.language import UNDETERMINED, identify_languages, train_language_model
+from tickfolio.llm.language import in_known_languages, train_language_model
 from tickfolio.llm.secrets import redact_secrets
 from tickfolio.llm.tables import read_table
 from tickfolio.plans.scratch import scratch_folder
 
-#: Below one half, none of the one-versus-rest classifiers claims the text.
+#: Below one half, none of the one-versus-rest classifiers claims the text, and its share of known n-grams decides.
 MIN_LANGUAGE_SCORE = 0.5
 
 
@@ -30,8 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    judged = identify_languages(docs.select(F.struct(*columns_of(docs)).alias("row")), model, F.col("row.text"))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
+    return in_known_languages(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

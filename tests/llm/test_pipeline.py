@@ -1,5 +1,9 @@
 """The corpus pipeline from end to end, on made-up documents with a made-up credential."""
 
+import itertools
+import random
+import string
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +11,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import prose, with_extras
 from tests.support import table
-from tickfolio.llm.tables import SCHEMAS
+from tickfolio.llm.tables import SCHEMAS, read_table
 
 QUESTION = prose(500, 20)
 CLEAN = [(n, prose(n, 40 + n, name), name) for n, name in enumerate(["en", "de"] * 15)]
@@ -58,3 +62,19 @@ def test_stages_take_empty_tables_and_keep_extra_columns(spark, data_dir, rows):
         kept = stage(spark, docs, data_dir)
         assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
     assert pack(spark, docs, data_dir).count() == len(rows)
+
+
+def test_clean_texts_of_any_length_stay_and_foreign_ones_go(spark, larger_sample):
+    labelled = read_table(spark, larger_sample.folder, "documents")
+    french = " ".join(row.text for row in labelled.where("lang = 'fr'").collect())
+    # Made-up names, one to about twenty words, give the long text the many rare n-grams of a real book.
+    chance, words = random.Random(0), itertools.cycle(french.split())
+    names = ("".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(25_000))
+    book = " ".join(" ".join([*itertools.islice(words, 20), name]) for name in names)
+    assert len(book) > 3_000_000
+    clean = ["Avec.", "Éaux.", "Die tz.", book]
+    foreign = ["да", "совсем другой алфавит " * 100_000, "qqq zzz xxx", prose(1, 300, "fi")]
+    rows = [(-n, text, None, None, len(text)) for n, text in enumerate(clean + foreign, 1)]
+    docs = labelled.unionByName(table(spark, SCHEMAS["documents"], rows))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, larger_sample.folder)
+    assert {row.doc_id for row in kept.where("doc_id < 0").select("doc_id").collect()} == {-1, -2, -3, -4}

@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
 _BATCH_TEXTS, _BATCH_BYTES = 64, 256 << 10
 _TRAINING_TASKS = 16
+_WINDOW_CHARACTERS = 1024
 _LETTER = r"\p{L}"
 _LETTERS_ONLY = re.sub(rb"[^a-z\x80-\xff]", b" ", bytes(range(256)))
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -50,6 +52,23 @@ class Landmarks:
         own_counts = np.maximum(present.sum(axis=1, dtype=np.float64), 1)
         return (present @ in_landmark) / np.sqrt(np.outer(own_counts, self.gram_counts))
 
+    def cover(self, text: str) -> bool:
+        """Whether the landmarks have most of a text's n-grams, beyond those that share a bucket by chance.
+
+        The whole text is counted in windows of one size, so that rare n-grams do not pile up in a long one.
+        """
+        windows = [text[start : start + _WINDOW_CHARACTERS] for start in range(0, len(text), _WINDOW_CHARACTERS)]
+        known = grams = 0
+        for first in range(0, len(windows), _BATCH_TEXTS):
+            buckets, present = gram_presence(pa.array(windows[first : first + _BATCH_TEXTS]), self.longest_gram)
+            known += np.count_nonzero(present[:, self._used[buckets]])
+            grams += np.count_nonzero(present)
+        return known > grams * (1 + self._used.mean()) / 2
+
+    @cached_property
+    def _used(self) -> np.ndarray:
+        return self.bits.any(axis=1)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -123,6 +142,29 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: Column
     return rows.select(*columns_of(rows), F.inline(F.array(predict(whole_text(text)))))
 
 
+def in_known_languages(documents: DataFrame, model: LanguageModel, sure_score: float) -> DataFrame:
+    """The rows whose `text` has a letter, and either scores `sure_score` or consists mostly of known n-grams.
+
+    A low score alone says little, because the kernel is small for any text that is much shorter or longer than
+    the landmarks. Rows are judged one by one and keep their columns. A model without languages knows no text.
+    """
+
+    def judge(texts: pa.Array) -> pa.Array:
+        names, scores = (field.to_numpy(zero_copy_only=False) for field in model.predict(texts).flatten())
+        known = names != UNDETERMINED
+        for row in np.flatnonzero(known & (scores < sure_score)):
+            known[row] = model.landmarks.cover(texts[row].as_py())
+        return pa.array(known)
+
+    @F.arrow_udf("boolean")
+    def is_known(texts: pa.Array) -> pa.Array:
+        batches = chunks([pa.record_batch({"text": texts})], _BATCH_BYTES, _BATCH_TEXTS)
+        return pa.concat_arrays([judge(batch["text"]) for batch in batches])
+
+    # Spark would otherwise move the filter ahead of the step that deals a small table out.
+    return on_all_cores(documents).where(is_known.asNondeterministic()(whole_text()))
+
+
 def gram_presence(texts: pa.Array, longest_gram: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram buckets that occur in a batch, and a 0/1 matrix of which text has which.
 
