@@ -118,3 +118,10 @@ def test_rows_that_share_an_id_do_not_gather_in_one_shard(either_spark, shared_i
     taken = [(row.sequence_id, row.offset + step) for row in packed for step in range(row.length)]
     assert len(set(taken)) == len(taken) and max(offset for _, offset in taken) < 16
     assert max(Counter(row.sequence_id % shards for row in packed).values()) < 300
+
+
+def test_underfull_sequences_of_different_shards_are_merged(either_spark):
+    pieces = either_spark.range(400).selectExpr("id AS doc_id", "0 AS piece", "4 AS length")
+    packed = pack_pieces(pieces, capacity=16, shard_pieces=25).collect()
+    assert sorted(row.doc_id for row in packed) == list(range(400))
+    assert len(sequences_of(packed, 16)) == 100

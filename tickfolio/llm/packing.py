@@ -4,11 +4,15 @@ Pieces are dealt by hash into shards of bounded size, each a fair sample of all
 best fit, longest piece first, and then improved by local search. An underfull sequence takes a piece from an
 emptier one, or swaps one for one, two for one or one for two, whenever that fills it further. Each such step
 raises the sum of squared fills, which drains the emptiest sequences until they vanish.
+
+What room a shard has left may be of use to another. So the emptiest sequences of several shards form a new shard
+for the same search, again and again until a single shard remains.
 """
 
 from __future__ import annotations
 
 import bisect
+import functools
 import itertools
 import math
 from collections import Counter, defaultdict
@@ -23,12 +27,14 @@ from pyspark.sql import types as T
 from tickfolio.functions.columns import columns_of
 from tickfolio.plans import sizes
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import pin_and_measure
+from tickfolio.plans.scratch import pin, pin_and_measure
 
 #: The lengths of the pieces in one sequence.
 Bin = list[int]
 #: A shard with more than so many times its share of the pieces is dealt out anew.
 OVERFULL = 2
+#: So many shards pool their emptiest sequences in a new one.
+POOLED = 4
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 25_000) -> DataFrame:
@@ -49,13 +55,42 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 25_
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         numbers, offsets = place(shard["length"].to_numpy(), capacity)
-        sequence_ids = numbers * shards + shard["shard"].to_numpy()
-        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return placed(shard, numbers * shards + shard["shard"].to_numpy(), offsets)
+
+    def repack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        sequence_ids, starts = np.unique(shard["sequence_id"].to_numpy(), return_index=True)
+        lengths = shard["length"].to_numpy()
+        bins = improve([held.tolist() for held in np.split(lengths, starts[1:])], capacity)
+        numbers, offsets = _slots(lengths, min(bins, improve(best_fit(lengths.tolist(), capacity), capacity), key=len))
+        return placed(shard, sequence_ids[numbers], offsets)
+
+    def placed(shard: pa.Table, sequence_ids: np.ndarray, offsets: np.ndarray) -> pa.Table:
+        loose = _in_emptiest(sequence_ids, shard["length"].to_numpy(), capacity, shard_pieces // POOLED)
+        kept = {name: shard[name] for name in ("shard", "row", "length")}
+        return pa.table({**kept, "sequence_id": sequence_ids, "offset": offsets, "loose": loose})
 
     dealt = _dealt(pinned, shards, shard_pieces)
-    schema = T.StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    schema = T.StructType([dealt.schema[name] for name in ("shard", "row", "length")])
+    schema = schema.add("sequence_id", "long").add("offset", "long").add("loose", "boolean")
     packed = sizes.scattered(dealt, "shard").groupBy("shard").applyInArrow(pack, schema)
-    return packed.select("row.*", "sequence_id", "offset")
+    settled, pools = [], shards
+    while pools > 1:
+        packed, pools = pin(packed), math.ceil(pools / POOLED)
+        settled.append(packed.where("NOT loose"))
+        pooled = packed.where("loose").withColumn("shard", F.col("shard") % pools)
+        packed = sizes.scattered(pooled, "shard").groupBy("shard").applyInArrow(repack, schema)
+    return functools.reduce(DataFrame.union, settled, packed).select("row.*", "sequence_id", "offset")
+
+
+def _in_emptiest(sequence_ids: np.ndarray, lengths: np.ndarray, capacity: int, pieces: int) -> np.ndarray:
+    """Which pieces are in the emptiest underfull sequences. Whole ones are taken until they have so many pieces."""
+    _, numbers, counts = np.unique(sequence_ids, return_inverse=True, return_counts=True)
+    fills = np.bincount(numbers, lengths)
+    order = np.argsort(fills, kind="stable")
+    taken = np.empty(len(order), bool)
+    taken[order] = np.cumsum(counts[order]) - counts[order] < max(pieces, 1)
+    return (taken & (fills < capacity))[numbers]
 
 
 def _dealt(pinned: DataFrame, shards: int, shard_pieces: int) -> DataFrame:
@@ -95,7 +130,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each length, and its offset there."""
-    bins = improve(best_fit(lengths.tolist(), capacity), capacity)
+    return _slots(lengths, improve(best_fit(lengths.tolist(), capacity), capacity))
+
+
+def _slots(lengths: np.ndarray, bins: list[Bin]) -> tuple[np.ndarray, np.ndarray]:
     slots = sorted(
         (length, number, end - length)
         for number, held in enumerate(bins)
