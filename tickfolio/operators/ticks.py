@@ -7,13 +7,13 @@ timestamp with or without zone, and whatever breaks ties. A *series* is one symb
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of, quoted
 from tickfolio.functions.numbers import finite_sql
+from tickfolio.plans.numbering import COUNTER, RANGE, in_ranges, renumbered
 from tickfolio.plans.series import TICK_ORDER, Series, counted
 from tickfolio.sources.tables import write_table
 
@@ -79,15 +79,7 @@ def head_per_symbol(ticks: DataFrame, limit: int, order: Sequence[str] = ("seq",
 def store_sorted(ticks: DataFrame, path: str, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """Write the ticks to `path` in symbol and time order, and return them with their place as `row_no`.
 
-    Each sorted range numbers its own rows, so that only one count per range is needed to number the whole.
+    Each sorted range numbers its own rows, and a table with one offset per range is joined to number the whole.
     """
-    ranges = clean_prices(ticks).orderBy("symbol", *order)
-    marks = {"sort_range": F.spark_partition_id(), "sort_key": F.monotonically_increasing_id()}
-    stored = write_table(ranges.withColumns(marks), path)
-
-    extents = sorted(stored.groupBy("sort_range").agg(F.min("sort_key"), F.count("*")).collect())
-    shifts = [0] * (extents[-1].sort_range + 1 if extents else 1)
-    for (number, first_key, _), first_row in zip(extents, accumulate((n for *_, n in extents), initial=1)):
-        shifts[number] = first_row - first_key
-    row_no = f"sort_key + get(array({', '.join(f'{shift}L' for shift in shifts)}), sort_range)"
-    return stored.select(F.expr(row_no).alias("row_no"), *columns_of(ticks))
+    stored = write_table(in_ranges(clean_prices(ticks), "symbol", *order), path)
+    return renumbered(stored, (), RANGE, COUNTER, first=1).select(F.col(COUNTER).alias("row_no"), *columns_of(ticks))

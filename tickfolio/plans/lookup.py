@@ -44,6 +44,12 @@ class Lookup:
         twin.keys = list(keys)
         return twin
 
+    def shuffled(self) -> Lookup:
+        """The same table, never broadcast: for one that is about as long as the rows that it is joined to."""
+        twin = copy.copy(self)
+        twin.is_small = False
+        return twin
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` to the table; `how` is "left", "inner", "left_semi" or "left_anti"."""
         if self.is_small:
