@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfolio.llm import secrets, topk, urls, warc
+from tickfolio.llm import secrets, spelling, topk, urls, warc
 from tickfolio.llm.decontamination import benchmark_overlap
 from tickfolio.llm.jaccard import JaccardJoin
 from tickfolio.llm.language import identify_languages, train_language_model
 from tickfolio.llm.license_templates import FAMILY_PHRASES, TEMPLATES
 from tickfolio.llm.licenses import scan_licenses
 from tickfolio.llm.likelihood import score_texts, train_text_model
+from tickfolio.llm.merkle import MerkleManifest, leaf_digests
+from tickfolio.llm.mixing import SourceMix, cyclic_weights
 from tickfolio.llm.packing import pack_pieces
 from tickfolio.llm.tables import read_table
 from tickfolio.llm.tokens import token_pieces
 from tickfolio.plans.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 1024
+SOURCE_WEIGHTS = (5, 2, 1)
+SHORTEST_VARIANT = 5
 CRAWL_RULES = (
     urls.Rule(urls.ALLOW, "org", "/"),
     urls.Rule(urls.BLOCK, "example.org", "/es/"),
@@ -137,3 +141,20 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(documents, model).select(
         "doc_id", held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources by weights of 5, 2 and 1 in turn, and tell how many words of each document the mix takes."""
+    documents = read_table(spark, data_dir, "documents")
+    return SourceMix(documents, cyclic_weights(documents, SOURCE_WEIGHTS), share=1.0, max_epochs=3).usage()
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the corpus's longer words with spellings that are one edit away and at least twice as frequent."""
+    occurrences = spelling.word_occurrences(read_table(spark, data_dir, "documents"), SHORTEST_VARIANT)
+    return spelling.group_variants(spelling.count_words(occurrences, SHORTEST_VARIANT))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the corpus one Merkle root, and every document the proof that it belongs to it."""
+    return MerkleManifest(leaf_digests(read_table(spark, data_dir, "documents"))).proofs()
