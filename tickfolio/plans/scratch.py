@@ -18,7 +18,9 @@ from tickfolio.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OBSERVATION_SECONDS = 30
-_to_release: ContextVar[list[str] | None] = ContextVar("to_release", default=None)
+# For each open block of `short_lived_pins`, from the outermost on, the folders that it will remove.
+_to_release: ContextVar[tuple[list[str], ...]] = ContextVar("to_release", default=())
+_releases_shuffles = ContextVar("releases_shuffles", default=False)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,15 +49,39 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)
     pinned = rows.checkpoint()
-    if (made := _to_release.get()) is not None:
-        made.append(pinned._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    if blocks := _to_release.get():
+        blocks[-1].append(pinned._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    if _releases_shuffles.get():
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return _without_estimate(pinned) if sizes.estimated_bytes(pinned) >= sys.maxsize else pinned
 
 
+def pin_as_table(rows: DataFrame, outlives: int = 0) -> DataFrame:
+    """`pin` for large results, as Parquet: they take less room, and a reader pays only for the columns it needs.
+
+    The table `outlives` so many of the open blocks of `short_lived_pins`.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    if len(blocks := _to_release.get()) > outlives:
+        blocks[-1 - outlives].append(folder)
+    rows.write.mode("append").parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_shuffles() -> Iterator[None]:
+    """Let each `pin` of this thread free the shuffles behind it at once, not when the driver next collects garbage."""
+    token = _releases_shuffles.set(True)
+    try:
+        yield
+    finally:
+        _releases_shuffles.reset(token)
+
+
 @contextmanager
 def short_lived_pins(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove what this thread has pinned meanwhile. Nothing that outlives the block may read it."""
-    token = _to_release.set(made := [])
+    token = _to_release.set((*_to_release.get(), made := []))
     try:
         yield
     finally:
