@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import tempfile
+from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 
@@ -111,8 +113,32 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         )
 
 
+def compute(rows: DataFrame) -> None:
+    """Work out every row and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def operators_of(rows: DataFrame) -> Counter:
+    return Counter(re.findall(r"[+:]- (?:\*\(\d+\) )?(\w+)", plan_of(rows)))
+
+
 def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows tasks read from files and checkpoints during `work`, from an event log of just that time."""
+    """How many rows tasks read from files and checkpoints during `work`."""
+    events = _events(spark, work)
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def jobs_run(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs `work` takes."""
+    return sum(event["Event"] == "SparkListenerJobStart" for event in _events(spark, work))
+
+
+def _events(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
+    """An event log of just the time of `work`."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -127,5 +153,4 @@ def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
             context.listenerBus().waitUntilEmpty(60_000)
             context.removeSparkListener(log)
             log.stop()
-        events = [json.loads(line) for line in Path(folder, "work").read_bytes().splitlines()]
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+        return [json.loads(line) for line in Path(folder, "work").read_bytes().splitlines()]

@@ -1,7 +1,6 @@
 """The plans stay balanced under skew, and have the shape that they should."""
 
 import re
-from collections import Counter
 from threading import Barrier
 from types import SimpleNamespace
 
@@ -9,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import write_tables
-from tests.support import START, assert_same_table, minute, records_read
+from tests.support import START, assert_same_table, minute, operators_of, plan_of, records_read
 from tickfolio.jobs import feeds
 from tickfolio.jobs import series as jobs
 from tickfolio.plans import scratch
@@ -20,14 +19,6 @@ from tickfolio.plans.sizes import GROUP_ROWS_SETTING
 from tickfolio.plans.steps import side_by_side
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def operators_of(rows) -> Counter:
-    return Counter(re.findall(r"[+:]- (?:\*\(\d+\) )?(\w+)", plan_of(rows)))
-
-
 def test_a_dominant_series_is_cut_evenly_even_if_its_ticks_share_one_instant(spark):
     symbol = "if(id % 2 = 0, 'HOT', string(id % 500)) AS symbol"
     ticks = spark.range(1_500_000).selectExpr(symbol, "0 AS ts", "id AS seq")

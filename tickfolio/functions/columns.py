@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A string as a literal in SQL text. In hex it reads the same under every parser setting."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def columns_of(table: DataFrame, *without: str) -> list[str]:
     """A table's columns, quoted so that any name can pass through `select`."""
     return [quoted(name) for name in table.columns if name not in without]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of, unused_name
@@ -21,6 +21,11 @@ _SAMPLED_PER_SALT = 100
 _HASH_ENTRY_BYTES = 32
 
 
+def fits_broadcast(spark: SparkSession, table_bytes: int) -> bool:
+    """Whether a table that is known to take at most so many bytes may be broadcast."""
+    return table_bytes <= sizes.setting(spark, sizes.BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
+
+
 class Lookup:
     """A table with one row per key, such as the risk figures of each symbol, ready to be joined.
 
@@ -35,8 +40,7 @@ class Lookup:
         self.keys = list(keys)
         size = F.sum(sizes.row_bytes(table.schema) + _HASH_ENTRY_BYTES)
         self.table, self.figures = pin_and_measure(table, bytes=size, **aggregates)
-        limit = sizes.setting(table.sparkSession, sizes.BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
-        self.is_small = (self.figures["bytes"] or 0) <= limit
+        self.is_small = fits_broadcast(table.sparkSession, self.figures["bytes"] or 0)
 
     def by(self, *keys: str) -> Lookup:
         """The same table under other columns that identify its rows."""

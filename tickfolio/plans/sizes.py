@@ -36,6 +36,11 @@ def estimated_bytes(rows: DataFrame) -> int:
         return sys.maxsize
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks would scan a table that needs no shuffle; 0 if no file is left to read. No job is run."""
+    return rows._jdf.queryExecution().toRdd().getNumPartitions()
+
+
 def row_bytes(schema: T.StructType) -> Column:
     """About how much memory each row takes."""
     return F.expr(" + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in schema))

@@ -19,6 +19,12 @@ def uri(spark: SparkSession, path: str) -> SplitResult:
     return urlsplit(files.makeQualified(location).toUri().toString())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full and unescaped, as the catalog needs it, which would resolve a relative one elsewhere."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     files, location = _resolve(spark, path)
