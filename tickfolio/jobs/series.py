@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfolio.operators import backtest, bars, benchmark, drawdown, per_symbol, risk, rolling, signals, ticks
 from tickfolio.operators.rolling import DEFAULT_WINDOW
+from tickfolio.plans.scratch import scratch_folder
 from tickfolio.sources.tables import read_table
+from tickfolio.sources.tick_store import DEFAULT_LOOKBACK, TickStore
 
 #: The index fund, which serves as the benchmark and as the symbol of single-symbol reports.
 INDEX_FUND = "QXBRD"
@@ -18,6 +20,11 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticks").select("seq", "symbol", "ts", "price")
 
 
+def _store(spark: SparkSession, data_dir: str, folder: str | None, window: int) -> TickStore:
+    stored = read_table(spark, data_dir, "ticks").drop("received_at")
+    return TickStore.write(stored, folder or scratch_folder(spark, "tick-store"), max(window, DEFAULT_LOOKBACK))
+
+
 def _statistic(spark: SparkSession, data_dir: str, window: int, **statistics: str) -> DataFrame:
     measured = rolling.rolling_statistics(_ticks(spark, data_dir), statistics, window)
     return measured.select("seq", "symbol", "ts", *statistics)
@@ -33,6 +40,20 @@ def return_risk_metrics(spark: SparkSession, data_dir: str, window: int = DEFAUL
     return rolling.return_risk_metrics(read_table(spark, data_dir, "ticks").drop("received_at"), window)
 
 
+def stored_rolling_metrics(
+    spark: SparkSession, data_dir: str, store: str | None = None, window: int = DEFAULT_WINDOW
+) -> DataFrame:
+    """Lay the ticks out in a bucketed, sorted store, and compute the rolling metrics on it without a shuffle."""
+    return rolling.rolling_metrics(_store(spark, data_dir, store, window), window)
+
+
+def stored_return_risk_metrics(
+    spark: SparkSession, data_dir: str, store: str | None = None, window: int = DEFAULT_WINDOW
+) -> DataFrame:
+    """Lay the ticks out in a bucketed, sorted store, and compute the return risk metrics on it without a shuffle."""
+    return rolling.return_risk_metrics(_store(spark, data_dir, store, window), window)
+
+
 def rolling_volatility(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The volatility that valuation uses, as it stood at every tick."""
     return rolling.rolling_volatility(_ticks(spark, data_dir), window).drop("price")

@@ -12,6 +12,8 @@ Operator                Deviation of             Divisor     Sharpe ratio
 `return_risk_metrics`   returns                  window - 1  current return / deviation of returns
 `rolling_volatility`    returns, gaps taken as 0 window      none
 ======================  =======================  ==========  ========================================
+
+Each takes a table of ticks, which it shuffles once, or a `TickStore`, which it does not shuffle at all.
 """
 
 from __future__ import annotations
@@ -25,9 +27,10 @@ from pyspark.sql import functions as F
 from tickfolio.functions.columns import columns_of
 from tickfolio.functions.numbers import finite_sql
 from tickfolio.functions.returns import relative_change, zero_filled_change
-from tickfolio.operators.ticks import filter_symbol, in_series_sql, series_ticks
+from tickfolio.operators.ticks import filter_symbol, in_series_sql, row_hash_sql, series_ticks
 from tickfolio.plans.moments import check_window, mean, population_std, sample_std, with_moments
 from tickfolio.plans.series import TICK_ORDER, Sample, Series, highest, is_small
+from tickfolio.sources.tick_store import TickStore
 
 DEFAULT_WINDOW = 20
 
@@ -45,6 +48,21 @@ PRICE_METRICS = {"ma": "moving_average", "std": "price_std", "sharpe": "rolling_
 RETURN_RISK_METRICS = {"ma": "moving_average", "std": "return_std", "sharpe": "point_sharpe"}
 
 
+def _series(ticks: DataFrame | TickStore, order: Sequence[str], window: int, sample: Sample | None = None) -> Series:
+    """The series ticks, sliced for windows of this length."""
+    if _is_laid_out(ticks, order, window):
+        return ticks.series()
+    return Series(series_ticks(_table(ticks), order), order, lookback=window, sample=sample)
+
+
+def _is_laid_out(ticks: DataFrame | TickStore, order: Sequence[str], window: int) -> bool:
+    return isinstance(ticks, TickStore) and ticks.serves(window, order)
+
+
+def _table(ticks: DataFrame | TickStore) -> DataFrame:
+    return ticks.ticks() if isinstance(ticks, TickStore) else ticks
+
+
 def with_return(rows: DataFrame, series: Series, price: str = "price") -> DataFrame:
     """Add `ret` to the rows of a series: the change from the previous row's price."""
     return rows.withColumn("ret", relative_change(price, F.lag(price).over(series.window)))
@@ -62,7 +80,7 @@ def with_statistics(rows: DataFrame, series: Series, window: int, statistics: Ma
 
 
 def rolling_statistics(
-    ticks: DataFrame,
+    ticks: DataFrame | TickStore,
     statistics: Mapping[str, str],
     window: int = DEFAULT_WINDOW,
     order: Sequence[str] = TICK_ORDER,
@@ -74,8 +92,7 @@ def rolling_statistics(
     `statistics` maps output names to statistics, as in `{"ma": "moving_average"}`. With `forward_fill`,
     returns bridge missing prices: they are taken on `filled_price`, the last price known at each row.
     """
-    series = Series(series_ticks(ticks, order), order, lookback=check_window(window), sample=sample)
-    return _measured(series, statistics, window, forward_fill)
+    return _measured(_series(ticks, order, check_window(window), sample), statistics, window, forward_fill)
 
 
 def _measured(series: Series, statistics: Mapping[str, str], window: int, forward_fill: bool) -> DataFrame:
@@ -90,7 +107,7 @@ def _measured(series: Series, statistics: Mapping[str, str], window: int, forwar
 
 
 def rolling_metrics(
-    ticks: DataFrame,
+    ticks: DataFrame | TickStore,
     window: int = DEFAULT_WINDOW,
     order: Sequence[str] = TICK_ORDER,
     forward_fill: bool = False,
@@ -100,22 +117,21 @@ def rolling_metrics(
     Ticks without a symbol or time are kept with NULL metrics. They take the same pass without their price, as
     tiny series of their own.
     """
-    hashable = columns_of(ticks, *(name for name, kind in ticks.dtypes if "map<" in kind or "variant" in kind))
     member, price = in_series_sql(order), finite_sql("price")
-    keyed = ticks.withColumns(
-        {
-            "_apart": F.expr(f"if({member}, 0, xxhash64({', '.join(hashable)}) | 1)"),
-            "_kept": F.expr(f"if({member}, NULL, {price})"),
-            "price": F.expr(f"if({member}, {price}, NULL)"),
-        }
-    )
-    series = Series(keyed, order, check_window(window), ("symbol", "_apart"), 0 if is_small(ticks) else math.inf)
+    unpriced = {"_kept": F.expr(f"if({member}, NULL, {price})"), "price": F.expr(f"if({member}, {price}, NULL)")}
+    if _is_laid_out(ticks, order, check_window(window)):
+        series = ticks.series(with_strays=True)
+        series = series.of(series.table.withColumns(unpriced))
+    else:
+        table = _table(ticks)
+        keyed = table.withColumns({"_apart": F.expr(f"if({member}, 0, {row_hash_sql(table)} | 1)"), **unpriced})
+        series = Series(keyed, order, window, ("symbol", "_apart"), 0 if is_small(table) else math.inf)
     measured = _measured(series, PRICE_METRICS, window, forward_fill)
     return measured.withColumn("price", F.coalesce("price", "_kept")).drop("_apart", "_kept")
 
 
 def return_risk_metrics(
-    ticks: DataFrame,
+    ticks: DataFrame | TickStore,
     window: int = DEFAULT_WINDOW,
     order: Sequence[str] = TICK_ORDER,
     forward_fill: bool = False,
@@ -133,15 +149,15 @@ def with_volatility(rows: DataFrame, series: Series, window: int) -> DataFrame:
 
 
 def rolling_volatility(
-    ticks: DataFrame, window: int = DEFAULT_WINDOW, order: Sequence[str] = TICK_ORDER
+    ticks: DataFrame | TickStore, window: int = DEFAULT_WINDOW, order: Sequence[str] = TICK_ORDER
 ) -> DataFrame:
     """Add `ret` and `volatility`, as portfolio valuation defines them, to every tick of a series."""
-    series = Series(series_ticks(ticks, order), order, lookback=check_window(window))
+    series = _series(ticks, order, check_window(window))
     return series.own_rows(with_volatility(series.rows(), series, window))
 
 
 def multi_window_metrics(
-    ticks: DataFrame, windows: Sequence[int], order: Sequence[str] = TICK_ORDER
+    ticks: DataFrame | TickStore, windows: Sequence[int], order: Sequence[str] = TICK_ORDER
 ) -> DataFrame:
     """One row per series tick and `window_len`, with `ma`, `price_std`, `ret_mean` and `ret_std`.
 
@@ -150,12 +166,12 @@ def multi_window_metrics(
     lengths = sorted({check_window(window) for window in windows})
     if not lengths:
         raise ValueError("give at least one window length")
-    series = Series(series_ticks(ticks, order), order, lookback=lengths[-1])
+    series = _series(ticks, order, lengths[-1])
     rows = with_moments(with_return(series.rows(), series), series, ["price", "ret"], lengths)
     names = {"ma": "moving_average", "price_std": "price_std", "ret_mean": "return_mean", "ret_std": "return_std"}
     cells = [cell for n in lengths for cell in (F.lit(n), *(STATISTICS[name](n) for name in names.values()))]
     return series.own_rows(rows).select(
-        *columns_of(ticks, *names), F.stack(F.lit(len(lengths)), *cells).alias("window_len", *names)
+        *columns_of(_table(ticks), *names), F.stack(F.lit(len(lengths)), *cells).alias("window_len", *names)
     )
 
 

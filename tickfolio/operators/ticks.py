@@ -33,6 +33,12 @@ def in_series_sql(order: Sequence[str] = TICK_ORDER) -> str:
     return f"symbol IS NOT NULL AND {quoted(order[0])} IS NOT NULL"
 
 
+def row_hash_sql(ticks: DataFrame) -> str:
+    """SQL for a hash of all of a row that can be hashed, to deal out ticks that belong to no series."""
+    hashable = columns_of(ticks, *(name for name, kind in ticks.dtypes if "map<" in kind or "variant" in kind))
+    return f"xxhash64({', '.join(hashable)})"
+
+
 def series_ticks(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """The ticks that belong to a series, with clean prices."""
     return clean_prices(ticks.where(in_series(order)))

@@ -84,11 +84,11 @@ class Sample(NamedTuple):
     longest: float = 0
 
     @classmethod
-    def of(cls, table: DataFrame, lookback: int = 0, keys: Sequence[str] = ()) -> Sample:
-        """A sample that is dense enough to cut the shortest slices for this `lookback`."""
-        if is_small(table):
+    def of(cls, table: DataFrame, lookback: int = 0, keys: Sequence[str] = (), slice_rows: int | None = None) -> Sample:
+        """A sample that is dense enough to cut slices of `slice_rows`, or else the shortest, for this `lookback`."""
+        if not slice_rows and is_small(table):
             return cls(None)
-        shortest = sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING, MIN_SLICE_ROWS)
+        shortest = slice_rows or sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING, MIN_SLICE_ROWS)
         fraction = min(1.0, _sampled_per_slice(lookback, shortest) / shortest)
         # A frequent-items sketch of k counters is off by at most 3.5 / k of the rows.
         top = f"get(approx_top_k(xxhash64({', '.join(['0', *map(quoted, keys)])}), 1, 350), 0).count"
@@ -110,7 +110,7 @@ class Series:
 
     Take `rows()`, apply window functions over `window` or `so_far`, and finish with `own_rows`. Functions
     may look up to `lookback` rows back. If a bound on the `longest` series is known, or a `sample` of the table
-    is at hand, pass it to save a scan.
+    is at hand, pass it to save a scan. `slice_rows` sets the length of the slices in place of the session.
     """
 
     def __init__(
@@ -121,13 +121,15 @@ class Series:
         keys: Sequence[str] = ("symbol",),
         longest: float = math.inf,
         sample: Sample | None = None,
+        slice_rows: int | None = None,
     ):
         self.table, self.keys, self.order = table, list(keys), list(order)
         self._cuts, self._most_cuts = None, 0
-        uncut = sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING, NEVER_CUT_ROWS)
+        wanted = slice_rows or sizes.setting(table.sparkSession, sizes.GROUP_ROWS_SETTING)
+        uncut = wanted or NEVER_CUT_ROWS
         if longest > uncut:
-            sample = sample or Sample.of(table.select(*self.keys, *self.order), lookback, self.keys)
-            if sample.longest > uncut and (slice_rows := self._slice_rows(sample, lookback)):
+            sample = sample or Sample.of(table.select(*self.keys, *self.order), lookback, self.keys, wanted)
+            if sample.longest > uncut and (slice_rows := self._slice_rows(sample, lookback, wanted)):
                 self._cuts, self._most_cuts = self._choose_cuts(sample, lookback, slice_rows)
         self.is_sliced = self._most_cuts > 0
         self.partition = [*self.keys, SLICE] if self.is_sliced else self.keys
@@ -139,6 +141,11 @@ class Series:
         twin.table = table
         return twin
 
+    def cuts(self) -> tuple[DataFrame, int]:
+        """The table of cuts, which has a row for each sliced series, and the most cuts that any has."""
+        none = self.table.select(*self.keys, F.array(F.struct(*self.order)).alias("_cuts")).limit(0)
+        return (self._cuts if self.is_sliced else none), self._most_cuts
+
     @property
     def so_far(self) -> WindowSpec:
         """The frame from the first row of the slice, context included, to the current row."""
@@ -170,7 +177,7 @@ class Series:
         if not self.is_sliced:
             empty = (f"NULL AS {quoted(name)}" for name in carries)
             return self.table.selectExpr("*", f"0 AS {SLICE}", f"false AS {CONTEXT}", f"true AS {FINAL}", *empty)
-        located = self._locate()
+        located = self._locate(self.table)
         # Cuts alternate between the start of a context and the start of a slice, so a row that has
         # passed an odd number of them is also context for the next slice.
         own = "shiftright(_passed, 1)"
@@ -180,10 +187,7 @@ class Series:
             .selectExpr("*", f"2 * {SLICE} > _passed AS {CONTEXT}", f"2 * {SLICE} = _cut_count AS {FINAL}")
             .drop("_passed", "_cut_count")
         )
-        if not carries:
-            return rows
-        carried = rows.join(F.broadcast(self._carried(located, carries)), self.partition, "left")
-        return carried.selectExpr(*columns_of(rows), *carries)
+        return self._with_carries(rows, located, carries) if carries else rows
 
     def numbered_rows(self, **carries: Carry) -> DataFrame:
         """`rows` with `row_no`, each row's place in its whole series, from 1."""
@@ -195,10 +199,9 @@ class Series:
         """Drop the context rows and the slice columns, leaving every input row once."""
         return rows.where(f"NOT {CONTEXT}").drop(SLICE, CONTEXT, FINAL)
 
-    def _slice_rows(self, sample: Sample, lookback: int) -> int | None:
+    def _slice_rows(self, sample: Sample, lookback: int, wanted: int | None) -> int | None:
         """How long slices should be, or None if no series is worth cutting."""
         spark = self.table.sparkSession
-        wanted = sizes.setting(spark, sizes.GROUP_ROWS_SETTING)
         sampled = sample.rows.groupBy(*self.keys).count().select(F.sum("count"), F.max("count")).collect()[0]
         total, longest = (round((count or 0) / sample.fraction) for count in sampled)
         fair_share = total // spark.sparkContext.defaultParallelism
@@ -229,15 +232,15 @@ class Series:
         )
         return cuts, figures["most"] or 0
 
-    def _locate(self) -> DataFrame:
+    def _locate(self, table: DataFrame) -> DataFrame:
         """Add `_passed`, the number of cuts at or before each row, found by a binary search.
 
         The search is unrolled into projections: a higher-order function would leave generated code and
         copy the array of cuts into every row.
         """
-        columns = columns_of(self.table)
+        columns = columns_of(table)
         place = f"struct({', '.join(map(quoted, self.order))})"
-        rows = self.table.join(F.broadcast(self._cuts), self.keys, "left").selectExpr(
+        rows = table.join(F.broadcast(self._cuts), self.keys, "left").selectExpr(
             *columns, "_cuts", f"if(_cuts IS NULL, NULL, {place}) AS _place", "0 AS _passed"
         )
         for power in reversed(range(self._most_cuts.bit_length())):
@@ -245,12 +248,33 @@ class Series:
             rows = rows.selectExpr(*columns, "_cuts", "_place", f"_passed + {step} AS _passed")
         return rows.selectExpr(*columns, "_passed", "coalesce(array_size(_cuts), 0) AS _cut_count")
 
-    def _carried(self, located: DataFrame, carries: dict[str, Carry]) -> DataFrame:
-        """One row for each slice after a series' first. Stretches are reduced before the shuffle."""
+    def _with_carries(self, rows: DataFrame, located: DataFrame, carries: dict[str, Carry]) -> DataFrame:
+        """Join one row for each slice after a series' first. Stretches are reduced before the shuffle."""
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE)
-        return (
+        carried = (
             located.where("_cut_count > 0")
             .groupBy(*self.keys, F.expr("shiftright(_passed + 1, 1) + 1").alias(SLICE))
             .agg(*(carry.partial.alias(name) for name, carry in carries.items()))
             .withColumns({name: carry.combine(name).over(earlier) for name, carry in carries.items()})
         )
+        return rows.join(F.broadcast(carried), self.partition, "left").selectExpr(*columns_of(rows), *carries)
+
+
+class StoredSeries(Series):
+    """A series whose `table` is the stored `rows()` of another one, with that one's `cuts()`.
+
+    Nothing is sampled or located again. If the store keeps each slice in one partition, nothing is shuffled either.
+    """
+
+    def __init__(self, table: DataFrame, cuts: DataFrame, most_cuts: int, order: Sequence[str] = TICK_ORDER):
+        super().__init__(table, order, longest=0)
+        self._cuts, self._most_cuts, self.is_sliced = cuts, most_cuts, True
+        self.partition = [*self.keys, SLICE]
+        self.window = Window.partitionBy(*self.partition).orderBy(*self.order)
+
+    def rows(self, **carries: Carry) -> DataFrame:
+        """The stored rows, and one column per carry."""
+        if not carries:
+            return self.table
+        in_series = self.own_rows(self.table.where(f"{SLICE} >= 0"))
+        return self._with_carries(self.table, self._locate(in_series), carries)

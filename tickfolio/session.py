@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets a window keep a typical slice in a plain array rather than in a spillable sorter.
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    # Lets windows rely on the order in which a tick store's buckets were written, instead of sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Jobs that run load by load repeat the same plans; this lets them reuse the code generated for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
