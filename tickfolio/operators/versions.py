@@ -19,28 +19,34 @@ def version_changes(uploads: DataFrame, positions: DataFrame) -> DataFrame:
     `uploads` lists the valid uploads, and `positions` their positions by `file_id`. A holding is a symbol's
     quantity over the whole tree, to six decimals, so moving positions between nodes is no change.
     """
+    change = "CASE WHEN old_quantity IS NULL THEN 'opened' WHEN new_quantity IS NULL THEN 'closed' ELSE 'resized' END"
+    later = holding_changes(uploads, positions).where("previous_file_id IS NOT NULL")
+    return later.drop("received_at").withColumn("change", F.expr(change))
+
+
+def holding_changes(uploads: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each holding's `old_quantity` and `new_quantity` in every version that changes it, first versions included."""
     series = Series(uploads.select("file_name", *VERSION_ORDER), VERSION_ORDER, lookback=2, keys=("file_name",))
     neighbours = series.rows().withColumns(
         {
             "previous_id": F.lag("file_id").over(series.window),
-            "next_id": F.lead("file_id").over(series.window),
+            "next": F.lead(F.struct(*VERSION_ORDER)).over(series.window),
             "reported": series.owns_next_row,
         }
     )
-    versions = Lookup(neighbours.where("reported").select("file_id", "file_name", "previous_id", "next_id"), "file_id")
+    versions = Lookup(neighbours.where("reported").select(*series.table.columns, "previous_id", "next"), "file_id")
     finite = Ledger(largest(positions, "quantity")).steady_sum("quantity", 6)
     quantity = F.coalesce(F.expr("sum(quantity) FILTER (WHERE abs(quantity) = double('inf'))"), finite)
     holdings = positions.groupBy("file_id", "symbol").agg(quantity.alias("quantity"))
     # A holding is the new side of its own version's comparison and the old side of the next one's.
-    sides = """stack(2, file_id, previous_id, NULL, quantity, next_id, file_id, quantity, NULL)
-               AS (file_id, previous_file_id, old_quantity, new_quantity)"""
-    change = "CASE WHEN old_quantity IS NULL THEN 'opened' WHEN new_quantity IS NULL THEN 'closed' ELSE 'resized' END"
+    sides = """stack(2, received_at, file_id, previous_id, NULL, quantity,
+                        next.received_at, next.file_id, file_id, quantity, NULL)
+               AS (received_at, file_id, previous_file_id, old_quantity, new_quantity)"""
     return (
         versions.join(holdings, "inner")
         .selectExpr("file_name", "symbol", sides)
-        .where("file_id IS NOT NULL AND previous_file_id IS NOT NULL")
-        .groupBy("file_name", "file_id", "previous_file_id", "symbol")
+        .where("file_id IS NOT NULL")
+        .groupBy("file_name", *VERSION_ORDER, "previous_file_id", "symbol")
         .agg(F.max("old_quantity").alias("old_quantity"), F.max("new_quantity").alias("new_quantity"))
         .where("NOT (old_quantity <=> new_quantity)")
-        .withColumn("change", F.expr(change))
     )
