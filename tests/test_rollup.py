@@ -15,7 +15,7 @@ from tickfolio.operators import overlap
 from tickfolio.operators.hierarchy import hierarchy_audit, near_paths, node_paths
 from tickfolio.operators.rollup import roll_up
 from tickfolio.operators.snapshot import nest_snapshots, snapshot_parts
-from tickfolio.sources.portfolio_json import write_snapshot_parts
+from tickfolio.sources.snapshot_json import write_snapshot_parts
 
 POSITIONS = "node_id long, value double, volatility double, drawdown double"
 ENTRIES = "root_id long, path string, place int, label string, value double, volatility double, drawdown double"

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfolio.functions.columns import columns_of, quoted
 from tickfolio.functions.money import Ledger, largest
 from tickfolio.operators.feeds import concat_tables
 from tickfolio.operators.reconcile import reconcile_tables
 from tickfolio.operators.risk import latest_prices, symbol_risk
 from tickfolio.operators.rolling import DEFAULT_WINDOW, return_risk_metrics, rolling_metrics
-from tickfolio.operators.snapshot import nest_snapshots
-from tickfolio.operators.valuation import position_metrics, position_values
+from tickfolio.operators.snapshot import join_parts, snapshot_parts, snapshot_parts_in_place
+from tickfolio.operators.valuation import position_metrics, position_values, risk_lookup
+from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.moments import check_window
 from tickfolio.plans.scratch import pin
+from tickfolio.plans.series import NEVER_CUT_ROWS
+from tickfolio.plans.sizes import GROUP_ROWS_SETTING, setting
 from tickfolio.plans.steps import side_by_side
 from tickfolio.sources.flat_csv import write_csv
-from tickfolio.sources.portfolio_json import (
-    PortfolioDocuments,
-    flatten_snapshots,
-    write_bare_snapshots,
-    write_snapshots,
-)
+from tickfolio.sources.portfolio_json import PortfolioDocuments
+from tickfolio.sources.snapshot_json import StoredSnapshots, write_bare_snapshots, write_snapshots
 from tickfolio.sources.tables import write_table
 from tickfolio.sources.tick_csv import FILE_ORDER, TickFiles
 
@@ -54,21 +54,41 @@ def export_rolling_metrics(
     return write_csv(rolling_metrics(ticks, window, FILE_ORDER), f"{output_folder}/rolling_metrics")
 
 
-def value_documents(documents: PortfolioDocuments, risk: DataFrame) -> DataFrame:
-    """Each valid document valued at `symbol_risk`: its `total_value` and the nested JSON `snapshot`."""
+def document_parts(documents: PortfolioDocuments, risk: DataFrame | Lookup) -> DataFrame:
+    """Each valid document valued at `symbol_risk`, as nested JSON text in the parts that `snapshot_parts` describes.
+
+    Documents that fit a task are shuffled once. The few that are larger or deeper are spread over many tasks.
+    """
+    market = risk_lookup(risk)
+    ordinary, outsized = documents.split(setting(market.table.sparkSession, GROUP_ROWS_SETTING, NEVER_CUT_ROWS))
+    # Rounding to cents can carry a value just past the bare product.
+    ledger = Ledger(documents.largest_quantity * market.figures["highest_price"] + 1)
+    parts = snapshot_parts_in_place(position_metrics(ordinary.entries(), market), documents.origin, ledger)
+    if outsized is None:
+        return parts
     # As one struct, the identifying columns match each other even where `file_id` is NULL.
-    document = F.struct(*documents.origin).alias("document")
-    nodes = documents.nodes().select(document, "node_id", "path", "name", "depth")
+    document = F.struct(*map(quoted, documents.origin)).alias("document")
+    nodes = outsized.nodes().select(document, "node_id", "path", "name", "depth")
     nodes = nodes.selectExpr("*", "0L AS root_id", "node_id AS place")
-    held = documents.positions().select(document, "node_id", "pos_idx", "symbol", "quantity")
-    snapshots = nest_snapshots(nodes, position_metrics(held, risk), by=["document"], position_order="pos_idx")
-    return snapshots.select("document.*", "total_value", "snapshot")
+    held = position_metrics(outsized.positions().select(document, "node_id", "pos_idx", "symbol", "quantity"), market)
+    spread_out = snapshot_parts(nodes, held, by=["document"], position_order="pos_idx")
+    return parts.unionByName(spread_out.select("document.*", *columns_of(spread_out, "document", "root_id")))
+
+
+def value_documents(documents: PortfolioDocuments, risk: DataFrame | Lookup) -> DataFrame:
+    """One row per valid document, for those that fit in one: its `total_value` and the nested JSON `snapshot`."""
+    return join_parts(pin(document_parts(documents, risk)), documents.origin).drop("node_count", "position_count")
 
 
-def publish_snapshots(documents: PortfolioDocuments, risk: DataFrame, output_folder: str) -> DataFrame:
+def publish_snapshots(documents: PortfolioDocuments, risk: DataFrame | Lookup, output_folder: str) -> StoredSnapshots:
     """Write the documents' `snapshots`, with invalid documents in `rejected_portfolios`."""
-    write_table(documents.rejected(), f"{output_folder}/rejected_portfolios")
-    return write_snapshots(value_documents(documents, risk), f"{output_folder}/snapshots")
+    rejected = documents.rejected()
+    _, stored = side_by_side(
+        rejected.sparkSession,
+        lambda: write_table(rejected, f"{output_folder}/rejected_portfolios"),
+        lambda: write_snapshots(document_parts(documents, risk), f"{output_folder}/snapshots", documents.origin),
+    )
+    return stored
 
 
 def check_totals(snapshots: DataFrame, documents: PortfolioDocuments, prices: DataFrame) -> None:
@@ -93,13 +113,15 @@ def run_batch(
     window: int = DEFAULT_WINDOW,
     timestamp_pattern: str | None = None,
     bare_snapshots: bool = False,
+    indent: int | None = None,
 ) -> DataFrame:
     """Run the whole batch and return its summary, which is counted from the written outputs.
 
     Under `output_folder` it writes `ticks`, `rolling_metrics`, `return_risk_metrics`, `rejected_lines` and
     `rejected_portfolios` as Parquet, `snapshots` as JSON and, last, `summary` as CSV. Every step replaces
     its own output, so a run that was stopped is simply started again. Earlier snapshots stay until the new
-    ones have passed `check_totals`. With `bare_snapshots`, each tree is also written alone into a file of its own.
+    ones have passed `check_totals`. With `bare_snapshots`, each tree is also written alone into a file of its own,
+    and with `indent` it is laid out there for reading.
     """
     check_window(window)
     ticks = load_ticks(spark, tick_folder, output_folder, timestamp_pattern=timestamp_pattern)
@@ -108,17 +130,17 @@ def run_batch(
 
     documents = PortfolioDocuments.from_folder(spark, portfolio_folder, node_paths=False)
     write_table(documents.rejected(), f"{output_folder}/rejected_portfolios")
-    valued = pin(value_documents(documents, symbol_risk(ticks, window, FILE_ORDER)))
-    check_totals(valued, documents, latest_prices(ticks, FILE_ORDER))
-    snapshots = write_snapshots(valued, f"{output_folder}/snapshots")
-    if bare_snapshots:
-        write_bare_snapshots(valued, f"{output_folder}/bare_snapshots")
+    parts = pin(document_parts(documents, symbol_risk(ticks, window, FILE_ORDER)))
+    check_totals(parts.where("part_no = 1"), documents, latest_prices(ticks, FILE_ORDER))
+    snapshots = write_snapshots(parts, f"{output_folder}/snapshots", documents.origin)
+    if bare_snapshots or indent is not None:
+        write_bare_snapshots(parts, f"{output_folder}/bare_snapshots", indent=indent)
 
     summary = _summary(
         ticks.selectExpr("'ingestion' AS section", "symbol", "price AS figure"),
         rolling.selectExpr("'rolling' AS section", "symbol", "sharpe AS figure"),
         risky.selectExpr("'return_risk' AS section", "symbol", "sharpe AS figure"),
-        flatten_snapshots(snapshots, node_paths=False).selectExpr(
+        snapshots.entries(node_paths=False).selectExpr(
             "if(pos_idx < 0, 'nodes', 'positions') AS section",
             "if(pos_idx < 0, NULL, label) AS symbol",
             "value AS figure",

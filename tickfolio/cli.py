@@ -60,6 +60,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     batch.add_argument("--window", type=int, default=DEFAULT_WINDOW)
     batch.add_argument("--timestamp-pattern", help="a Spark datetime pattern, if times are not in ISO form")
     batch.add_argument("--bare-snapshots", action="store_true", help="also write each tree alone into its own file")
+    batch.add_argument("--indent", type=int, metavar="SPACES", help="write those files too, laid out for reading")
     return parser
 
 
@@ -73,7 +74,7 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
             print(f"{name:30}{job.__doc__}")
     elif arguments.command == "batch":
         folders = arguments.tick_folder, arguments.portfolio_folder, arguments.output_folder
-        options = arguments.window, arguments.timestamp_pattern, arguments.bare_snapshots
+        options = arguments.window, arguments.timestamp_pattern, arguments.bare_snapshots, arguments.indent
         summary = run_batch(build_session(arguments.master), *folders, *options)
         summary.show(truncate=False)
     else:

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfolio import batch
 from tickfolio.jobs import series
+from tickfolio.operators import lots
 from tickfolio.operators.profit import daily_profit
 from tickfolio.operators.rolling import DEFAULT_WINDOW
+from tickfolio.operators.valuation import risk_lookup
 from tickfolio.operators.versions import version_changes
-from tickfolio.plans.scratch import pin, scratch_folder
+from tickfolio.plans.scratch import scratch_folder
 from tickfolio.plans.steps import side_by_side
-from tickfolio.sources import portfolio_json, tick_csv
+from tickfolio.sources import tick_csv
 from tickfolio.sources.deliveries import unpack
 from tickfolio.sources.portfolio_json import PortfolioDocuments
+from tickfolio.sources.snapshot_json import StoredSnapshots
 from tickfolio.sources.tables import read_table, write_table
 
 
@@ -106,23 +109,33 @@ def portfolio_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_profit(documents.accepted(), documents.positions(), read_table(spark, data_dir, "ticks"))
 
 
-def write_snapshot_json(
-    spark: SparkSession, data_dir: str, output: str | None = None, window: int = DEFAULT_WINDOW
-) -> DataFrame:
-    """Value each uploaded document at the latest prices and write it as a nested JSON risk snapshot."""
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded portfolio's trades matched into lots, first in, first out, with realized and open gains."""
+    documents = PortfolioDocuments.from_archive(read_table(spark, data_dir, "portfolio_files"), node_paths=False)
+    return lots.realized_gains(documents.accepted(), documents.positions(), read_table(spark, data_dir, "ticks"))
+
+
+def _published_snapshots(spark: SparkSession, data_dir: str, output: str | None, window: int) -> StoredSnapshots:
     documents, risk = side_by_side(
         spark,
         lambda: PortfolioDocuments.from_folder(spark, _portfolio_folder(spark, data_dir), node_paths=False),
-        lambda: pin(series.symbol_risk(spark, data_dir, window)),
+        lambda: risk_lookup(series.symbol_risk(spark, data_dir, window)),
     )
-    return batch.publish_snapshots(documents, risk, output or scratch_folder(spark, "snapshots")).drop("file")
+    return batch.publish_snapshots(documents, risk, output or scratch_folder(spark, "snapshots"))
+
+
+def write_snapshot_json(
+    spark: SparkSession, data_dir: str, output: str | None = None, window: int = DEFAULT_WINDOW
+) -> DataFrame:
+    """Write each upload, valued at the latest prices, as a nested JSON risk snapshot; return its stored parts."""
+    return _published_snapshots(spark, data_dir, output, window).parts().drop("file")
 
 
 def portfolio_snapshot(
     spark: SparkSession, data_dir: str, output: str | None = None, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
     """Write the uploads' risk snapshots and read them back, one row per node and position."""
-    return portfolio_json.flatten_snapshots(write_snapshot_json(spark, data_dir, output, window), "file_id")
+    return _published_snapshots(spark, data_dir, output, window).entries("file_id")
 
 
 def market_batch_run(

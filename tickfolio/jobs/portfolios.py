@@ -11,7 +11,7 @@ from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin, scratch_folder
 from tickfolio.sources.flat_csv import write_csv
-from tickfolio.sources.portfolio_json import write_snapshot_parts
+from tickfolio.sources.snapshot_json import write_snapshot_parts
 from tickfolio.sources.tables import read_table
 
 

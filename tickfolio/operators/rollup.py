@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of
 from tickfolio.functions.money import Ledger, largest
-from tickfolio.functions.numbers import finite_or_null, strict_sum
+from tickfolio.functions.numbers import finite_or_null, finite_sql, strict_sum
 from tickfolio.operators.hierarchy import Ancestry, near_paths
 from tickfolio.operators.valuation import position_metrics
 from tickfolio.plans.lookup import Lookup
@@ -159,6 +159,42 @@ def roll_up(nodes: DataFrame, positions: DataFrame, by: Sequence[str] = (), coun
     return forest.own.join(metrics, forest.key).select(*columns_of(nodes), *added)
 
 
+def roll_up_in_place(positions: DataFrame, by: Sequence[str], ledger: Ledger, **more: Column) -> DataFrame:
+    """`roll_up` without a join, for trees that each fit a task. Rows that are partitioned `by` tree never move.
+
+    `positions` come in runs that share a `place`. Each run belongs to one node and has that node's whole `path` on
+    at least one row, and each node has a run, if only of a position worth 0. The result has a row for each run, with
+    its node's figures and `more` aggregates of its own rows.
+    """
+    runs = positions.groupBy(*by, "place").agg(
+        F.max("path").alias("path"),
+        ledger.sum("value", strict=True).alias("own_total"),
+        strict_sum(F.expr("value * volatility")).alias("own_risk"),
+        F.min("drawdown").alias("own_drawdown"),
+        F.struct(*(aggregate.alias(name) for name, aggregate in more.items())).alias("more"),
+    )
+    steps = runs.selectExpr("*", "posexplode(path) AS (dist, node_id)").selectExpr(
+        *by, "place", "node_id", "dist", "own_total", "own_risk", "own_drawdown", "if(dist = 0, more, NULL) AS more"
+    )
+    tree, subtree = ", ".join(by), Window.partitionBy(*by, "node_id")
+    total = ledger.add("own_total", strict=True, over=subtree).alias("total")
+    below = ledger.add(F.expr("if(dist > 0, own_total, NULL)"), over=subtree).alias("below")
+    group = F.when(F.col("dist") == 0, ledger.minus("total", "below")).otherwise(F.col("below"))
+    gate = "coalesce(total_value > 0 AND group_value > 0, false)"
+    admitted = f"if(bool_and({gate}) OVER (PARTITION BY {tree}, place ORDER BY dist), own_risk, 0d) AS admitted"
+    over = f"OVER (PARTITION BY {tree}, node_id)"
+    risk = f"if(bool_or(admitted IS NULL) {over}, NULL, sum(admitted) {over}) AS risk"
+    volatility = finite_sql("if(total_value > 0, risk / total_value, 0d)")
+    return (
+        steps.select("*", total, below)
+        .withColumns({"total_value": ledger.amount("total"), "group_value": ledger.amount(group)})
+        .selectExpr("*", admitted)
+        .selectExpr("*", risk, f"least(min(own_drawdown) {over}, 0d) AS max_drawdown")
+        .where("dist = 0")
+        .selectExpr(*by, "place", "total_value", f"{volatility} AS aggregate_volatility", "max_drawdown", "more.*")
+    )
+
+
 def named(nodes: DataFrame) -> DataFrame:
     """`node_id`, `parent_id` and `name`, with unnamed nodes given one."""
     return nodes.select("node_id", "parent_id", F.coalesce("name", F.lit(DEFAULT_NAME)).alias("name"))

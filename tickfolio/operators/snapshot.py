@@ -11,14 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfolio.functions.columns import quoted
+from tickfolio.functions.money import Ledger
 from tickfolio.operators.feeds import concat_tables
 from tickfolio.operators.hierarchy import in_reading_order
-from tickfolio.operators.rollup import NODE_METRICS, roll_up
+from tickfolio.operators.rollup import NODE_METRICS, roll_up, roll_up_in_place
 from tickfolio.plans.lookup import Lookup
+from tickfolio.plans.scratch import pin
 from tickfolio.plans.series import Series
+from tickfolio.plans.sizes import scattered
 
 POSITION_FIELDS = ["symbol", "value", "volatility", "drawdown"]
 PIECES_PER_PART = 10_000
+#: The longest text that still leaves room for the other columns in a row of 2 GB.
+MAX_SNAPSHOT_BYTES = 2**31 - 2**20
 
 # What goes between the previous piece and this one. A node's piece leaves its list of positions open.
 _JOINT = """
@@ -29,13 +35,25 @@ _JOINT = """
 _ENDING = "if(is_last, repeat(']}', depth + 1), '')"
 
 
+class SnapshotTooLarge(ValueError):
+    """A tree's JSON text does not fit in one row."""
+
+
 def open_json(fields: Sequence[str]) -> Column:
     """Flat columns as a JSON object, missing values included, without its closing brace."""
     return F.rtrim(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), F.lit("}"))
 
 
-def _joined_by(order: str) -> Column:
-    return F.expr(f"array_join(sort_array(collect_list(struct({order}, text))).text, '')")
+def _node_text() -> Column:
+    return F.concat(open_json(["name", *NODE_METRICS]), F.lit(',"positions":['))
+
+
+def _position_text() -> Column:
+    return F.to_json(F.struct(*POSITION_FIELDS), {"ignoreNullFields": "false"})
+
+
+def _joined_by(order: str, separator: str = "") -> Column:
+    return F.expr(f"array_join(sort_array(collect_list(struct({order}, text))).text, '{separator}')")
 
 
 def snapshot_parts(
@@ -56,8 +74,7 @@ def snapshot_parts(
     nodes = nodes if "place" in nodes.columns else in_reading_order(nodes, by)
     figures = roll_up(nodes, positions, by, counted=True).drop("path")
     rolled = Lookup(figures, *by, "node_id", pieces=F.expr("coalesce(sum(1 + own_count), 0)"))
-    node_text = F.concat(open_json(["name", *NODE_METRICS]), F.lit(',"positions":[')).alias("text")
-    position_text = F.concat(open_json(POSITION_FIELDS), F.lit("}")).alias("text")
+    node_text, position_text = _node_text().alias("text"), _position_text().alias("text")
     slot = F.col(position_order).alias("slot")
     pieces = concat_tables(
         rolled.table.select(*tree, "place", "depth", "total_value", node_text),
@@ -70,22 +87,66 @@ def snapshot_parts(
         document.own_rows(document.numbered_rows().withColumns(context))
         .withColumn("text", F.expr(f"{_JOINT} || text || {_ENDING}"))
         .groupBy(*tree, F.expr(f"(row_no - 1) div {pieces_per_part} + 1 AS part_no"))
-        .agg(
-            F.expr("count_if(slot IS NULL) AS node_count"),
-            F.count("slot").alias("position_count"),
-            F.expr("max(total_value) FILTER (WHERE depth = 0) AS total_value"),
-            F.bool_or("is_last").alias("is_last"),
-            _joined_by("row_no").alias("text"),
-        )
+        .agg(*_part_columns(F.count("slot"), "row_no"))
+    )
+
+
+def snapshot_parts_in_place(
+    entries: DataFrame, by: Sequence[str], ledger: Ledger, pieces_per_part: int = PIECES_PER_PART
+) -> DataFrame:
+    """`snapshot_parts` in one shuffle, for trees that each fit a task and whose nodes know their whole paths.
+
+    The rows are dealt out `by` tree once, and the roll-up and the nesting both work where they land. `entries` are
+    those of `PortfolioDocuments`, with the columns of `position_metrics`. Parts end with a run of positions.
+    """
+    by, held = [*map(quoted, by)], F.col("pos_idx").isNotNull()
+    worth_nothing = {name: F.when(held, F.col(name)).otherwise(0.0) for name in ("value", "volatility")}
+    runs = roll_up_in_place(
+        scattered(entries, *by).withColumns({"text": F.when(held, _position_text()), **worth_nothing}),
+        by,
+        ledger,
+        name=F.max("name"),
+        depth=F.max("depth"),
+        slot=F.expr("nullif(min(pos_idx), 0)"),
+        held=F.count("pos_idx"),
+        listed=_joined_by("pos_idx", ","),
     )
+    # Only a node's first run has no slot. Any other follows a position, which the joint tells by a slot before it.
+    in_order = f"OVER (PARTITION BY {', '.join(by)} ORDER BY place)"
+    context = f"lag(struct(depth, 0 AS slot)) {in_order} AS previous", f"lead(true) {in_order} IS NULL AS is_last"
+    opening = F.when(F.col("slot").isNull(), _node_text())
+    return (
+        runs.selectExpr("*", *context)
+        .withColumn("text", F.concat_ws("", F.expr(_JOINT), opening, "listed", F.expr(_ENDING)))
+        .groupBy(*by, F.expr(f"place div {pieces_per_part} + 1 AS part_no"))
+        .agg(*_part_columns(F.sum("held"), "place"))
+    )
+
 
+def _part_columns(position_count: Column, order: str) -> list[Column]:
+    return [
+        F.expr("count_if(slot IS NULL) AS node_count"),
+        position_count.alias("position_count"),
+        F.expr("max(total_value) FILTER (WHERE depth = 0 AND slot IS NULL) AS total_value"),
+        F.bool_or("is_last").alias("is_last"),
+        _joined_by(order).alias("text"),
+    ]
 
-def join_parts(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per root of `snapshot_parts`, with its counts, `total_value` and whole `snapshot`.
 
-    A Spark string holds at most 2 GB, some fifteen million positions. Keep larger trees in parts.
+def join_parts(parts: DataFrame, tree: Sequence[str] = ("root_id",), max_bytes: int = MAX_SNAPSHOT_BYTES) -> DataFrame:
+    """One row per `tree` of stored `snapshot_parts`, with its counts, `total_value` and whole `snapshot`.
+
+    A Spark string holds at most 2 GB, some fifteen million positions. The parts are measured first, and a tree of
+    more than `max_bytes` raises `SnapshotTooLarge` before any text is brought together.
     """
-    return parts.groupBy(*by, "root_id").agg(
+    trees = parts.groupBy(*map(quoted, tree))
+    sizes = trees.agg(F.sum(F.octet_length("text")).alias("text_bytes"))
+    if oversized := sizes.where(F.col("text_bytes") > max_bytes).first():
+        raise SnapshotTooLarge(
+            f"a snapshot of more than {max_bytes} bytes does not fit in one row: {oversized.asDict()}. "
+            "Use snapshot_parts, which gives the same text in parts of bounded size."
+        )
+    return trees.agg(
         F.sum("node_count").alias("node_count"),
         F.sum("position_count").alias("position_count"),
         F.max("total_value").alias("total_value"),
@@ -97,4 +158,4 @@ def nest_snapshots(
     nodes: DataFrame, positions: DataFrame, by: Sequence[str] = (), position_order: str = "position_id"
 ) -> DataFrame:
     """Each root's `snapshot_parts`, joined up."""
-    return join_parts(snapshot_parts(nodes, positions, by, position_order), by)
+    return join_parts(pin(snapshot_parts(nodes, positions, by, position_order)), [*by, "root_id"])

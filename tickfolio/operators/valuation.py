@@ -14,19 +14,27 @@ from tickfolio.functions.money import market_value
 from tickfolio.plans.lookup import Lookup
 
 
-def join_market_data(positions: DataFrame, market: DataFrame) -> DataFrame:
+def risk_lookup(risk: DataFrame | Lookup) -> Lookup:
+    """What valuation needs of `symbol_risk`, computed once for any number of uses, and its `highest_price`."""
+    if isinstance(risk, Lookup):
+        return risk
+    highest = F.expr("coalesce(max(abs(last_price)), 0d)")
+    return Lookup(risk.select("symbol", "last_price", "volatility", "drawdown"), "symbol", highest_price=highest)
+
+
+def join_market_data(positions: DataFrame, market: DataFrame | Lookup) -> DataFrame:
     """Every position with its symbol's row of `market`, or NULLs if there is none."""
-    return Lookup(market, "symbol").join(positions)
+    return (market if isinstance(market, Lookup) else Lookup(market, "symbol")).join(positions)
 
 
-def position_values(positions: DataFrame, market: DataFrame) -> DataFrame:
+def position_values(positions: DataFrame, market: DataFrame | Lookup) -> DataFrame:
     """Add `value`, quantity times `last_price` in whole cents, and the other columns of `market`."""
     return join_market_data(positions, market).withColumn("value", market_value("last_price", "quantity"))
 
 
-def position_metrics(positions: DataFrame, risk: DataFrame) -> DataFrame:
+def position_metrics(positions: DataFrame, risk: DataFrame | Lookup) -> DataFrame:
     """Add `value`, and the symbol's `volatility` and `drawdown` from `symbol_risk`, to every position."""
-    valued = position_values(positions, risk.select("symbol", "last_price", "volatility", "drawdown"))
+    valued = position_values(positions, risk_lookup(risk))
     return valued.select(*columns_of(positions), "value", "volatility", "drawdown")
 
 

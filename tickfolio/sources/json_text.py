@@ -1,11 +1,16 @@
-"""Strict JSON decoding at any depth of nesting."""
+"""JSON trees of any depth and size, read as a stream of events and indented as a stream of lines."""
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
+
+#: A node begins or ends; it has a plain member; one of its two lists begins; such a list has an element.
+OPEN, CLOSE, FIELD, LIST, ITEM = "open", "close", "field", "list", "item"
 
 _SPACE = re.compile(r"[ \t\n\r]*")
+_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[^\[\]{},:"\s]+|\S')
 _CLOSERS = {dict: "}", list: "]"}
 
 
@@ -13,50 +18,129 @@ def _refuse_constant(word: str) -> None:
     raise ValueError(f"{word} is not JSON")
 
 
-def decode_json(text: str) -> object:
-    """One JSON value, with every number as a float. Malformed text raises ValueError."""
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
-    try:
-        return decoder.decode(text)
-    except RecursionError:
-        return decode_with_stack(text, decoder)
-
-
-def decode_with_stack(text: str, decoder: json.JSONDecoder) -> object:
-    """What `decoder.decode` gives, but with the open arrays and objects on a list in place of the call stack."""
-
-    def skip(at: int) -> int:
-        return _SPACE.match(text, at).end()
-
-    def past(mark: str, at: int) -> int:
-        if not text.startswith(mark, at):
-            raise json.JSONDecodeError(f"Expecting {mark!r}", text, at)
-        return skip(at + 1)
-
-    top: list = []
-    stack, at = [top], skip(0)
-    while True:
-        holder, key = stack[-1], None
-        if isinstance(holder, dict):
-            past('"', at)
-            key, at = decoder.raw_decode(text, at)
-            at = past(":", skip(at))
-        opens = text[at : at + 1] in ("{", "[")
-        value, at = ({} if text[at] == "{" else [], at + 1) if opens else decoder.raw_decode(text, at)
-        if key is None:
-            holder.append(value)
+class JsonCursor:
+    """A place in strict JSON text that comes in `pieces`, none of which ends inside a value that is read whole.
+
+    Numbers are read as floats, and malformed text raises ValueError.
+    """
+
+    def __init__(self, pieces: Iterable[str]):
+        self._pieces, self._text, self._at = iter(pieces), "", 0
+        self._decode = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant).raw_decode
+
+    def peek(self) -> str:
+        """The next character that is not white space, or nothing at the end of the text."""
+        while (at := _SPACE.match(self._text, self._at).end()) == len(self._text):
+            if (piece := next(self._pieces, None)) is None:
+                return ""
+            self._text, self._at = piece, 0
+        self._at = at
+        return self._text[at]
+
+    def takes(self, mark: str) -> bool:
+        """Step over `mark` if it comes next."""
+        found = self.peek() == mark
+        self._at += found
+        return found
+
+    def expect(self, mark: str) -> None:
+        """Step over `mark`, which must come next. The empty mark is the end of the text."""
+        if not self.takes(mark):
+            raise json.JSONDecodeError(f"Expecting {mark!r}" if mark else "Extra data", self._text, self._at)
+
+    def key(self) -> str:
+        """Read the name of a member, and its colon."""
+        if self.peek() != '"':
+            self.expect('"')
+        name = self.value()
+        self.expect(":")
+        return name
+
+    def value(self) -> object:
+        """Read a whole value."""
+        self.peek()
+        try:
+            value, self._at = self._decode(self._text, self._at)
+        except RecursionError:
+            return self.value_with_stack()
+        return value
+
+    def items(self) -> Iterator[object]:
+        """Read the elements of an array that has just been opened, one at a time."""
+        if not self.takes("]"):
+            yield self.value()
+            while self.takes(","):
+                yield self.value()
+            self.expect("]")
+
+    def value_with_stack(self) -> object:
+        """What `value` gives, but with the open arrays and objects on a list in place of the call stack."""
+        stack: list = [[]]
+        while True:
+            holder = stack[-1]
+            key = self.key() if isinstance(holder, dict) else None
+            opens = self.peek() in ("{", "[")
+            value = {} if self.takes("{") else [] if self.takes("[") else self.value()
+            if key is None:
+                holder.append(value)
+            else:
+                holder[key] = value
+            if opens:
+                stack.append(value)
+                if self.peek() != _CLOSERS[type(value)]:
+                    continue
+            while len(stack) > 1 and self.takes(_CLOSERS[type(stack[-1])]):
+                stack.pop()
+            if len(stack) == 1:
+                return stack[0][0]
+            self.expect(",")
+
+
+def tree_events(pieces: Iterable[str], branches: str, leaves: str) -> Iterator[tuple[str, str | None, object]]:
+    """(event, key, value) for a tree of objects, whose children are listed under the key `branches`.
+
+    The list under `leaves` is read one element at a time. Nothing is kept of the tree but its current depth.
+    """
+    cursor, depth, in_node, first = JsonCursor(pieces), 1, True, True
+    if not cursor.takes("{"):
+        cursor.value()
+        raise ValueError("the document is not an object")
+    yield OPEN, None, None
+    while depth:
+        if cursor.takes("}" if in_node else "]"):
+            if in_node:
+                depth -= 1
+                yield CLOSE, None, None
+            in_node, first = not in_node, False
+            continue
+        if not first:
+            cursor.expect(",")
+        first = False
+        if not in_node and cursor.takes("{"):
+            depth, in_node, first = depth + 1, True, True
+            yield OPEN, None, None
+        elif not in_node:
+            yield ITEM, branches, cursor.value()
+        elif (key := cursor.key()) not in (branches, leaves) or not cursor.takes("["):
+            yield FIELD, key, cursor.value()
+        elif key == branches:
+            in_node, first = False, True
+            yield LIST, key, None
         else:
-            holder[key] = value
-        at = skip(at)
-        if opens:
-            stack.append(value)
-            if not text.startswith(_CLOSERS[type(value)], at):
-                continue
-        while len(stack) > 1 and text.startswith(_CLOSERS[type(stack[-1])], at):
-            stack.pop()
-            at = skip(at + 1)
-        if len(stack) == 1:
-            if at < len(text):
-                raise json.JSONDecodeError("Extra data", text, at)
-            return top[0]
-        at = past(",", at)
+            yield LIST, key, None
+            for item in cursor.items():
+                yield ITEM, key, item
+    cursor.expect("")
+
+
+def indented_lines(pieces: Iterable[str], indent: int) -> Iterator[str]:
+    """Well-formed JSON, given in pieces that end between tokens, laid out as `json.dumps` would with `indent`."""
+    line, level, previous = "", 0, ""
+    for token in (match.group() for piece in pieces for match in _TOKEN.finditer(piece)):
+        has_opened, closes = previous in ("{", "["), token in ("}", "]")
+        level += has_opened - closes
+        if has_opened != closes or previous == ",":
+            yield line
+            line = " " * (indent * level)
+        line, previous = line + (": " if token == ":" else token), token
+    yield line

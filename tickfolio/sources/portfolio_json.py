@@ -1,102 +1,45 @@
-"""Portfolio documents and risk snapshots: JSON trees of any depth.
+"""Portfolio documents: JSON trees of any depth, as flat tables.
 
 A document is a node, `{name?, positions?: [{symbol, quantity}], sub_portfolios?: [node]}`. No Spark type can
-recurse, so one Arrow function lists each document's nodes in a single pass. Everything after that, from
-valuation to nesting the results again, is done on flat tables.
+recurse, so tasks walk each document's text event by event and hand on its nodes in batches of bounded size. A row
+is one node with a bounded run of its positions. Everything after that is done on those rows.
 """
 
 from __future__ import annotations
 
+import copy
 import re
-from collections.abc import Callable, Iterator
+import sys
+from array import array
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from tickfolio.functions.columns import quoted
 from tickfolio.operators.feeds import concat_tables
 from tickfolio.operators.hierarchy import NEAR_ANCESTORS
-from tickfolio.operators.rollup import DEFAULT_NAME, NODE_METRICS
-from tickfolio.operators.snapshot import POSITION_FIELDS, open_json
+from tickfolio.operators.rollup import DEFAULT_NAME
+from tickfolio.plans.batches import expand_rows
 from tickfolio.plans.scratch import pin_and_measure
-from tickfolio.plans.sizes import clustered, gathered, spread
+from tickfolio.plans.sizes import gathered, spread
 from tickfolio.sources.deliveries import listed_files, read_files, with_file_id
-from tickfolio.sources.json_text import decode_json
-from tickfolio.sources.tables import replacing
-
-_JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
-_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
-_SNAPSHOT_KEY = ',"snapshot":'
-
-
-def _list_of(node: dict, key: str) -> list[dict]:
-    items = node.get(key, [])
-    if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
-        raise ValueError(f"{key} is not a list of objects")
-    return items
-
-
-def _text(value: object, what: str) -> str:
-    if not isinstance(value, str):
-        raise ValueError(f"{what} is missing or not text")
-    return value if value.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", value)
-
-
-def _quantity(value: object) -> float:
-    if isinstance(value, float) or (isinstance(value, str) and _JSON_NUMBER.fullmatch(value)):
-        return float(value)
-    raise ValueError("a quantity is missing or not a number")
-
-
-def _portfolio_fields(node: dict) -> tuple:
-    name = node.get("name", DEFAULT_NAME)
-    held = [(_text(p.get("symbol"), "a symbol"), _quantity(p.get("quantity"))) for p in _list_of(node, "positions")]
-    return None if name is None else _text(name, "a name"), held
-
-
-def _snapshot_fields(node: dict) -> tuple:
-    held = [tuple(position[field] for field in POSITION_FIELDS) for position in node["positions"]]
-    return ([tuple(node[field] for field in ("name", *NODE_METRICS)), *held],)
-
-
-def _walk(body: str | None, fields: Callable[[dict], tuple], node_paths: bool) -> Iterator[tuple]:
-    """A document's nodes in reading order, numbered from 0: their paths, depth, child count and `fields`."""
-    root = decode_json(body or "")
-    if not isinstance(root, dict):
-        raise ValueError("the document is not an object")
-    pending, steps, number = [(root, "/", 0, [])], [], 0
-    while pending:
-        node, step, depth, above = pending.pop()
-        steps[depth:] = [step]
-        path, number = [number, *above[:NEAR_ANCESTORS]], number + 1
-        try:
-            children = _list_of(node, "sub_portfolios")
-            yield "".join(steps) if node_paths else None, depth, path, len(children), *fields(node)
-        except ValueError as fault:
-            raise ValueError(f"{fault} in node {''.join(steps)}") from None
-        pending += reversed([(child, f"{index}/", depth + 1, path) for index, child in enumerate(children)])
+from tickfolio.sources.json_text import CLOSE, ITEM, LIST, OPEN, tree_events
 
+BRANCHES, LEAVES = "sub_portfolios", "positions"
+POSITIONS_PER_ROW = 1000
 
-def _tree(body: str, fields: Callable[[dict], tuple], field_types: str, node_paths: bool) -> Column:
-    """A struct of either the document's `nodes` or the `reason` why it is invalid."""
-    place = "node_path string, depth int, path array<long>, child_count long"
-    schema = StructType.fromDDL(f"reason string, nodes array<struct<{place}, {field_types}>>")
-    arrow_type = to_arrow_type(schema)
-
-    def parse(text: str | None) -> tuple:
-        try:
-            return None, list(_walk(text, fields, node_paths))
-        except ValueError as fault:
-            return str(fault), None
-
-    def parse_all(bodies):
-        return pa.array([parse(text.as_py()) for text in bodies], arrow_type)
-
-    # Text that is not UTF-8 reaches the parser as NULL and is refused like an empty document.
-    return F.arrow_udf(parse_all, schema)(F.try_validate_utf8(body))
+_JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+_LONE_SURROGATE = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
+_POSITION_BYTES = 48
+# An invalid document has one row, with nothing but its reason. `place` counts the nodes and positions before a row.
+_ROW = (
+    "reason string, tree struct<nodes: long, positions: long, depth: int>, place long, node_path string, depth int,"
+    " path array<long>, name string, child_count long, position_count long, first_idx int, symbols array<string>,"
+    " quantities array<double>"
+)
+_INVALID = (None,) * 11
 
 
 class PortfolioDocuments:
@@ -109,10 +52,22 @@ class PortfolioDocuments:
 
     def __init__(self, documents: DataFrame, node_paths: bool = True):
         self.origin = [name for name in documents.columns if name != "body"]
-        types = "name string, positions array<struct<symbol string, quantity double>>"
-        trees = documents.select(*self.origin, _tree("body", _portfolio_fields, types, node_paths).alias("tree"))
-        self._trees, figures = pin_and_measure(trees, documents=F.count("*"))
-        self._judged, self._parsed = self._trees, figures["documents"]
+
+        def parse(rows: Iterator[tuple]) -> Iterator[tuple[int, tuple]]:
+            for *origin, body in rows:
+                yield from ((size, (*origin, *row)) for size, row in document_rows(body, node_paths))
+
+        # Text that is not UTF-8 reaches the parser as NULL and is refused like an empty document.
+        self._rows, self._figures = pin_and_measure(
+            expand_rows(self._select(documents, "try_validate_utf8(body) AS body"), parse, self.origin, _ROW),
+            documents=F.expr("count_if(coalesce(place, 0) = 0)"),
+            entries=F.expr("coalesce(max(tree.nodes + tree.positions), 0)"),
+            depth=F.expr("coalesce(max(depth), 0)"),
+            quantity=F.expr("coalesce(max(greatest(array_max(quantities), -array_min(quantities))), 0d)"),
+        )
+        self._judged = self._rows
+        #: No finite quantity is larger than this, long or short.
+        self.largest_quantity = min(self._figures["quantity"], sys.float_info.max)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, node_paths: bool = True) -> PortfolioDocuments:
@@ -121,10 +76,9 @@ class PortfolioDocuments:
         documents = cls(with_file_id(gathered(files).selectExpr("file", "cast(content AS string) AS body")), node_paths)
         # Spark lists a file of zero bytes but yields no row for it.
         listed, count = listed_files(files, folder)
-        if count > documents._parsed:
-            empty = with_file_id(listed().join(documents._trees, "file", "left_anti"))
-            refused = empty.selectExpr("*", "struct('the file is empty' AS reason) AS tree")
-            documents._judged = concat_tables(documents._trees, refused)
+        if count > documents._figures["documents"]:
+            empty = with_file_id(listed().exceptAll(documents.verdicts().select("file")))
+            documents._judged = concat_tables(documents._rows, empty.withColumn("reason", F.lit("the file is empty")))
         return documents
 
     @classmethod
@@ -134,94 +88,170 @@ class PortfolioDocuments:
 
     def verdicts(self) -> DataFrame:
         """One row per document: whether it is `valid`, with its size if so and the `reason` if not."""
-        return self._select(
-            self._judged,
-            "tree.reason IS NULL AS valid",
-            "cast(array_size(tree.nodes) AS long) AS node_count",
-            "aggregate(tree.nodes.positions, 0L, (total, held) -> total + size(held)) AS position_count",
-            "tree.reason",
-        )
+        sizes = "tree.nodes AS node_count", "tree.positions AS position_count"
+        return self._select(self._judged.where("coalesce(place, 0) = 0"), "reason IS NULL AS valid", *sizes, "reason")
 
     def accepted(self) -> DataFrame:
         """The valid documents."""
-        return self._select(self._trees.where("tree.reason IS NULL"))
+        return self._select(self._rows.where("place = 0"))
 
     def rejected(self) -> DataFrame:
         """The invalid documents, each with a `reason`."""
-        return self._select(self._judged.where("tree.reason IS NOT NULL"), "tree.reason")
+        return self._select(self._judged.where("reason IS NOT NULL"), "reason")
 
     def nodes(self) -> DataFrame:
         """One row per node. `node_path` lists child indexes from the root, as in '/0/2/'.
 
         `node_id` numbers a document's nodes in reading order, and `path` is as in `near_paths`.
         """
-        return self._select(
-            self._flat(),
-            "node_path",
-            r"if(depth = 0, NULL, regexp_replace(node_path, '[0-9]+/$', '')) AS parent_path",
-            "depth",
-            "name",
-            "cast(size(positions) AS long) AS position_count",
-            "child_count",
-            "path[0] AS node_id",
-            "path",
-        )
+        parent_path = "if(depth = 0, NULL, substring_index(node_path, '/', depth) || '/') AS parent_path"
+        own = "depth", "name", "position_count", "child_count", "path[0] AS node_id", "path"
+        return self._select(self._rows.where("first_idx = 0"), "node_path", parent_path, *own)
 
     def positions(self) -> DataFrame:
         """One row per position, with its node and its index `pos_idx` in that node's list."""
-        held = self._select(self._flat(), "node_path", "path[0] AS node_id", "posexplode(positions) AS (pos_idx, held)")
-        return self._select(held, "node_path", "pos_idx", "held.symbol", "held.quantity", "node_id")
+        held = "first_idx + pos AS pos_idx", "symbol", "quantities[pos] AS quantity", "path[0] AS node_id"
+        return self._select(self._rows.selectExpr("*", "posexplode(symbols) AS (pos, symbol)"), "node_path", *held)
 
-    def _flat(self) -> DataFrame:
-        return self._select(self._trees, "inline(tree.nodes)")
+    def entries(self) -> DataFrame:
+        """Nodes and positions in one table, as `snapshot_parts_in_place` takes them.
+
+        A row is a position, or a node that has none. Runs of a node's rows share a `place`, which rises in reading
+        order. The first row of a run has the node's `path`, `name` and `depth`.
+        """
+        node = (f"if(pos > 0, NULL, {name}) AS {name}" for name in ("path", "name", "depth"))
+        rows = self._rows.where("reason IS NULL").selectExpr("*", "posexplode_outer(symbols) AS (pos, symbol)")
+        return self._select(rows, "place", *node, "first_idx + pos AS pos_idx", "symbol", "quantities[pos] AS quantity")
+
+    def split(self, max_entries: int) -> tuple[PortfolioDocuments, PortfolioDocuments | None]:
+        """The documents with whole paths and at most so many nodes and positions, and the other valid ones, if any."""
+        if self._figures["entries"] <= max_entries and self._figures["depth"] <= NEAR_ANCESTORS:
+            return self, None
+        fits = F.expr(f"tree.nodes + tree.positions <= {max_entries} AND tree.depth <= {NEAR_ANCESTORS}")
+        ordinary, outsized = copy.copy(self), copy.copy(self)
+        ordinary._rows = ordinary._judged = self._rows.where(fits)
+        outsized._rows = outsized._judged = self._rows.where(~fits)
+        return ordinary, outsized
 
     def _select(self, rows: DataFrame, *expressions: str) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.origin), *expressions)
 
 
-def write_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
-    """Write the result of `nest_snapshots` in place of earlier output, and return it as stored.
-
-    Each document is one line of UTF-8 JSON: the identifying columns, then the tree under "snapshot".
+class NodePaths:
+    """The path of each next node of a tree in reading order, from nothing but its depth."""
+
+    def __init__(self) -> None:
+        self._text, self._steps = "/", [(0, 1)]
+
+    def advance(self, depth: int) -> str:
+        """Move on to the next node, and return its child indexes from the root, as in '/0/2/'."""
+        if depth:
+            index = self._steps[depth][0] + 1 if depth < len(self._steps) else 0
+            self._text = f"{self._text[: self._steps[depth - 1][1]]}{index}/"
+            self._steps[depth:] = [(index, len(self._text))]
+        return self._text
+
+
+def document_rows(body: str | None, node_paths: bool) -> Iterator[tuple[int, tuple]]:
+    """A document's rows in reading order, each with the size of its texts and lists."""
+    try:
+        outline = _Outline(body or "")
+    except ValueError as fault:
+        yield len(str(fault)), (str(fault), *_INVALID)
+        return
+    nodes, paths, lineage, place = outline.nodes, NodePaths(), [], 0
+    tree = len(nodes), sum(node.position_count for node in nodes), max(node.depth for node in nodes)
+    for number, node in enumerate(nodes):
+        lineage[node.depth :] = [number]
+        node_path, path = paths.advance(node.depth) if node_paths else None, lineage[: -NEAR_ANCESTORS - 2 : -1]
+        own = node_path, node.depth, path, node.name, node.child_count, node.position_count
+        for first in range(0, node.position_count or 1, POSITIONS_PER_ROW):
+            run = slice(node.held_from + first, node.held_from + min(first + POSITIONS_PER_ROW, node.position_count))
+            symbols, quantities = outline.symbols[run], outline.quantities[run].tolist()
+            size = len(node_path or "") + len(node.name or "") + sum(map(len, symbols)) + _POSITION_BYTES * len(symbols)
+            yield size, (None, tree, place, *own, first, symbols, quantities)
+            place += (first == 0) + len(symbols)
+
+
+@dataclass(slots=True)
+class _Node:
+    depth: int
+    name: str | None = DEFAULT_NAME
+    child_count: int = 0
+    held_from: int = 0
+    position_count: int = 0
+
+
+class _Outline:
+    """What counts of a valid document: its `nodes` in reading order, and two words for each position.
+
+    Nothing can be handed on before the text has ended. A fault may come last, and of a repeated key the last one
+    counts, which takes back everything that was read under the earlier ones, their faults included.
     """
-    labels = snapshots.drop("snapshot")
-    line = F.concat(open_json(labels.columns), F.lit(_SNAPSHOT_KEY), "snapshot", F.lit("}"))
-    replacing(snapshots.select(line), path).save(format="text")
-    return read_snapshots(snapshots.sparkSession, path, labels.schema)
 
+    def __init__(self, body: str):
+        self.nodes: list[_Node] = []
+        self.symbols, self.quantities = [], array("d")
+        self._faults: list[tuple[int, str, str]] = []
+        lineage: list[int] = []
+        for event, key, value in tree_events([body], BRANCHES, LEAVES):
+            if event == OPEN:
+                if lineage:
+                    self.nodes[lineage[-1]].child_count += 1
+                lineage.append(len(self.nodes))
+                self.nodes.append(_Node(len(lineage) - 1))
+            elif event == CLOSE:
+                lineage.pop()
+            elif key in (LEAVES, BRANCHES, "name"):
+                try:
+                    self._read(lineage[-1], event, key, value)
+                except ValueError as fault:
+                    if not self._faults or self._faults[-1][:2] != (lineage[-1], key):
+                        self._faults.append((lineage[-1], key, str(fault)))
+        if self._faults:
+            number, _, fault = min(self._faults)
+            paths = NodePaths()
+            for node in self.nodes[:number]:
+                paths.advance(node.depth)
+            raise ValueError(f"{fault} in node {paths.advance(self.nodes[number].depth)}")
+
+    def _read(self, number: int, event: str, key: str, value: object) -> None:
+        node = self.nodes[number]
+        if event == ITEM and key == LEAVES and isinstance(value, dict):
+            symbol, quantity = _text(value.get("symbol"), "a symbol"), _quantity(value.get("quantity"))
+            self.symbols.append(sys.intern(symbol))
+            self.quantities.append(quantity)
+            node.position_count += 1
+            return
+        if event != ITEM:
+            self._take_back(number, key)
+        if key == "name":
+            node.name = None if value is None else _text(value, "a name")
+        elif event != LIST:
+            raise ValueError(f"{key} is not a list of objects")
+
+    def _take_back(self, number: int, key: str) -> None:
+        """Forget what an open node has had under `key` so far. All nodes after it are below it."""
+        node, others = self.nodes[number], []
+        if key == LEAVES:
+            node.held_from, node.position_count = len(self.symbols), 0
+        elif key == BRANCHES:
+            del self.nodes[number + 1 :]
+            node.child_count = 0
+        while self._faults and self._faults[-1][0] >= number:
+            owner, member, _ = fault = self._faults.pop()
+            if key != (member if owner == number else BRANCHES):
+                others.append(fault)
+        self._faults += reversed(others)
 
-def write_snapshot_parts(parts: DataFrame, path: str) -> None:
-    """Write `snapshot_parts` in place of earlier output, without any task holding a whole tree.
 
-    The files, in order of their names, are a stream of UTF-8 JSON documents with `root_id`, `total_value` and the
-    tree under "snapshot". Each part is a line, so only a very large tree runs on over several lines and files.
-    """
-    opening = F.when(F.col("part_no") == 1, F.concat(open_json(["root_id", "total_value"]), F.lit(_SNAPSHOT_KEY)))
-    line = F.concat_ws("", opening, "text", F.when(F.col("is_last"), "}"))
-    ordered = clustered(parts, "root_id", "part_no").sortWithinPartitions("root_id", "part_no")
-    replacing(ordered.select(line), path).save(format="text")
-
-
-def write_bare_snapshots(snapshots: DataFrame, path: str, name: str = "file") -> None:
-    """Write each `snapshot` as a file that holds the tree alone, in a folder named after the column `name`."""
-    replacing(snapshots.select(name, "snapshot"), path, partition_by=name).save(format="text")
-
-
-def read_snapshots(spark: SparkSession, path: str, labels: StructType | str) -> DataFrame:
-    """Read written snapshots: the columns that the schema `labels` names, and `snapshot` as JSON text."""
-    halves = spark.read.text(path, lineSep="\n").select(F.split("value", _SNAPSHOT_KEY, 2).alias("half"))
-    return halves.select(
-        F.from_json(F.expr("half[0] || '}'"), labels).alias("labels"),
-        F.expr("left(half[1], length(half[1]) - 1) AS snapshot"),
-    ).select("labels.*", "snapshot")
-
-
-def flatten_snapshots(snapshots: DataFrame, *keys: str, node_paths: bool = True) -> DataFrame:
-    """One row per node (`pos_idx` -1) and position of each snapshot, with its name or symbol as `label`."""
-    types = "entries array<struct<label string, value double, volatility double, drawdown double>>"
-    return (
-        snapshots.select(*keys, _tree("snapshot", _snapshot_fields, types, node_paths).alias("tree"))
-        .select(*keys, F.expr("inline(if(tree.reason IS NULL, tree.nodes, raise_error(tree.reason)))"))
-        .select(*keys, "node_path", F.posexplode("entries").alias("place", "entry"))
-        .select(*keys, "node_path", F.expr("place - 1 AS pos_idx"), "entry.*")
-    )
+def _text(value: object, what: str) -> str:
+    if not isinstance(value, str):
+        raise ValueError(f"{what} is missing or not text")
+    return value if value.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", value)
+
+
+def _quantity(value: object) -> float:
+    if isinstance(value, float) or (isinstance(value, str) and _JSON_NUMBER.fullmatch(value)):
+        return float(value)
+    raise ValueError("a quantity is missing or not a number")
