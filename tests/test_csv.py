@@ -10,11 +10,12 @@ from pyspark.errors import PySparkException
 
 from tests.awkward_data import write_tables
 from tests.brute_force import parse_tick_file, tick_rows
-from tests.support import START, DataSet, assert_same_table, table
+from tests.support import START, DataSet, assert_same_table, compute, jobs_run, records_read, table
 from tickfolio.jobs import files, series_sql, streams
 from tickfolio.operators.rolling import rolling_metrics
+from tickfolio.sources.clean_csv import read_uniform_ticks
 from tickfolio.sources.flat_csv import write_csv
-from tickfolio.sources.tick_csv import TickFiles, read_uniform_ticks
+from tickfolio.sources.tick_csv import TickFiles
 
 # Made-up deliveries, most of them damaged on purpose.
 DELIVERIES = [
@@ -87,8 +88,32 @@ def test_large_files_are_split_and_keep_their_header_and_order(spark, bodies, tm
     body = "\n" * 1500 + "price,symbol,timestamp\r\n" + "".join(f"{n if n % 7 else 'x'},A,\r\n" for n in range(2000))
     for file_id, text in [(500, body), *bodies]:
         (tmp_path / f"{file_id}.csv").write_bytes((text or "").encode())
-    ticks = TickFiles.from_folder(session, str(tmp_path), whole_file_bytes=85).ticks()
-    assert_same_table(ticks.drop("file", "other_fields"), tick_rows([(500, body), *bodies]))
+    found = TickFiles.from_folder(session, str(tmp_path), whole_file_bytes=85)
+    expected = tick_rows([(500, body), *bodies])
+    assert_same_table(found.ticks().drop("file", "other_fields"), expected)
+    assert found.scan().orderBy("seq").drop("seq", "other_fields").collect() == [row[2:] for row in sorted(expected)]
+
+
+def test_split_files_of_every_layout_get_the_verdicts_of_whole_ones(either_spark, bodies, tmp_path):
+    for file_id, text in bodies:
+        (tmp_path / f"{file_id}.csv").write_bytes((text or "").encode())
+    (tmp_path / "latin.csv").write_bytes(b"timestamp,symbol,price,\xf8l's \\,x,x\n,A,1,2,3,4\n")
+    whole, split = (TickFiles.from_folder(either_spark, str(tmp_path), whole_file_bytes=size) for size in (1 << 30, 0))
+    as_text = "* EXCEPT (other_fields)", "to_json(other_fields) AS other_fields"
+    assert_same_table(split.ticks().selectExpr(*as_text), whole.ticks().selectExpr(*as_text))
+    assert_same_table(split.rejected(), whole.rejected())
+    assert_same_table(split.report(), whole.report())
+
+
+def test_a_large_file_is_scanned_once(spark, tmp_path):
+    lines = 1_000_000
+    (tmp_path / "market.csv").write_text("timestamp,symbol,price\n" + ",A,1\n" * lines)
+    assert records_read(spark, lambda: TickFiles.from_folder(spark, str(tmp_path)).ticks()) == lines + 2
+    assert records_read(spark, lambda: compute(TickFiles.from_folder(spark, str(tmp_path)).scan())) == lines + 2
+
+
+def test_an_ingest_takes_eight_jobs(spark, sample):
+    assert jobs_run(spark, lambda: compute(files.ingest_tick_csv(spark, sample.folder))) <= 8
 
 
 def test_subfolders_compression_other_columns_and_time_patterns(spark, tmp_path):
@@ -121,6 +146,22 @@ def test_a_fault_in_a_clean_file_is_an_error(spark, tmp_path, line, fault):
         read_uniform_ticks(spark, str(tmp_path)).collect()
 
 
+def test_short_offsets_are_converted_and_unknown_zones_refused(either_spark, tmp_path):
+    times = ["2024-1-2 9:30:00-05", "2024-1-2 9:30-5", "2024-01-02T20:00+0530", "2024-01-02 14:30:00.0 UTC"]
+    (tmp_path / "market.csv").write_text("timestamp,symbol,price\n" + "".join(f"{time},A,1\n" for time in times))
+    ticks = read_uniform_ticks(either_spark, str(tmp_path))
+    assert_same_table(ticks.select("ts"), [(dt.datetime(2024, 1, 2, 14, 30),)] * len(times))
+    (tmp_path / "other.csv").write_text("timestamp,symbol,price\n2024-1-2 9:3:0 EST,A,1\n")
+    with pytest.raises(PySparkException, match="malformed timestamp: 2024-1-2 9:3:0 EST"):
+        read_uniform_ticks(either_spark, str(tmp_path)).collect()
+
+
+def test_a_clean_file_may_have_quoted_line_breaks(spark, tmp_path):
+    (tmp_path / "market.csv").write_text('timestamp,symbol,price,note\n,A,1,"two\n""lines"""\n,B,2,one\n')
+    ticks = read_uniform_ticks(spark, str(tmp_path), multi_line=True)
+    assert_same_table(ticks.select("symbol", "note"), [("A", 'two\n"lines"'), ("B", "one")])
+
+
 def test_extra_columns_take_the_given_types(spark, tmp_path):
     header = "size,seq,timestamp,symbol,price,booked,note"
     lines = [header, '3,-9,,"",-inf,2024-01-01T09:00:00.5+01:00, null', ",7,,A,NaN,,"]
@@ -136,7 +177,7 @@ def test_extra_columns_take_the_given_types(spark, tmp_path):
 
 def test_written_csv_reads_back_unharmed(spark, tmp_path):
     texts = ["a,b", 'say "x"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r", " a ", "\t", " ", "null"]
-    texts += ["#a", "\\N", "Ørn\U0001f4c8", "\N{BOM}a", "a\x00b", "\x00", "x" * 100_000, None]
+    texts += ["#a", "\\N", "Ørn\U0001f4c8", "\N{BOM}a", "a\x00b", "\x00", '\x00,"\x00', "x" * 100_000, None]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -2e23, math.inf, None]
     ts = dt.datetime(2025, 3, 9, 2, 30, 0, 1)
     rows = [(text, 2**63 - 1 - n, numbers[n % len(numbers)], ts, text) for n, text in enumerate(texts)]

@@ -16,7 +16,7 @@ from tests.support import assert_same_table, minute, price_ticks, records_read,
 from tickfolio.jobs import streams, streams_sql
 from tickfolio.operators.risk import symbol_risk
 from tickfolio.operators.rolling import rolling_metrics
-from tickfolio.sources.tick_csv import read_lines
+from tickfolio.sources.csv_layouts import read_lines
 from tickfolio.streaming import feeds, prices, replay, restated
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 

@@ -7,26 +7,31 @@ import sys
 
 from pyspark import cloudpickle
 
-from tickfolio.batch import run_batch, value_documents
+from tickfolio.batch import document_parts, run_batch, value_documents
 from tickfolio.operators.drawdown import drawdown_series
 from tickfolio.operators.per_symbol import RunningState, apply_per_symbol
 from tickfolio.operators.risk import latest_prices, symbol_risk
 from tickfolio.operators.rolling import return_risk_metrics, rolling_metrics, rolling_statistics, rolling_volatility
 from tickfolio.operators.rollup import portfolio_rollup
 from tickfolio.operators.valuation import position_metrics
+from tickfolio.sources.clean_csv import read_inferred_ticks, read_uniform_ticks
 from tickfolio.sources.portfolio_json import PortfolioDocuments
-from tickfolio.sources.tick_csv import FILE_ORDER, TickFiles, read_uniform_ticks
+from tickfolio.sources.tick_csv import FILE_ORDER, TickFiles
+from tickfolio.sources.tick_store import TickStore
 
 __all__ = [
     "FILE_ORDER",
     "PortfolioDocuments",
     "RunningState",
     "TickFiles",
+    "TickStore",
     "apply_per_symbol",
+    "document_parts",
     "drawdown_series",
     "latest_prices",
     "portfolio_rollup",
     "position_metrics",
+    "read_inferred_ticks",
     "read_uniform_ticks",
     "return_risk_metrics",
     "rolling_metrics",

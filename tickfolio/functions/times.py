@@ -9,6 +9,7 @@ from tickfolio.functions.columns import as_column
 
 _DATE_AND_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_ZONED_TIME = r"\A(\d+-\d+-\d+[ T][\d:.]+) ?(?:Z|UTC|GMT|([+-])([01]?\d|2[0-3])(?::?([0-5]\d))?)\z"
 
 
 def parse_timestamp(text: Column | str, pattern: str | None = None) -> Column:
@@ -30,6 +31,22 @@ def parse_timestamp(text: Column | str, pattern: str | None = None) -> Column:
     return local - ahead.cast("interval minute")
 
 
+def parse_iso_time(text: Column | str) -> Column:
+    """A looser `parse_timestamp` for dates that begin with the year, as in `2025-3-4 9:30-05`.
+
+    Numbers need no leading zeros, and the seconds or the whole clock may be absent. The clock may be followed by `Z`,
+    `UTC`, `GMT` or an offset as `-05`, `-0500` or `-05:00`. Any other zone makes the text malformed.
+    """
+    text = as_column(text)
+    # A cast is quick and takes the short forms, but ignores a zone. So it gets only texts that cannot hold one.
+    has_offset = text.contains("+") | (F.substring_index(text, "-", 3) != text)
+    is_local = ~has_offset & ~text.contains("/") & F.substring(text, -1, 1).between("0", "9")
+    local, sign, hours, minutes = (F.regexp_extract(text, _ZONED_TIME, group) for group in range(1, 5))
+    offset = F.lpad(hours, 2, "0").cast("int") * 60 + F.lpad(minutes, 2, "0").cast("int")
+    ahead = F.when(sign == "-", -offset).otherwise(offset).cast("interval minute")
+    return F.when(is_local, text.try_cast("timestamp_ntz")).otherwise(local.try_cast("timestamp_ntz") - ahead)
+
+
 def to_micros(interval: Column | str) -> Column:
     """The difference of two timestamps in whole microseconds."""
     return (as_column(interval).cast("decimal(19,6)") * 1_000_000).cast("long")

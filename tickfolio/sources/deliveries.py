@@ -59,8 +59,10 @@ def _within(spark: SparkSession, folder: str, full_path: str) -> Column:
 
 def with_file_id(rows: DataFrame) -> DataFrame:
     """Add `file_id`: the number of the delivery, if the path in `file` starts with one."""
-    number = F.regexp_extract("file", rf"^(?:{LOAD_PREFIX}\d+/)?(?:file_id=)?(-?\d+)[._/]", 1).try_cast("long")
-    return rows.select(number.alias("file_id"), "*")
+    numbered = rf"^(?:{LOAD_PREFIX}\d+/)?(?:file_id=)?(-?\d+)[._/]"
+    # A cast that fails is slow, so paths without a number never get to it.
+    number = f"if(file RLIKE r'{numbered}', try_cast(regexp_extract(file, r'{numbered}', 1) AS long), NULL)"
+    return rows.selectExpr(f"{number} AS file_id", "*")
 
 
 def unpack(archive: DataFrame, folder: str, extension: str, empty: bytes = b"") -> str:

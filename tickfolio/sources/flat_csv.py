@@ -18,11 +18,13 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
+#: Options for reading doubled quotes. Without the second, the parser drops NUL characters from quoted fields.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote. Missing values and empty strings both come back as NULL."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**_DIALECT | DOUBLED_QUOTES, multiLine=True, mode="FAILFAST").schema(schema).csv(path)
 
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
