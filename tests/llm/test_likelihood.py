@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.corpus import ascii_lower, documents, stored
 from tests.support import assert_same_table
-from tickfolio.llm import jobs, sieve
+from tickfolio.llm import jobs, sieve, tail
 from tickfolio.llm.likelihood import score_texts, train_text_model
 from tickfolio.llm.suffix_tree import Tokens
 
@@ -123,6 +123,8 @@ def test_the_share_threshold_bounds_every_level(spark):
 def test_runs_under_the_share_threshold_count_in_full(spark, monkeypatch, min_share, full_sieve):
     if full_sieve:
         monkeypatch.setattr(sieve, "_MAX_SLOTS", 1)
+        for bound, tiny in {"_TERMS_PER_BUCKET": 50, "_TEXTS_PER_SHEET": 8, "_REQUEST_BYTES_PER_LANE": 1000}.items():
+            monkeypatch.setattr(tail, bound, tiny)
     texts = [*TRAINING, *["seldom but always together", "one cat sat here", "a dog sat there"] * 9]
     rows = [*enumerate(texts[-40:]), (None, "never seen but always the cat"), (99, story(999, 300))]
     trained = train_text_model(documents(spark, list(enumerate(texts))), min_share=min_share)

@@ -2,45 +2,39 @@
 
 Every count covers all training texts. Runs of words are counted one length at a time, and each that occurs
 `min_count` times is listed, whatever the size of the corpus. Every level is a table, and the divergence test alone
-decides which contexts are retained. The most frequent runs also travel with the tasks; scoring joins to the rest.
+decides which contexts are retained. The most frequent runs also travel with the tasks; see `tail` for the rest.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.llm.sieve import Sieve
 from tickfolio.llm.suffix_tree import END, Level, SuffixTree, Tokens, run_keys
 from tickfolio.llm.tables import id_and_text, on_all_cores, whole_text
-from tickfolio.llm.text import chunks, lists
-from tickfolio.plans.scratch import pin, pin_and_measure, scratch_folder, short_lived_pins
+from tickfolio.llm.tail import Tail, bucket_of, scored
+from tickfolio.llm.text import chunks, packed, unpacked
+from tickfolio.plans.scratch import pin, pin_and_measure, pin_as_table, short_lived_pins, short_lived_shuffles
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _KEYS_AT_ONCE = 1 << 20
 _TOKENS_PER_BUCKET = 1 << 19
-# Terms are added as whole multiples of these, so that a score does not depend on the order of a sum.
-_RESOLUTION, _PROBABILITY_RESOLUTION = 2.0**-32, 2.0**-62
+# Probabilities are added as whole multiples of this, so that the model does not depend on the order of a sum.
+_PROBABILITY_RESOLUTION = 2.0**-62
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The frequent head of the tree, the terms of all rarer words and runs, and the number of training tokens.
-
-    `tail` has a `key`, what it adds `in_context`, and for a word what it adds `at_root` above an unseen one.
-    """
+    """The frequent head of the tree, the terms of all rarer words and runs, and the number of training tokens."""
 
     tree: SuffixTree
-    tail: DataFrame
-    in_tail: Sieve
+    tail: Tail
     train_tokens: int
 
 
@@ -63,9 +57,9 @@ def train_text_model(
     if min(min_share, smoothing) <= 0:
         raise ValueError("min_share and smoothing must be above 0")
     texts = on_all_cores(documents.select(whole_text().alias("text")))
-    with _short_lived_shuffles(texts.sparkSession), short_lived_pins(texts.sparkSession):
-        levels, total, root_total = _levels(texts, max_context, min_count, smoothing, divergence)
-        return TextModel(*_head_and_tail(levels, max(min_count, math.ceil(min_share * total)), root_total), total)
+    with short_lived_shuffles(), short_lived_pins(texts.sparkSession):
+        terms, depths, total, root_total = _terms(texts, max_context, min_count, smoothing, divergence)
+        return _model(terms, depths, max(min_count, math.ceil(min_share * total)), total, root_total)
 
 
 def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
@@ -76,68 +70,18 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     Ids are only passed on, so they may be NULL or repeated. Other columns are ignored, and an empty table gives
     no rows.
     """
-    tree, in_tail = model.tree, model.in_tail
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            tokens = Tokens.split(chunk["text"])
-            keys, lacking, at_root, in_context = tree.walk(tokens)
-            rare_words = np.add.reduceat(lacking[0], tokens.bounds[:-1], dtype=np.int64)
-            # Each rare word is scored as unseen here. The join adds log10(count + 1) for those that were seen.
-            as_unseen = -rare_words * math.log10(tree.root_total)
-            asked = np.flatnonzero(np.column_stack([rare & in_tail.may_hold(own) for own, rare in zip(keys, lacking)]))
-            asked_counts = np.diff(np.searchsorted(asked, tokens.bounds * len(keys)))
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": np.diff(tokens.bounds),
-                    "rare_words": rare_words,
-                    "base_score": np.add.reduceat(at_root, tokens.bounds[:-1]) + as_unseen,
-                    "score": np.add.reduceat(in_context, tokens.bounds[:-1]) + as_unseen,
-                    "rare": lists(np.column_stack(keys).ravel()[asked], asked_counts),
-                }
-            )
-
-    schema = "doc_id long, n_tokens long, rare_words long, base_score double, score double, rare array<long>"
-    scored = pin(id_and_text(documents).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
-    uses = scored.select("row", "rare").mapInArrow(_rows_by_key, "key long, rows array<long>")
-    seen = uses.join(model.tail.hint("merge"), "key").select(F.explode("rows").alias("row"), "at_root", "in_context")
-    terms = (_exact_sum(name, _RESOLUTION).alias(name) for name in ("at_root", "in_context"))
-    credits = seen.groupBy("row").agg(F.count("at_root").alias("seen"), *terms)
-    totals = scored.drop("rare").join(credits, "row", "left").fillna(0, ["seen", "at_root", "in_context"])
-    return totals.selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_tokens - rare_words + seen AS n_known",
-        "base_score + at_root AS base_score",
-        "score + at_root + in_context AS score",
-    )
-
-
-def _rows_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each rare key once per batch, so that one that is rare only in training makes no hot key in the join."""
-    for batch in batches:
-        rare = batch["rare"]
-        uses = pa.table({"key": rare.flatten(), "row": batch["row"].take(rare.value_parent_indices())})
-        grouped = uses.group_by("key", use_threads=False).aggregate([("row", "list")])
-        yield from grouped.select(["key", "row_list"]).rename_columns(["key", "rows"]).to_batches()
+    return scored(id_and_text(documents), model.tree, model.tail)
 
 
-@contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark release each step's shuffle when the step ends, so that those of all levels do not pile up."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+def _terms(
+    texts: DataFrame, max_context: int, min_count: int, smoothing: float, divergence: float
+) -> tuple[DataFrame, int, int, int]:
+    """Each run's lift and each retained context's back-off; the numbers of levels and tokens; the root's divisor."""
 
+    def as_terms(rows: DataFrame, depth: int, name: str) -> DataFrame:
+        kind = f"{name == 'log_backoff'} AS is_backoff"
+        return rows.selectExpr("key", "count", f"{depth} AS depth", kind, f"{name} AS term")
 
-def _levels(
-    texts: DataFrame, max_context: int, min_count: int, smoothing: float, divergence: float
-) -> tuple[list[DataFrame], int, int]:
-    """A table for each length of run, the number of tokens, and the denominator of the root's estimate."""
     is_symbol = (F.col("count") >= min_count) | (F.col("key") == END)
     words, figures = pin_and_measure(
         _counted_words(texts), distinct=F.count("*"), tokens=F.sum("count"), symbols=F.count_if(is_symbol)
@@ -147,18 +91,19 @@ def _levels(
     at_root = (F.col("count") + 1) / root_total
     level = words.select("key", "count", at_root.alias("probability"), F.log10(at_root).alias("lift"))
 
-    levels, listed = [], figures["symbols"]
+    terms, depths, listed = as_terms(level, 0, "lift"), 1, figures["symbols"]
     for length in range(1, max_context + 1):
         above = level.where(is_symbol)
-        runs = _counted_runs(texts, length, Sieve.of(above, listed), min_count, total)
-        runs, found = pin_and_measure(runs, runs=F.count("*"))
-        if not (listed := found["runs"]):
-            break
-        backoffs, deeper = _deepened(above, runs, figures["symbols"], smoothing, divergence)
-        levels.append(level.join(backoffs.hint("merge"), "key", "left"))
-        level = deeper
-    levels.append(level.withColumn("log_backoff", F.lit(None).cast("double")))
-    return levels, total, root_total
+        with short_lived_pins(texts.sparkSession):
+            runs = _counted_runs(texts, length, Sieve.of(above, listed), min_count, total)
+            runs, found = pin_and_measure(runs, runs=F.count("*"))
+            if not (listed := found["runs"]):
+                break
+            deepened = _deepened(above, runs, figures["symbols"], smoothing, divergence)
+            backoffs, level = (pin_as_table(table, outlives=1) for table in deepened)
+        terms = terms.union(as_terms(backoffs, length - 1, "log_backoff")).union(as_terms(level, length, "lift"))
+        depths += 1
+    return terms, depths, total, root_total
 
 
 def _deepened(
@@ -193,35 +138,27 @@ def _deepened(
         F.coalesce(smoothed, inherited).alias("probability"),
         F.coalesce(F.log10(smoothed / inherited) - F.col("log_backoff"), F.lit(0.0)).alias("lift"),
     )
-    return retained.selectExpr("context AS key", "log_backoff"), pin(level)
+    return retained.selectExpr("context AS key", "seen AS count", "log_backoff"), level
 
 
-def _head_and_tail(levels: list[DataFrame], head_count: int, root_total: int) -> tuple[SuffixTree, DataFrame, Sieve]:
-    """Collect the runs that occur `head_count` times. Of the others, all that add anything stay in a table."""
-    runs = levels[0].withColumn("depth", F.lit(0))
-    for depth, level in enumerate(levels[1:], 1):
-        runs = runs.unionByName(level.withColumn("depth", F.lit(depth)))
-    is_word, retained = F.col("depth") == 0, F.col("log_backoff").isNotNull()
-    in_head = (F.col("count") >= head_count) | (F.col("key") == END)
-    runs = runs.where(in_head | is_word | retained | (F.col("lift") != 0)).withColumn("retained", retained)
-    runs, figures = pin_and_measure(runs.drop("probability").fillna(0, ["log_backoff"]), tail=F.count_if(~in_head))
-
+def _model(terms: DataFrame, depths: int, head_count: int, total: int, root_total: int) -> TextModel:
+    """Collect the terms of runs that occur `head_count` times. Of the others, all that add anything stay in a table."""
+    in_head, is_backoff = (F.col("count") >= head_count) | (F.col("key") == END), F.col("is_backoff")
+    collected = terms.where(in_head).toArrow().sort_by("key").to_pandas().set_index("key")
     head, by_context = [], (np.zeros(0), np.zeros(0, bool))
-    collected = runs.where(in_head).toArrow().sort_by("key").to_pandas()
-    for depth in range(len(levels)):
+    for depth in range(depths):
         own = collected[collected["depth"] == depth]
-        head.append(Level(pd.Index(own["key"]), own["lift"].to_numpy(), *by_context))
-        by_context = own["log_backoff"].to_numpy(), own["retained"].to_numpy()
-    tail = runs.where(~in_head).select(
-        "key",
-        F.when(is_word, F.log10(F.col("count") + 1)).alias("at_root"),
-        (F.when(is_word, 0.0).otherwise(F.col("lift")) + F.col("log_backoff")).alias("in_context"),
+        lifts = own["term"][~own["is_backoff"].to_numpy()]
+        head.append(Level(lifts.index, lifts.to_numpy(), *by_context))
+        backoffs = own["term"][own["is_backoff"].to_numpy()].reindex(lifts.index)
+        by_context = backoffs.fillna(0).to_numpy(), backoffs.notna().to_numpy()
+
+    is_word = (F.col("depth") == 0) & ~is_backoff
+    tail = terms.where(~in_head & (is_word | (F.col("term") != 0))).select(
+        "key", is_word.alias("is_word"), F.when(is_word, F.log10(F.col("count") + 1)).otherwise(F.col("term"))
     )
-    # The tail outlives the checkpoints of training.
-    path = f"{scratch_folder(tail.sparkSession, 'text-model')}/tail"
-    tail.write.parquet(path)
-    tail = tail.sparkSession.read.schema(tail.schema).parquet(path)
-    return SuffixTree(tuple(head), root_total), tail, Sieve.of(tail, figures["tail"])
+    stored = pin_as_table(tail.toDF("key", "is_word", "term"), outlives=1)
+    return TextModel(SuffixTree(tuple(head), root_total), Tail.of(stored), total)
 
 
 def _exact_sum(name: str, resolution: float) -> Column:
@@ -247,19 +184,20 @@ def _counted_runs(texts: DataFrame, length: int, listed: Sieve, min_count: int,
     The number of ranges grows with the `total` of tokens.
     """
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _TOKENS_PER_BUCKET))
-    sent = "context", "suffix", "count"
+    sent = {"context": np.int64, "suffix": np.int64, "count": np.int32}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for contexts, suffixes in _gathered(batches, lambda tokens: tokens.candidates(length, listed)):
             runs = _tallied(contexts, suffixes, np.ones(len(contexts), np.int8))
-            bucket, sizes = np.unique((runs["key"] >> 32) * buckets >> 32, return_counts=True)
-            yield pa.record_batch({"bucket": bucket, **{name: lists(runs[name], sizes) for name in sent}})
+            bucket, sizes = np.unique(bucket_of(runs["key"], buckets), return_counts=True)
+            arrays = {name: packed(runs[name].astype(kind, copy=False), sizes) for name, kind in sent.items()}
+            yield pa.record_batch({"bucket": bucket, **arrays})
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        runs = _tallied(*(bucket[name].combine_chunks().flatten().to_numpy() for name in sent))
+        runs = _tallied(*(unpacked(bucket[name], kind)[0] for name, kind in sent.items()))
         return pa.table(runs).filter(runs["count"] >= min_count)
 
-    tallies = texts.mapInArrow(count, "bucket long, context array<long>, suffix array<long>, count array<long>")
+    tallies = texts.mapInArrow(count, "bucket long, context binary, suffix binary, count binary")
     return tallies.groupBy("bucket").applyInArrow(add_up, "key long, context long, suffix long, count long")
 
 

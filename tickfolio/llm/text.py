@@ -69,6 +69,18 @@ def lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), values)
 
 
+def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """`lists` as a binary column, which Spark copies in one piece instead of number by number."""
+    offsets = (bounds_of(counts) * values.strides[0]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `packed`: all values, and how many each row has."""
+    counts = pc.binary_length(column).to_numpy() // np.dtype(dtype).itemsize
+    return np.frombuffer(b"".join(column.to_numpy()), dtype), counts
+
+
 def scrambled(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers, after which high and low bits are equally usable."""
     hashes = (hashes ^ (hashes >> np.uint64(32))) * _GOLDEN_RATIO
