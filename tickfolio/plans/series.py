@@ -105,6 +105,24 @@ def _sampled_per_slice(lookback: int, slice_rows: int) -> int:
     return max(lookback + 1, min(_SLICE_TO_CONTEXT * max(lookback, 2), slice_rows // 2))
 
 
+def locate(table: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Add `_passed`, the number of its key's `_cut_count` cuts at or before each row, found by a binary search.
+
+    `cuts` is broadcast, and has for each key a sorted array `_cuts` of at most `most_cuts` structs of `order`. The
+    search is unrolled into projections: a higher-order function would leave generated code and copy that array into
+    every row.
+    """
+    columns = columns_of(table)
+    place = f"struct({', '.join(map(quoted, order))})"
+    rows = table.join(F.broadcast(cuts), list(keys), "left").selectExpr(
+        *columns, "_cuts", f"if(_cuts IS NULL, NULL, {place}) AS _place", "0 AS _passed"
+    )
+    for power in reversed(range(most_cuts.bit_length())):
+        step = f"if(get(_cuts, _passed + {2**power - 1}) <= _place, {2**power}, 0)"
+        rows = rows.selectExpr(*columns, "_cuts", "_place", f"_passed + {step} AS _passed")
+    return rows.selectExpr(*columns, "_passed", "coalesce(array_size(_cuts), 0) AS _cut_count")
+
+
 class Series:
     """The rows of a table as one ordered series per key, with long series cut into slices.
 
@@ -233,20 +251,7 @@ class Series:
         return cuts, figures["most"] or 0
 
     def _locate(self, table: DataFrame) -> DataFrame:
-        """Add `_passed`, the number of cuts at or before each row, found by a binary search.
-
-        The search is unrolled into projections: a higher-order function would leave generated code and
-        copy the array of cuts into every row.
-        """
-        columns = columns_of(table)
-        place = f"struct({', '.join(map(quoted, self.order))})"
-        rows = table.join(F.broadcast(self._cuts), self.keys, "left").selectExpr(
-            *columns, "_cuts", f"if(_cuts IS NULL, NULL, {place}) AS _place", "0 AS _passed"
-        )
-        for power in reversed(range(self._most_cuts.bit_length())):
-            step = f"if(get(_cuts, _passed + {2**power - 1}) <= _place, {2**power}, 0)"
-            rows = rows.selectExpr(*columns, "_cuts", "_place", f"_passed + {step} AS _passed")
-        return rows.selectExpr(*columns, "_passed", "coalesce(array_size(_cuts), 0) AS _cut_count")
+        return locate(table, self._cuts, self.keys, self.order, self._most_cuts)
 
     def _with_carries(self, rows: DataFrame, located: DataFrame, carries: dict[str, Carry]) -> DataFrame:
         """Join one row for each slice after a series' first. Stretches are reduced before the shuffle."""

@@ -19,6 +19,12 @@ def uri(spark: SparkSession, path: str) -> SplitResult:
     return urlsplit(files.makeQualified(location).toUri().toString())
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """The URI of an existing path on the file system that really holds it, beyond any mount table."""
+    files, location = _resolve(spark, path)
+    return urlsplit(files.resolvePath(location).toUri().toString()).geturl()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in full and unescaped, as the catalog needs it, which would resolve a relative one elsewhere."""
     files, location = _resolve(spark, path)
@@ -43,6 +49,13 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     files.create(marker).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not yet taken."""
+    files, location = _resolve(spark, path)
+    if exists(spark, new_path) or not files.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that this application has made itself."""
     files, location = _resolve(spark, path)
