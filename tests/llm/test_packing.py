@@ -23,7 +23,6 @@ from tickfolio.llm.tokens import DEFAULT_TOKENIZER, Encoder, token_pieces
 
 DEFINITION = Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text("utf-8")
 TOKENIZER = Tokenizer.from_str(DEFINITION)
-TOKENIZER.encode_special_tokens = True
 ENCODER = Encoder(DEFINITION)
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "'s", "'", "ll", "a", "é", "語", "7", "!", "\x00", "<|endoftext|>"]
 FRAGMENTS += ["×", "÷", "à", "í", "Word", "я", "ω", ",", "\r", "\x1c", "\x85"]
@@ -82,6 +81,30 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
     assert [ids[start:end].tolist() for start, end in itertools.pairwise(bounds)] == expected
 
 
+def test_the_name_of_a_special_token_is_that_token():
+    ids, bounds = ENCODER.encode(pa.array(["a b", "a <|endoftext|> b"]))
+    assert ids[bounds[1] :].tolist() == [64, 220, 50256, 275]
+
+
+def fewest_bins(lengths, capacity):
+    """The optimum, from the best way to pack every subset: its number of bins, and the fill of the last."""
+    best = [(1, 0)] * 2 ** len(lengths)
+    for subset in range(1, len(best)):
+        options = ((*best[subset ^ 1 << n], length) for n, length in enumerate(lengths) if subset >> n & 1)
+        best[subset] = min((bins, fill + n) if fill + n <= capacity else (bins + 1, n) for bins, fill, n in options)
+    return best[-1][0]
+
+
+def test_small_packings_are_nearly_always_optimal_and_never_more_than_one_bin_off():
+    chance, excess, excess_of_best_fit = random.Random(0), Counter(), 0
+    for _ in range(300):
+        lengths = [chance.randint(15, 55) for _ in range(10)]
+        start, optimum = best_fit(lengths, 100), fewest_bins(lengths, 100)
+        excess_of_best_fit += len(start) - optimum
+        excess[len(improve(start, 100)) - optimum] += 1
+    assert set(excess) <= {0, 1} and excess[1] <= 6 < excess_of_best_fit / 3
+
+
 def test_other_tokenizers_get_whole_texts_and_memory_is_bounded(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 10)
     encoder = Encoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8"))

@@ -36,7 +36,7 @@ def token_pieces(
 
     A document is the ids of its `text`, then `end_id`. Only one longer than `capacity` is cut, and its first
     piece takes the remainder. `ids` holds little-endian unsigned 32-bit numbers. A NULL or empty text is the
-    end id alone, and the names of special tokens in a text are ordinary text. Every row is a document, whether
+    end id alone, and the name of a special token in a text is that token. Every row is a document, whether
     its id is NULL or repeated. Other columns are ignored, and an empty table gives no rows.
 
     `tokenizer_file` is read here and travels with the tasks. It defaults to the byte-level BPE vocabulary in the
@@ -80,15 +80,16 @@ class Encoder:
 
     A byte-level tokenizer first splits a text into words, numbers, signs and white space, and never merges across
     those. So texts are cut where such a split is certain, and the segments are encoded on their own. Any other
-    kind of tokenizer gets whole texts as segments.
+    kind of tokenizer gets whole texts as segments, and so does every text that names an added token.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.is_byte_level = _is_byte_level(self.tokenizer)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._added_tokens = "|".join("".join(rf"\x{{{ord(letter):x}}}" for letter in name) for name in added)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +98,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self.is_byte_level:
             is_cut[1:-1] = _certain_splits(np.frombuffer(data, np.uint8))
+            for text in np.flatnonzero(self._names_added_token(texts)):
+                is_cut[text_bounds[text] : text_bounds[text + 1]] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = strings(data, cuts).dictionary_encode()
@@ -127,12 +130,17 @@ class Encoder:
         """A segment that is one plain word needs no splitting, and goes straight to the tokenizer's model."""
         merge = self.tokenizer.model.tokenize
         plain = pc.match_substring_regex(segments, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.is_byte_level
+        plain &= ~self._names_added_token(segments)
         for segment, is_plain in zip(segments.cast(pa.large_binary()).to_numpy(zero_copy_only=False), plain.tolist()):
             if is_plain:
                 yield [token.id for token in merge(codecs.charmap_decode(segment, "strict", _BYTE_CHARACTERS)[0])]
             else:
                 yield self.tokenizer.encode(segment.decode(), add_special_tokens=False).ids
 
+    def _names_added_token(self, texts: pa.Array) -> np.ndarray:
+        found = pc.match_substring_regex(texts, self._added_tokens).to_numpy(zero_copy_only=False)
+        return found & bool(self._added_tokens)
+
     def _forget(self) -> None:
         self.segments = pa.array([], pa.large_string())
         self.ids, self.counts = np.zeros(0, ID_TYPE), np.zeros(0, np.int32)
