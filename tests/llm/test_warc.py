@@ -86,6 +86,30 @@ def test_other_partitioning_and_failed_attempts_give_the_same_bytes(spark_at_sca
     assert files_in(tmp_path) == files_in(archive[0])
 
 
+def test_urls_are_sorted_and_cut_by_their_whole_length_into_shards_of_the_size_asked_for(spark, tmp_path):
+    pages = [(n, f"http://long.example/{'x' * 5000}{999 - n}", f"{n:488}") for n in range(60)]
+    manifest = write_warc(table(spark, SCHEMAS["pages"], pages), str(tmp_path), shard_bytes=3000, min_shards=1)
+    assert sorted((row.shard, row.records) for row in manifest.collect()) == [(shard, 3) for shard in range(20)]
+    text = gzip.decompress(b"".join(files_in(tmp_path).values())).decode()
+    assert re.findall(r"WARC-Page-ID: (\d+)", text) == [str(n) for n in reversed(range(60))]
+
+
+def test_a_file_that_did_not_reach_the_folder_blocks_the_commit(spark, tmp_path, monkeypatch):
+    commit, unshared = warc._commit_file, (tmp_path / "executor").as_uri()
+    monkeypatch.setattr(warc, "_commit_file", lambda at, shard, *file: commit(at if shard else unshared, shard, *file))
+    with pytest.raises(OSError, match="000000-00000-.* did not reach"):
+        write_warc(table(spark, SCHEMAS["pages"], PAGES), f"{tmp_path}/archive", min_shards=2)
+    with pytest.raises(FileNotFoundError):
+        read_warc(spark, f"{tmp_path}/archive")
+
+
+def test_an_archive_on_a_mounted_file_system(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./archives", tmp_path.as_uri())
+    write_warc(table(spark, SCHEMAS["pages"], PAGES[:9]), "viewfs://crawl/archives/a", min_shards=2)
+    found = read_warc(spark, "viewfs://crawl/archives/a").collect()
+    assert in_any_order(found) == in_any_order(expected_records(PAGES[:9]))
+
+
 def test_odd_pages(spark, tmp_path):
     lookalike, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "x" * 9_000_000
     pages = [(1, None, None), (2, "", ""), (3, "a b\r\nX: y", lookalike), (4, "u", long), (None, "n", "t")]

@@ -1,9 +1,10 @@
 """A deterministic, sharded WARC writer, and its reader.
 
-Pages are range-sorted by URL and id. Each range is a shard, written by one task as gzip members into files that
+Pages are range-sorted by whole URL and id. Each range is a shard, written by one task as gzip members into files that
 roll over at a compressed size. The same rows give the same bytes under the same names, however the input is
 partitioned and however often a task is run again. A file gets its name by a rename once it is complete, and the
-archive exists once its manifest is committed: readers open only what the manifest lists.
+archive exists once all files have been seen in the folder and its manifest is committed: readers open only what the
+manifest lists.
 
 Tasks reach the folder through `pyarrow.fs`, so it must be on HDFS, S3, GCS or a mount that all executors share.
 """
@@ -11,7 +12,6 @@ Tasks reach the folder through `pyarrow.fs`, so it must be on HDFS, S3, GCS or a
 from __future__ import annotations
 
 import base64
-import bisect
 import hashlib
 import io
 import itertools
@@ -24,7 +24,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,7 +32,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tickfolio.llm.warc_records import Capture, DamagedArchive, Record, decode_records, encode_record
 from tickfolio.plans import sizes
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import pin_and_measure
+from tickfolio.plans.numbering import with_offsets
+from tickfolio.plans.scratch import pin, pin_and_measure
+from tickfolio.plans.series import locate
 from tickfolio.sources import folders
 
 MANIFEST = "manifest"
@@ -41,10 +43,7 @@ RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
     "payload binary"
 )
-#: Shards grow beyond `shard_bytes` rather than beyond this number, which bounds the list of cut points.
-MAX_SHARDS = 100_000
-_SAMPLES_PER_SHARD = 32
-_SORTED_URL_BYTES = 200
+_ORDER = ("url", "page_id", "sha1")
 _HEADER_BYTES = 512
 _READ_BATCH_BYTES = 8 << 20
 
@@ -70,16 +69,13 @@ def write_warc(
     spark = pages.sparkSession
     if MANIFEST in folders.finished_subfolders(spark, folder):
         raise FileExistsError(f"{folder} already holds an archive")
+    folders.make(spark, folder)
     location = _task_uri(spark, folder)
 
-    rows = _keyed(pages)
-    listing, figures = pin_and_measure(rows.drop("payload", "sha1"), bytes=F.sum(F.col("length") + _HEADER_BYTES))
+    rows = _digested(pages)
+    listing, figures = pin_and_measure(rows.drop("payload"), bytes=F.sum(F.col("length") + _HEADER_BYTES))
     total = figures["bytes"] or 1
-    cuts = _cut_points(listing, total, min(max(min_shards, math.ceil(total / shard_bytes)), MAX_SHARDS))
-
-    @F.arrow_udf("int")
-    def shard_of(keys: pa.Array) -> pa.Array:
-        return pa.array([bisect.bisect(cuts, key) for key in keys.to_pylist()], pa.int32())
+    shard_bytes = min(shard_bytes, math.ceil(total / min_shards))
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sorted_rows = (row for batch in batches for row in batch.to_pylist())
@@ -90,19 +86,16 @@ def write_warc(
                 yield pa.RecordBatch.from_pylist([entry], manifest_schema)
 
     manifest_schema = to_arrow_schema(T.StructType.fromDDL(MANIFEST_SCHEMA))
-    (
-        _with_originals(rows, listing, min_revisit_bytes)
-        .withColumn("shard", shard_of("key"))
-        .repartitionById(len(cuts) + 1, "shard")
-        .sortWithinPartitions("shard", "key", "url", "sha1")
+    entries = pin(
+        _with_shards(_with_originals(rows, listing, min_revisit_bytes), listing, shard_bytes)
+        .repartitionById(math.ceil(total / shard_bytes), "shard")
+        .sortWithinPartitions("shard", *_ORDER)
         .select("shard", "page_id", "url", "sha1", "length", "payload", "original")
         .mapInArrow(write_shards, MANIFEST_SCHEMA)
-        .repartition(1)
-        .sortWithinPartitions("file")
-        .write.mode("append")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .json(f"{folder}/{MANIFEST}")
     )
+    _check_files(entries, folder)
+    writer = entries.repartition(1).sortWithinPartitions("file").write.mode("append")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).json(f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)
 
 
@@ -136,9 +129,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     return sizes.scattered(read_manifest(spark, folder)).mapInArrow(read_files, RECORD_SCHEMA)
 
 
-def _keyed(pages: DataFrame) -> DataFrame:
-    """Pages with their digests and a sort `key` of bounded length: the start of the URL, the id, the content."""
-    rows = pages.selectExpr(
+def _digested(pages: DataFrame) -> DataFrame:
+    return pages.selectExpr(
         "CAST(page_id AS long) AS page_id",
         "make_valid_utf8(CAST(url AS string)) AS url",
         "coalesce(CAST(html AS binary), X'') AS payload",
@@ -148,21 +140,33 @@ def _keyed(pages: DataFrame) -> DataFrame:
         "unhex(sha1(payload)) AS sha1",
         "unhex(sha2(payload, 256)) AS content",
     )
-    url_start = f"substring(CAST(coalesce(url, '') AS binary), 1, {_SORTED_URL_BYTES})"
-    ordered_id = "coalesce(unhex(lpad(hex(page_id ^ shiftleft(1L, 63)), 16, '0')), X'')"
-    return rows.withColumn("key", F.expr(f"concat({url_start}, X'00', {ordered_id}, substring(content, 1, 8))"))
 
 
-def _cut_points(listing: DataFrame, total_bytes: int, shards: int) -> list[bytes]:
-    """Keys that cut the sorted pages into shards of about equal bytes.
+def _with_shards(rows: DataFrame, listing: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add each row's `shard`. A new one begins wherever the sorted pages' bytes pass a multiple of `shard_bytes`.
 
-    Spark's own range partitioning samples at random. Here a page's hash and size decide whether it is sampled,
-    so the cuts are the same in every run.
+    Spark's own range partitioning samples at random. These cuts are exact, and so the same in every run.
     """
-    chance = (F.col("length") + _HEADER_BYTES) * (shards * _SAMPLES_PER_SHARD / total_bytes)
-    sampled = listing.where(F.xxhash64("key") / 2.0**64 + 0.5 < chance).select("key").distinct()
-    tiles = sampled.withColumn("tile", F.ntile(shards).over(Window.orderBy("key")))
-    return sorted(bytes(first) for _, first in tiles.groupBy("tile").agg(F.min("key")).collect())[1:]
+    weighed = listing.groupBy(F.struct(*_ORDER).alias("key")).agg(F.expr(f"sum(length + {_HEADER_BYTES}) AS bytes"))
+    begins = f"int((start + bytes - 1) div {shard_bytes} > greatest(start - 1, 0) div {shard_bytes}) AS begins"
+    keys = with_offsets(weighed, (), ["key"], F.col("bytes"), "start").selectExpr("key", begins)
+    cuts = Lookup(keys.where("begins = 1"), "key", count=F.count("*"))
+    if not cuts.is_small:
+        numbered = with_offsets(keys, (), ["key"], F.col("begins"), "earlier")
+        shards = Lookup(numbered.selectExpr("key", "int(earlier + begins) AS shard"), "key")
+        return shards.join(rows.withColumn("key", F.struct(*_ORDER)))
+    # Every row meets the one list of cuts. The key is a condition only so that this stays a hash join.
+    listed = cuts.table.groupBy(F.expr("begins = 1 AS listed")).agg(F.expr("sort_array(collect_list(key)) AS _cuts"))
+    located = locate(rows.selectExpr("*", "length >= 0 AS listed"), listed, ["listed"], _ORDER, cuts.figures["count"])
+    return located.withColumnRenamed("_passed", "shard")
+
+
+def _check_files(entries: DataFrame, folder: str) -> None:
+    """Fail unless Spark's own listing of the folder has every file of these manifest entries, at its size."""
+    files = entries.sparkSession.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    present = files.selectExpr("_metadata.file_name AS file", "length AS bytes")
+    if lost := entries.join(present, ["file", "bytes"], "left_anti").first():
+        raise OSError(f"{lost.file} did not reach {folder}; all executors must share that folder")
 
 
 def _with_originals(rows: DataFrame, listing: DataFrame, min_bytes: int) -> DataFrame:
@@ -232,4 +236,4 @@ def _read_file(location: str, name: str, expected: int) -> Iterator[Record]:
 
 def _task_uri(spark: SparkSession, folder: str) -> str:
     """A folder as `pyarrow.fs` names it."""
-    return re.sub(r"^s3[an]:", "s3:", folders.uri(spark, folder).geturl())
+    return re.sub(r"^s3[an]:", "s3:", folders.resolved(spark, folder))
