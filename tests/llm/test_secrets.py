@@ -5,6 +5,7 @@ import math
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import pytest
@@ -101,5 +102,27 @@ def test_random_tokens_are_caught_and_allowed_strings_are_not(spark):
     assert {row.text for row in found.collect()} == set(tokens)
 
 
+def test_an_allowed_word_hides_only_itself(spark):
+    key = noise(3, string.ascii_letters + string.digits, 40)
+    texts = [f"https://h.org/example/{key}", f"{key}_placeholder", f"0123456789{key}"]
+    assert not any(key[:20] in row.text for row in redact_secrets(documents(spark, list(enumerate(texts)))).collect())
+
+
+def test_a_random_stretch_is_found_wherever_it_lies_in_a_long_run(spark):
+    texts = ["Z" * before + "q7W+e2R/t9Y_u4I-o1Pk" + "Z" * 300 for before in range(230, 280)]
+    assert scan_secrets(documents(spark, list(enumerate(texts)))).where("size(secrets) = 1").count() == len(texts)
+
+
+def test_an_embedded_image_is_not_slid_over_to_its_end(spark):
+    def seconds(length):
+        image = noise(0, string.ascii_letters + string.digits + "+/", length)
+        scanned, start = scan_secrets(documents(spark, [(1, image)])), time.perf_counter()
+        assert ("entropy_base64", 0, length) in scanned.select("secrets").collect()[0].secrets
+        return time.perf_counter() - start
+
+    overhead = seconds(100)
+    assert seconds(1_000_000) < 3 * overhead + 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_secrets(documents(spark, [])).isEmpty() and redact_secrets(documents(spark, [])).isEmpty()

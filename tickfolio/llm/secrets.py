@@ -2,7 +2,8 @@
 
 Besides a few fixed patterns, every long run of a character class is a candidate. A window slides over it, its
 character counts are updated by what enters and what leaves, and the candidate is a secret if the Shannon entropy
-of any window reaches the threshold of the class. Candidates on the allow list are suppressed.
+of any window reaches the threshold of the class. Whatever the allow list matches in a candidate is left out, and
+the rest is still scored.
 
 Each row is scanned on its own, so nothing is shuffled.
 """
@@ -67,11 +68,13 @@ ALLOW_LIST = (
     r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]*+[a-z]?[0-9]*+(?:[+/_-]|$))*+$",
     # UUIDs and subresource-integrity hashes.
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(?:256|384|512)-",
+    r"^sha(?:256|384|512)-.*",
     # Placeholders and spelt-out alphabets.
-    r"(?i:example|placeholder|changeme|abcdefgh|0123456789)",
+    r"(?i:example|placeholder|changeme|0123456789)",
+    f"(?i:abcdefgh{'?'.join(string.ascii_lowercase[8:])}?)",
 )
 
+_WINDOWS_PER_BLOCK = 256
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -91,9 +94,12 @@ def secret_spans(
         return _located(text, pattern.regex, pattern.group, lambda value: F.length(value) >= pattern.min_length)
 
     def by_entropy(characters: CharacterClass) -> Column:
+        def is_random(stretch: Column) -> Column:
+            harmless = (F.length(stretch) < characters.window) | stretch.rlike(allowed)
+            return F.when(harmless, False).otherwise(_reaches_threshold(stretch, characters))
+
         def is_secret(value: Column) -> Column:
-            bits = peak_entropy(value, characters.alphabet, characters.window)
-            return F.when(value.rlike(allowed), False).otherwise(bits >= characters.min_bits)
+            return F.exists(F.split(value, allowed), is_random)
 
         return _located(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}", 0, is_secret)
 
@@ -110,7 +116,7 @@ def scan_secrets(documents: DataFrame, **rules) -> DataFrame:
     """Add `secrets`, the `secret_spans` of the whole of `text`, which take `rules` as their options.
 
     A NULL or empty text has none. Rows are scanned one by one and all are kept, with all their columns; one
-    named `secrets` is replaced.
+    named `secrets` is replaced. Time grows in proportion to a text's length. An empty table stays empty.
     """
     rows = on_all_cores(documents.drop("secrets"))
     # A generator keeps Spark from repeating the scan for each use of its result.
@@ -161,6 +167,23 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - F.aggregate(let(codes, moves), empty, slide)["lowest"] / (unit * window)
 
 
+def _reaches_threshold(value: Column, characters: CharacterClass) -> Column:
+    """Whether `peak_entropy` reaches the threshold. The window slides block by block, and stops once it has."""
+
+    def reaches(block: Column) -> Column:
+        varied = F.size(F.array_distinct(F.split(block, ""))) >= math.floor(2**characters.min_bits)
+        bits = peak_entropy(block, characters.alphabet, characters.window)
+        return F.when(varied, bits >= characters.min_bits).otherwise(False)
+
+    def in_any_block(codes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(codes) - characters.window + 1, F.lit(_WINDOWS_PER_BLOCK))
+        length = _WINDOWS_PER_BLOCK + characters.window - 1
+        return F.exists(starts, lambda start: let(F.substring(codes, start, length).cast("string"), reaches))
+
+    # In bytes a block is found by position; in text each would cost a walk from the start.
+    return let(value.cast("binary"), in_any_block)
+
+
 def _located(text: Column, regex: str, group: int, accept: Callable[[Column], Column]) -> Column:
     """The (start, end) of accepted matches. A match ends at the summed lengths of all gaps and matches so far."""
 
