@@ -3,13 +3,15 @@
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, in_any_order, prose, stored, words_of
 from tickfolio.llm import jobs
 from tickfolio.llm.license_templates import FAMILY_PHRASES, NOTICES, TEMPLATES, Template
-from tickfolio.llm.licenses import inverse_document_frequencies, scan_licenses
+from tickfolio.llm.licenses import TemplateIndex, inverse_document_frequencies, scan_licenses, vocabulary_of
+from tickfolio.llm.text import BY_PUNCTUATION, Words
 
 PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
 
@@ -20,6 +22,26 @@ def plain_places(text):
     return [(PHRASES[phrase], start) for start, phrase in tried if tuple(words[start : start + len(phrase)]) == phrase]
 
 
+def plain_matches(text, template):
+    """(start, score) of each notice, from trying the template at every place."""
+    words, wanted, slack, notices = dict(enumerate(words_of(text))), words_of(template.text), template.slack, []
+
+    def stands(phrase, place, slack):
+        shifts = range(place - slack, place + slack + 1)
+        return any(all(words.get(at) == word for at, word in enumerate(phrase, shift)) for shift in shifts)
+
+    phrases = [*map(words_of, template.key_phrases)]
+    offsets = [next(n for n in range(len(wanted)) if wanted[n:][: len(phrase)] == phrase) for phrase in phrases]
+    for start in range(-len(wanted) - slack, len(words) + slack) if {*phrases[0]} <= {*words.values()} else ():
+        if all(stands(phrase, start + offset, slack) for phrase, offset in zip(phrases, offsets)):
+            near, exact = (sum(stands([w], at, within) for at, w in enumerate(wanted, start)) for within in (slack, 0))
+            if near >= round(template.coverage * len(wanted), 9):
+                if not notices or start + notices[-1][-1][2] > slack:
+                    notices.append([])
+                notices[-1].append((near, exact, -start))
+    return [(max(-start, 0), near / len(wanted)) for near, _, start in map(max, notices)]
+
+
 def scan(spark, texts):
     return [row.matches for row in sorted(scan_licenses(documents(spark, list(enumerate(texts)))).collect())]
 
@@ -63,6 +85,40 @@ def test_edits_are_tolerated_but_key_phrases_and_order_are_not_optional(spark):
     assert for_a_fee == jumbled == []
 
 
+def test_edited_notices_match_as_when_tried_at_every_place_whatever_the_weights():
+    chance, texts = random.Random(1), []
+    for notice in NOTICES[:13] * 40:
+        words = words_of(notice.text) * chance.choice([1, 1, 2])
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randrange(3)] = chance.choices([*words, "body", "anywhere"], k=chance.randrange(9))
+        texts.append(" ".join(words))
+    expected = [
+        (row, start, number, score)
+        for number, template in enumerate(TEMPLATES)
+        for row, text in enumerate(texts)
+        for start, score in plain_matches(text, template)
+    ]
+    assert len(expected) > len(texts) / 2
+    for seed in range(4):
+        index = TemplateIndex(TEMPLATES, np.random.default_rng(seed).random(len(vocabulary_of(TEMPLATES))))
+        assert list(zip(*index.matches(Words.split(pa.array(texts), BY_PUNCTUATION)))) == expected
+
+
+def test_a_word_proposes_only_the_templates_that_it_is_rare_in():
+    catalogue = [Template.phrase(f"l{n}", f"licensed under name{n}") for n in range(500)]
+    vocabulary = vocabulary_of(catalogue).to_pylist()
+    index = TemplateIndex(catalogue, np.array([float(word.startswith("name")) for word in vocabulary]))
+    words = np.array([vocabulary.index(word) for word in ("licensed", "under", "name77")])
+    assert list(zip(*index.proposals(words, np.arange(10, 13)))) == [(77, 10)]
+
+
+def test_spdx_tags_and_the_titles_of_full_texts(spark):
+    texts = ["// SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: GPL-2.0-or-later"]
+    texts.append("Apache License\n  Version 2.0, January 2004\nTERMS AND CONDITIONS")
+    assert [{m.label for m in matches} for matches in scan(spark, texts)] == [{"mit"}, {"gpl-2.0"}, {"apache-2.0"}]
+
+
 def test_document_frequencies_count_each_text_once(spark):
     texts = documents(spark, [(1, "the the license"), (2, "The end"), (3, "")])
     idf = inverse_document_frequencies(texts, pa.array(["gnu", "license", "the"], pa.large_string()))

@@ -89,4 +89,26 @@ NOTICES = (
     Template.phrase("cc0", "CC0 1.0"),
 )
 
-TEMPLATES = (*FAMILY_PHRASES, *NOTICES)
+#: The titles with which the full texts of licences begin.
+TITLES = (
+    Template.phrase("apache-2.0", "Apache License, Version 2.0, January 2004"),
+    Template.phrase("gpl-2.0", "GNU General Public License, Version 2, June 1991"),
+    Template.phrase("gpl-3.0", "GNU General Public License, Version 3, 29 June 2007"),
+    Template.phrase("lgpl-2.1", "GNU Lesser General Public License, Version 2.1, February 1999"),
+    Template.phrase("lgpl-3.0", "GNU Lesser General Public License, Version 3, 29 June 2007"),
+    Template.phrase("agpl-3.0", "GNU Affero General Public License, Version 3, 19 November 2007"),
+    Template.phrase("mpl-2.0", "Mozilla Public License Version 2.0"),
+    Template.phrase("epl-2.0", "Eclipse Public License - v 2.0"),
+    Template.phrase("bsl-1.0", "Boost Software License - Version 1.0"),
+)
+
+#: The short identifiers of widely used licences, as they stand in SPDX tags.
+SPDX_IDS = (
+    *("MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "BSL-1.0", "Zlib", "Unlicense"),
+    *("MPL-2.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2", "Artistic-2.0"),
+    *("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "GFDL-1.3"),
+    *("CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0", "ODbL-1.0"),
+)
+SPDX_TAGS = tuple(Template.phrase(name.lower(), f"SPDX-License-Identifier: {name}") for name in SPDX_IDS)
+
+TEMPLATES = (*FAMILY_PHRASES, *NOTICES, *TITLES, *SPDX_TAGS)

@@ -1,16 +1,16 @@
 """Find licence notices through a positional index of rare words.
 
-One pass over the corpus gives every licence word its inverse document frequency. Each template is indexed under
+One pass over the corpus gives every licence word its inverse document frequency. The index lists each template under
 its highest-IDF words, with their positions: one word more than a match may lack, so that none can avoid them all.
-A text's indexed words propose where a template would start. The postings of the template's other words are
-intersected with those places by relative position, and the key phrases are verified word for word.
+A file's rare words are looked up there, and each posting proposes a template and the places at which it could
+start. Only for those is the template intersected with the file's words by relative position, and are its key
+phrases verified word for word. So the work follows the rare words found and not the size of the catalogue, and the
+weights decide only how much work there is, never the result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from tickfolio.llm.license_templates import TEMPLATES, Template
 from tickfolio.llm.tables import id_and_text
-from tickfolio.llm.text import BY_PUNCTUATION, Words, bounds_of, chunks, lists
+from tickfolio.llm.text import BY_PUNCTUATION, Words, bounds_of, chunks, lists, ranges
 
 _SCHEMA = "doc_id long, n_words long, matches array<struct<label string, template int, start long, score double>>"
+# A word or template and a place are packed into one number, so that one sorted array serves them all.
+_SPAN = 1 << 40
+_WORDS_AT_ONCE = 1 << 20
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -31,25 +34,18 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     A match has the template's label and number, the word at which it starts (from 0), and as score the share of
     the template's words that were found. Words are runs of digits, letters and non-ASCII characters, with A-Z
     lower-cased. A NULL or empty text has no words. Ids are only passed on, so they may be NULL or repeated.
-    Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are scanned whole. Other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(documents)
-    vocabulary = pa.array(sorted({word for template in templates for word in _words(template.text)}), pa.large_string())
-    idf = inverse_document_frequencies(texts, vocabulary)
-    numbers = {word: number for number, word in enumerate(vocabulary.to_pylist())}
-    index = [_IndexedTemplate.build(template, numbers, idf) for template in templates]
+    index = TemplateIndex(templates, inverse_document_frequencies(texts, vocabulary_of(templates)))
     labels = pa.array([template.label for template in templates])
-    margin = max(len(entry.words) + 2 * entry.slack for entry in index)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words.split(chunk["text"], BY_PUNCTUATION)
-            postings = _Postings(words, vocabulary, margin)
-            places, scores = zip(*(entry.matches(postings) for entry in index))
-            template = np.repeat(np.arange(len(index), dtype=np.int32), [len(own) for own in places])
-            text, start = postings.in_texts(np.concatenate(places))
-            fields = {"label": labels.take(template), "template": template, "start": start}
-            found = pa.record_batch({**fields, "score": np.concatenate(scores)}).to_struct_array()
+            text, start, template, score = index.matches(words)
+            fields = {"label": labels.take(template), "template": template.astype(np.int32), "start": start}
+            found = pa.record_batch({**fields, "score": score}).to_struct_array()
             matches = lists(found.take(np.lexsort((start, text))), np.bincount(text, minlength=len(chunk)))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": words.counts, "matches": matches})
 
@@ -77,82 +73,113 @@ def inverse_document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.n
     return np.log((1 + counts[size]) / (1 + counts[:size]))
 
 
-class _Postings:
-    """Where each licence word stands in a batch of texts. The texts are spaced out so that no match spans two."""
+class TemplateIndex:
+    """Templates as word numbers end to end, and for each word the postings of the templates that it is rare in.
+
+    `idf` has a weight for each word of their `vocabulary_of`.
+    """
+
+    def __init__(self, templates: Sequence[Template], idf: np.ndarray):
+        self._vocabulary, spelt = vocabulary_of(templates), [_words(template.text) for template in templates]
+        if not all(words and 0 < template.coverage <= 1 for words, template in zip(spelt, templates)):
+            raise ValueError("a template needs words, and a coverage in (0, 1]")
+        numbered = [pc.index_in(pa.array(words, pa.large_string()), self._vocabulary).to_numpy() for words in spelt]
+        self._words, self._lengths = np.concatenate(numbered).astype(np.int64), np.array([*map(len, spelt)])
+        self._firsts, self._slack = bounds_of(self._lengths), np.array([template.slack for template in templates])
+        shares = self._lengths * [template.coverage for template in templates]
+        self._needed = np.ceil(shares.round(9)).astype(np.int64)
+
+        postings = sorted(
+            (words[offset], template, offset)
+            for template, words in enumerate(numbered)
+            for offset in np.argsort(-idf[words], kind="stable")[: len(words) - self._needed[template] + 1]
+        )
+        rare_words, self._posted_template, self._posted_offset = np.array(postings, np.int64).T
+        self._posting_counts = np.bincount(rare_words, minlength=len(self._vocabulary))
+        phrases = [_place_of(phrase, own) for own, template in zip(spelt, templates) for phrase in template.key_phrases]
+        self._phrase_offset, self._phrase_length = np.array(phrases, np.int64).reshape(-1, 2).T
+        self._phrase_counts = np.array([len(template.key_phrases) for template in templates])
+
+    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word, template and score of each notice, by template. One may begin before its text does."""
+        found = _FoundWords(words, self._vocabulary, margin=int((self._lengths + 2 * self._slack).max()))
+        template, start = self.proposals(found.numbers, found.places)
+        hits = found.count(self._words, self._firsts[template], self._lengths[template], start, self._slack[template])
+        kept = np.flatnonzero(hits >= self._needed[template])
+        kept = kept[self._has_key_phrases(found, template[kept], start[kept])]
+        template, start, hits = template[kept], start[kept], hits[kept]
+
+        # Starts within the slack of each other are readings of one notice. That with most words stays, then that
+        # with most in their very places, then the first.
+        notice = np.cumsum(np.diff(template * _SPAN + start, prepend=0) > self._slack[template])
+        in_place = found.count(self._words, self._firsts[template], self._lengths[template], start, 0 * start)
+        best_first = np.lexsort((-in_place, -hits, notice))
+        best = best_first[np.unique(notice[best_first], return_index=True)[1]]
+        return *found.in_texts(start[best]), template[best], hits[best] / self._lengths[template[best]]
+
+    def proposals(self, numbers: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Look up words: each template that is posted under one, with every start that puts it within the slack."""
+        word, posting = _members(numbers, self._posting_counts)
+        centres = np.unique(self._posted_template[posting] * _SPAN + places[word] - self._posted_offset[posting])
+        slack = self._slack[centres // _SPAN]
+        return np.divmod(np.unique(ranges(centres - slack, 2 * slack + 1)), _SPAN)
+
+    def _has_key_phrases(self, found: _FoundWords, template: np.ndarray, start: np.ndarray) -> np.ndarray:
+        reading, phrase = _members(template, self._phrase_counts)
+        slack, offset = self._slack[template[reading]], self._phrase_offset[phrase]
+        tried = np.repeat(np.arange(len(phrase)), 2 * slack + 1)
+        first, length = (self._firsts[template[reading]] + offset)[tried], self._phrase_length[phrase][tried]
+        places = ranges(start[reading] + offset - slack, 2 * slack + 1)
+        whole = np.unique(tried[found.count(self._words, first, length, places, 0 * places) == length])
+        return np.bincount(reading[whole], minlength=len(start)) == self._phrase_counts[template]
+
+
+class _FoundWords:
+    """The `numbers` and `places` of the licence words in a batch of texts, spaced out so that no match spans two."""
 
     def __init__(self, words: Words, vocabulary: pa.Array, margin: int):
-        positions, numbers = _known(words, vocabulary)
-        self.margin = margin
-        self.text_starts = words.bounds[:-1] + 2 * margin * np.arange(len(words.counts))
-        self.places = (positions + 2 * margin * words.text_of(positions))[np.argsort(numbers, kind="stable")]
-        self.bounds = bounds_of(np.bincount(numbers, minlength=len(vocabulary)))
-
-    def of(self, word: int) -> np.ndarray:
-        """The sorted places of a word."""
-        return self.places[self.bounds[word] : self.bounds[word + 1]]
-
-    def of_phrase(self, words: Sequence[int]) -> np.ndarray:
-        """The sorted places at which these words stand in a row."""
-        starts = min((self.of(word) - offset for offset, word in enumerate(words)), key=len)
-        for offset, word in enumerate(words):
-            starts = starts[_near(self.of(word), starts + offset, 0)]
-        return starts
+        positions, self.numbers = _known(words, vocabulary)
+        gaps = margin * (1 + 2 * np.arange(len(words.counts)))
+        self._margin, self._text_starts = margin, words.bounds[:-1] + gaps
+        self.places = positions + gaps[words.text_of(positions)]
+        self._by_word = np.sort(self.numbers.astype(np.int64) * _SPAN + self.places)
+
+    def count(
+        self, words: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, starts: np.ndarray, slack: np.ndarray
+    ) -> np.ndarray:
+        """For stretches of `words` laid down at `starts`: how many of each stand within `slack` of their places."""
+        counts = np.zeros(len(starts), np.int64)
+        for part in np.array_split(np.arange(len(starts)), lengths.sum() // _WORDS_AT_ONCE + 1):
+            stretch = np.repeat(np.arange(len(part)), lengths[part])
+            wanted = words[ranges(firsts[part], lengths[part])] * _SPAN + ranges(starts[part], lengths[part])
+            counts[part] = np.bincount(stretch[_near(self._by_word, wanted, slack[part][stretch])], minlength=len(part))
+        return counts
 
     def in_texts(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text and the word number of each place. One just before a text counts as its first word."""
-        text = np.searchsorted(self.text_starts - self.margin, places, "right") - 1
-        return text, np.maximum(places - self.text_starts[text], 0)
-
-
-@dataclass(frozen=True)
-class _IndexedTemplate:
-    """A template in word numbers. `anchors` are the positions of its highest-IDF words."""
-
-    words: list[int]
-    anchors: list[int]
-    key_phrases: list[slice]
-    needed: int
-    slack: int
-
-    @classmethod
-    def build(cls, template: Template, numbers: dict[str, int], idf: np.ndarray) -> _IndexedTemplate:
-        spelt = _words(template.text)
-        if not spelt or not 0 < template.coverage <= 1:
-            raise ValueError(f"template {template.label!r} needs words, and a coverage in (0, 1]")
-        words = [numbers[word] for word in spelt]
-        needed = math.ceil(round(template.coverage * len(words), 9))
-        anchors = np.argsort(-idf[words], kind="stable")[: len(words) - needed + 1].tolist()
-        key_phrases = [_place_of(phrase, spelt) for phrase in template.key_phrases]
-        return cls(words, anchors, key_phrases, needed, template.slack)
-
-    def matches(self, postings: _Postings) -> tuple[np.ndarray, np.ndarray]:
-        """The places at which the template starts, and the share of its words found at each."""
-        proposed = np.concatenate([postings.of(self.words[anchor]) - anchor for anchor in self.anchors])
-        starts, votes = np.unique(proposed, return_counts=True)
-        if not len(starts):
-            return starts, np.zeros(0)
-        found = sum(_near(postings.of(word), starts + offset, self.slack) for offset, word in enumerate(self.words))
-        accepted = found >= self.needed
-        for phrase in self.key_phrases:
-            accepted &= _near(postings.of_phrase(self.words[phrase]), starts + phrase.start, self.slack)
-        starts, found, votes = starts[accepted], found[accepted], votes[accepted]
-
-        # Starts within the slack of each other are readings of one notice, of which the best stays.
-        notice = np.cumsum(np.diff(starts, prepend=starts[:1]) > self.slack)
-        best_first = np.lexsort((-votes, -found, notice))
-        best = best_first[np.unique(notice[best_first], return_index=True)[1]]
-        return starts[best], found[best] / len(self.words)
+        text = np.searchsorted(self._text_starts - self._margin, places, "right") - 1
+        return text, np.maximum(places - self._text_starts[text], 0)
+
+
+def vocabulary_of(templates: Sequence[Template]) -> pa.Array:
+    """The distinct words of the templates, sorted."""
+    return pa.array(sorted({word for template in templates for word in _words(template.text)}), pa.large_string())
+
+
+def _members(groups: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For items that are stored group by group: each mention in `groups` with each of that group's items."""
+    return np.repeat(np.arange(len(groups)), sizes[groups]), ranges(bounds_of(sizes)[groups], sizes[groups])
 
 
 def _words(text: str) -> list[str]:
     return Words.split(pa.array([text]), BY_PUNCTUATION).spelt().to_pylist()
 
 
-def _place_of(phrase: str, template_words: list[str]) -> slice:
+def _place_of(phrase: str, template_words: list[str]) -> tuple[int, int]:
     words = _words(phrase)
     for start in range(len(template_words)):
         if words and template_words[start : start + len(words)] == words:
-            return slice(start, start + len(words))
+            return start, len(words)
     raise ValueError(f"the key phrase {phrase!r} is not part of its template")
 
 
@@ -163,6 +190,6 @@ def _known(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return positions, numbers[positions]
 
 
-def _near(places: np.ndarray, targets: np.ndarray, slack: int) -> np.ndarray:
+def _near(places: np.ndarray, targets: np.ndarray, slack: np.ndarray) -> np.ndarray:
     """Whether any of the sorted `places` is within `slack` of each target."""
     return np.searchsorted(places, targets + slack, "right") > np.searchsorted(places, targets - slack, "left")
