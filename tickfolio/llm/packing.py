@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickfolio.functions.columns import columns_of
+from tickfolio.functions.columns import columns_of, unused_name
 from tickfolio.plans import sizes
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import pin, pin_and_measure
+from tickfolio.plans.scratch import pin, pin_and_measure, pin_as_table
 
 #: The lengths of the pieces in one sequence.
 Bin = list[int]
@@ -42,8 +42,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 25_
 
     `pieces` has doc_id, piece and length, as `token_pieces` gives them. Other columns pass through, but for
     those with the two new names. Every row is placed, repeated rows and NULL ids too, and an empty table stays
-    empty. A length that is NULL or outside 1 to `capacity` is refused. The result does not depend on how the
-    input is partitioned, unless so many rows share an id that they overfill a shard.
+    empty. A length that is NULL or outside 1 to `capacity` is refused. Pieces of equal length take their places
+    in order of id and piece, so the result does not depend on how the input is partitioned, unless so many rows
+    share an id that they overfill a shard.
     """
     pieces = pieces.drop("sequence_id", "offset")
     fitting = F.count_if(F.col("length").between(1, capacity))
@@ -83,6 +84,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 25_
     return functools.reduce(DataFrame.union, settled, packed).select("row.*", "sequence_id", "offset")
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+    """`pack_pieces` for pieces that carry their `ids`. Those wait in a table while the search sees only lengths."""
+    key = unused_name("piece_id", pieces)
+    stored = pin_as_table(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
+    places = pack_pieces(stored.select(key, "doc_id", "piece", "length"), capacity).select(key, "sequence_id", "offset")
+    return Lookup(places, key).join(stored).select(*columns_of(stored, key, "ids"), "sequence_id", "offset", "ids")
+
+
 def _in_emptiest(sequence_ids: np.ndarray, lengths: np.ndarray, capacity: int, pieces: int) -> np.ndarray:
     """Which pieces are in the emptiest underfull sequences. Whole ones are taken until they have so many pieces."""
     _, numbers, counts = np.unique(sequence_ids, return_inverse=True, return_counts=True)
