@@ -4,6 +4,7 @@ import math
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from tests.llm.corpus import ascii_lower, in_any_order, prose, stored, with_extr
 from tests.support import table
 from tickfolio.llm import jobs
 from tickfolio.llm.boosting import train_boosted_trees
-from tickfolio.llm.urls import character_entropy, filter_urls, label_urls, train_url_model
+from tickfolio.llm.tables import read_table
+from tickfolio.llm.urls import ABUSE_WORDS, BLOCK, Rule, character_entropy, filter_urls, label_urls, train_url_model
 
 LABELLED = "url string, blocked boolean"
 
@@ -50,9 +52,33 @@ def test_the_job_applies_the_rules_and_learns_the_abusive_hosts(spark, larger_sa
         host, path, rule, verdict = plain_rule(page["url"])
         own = found[page["page_id"]]
         assert own[1:5] == (host, path, rule, verdict or ("block" if own.block_probability > 0.8 else "allow"))
-    abusive = [row.block_probability for row in found.values() if "-" in row.host]
-    others = [row.block_probability for row in found.values() if "-" not in row.host]
-    assert min(abusive) > 0.5 > sum(others) / len(others)
+    unruled = [row for row in found.values() if not row.rule]
+    abusive = {row.page_id for row in unruled if set(re.findall("[a-z]+", row.host)) & set(ABUSE_WORDS)}
+    assert abusive and {row.page_id for row in unruled if row.verdict == "block"} == abusive
+
+
+def test_weak_labels_teach_what_a_host_is_called_and_not_its_hyphens(spark, larger_sample):
+    labelled = label_urls(read_table(spark, larger_sample.folder, "pages"), jobs.CRAWL_RULES)
+    names = {"red-cross": False, "my-school": False, "city-library": False, "casino": True, "malware": True}
+    urls = [(f"https://{name}.example.{end}/en/1", names[name]) for name in names for end in ("net", "com")]
+    judged = filter_urls(table(spark, LABELLED, urls), train_url_model(labelled, ABUSE_WORDS))
+    assert dict(judged.selectExpr("url", "verdict = 'block'").collect()) == dict(urls)
+
+
+def test_hand_labels_carry_over_to_held_out_hosts_with_or_without_hyphens(spark, tmp_path):
+    def site(seed):
+        chance, blocked = random.Random(seed), seed % 4 == 0
+        topics = "jackpot roulette keygen escorts" if blocked else "library schools museum gardens weather recipes"
+        name = chance.choice(["-", "", "."]).join(chance.sample([prose(seed, 1), chance.choice(topics.split())], 2))
+        return seed, f"https://{name}{seed % 97}.example/{prose(-seed, 1)}", blocked
+
+    table(spark, f"page_id long, {LABELLED}", [*map(site, range(600))]).write.parquet(f"{tmp_path}/labels")
+    table(spark, f"page_id long, {LABELLED}", [*map(site, range(600, 1000))]).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = jobs.url_verdicts(spark, str(tmp_path), labels=f"{tmp_path}/labels").collect()
+    known = {plain_rule(site(seed)[1])[0] for seed in range(600)}
+    outcomes = Counter((row.page_id % 4 == 0, row.verdict) for row in judged if row.host not in known)
+    caught = outcomes[True, "block"]
+    assert caught / (caught + outcomes[False, "block"]) > 0.97 and caught / (caught + outcomes[True, "allow"]) > 0.97
 
 
 def test_held_out_urls_are_judged_by_their_spelling(spark_at_scale):
@@ -75,10 +101,11 @@ def test_odd_urls_and_a_model_without_examples(spark):
     assert filter_urls(pages.limit(0), model).isEmpty()
 
 
-def test_labels_come_from_abusive_hosts_first_and_then_from_rules(spark):
-    labels = {"http://spam-x.org/": True, "http://a.org/": False, "http://a.com/de/": True, "http://spammy.net/": None}
-    labelled = label_urls(table(spark, "url string", [(url,) for url in labels]), jobs.CRAWL_RULES)
-    assert dict(labelled.collect()) == {url: label for url, label in labels.items() if label is not None}
+def test_weak_labels_come_from_abusive_words_and_from_rules_for_whole_sites(spark):
+    labels = {"http://spam-x.org/": True, "http://a.org/": False, "http://a.com/de/": False}
+    labels |= {"http://spammy.net/": False, "http://www.shunned.net/a": True, None: False}
+    rules = [*jobs.CRAWL_RULES, Rule(BLOCK, "shunned.net", "/")]
+    assert dict(label_urls(table(spark, "url string", [(url,) for url in labels]), rules).collect()) == labels
 
 
 def test_character_entropy(spark):
@@ -92,3 +119,40 @@ def test_one_split_takes_a_newton_step(spark):
     model = train_boosted_trees(table(spark, "features array<int>, label boolean", rows), trees=1, learning_rate=1)
     assert model.prior == math.log(1) and model.trees[0].splits == {1: (1, 2)}
     assert model.trees[0].values == pytest.approx({2: -10 / 6, 3: 10 / 6})
+
+
+def plain_boosting(rows, trees, depth):
+    """Each row's probability, from trees that try every split on the rows themselves."""
+    yes = sum(label for _, label in rows)
+    odds = [math.log((yes + 1) / (len(rows) - yes + 1))] * len(rows)
+
+    def sums(members):
+        return sum(chances[n] - rows[n][1] for n in members), sum(chances[n] * (1 - chances[n]) for n in members) + 1
+
+    def worth(*sides):
+        return sum(slope**2 / curvature for slope, curvature in map(sums, sides)) / 2
+
+    def leaves(members, levels):
+        lows = ({n for n in members if rows[n][0][feature] <= limit} for feature in range(3) for limit in range(6))
+        low = max(lows, key=lambda low: worth(low, members - low))
+        if not levels or worth(low, members - low) - worth(members) < 2:
+            return [members]
+        return leaves(low, levels - 1) + leaves(members - low, levels - 1)
+
+    for _ in range(trees):
+        chances = [1 / (1 + math.exp(-value)) for value in odds]
+        for members in leaves(set(range(len(rows))), depth):
+            slope, curvature = sums(members)
+            for n in members:
+                odds[n] -= 0.5 * slope / curvature
+    return [1 / (1 + math.exp(-value)) for value in odds]
+
+
+def test_the_trees_equal_those_of_a_plain_booster(spark):
+    chance = random.Random(3)
+    points = [chance.choices(range(6), k=3) for _ in range(900)]
+    rows = [([a, b, c], chance.random() < (0.9 if a > 2 and b < 4 else c / 12)) for a, b, c in points]
+    examples = table(spark, "features array<int>, label boolean", rows)
+    model = train_boosted_trees(examples, trees=3, depth=2)
+    found = {tuple(features): p for features, p in examples.select("features", model.probability("features")).collect()}
+    assert [found[tuple(point)] for point in points] == pytest.approx(plain_boosting(rows, 3, 2), abs=1e-5)

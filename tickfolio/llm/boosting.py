@@ -120,8 +120,9 @@ def _splits(rows: Sequence[Row], l2_penalty: float) -> Iterator[tuple[float, tup
         bins = list(group)
         slope, curvature = sum(row.slope for row in bins), sum(row.curvature for row in bins)
         low_slope = low_curvature = 0.0
-        for row in bins[:-1]:
+        for row, following in itertools.pairwise(bins):
             low_slope, low_curvature = low_slope + row.slope, low_curvature + row.curvature
             sides = (low_slope, low_curvature), (slope - low_slope, curvature - low_curvature)
             gain = sum(g * g / (h + l2_penalty) for g, h in sides) - slope * slope / (curvature + l2_penalty)
-            yield gain / 2, (feature, row.value), [-g / (h + l2_penalty) for g, h in sides]
+            midway = (row.value + following.value - 1) // 2
+            yield gain / 2, (feature, midway), [-g / (h + l2_penalty) for g, h in sides]

@@ -14,7 +14,7 @@ from tickfolio.llm.licenses import scan_licenses
 from tickfolio.llm.likelihood import score_texts, train_text_model
 from tickfolio.llm.merkle import MerkleManifest, leaf_digests
 from tickfolio.llm.mixing import SourceMix, cyclic_weights
-from tickfolio.llm.packing import pack_pieces
+from tickfolio.llm.packing import pack_pieces, pack_with_ids
 from tickfolio.llm.tables import read_table
 from tickfolio.llm.tokens import token_pieces
 from tickfolio.plans.scratch import scratch_folder
@@ -42,6 +42,11 @@ def packing_plan(documents: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataF
     return pack_pieces(pieces, capacity)
 
 
+def packed_tokens(documents: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The `packing_plan` with each piece's `ids`, ready for `assemble_sequences`."""
+    return pack_with_ids(token_pieces(documents, capacity).withColumn("ids_crc32", F.crc32("ids")), capacity)
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantising."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", topk.quantized("embedding").alias("vector"))
@@ -126,10 +131,13 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the crawl rules, or else by trees learnt from the URLs that could be labelled."""
+def url_verdicts(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
+    """Allow or block every page by the crawl rules, or else by trees learnt from a table of `labels`, or weak ones."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = urls.train_url_model(urls.label_urls(pages, CRAWL_RULES))
+    if labels:
+        model = urls.train_url_model(spark.read.parquet(labels))
+    else:
+        model = urls.train_url_model(urls.label_urls(pages, CRAWL_RULES), suspect_words=urls.ABUSE_WORDS)
     return urls.filter_urls(pages, model, CRAWL_RULES).drop("url")
 
 

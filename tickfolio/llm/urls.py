@@ -1,5 +1,9 @@
 """Judge URLs by explicit rules and, where none fits, by gradient-boosted trees on how the URL is spelt.
 
+Besides lengths, counts and entropies, the trees see learnt statistics of a URL's *marks*: the words, letter groups and
+suffix of its host, and the suffix of its path. A mark is counted once per labelled host, so that no large site speaks
+for all. Training sees each host only through the statistics of the other folds of hosts, as scoring will see a new one.
+
 Features, training and scoring are all DataFrame and SQL operations.
 """
 
@@ -17,6 +21,7 @@ from tickfolio.functions.columns import columns_of
 from tickfolio.llm.boosting import BoostedTrees, binned, train_boosted_trees
 from tickfolio.llm.tables import whole_text
 from tickfolio.plans.lookup import Lookup
+from tickfolio.plans.scratch import pin
 
 ALLOW, BLOCK = "allow", "block"
 #: Words for the usual block-list categories. They mark a host when one of them is a whole part of its name.
@@ -29,12 +34,14 @@ ABUSE_WORDS = (
 )
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# The last label of the host, and the extension of the path's last segment.
-_SUFFIXES = {
-    "host_suffix": ("host", r"\.([^.:]{1,24})\.?(?::[0-9]*)?\z"),
-    "path_suffix": ("path", r"\.([^./]{1,8})\z"),
-}
-_PRIOR_URLS = 20
+# The marks of a host: its runs of letters, every five letters in a row, and its last label.
+_HOST_MARKS = {"word": "([a-z]+)", "gram": "(?=([a-z]{5}))", "suffix": r"\.([^.:]{1,24})\.?(?::[0-9]*)?\z"}
+_PATH_SUFFIX = r"\.([^./]{1,8})\z"
+_FOLDS = 5
+# A mark leans on the overall share of blocked hosts as much as on so many hosts of its own.
+_PRIOR_HOSTS = 5
+# A word that is known to be suspect counts as if so many more blocked hosts had it.
+_SUSPECT_HOSTS = 50
 _ADDED_COLUMNS = ("host", "path", "rule", "verdict", "block_probability")
 
 
@@ -54,10 +61,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and for each kind of suffix how often it occurred and was blocked among the labelled URLs."""
+    """The trees, and for each mark and fold how many labelled `hosts` had it and how many of those were `blocked`."""
 
     trees: BoostedTrees
-    suffixes: tuple[Lookup, ...]
+    marks: Lookup
 
 
 def host_of(url: Column) -> Column:
@@ -83,40 +90,36 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def label_urls(urls: DataFrame, rules: Sequence[Rule], abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """Training rows (url, blocked) where no hand labels exist: abusive hosts are blocked, and rules decide the rest.
-
-    URLs that neither covers are left out.
-    """
-    url = whole_text("url")
-    words = "|".join(map(re.escape, abuse_words)) or "(?!)"
-    abusive = host_of(url).rlike(f"(?<![a-z])(?:{words})(?![a-z])")
-    blocked = abusive | (fitting_rule(host_of(url), path_of(url), rules)["verdict"] == BLOCK)
-    return urls.select("url", blocked.alias("blocked")).where("blocked IS NOT NULL")
+    """Weak labels (url, blocked) where no hand labels exist: a URL is taken to be harmless unless its host has an
+    abusive word or is blocked as a whole. Rules for single paths say nothing about a site, and play no part."""
+    host, words = host_of(whole_text("url")), "|".join(map(re.escape, abuse_words)) or "(?!)"
+    site_rule = fitting_rule(host, F.lit("/"), rules)
+    blocked = host.rlike(f"(?<![a-z])(?:{words})(?![a-z])") | site_rule["verdict"].eqNullSafe(BLOCK)
+    return urls.select("url", blocked.alias("blocked"))
 
 
-def train_url_model(labelled: DataFrame, **boosting) -> UrlModel:
+def train_url_model(labelled: DataFrame, suspect_words: Sequence[str] = (), **boosting) -> UrlModel:
     """Learn from all rows of `url` and boolean `blocked`; `boosting` goes to `train_boosted_trees`.
 
-    Rows with a NULL label are skipped, and repeated rows count each time.
+    `suspect_words` are host words that are known to be abusive, whether or not the labelled URLs have them. Rows
+    with a NULL label are skipped, and for the trees repeated rows count each time. Without any row, the model gives
+    every URL the probability one half.
     """
     parsed = _parsed(labelled.select("url", "blocked").where("blocked IS NOT NULL"))
-    counts = F.count("*").alias("urls"), F.count_if("row.blocked").alias("blocked")
-    suffixes = tuple(
-        Lookup(parsed.groupBy(kind).agg(*counts), kind, urls=F.sum("urls"), blocked=F.sum("blocked"))
-        for kind in _SUFFIXES
-    )
-    examples = _with_features(parsed, suffixes).select("features", F.col("row.blocked").alias("label"))
-    return UrlModel(train_boosted_trees(examples, **boosting), suffixes)
+    marks = _mark_statistics(parsed, suspect_words)
+    examples = _with_features(parsed, marks, out_of_fold=True).select("features", F.col("row.blocked").alias("label"))
+    return UrlModel(train_boosted_trees(examples, **boosting), marks)
 
 
 def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), block_above: float = 0.8) -> DataFrame:
     """Add host, path, rule, verdict and block_probability to a table with a `url`.
 
     The verdict is that of the longest fitting rule. Without one, `rule` is NULL and the URL is blocked if the
-    model's probability exceeds `block_above`. A NULL URL is judged as an empty one. Rows are judged one by one and
-    all are kept; columns that have one of the five new names are replaced.
+    model's probability exceeds `block_above`. A NULL URL is judged as an empty one, and a long one as a whole. Rows
+    are judged one by one and all are kept, so an empty table stays empty. Columns that have one of the five new names
+    are replaced.
     """
-    featured = _with_features(_parsed(pages.drop(*_ADDED_COLUMNS)), model.suffixes)
+    featured = _with_features(_parsed(pages.drop(*_ADDED_COLUMNS)), model.marks)
     judged = featured.withColumns(
         {
             "fit": fitting_rule(F.col("host"), F.col("path"), rules),
@@ -143,34 +146,84 @@ def _parsed(urls: DataFrame) -> DataFrame:
     """The parts of each URL beside the whole input `row`, whose names can clash with nothing there."""
     rows = urls.select(F.struct(*columns_of(urls)).alias("row"), whole_text("url").alias("url"))
     parts = rows.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    return parts.withColumns({kind: F.lower(F.regexp_extract(*source, 1)) for kind, source in _SUFFIXES.items()})
+    return parts.withColumn("path_suffix", F.lower(F.regexp_extract("path", _PATH_SUFFIX, 1)))
+
+
+def _with_host_marks(hosts: DataFrame) -> DataFrame:
+    """Each row with every distinct `kind` and `mark` of its host."""
+    kinds = ", ".join(f"'{kind}', regexp_extract_all(host, r'{regex}', 1)" for kind, regex in _HOST_MARKS.items())
+    listed = hosts.selectExpr("*", f"stack({len(_HOST_MARKS)}, {kinds}) AS (kind, marks)")
+    return listed.selectExpr("* EXCEPT (marks)", "explode(array_distinct(marks)) AS mark")
+
+
+def _mark_statistics(parsed: DataFrame, suspect_words: Sequence[str]) -> Lookup:
+    """A host is blocked for a mark if most of its URLs with that mark are. The last fold holds the suspect words."""
+    margins = pin(parsed.groupBy("host", "path_suffix").agg(F.expr("sum(if(row.blocked, 1, -1)) AS margin")))
+    seen = _with_host_marks(margins.groupBy("host").agg(F.sum("margin").alias("margin")))
+    seen = seen.union(margins.selectExpr("host", "margin", "'path' AS kind", "path_suffix AS mark"))
+    seen = seen.selectExpr("kind", "mark", f"{_fold(True)} AS fold", "1 AS hosts", "int(margin > 0) AS blocked")
+    words = F.explode(F.lit(list(suspect_words)).cast("array<string>"))
+    assumed = parsed.sparkSession.range(1, numPartitions=1).select(
+        F.lit("word"), words, F.lit(_FOLDS), F.lit(_SUSPECT_HOSTS), F.lit(_SUSPECT_HOSTS)
+    )
+
+    def by_fold(name: str) -> Column:
+        return F.array(*(F.expr(f"sum(if(fold = {fold}, {name}, 0))") for fold in range(_FOLDS + 1))).alias(name)
 
+    def overall(name: str) -> Column:
+        return F.expr(f"coalesce(sum(if(kind = 'path', {_in_all_folds(name)}, 0)), 0)")
 
-def _with_features(parsed: DataFrame, suffixes: Sequence[Lookup]) -> DataFrame:
+    counts = seen.union(assumed).groupBy("kind", "mark").agg(by_fold("hosts"), by_fold("blocked"))
+    return Lookup(counts, "kind", "mark", hosts=overall("hosts"), blocked=overall("blocked"))
+
+
+def _fold(out_of_fold: bool) -> str:
+    """SQL for the fold whose counts a row must not see."""
+    return f"int(pmod(xxhash64(host), {_FOLDS}))" if out_of_fold else "-1"
+
+
+def _in_all_folds(name: str) -> str:
+    return " + ".join(f"{name}[{fold}]" for fold in range(_FOLDS + 1))
+
+
+def _with_statistics(marked: DataFrame, marks: Lookup, out_of_fold: bool) -> DataFrame:
+    """Add the `rate` at which hosts with each row's mark are blocked, and the mark's `rarity`."""
+    hosts, blocked = (
+        F.expr(f"coalesce({_in_all_folds(name)}, 0) - coalesce(get({name}, {_fold(out_of_fold)}), 0)")
+        for name in ("hosts", "blocked")
+    )
+    overall = (marks.figures["blocked"] + 1) / (marks.figures["hosts"] + 2)
+    counted = marks.figures["hosts"] * (1 - out_of_fold / _FOLDS)
+    statistics = {
+        "rate": binned((blocked + _PRIOR_HOSTS * overall) / (hosts + _PRIOR_HOSTS), 63),
+        "rarity": binned(F.log2((counted + 1) / (hosts + 1)), 2),
+    }
+    return marks.join(marked).withColumns(statistics).drop("hosts", "blocked")
+
+
+def _with_features(parsed: DataFrame, marks: Lookup, out_of_fold: bool = False) -> DataFrame:
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
 
     def count(text: Column, regex: str) -> Column:
         return F.regexp_count(text, F.lit(regex))
 
+    learnt = [*((kind, "rate") for kind in _HOST_MARKS), ("suffix", "rarity")]
+    highest = F.array(*(F.expr(f"max(if(kind = '{kind}', {statistic}, 0))") for kind, statistic in learnt))
+    host_marks = _with_statistics(_with_host_marks(parsed.select("host").distinct()), marks, out_of_fold)
+    hosts = Lookup(host_marks.groupBy("host").agg(highest.alias("learnt")), "host")
+    path_marks = hosts.join(parsed).selectExpr("*", "'path' AS kind", "path_suffix AS mark")
+    rows = _with_statistics(path_marks, marks, out_of_fold)
+    # Of equally good splits the trees take the first, so what a host is called comes before how it happens to look.
     features = [
+        *(binned(F.col("learnt")[number]) for number in range(len(learnt))),
+        *(F.col("rate"), F.col("rarity")),
         *(binned(F.log2(1 + F.length(text)), 6) for text in (url, host, path)),
         *(binned(F.try_divide(count(text, "[0-9]"), F.length(text)), 63) for text in (url, host)),
         *(binned(character_entropy(text), 10) for text in (url, host)),
         binned(count(path, "/[^/]")),
         binned(count(host, r"\.")),
-        binned(count(host, "-")),
         binned(count(query, "[^&;]+")),
     ]
-    for table in suffixes:
-        # A suffix that was seldom or never seen leans on the overall share of blocked URLs.
-        overall = ((table.figures["blocked"] or 0) + 1) / ((table.figures["urls"] or 0) + 2)
-        urls, blocked = F.coalesce("urls", F.lit(0)), F.coalesce("blocked", F.lit(0))
-        statistics = {
-            f"{table.keys[0]}_blocked": binned((blocked + _PRIOR_URLS * overall) / (urls + _PRIOR_URLS), 63),
-            f"{table.keys[0]}_rarity": binned(F.log2(((table.figures["urls"] or 0) + 1) / (urls + 1)), 2),
-        }
-        parsed = table.join(parsed).withColumns(statistics).drop("urls", "blocked")
-        features += map(F.col, statistics)
     # A generator keeps Spark from working a feature out again for every tree that reads it.
-    return parsed.withColumn("features", F.explode(F.array(F.array(*features))))
+    return rows.withColumn("features", F.explode(F.array(F.array(*features))))
