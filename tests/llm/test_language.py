@@ -2,7 +2,9 @@
 
 import math
 import zlib
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -70,3 +72,23 @@ def test_the_kernel_counts_shared_n_grams(spark):
     one_landmark = train_language_model(table(spark, LABELLED, [("xx", "cabana")])).landmarks
     expected = [len(grams(t) & grams("cabana")) / math.sqrt(len(grams(t)) * len(grams("cabana"))) for t in texts]
     assert one_landmark.kernel(pa.array(texts)).ravel() == pytest.approx(expected)
+
+
+def test_with_every_example_as_a_landmark_the_scores_are_those_of_exact_kernel_ridge_regression(spark):
+    def kernel(texts, others):
+        ours, theirs = [*map(grams, texts)], [*map(grams, others)]
+        return np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in theirs] for a in ours])
+
+    names = ["de", "en", "fi"]
+    examples = [(name, prose(n, 2, name)) for name in names for n in range(3)]
+    known, unseen = [text for _, text in examples], [prose(50 + n, 2, name) for name in names for n in range(2)]
+    targets = np.eye(3)[[names.index(name) for name, _ in examples]]
+    outputs = kernel(unseen, known) @ np.linalg.solve(kernel(known, known) + 0.05 * np.eye(9), targets)
+    found = train_language_model(table(spark, LABELLED, examples), landmarks=9).predict(pa.array(unseen))
+    assert found.field("lang_pred").to_pylist() == [names[best] for best in outputs.argmax(axis=1)]
+    assert found.field("score").to_pylist() == pytest.approx(outputs.max(axis=1).clip(0, 1), abs=1e-6)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    finnish_twice = replace(model, weights=model.weights[:, [0, 2, 2]])
+    assert finnish_twice.predict(pa.array([prose(7, 20, "fi")])).field("lang_pred").to_pylist() == ["en"]

@@ -128,8 +128,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: Column
     """Add `lang_pred` and `score` (0 to 1), judged from the whole of `text` alone.
 
     A text that is NULL or has no letter is `und` with score 0, and so is every text under a model without
-    languages. Ties go to the language that sorts first. Rows are judged one by one and all are kept; columns
-    that have the two new names are replaced.
+    languages. Ties go to the language that sorts first. Rows are judged one by one and all are kept, so an empty
+    table stays empty. Columns that have the two new names are replaced.
     """
 
     @F.arrow_udf("lang_pred string, score double")
