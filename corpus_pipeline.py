@@ -1,21 +1,25 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), works on all that the one before it kept, and is stored as Parquet. All but
-the last return the columns that they were given, whatever extra ones there are. An empty table passes through.
+the last return the columns that they were given, whatever extra ones there are. An empty table passes through, and
+every text is handled whole, however long it is.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfolio.llm.decontamination import decontaminate
 from tickfolio.llm.jaccard import JaccardJoin
-from tickfolio.llm.jobs import packing_plan
+from tickfolio.llm.jobs import packed_tokens
 from tickfolio.llm.language import in_known_languages, train_language_model
+from tickfolio.llm.packing import assemble_sequences
+from tickfolio.llm.runs import Run
 from tickfolio.llm.secrets import redact_secrets
 from tickfolio.llm.tables import read_table
-from tickfolio.plans.scratch import scratch_folder
 
 #: Below one half, none of the one-versus-rest classifiers claims the text, and its share of known n-grams decides.
 MIN_LANGUAGE_SCORE = 0.5
@@ -33,25 +37,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of similar documents, that with the smallest id. Rows without an id stay."""
+    """Keep one row of each class of similar documents, that with the smallest id. Rows without an id stay.
+
+    NULL and empty texts are all copies of each other.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds ten consecutive words of an item of the `benchmark` table."""
+    """Drop every row that holds ten consecutive words of an item of the `benchmark` table.
+
+    NULL and empty texts hold none and stay, and repeated rows share one fate.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all rows with their secrets masked. `n_chars` changes by as much as the text's length does."""
+    """Keep all rows with their secrets masked. `n_chars` changes by as much as the text's length does.
+
+    NULL and empty texts stay as they are, and so does a NULL `n_chars`.
+    """
     length = F.coalesce(F.length("text"), F.lit(0))
     masked = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
     return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence."""
-    return packing_plan(docs)
+    """Give every piece of every row its token ids and its place in a training sequence.
+
+    A NULL or empty text is one piece that holds only the end id, and each repeated row has pieces of its own.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [
@@ -64,10 +80,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, each into a new folder under `output_dir` or a scratch folder."""
-    output_dir = output_dir or scratch_folder(spark, "corpus")
+    """Apply all stages to `documents` and return the last one's pieces, which are also stored whole as `sequences`.
+
+    Each stage gets a folder under `output_dir`, or under a scratch folder. A run that was stopped carries on after
+    its last finished stage when it is started again with the same `output_dir`.
+    """
+    progress = Run(spark, output_dir, inputs=[f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")])
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        docs = progress.step(name, partial(stage, spark, docs, sf_dir))
+    progress.step("sequences", partial(assemble_sequences, docs))
     return docs
