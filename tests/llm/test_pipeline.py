@@ -3,13 +3,16 @@
 import itertools
 import random
 import string
+import zlib
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import prose, with_extras
+from tests.llm.corpus import in_any_order, prose, with_extras
 from tests.support import table
 from tickfolio.llm.tables import SCHEMAS, read_table
 
@@ -39,9 +42,15 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
-    packed = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
-    stages = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
+@pytest.fixture(scope="module")
+def finished(spark, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("run")
+    return folder, corpus_pipeline.run(spark, data_dir, str(folder)).collect()
+
+
+def test_each_stage_acts_on_what_the_last_one_kept(finished):
+    folder, packed = finished
+    stages = [pq.read_table(folder / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == ["doc_id", "text", "lang", "source", "n_chars"] for stage in stages)
 
     ids = [{doc_id for doc_id, *_ in ROWS}, *(set(stage["doc_id"].to_pylist()) for stage in stages)]
@@ -53,6 +62,54 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
     assert {row.doc_id for row in packed} == ids[-1] and max(row.piece for row in packed) > 1
 
 
+def test_the_written_sequences_hold_exactly_the_planned_pieces(finished):
+    folder, packed = finished
+    sequences = {row["sequence_id"]: row["ids"] for row in pq.read_table(folder / "sequences").to_pylist()}
+    assert sum(map(len, sequences.values())) == 4 * sum(row.length for row in packed)
+    for row in packed:
+        assert zlib.crc32(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32
+
+
+def test_a_run_stopped_in_every_stage_carries_on_to_the_same_result(spark, data_dir, finished, tmp_path, monkeypatch):
+    started = []
+
+    def stopping_once(name, stage):
+        def stop_or_run(*arguments):
+            started.append(name)
+            if started.count(name) == 1:
+                raise OSError("stopped for the test")
+            return stage(*arguments)
+
+        return name, stop_or_run
+
+    def checkpoints():
+        return set(Path(urlsplit(spark.sparkContext.getCheckpointDir()).path).iterdir())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stopping_once(*stage) for stage in corpus_pipeline.STAGES])
+    before = checkpoints()
+    for _ in corpus_pipeline.STAGES:
+        with pytest.raises(OSError, match="stopped for the test"):
+            corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert in_any_order(corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()) == in_any_order(finished[1])
+    assert len(started) == 2 * len(corpus_pipeline.STAGES) and checkpoints() <= before
+
+
+def test_a_run_does_not_carry_on_with_other_input(spark, sample, finished):
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.run(spark, sample.folder, str(finished[0]))
+
+
+def test_later_stages_take_null_empty_and_very_long_texts(spark, data_dir):
+    long = prose(9, 200_000)
+    rows = [(1, None, None, None, None), (2, "", None, None, 0), (3, long, None, None, len(long))]
+    docs, stages = table(spark, SCHEMAS["documents"], rows), dict(corpus_pipeline.STAGES)
+    assert sorted(stages["near_duplicates"](spark, docs, data_dir).collect()) == [rows[0], rows[2]]
+    for name in ("decontamination", "secret_scan"):
+        assert sorted(stages[name](spark, docs, data_dir).collect()) == rows
+    pieces = sorted(stages["packing"](spark, docs, data_dir).select("doc_id", "length").collect())
+    assert pieces[:2] == [(1, 1), (2, 1)] and sum(length for _, length in pieces) > 200_000
+
+
 @pytest.mark.parametrize("rows", [[], ROWS[:4]])
 def test_stages_take_empty_tables_and_keep_extra_columns(spark, data_dir, rows):
     clashing = "row", "score", "lang_pred", "secrets", "a.b", "offset"
