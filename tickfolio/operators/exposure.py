@@ -8,13 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.money import Ledger, largest
 from tickfolio.functions.numbers import finite_or_null
 from tickfolio.operators.hierarchy import with_root
 from tickfolio.operators.valuation import join_market_data
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import pin
 from tickfolio.plans.series import Series
+from tickfolio.plans.totals import measuring, pinned_totals
 
 
 def _with_worth(priced: DataFrame) -> DataFrame:
@@ -29,14 +28,15 @@ def root_positions(roots: DataFrame, positions: DataFrame, prices: DataFrame) ->
 def lookthrough_exposure(roots: DataFrame, positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Each top-level portfolio's valued holdings netted by symbol over its whole tree, ranked by gross value."""
     valued = root_positions(roots, positions, prices).where("worth IS NOT NULL")
-    ledger = Ledger(largest(valued, "worth"))
-    held = pin(
-        valued.groupBy("root_id", "symbol").agg(
+    held, ledger, _ = pinned_totals(
+        lambda ledger: valued.groupBy("root_id", "symbol").agg(
             F.count("*").alias("position_count"),
             ledger.amount(ledger.sum("worth")).alias("net_value"),
             ledger.sum("abs(worth)").alias("gross"),
+            measuring("worth"),
         )
-    ).withColumn("gross_value", ledger.amount("gross"))
+    )
+    held = held.withColumn("gross_value", ledger.amount("gross"))
     book = ledger.amount(ledger.add("gross")).alias("book")
     totals = held.groupBy("root_id").agg(book, F.count("*").alias("symbols"))
     books = Lookup(totals, "root_id", longest=F.max("symbols"))
@@ -61,18 +61,17 @@ def symbol_exposure(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Long, short and net value held in each symbol, and by how many days its price lags the feed."""
     market = Lookup(prices, "symbol", today=F.expr("cast(cast(max(last_ts) AS date) AS string)"))
     valued = _with_worth(market.join(positions, "inner")).where("worth IS NOT NULL")
-    ledger = Ledger(largest(valued, "worth"))
-    return (
-        valued.groupBy("symbol")
-        .agg(
+    held, _, _ = pinned_totals(
+        lambda ledger: valued.groupBy("symbol").agg(
             F.count_distinct("node_id").alias("node_count"),
             ledger.amount(ledger.sum("greatest(worth, 0)")).alias("long_value"),
             ledger.amount(ledger.sum("least(worth, 0)")).alias("short_value"),
             ledger.amount(ledger.sum("worth")).alias("net_value"),
             F.max("last_ts").alias("last_ts"),
+            measuring("worth"),
         )
-        .withColumn("stale_days", F.datediff(F.lit(market.figures["today"]).cast("date"), F.to_date("last_ts")))
     )
+    return held.withColumn("stale_days", F.datediff(F.lit(market.figures["today"]).cast("date"), F.to_date("last_ts")))
 
 
 def owner_gains(roots: DataFrame, positions: DataFrame, prices: DataFrame) -> DataFrame:
@@ -81,12 +80,14 @@ def owner_gains(roots: DataFrame, positions: DataFrame, prices: DataFrame) -> Da
     Only positions with both a value and a cost are compared; the others are counted as skipped.
     """
     costed = root_positions(roots, positions, prices).withColumn("cost", finite_or_null(F.expr("price * quantity")))
-    ledger = Ledger(largest(costed, "worth", "cost"))
-    books = costed.groupBy("root_id").agg(
-        F.count("*").alias("held"),
-        F.expr("count(worth, cost) AS compared"),
-        ledger.sum("nvl2(cost, worth, NULL)").alias("worth"),
-        ledger.sum("nvl2(worth, cost, NULL)").alias("paid"),
+    books, ledger, _ = pinned_totals(
+        lambda ledger: costed.groupBy("root_id").agg(
+            F.count("*").alias("held"),
+            F.expr("count(worth, cost) AS compared"),
+            ledger.sum("nvl2(cost, worth, NULL)").alias("worth"),
+            ledger.sum("nvl2(worth, cost, NULL)").alias("paid"),
+            measuring("worth", "cost"),
+        )
     )
     return (
         roots.where("depth = 0")

@@ -19,8 +19,8 @@ from tickfolio.operators.rollup import NODE_METRICS, roll_up
 from tickfolio.operators.valuation import join_market_data
 from tickfolio.plans.calendar import Calendar
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import pin
 from tickfolio.plans.sizes import clustered
+from tickfolio.plans.totals import measuring, pinned_totals
 
 
 def rollup_at_month_ends(
@@ -126,9 +126,10 @@ def historical_value_at_risk(
         raise ValueError(f"tail_percent must be above 0 and at most 100, not {tail_percent}")
     days = Calendar(daily_returns(ticks).drop("previous_date"))
     tail = max(1, math.ceil(len(days) * tail_percent / 100))
-    valued = root_positions(roots, positions, latest_prices(ticks))
-    ledger = Ledger(largest(valued, "worth"))
-    held = pin(valued.groupBy("root_id", "symbol").agg(ledger.sum("worth", strict=True).alias("total")))
+    valued = root_positions(roots, positions, latest_prices(ticks)).groupBy("root_id", "symbol")
+    held, ledger, _ = pinned_totals(
+        lambda ledger: valued.agg(ledger.sum("worth", strict=True).alias("total"), measuring("worth"))
+    )
     totals = held.groupBy("root_id").agg(ledger.amount(ledger.add("total", strict=True)).alias("total_value"))
     exposures = held.select("root_id", "symbol", ledger.amount("total").alias("value"))
     worst_days = (

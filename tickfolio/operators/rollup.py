@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of
-from tickfolio.functions.money import Ledger, largest
+from tickfolio.functions.money import Ledger
 from tickfolio.functions.numbers import finite_or_null, finite_sql, strict_sum
 from tickfolio.operators.hierarchy import Ancestry, near_paths
 from tickfolio.operators.valuation import position_metrics
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import pin, pin_and_measure
+from tickfolio.plans.scratch import pin
 from tickfolio.plans.steps import side_by_side
+from tickfolio.plans.totals import measuring, pinned_totals
 
 #: The name of a portfolio that has none.
 DEFAULT_NAME = "Portfolio"
@@ -39,6 +40,7 @@ def _with_own(nodes: DataFrame, positions: DataFrame, ledger: Ledger, by: Sequen
     totals = positions.groupBy(*by, "node_id").agg(
         F.count("*").alias("own_count"),
         ledger.sum("value", strict=True).alias("own_total"),
+        measuring("value"),
         *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     own_total = F.when(F.col("own_count") > 0, F.col("own_total")).otherwise(ledger.zero())
@@ -47,9 +49,9 @@ def _with_own(nodes: DataFrame, positions: DataFrame, ledger: Ledger, by: Sequen
 
 
 def _with_own_risk(nodes: DataFrame, positions: DataFrame, ledger: Ledger, by: Sequence[str] = ()) -> DataFrame:
-    """`_with_own`, with the positions' value-weighted risk, their worst drawdown and the largest of their values."""
-    risk, largest_value = strict_sum(F.expr("value * volatility")), F.max(F.abs("value"))
-    own = _with_own(nodes, positions, ledger, by, own_risk=risk, own_drawdown=F.min("drawdown"), own_max=largest_value)
+    """`_with_own`, with the positions' value-weighted risk and their worst drawdown."""
+    risk = strict_sum(F.expr("value * volatility"))
+    own = _with_own(nodes, positions, ledger, by, own_risk=risk, own_drawdown=F.min("drawdown"))
     return own.withColumns(
         {"own_risk": F.expr("if(own_count > 0, own_risk, 0d)"), "own_drawdown": F.expr("least(own_drawdown, 0d)")}
     )
@@ -57,15 +59,13 @@ def _with_own_risk(nodes: DataFrame, positions: DataFrame, ledger: Ledger, by: S
 
 def node_own_values(nodes: DataFrame, positions: DataFrame) -> DataFrame:
     """The `total_value` of each node's direct holdings, which need only a `value`."""
-    ledger = Ledger(largest(positions, "value"))
-    own = _with_own(nodes.select("node_id"), positions, ledger, ())
+    own, ledger, _ = pinned_totals(lambda ledger: _with_own(nodes.select("node_id"), positions, ledger, ()))
     return own.select("node_id", ledger.amount("own_total").alias("total_value"))
 
 
 def node_own_metrics(nodes: DataFrame, positions: DataFrame) -> DataFrame:
     """Total value, value-weighted volatility and worst drawdown of each node's direct holdings."""
-    ledger = Ledger(largest(positions, "value"))
-    own = _with_own_risk(nodes.select("node_id"), positions, ledger)
+    own, ledger, _ = pinned_totals(lambda ledger: _with_own_risk(nodes.select("node_id"), positions, ledger))
     return own.withColumn("total_value", ledger.amount("own_total")).selectExpr(
         "node_id",
         "own_count AS position_count",
@@ -80,14 +80,9 @@ class _Forest:
 
     def __init__(self, nodes: DataFrame, positions: DataFrame, by: Sequence[str] = ()):
         self.by, self.key = list(by), [*by, "node_id"]
-        # The first pass assumes ordinary amounts and measures them. It is repeated if they need more limbs.
-        self.ledger, needed = None, Ledger(0)
-        while self.ledger is None or self.ledger.limbs < needed.limbs:
-            self.ledger = needed
-            self.own, figures = pin_and_measure(
-                _with_own_risk(nodes, positions, needed, by), value=F.max("own_max"), path=F.max(F.size("path"))
-            )
-            needed = Ledger(figures["value"] or 0)
+        self.own, self.ledger, figures = pinned_totals(
+            lambda ledger: _with_own_risk(nodes, positions, ledger, by), path=F.max(F.size("path"))
+        )
         self.ancestry = Ancestry(self.own, by, longest=figures["path"] or 0)
 
     def gates(self) -> DataFrame:
@@ -227,10 +222,9 @@ def risk_contributions(nodes: DataFrame, positions: DataFrame) -> DataFrame:
 
 def valuation_gaps(nodes: DataFrame, positions: DataFrame) -> DataFrame:
     """The nodes that have no total because of positions without a `value`, and what can still be valued."""
-    ledger = Ledger(largest(positions, "value"))
-    own = positions.groupBy("node_id", F.expr("if(value IS NULL, symbol, NULL) AS unvalued_symbol")).agg(
-        F.count("*").alias("held"), F.count("value").alias("valued"), ledger.sum("value").alias("total")
-    )
+    holders = positions.groupBy("node_id", F.expr("if(value IS NULL, symbol, NULL) AS unvalued_symbol"))
+    counts = F.count("*").alias("held"), F.count("value").alias("valued"), measuring("value")
+    own, ledger, _ = pinned_totals(lambda ledger: holders.agg(*counts, ledger.sum("value").alias("total")))
     return (
         Ancestry(nodes)
         .over_subtrees(own, "unvalued_symbol", held=F.sum("held"), valued=F.sum("valued"), total=ledger.add("total"))
