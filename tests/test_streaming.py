@@ -17,7 +17,7 @@ from tickfolio.jobs import streams, streams_sql
 from tickfolio.operators.risk import symbol_risk
 from tickfolio.operators.rolling import rolling_metrics
 from tickfolio.sources.csv_layouts import read_lines
-from tickfolio.streaming import feeds, prices, replay, restated
+from tickfolio.streaming import feeds, portfolios, prices, replay, restated
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 
 TICKS = "seq long, symbol string, ts timestamp_ntz, price double"
@@ -184,6 +184,17 @@ def test_a_load_of_one_tick_reads_little_however_long_the_history_and_leaves_no_
     assert checkpoints() <= before
 
 
+@pytest.mark.parametrize("job", [portfolios.PortfolioValues, portfolios.PortfolioRollup])
+def test_a_load_of_one_tick_reads_few_of_the_positions(spark, tmp_path, job):
+    nodes = spark.range(200).selectExpr("id AS node_id", "bigint(NULL) AS parent_id")
+    holding = "id AS position_id", "id % 200 AS node_id", "string(id % 200) AS symbol", "1d AS quantity"
+    updater = job(spark, str(tmp_path), nodes, spark.range(400_000).selectExpr(*holding))
+    updater.apply(table(spark, TICKS, [(n, str(n), minute(0), 1.0) for n in range(200)]), 0)
+    assert records_read(spark, lambda: updater.apply(table(spark, TICKS, [(200, "7", minute(1), 3.0)]), 1)) < 20_000
+    expected = [(node, 6000 if node == 7 else 2000) for node in range(200)]
+    assert_same_table(updater.result().select("node_id", "total_value"), expected)
+
+
 def test_dates_may_span_the_whole_calendar(spark, tmp_path):
     when = "TIMESTAMP_NTZ '0001-01-01' + make_dt_interval(int(id) * 365200) AS ts"
     ticks = spark.range(11).selectExpr("id AS seq", "'A' AS symbol", when, "1d AS price", "'V' AS venue")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickfolio.functions.money import TOTAL_TYPE, Ledger, difference, largest, plus
 from tickfolio.functions.numbers import finite_or_null
 from tickfolio.operators.feeds import concat_tables
-from tickfolio.operators.hierarchy import Ancestry, near_paths, node_roots
+from tickfolio.operators.hierarchy import Ancestry, near_paths, node_roots, with_root
 from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.operators.rollup import roll_up
 from tickfolio.operators.ticks import series_ticks
@@ -17,25 +17,28 @@ from tickfolio.operators.versions import VERSION_ORDER
 from tickfolio.plans.lookup import Lookup
 from tickfolio.sources.portfolio_json import PortfolioDocuments
 from tickfolio.streaming.restated import SymbolRisk
+from tickfolio.streaming.standing import StandingTable, buckets_of
 from tickfolio.streaming.tables import AppendTable, KeyedTable
 from tickfolio.streaming.updater import Updater
 
+_HOLDING = ("position_id", "node_id", "symbol", "quantity")
 _WORTHS = {"new_worth": "price", "old_worth": "old_price"}
 
 
 class PortfolioValues(Updater):
     """The market value of every rooted node, for portfolios that stand still while ticks stream in.
 
-    Only positions whose symbol has a newer tick are revalued. The change in their value is sent up the tree
-    and added to the stored totals, which never drift because they are whole cents.
+    The positions are stored by symbol when the job is first set up, and only those whose symbol has a newer tick are
+    read and revalued. The change in their value is sent up the tree and added to the stored totals, which never
+    drift because they are whole cents.
     """
 
     def __init__(self, spark: SparkSession, folder: str, nodes: DataFrame, positions: DataFrame):
         prices = "symbol string, ts timestamp_ntz, seq long, price double"
         values = f"node_id long, total {TOTAL_TYPE}, unvalued long, as_of timestamp_ntz"
         self.ancestry = Ancestry(near_paths(nodes.select("node_id", "parent_id")))
-        self.positions = positions.select("position_id", "node_id", "symbol", "quantity")
-        self.largest_quantity = largest(positions, "quantity")
+        self.positions = StandingTable(spark, f"{folder}/positions", "symbol", lambda: positions.select(*_HOLDING))
+        self.largest_quantity = largest(self.positions.rows, "quantity")
         self.prices = KeyedTable(spark, f"{folder}/prices", prices, ["symbol"])
         self.values = KeyedTable(spark, f"{folder}/values", values, ["node_id"])
         super().__init__(folder, self.values)
@@ -50,16 +53,16 @@ class PortfolioValues(Updater):
             .selectExpr("symbol", "latest.*", "previous.price AS old_price"),
             "symbol",
             largest=F.expr("max(greatest(abs(price), abs(old_price)))"),
+            buckets=buckets_of("symbol"),
         )
         self.prices.upsert(moves.table, load)
 
         # The first load enters every node and position; before it, nothing is counted at all.
         opening = self.next_load() == 0
-        how = "left" if opening else "inner"
         worths = {name: finite_or_null(F.col(price) * F.col("quantity")) for name, price in _WORTHS.items()}
-        held = moves.join(self.positions, how).withColumns(worths)
+        held = moves.join(self.positions.rows) if opening else self.positions.matching(moves, "inner")
         ledger = Ledger(self.largest_quantity * (moves.figures["largest"] or 0))
-        own = held.groupBy("node_id").agg(
+        own = held.withColumns(worths).groupBy("node_id").agg(
             ledger.minus(ledger.sum("new_worth"), ledger.sum("old_worth")).alias("change"),
             F.expr(f"count({'*' if opening else 'old_worth'}) - count(new_worth) AS unvalued"),
             F.max("ts").alias("as_of"),
@@ -83,27 +86,39 @@ class PortfolioValues(Updater):
 
 
 class PortfolioRollup(Updater):
-    """`symbol_risk` and `portfolio_rollup`, kept current. A load redoes the trees that hold its symbols."""
+    """`symbol_risk` and `portfolio_rollup`, kept current. A load redoes the trees that hold its symbols.
+
+    When the job is first set up, the portfolios are stored by root, with a list of the roots that hold each symbol.
+    A load reads only those trees.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, nodes: DataFrame, positions: DataFrame, window: int = DEFAULT_WINDOW
     ):
         schema = "node_id long, total_value double, aggregate_volatility double, max_drawdown double"
-        self.paths = near_paths(node_roots(nodes.select("node_id", "parent_id"))).select("node_id", "path", "root_id")
-        self.positions = positions.select("position_id", "node_id", "symbol", "quantity")
+
+        def paths() -> DataFrame:
+            return near_paths(node_roots(nodes.select("node_id", "parent_id"))).select("node_id", "path", "root_id")
+
+        def rooted() -> DataFrame:
+            return with_root(positions.select(*_HOLDING), self.paths.rows)
+
+        self.paths = StandingTable(spark, f"{folder}/paths", "root_id", paths)
+        self.positions = StandingTable(spark, f"{folder}/positions", "root_id", rooted)
+        held = self.positions.rows.select("symbol", "root_id")
+        self.holders = StandingTable(spark, f"{folder}/holders", "symbol", held.distinct)
         self.symbols = SymbolRisk(spark, folder, window)
         self.nodes = KeyedTable(spark, f"{folder}/node_metrics", schema, ["node_id"])
         super().__init__(folder, self.nodes)
 
     def update(self, rows: DataFrame, load: int) -> None:
         self.symbols.update(rows, load)
-        paths, positions = self.paths, self.positions
+        paths, positions = self.paths.rows, self.positions.rows
         if self.next_load() > 0:
-            moved = Lookup(self.symbols.risk.changes(load).select("symbol"), "symbol")
-            holders = Lookup(moved.join(positions, "left_semi").select("node_id").distinct(), "node_id")
-            roots = Lookup(holders.join(paths, "left_semi").select("root_id").distinct(), "root_id")
-            affected = Lookup(roots.join(paths, "left_semi"), "node_id")
-            paths, positions = affected.table, affected.join(positions, "left_semi")
+            moved = Lookup(self.symbols.risk.changes(load).select("symbol"), "symbol", buckets=buckets_of("symbol"))
+            holders = self.holders.matching(moved).select("root_id").distinct()
+            roots = Lookup(holders, "root_id", buckets=buckets_of("root_id"))
+            paths, positions = self.paths.matching(roots), self.positions.matching(roots)
         risk = self.symbols.risk.current(load + 1)
         self.nodes.upsert(roll_up(paths, position_metrics(positions, risk)), load)
 
