@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents, in_any_order, prose, with_extras, words_of
 from tests.support import assert_same_table, table
-from tickfolio.llm import jobs, jobs_sql
+from tickfolio.llm import decontamination, jobs, jobs_sql
 from tickfolio.llm.decontamination import benchmark_overlap, decontaminate, winnow
 from tickfolio.llm.text import BY_PUNCTUATION, Words
 
@@ -59,6 +59,24 @@ def test_repetitive_and_odd_texts_equal_a_search_for_every_window(request, sessi
     assert in_any_order(spelt_out) == in_any_order(plain_overlap(rows, items))
 
 
+def test_a_stem_that_all_items_and_documents_share_multiplies_no_rows(spark, monkeypatch):
+    extended, joined = decontamination._extended, []
+
+    def record(hits):
+        joined.extend([hits.count(), extended(hits).count()])
+        return extended(hits)
+
+    monkeypatch.setattr(decontamination, "_extended", record)
+    # Made-up questions that agree in nine words, one short of a window.
+    stem, count = "which of the following statements is true about the", 2000
+    items = [(n, f"{stem} topic{n} {prose(n, 5)}") for n in range(count)]
+    rows = [(n, f"{prose(-n, 5)} {stem} theme{n} at last") for n in range(count)] + [(count, f"So: {stem} topic7?")]
+    found = benchmark_overlap(documents(spark, rows), table(spark, ITEMS, items)).where("n_hit > 0")
+    assert found.select("doc_id", "n_hit", "item_ids").collect() == [(count, 10, [7])]
+    fingerprint_hits, windows_tried = joined
+    assert count / 2 <= fingerprint_hits <= 3 * count and windows_tried <= 3 * count
+
+
 def test_only_contaminated_rows_are_dropped(either_spark):
     rows = [(1, "a Leaked line"), (1, "a clean line"), (None, "leaked line!"), (None, None), (2, "ok"), (2, "ok")]
     kept = decontaminate(documents(either_spark, rows, "row"), table(either_spark, ITEMS, [(1, "leaked line")]))

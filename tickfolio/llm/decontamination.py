@@ -1,8 +1,10 @@
 """Find benchmark text in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Both sides keep the smallest k-gram hash of every window of words. A window that they share therefore leaves the
-same fingerprint at the same place in it, so none is missed. Spark joins the fingerprints and extends each hit
-word by word in both directions, which makes the result exact.
+same fingerprint at the same place in it, so none is missed. Spark joins a document's fingerprints to the distinct
+ones of the benchmark, extends each hit to the few windows around it, and confirms those word for word against the
+benchmark's distinct windows. Both joins find one row at most, so a phrase that many items and many documents
+share multiplies nothing. Items are named only for the windows that do occur.
 
 Documents are read once and never shuffled. A bit filter of bounded size lets only those of their fingerprints
 into the join that the benchmark may have, each with the few words around it.
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from tickfolio.plans.scratch import pin
 
 MAX_FILTER_BITS = 1 << 28
 _FILTER_BITS_PER_FINGERPRINT = 1024
-_FINGERPRINT = "struct<hash long, window int, position long, before array<string>, onward array<string>>"
+_FINGERPRINT = "struct<hash long, window int, position long, lead int, around array<string>>"
 
 
 def benchmark_overlap(
@@ -40,13 +43,22 @@ def benchmark_overlap(
     trades the number of fingerprints against chance hits, and never changes the result.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. NULL and empty texts have
-    none, on either side. Document ids may be NULL or repeated. Rows that share an item id are one item, and an
-    item without an id marks words but is not listed. Other columns are ignored. An empty benchmark hits nothing.
+    none, on either side, and long ones are searched whole. Document ids may be NULL or repeated. Rows that share an
+    item id are one item, and an item without an id marks words but is not listed. Other columns are ignored. An
+    empty benchmark hits nothing, and no documents give no rows.
     """
-    scanned, hits = _scan(documents, benchmark, window_words, gram_words)
+    windows = _item_windows(benchmark, window_words, gram_words)
+    scanned, occurrences = _scan(documents, windows, window_words, gram_words)
+    occurrences = pin(occurrences)
+    occurring = Lookup(occurrences.select("phrase").distinct(), "phrase").join(windows, "left_semi")
+    owners = Lookup(occurring.groupBy("phrase").agg(F.expr("sort_array(collect_set(item_id)) AS items")), "phrase")
+    item_ids = F.expr("sort_array(array_distinct(flatten(collect_set(items)))) AS item_ids")
+    hits = owners.join(occurrences).groupBy("row").agg(F.expr("sort_array(collect_set(span)) AS spans"), item_ids)
+    hits = Lookup(hits.withColumn("spans", _merged(F.col("spans"))), "row")
+
     spans = F.coalesce("spans", F.array())
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return Lookup(hits, "row").join(scanned.select("row", "n_words")).select(
+    return hits.join(scanned.select("row", "n_words")).select(
         F.col("row.id").alias("doc_id"),
         "n_words",
         n_hit.alias("n_hit"),
@@ -57,47 +69,80 @@ def benchmark_overlap(
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 6) -> DataFrame:
     """The rows, with all their columns, in which `benchmark_overlap` finds no hit."""
-    _, hits = _scan(documents, benchmark, window_words, gram_words)
+    _, occurrences = _scan(documents, _item_windows(benchmark, window_words, gram_words), window_words, gram_words)
     key = unused_name("row", documents)
-    contaminated = Lookup(hits.select(F.col("row").alias(key)), key)
+    contaminated = Lookup(occurrences.select(F.col("row").alias(key)).distinct(), key)
     return contaminated.join(documents.withColumn(key, row_identity()), "left_anti").select(columns_of(documents))
 
 
 def winnow(words: Words, word_hashes: np.ndarray, window: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and fingerprints of the k-grams that are the leftmost smallest of some window of a text."""
+    grams, starts, offsets = _smallest_grams(words, word_hashes, window, gram_words)
+    chosen = np.zeros(len(grams), bool)
+    chosen[starts + offsets] = True
+    positions = np.flatnonzero(chosen)
+    return positions, _fingerprints(grams[positions], window)
+
+
+def _smallest_grams(
+    words: Words, word_hashes: np.ndarray, window: int, gram_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all k-grams; where each window starts; and how far into it its leftmost smallest k-gram is."""
     gram_words = min(gram_words, window)
-    hashes, count = gram_hashes(word_hashes, gram_words), max(len(word_hashes) - window + 1, 0)
-    smallest, offsets = hashes[:count].copy(), np.zeros(count, np.min_scalar_type(window))
+    grams, count = gram_hashes(word_hashes, gram_words), max(len(word_hashes) - window + 1, 0)
+    smallest, offsets = grams[:count].copy(), np.zeros(count, np.min_scalar_type(window))
     for offset in range(1, window - gram_words + 1):
-        rival = hashes[offset : offset + count]
+        rival = grams[offset : offset + count]
         np.maximum(offsets, (rival < smallest) * offsets.dtype.type(offset), out=offsets)
         np.minimum(smallest, rival, out=smallest)
     starts = ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
-    chosen = np.zeros(len(hashes), bool)
-    chosen[starts + offsets[starts]] = True
-    positions = np.flatnonzero(chosen)
-    return positions, scrambled(hashes[positions] + np.uint64(window)).view(np.int64)
+    return grams, starts, offsets[starts]
+
 
+def _fingerprints(grams: np.ndarray, window: int) -> np.ndarray:
+    return scrambled(grams + np.uint64(window)).view(np.int64)
 
-def _scan(
-    documents: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
-) -> tuple[DataFrame, DataFrame]:
-    """Every document's `row` key and n_words; and the spans and item_ids of those that have a hit."""
+
+def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """Every window of every item: its `window` words as a `phrase`, and its fingerprint's `hash` and `offset`."""
     if min(window_words, gram_words) < 1:
         raise ValueError("windows and grams need at least one word")
-    items = Lookup(
-        _item_fingerprints(benchmark, window_words, gram_words),
-        "hash",
-        count=F.count("*"),
-        windows=F.collect_set("item_window"),
-    )
-    windows, bits = sorted({window_words, *items.figures["windows"]}), _bit_filter(items.table, items.figures["count"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = Words.split(chunk["text"], BY_PUNCTUATION)
+            word_hashes, own_window = words.hashes(), np.minimum(words.counts, window_words)
+            for window in np.unique(own_window[own_window > 0]).tolist():
+                grams, starts, offsets = _smallest_grams(words, word_hashes, window, gram_words)
+                own = own_window[words.text_of(starts)] == window
+                starts, offsets, widths = starts[own], offsets[own], np.full(own.sum(), window, np.int32)
+                yield pa.record_batch(
+                    {
+                        "item_id": chunk["item_id"].take(words.text_of(starts)),
+                        "phrase": pc.binary_join(_stretches(words, starts, widths), " "),
+                        "window": widths,
+                        "hash": _fingerprints(grams[starts + offsets], window),
+                        "offset": offsets.astype(np.int32),
+                    }
+                )
+
+    items = benchmark.select("item_id", whole_text().alias("text"))
+    id_type = items.schema["item_id"].dataType.simpleString()
+    return pin(items.mapInArrow(cut, f"item_id {id_type}, phrase string, window int, hash long, offset int"))
+
+
+def _scan(documents: DataFrame, windows: DataFrame, window_words: int, gram_words: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's `row` key and n_words; and the `row`, `phrase` and `span` of each occurrence of a window."""
+    distinct = windows.groupBy("hash", "window").agg(F.collect_set("offset").alias("offsets"))
+    fingerprints = Lookup(distinct, "hash", "window", count=F.count("*"), widths=F.collect_set("window"))
+    widths = sorted({window_words, *fingerprints.figures["widths"]})
+    bits = _bit_filter(fingerprints.table, fingerprints.figures["count"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words.split(chunk["text"], BY_PUNCTUATION)
             word_hashes, found = words.hashes(), []
-            for window in windows:
+            for window in widths:
                 positions, hashes = winnow(words, word_hashes, window, gram_words)
                 passed = (bits[(hashes >> 6) & (len(bits) - 1)] >> (hashes & 63) & 1).astype(bool)
                 found.append(_in_context(words, positions[passed], hashes[passed], window, gram_words))
@@ -109,54 +154,45 @@ def _scan(
     texts = id_and_text(documents).select(row_identity().alias("row"), "text")
     row_type = texts.schema["row"].dataType.simpleString()
     scanned = pin(texts.mapInArrow(probe, f"row {row_type}, n_words long, probes array<{_FINGERPRINT}>"))
-
-    start = F.col("position") - _words_in_common("before", "item_before")
-    end = F.col("position") + _words_in_common("onward", "item_onward")
-    extended = items.join(scanned.select("row", F.inline("probes")), "inner").where("window = item_window")
-    spans = extended.select("row", "item_id", "window", F.struct(start.alias("start"), end.alias("end")).alias("span"))
-    hits = (
-        spans.where("span.end - span.start >= window")
-        .groupBy("row")
-        .agg(F.expr("sort_array(collect_set(span)) AS spans"), F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+    hits = fingerprints.join(scanned.select("row", F.inline("probes")), "inner")
+    return scanned, Lookup(windows.select("phrase").distinct(), "phrase").join(_extended(hits), "left_semi")
+
+
+def _extended(hits: DataFrame) -> DataFrame:
+    """The document's windows that hold a fingerprint as far in as some window of the benchmark does."""
+    return (
+        hits.withColumn("offset", F.explode("offsets"))
+        .where("offset <= lead AND lead - offset + window <= size(around)")
+        .selectExpr(
+            "row",
+            "array_join(slice(around, lead - offset + 1, window), ' ') AS phrase",
+            "named_struct('start', position - offset, 'end', position - offset + window) AS span",
+        )
     )
-    return scanned, hits.withColumn("spans", _merged(F.col("spans")))
-
-
-def _item_fingerprints(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = Words.split(chunk["text"], BY_PUNCTUATION)
-            word_hashes, own_window = words.hashes(), np.minimum(words.counts, window_words)
-            for window in np.unique(own_window[own_window > 0]).tolist():
-                positions, hashes = winnow(words, word_hashes, window, gram_words)
-                own = own_window[words.text_of(positions)] == window
-                texts, prints = _in_context(words, positions[own], hashes[own], window, gram_words)
-                yield pa.record_batch({"item_id": chunk["item_id"].take(texts), "print": prints})
-
-    items = benchmark.select("item_id", whole_text().alias("text"))
-    schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, print {_FINGERPRINT}"
-    context = (f"print.{name} AS item_{name}" for name in ("window", "before", "onward"))
-    return items.mapInArrow(fingerprint, schema).selectExpr("print.hash", "item_id", *context).distinct()
 
 
 def _in_context(
     words: Words, positions: np.ndarray, hashes: np.ndarray, window: int, gram_words: int
 ) -> tuple[np.ndarray, pa.StructArray]:
-    """Each fingerprint's text, and the fingerprint with the words of all windows around it, nearest first."""
+    """Each fingerprint's text, and the fingerprint with the words of all windows `around` it, `lead` before it."""
     texts = words.text_of(positions)
     within = positions - words.bounds[texts]
-    back = np.minimum(within, max(window - gram_words, 0))
+    lead = np.minimum(within, max(window - gram_words, 0))
     ahead = np.minimum(words.bounds[texts + 1] - positions, window)
     fields = {
         "hash": hashes,
         "window": np.full(len(positions), window, np.int32),
         "position": within,
-        "before": lists(words.spelt(-ranges(1 - positions, back)).cast(pa.string()), back),
-        "onward": lists(words.spelt(ranges(positions, ahead)).cast(pa.string()), ahead),
+        "lead": lead.astype(np.int32),
+        "around": _stretches(words, positions - lead, lead + ahead),
     }
     return texts, pa.record_batch(fields).to_struct_array()
 
 
+def _stretches(words: Words, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return lists(words.spelt(ranges(starts, counts)).cast(pa.string()), counts)
+
+
 def _bit_filter(fingerprints: DataFrame, count: int) -> np.ndarray:
     """64-bit cells with a bit set for every fingerprint. A crowded filter only lets more rows into the join."""
     cells = min(1 << (max(count, 1) * _FILTER_BITS_PER_FINGERPRINT).bit_length(), MAX_FILTER_BITS) // 64
@@ -168,12 +204,6 @@ def _bit_filter(fingerprints: DataFrame, count: int) -> np.ndarray:
     return bits
 
 
-def _words_in_common(ours: str, theirs: str) -> Column:
-    """For how many words two lists agree from their start."""
-    agree = F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b))
-    return F.array_position(F.array_append(agree, False), False) - 1
-
-
 def _merged(spans: Column) -> Column:
     """Join sorted spans that overlap or touch. A stretch ends where the coverage stood before the next one."""
 
