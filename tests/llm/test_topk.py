@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import with_extras
 from tests.support import assert_same_table, table
 from tickfolio.llm import jobs, jobs_sql, topk
-from tickfolio.llm.topk import SortedLists, quantized, top_k_search
+from tickfolio.llm.topk import Shard, SortedLists, quantized, top_k_search
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -32,17 +33,50 @@ def test_many_blocks_with_ties_and_a_large_group_of_equal_vectors(spark):
     assert_same_table(found, list(brute_force(rows[::5], rows, 7)))
 
 
-def test_repeats_of_one_id_do_not_swell_a_tile(spark, monkeypatch):
-    search_tile, rows = topk._search_tile, [(i, [i % 7, -i % 5]) for i in range(60)]
+def test_repeats_of_one_id_do_not_swell_a_shard(spark, monkeypatch):
+    search_shard, rows = topk._search_shard, [(i, [i % 7, -i % 5]) for i in range(60)]
 
-    def search_small_tile(queries, candidates, k):
-        if max(len(queries), len(candidates)) > 32:
-            raise ValueError("the tile is too large")
-        return search_tile(queries, candidates, k)
+    def search_small_shard(batches, **sizes):
+        batches = list(batches)
+        if sum(batch["asks"].false_count for batch in batches) > 32:
+            raise ValueError("the shard is too large")
+        return search_shard(iter(batches), **sizes)
 
-    monkeypatch.setattr(topk, "_search_tile", search_small_tile)
+    monkeypatch.setattr(topk, "_search_shard", search_small_shard)
     vectors = table(spark, VECTORS, rows + [(3, [9, repeat]) for repeat in range(40)])
-    assert_same_table(top_k_search(vectors, vectors, block_rows=16), list(brute_force(rows, rows, 5)))
+    found = top_k_search(vectors, vectors, block_rows=16, shard_components=32)
+    assert_same_table(found, list(brute_force(rows, rows, 5)))
+
+
+def test_each_block_is_sorted_once_however_many_queries_pass(monkeypatch):
+    sorted_rows = []
+    monkeypatch.setattr(topk, "SortedLists", lambda values: sorted_rows.append(len(values)) or SortedLists(values))
+    rows = list(enumerate(np.random.default_rng(2).integers(-3, 4, (1500, 3)).tolist()))
+    stream = [{"vec_id": i, "vector": vector, "asks": False} for i, vector in rows[:100]]
+    stream += [{"vec_id": i, "vector": vector, "asks": True} for i, vector in rows]
+    answers = topk._search_shard(iter(pa.Table.from_pylist(stream).to_batches(70)), k=2, block_rows=40)
+    found = {tuple(row.values()) for batch in answers for row in batch.to_pylist()}
+    assert found >= {(query, i, score) for query, _, i, score in brute_force(rows, rows[:100], 2)}
+    assert sorted_rows == [40, 40, 20]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_scores_carried_from_block_to_block_keep_the_result_exact(seed):
+    chance = np.random.default_rng(seed)
+    count, spread = chance.integers(1, 600), [2, 50, 2**20, 2**62][seed % 4]
+    values, queries = (chance.integers(-spread, spread, (n, 4)) for n in (count, 9))
+    rows, scores, _ = Shard(values, block_rows=[3, 40, 300][seed % 3]).search(queries, 6)
+    products = queries.astype(object) @ values.astype(object).T
+    assert (rows == np.argsort(-products, kind="stable")[:, :6]).all()
+    assert (scores == np.take_along_axis(products, rows, axis=1)).all()
+
+
+def test_blocks_that_cannot_beat_the_carried_score_are_left_after_one_stride():
+    values = np.random.default_rng(0).integers(0, 10, (1600, 6))
+    values[[7, 50, 90]] += 100
+    rows, _, read = Shard(values, block_rows=160).search(np.ones((1, 6), np.int64), 3)
+    assert sorted(rows[0]) == [7, 50, 90]
+    assert read[0] == 1 / 16
 
 
 @pytest.mark.parametrize("big", [2**13, 2**31 - 1])

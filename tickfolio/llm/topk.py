@@ -1,14 +1,18 @@
 """Exact top-k inner products by no-random-access aggregation (Fagin, Lotem and Naor, 2001).
 
-Candidates and queries are dealt into blocks of bounded size, and each pair of blocks is one unit of work.
-There, every dimension is a list of candidates sorted by value. The lists are read in step from the top, and
-what has been read bounds each score from both sides. A query stops once no outsider's upper bound beats the
-lower bound of its k-th leader; only the leaders' scores are then completed. Spark merges the blocks' leaders.
+Candidates are dealt once into shards of bounded size. A task cuts its shard into blocks and sorts each block once:
+every dimension becomes a list of candidates by value. All queries then stream past. A block's lists are read in
+step from the top, and what has been read bounds each score from both sides. A query stops once no outsider's upper
+bound beats its k-th leader's lower bound, or the k-th score that it brings from earlier blocks. Only the leaders'
+scores are then completed, and Spark merges the leaders of the shards.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,10 @@ from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import as_column
 
-_QUERIES_AT_ONCE = 256
+#: How many vector components a task holds, at about 30 bytes each.
+SHARD_COMPONENTS = 1 << 22
+_QUERIES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 4096
 _FIRST_LOOK = 256
 _LONG = np.iinfo(np.int64)
 
@@ -29,118 +36,176 @@ def quantized(vector: Column | str, scale: int = 256) -> Column:
     return F.when(finite, F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
-def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame:
+def top_k_search(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 5,
+    block_rows: int = 4096,
+    shard_components: int = SHARD_COMPONENTS,
+) -> DataFrame:
     """Each query's `k` highest inner products: query_id, rank (from 1), vec_id and score.
 
     Both tables have `vec_id` and `vector`, an array of integers; other columns are ignored. A candidate with
     the query's own id is skipped, and ties go to the smaller id. Rows whose id or vector is NULL, or whose
     vector holds a NULL, take no part. Rows that share an id count once, with their smallest vector. Shorter
     vectors are padded with zeros. A score beyond the range of a long is reported as the end of that range.
-    An empty table on either side gives no rows.
+    An empty table on either side gives no rows. The sizes of blocks and shards change no result.
     """
-    if k < 1 or block_rows < 1:
-        raise ValueError("k and block_rows must be at least 1")
-    query_blocks, row_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates))
-    tiles = min(query_blocks * row_blocks, 8 * queries.sparkSession.sparkContext.defaultParallelism)
-
-    def tiled(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        usable = side.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(
-            F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-        )
-        # Repeats of an id collapse before the shuffle, or they would all be copied into the same tiles.
-        distinct = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        dealt = distinct.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        return copied.repartition(tiles, "query_block", "row_block").groupBy("query_block", "row_block")
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asked, offered, k)
-
+    if min(k, block_rows, shard_components) < 1:
+        raise ValueError("k, block_rows and shard_components must be at least 1")
+    rows, width = candidates.select(F.count("*"), F.max(F.array_size("vector"))).first()
+    one_per_core = min(candidates.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / block_rows))
+    shards = max(math.ceil(rows * (width or 0) / shard_components), one_per_core, 1)
+
+    dealt = _usable(candidates).selectExpr("*", "false AS asks", f"int(pmod(xxhash64(vec_id), {shards})) AS shard")
+    passing = _usable(queries).selectExpr("*", "true AS asks", f"explode(sequence(0, {shards - 1})) AS shard")
     leaders = (
-        tiled(queries, "query_block", query_blocks, "row_block", row_blocks)
-        .cogroup(tiled(candidates, "row_block", row_blocks, "query_block", query_blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        dealt.union(passing)
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("asks", "vec_id")
+        .mapInArrow(partial(_search_shard, k=k, block_rows=block_rows), "query_id long, vec_id long, score long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return leaders.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    lengths = [side["vector"].combine_chunks().value_lengths().to_numpy() for side in (queries, candidates)]
-    width = int(np.concatenate(lengths).max(initial=1))
-    (query_ids, weights), (ids, values) = _matrix(queries, width), _matrix(candidates, width)
-    found = [(np.empty(0, np.int64),) * 3]
-    if len(query_ids) and len(ids):
-        reach = width * math.prod(np.abs(side.astype(float)).max() + 1 for side in (weights, values))
-        exact_type = _exact_type(reach, len(ids))
-        weights, values = weights.astype(exact_type), values.astype(exact_type)
-        index = SortedLists(values)
-        for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
-            batch = slice(first, first + _QUERIES_AT_ONCE)
+def _usable(vectors: DataFrame) -> DataFrame:
+    """Repeats of an id collapse before they are dealt out, or they would all land in one shard."""
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    whole = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def _search_shard(batches: Iterator[pa.RecordBatch], k: int, block_rows: int) -> Iterator[pa.RecordBatch]:
+    """Hold the candidates, which come first and by ascending id, and answer the queries behind them as they come."""
+    held = []
+    for batch in batches:
+        held.append(batch.slice(0, batch["asks"].false_count))
+        if batch["asks"].true_count:
+            batches = chain([batch.slice(len(held[-1]))], batches)
+            break
+    if not any(map(len, held)):
+        return
+    offered = pa.concat_batches(held)
+    ids, width = offered["vec_id"].to_numpy(), max(offered["vector"].value_lengths().to_numpy().max(), 1)
+    shard = Shard(_matrix(offered["vector"], width), block_rows)
+    for batch in batches:
+        for first in range(0, len(batch), _QUERIES_AT_ONCE):
+            asked = batch.slice(first, _QUERIES_AT_ONCE)
             # One leader more than asked for, since the query's own row may be among them.
-            rows, _ = index.leaders(weights[batch], min(k + 1, len(ids)))
-            scores = np.clip((values[rows] * weights[batch, None]).sum(axis=2), _LONG.min, _LONG.max)
-            askers = np.broadcast_to(query_ids[batch, None], rows.shape)
+            rows, scores, _ = shard.search(_matrix(asked["vector"], width), k + 1)
+            askers = np.broadcast_to(asked["vec_id"].to_numpy()[:, None], rows.shape)
             other = ids[rows] != askers
-            found.append((askers[other], ids[rows][other], scores[other].astype(np.int64)))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+            scores = np.clip(scores[other], _LONG.min, _LONG.max).astype(np.int64)
+            yield pa.record_batch({"query_id": askers[other], "vec_id": ids[rows][other], "score": scores})
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors, padded to `width`. Components beyond it would only meet zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=width)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix[:, :width]
+
+
+def _magnitude(values: np.ndarray) -> int:
+    return max(int(values.max()), -int(values.min()), 1)
+
+
+def _exact_type(largest: int) -> type:
+    """The quickest type in which no whole number up to this size is rounded."""
+    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
 
 
-def _exact_type(largest_score: float, rows: int) -> type:
-    """The quickest type in which no sum is rounded, not even once a row number is appended to break ties."""
-    if 2 * largest_score * rows >= 2**53:
-        return object
-    return np.float32 if largest_score < 2**24 else np.float64
+class Shard:
+    """The rows of an integer matrix, as consecutive blocks of `SortedLists`."""
 
+    def __init__(self, values: np.ndarray, block_rows: int):
+        self.values, self._reach = values, values.shape[1] * _magnitude(values)
+        starts = range(0, len(values), block_rows)
+        self.blocks = {start: SortedLists(values[start : start + block_rows]) for start in starts}
 
-def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in ascending order, and their vectors padded to `width`."""
-    ids, vectors = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
-    matrix = np.zeros((len(ids), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    order = np.argsort(ids)
-    return ids[order], matrix[order]
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's top `k` rows, ties to earlier ones; their scores; and the share of the lists that it read."""
+        exact = _exact_type(self._reach * _magnitude(queries))
+        queries, read = queries.astype(exact), np.zeros(len(queries))
+        rows, scores = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0), exact)
+        for start, block in self.blocks.items():
+            leaders, depths = block.leaders(queries, k, scores[:, -1] if scores.shape[1] == k else None)
+            resolved = np.full(leaders.shape, -np.inf, exact)
+            asker, place = np.nonzero(leaders >= 0)
+            vectors = self.values[start + leaders[asker, place]].astype(exact)
+            resolved[asker, place] = (queries[asker] * vectors).sum(axis=1)
+            rows, scores = np.hstack([rows, start + leaders]), np.hstack([scores, resolved])
+            best = np.lexsort((rows, -scores))[:, : min(k, start + len(block.rows))]
+            rows, scores = (np.take_along_axis(merged, best, axis=1) for merged in (rows, scores))
+            read += depths
+        return rows, scores, read / len(self.values)
 
 
 class SortedLists:
     """Two descending lists per dimension: of the values, and of their negatives for negative weights."""
 
     def __init__(self, values: np.ndarray):
-        signed = np.hstack([values, -values])
-        self.rows = np.argsort(-signed, axis=0, kind="stable")
+        narrow = values.astype(np.min_scalar_type(-_magnitude(values) - 1))
+        signed = np.hstack([narrow, -narrow])
+        self.rows = np.argsort(-signed, axis=0, kind="stable").astype(np.min_scalar_type(len(values)))
         self.values = np.take_along_axis(signed, self.rows, axis=0)
 
-    def leaders(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of each query's top `k` in no order, ties to earlier rows, and how deep it had to read."""
-        count = len(self.rows)
+    def leaders(self, queries: np.ndarray, k: int, floors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each query's top `k` in no order, ties to earlier rows, and how deep it had to read.
+
+        A row that cannot score above the query's floor may be left out. Unfilled places hold -1.
+        """
         weights = np.maximum(np.hstack([queries, -queries]), 0)
-        seen = np.zeros(self.rows.shape, bool)
-        at_least = np.tile(self.values[-1], (count, 1))
-        leaders, depths = np.empty((len(queries), k), np.int64), np.empty(len(queries), np.int64)
-        undecided, depth = np.arange(len(queries)), 0
-        while len(undecided):
+        leaders, depths = np.full((len(queries), k), -1), np.zeros(len(queries), np.int64)
+        for depth, at_least, at_most in self._readings(weights.dtype):
+            reading = np.flatnonzero(depths == 0)
+            bars = _kth_highest(weights[reading] @ at_least.T, k) - 1 if floors is None else floors[reading]
+            # While even a few rows hold more than k contenders, a query reads on without looking at the others.
+            crowded = (weights[reading] @ at_most[:_FIRST_LOOK].T > bars[:, None]).sum(axis=1) > k
+            hopeful = ~crowded | (depth == len(self.rows))
+            tested = reading[hopeful]
+            leaders[tested], settled = _contest(weights[tested], at_least, at_most, bars[hopeful], k)
+            depths[tested[settled]] = depth
+            if depths.all():
+                break
+        return leaders, depths
+
+    def _readings(self, exact: np.dtype) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """After each stride down the lists: the depth, and the least and the most that each row has in each list."""
+        count, depth = len(self.rows), 0
+        seen, at_least = np.zeros(self.rows.shape, bool), np.tile(self.values[-1].astype(exact), (count, 1))
+        while depth < count:
             # Strides double up to the middle of the lists and halve after it.
             stride = max(min(depth, (count - depth) // 2), math.ceil(count / 16))
             read = slice(depth, depth := min(depth + stride, count))
+            entries = self.values[read].astype(exact)
             np.put_along_axis(seen, self.rows[read], True, axis=0)
-            np.put_along_axis(at_least, self.rows[read], self.values[read], axis=0)
-            at_most = np.where(seen, at_least, self.values[depth - 1])
-
-            lower = weights[undecided] @ at_least.T
-            # If more than k rows might still beat even the best lower bound, the query reads on without more ado.
-            rivals = weights[undecided] @ at_most[:_FIRST_LOOK].T > lower.max(axis=1, keepdims=True)
-            hopeful = rivals.sum(axis=1) <= k
-            tested = undecided[hopeful]
-            lower, upper = _untied(lower[hopeful]), _untied(weights[tested] @ at_most.T)
-            best = np.argpartition(lower, count - k, axis=1)[:, count - k :]
-            to_beat = np.take_along_axis(lower, best, axis=1).min(axis=1, keepdims=True)
-            np.put_along_axis(upper, best, to_beat, axis=1)
-            leaders[tested], depths[tested] = best, depth
-            undecided = np.concatenate([undecided[~hopeful], tested[(upper > to_beat).any(axis=1)]])
-        return leaders, depths
-
-
-def _untied(scores: np.ndarray) -> np.ndarray:
-    """Stretch scores, so that a bonus for earlier rows breaks ties and changes nothing else."""
-    count, wide = scores.shape[1], np.promote_types(scores.dtype, np.float64)
-    return scores.astype(wide) * count + np.arange(count)[::-1].astype(wide)
+            np.put_along_axis(at_least, self.rows[read], entries, axis=0)
+            yield depth, at_least, np.where(seen, at_least, entries[-1])
+
+
+def _kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
+    place = max(scores.shape[1] - k, 0)
+    return np.partition(scores, place, axis=1)[:, place]
+
+
+def _contest(
+    weights: np.ndarray, at_least: np.ndarray, at_most: np.ndarray, bars: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the rows that may beat a query's bar, the `k` with the highest lower bounds; and whether they are safe."""
+    upper = weights @ at_most.T
+    asker, row = np.divmod(np.flatnonzero(upper > bars[:, None]), len(at_most))
+    parts = np.array_split(np.arange(len(row)), len(row) // _PAIRS_AT_ONCE + 1)
+    lower = np.concatenate([(weights[asker[part]] * at_least[row[part]]).sum(axis=1) for part in parts])
+    order = np.lexsort((-lower, asker))
+    row, lower, first = row[order], lower[order], np.searchsorted(asker, asker)
+    place = np.arange(len(row)) - first
+    leads = place < k
+    leaders = np.full((len(weights), k), -1)
+    leaders[asker[leads], place[leads]] = row[leads]
+
+    last, hope = first[~leads] + k - 1, upper[asker[~leads], row[~leads]]
+    threatens = (hope > lower[last]) | ((hope == lower[last]) & (row[~leads] < row[last]))
+    return leaders, np.bincount(asker[~leads][threatens], minlength=len(weights)) == 0
