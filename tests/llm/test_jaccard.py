@@ -13,6 +13,7 @@ from tickfolio.llm import jobs
 from tickfolio.llm.components import connected_components
 from tickfolio.llm.forest import TIP_BITS, Forest, overlaps
 from tickfolio.llm.jaccard import JaccardJoin
+from tickfolio.llm.tiles import find_links
 
 
 def shingles(text):
@@ -46,6 +47,15 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def drawn_by_length(forest, labels):
+    return [len(left) for left, _ in forest.candidates(labels, ~np.eye(len(labels), dtype=bool))]
+
+
+def sliding_sets(count, size, step):
+    story = np.random.default_rng(3).integers(0, 2**64, count * step + size, np.uint64)
+    return [np.sort(story[n * step : n * step + size]) for n in range(count)]
+
+
 def test_the_job_equals_a_comparison_of_all_pairs(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in stored(sample, "documents").to_pylist()]
     assert_same_table(jobs.similar_documents(spark, sample.folder), plain_classes(rows))
@@ -60,7 +70,9 @@ def test_crowds_of_copies_near_copies_chains_and_a_common_passage(spark):
     texts += [f"{prose(5, 60)} serial{n // 2}" + " more" * (n > 100) for n in range(120)] + [prose(5, 60)]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts, -40))
-    assert_same_table(JaccardJoin(documents(spark, rows), block_rows=10).classes(), plain_classes(rows))
+    join, expected = JaccardJoin(documents(spark, rows), block_rows=10), plain_classes(rows)
+    assert_same_table(join.classes(), expected)
+    assert_same_table(join.deduplicated().select("doc_id"), [(i,) for i, root, _ in expected if i == root])
 
 
 def test_forms_and_boilerplate_leave_nothing_to_compare_pair_by_pair(spark, monkeypatch):
@@ -78,6 +90,42 @@ def test_forms_and_boilerplate_leave_nothing_to_compare_pair_by_pair(spark, monk
     assert compared == [0]
 
 
+def test_a_chain_is_copied_a_few_times_however_many_blocks_it_has(spark, monkeypatch):
+    per_tile, copies, count = JaccardJoin._per_tile, [], 1500
+
+    def record(join, members, *arguments):
+        copies.append(members.selectExpr("sum(size(meets))").first()[0])
+        return per_tile(join, members, *arguments)
+
+    monkeypatch.setattr(JaccardJoin, "_per_tile", record)
+    text = "array_join(transform(sequence(8 * id, 8 * id + 99), n -> concat('w', n)), ' ') AS text"
+    classes = JaccardJoin(spark.range(count).selectExpr("id AS doc_id", text), block_rows=20).classes()
+    assert_same_table(classes, [(n, 0, 1 if n in (0, count - 1) else 2) for n in range(count)])
+    assert copies[0] < 4 * count
+
+
+def test_prefixes_are_shortened_only_as_far_as_the_sets_and_the_recall_demand():
+    forest, modest = Forest(), Forest(target_recall=0.9)
+    assert drawn_by_length(forest, forest.labels(sliding_sets(10, 1000, 1))) == [45]
+    chain = sliding_sets(200, 100, 4)
+    drawn = drawn_by_length(forest, forest.labels(chain))
+    assert len(drawn) == 4 and min(drawn) > 0
+    assert sum(drawn_by_length(modest, modest.labels(chain))) < 0.7 * sum(drawn) < 0.1 * math.comb(200, 2)
+
+
+@pytest.mark.parametrize("step", [2, 9])
+def test_spanning_links_give_the_same_classes_from_fewer_candidates(step):
+    sets = sliding_sets(150, 100, step)
+    del sets[60:90]
+    wanted = ~np.eye(len(sets), dtype=bool)
+    every, spanning = (find_links(sets, wanted, Forest(), spanning) for spanning in (False, True))
+    pairs = itertools.combinations(enumerate(map(set, sets)), 2)
+    expected = [(i, j) for (i, a), (j, b) in pairs if len(a & b) >= 0.8 * len(a | b)]
+    assert sorted(zip(every.left, every.right)) == expected
+    assert every.roots.tolist() == spanning.roots.tolist() == [0] * 60 + [60] * 60
+    assert spanning.verified < 0.8 * every.verified
+
+
 def test_odd_rows_pairs_and_deduplication(spark_at_scale):
     nine, long = "a b c d e f g h i", prose(4, 30_000)
     rows = [(1, None), (2, ""), (3, "?!"), (4, "?!"), (5, "!?"), (6, "Two words"), (7, "two, WORDS"), (8, "two")]
@@ -112,7 +160,7 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised(forest):
         drawn = chance.integers(0, 2**64, (pairs, shared + 2 * own), np.uint64)
         labels = np.stack([forest.labels(drawn[:, own:]), forest.labels(drawn[:, :-own])], axis=1)
         same_stem = (labels[:, 0] >> TIP_BITS == labels[:, 1] >> TIP_BITS).any(axis=1)
-        assert [forest.matches(pair, ~np.eye(2, dtype=bool))[0, 1] for pair in labels[:300]] == same_stem[:300].tolist()
+        assert [sum(drawn_by_length(forest, pair)) for pair in labels[:300]] == same_stem[:300].tolist()
         return same_stem.mean()
 
     sampling_error = math.sqrt(forest.target_recall * (1 - forest.target_recall) / pairs)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,22 +56,22 @@ class Forest:
             labels = labels << np.uint64(_LEVEL_BITS) | scrambled(paths[:, :, level]) >> np.uint64(64 - _LEVEL_BITS)
         return labels.view(np.int64)
 
-    def matches(self, labels: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Which `wanted` pairs of sets share a subtree.
+    def candidates(self, labels: np.ndarray, undecided: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each prefix length, from the longest: the `undecided` pairs of sets that now share a subtree.
 
-        Matching starts with whole paths and drops one level at a time. It goes on only for sets that still have
-        an unmatched partner, and only while the recall is short of the target.
+        The pairs are drawn from the ranges of the sorted prefixes, and struck from `undecided`. The caller may strike
+        more between two lengths. A set's prefixes are shortened only while it has an undecided partner, and only
+        while the recall is short of the target.
         """
-        unmatched, length = wanted.copy(), self.shortest_prefix + _TIP_LEVELS
-        while len(searching := np.flatnonzero(unmatched.any(axis=1))):
-            apart = np.ones((len(searching), len(searching)), bool)
-            for subtree in _subtree_numbers(labels[searching]):
-                apart &= subtree[:, None] != subtree
-            unmatched[np.ix_(searching, searching)] &= apart
+        length = self.shortest_prefix + _TIP_LEVELS
+        while len(searching := np.flatnonzero(undecided.any(axis=1))):
+            met = (overlaps(labels[searching]) > 0) & undecided[np.ix_(searching, searching)]
+            left, right = searching[np.array(np.nonzero(np.triu(met)))]
+            undecided[left, right] = undecided[right, left] = False
+            yield left, right
             if self.recall(length) >= self.target_recall:
-                break
+                return
             labels, length = labels >> _LEVEL_BITS, length - 1
-        return wanted & ~unmatched
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -91,9 +91,10 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """How many shingles each pair of different sets has in common.
+    """How many shingles, or prefixes, each pair of different sets has in common.
 
-    Shingles that few sets hold are counted pair by pair, and the others by products of 0/1 matrices.
+    Sorted, the holders of each lie in one range. Short ranges are counted pair by pair, and long ones by products
+    of 0/1 matrices.
     """
     shingles, count = np.concatenate(sets), len(sets)
     order = np.argsort(shingles)
@@ -135,11 +136,3 @@ def _min_hashes(sets: Sequence[np.ndarray], count: int) -> np.ndarray:
         for part in np.array_split(shingles.astype(np.uint32), math.ceil(len(shingles) / _SHINGLES_AT_ONCE)):
             np.minimum(own, (multipliers * part).min(axis=1), out=own)
     return minima
-
-
-def _subtree_numbers(prefixes: np.ndarray) -> np.ndarray:
-    """Sort each tree's leaves, and number the subtrees from left to right: a row per tree, a column per set."""
-    order = np.argsort(prefixes.T, axis=1)
-    numbers = np.empty(order.shape, np.min_scalar_type(len(prefixes)))
-    np.put_along_axis(numbers, order, run_starts(np.take_along_axis(prefixes.T, order, axis=1)).cumsum(axis=1), axis=1)
-    return numbers

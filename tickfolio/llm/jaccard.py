@@ -4,15 +4,15 @@
 2. Each representative is a leaf in every trie of a MinHash LSH forest. Spark range-sorts the leaves, which
    spreads even the largest subtree evenly. Representatives that are chained by subtrees form a neighbourhood.
    One that is crowded is thinned out and taken apart by `crowds`, which loses no link.
-3. A neighbourhood is cut into blocks of bounded size, and each pair of blocks is a tile. In a tile, prefixes are
-   shortened until the target recall is met, and the matched pairs are verified on their whole shingle sets.
+3. A neighbourhood is cut into `tiles` of bounded size. There, candidates are drawn from the subtrees, longest prefix
+   first, and verified on their whole shingle sets. Prefixes are shortened until the target recall is met, or until
+   a document has no partner left that could change the result.
 4. Tiles report link counts and spanning edges, never all pairs. Classes are the components of those edges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +23,19 @@ from pyspark.sql import functions as F
 from tickfolio.functions.columns import columns_of, unused_name
 from tickfolio.llm import crowds
 from tickfolio.llm.components import connected_components
-from tickfolio.llm.forest import TIP_BITS, Forest, overlaps, run_starts, shingle_sets
+from tickfolio.llm.forest import TIP_BITS, Forest, run_starts, shingle_sets
 from tickfolio.llm.tables import id_and_text, row_identity
 from tickfolio.llm.text import chunks, lists
+from tickfolio.llm.tiles import Links, block_count, dealt_by_subtree, dealt_evenly, find_links
 from tickfolio.plans import sizes
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin
 
-#: A document weighs one more place in its block for every so many shingles.
-SHINGLES_PER_PLACE = 2000
 #: A neighbourhood of more blocks than this is first taken apart as far as is possible without losing a link.
 CROWDED_BLOCKS = 4
 
-
-class Tile(NamedTuple):
-    """The representatives of a tile by ascending id, and the similarity of those that are linked, else 0."""
-
-    ids: np.ndarray
-    copies: np.ndarray
-    similarity: np.ndarray
+#: From the rows of a tile by ascending id, and their links, what the tile reports.
+Summary = Callable[[pa.Table, Links], pa.Table]
 
 
 class JaccardJoin:
@@ -51,7 +45,8 @@ class JaccardJoin:
     `shingle_words` words is one shingle. A text without words links only to equal texts, and NULL is the empty
     text. Rows without an id take no part. Rows that share an id are one document, with one of their texts, chosen
     by hash. A similarity equal to the threshold is a link. Every link is exact, up to collisions of 64-bit shingle
-    hashes, and each true link is found with at least the forest's target recall. An empty table gives no rows.
+    hashes, and each true link is found with at least the forest's target recall. Texts of any length are compared
+    whole, and an empty table gives no rows.
     """
 
     def __init__(self, documents: DataFrame, forest: Forest = Forest(), shingle_words: int = 5, block_rows: int = 1024):
@@ -68,22 +63,7 @@ class JaccardJoin:
         A class is a connected component of the links, named by its smallest id. `n_links` counts the other
         documents that this one is linked to, copies included.
         """
-        members, twins = self._members(merge_twins=True)
-        reports = pin(self._per_tile(members, _report, "doc_id long, local_root long, links long"))
-        if twins is not None:
-            reports = reports.unionByName(_twin_reports(twins, reports))
-        roots = connected_components(reports.selectExpr("doc_id AS a", "local_root AS b"))
-        facts = (
-            self._representatives.selectExpr("doc_id", "fingerprint", "doc_id AS root", "copies - 1 AS links")
-            .unionByName(reports.select("doc_id", "links"), allowMissingColumns=True)
-            .unionByName(roots.withColumnRenamed("node", "doc_id"), allowMissingColumns=True)
-            .groupBy("doc_id")
-            .agg(F.max("fingerprint").alias("fingerprint"), F.min("root").alias("root"), F.sum("links").alias("links"))
-        )
-        linked = Lookup(facts.where("links > 0").drop("doc_id"), "fingerprint")
-        return linked.join(self._sketches.select("doc_id", "fingerprint")).selectExpr(
-            "doc_id", "coalesce(root, doc_id) AS class_id", "coalesce(links, 0L) AS n_links"
-        )
+        return self._classes(spanning=False)
 
     def pairs(self) -> DataFrame:
         """The links between representatives: left_id, the larger right_id, and similarity. See `membership`."""
@@ -99,7 +79,7 @@ class JaccardJoin:
     def deduplicated(self) -> DataFrame:
         """The input with one row of each class, that of its smallest id. Rows without an id all stay."""
         columns = columns_of(self.documents)
-        surplus = Lookup(self.classes().where("doc_id <> class_id").select("doc_id"), "doc_id")
+        surplus = Lookup(self._classes(spanning=True).where("doc_id <> class_id").select("doc_id"), "doc_id")
         kept = surplus.join(self.documents, "left_anti")
         repeated = Lookup(self._sketches.where("rows > 1").select("doc_id"), "doc_id", ids=F.count("*"))
         if not repeated.figures["ids"]:
@@ -109,6 +89,25 @@ class JaccardJoin:
         once = repeated.join(kept, "left_semi").groupBy("doc_id").agg(chosen).select(f"{name}.*")
         return repeated.join(kept, "left_anti").select(columns).union(once)
 
+    def _classes(self, spanning: bool) -> DataFrame:
+        """`classes`. From `spanning` links alone the classes are the same, but not all links are counted."""
+        members, twins = self._members(merge_twins=True)
+        reports = pin(self._per_tile(members, _report, "doc_id long, local_root long, links long", spanning))
+        if twins is not None:
+            reports = reports.unionByName(_twin_reports(twins, reports))
+        roots = connected_components(reports.selectExpr("doc_id AS a", "local_root AS b"))
+        facts = (
+            self._representatives.selectExpr("doc_id", "fingerprint", "doc_id AS root", "copies - 1 AS links")
+            .unionByName(reports.select("doc_id", "links"), allowMissingColumns=True)
+            .unionByName(roots.withColumnRenamed("node", "doc_id"), allowMissingColumns=True)
+            .groupBy("doc_id")
+            .agg(F.max("fingerprint").alias("fingerprint"), F.min("root").alias("root"), F.sum("links").alias("links"))
+        )
+        linked = Lookup(facts.where("links > 0").drop("doc_id"), "fingerprint")
+        return linked.join(self._sketches.select("doc_id", "fingerprint")).selectExpr(
+            "doc_id", "coalesce(root, doc_id) AS class_id", "coalesce(links, 0L) AS n_links"
+        )
+
     def _sketched(self) -> DataFrame:
         forest, shingle_words = self.forest, self.shingle_words
 
@@ -143,17 +142,15 @@ class JaccardJoin:
         roots = connected_components(edges)
         nodes = roots.union(roots.select("root", "root").distinct()).withColumnRenamed("node", "doc_id")
         members = pin(representatives.select("doc_id", "text_hash", "shingles", "copies").join(nodes, "doc_id"))
-        places = F.sum(1 + F.floor(F.col("shingles") / SHINGLES_PER_PLACE))
-        totals = members.groupBy("root").agg(F.count("*").alias("members"), places.alias("places")).where("members > 1")
-        blocks = F.least(F.ceil(F.col("places") / self.block_rows), "members").alias("blocks")
-        sized = Lookup(totals.select("root", blocks), "root", most=F.max("blocks"))
+        totals = members.groupBy("root").agg(F.count("*").alias("members"), block_count(self.block_rows))
+        sized = Lookup(totals.where("members > 1").drop("members"), "root", most=F.max("blocks"))
         return sized.join(members, "inner"), sized.figures["most"] or 0
 
     def _members(self, merge_twins: bool) -> tuple[DataFrame, DataFrame | None]:
-        """The members of all neighbourhoods once crowds are taken apart, and any twins that a proxy stands for."""
+        """The members of all neighbourhoods in blocks, with crowds taken apart; and twins that a proxy stands for."""
         members, most_blocks = self._neighbourhoods(self._representatives, self._subtree_edges())
         if most_blocks <= CROWDED_BLOCKS:
-            return members, None
+            return dealt_evenly(members), None
         crowded = F.col("blocks") > CROWDED_BLOCKS
         crowd, twins, threshold = members.where(crowded), None, self.forest.threshold
         shared = crowds.shared_shingles(self._with_text(crowd), self.shingle_words)
@@ -162,24 +159,33 @@ class JaccardJoin:
             crowd = crowd.join(twins, "doc_id", "left").where("proxy IS NULL OR proxy = doc_id")
             crowd = crowd.withColumn("copies", F.coalesce("weight", "copies"))
         edges = crowds.rare_shingle_edges(shared.join(crowd, "doc_id", "left_semi"), threshold)
-        return members.where(~crowded).unionByName(self._neighbourhoods(crowd, edges)[0]), twins
+        thinned, most_blocks = self._neighbourhoods(crowd, edges)
+        dealt = dealt_evenly(members.unionByName(thinned).where(~crowded))
+        if most_blocks > CROWDED_BLOCKS:
+            labels = self._representatives.select("doc_id", "labels")
+            dealt = dealt.unionByName(dealt_by_subtree(thinned.where(crowded), labels, self.block_rows))
+        return dealt, twins
 
     def _with_text(self, members: DataFrame) -> DataFrame:
         return Lookup(members, "doc_id", "text_hash").join(self._texts, "inner").dropDuplicates(["doc_id"])
 
-    def _per_tile(self, members: DataFrame, summarise: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
+    def _per_tile(self, members: DataFrame, summarise: Summary, schema: str, spanning: bool = False) -> DataFrame:
         forest, shingle_words = self.forest, self.shingle_words
 
         def work(rows: pa.Table) -> pa.Table:
-            return summarise(_verified(rows, forest, shingle_words))
+            rows = rows.sort_by("doc_id")
+            sets = [own for chunk in chunks(rows.to_batches()) for own in shingle_sets(chunk["text"], shingle_words)]
+            block = rows["block"].to_numpy()
+            wanted = ~np.eye(len(sets), dtype=bool) if rows["diagonal"][0].as_py() else block[:, None] != block
+            return summarise(rows, find_links(sets, wanted, forest, spanning))
 
-        tiles = (
+        copies = (
             self._with_text(members)
-            .selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
+            .withColumn("other", F.explode("meets"))
             .withColumn("tile", F.struct("root", "blocks", F.least("block", "other"), F.greatest("block", "other")))
             .selectExpr("tile", "block", "block = other AS diagonal", "doc_id", "copies", "text")
         )
-        return sizes.scattered(tiles, "tile").groupBy("tile").applyInArrow(work, schema)
+        return sizes.scattered(copies, "tile").groupBy("tile").applyInArrow(work, schema)
 
 
 def _connect_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,34 +200,12 @@ def _connect_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield edges.filter(is_open | (ids != smallest))
 
 
-def _verified(rows: pa.Table, forest: Forest, shingle_words: int) -> Tile:
-    rows = rows.sort_by("doc_id")
-    sets = [own for chunk in chunks(rows.to_batches()) for own in shingle_sets(chunk["text"], shingle_words)]
-    counts, block = np.array([len(own) for own in sets], np.int32), rows["block"].to_numpy()
-    wanted = ~np.eye(len(sets), dtype=bool) if rows["diagonal"][0].as_py() else block[:, None] != block
-    large_enough = counts[:, None] / counts >= forest.threshold
-    matched = forest.matches(forest.labels(sets), wanted & large_enough & large_enough.T)
-
-    involved = np.flatnonzero(matched.any(axis=1))
-    similarity = np.zeros((0, 0))
-    if len(involved):
-        shared, counts = overlaps([sets[row] for row in involved]), counts[involved]
-        np.fill_diagonal(shared, 0)
-        similarity = shared / (counts[:, None] - shared + counts)
-        similarity *= matched[np.ix_(involved, involved)] & (similarity >= forest.threshold)
-    return Tile(rows["doc_id"].to_numpy()[involved], rows["copies"].to_numpy()[involved], similarity)
-
-
-def _report(tile: Tile) -> pa.Table:
+def _report(rows: pa.Table, found: Links) -> pa.Table:
     """Each linked representative with the smallest id that the tile connects it to, and its links there."""
-    linked, roots = tile.similarity > 0, np.full(len(tile.ids), -1)
-    links = np.array([tile.copies[partners].sum() for partners in linked], np.int64)
-    for root in np.flatnonzero(links):
-        frontier = [root] if roots[root] < 0 else []
-        while len(frontier):
-            roots[frontier] = root
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return pa.table({"doc_id": tile.ids, "local_root": tile.ids[roots], "links": links}).filter(links > 0)
+    ids, copies, links = rows["doc_id"].to_numpy(), rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+    np.add.at(links, found.left, copies[found.right])
+    np.add.at(links, found.right, copies[found.left])
+    return pa.table({"doc_id": ids, "local_root": ids[found.roots], "links": links}).filter(links > 0)
 
 
 def _twin_reports(twins: DataFrame, reports: DataFrame) -> DataFrame:
@@ -231,7 +215,6 @@ def _twin_reports(twins: DataFrame, reports: DataFrame) -> DataFrame:
     return outward.join(twins).selectExpr("doc_id", "proxy AS local_root", links)
 
 
-def _pairs(tile: Tile) -> pa.Table:
-    left, right = np.nonzero(np.triu(tile.similarity))
-    similarity = tile.similarity[left, right]
-    return pa.table({"left_id": tile.ids[left], "right_id": tile.ids[right], "similarity": similarity})
+def _pairs(rows: pa.Table, found: Links) -> pa.Table:
+    ids = rows["doc_id"].to_numpy()
+    return pa.table({"left_id": ids[found.left], "right_id": ids[found.right], "similarity": found.similarity})
