@@ -132,6 +132,12 @@ def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes tasks write to shuffles during `work`."""
+    tasks = (event["Task Metrics"] for event in _events(spark, work) if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def jobs_run(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many Spark jobs `work` takes."""
     return sum(event["Event"] == "SparkListenerJobStart" for event in _events(spark, work))

@@ -5,9 +5,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, compute, jobs_run, operators_of, price_ticks
+from tests.support import assert_same_table, bytes_shuffled, compute, jobs_run, operators_of, price_ticks
 from tickfolio.jobs import series as jobs
 from tickfolio.jobs import series_sql
+from tickfolio.operators.drawdown import drawdown_series
+from tickfolio.operators.risk import symbol_risk
 from tickfolio.operators.rolling import multi_window_metrics, return_risk_metrics, rolling_metrics, rolling_volatility
 from tickfolio.operators.ticks import clean_prices
 from tickfolio.sources.tables import read_table
@@ -21,6 +23,9 @@ IN_PLACE = {
 }
 OTHERS = {
     "forward fill": partial(rolling_metrics, window=8, forward_fill=True),
+    "drawdowns": drawdown_series,
+    "symbol risk": partial(symbol_risk, window=8),
+    "risk beyond the lookback": partial(symbol_risk, window=30),
     "beyond the lookback": partial(rolling_metrics, window=30),
     "another order": partial(return_risk_metrics, window=3, order=("received_at", "seq")),
 }
@@ -64,6 +69,13 @@ def test_a_dominant_symbol_and_ticks_without_one_are_spread_over_the_buckets(spa
     assert sum(sizes) == 200_000 and max(sizes) < 200_000 / 4
 
 
+def test_running_peaks_cross_slices_without_moving_the_ticks(spark, tmp_path):
+    ticks = spark.range(200_000).selectExpr("id AS seq", "'HOT' AS symbol", "0 AS ts", "rand(1) AS price")
+    store = TickStore.write(ticks, str(tmp_path), lookback=20, buckets=8)
+    for operator in (drawdown_series, symbol_risk):
+        assert bytes_shuffled(spark, partial(compute, operator(store))) < 20_000
+
+
 def test_readers_see_the_newest_complete_version(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TickStore(spark, str(tmp_path))

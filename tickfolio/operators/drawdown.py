@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfolio.functions.returns import relative_change
-from tickfolio.operators.ticks import positive_ticks, series_ticks
+from tickfolio.operators.ticks import positive_ticks
 from tickfolio.plans.series import TICK_ORDER, Series, highest
+from tickfolio.sources.tick_store import TickStore, as_series
 
 
 def rows_with_drawdown(series: Series, earlier_peak: str | None = None) -> DataFrame:
@@ -22,9 +23,9 @@ def rows_with_drawdown(series: Series, earlier_peak: str | None = None) -> DataF
     return rows.withColumn("drawdown", relative_change("price", "peak"))
 
 
-def drawdown_series(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFrame:
+def drawdown_series(ticks: DataFrame | TickStore, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """Add `peak`, the highest price so far, and `drawdown`, `price / peak - 1`, to every tick of a series."""
-    series = Series(series_ticks(ticks, order), order)
+    series = as_series(ticks, order)
     return series.own_rows(rows_with_drawdown(series))
 
 

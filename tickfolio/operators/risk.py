@@ -19,6 +19,7 @@ from tickfolio.operators.ticks import series_ticks
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.moments import check_window
 from tickfolio.plans.series import CONTEXT, SLICE, TICK_ORDER, Series, is_small
+from tickfolio.sources.tick_store import TickStore, as_table, is_laid_out
 
 # If there are too many symbols to broadcast their deciding days, at most this many of the busiest are.
 _BUSY_SYMBOLS = 50_000
@@ -47,14 +48,21 @@ def latest_prices(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFr
     )
 
 
-def symbol_risk(ticks: DataFrame, window: int = DEFAULT_WINDOW, order: Sequence[str] = TICK_ORDER) -> DataFrame:
+def symbol_risk(
+    ticks: DataFrame | TickStore, window: int = DEFAULT_WINDOW, order: Sequence[str] = TICK_ORDER
+) -> DataFrame:
     """One row per symbol: `tick_count`, `last_ts`, `last_price`, `volatility` and `drawdown`.
 
     `volatility` is the population deviation of the last `window` zero-filled returns; only that one window
-    is computed. `drawdown` is the deepest fall from a peak over the whole history.
+    is computed. `drawdown` is the deepest fall from a peak over the whole history. Of a `TickStore`, only a few
+    figures for each slice are shuffled.
     """
-    history = series_ticks(ticks.select("symbol", *order, "price"), order)
-    series = _deciding_ticks(history, check_window(window), order)
+    if is_laid_out(ticks, order, check_window(window)):
+        series = ticks.series()
+        series = series.of(_with_every_day(series.table))
+    else:
+        history = series_ticks(as_table(ticks).select("symbol", *order, "price"), order)
+        series = _deciding_ticks(history, window, order)
     change = zero_filled_change("price", F.lag("price").over(series.window))
     rows = rows_with_drawdown(series, "earlier_peak").withColumns(
         {"last_price": F.when(series.among_last(1), F.col("price")), "ret": F.when(series.among_last(window), change)}
@@ -68,13 +76,17 @@ def symbol_risk(ticks: DataFrame, window: int = DEFAULT_WINDOW, order: Sequence[
     )
 
 
+def _with_every_day(history: DataFrame) -> DataFrame:
+    return history.withColumns({"earlier_peak": F.expr("double(NULL)"), "skipped": F.expr("0L")})
+
+
 def _deciding_ticks(history: DataFrame, window: int, order: Sequence[str]) -> Series:
     """The series without the days that cannot affect `symbol_risk`, so that most ticks are never shuffled.
 
     Each tick gets the `earlier_peak` of the days before its own, and its symbol's count of `skipped` ticks.
     """
     if is_small(history):
-        return Series(history.selectExpr("*", "double(NULL) AS earlier_peak", "0L AS skipped"), order, longest=0)
+        return Series(_with_every_day(history), order, longest=0)
     zoned = isinstance(history.schema[order[0]].dataType, TimestampType)
     day = F.floor(F.unix_seconds(order[0]) / 86_400) if zoned else F.unix_date(trade_date(order[0]))
     dated = history.withColumn("_day", day)

@@ -30,7 +30,7 @@ from tickfolio.functions.returns import relative_change, zero_filled_change
 from tickfolio.operators.ticks import filter_symbol, in_series_sql, row_hash_sql, series_ticks
 from tickfolio.plans.moments import check_window, mean, population_std, sample_std, with_moments
 from tickfolio.plans.series import TICK_ORDER, Sample, Series, highest, is_small
-from tickfolio.sources.tick_store import TickStore
+from tickfolio.sources.tick_store import TickStore, as_series, as_table, is_laid_out
 
 DEFAULT_WINDOW = 20
 
@@ -48,21 +48,6 @@ PRICE_METRICS = {"ma": "moving_average", "std": "price_std", "sharpe": "rolling_
 RETURN_RISK_METRICS = {"ma": "moving_average", "std": "return_std", "sharpe": "point_sharpe"}
 
 
-def _series(ticks: DataFrame | TickStore, order: Sequence[str], window: int, sample: Sample | None = None) -> Series:
-    """The series ticks, sliced for windows of this length."""
-    if _is_laid_out(ticks, order, window):
-        return ticks.series()
-    return Series(series_ticks(_table(ticks), order), order, lookback=window, sample=sample)
-
-
-def _is_laid_out(ticks: DataFrame | TickStore, order: Sequence[str], window: int) -> bool:
-    return isinstance(ticks, TickStore) and ticks.serves(window, order)
-
-
-def _table(ticks: DataFrame | TickStore) -> DataFrame:
-    return ticks.ticks() if isinstance(ticks, TickStore) else ticks
-
-
 def with_return(rows: DataFrame, series: Series, price: str = "price") -> DataFrame:
     """Add `ret` to the rows of a series: the change from the previous row's price."""
     return rows.withColumn("ret", relative_change(price, F.lag(price).over(series.window)))
@@ -92,7 +77,7 @@ def rolling_statistics(
     `statistics` maps output names to statistics, as in `{"ma": "moving_average"}`. With `forward_fill`,
     returns bridge missing prices: they are taken on `filled_price`, the last price known at each row.
     """
-    return _measured(_series(ticks, order, check_window(window), sample), statistics, window, forward_fill)
+    return _measured(as_series(ticks, order, check_window(window), sample), statistics, window, forward_fill)
 
 
 def _measured(series: Series, statistics: Mapping[str, str], window: int, forward_fill: bool) -> DataFrame:
@@ -119,11 +104,11 @@ def rolling_metrics(
     """
     member, price = in_series_sql(order), finite_sql("price")
     unpriced = {"_kept": F.expr(f"if({member}, NULL, {price})"), "price": F.expr(f"if({member}, {price}, NULL)")}
-    if _is_laid_out(ticks, order, check_window(window)):
+    if is_laid_out(ticks, order, check_window(window)):
         series = ticks.series(with_strays=True)
         series = series.of(series.table.withColumns(unpriced))
     else:
-        table = _table(ticks)
+        table = as_table(ticks)
         keyed = table.withColumns({"_apart": F.expr(f"if({member}, 0, {row_hash_sql(table)} | 1)"), **unpriced})
         series = Series(keyed, order, window, ("symbol", "_apart"), 0 if is_small(table) else math.inf)
     measured = _measured(series, PRICE_METRICS, window, forward_fill)
@@ -152,7 +137,7 @@ def rolling_volatility(
     ticks: DataFrame | TickStore, window: int = DEFAULT_WINDOW, order: Sequence[str] = TICK_ORDER
 ) -> DataFrame:
     """Add `ret` and `volatility`, as portfolio valuation defines them, to every tick of a series."""
-    series = _series(ticks, order, check_window(window))
+    series = as_series(ticks, order, check_window(window))
     return series.own_rows(with_volatility(series.rows(), series, window))
 
 
@@ -166,12 +151,12 @@ def multi_window_metrics(
     lengths = sorted({check_window(window) for window in windows})
     if not lengths:
         raise ValueError("give at least one window length")
-    series = _series(ticks, order, lengths[-1])
+    series = as_series(ticks, order, lengths[-1])
     rows = with_moments(with_return(series.rows(), series), series, ["price", "ret"], lengths)
     names = {"ma": "moving_average", "price_std": "price_std", "ret_mean": "return_mean", "ret_std": "return_std"}
     cells = [cell for n in lengths for cell in (F.lit(n), *(STATISTICS[name](n) for name in names.values()))]
     return series.own_rows(rows).select(
-        *columns_of(_table(ticks), *names), F.stack(F.lit(len(lengths)), *cells).alias("window_len", *names)
+        *columns_of(as_table(ticks), *names), F.stack(F.lit(len(lengths)), *cells).alias("window_len", *names)
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickfolio.functions.columns import quoted
 from tickfolio.operators.ticks import clean_prices, in_series, row_hash_sql, series_ticks
 from tickfolio.plans.moments import check_window
-from tickfolio.plans.series import CONTEXT, FINAL, SLICE, TICK_ORDER, Series, StoredSeries
+from tickfolio.plans.series import CONTEXT, FINAL, SLICE, TICK_ORDER, Sample, Series, StoredSeries
 from tickfolio.plans.sizes import GROUP_ROWS_SETTING, setting
 from tickfolio.sources import folders
 
@@ -33,7 +33,7 @@ _VERSION_PREFIX = "version-"
 
 
 class TickStore:
-    """The newest complete version of the store in `folder`. Pass it to the rolling operators in place of a table.
+    """The newest complete version of the store in `folder`, for the rolling, drawdown and risk operators.
 
     `order` is the one that it was written with. Windows of up to `lookback` rows are computed where the ticks lie;
     longer ones, or another order, shuffle them like any table's.
@@ -107,6 +107,25 @@ class TickStore:
         return StoredSeries(rows, self._cuts, self._most_cuts, self.order)
 
 
+def is_laid_out(ticks: DataFrame | TickStore, order: Sequence[str], lookback: int) -> bool:
+    """Whether the ticks are a store whose slices will do for this order and lookback."""
+    return isinstance(ticks, TickStore) and ticks.serves(lookback, order)
+
+
+def as_table(ticks: DataFrame | TickStore) -> DataFrame:
+    """The ticks of a table or a store."""
+    return ticks.ticks() if isinstance(ticks, TickStore) else ticks
+
+
+def as_series(
+    ticks: DataFrame | TickStore, order: Sequence[str], lookback: int = 0, sample: Sample | None = None
+) -> Series:
+    """The series ticks in slices: the stored ones if they will do, or else new ones."""
+    if is_laid_out(ticks, order, lookback):
+        return ticks.series()
+    return Series(series_ticks(as_table(ticks), order), order, lookback, sample=sample)
+
+
 def _versions(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in folders.finished_subfolders(spark, folder) if name.startswith(_VERSION_PREFIX))
 
