@@ -70,9 +70,10 @@ class Lookup:
             return counted.withColumn(salt, value).drop(key, count)
 
         salts = F.coalesce(count, F.lit(1))
-        # A salt made from the row itself stays the same when a task is run again. Maps cannot be hashed.
+        # A salt made from the row and its partition stays the same when a task is run again, and wholly equal rows
+        # share it only if they already share a task. Maps cannot be hashed.
         content = columns_of(rows, *(name for name, kind in rows.dtypes if "map<" in kind))
-        scattered = with_salt(rows, F.pmod(F.xxhash64(*content), salts))
+        scattered = with_salt(rows, F.pmod(F.xxhash64(*content, F.spark_partition_id()), salts))
         repeated = with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(repeated.hint("merge"), [*self.keys, salt], how).drop(salt)
 
