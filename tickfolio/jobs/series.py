@@ -11,6 +11,7 @@ from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.plans.scratch import scratch_folder
 from tickfolio.sources.tables import read_table
 from tickfolio.sources.tick_store import DEFAULT_LOOKBACK, TickStore
+from tickfolio.streaming.replay import DEFAULT_LOADS, load_ranges
 
 #: The index fund, which serves as the benchmark and as the symbol of single-symbol reports.
 INDEX_FUND = "QXBRD"
@@ -25,6 +26,15 @@ def _store(spark: SparkSession, data_dir: str, folder: str | None, window: int)
     return TickStore.write(stored, folder or scratch_folder(spark, "tick-store"), max(window, DEFAULT_LOOKBACK))
 
 
+def _appended_store(spark: SparkSession, data_dir: str, folder: str | None, window: int, loads: int) -> TickStore:
+    arrived, folder = read_table(spark, data_dir, "ticks"), folder or scratch_folder(spark, "tick-store")
+    first, *later = (arrived.where(in_load).drop("received_at") for in_load in load_ranges(arrived, "seq", loads))
+    store = TickStore.write(first, folder, max(window, DEFAULT_LOOKBACK), load=0)
+    for number, load in enumerate(later, 1):
+        store = TickStore.append(load, folder, number)
+    return store
+
+
 def _statistic(spark: SparkSession, data_dir: str, window: int, **statistics: str) -> DataFrame:
     measured = rolling.rolling_statistics(_ticks(spark, data_dir), statistics, window)
     return measured.select("seq", "symbol", "ts", *statistics)
@@ -54,6 +64,17 @@ def stored_return_risk_metrics(
     return rolling.return_risk_metrics(_store(spark, data_dir, store, window), window)
 
 
+def appended_rolling_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    window: int = DEFAULT_WINDOW,
+    loads: int = DEFAULT_LOADS,
+) -> DataFrame:
+    """Fill a tick store load by load, late ticks included, and compute the rolling metrics on it without a shuffle."""
+    return rolling.rolling_metrics(_appended_store(spark, data_dir, store, window, loads), window)
+
+
 def rolling_volatility(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The volatility that valuation uses, as it stood at every tick."""
     return rolling.rolling_volatility(_ticks(spark, data_dir), window).drop("price")

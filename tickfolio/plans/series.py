@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import columns_of, quoted
 from tickfolio.plans import sizes
+from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin_and_measure
 
 #: The order of a symbol's ticks: the time column first, then whatever breaks ties.
@@ -212,6 +213,11 @@ class Series:
         place = F.expr(f"coalesce(_earlier_rows, 0L) + row_number() OVER ({self.window_sql})")
         return self.rows(_earlier_rows=counted(), **carries).withColumn("row_no", place).drop("_earlier_rows")
 
+    def extents(self) -> DataFrame:
+        """One row per slice: the `_length` of its own rows, and the order values of the `_last` one."""
+        own = self.rows().where(f"NOT {CONTEXT}").groupBy(*self.keys, SLICE)
+        return own.agg(F.count("*").alias("_length"), F.max(F.struct(*self.order)).alias("_last"))
+
     @staticmethod
     def own_rows(rows: DataFrame) -> DataFrame:
         """Drop the context rows and the slice columns, leaving every input row once."""
@@ -229,19 +235,24 @@ class Series:
         balanced = math.isqrt(_SLICE_TO_CONTEXT * max(lookback, 2) * total)
         return max(wanted or max(MIN_SLICE_ROWS, balanced), total // MAX_SLICES)
 
-    def _choose_cuts(self, sample: Sample, lookback: int, slice_rows: int) -> tuple[DataFrame, int]:
-        """One sorted array of cuts for each long series, and the length of the longest array."""
+    def _choose_cuts(self, sample: Sample, lookback: int, slice_rows: int, begun: str = "0") -> tuple[DataFrame, int]:
+        """One sorted array of cuts for each long series, and the length of the longest array.
+
+        `begun` is SQL for the rows that a series' first slice has before the sampled ones. They bring the first cut
+        forward, but only so far that its context still starts within the sample.
+        """
         per_slice = _sampled_per_slice(lookback, slice_rows)
+        head_start = F.expr(f"least(bigint({begun}) * {per_slice} div {slice_rows}, {per_slice - lookback})")
         in_order = Window.partitionBy(*self.keys).orderBy("_place")
         cuts, figures = pin_and_measure(
             sample.rows.sample(min(1.0, per_slice / slice_rows / sample.fraction), seed=2**40)
-            .select(*self.keys, F.struct(*self.order).alias("_place"))
+            .select(*self.keys, F.struct(*self.order).alias("_place"), head_start.alias("_head_start"))
             .repartition(*self.keys)
             .distinct()
             .select(
                 *self.keys,
                 F.array(F.lag("_place", lookback).over(in_order), "_place").alias("_pair"),
-                (F.row_number().over(in_order) - 1).alias("_before"),
+                (F.row_number().over(in_order) - 1 + F.col("_head_start")).alias("_before"),
             )
             .where(f"_before > 0 AND _before % {per_slice} = 0")
             .groupBy(*self.keys)
@@ -265,11 +276,8 @@ class Series:
         return rows.join(F.broadcast(carried), self.partition, "left").selectExpr(*columns_of(rows), *carries)
 
 
-class StoredSeries(Series):
-    """A series whose `table` is the stored `rows()` of another one, with that one's `cuts()`.
-
-    Nothing is sampled or located again. If the store keeps each slice in one partition, nothing is shuffled either.
-    """
+class _CutSeries(Series):
+    """A series whose cuts are given."""
 
     def __init__(self, table: DataFrame, cuts: DataFrame, most_cuts: int, order: Sequence[str] = TICK_ORDER):
         super().__init__(table, order, longest=0)
@@ -277,9 +285,36 @@ class StoredSeries(Series):
         self.partition = [*self.keys, SLICE]
         self.window = Window.partitionBy(*self.partition).orderBy(*self.order)
 
+
+class StoredSeries(_CutSeries):
+    """A series whose `table` is the stored `rows()` of another one, with that one's `cuts()`.
+
+    Nothing is sampled or located again. If the store keeps each slice in one partition, nothing is shuffled either.
+    """
+
     def rows(self, **carries: Carry) -> DataFrame:
         """The stored rows, and one column per carry."""
         if not carries:
             return self.table
         in_series = self.own_rows(self.table.where(f"{SLICE} >= 0"))
         return self._with_carries(self.table, self._locate(in_series), carries)
+
+    def continued(self, arrivals: DataFrame, extents: DataFrame, lookback: int, slice_rows: int) -> Series:
+        """New rows in the slices of this series, whose `extents` are given. No stored row is read or has to move.
+
+        A late row joins the slice that it belongs in, and the next one's context if it falls there. New cuts are made
+        only after the end of a stored series. They leave the `FINAL` of its stored rows out of date.
+        """
+        ends = Lookup(extents.groupBy(*self.keys).agg(F.expr("max(struct(_last, _length)) AS _end")), *self.keys)
+        beyond = (
+            ends.join(arrivals.select(*self.keys, *self.order))
+            .where(F.col("_end").isNull() | (F.struct(*self.order) > F.col("_end._last")))
+            .select(*self.keys, *self.order, F.expr("coalesce(_end._length, 0) AS _begun"))
+        )
+        sample = Sample.of(beyond, lookback, self.keys, slice_rows)
+        further, _ = self._choose_cuts(sample, lookback, slice_rows, "_begun")
+        both = self._cuts.unionByName(further).groupBy(*self.keys)
+        cuts, figures = pin_and_measure(
+            both.agg(F.expr("flatten(sort_array(collect_list(_cuts))) AS _cuts")), most=F.max(F.array_size("_cuts"))
+        )
+        return _CutSeries(arrivals, cuts, figures["most"] or 0, self.order)

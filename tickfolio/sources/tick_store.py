@@ -4,7 +4,9 @@ Long series are cut into the slices of `Series` once, when the store is written.
 rows, in order, in one bucket of a bucketed Parquet table, and the cuts are stored beside it. However dominant a symbol
 is, its slices are spread over all buckets.
 
-Every write makes a new version in a subfolder, which readers see only once it is complete. Old versions stay.
+Every write makes a new version in a subfolder, which readers see only once it is complete. Old versions stay. The
+version of an appended load holds only that load's ticks, in the same buckets, and lists the earlier *parts* that it
+builds on. There must be only one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,47 +16,72 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfolio.functions.columns import quoted
+from tickfolio.functions.columns import columns_of, quoted
 from tickfolio.operators.ticks import clean_prices, in_series, row_hash_sql, series_ticks
 from tickfolio.plans.moments import check_window
-from tickfolio.plans.series import CONTEXT, FINAL, SLICE, TICK_ORDER, Sample, Series, StoredSeries
+from tickfolio.plans.scratch import pin, pin_and_measure, short_lived_pins
+from tickfolio.plans.series import CONTEXT, FINAL, MAX_SLICES, SLICE, TICK_ORDER, Sample, Series, StoredSeries
 from tickfolio.plans.sizes import GROUP_ROWS_SETTING, setting
 from tickfolio.sources import folders
 
 #: Long enough for the usual short, medium and long windows.
 DEFAULT_LOOKBACK = 200
 ROWS_PER_BUCKET = 8_000_000
+#: A store is laid out afresh rather than get more parts than this.
+MAX_PARTS = 64
+#: The same goes if the store or one of its slices would have more than so many times the ticks it was laid out for.
+MAX_GROWTH = 4
 _SLICES_PER_BUCKET = 4
 _VERSION_PREFIX = "version-"
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """What a version records about itself. The fields with defaults are filled in when it is committed."""
+
+    order: Sequence[str]
+    lookback: int
+    buckets: int
+    buckets_are_fixed: bool
+    slice_rows: int
+    laid_out_ticks: int
+    ticks: int
+    last_load: int | None
+    parts: Sequence[str] = ()
+    most_cuts: int = 0
+    row_schema: str = ""
+    cut_schema: str = ""
+
+
 class TickStore:
     """The newest complete version of the store in `folder`, for the rolling, drawdown and risk operators.
 
     `order` is the one that it was written with. Windows of up to `lookback` rows are computed where the ticks lie;
-    longer ones, or another order, shuffle them like any table's.
+    longer ones, or another order, shuffle them like any table's. `parts` names the subfolders that it reads.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         versions = _versions(spark, folder)
         if not versions:
             raise FileNotFoundError(f"{folder} holds no complete tick store")
-        version = f"{folder}/{versions[-1]}"
-        layout = json.loads(spark.read.text(f"{version}/layout").first()[0])
-        self.order, self.lookback, self._most_cuts = tuple(layout["order"]), layout["lookback"], layout["most_cuts"]
-        self._cuts = spark.read.schema(layout["cuts"]).parquet(f"{version}/cuts")
+        self._folder, self._version = folder, f"{folder}/{versions[-1]}"
+        self._layout = layout = _Layout(**json.loads(spark.read.text(f"{self._version}/layout").first()[0]))
+        self.order, self.lookback, self.parts = tuple(layout.order), layout.lookback, tuple(layout.parts)
+        self._cuts = spark.read.schema(layout.cut_schema).parquet(f"{self._version}/cuts")
         with _catalog_entry(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} ({layout['rows']}) USING parquet CLUSTERED BY (symbol, {SLICE})"
-                f" SORTED BY (symbol, {SLICE}, {', '.join(map(quoted, self.order))}) INTO {layout['buckets']} BUCKETS"
+                f"CREATE TABLE {name} ({layout.row_schema}) USING parquet CLUSTERED BY (symbol, {SLICE})"
+                f" SORTED BY (symbol, {SLICE}, {', '.join(map(quoted, self.order))}) INTO {layout.buckets} BUCKETS"
                 " LOCATION :path",
-                {"path": folders.qualified(spark, f"{version}/rows")},
+                {"path": folders.qualified(spark, f"{folder}/{{{','.join(self.parts)}}}/rows")},
             )
-            self._rows = spark.table(name).select("*")
+            rows = spark.table(name).select("*")
+        self._rows = _with_final_slices(rows, self._cuts) if len(self.parts) > 1 else rows
 
     @classmethod
     def write(
@@ -64,47 +91,90 @@ class TickStore:
         lookback: int = DEFAULT_LOOKBACK,
         order: Sequence[str] = TICK_ORDER,
         buckets: int | None = None,
+        load: int | None = None,
     ) -> TickStore:
-        """Store all `ticks` with clean prices, and open the store. By default the `buckets` grow with the table."""
-        spark, total = ticks.sparkSession, ticks.count()
+        """Store all `ticks` with clean prices, and open the store. By default the `buckets` grow with the table.
+
+        `load` is the number of the last load among the ticks, as in `append`.
+        """
+        spark, total, fixed = ticks.sparkSession, ticks.count(), bool(buckets)
         enough = max(spark.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_BUCKET))
         buckets = buckets or min(enough, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         # Several slices to a bucket even out the buckets. The other two bounds keep contexts and samples small.
         even = max(total // (_SLICES_PER_BUCKET * buckets), math.isqrt(check_window(lookback) * total), 32 * lookback)
-        slice_rows = setting(spark, GROUP_ROWS_SETTING, even)
-        series = Series(series_ticks(ticks, order), order, lookback, slice_rows=slice_rows)
-        # A tick outside any series is a slice of its own, under a negative number.
-        apart = f"int(-1 - pmod({row_hash_sql(ticks)}, {2**31 - 1})) AS {SLICE}"
-        strays = clean_prices(ticks.where(~in_series(order)))
-        rows = series.rows().unionByName(strays.selectExpr("*", apart, f"false AS {CONTEXT}", f"true AS {FINAL}"))
-
-        newest = (_versions(spark, folder) or [f"{_VERSION_PREFIX}0"])[-1]
-        version = f"{folder}/{_VERSION_PREFIX}{int(newest.split('-')[1]) + 1:09d}-{uuid.uuid4().hex[:8]}"
-        with _catalog_entry(spark) as name:
-            # Dealt out by the buckets' own hash, every bucket is one file, which lets Spark rely on its order.
-            writer = rows.repartition(buckets, "symbol", SLICE).write.bucketBy(buckets, "symbol", SLICE)
-            path = folders.qualified(spark, f"{version}/rows")
-            writer.sortBy("symbol", SLICE, *order).saveAsTable(name, "parquet", path=path, maxRecordsPerFile=0)
-        cuts, most_cuts = series.cuts()
-        cuts.write.parquet(f"{version}/cuts")
-        layout = {"order": order, "lookback": lookback, "buckets": buckets, "most_cuts": most_cuts}
-        layout |= {"rows": rows.schema.toNullable().toDDL(), "cuts": cuts.schema.toNullable().toDDL()}
-        spark.range(1, numPartitions=1).select(F.lit(json.dumps(layout))).write.text(f"{version}/layout")
-        folders.mark_finished(spark, version)
+        slice_rows = max(setting(spark, GROUP_ROWS_SETTING, even), lookback + 1, MAX_GROWTH * total // MAX_SLICES)
+        layout = _Layout(order, lookback, buckets, fixed, slice_rows, laid_out_ticks=total, ticks=total, last_load=load)
+        with short_lived_pins(spark):
+            _commit(ticks, Series(series_ticks(ticks, order), order, lookback, slice_rows=slice_rows), folder, layout)
         return cls(spark, folder)
 
+    @classmethod
+    def append(cls, ticks: DataFrame, folder: str, load: int | None = None) -> TickStore:
+        """Add `ticks`, however late, to the store in `folder`, and open it. They must have the store's columns.
+
+        Only the new ticks are shuffled and written, until the store outgrows its layout (`MAX_PARTS`, `MAX_GROWTH`)
+        and is written anew. Windows on several parts still need no shuffle, but sort each bucket where it lies.
+
+        A `load` whose number is not above the last one stored is skipped, so a retry adds nothing twice.
+        """
+        store = cls(ticks.sparkSession, folder)
+        schema, layout = store.ticks().schema, store._layout
+        if sorted(ticks.columns) != sorted(schema.names):
+            raise ValueError(f"the store has the columns {schema.names}, not {ticks.columns}")
+        is_repeated = None not in (load, layout.last_load) and load <= layout.last_load
+        if is_repeated or not (count := ticks.count()):
+            return store
+        ticks = clean_prices(ticks).to(schema)
+        layout = replace(layout, ticks=layout.ticks + count, last_load=layout.last_load if load is None else load)
+        if store._add_part(ticks, layout):
+            return cls(ticks.sparkSession, folder)
+        return store._rewritten(store.ticks().union(ticks), layout.last_load)
+
+    @classmethod
+    def compact(cls, spark: SparkSession, folder: str) -> TickStore:
+        """Make one part of the store in `folder`, with even slices that windows need not sort, and open it."""
+        store = cls(spark, folder)
+        return store._rewritten(store.ticks(), store._layout.last_load) if len(store.parts) > 1 else store
+
     def ticks(self) -> DataFrame:
         """Every stored tick once, as a plain table."""
         return Series.own_rows(self._rows)
 
     def serves(self, lookback: int, order: Sequence[str]) -> bool:
         """Whether the stored slices will do for windows of this length and order."""
-        return tuple(order) == self.order and (lookback <= self.lookback or not self._most_cuts)
+        return tuple(order) == self.order and (lookback <= self.lookback or not self._layout.most_cuts)
 
-    def series(self, with_strays: bool = False) -> Series:
+    def series(self, with_strays: bool = False) -> StoredSeries:
         """The stored slices. Ticks without a symbol or time are left out, or else are series of their own."""
         rows = self._rows if with_strays else self._rows.where(f"{SLICE} >= 0")
-        return StoredSeries(rows, self._cuts, self._most_cuts, self.order)
+        return StoredSeries(rows, self._cuts, self._layout.most_cuts, self.order)
+
+    def _add_part(self, ticks: DataFrame, layout: _Layout) -> bool:
+        """Commit the ticks as one more part if the layout has room for them, and say whether it had."""
+        if len(self.parts) >= MAX_PARTS or layout.ticks > MAX_GROWTH * layout.laid_out_ticks:
+            return False
+        with short_lived_pins(ticks.sparkSession):
+            known = self._extents()
+            series = self.series().continued(series_ticks(ticks, self.order), known, self.lookback, layout.slice_rows)
+            both = known.unionByName(series.extents()).groupBy("symbol", SLICE)
+            extents, figures = pin_and_measure(
+                both.agg(F.sum("_length").alias("_length"), F.max("_last").alias("_last")), longest=F.max("_length")
+            )
+            fits = (figures["longest"] or 0) <= MAX_GROWTH * layout.slice_rows
+            if fits:
+                _commit(ticks, series, self._folder, layout, extents)
+        return fits
+
+    def _extents(self) -> DataFrame:
+        """The first append measures the slices where they lie. Later ones read what the one before has recorded."""
+        measured = self.series().extents()
+        if len(self.parts) == 1:
+            return pin(measured)
+        return measured.sparkSession.read.schema(measured.schema).parquet(f"{self._version}/extents")
+
+    def _rewritten(self, ticks: DataFrame, load: int | None) -> TickStore:
+        buckets = self._layout.buckets if self._layout.buckets_are_fixed else None
+        return self.write(ticks, self._folder, self.lookback, self.order, buckets, load)
 
 
 def is_laid_out(ticks: DataFrame | TickStore, order: Sequence[str], lookback: int) -> bool:
@@ -126,6 +196,39 @@ def as_series(
     return Series(series_ticks(as_table(ticks), order), order, lookback, sample=sample)
 
 
+def _commit(ticks: DataFrame, series: Series, folder: str, layout: _Layout, extents: DataFrame | None = None) -> None:
+    """Write the next version: `ticks`, whose slices are those of `series`, on top of the parts that `layout` lists."""
+    spark, order, buckets = ticks.sparkSession, layout.order, layout.buckets
+    # A tick outside any series is a slice of its own, under a negative number.
+    apart = f"int(-1 - pmod({row_hash_sql(ticks)}, {2**31 - 1})) AS {SLICE}"
+    strays = clean_prices(ticks.where(~in_series(order)))
+    rows = series.rows().unionByName(strays.selectExpr("*", apart, f"false AS {CONTEXT}", f"true AS {FINAL}"))
+
+    newest = (_versions(spark, folder) or [f"{_VERSION_PREFIX}0"])[-1]
+    part = f"{_VERSION_PREFIX}{int(newest.split('-')[1]) + 1:09d}-{uuid.uuid4().hex[:8]}"
+    version = f"{folder}/{part}"
+    with _catalog_entry(spark) as name:
+        # Dealt out by the buckets' own hash, every bucket is one file, which lets Spark rely on its order.
+        writer = rows.repartition(buckets, "symbol", SLICE).write.bucketBy(buckets, "symbol", SLICE)
+        path = folders.qualified(spark, f"{version}/rows")
+        writer.sortBy("symbol", SLICE, *order).saveAsTable(name, "parquet", path=path, maxRecordsPerFile=0)
+    cuts, most_cuts = series.cuts()
+    cuts.write.parquet(f"{version}/cuts")
+    if extents is not None:
+        extents.write.parquet(f"{version}/extents")
+    schemas = {"row_schema": rows.schema.toNullable().toDDL(), "cut_schema": cuts.schema.toNullable().toDDL()}
+    layout = replace(layout, parts=(*layout.parts, part), most_cuts=most_cuts, **schemas)
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(layout)))).write.text(f"{version}/layout")
+    folders.mark_finished(spark, version)
+
+
+def _with_final_slices(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Bring `FINAL` up to date. The other side has distinct keys, so Spark drops the join if nothing reads it."""
+    last = cuts.groupBy("symbol").agg(F.expr("max(array_size(_cuts)) div 2 AS _last_slice"))
+    final = F.expr(f"{SLICE} < 0 OR {SLICE} = coalesce(_last_slice, 0)")
+    return rows.join(F.broadcast(last), "symbol", "left").withColumn(FINAL, final).selectExpr(*columns_of(rows))
+
+
 def _versions(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in folders.finished_subfolders(spark, folder) if name.startswith(_VERSION_PREFIX))
 
