@@ -1,15 +1,16 @@
 """Merkle manifests against trees that are built whole, in plain Python."""
 
 import hashlib
+import shutil
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_any_order, prose, stored, with_extras
-from tests.support import table
+from tests.support import bytes_shuffled, compute, table
 from tickfolio.llm import jobs
-from tickfolio.llm.merkle import LEAF_COLUMNS, MerkleManifest, fold_proof, leaf_digests
+from tickfolio.llm.merkle import LEAF_COLUMNS, MerkleManifest, fold_proof, leaf_digests, read_manifest
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 # With an arity of 3 and superblocks of 9, these widths end just before, at and just after every kind of boundary.
@@ -72,6 +73,13 @@ def manifest(spark):
     return MerkleManifest(leaves(spark, ROWS + ODD), arity=3, superblock_levels=2)
 
 
+@pytest.fixture(scope="module")
+def published(manifest, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("release") / "manifest")
+    manifest.write(folder)
+    return folder
+
+
 def test_the_job_equals_the_plain_trees(spark, sample):
     rows = [tuple(row.values()) for row in stored(sample, "documents").select(LEAF_COLUMNS).to_pylist()]
     assert listed(jobs.document_proofs(spark, sample.folder)) == in_any_order(plain_manifest(rows, 16))
@@ -109,8 +117,47 @@ def test_a_dominant_source_of_equal_rows_is_spread_over_tasks(spark):
     assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
 
 
-def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
+def test_a_stored_manifest_gives_the_same_proofs_and_is_never_replaced(spark, manifest, published, tmp_path):
+    assert listed(read_manifest(spark, published, manifest.root).proofs()) == listed(manifest.proofs())
+    with pytest.raises(FileExistsError):
+        manifest.write(published)
+    with pytest.raises(FileNotFoundError):
+        read_manifest(spark, str(tmp_path))
+
+
+def test_a_forged_manifest_verifies_no_forged_row(spark, manifest, published, tmp_path):
+    with pytest.raises(ValueError, match="has the root"):
+        read_manifest(spark, published, digest("another data set"))
+    # A made-up forgery: one row is edited, and its stored leaf with it.
+    edited, forged = (*ROWS[-1][:4], "forged"), str(tmp_path / "forged")
+    shutil.copytree(published, forged, ignore=shutil.ignore_patterns("leaves"))
+    swapped = spark.read.parquet(f"{published}/leaves").replace(leaf_of(ROWS[-1]), leaf_of(edited))
+    swapped.write.parquet(f"{forged}/leaves")
+    audit = read_manifest(spark, forged, manifest.root).audit(leaves(spark, [*ROWS[:-1], edited, *ODD]))
+    assert audit.where("NOT verified").select("doc_id").collect() == [(edited[0],)]
+
+
+def test_changes_are_the_difference_of_two_releases(spark, published):
+    edited, moved = (*ROWS[60][:4], "edited"), (ROWS[0][0], "A new source", *ROWS[0][2:])
+    release = [moved, ROWS[1], *ROWS[3:60], edited, *ROWS[61:], *ODD[1:], ODD[4], ODD[4]]
+    copies = Counter(release)
+    copies.subtract(ROWS + ODD)
+    changes = MerkleManifest(leaves(spark, release), 3, 2).changes_since(read_manifest(spark, published))
+    expected = [(row[1], row[0], leaf_of(row), count) for row, count in copies.items() if count]
+    assert in_any_order(map(tuple, changes.collect())) == in_any_order(expected)
+
+
+def test_one_edit_shuffles_only_its_superblock(spark):
+    rows = spark.range(40_000).selectExpr("id AS doc_id", "'hot' AS source", "sha2(string(id), 256) AS leaf")
+    old, new = (MerkleManifest(side, superblock_levels=2) for side in (rows, rows.replace(digest("7"), digest("x"))))
+    assert bytes_shuffled(spark, lambda: compute(new.changes_since(old))) < 100_000
+
+
+def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark, tmp_path):
     leaf, lone = leaf_of(ODD[0]), leaves(spark, ODD[:1])
-    assert MerkleManifest(lone).audit(lone).collect() == [(None, leaf, leaf, leaf, [], leaf, True)]
+    single = MerkleManifest(lone)
+    assert single.audit(lone).collect() == [(None, leaf, leaf, leaf, [], leaf, True)]
     empty = MerkleManifest(leaves(spark, []))
     assert empty.root is None and empty.audit(lone).isEmpty() and empty.subroots().isEmpty()
+    empty.write(f"{tmp_path}/manifest")
+    assert single.changes_since(read_manifest(spark, f"{tmp_path}/manifest")).collect() == [("odd", None, leaf, 1)]

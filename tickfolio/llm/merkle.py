@@ -6,17 +6,21 @@ superblock's leaves are cogrouped with the few stored runs of nodes on its way t
 the superblock, joins the inner and outer halves of its proofs and folds them. So proofs, which are far larger
 than the leaves, are never shuffled, and a dominant source is spread over as many tasks as it has superblocks.
 
+A manifest can be stored beside its data set. Later it audits copies of the data, or tells what another release has
+changed, for which only the superblocks whose digests differ are compared.
+
 Digests are SHA-256 in lower-case hex, and a node is the digest of its children's digests as text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfolio.functions.columns import quoted
@@ -24,6 +28,7 @@ from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.numbering import ranked
 from tickfolio.plans.scratch import pin
 from tickfolio.plans.sizes import scattered
+from tickfolio.sources import folders
 
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -54,37 +59,25 @@ def fold_proof(leaf: Column | str, proof: Column | str) -> Column:
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
 
 
-class MerkleManifest:
-    """The trees over a table of `leaf_digests`.
-
-    A source's leaves ascend by `doc_id`, and the subroots by the bytes of `source`, with NULL first in both. Rows
-    that tie in `doc_id` ascend by their leaves, and repeated rows are leaves of their own. While more than one node
-    remains, each run of `arity` consecutive nodes, or of fewer at the end, becomes one. So a lone leaf is its own
-    subroot. An empty table has the `root` None and gives empty results.
+class Manifest:
+    """Finished trees, which `MerkleManifest` builds and `read_manifest` loads.
 
-    A superblock has `arity ** superblock_levels` leaves, which bounds a task's memory and changes no result.
+    `sources` numbers the trees, and each of the `leaves` has its `tree` and `place`. `source_levels` are the levels
+    of those trees above their superblocks, and `top_levels` those of the tree that joins them.
     """
 
-    def __init__(self, leaves: DataFrame, arity: int = 16, superblock_levels: int = 3):
-        if arity < 2 or superblock_levels < 1:
-            raise ValueError("a tree needs an arity of at least 2, and a superblock at least one level")
-        self._arity, self._inner_levels = arity, superblock_levels
-        # `copy` only lets the sort spread wholly equal rows over several ranges.
-        copy = F.monotonically_increasing_id().alias("copy")
-        leaves = pin(leaves.select(F.struct("source").alias("origin"), "doc_id", "leaf", copy))
-        sources = ranked(leaves.groupBy("origin").agg(F.count("*").alias("width")), (), ["origin"], "tree")
-        self._sources = Lookup(sources, "origin", trees=F.count("*"), widest=F.max("width"))
-        placed = ranked(self._sources.join(leaves).drop("origin"), ["tree"], ["doc_id", "leaf", "copy"], "place")
-        self._leaves = placed.drop("copy")
-
-        trees, widest = self._sources.figures["trees"], self._sources.figures["widest"] or 0
-        nodes = self._leaves.withColumnRenamed("leaf", "digest")
-        for _ in range(superblock_levels):
-            nodes = self._level_above(nodes)
-        self._source_levels, self._subroots = self._stored_levels(nodes, _height(widest, arity) - superblock_levels)
-        top = self._subroots.selectExpr(f"{_TREE_OF_SOURCES}L AS tree", f"{trees}L AS width", "tree AS place", "digest")
-        self._top_levels, top = self._stored_levels(top, _height(trees, arity))
-        self.root: str | None = top.select(F.max("digest")).first()[0]
+    def __init__(
+        self,
+        arity: int,
+        superblock_levels: int,
+        sources: Lookup,
+        leaves: DataFrame,
+        source_levels: list[DataFrame],
+        top_levels: list[DataFrame],
+    ):
+        self._arity, self._inner_levels, self._sources, self._leaves = arity, superblock_levels, sources, leaves
+        self._source_levels, self._top_levels, self._subroots = source_levels, top_levels, source_levels[-1]
+        self.root: str | None = top_levels[-1].select(F.max("digest")).first()[0]
 
     def subroots(self) -> DataFrame:
         """One row per `source`: its `leaf_count` and `subroot`. Comparing these shows which sources have changed."""
@@ -118,26 +111,49 @@ class MerkleManifest:
         """The distinct `leaf_digests` of a copy that are not in the manifest: its new and its changed rows."""
         return presented.distinct().join(self._leaves.select("leaf").distinct(), "leaf", "left_anti")
 
-    def _level_above(self, nodes: DataFrame) -> DataFrame:
-        """Each run of nodes as one, with their digests as `children`. A finished tree's top node passes through."""
-        return (
-            nodes.groupBy("tree", "width", F.expr(f"place div {self._arity} AS run"))
-            .agg(F.expr("sort_array(collect_list(struct(place, digest))).digest AS members"))
-            .selectExpr(
-                "tree",
-                f"(width + {self._arity - 1}) div {self._arity} AS width",
-                "run AS place",
-                "if(width > 1, sha2(array_join(members, ''), 256), members[0]) AS digest",
-                "if(width > 1, members, NULL) AS children",
-            )
-        )
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each `source`, `doc_id` and `leaf` of which there are now more `copies`, or fewer if that is negative.
 
-    def _stored_levels(self, nodes: DataFrame, count: int) -> tuple[list[DataFrame], DataFrame]:
-        """So many levels above `nodes`, but at least one, and the last of them."""
-        levels = []
-        for _ in range(max(count, 1)):
-            levels.append(nodes := pin(self._level_above(nodes)))
-        return levels, nodes
+        An edited row loses its old leaf and gains a new one, and equal manifests give no rows. Only the leaves of
+        superblocks that differ are shuffled. An inserted or removed row shifts all later ones of its source.
+        """
+        if (self._arity, self._inner_levels) != (earlier._arity, earlier._inner_levels):
+            raise ValueError("only manifests with the same arity and superblocks can be compared")
+        gained = self._leaves_outside(earlier).withColumn("copies", F.lit(1))
+        lost = earlier._leaves_outside(self).withColumn("copies", F.lit(-1))
+        net = gained.union(lost).groupBy("source", "doc_id", "leaf").agg(F.sum("copies").alias("copies"))
+        return net.where("copies != 0")
+
+    def write(self, folder: str) -> None:
+        """Store the trees as Parquet, and the root as text, in a new `folder`. It counts only once it is complete."""
+        spark = self._leaves.sparkSession
+        if folders.exists(spark, folder):
+            raise FileExistsError(f"a manifest is never replaced, and {folder} exists")
+        tables = {"sources": self._sources.table, "leaves": self._leaves}
+        tables |= {f"source_levels/{n}": nodes for n, nodes in enumerate(self._source_levels)}
+        tables |= {f"top_levels/{n}": nodes for n, nodes in enumerate(self._top_levels)}
+        for name, rows in tables.items():
+            rows.write.parquet(f"{folder}/{name}", compression="zstd")
+        header = {"root": self.root, "arity": self._arity, "superblock_levels": self._inner_levels}
+        header |= {"source_levels": len(self._source_levels), "top_levels": len(self._top_levels)}
+        header["schemas"] = {name: rows.schema.toNullable().toDDL() for name, rows in tables.items()}
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(header))).write.text(f"{folder}/header")
+        folders.mark_finished(spark, folder)
+
+    def _superblocks(self) -> DataFrame:
+        """The `digest` of every `superblock`, with its `tree` and `origin`."""
+        members = "posexplode(coalesce(children, array(digest))) AS (position, digest)"
+        nodes = self._sources.by("tree").join(self._source_levels[0].selectExpr("tree", "place", members), "inner")
+        return nodes.selectExpr("origin", "tree", f"place * {self._arity} + position AS superblock", "digest")
+
+    def _leaves_outside(self, other: Manifest) -> DataFrame:
+        """The leaves of the superblocks that the other manifest does not have in the same place."""
+        unmatched = self._superblocks().join(
+            other._superblocks().hint("merge"), ["origin", "superblock", "digest"], "left_anti"
+        )
+        changed = Lookup(unmatched.select("tree", "superblock", "origin.source"), "tree", "superblock")
+        leaves = self._leaves.selectExpr("*", f"place div {self._arity**self._inner_levels} AS superblock")
+        return changed.join(leaves, "inner").select("source", "doc_id", "leaf")
 
     def _outer_runs(self) -> DataFrame:
         """For each superblock and `level` above it: the run of `children` with its ancestor, at `position`."""
@@ -171,6 +187,81 @@ class MerkleManifest:
         return proven.select(F.col("doc_id").cast("long"), "leaf", "subroot", "root", proof, "folded_root")
 
 
+class MerkleManifest(Manifest):
+    """The trees over a table of `leaf_digests`.
+
+    A source's leaves ascend by `doc_id`, and the subroots by the bytes of `source`, with NULL first in both. Rows
+    that tie in `doc_id` ascend by their leaves, and repeated rows are leaves of their own. While more than one node
+    remains, each run of `arity` consecutive nodes, or of fewer at the end, becomes one. So a lone leaf is its own
+    subroot. An empty table has the `root` None and gives empty results.
+
+    A superblock has `arity ** superblock_levels` leaves, which bounds a task's memory and changes no result.
+    """
+
+    def __init__(self, leaves: DataFrame, arity: int = 16, superblock_levels: int = 3):
+        if arity < 2 or superblock_levels < 1:
+            raise ValueError("a tree needs an arity of at least 2, and a superblock at least one level")
+        # `copy` only lets the sort spread wholly equal rows over several ranges.
+        copy = F.monotonically_increasing_id().alias("copy")
+        leaves = pin(leaves.select(F.struct("source").alias("origin"), "doc_id", "leaf", copy))
+        numbered = ranked(leaves.groupBy("origin").agg(F.count("*").alias("width")), (), ["origin"], "tree")
+        sources = Lookup(numbered, "origin", trees=F.count("*"), widest=F.max("width"))
+        placed = ranked(sources.join(leaves).drop("origin"), ["tree"], ["doc_id", "leaf", "copy"], "place").drop("copy")
+
+        trees, widest = sources.figures["trees"], sources.figures["widest"] or 0
+        nodes = placed.withColumnRenamed("leaf", "digest")
+        for _ in range(superblock_levels):
+            nodes = _level_above(nodes, arity)
+        lower = _stored_levels(nodes, arity, _height(widest, arity) - superblock_levels)
+        top = lower[-1].selectExpr(f"{_TREE_OF_SOURCES}L AS tree", f"{trees}L AS width", "tree AS place", "digest")
+        upper = _stored_levels(top, arity, _height(trees, arity))
+        super().__init__(arity, superblock_levels, sources, placed, lower, upper)
+
+
+def read_manifest(spark: SparkSession, folder: str, trusted_root: str | None = None) -> Manifest:
+    """The manifest that was written to `folder`. Nothing is hashed or sorted again.
+
+    With a `trusted_root` from elsewhere, a manifest of another root is refused. One that was forged below its root
+    verifies none of the forged rows, because `audit` folds every proof all the way up.
+    """
+    if not folders.exists(spark, f"{folder}/_SUCCESS"):
+        raise FileNotFoundError(f"{folder} holds no complete manifest")
+    header = json.loads(spark.read.text(f"{folder}/header").first()[0])
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(header["schemas"][name]).parquet(f"{folder}/{name}")
+
+    sources = Lookup(stored("sources"), "origin")
+    levels = ([stored(f"{part}/{n}") for n in range(header[part])] for part in ("source_levels", "top_levels"))
+    manifest = Manifest(int(header["arity"]), int(header["superblock_levels"]), sources, stored("leaves"), *levels)
+    if manifest.root != (expected := header["root"] if trusted_root is None else trusted_root):
+        raise ValueError(f"the manifest in {folder} has the root {manifest.root}, not {expected}")
+    return manifest
+
+
+def _level_above(nodes: DataFrame, arity: int) -> DataFrame:
+    """Each run of nodes as one, with their digests as `children`. A finished tree's top node passes through."""
+    return (
+        nodes.groupBy("tree", "width", F.expr(f"place div {arity} AS run"))
+        .agg(F.expr("sort_array(collect_list(struct(place, digest))).digest AS members"))
+        .selectExpr(
+            "tree",
+            f"(width + {arity - 1}) div {arity} AS width",
+            "run AS place",
+            "if(width > 1, sha2(array_join(members, ''), 256), members[0]) AS digest",
+            "if(width > 1, members, NULL) AS children",
+        )
+    )
+
+
+def _stored_levels(nodes: DataFrame, arity: int, count: int) -> list[DataFrame]:
+    """So many levels above `nodes`, but at least one."""
+    levels = []
+    for _ in range(max(count, 1)):
+        levels.append(nodes := pin(_level_above(nodes, arity)))
+    return levels
+
+
 def _height(width: int, arity: int) -> int:
     """How many levels it takes to reduce so many nodes to one."""
     return 0 if width <= 1 else 1 + _height(-(-width // arity), arity)
