@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, operators_of, records_read
 from tickfolio.jobs import series as jobs
 from tickfolio.jobs import series_sql
-from tickfolio.operators.drawdown import drawdown_series
-from tickfolio.operators.risk import symbol_risk
-from tickfolio.operators.rolling import return_risk_metrics, rolling_metrics
+from tickfolio.operators.drawdown import drawdown_episodes, drawdown_series
+from tickfolio.operators.risk import symbol_risk, symbol_risk_history
+from tickfolio.operators.rolling import price_vs_ma, return_risk_metrics, rolling_metrics
+from tickfolio.operators.signals import daily_sharpe_leaders, ma_crossovers, return_outliers
 from tickfolio.plans.sizes import GROUP_ROWS_SETTING
 from tickfolio.sources import folders, tick_store
 from tickfolio.sources.tick_store import TickStore
@@ -20,7 +21,13 @@ OPERATORS = {
     "rolling": partial(rolling_metrics, window=4),
     "forward fill": partial(return_risk_metrics, window=4, forward_fill=True),
     "drawdowns": drawdown_series,
+    "episodes": drawdown_episodes,
     "symbol risk": partial(symbol_risk, window=4),
+    "risk history": partial(symbol_risk_history, window=4),
+    "crossovers": partial(ma_crossovers, window=4),
+    "outliers": partial(return_outliers, window=3, threshold=0.5),
+    "leaders": partial(daily_sharpe_leaders, window=4),
+    "chart": partial(price_vs_ma, symbol="HOT", window=4),
 }
 
 
@@ -34,10 +41,11 @@ def session(spark):
 
 def feed(spark, first, stop):
     """Made-up ticks with a dominant symbol, one that lists late, ties, gaps, strays and very late arrivals."""
+    hours = "CASE WHEN id % 70 = 3 THEN NULL WHEN id % 11 = 0 THEN id * 7 % 200 ELSE id div 4 END"
     return spark.range(first, stop, numPartitions=2).selectExpr(
         "id AS seq",
         "CASE WHEN id % 50 = 1 THEN NULL WHEN id % 3 > 0 THEN 'HOT' WHEN id < 900 THEN 'OLD' ELSE 'NEW' END AS symbol",
-        "CASE WHEN id % 70 = 3 THEN NULL WHEN id % 11 = 0 THEN id * 7 % 200 ELSE id div 4 END AS ts",
+        f"TIMESTAMP_NTZ '2025-03-03' + make_dt_interval(0, int({hours})) AS ts",
         "if(id % 13 = 0, double('nan'), 100 + 30 * sin(id / 90) + id * 17 % 5) AS price",
     )
 
@@ -56,12 +64,15 @@ def appended(session, tmp_path_factory):
 
 @pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)
 def test_loads_give_the_results_of_the_whole_table(spark, appended, operator):
-    assert_same_table(operator(appended), operator(feed(spark, 0, 2400)))
+    expected = operator(feed(spark, 0, 2400)).toArrow()
+    assert len(expected) > 0
+    assert_same_table(operator(appended), expected)
 
 
 def test_new_ticks_are_cut_into_slices_on_which_windows_need_no_shuffle(appended):
     assert len(appended.parts) == 3 and max(slice_lengths(appended)) < 2 * SLICE_ROWS
     assert not {"Exchange", "BroadcastExchange"} & set(operators_of(rolling_metrics(appended, window=4)))
+    assert "Exchange" not in operators_of(return_risk_metrics(appended, window=4))
 
 
 def test_the_job_equals_its_sql(spark, sample, tmp_path):
@@ -95,7 +106,8 @@ def test_a_store_that_outgrows_its_layout_is_laid_out_afresh(session, tmp_path,
     TickStore.write(feed(session, 0, 0), folder, lookback=4, buckets=2)
     assert len(TickStore.append(feed(session, 0, 600), folder).parts) == 1
 
-    backfilled = TickStore.append(feed(session, 600, 1200).withColumn("ts", -F.col("seq")), folder)
+    last_year = feed(session, 600, 1200).withColumn("ts", F.expr("ts - INTERVAL 1 YEAR"))
+    backfilled = TickStore.append(last_year, folder)
     assert len(backfilled.parts) == 1 and max(slice_lengths(backfilled)) < 2 * SLICE_ROWS
 
     monkeypatch.setattr(tick_store, "MAX_PARTS", 1)
@@ -105,3 +117,14 @@ def test_a_store_that_outgrows_its_layout_is_laid_out_afresh(session, tmp_path,
     assert TickStore.append(feed(session, 0, 0), folder).parts == merged.parts
     with pytest.raises(ValueError, match="the store has the columns"):
         TickStore.append(feed(session, 0, 1).withColumn("venue", F.lit("X")), folder)
+
+
+def test_a_stream_feeds_the_store(session, tmp_path):
+    folder, landing, arrivals = f"{tmp_path}/store", f"{tmp_path}/landing", feed(session, 300, 500)
+    TickStore.write(feed(session, 0, 300), folder, lookback=4, buckets=2)
+    arrivals.write.parquet(landing)
+    stream = session.readStream.schema(arrivals.schema).parquet(landing)
+    writer = stream.writeStream.foreachBatch(lambda ticks, batch_id: TickStore.append(ticks, folder, batch_id))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    metrics = partial(rolling_metrics, window=4)
+    assert_same_table(metrics(TickStore(session, folder)), metrics(feed(session, 0, 500)))

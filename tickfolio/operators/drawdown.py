@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfolio.functions.returns import relative_change
-from tickfolio.operators.ticks import positive_ticks
 from tickfolio.plans.series import TICK_ORDER, Series, highest
-from tickfolio.sources.tick_store import TickStore, as_series
+from tickfolio.sources.tick_store import TickStore, as_series, price_slices
 
 
 def rows_with_drawdown(series: Series, earlier_peak: str | None = None) -> DataFrame:
@@ -29,16 +28,16 @@ def drawdown_series(ticks: DataFrame | TickStore, order: Sequence[str] = TICK_OR
     return series.own_rows(rows_with_drawdown(series))
 
 
-def drawdown_episodes(ticks: DataFrame) -> DataFrame:
+def drawdown_episodes(ticks: DataFrame | TickStore) -> DataFrame:
     """One row for each unbroken run of positive prices below an earlier peak, with trough and recovery.
 
     Every tick is tagged with the last earlier tick that set or matched the peak. The ticks that share a
     tag are one run and the tick that ends it, so a run of any length reduces by partial aggregation.
     """
-    series = Series(positive_ticks(ticks).select("symbol", "ts", "seq", "price"))
-    tick = F.struct("price", "ts", "seq")
+    series, tick, positive = price_slices(ticks), F.struct("price", "ts", "seq"), F.col("price") > 0
     before = series.window.rowsBetween(Window.unboundedPreceding, -1)
-    tagged = series.rows(_top=highest(tick)).withColumn("top", F.greatest(F.max(tick).over(before), "_top"))
+    rows = series.rows(_top=highest(F.when(positive, tick))).where(positive)
+    tagged = rows.withColumn("top", F.greatest(F.max(tick).over(before), "_top"))
     return (
         series.own_rows(tagged)
         .selectExpr("symbol", "ts", "price", "top.seq AS peak_seq", "top.ts AS peak_ts", "top.price AS peak_price")

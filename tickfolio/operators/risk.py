@@ -19,7 +19,7 @@ from tickfolio.operators.ticks import series_ticks
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.moments import check_window
 from tickfolio.plans.series import CONTEXT, SLICE, TICK_ORDER, Series, is_small
-from tickfolio.sources.tick_store import TickStore, as_table, is_laid_out
+from tickfolio.sources.tick_store import TickStore, as_table, is_laid_out, price_slices
 
 # If there are too many symbols to broadcast their deciding days, at most this many of the busiest are.
 _BUSY_SYMBOLS = 50_000
@@ -138,9 +138,9 @@ def _deciding_days(dated: DataFrame, window: int) -> DataFrame:
     )
 
 
-def symbol_risk_history(ticks: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+def symbol_risk_history(ticks: DataFrame | TickStore, window: int = DEFAULT_WINDOW) -> DataFrame:
     """`last_price`, `volatility` and `drawdown` as they stood at the end of each day on which a symbol traded."""
-    series = Series(series_ticks(ticks.select("symbol", "ts", "seq", "price")), lookback=check_window(window))
+    series = price_slices(ticks, check_window(window))
     rows = with_volatility(rows_with_drawdown(series).select("*", trade_date()), series, window)
     day_ends = rows.withColumns({"drawdown": F.min("drawdown").over(series.so_far), "closes": ends_day(series)})
     # A busy day spans several slices, each of which reports its own end.

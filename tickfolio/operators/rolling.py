@@ -161,9 +161,13 @@ def multi_window_metrics(
 
 
 def price_vs_ma(
-    ticks: DataFrame, symbol: str, window: int = DEFAULT_WINDOW, order: Sequence[str] = TICK_ORDER
+    ticks: DataFrame | TickStore, symbol: str, window: int = DEFAULT_WINDOW, order: Sequence[str] = TICK_ORDER
 ) -> DataFrame:
     """One symbol's prices beside their moving average, numbered by `row_no`: the data for a chart."""
-    series = Series(series_ticks(filter_symbol(ticks, symbol), order), order, lookback=check_window(window))
+    if is_laid_out(ticks, order, check_window(window)):
+        series = ticks.series()
+        series = series.of(filter_symbol(series.table, symbol))
+    else:
+        series = as_series(filter_symbol(as_table(ticks), symbol), order, window)
     rows = with_moments(series.numbered_rows(), series, ["price"], [window])
     return series.own_rows(rows).select("row_no", *order, "price", mean("price", window).alias("ma"))

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tickfolio.functions.times import trade_date
 from tickfolio.operators.risk import ends_day
 from tickfolio.operators.rolling import DEFAULT_WINDOW, with_return, with_statistics
-from tickfolio.operators.ticks import series_ticks
 from tickfolio.plans.moments import check_window
 from tickfolio.plans.series import CONTEXT, SLICE, Series
+from tickfolio.sources.tick_store import TickStore, price_slices
 
 
-def _measured(ticks: DataFrame, window: int, lookback: int, **statistics: str) -> tuple[Series, DataFrame]:
-    series = Series(series_ticks(ticks.select("seq", "symbol", "ts", "price")), lookback=lookback)
+def _measured(ticks: DataFrame | TickStore, window: int, lookback: int, **statistics: str) -> tuple[Series, DataFrame]:
+    series = price_slices(ticks, lookback)
     return series, with_statistics(with_return(series.rows(), series), series, window, statistics)
 
 
-def ma_crossovers(ticks: DataFrame, window: int = DEFAULT_WINDOW, margin: float = 1e-6) -> DataFrame:
+def ma_crossovers(ticks: DataFrame | TickStore, window: int = DEFAULT_WINDOW, margin: float = 1e-6) -> DataFrame:
     """The ticks at which a price passes from one side of its moving average to the other.
 
     A price within `margin` of the average is on neither side, however long it stays there.
@@ -43,7 +43,7 @@ def ma_crossovers(ticks: DataFrame, window: int = DEFAULT_WINDOW, margin: float
     return turns.where("before != direction").select("seq", "symbol", "ts", "price", "ma", "direction")
 
 
-def return_outliers(ticks: DataFrame, window: int = DEFAULT_WINDOW, threshold: float = 3.0) -> DataFrame:
+def return_outliers(ticks: DataFrame | TickStore, window: int = DEFAULT_WINDOW, threshold: float = 3.0) -> DataFrame:
     """The ticks whose return exceeds `threshold` rolling deviations, as `score`.
 
     `next_ret` tells a misprint, which reverts at once, from a real jump.
@@ -56,7 +56,7 @@ def return_outliers(ticks: DataFrame, window: int = DEFAULT_WINDOW, threshold: f
     )
 
 
-def daily_sharpe_leaders(ticks: DataFrame, top: int = 10, window: int = DEFAULT_WINDOW) -> DataFrame:
+def daily_sharpe_leaders(ticks: DataFrame | TickStore, top: int = 10, window: int = DEFAULT_WINDOW) -> DataFrame:
     """For each day, the `top` symbols by the rolling Sharpe ratio at their last tick of that day.
 
     Ratios that agree to six decimals rank by symbol, so that floating-point noise cannot reorder them.

@@ -115,20 +115,24 @@ class TickStore:
         Only the new ticks are shuffled and written, until the store outgrows its layout (`MAX_PARTS`, `MAX_GROWTH`)
         and is written anew. Windows on several parts still need no shuffle, but sort each bucket where it lies.
 
-        A `load` whose number is not above the last one stored is skipped, so a retry adds nothing twice.
+        A `load` whose number is not above the last one stored is skipped, so a retry adds nothing twice. To
+        feed the store from a stream, call this in `foreachBatch` with the batch's id.
         """
-        store = cls(ticks.sparkSession, folder)
+        spark = ticks.sparkSession
+        store = cls(spark, folder)
         schema, layout = store.ticks().schema, store._layout
         if sorted(ticks.columns) != sorted(schema.names):
             raise ValueError(f"the store has the columns {schema.names}, not {ticks.columns}")
-        is_repeated = None not in (load, layout.last_load) and load <= layout.last_load
-        if is_repeated or not (count := ticks.count()):
+        if None not in (load, layout.last_load) and load <= layout.last_load:
             return store
-        ticks = clean_prices(ticks).to(schema)
-        layout = replace(layout, ticks=layout.ticks + count, last_load=layout.last_load if load is None else load)
-        if store._add_part(ticks, layout):
-            return cls(ticks.sparkSession, folder)
-        return store._rewritten(store.ticks().union(ticks), layout.last_load)
+        with short_lived_pins(spark):
+            arrivals, figures = pin_and_measure(clean_prices(ticks).to(schema), ticks=F.count("*"))
+            if not figures["ticks"]:
+                return store
+            load = layout.last_load if load is None else load
+            if store._add_part(arrivals, replace(layout, ticks=layout.ticks + figures["ticks"], last_load=load)):
+                return cls(spark, folder)
+            return store._rewritten(store.ticks().union(arrivals), load)
 
     @classmethod
     def compact(cls, spark: SparkSession, folder: str) -> TickStore:
@@ -153,17 +157,16 @@ class TickStore:
         """Commit the ticks as one more part if the layout has room for them, and say whether it had."""
         if len(self.parts) >= MAX_PARTS or layout.ticks > MAX_GROWTH * layout.laid_out_ticks:
             return False
-        with short_lived_pins(ticks.sparkSession):
-            known = self._extents()
-            series = self.series().continued(series_ticks(ticks, self.order), known, self.lookback, layout.slice_rows)
-            both = known.unionByName(series.extents()).groupBy("symbol", SLICE)
-            extents, figures = pin_and_measure(
-                both.agg(F.sum("_length").alias("_length"), F.max("_last").alias("_last")), longest=F.max("_length")
-            )
-            fits = (figures["longest"] or 0) <= MAX_GROWTH * layout.slice_rows
-            if fits:
-                _commit(ticks, series, self._folder, layout, extents)
-        return fits
+        known = self._extents()
+        series = self.series().continued(series_ticks(ticks, self.order), known, self.lookback, layout.slice_rows)
+        both = known.unionByName(series.extents()).groupBy("symbol", SLICE)
+        extents, figures = pin_and_measure(
+            both.agg(F.sum("_length").alias("_length"), F.max("_last").alias("_last")), longest=F.max("_length")
+        )
+        if (figures["longest"] or 0) > MAX_GROWTH * layout.slice_rows:
+            return False
+        _commit(ticks, series, self._folder, layout, extents)
+        return True
 
     def _extents(self) -> DataFrame:
         """The first append measures the slices where they lie. Later ones read what the one before has recorded."""
@@ -196,6 +199,15 @@ def as_series(
     return Series(series_ticks(as_table(ticks), order), order, lookback, sample=sample)
 
 
+def price_slices(ticks: DataFrame | TickStore, lookback: int = 0) -> Series:
+    """`as_series` of just `seq`, `symbol`, `ts` and `price`, so that no other column can clash with an operator's."""
+    columns = "seq", "symbol", "ts", "price"
+    if not is_laid_out(ticks, TICK_ORDER, lookback):
+        return as_series(as_table(ticks).select(*columns), TICK_ORDER, lookback)
+    series = ticks.series()
+    return series.of(series.table.select(*columns, SLICE, CONTEXT, FINAL))
+
+
 def _commit(ticks: DataFrame, series: Series, folder: str, layout: _Layout, extents: DataFrame | None = None) -> None:
     """Write the next version: `ticks`, whose slices are those of `series`, on top of the parts that `layout` lists."""
     spark, order, buckets = ticks.sparkSession, layout.order, layout.buckets
