@@ -28,7 +28,9 @@ def parse_timestamp(text: Column | str, pattern: str | None = None) -> Column:
     sign = F.substring(text, -6, 1)
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
     ahead = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    return local - ahead.cast("interval minute")
+    # Taking a text apart and shifting its time cost several times the cast, and most texts need neither.
+    is_local = text.rlike(rf"\A{_DATE_AND_TIME}\z")
+    return F.when(is_local, text.try_cast("timestamp_ntz")).otherwise(local - ahead.cast("interval minute"))
 
 
 def parse_iso_time(text: Column | str) -> Column:
