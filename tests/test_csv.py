@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.awkward_data import write_tables
 from tests.brute_force import parse_tick_file, tick_rows
@@ -105,6 +106,14 @@ def test_split_files_of_every_layout_get_the_verdicts_of_whole_ones(either_spark
     assert_same_table(split.report(), whole.report())
 
 
+def test_files_whose_names_hash_alike_are_numbered_apart(either_spark, bodies, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda name: F.length(name) % 1)
+    for file_id, text in bodies:
+        (tmp_path / f"{file_id}.csv").write_bytes((text or "").encode())
+    ticks = TickFiles.from_folder(either_spark, str(tmp_path)).ticks()
+    assert_same_table(ticks.drop("file", "other_fields"), tick_rows(bodies))
+
+
 def test_a_large_file_is_scanned_once(spark, tmp_path):
     lines = 1_000_000
     (tmp_path / "market.csv").write_text("timestamp,symbol,price\n" + ",A,1\n" * lines)
