@@ -15,7 +15,7 @@ from tests.llm.corpus import ascii_lower, documents, stored, with_extras
 from tests.support import assert_same_table, table
 from tickfolio.llm import jobs
 from tickfolio.llm.letter_trie import Spellings, reachable_leaves, reachable_shards
-from tickfolio.llm.spelling import count_words, group_variants, near_pairs, word_occurrences
+from tickfolio.llm.spelling import count_words, group_variants, near_pairs, respelt, word_occurrences
 
 
 def edits(word, alphabet):
@@ -125,3 +125,35 @@ def test_the_budget_spares_nearly_all_leaves():
     words = ["".join(chance.choices("abcdefghijklmnop", k=8)) for _ in range(5000)]
     leaves = np.unique(Spellings.of(pa.array(words)).vectors())
     assert sum(len(seekers) for seekers, _ in reachable_leaves(leaves, leaves)) < len(leaves) ** 2 / 500
+
+
+def test_respelling_replaces_whole_runs_and_keeps_everything_else(either_spark):
+    # Made-up texts, misspelt on purpose.
+    texts = [
+        (1, "Colr, COLR-colr2 colrs écolr\n", "Color, COLOR-color2 colrs écolr\n"),
+        (1, "Écle ÉCLE 📈 cOLr", "École ÉCOLE 📈 color"),
+        *[(None, "a colr", "a color")] * 100,
+        (2, "colr " * 200_000, "color " * 200_000),
+        *[(3, text, text) for text in (None, "", "color blank unknown")],
+    ]
+    roots = [("colr", "colour"), ("colr", "color"), ("color", "color"), ("Écle", "École")]
+    roots += [("blank", ""), ("unknown", None), (None, "a")]
+    variants, extras = table(either_spark, "word string, root string", roots), ("_identity", "_changes", "root", "a.b")
+    before, after = (documents(either_spark, [(row[0], row[side]) for row in texts], *extras) for side in (1, 2))
+    assert_same_table(respelt(before, variants), after)
+
+
+def test_respelling_without_texts_or_without_variants(spark):
+    texts, variants = documents(spark, [(1, "colr")]), table(spark, "word string, root string", [("colr", "color")])
+    assert_same_table(respelt(texts, variants.limit(0)), texts)
+    assert respelt(texts.limit(0), variants).isEmpty()
+
+
+def test_respelling_the_sample_gives_each_word_its_root(spark, sample):
+    corpus = stored(sample, "documents").select(["doc_id", "text"])
+    runs = {row["doc_id"]: runs_of(row["text"]) for row in corpus.to_pylist()}
+    counts = Counter(run for own in runs.values() for run in own if len(run) >= 5)
+    roots = {row[0]: row[2] for row in plain_variants({word: n for word, n in counts.items() if n >= 3})}
+    expected = {doc_id: [roots.get(run, run) for run in own] for doc_id, own in runs.items()}
+    found = respelt(spark.createDataFrame(corpus), jobs.spelling_variants(spark, sample.folder)).collect()
+    assert {doc_id: runs_of(text) for doc_id, text in found} == expected != runs

@@ -11,6 +11,7 @@ that reach it, are joined on what is left of them around a gap. No pair is lost
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections.abc import Iterator
 
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickfolio.functions.columns import unused_name
 from tickfolio.llm.letter_trie import Spellings, reachable_leaves, reachable_shards
-from tickfolio.llm.tables import id_and_text
+from tickfolio.llm.tables import id_and_text, on_all_cores, row_identity, whole_text
 from tickfolio.llm.text import bounds_of, ranges
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.scratch import pin, pin_and_measure
@@ -36,6 +38,7 @@ _SEEKERS_TO_SHARD = 8
 # No word is empty, so the empty one can stand in the trie for all words of a crowded leaf.
 _CROWD = "array(struct('' AS word, 0L AS n))"
 _PAIRS = pa.schema({side: pa.struct({"word": pa.string(), "n": pa.int64()}) for side in "ab"})
+_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
 
 def word_occurrences(documents: DataFrame, min_length: int = 1, letters: str = LETTERS) -> DataFrame:
@@ -96,6 +99,48 @@ def group_variants(
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
+def respelt(documents: DataFrame, variants: DataFrame, letters: str = LETTERS) -> DataFrame:
+    """`documents` with every whole run of `letters` that is a `word` of `variants` replaced by its `root`.
+
+    A run in capitals, or with one in front, passes them on; like the grouping, this knows only A-Z. Of several roots
+    of one word the first by code point counts, and NULL or empty ones change nothing. Texts of any length are rewritten
+    in one pass. Those without a variant, NULL and empty ones among them, stay as they are, and so do all other
+    columns. Ids may be NULL or repeated, every row is kept, and an empty table gives no rows.
+    """
+    identity, changes = (unused_name(name, documents) for name in ("_identity", "_changes"))
+    run = f"[{letters}]+"
+
+    def rewrite(texts: pa.Array, found: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), found.to_pylist())
+        return pa.array([own and _rewritten(text, run, own) for text, own in pairs], pa.string())
+
+    roots = variants.where("root NOT IN (word, '')").groupBy("word").agg(F.min("root").alias("root"))
+    runs = (
+        on_all_cores(documents.select("doc_id", "text"))
+        .select(row_identity().alias(identity), whole_text().alias("text"))
+        .select(identity, F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(run), 0))).alias("run"))
+        .withColumn("word", _lowered("run"))
+    )
+    misspelt = Lookup(roots, "word").join(runs, "inner").groupBy(identity)
+    by_text = Lookup(misspelt.agg(F.collect_set(F.struct("run", "root")).alias(changes)), identity)
+    # Only texts that will change are handed to Python.
+    rewritten = F.arrow_udf(rewrite, "string")(F.when(F.col(changes).isNotNull(), whole_text()), changes)
+    marked = by_text.join(documents.withColumn(identity, row_identity()))
+    return marked.withColumn("text", F.coalesce(rewritten, "text")).drop(identity, changes)
+
+
+def _rewritten(text: str, run: str, changes: list[dict[str, str]]) -> str:
+    spellings = {change["run"]: _cased_like(change["run"], change["root"]) for change in changes}
+    return re.sub(run, lambda found: spellings.get(found[0], found[0]), text)
+
+
+def _cased_like(run: str, root: str) -> str:
+    capitals = [letter.isupper() for letter in run if letter in string.ascii_letters]
+    if len(capitals) > 1 and all(capitals):
+        return root.translate(_UPPER)
+    return root[0].translate(_UPPER) + root[1:] if run[0] in string.ascii_uppercase else root
+
+
 def _lowered(word: str) -> Column:
     """`lower` is much the quicker, but would change letters beyond ASCII too."""
     by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
