@@ -29,9 +29,9 @@ def peak(value, window):
     return max(-sum(n / window * math.log2(n / window) for n in own) for own in counts)
 
 
-def plain_spans(text, classes=()):
+def plain_spans(text, classes=(), whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, regex, group, shortest in BASE
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= shortest
@@ -54,13 +54,22 @@ def test_the_job_matches_the_patterns_without_python_or_broadcasts(spark, larger
     assert not re.search("Python|Arrow|Pandas|Broadcast", result._jdf.queryExecution().executedPlan().toString())
     found = {row.doc_id: row for row in result.collect()}
     for row in stored(larger_sample, "documents").to_pylist():
-        spans, own = plain_spans(row["text"]), found[row["doc_id"]]
+        spans, own = plain_spans(row["text"], whole_matches=True), found[row["doc_id"]]
         listed, counts = [":".join(map(str, span)) for span in spans], Counter(kind for kind, *_ in spans)
         assert own[1:4] == (counts["assign"], counts["access"], counts["hex"])
         assert own.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(own.spans.split(",")) and bool(own.spans) == bool(spans)
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_only_its_value_is_masked(spark, tmp_path):
+    given = documents(spark, [(1, f'😀 Token = "{"a" * 24}" passwd=short')])
+    given.write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35"
+    expected = (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert jobs.document_secrets(spark, str(tmp_path)).collect() == [expected]
+    assert redact_secrets(given, "#").first().text == '😀 Token = "#" passwd=short'
+
+
 def test_spans_and_redaction_equal_a_plain_scan(either_spark):
     long = "é ".join(f"{prose(n, 20)} token={noise(n, string.hexdigits, 30)}" for n in range(1500))
     texts = [None, "", "token:token:abcdefg", "secret = 'AKIA" + "Q" * 16, long, *map(jumble, range(300))]

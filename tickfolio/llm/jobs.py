@@ -75,7 +75,11 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's secrets, with counts and a checksum of those that the fixed patterns find."""
+    """List every document's secrets, with counts and a checksum of those that the fixed patterns find.
+
+    A pattern's span is its whole match, so that of an assignment begins at the keyword.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kinds = [pattern.kind for pattern in secrets.PATTERNS]
 
     def of_kinds(*wanted: str) -> Column:
@@ -84,7 +88,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return secrets.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return secrets.scan_secrets(documents, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -83,15 +83,20 @@ def secret_spans(
     patterns: Sequence[Pattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """An array of (kind, start, end) in code points, end exclusive, ordered by start and then by kind as listed.
 
-    Spans of different kinds may overlap. The allow list holds for the character classes only.
+    Spans of different kinds may overlap. The allow list holds for the character classes only. A pattern's span
+    covers the secret alone, or with `whole_matches` all that it matched, such as the `token = "` before a value.
     """
     allowed = "|".join(f"(?:{entry})" for entry in allow_list) or "(?!)"
 
     def by_pattern(pattern: Pattern) -> Column:
-        return _located(text, pattern.regex, pattern.group, lambda value: F.length(value) >= pattern.min_length)
+        def is_long_enough(value: Column) -> Column:
+            return F.length(value) >= pattern.min_length
+
+        return _located(text, pattern.regex, pattern.group, is_long_enough, whole_matches)
 
     def by_entropy(characters: CharacterClass) -> Column:
         def is_random(stretch: Column) -> Column:
@@ -184,7 +189,7 @@ def _reaches_threshold(value: Column, characters: CharacterClass) -> Column:
     return let(value.cast("binary"), in_any_block)
 
 
-def _located(text: Column, regex: str, group: int, accept: Callable[[Column], Column]) -> Column:
+def _located(text: Column, regex: str, group: int, accept: Callable[[Column], Column], whole: bool = False) -> Column:
     """The (start, end) of accepted matches. A match ends at the summed lengths of all gaps and matches so far."""
 
     def judged(match: Column) -> Column:
@@ -192,7 +197,8 @@ def _located(text: Column, regex: str, group: int, accept: Callable[[Column], Co
         return F.struct(F.length(match).alias("whole"), F.length(value).alias("own"), accept(value).alias("accepted"))
 
     def span(match: Column, end: Column) -> Column:
-        return F.when(match["accepted"], F.struct((end - match["own"]).alias("start"), end.alias("end")))
+        start = end - match["whole" if whole else "own"]
+        return F.when(match["accepted"], F.struct(start.alias("start"), end.alias("end")))
 
     def spans(matches: Column) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(matches))
