@@ -138,6 +138,11 @@ def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
 
+def result_sizes(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """How many bytes each task sends to Spark's driver during `work`."""
+    return [event["Task Metrics"]["Result Size"] for event in _events(spark, work) if "Task Metrics" in event]
+
+
 def jobs_run(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many Spark jobs `work` takes."""
     return sum(event["Event"] == "SparkListenerJobStart" for event in _events(spark, work))

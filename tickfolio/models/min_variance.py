@@ -20,12 +20,13 @@ from tickfolio.operators.feeds import concat_tables
 from tickfolio.operators.hierarchy import with_root
 from tickfolio.plans.calendar import Calendar
 from tickfolio.plans.lookup import Lookup
-from tickfolio.plans.scratch import pin
-from tickfolio.plans.sizes import clustered, scattered
+from tickfolio.plans.scratch import pin, pin_and_measure
+from tickfolio.plans.sizes import scattered
 
 #: A mix is good enough within this share of the lowest possible volatility, or within this distance of it.
 RELATIVE_GAP, ABSOLUTE_GAP = 1e-3, 1e-7
-_MIX = "weights array<struct<symbol string, weight double>>, point array<double>, volatility double"
+_MIX = """weights array<struct<symbol string, weight double>>, point array<double>, volatility double,
+          equal_volatility double"""
 
 
 def minimum_variance_weights(
@@ -39,16 +40,12 @@ def minimum_variance_weights(
     points = Lookup(_points(ticks, min_days), "symbol")
     symbols = with_root(positions.select("position_id", "node_id", "symbol"), roots).select("root_id", "symbol")
     held = pin(points.join(symbols.distinct(), "left_semi"))
-    equal = (
-        points.join(clustered(held, "root_id", "symbol"))
-        .selectExpr("root_id", "posexplode(vector) AS (place, move)")
-        .groupBy("root_id", "place")
-        .agg(F.avg("move").alias("move"))
-        .groupBy("root_id")
-        .agg(F.expr("sqrt(sum(move * move)) AS equal_volatility"))
-    )
-    mixes = _best_mixes(held, points, shortlist)
-    figures = Lookup(mixes.select("root_id", "volatility").join(equal, "root_id"), "root_id")
+    calmest = _most_promising(points.join(held), "variance", shortlist)
+    crowded = F.col("tried") >= shortlist
+    mixes, counts = pin_and_measure(_solved(points.join(calmest)), crowded=F.count_if(crowded))
+    if counts["crowded"]:
+        mixes = concat_tables(mixes.where(~crowded), _widened(mixes.where(crowded), held, points.table, shortlist))
+    figures = Lookup(mixes.select("root_id", "volatility", "equal_volatility"), "root_id")
     weighted = held.join(mixes.selectExpr("root_id", "inline(weights)"), ["root_id", "symbol"], "left")
     return figures.join(weighted.fillna(0.0, ["weight"]))
 
@@ -91,55 +88,69 @@ def _points(ticks: DataFrame, min_days: int) -> DataFrame:
         .join(moving.where("eligible"), "symbol")
         .selectExpr("*", "aggregate(ret, 0d, (total, x) -> total + x) / size(ret) AS centre")
         .selectExpr("symbol", "if(isnan(centre), NULL, transform(ret, x -> (x - centre) / sqrt(size(ret)))) AS vector")
-        .selectExpr("*", "aggregate(vector, 0d, (total, x) -> total + x * x) AS variance")
+        # A generator keeps Spark from rebuilding the vector, once for each of its entries, inside the filter.
+        .selectExpr("*", "explode(array(aggregate(vector, 0d, (total, x) -> total + x * x))) AS variance")
         .where("variance < double('inf')")
     )
 
 
-def _best_mixes(held: DataFrame, points: Lookup, shortlist: int) -> DataFrame:
-    """One row per root, with the fields of `_MIX`."""
+def _most_promising(rows: DataFrame, order: str, shortlist: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("root_id").orderBy(order, "symbol"))
+    return rows.select("root_id", "symbol", rank.alias("rank")).where(F.col("rank") <= shortlist).drop("rank")
+
+
+def _widened(first: DataFrame, held: DataFrame, points: DataFrame, shortlist: int) -> DataFrame:
+    """The `weights` and both volatilities over all symbols of the roots whose `first` mix came from a full list."""
 
-    def most_promising(rows: DataFrame, order: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("root_id").orderBy(order, "symbol"))
-        return rows.select("root_id", "symbol", rank.alias("rank")).where(F.col("rank") <= shortlist).drop("rank")
+    def with_vectors(rows: DataFrame) -> DataFrame:
+        # A broadcast would take all vectors through the driver for each join. No key is hot, since each of these
+        # roots holds many symbols, and each only once.
+        return rows.join(points.hint("merge"), "symbol")
 
-    candidates, rounds = most_promising(points.join(held), "variance"), []
+    held = pin(Lookup(first.select("root_id"), "root_id").join(held, "left_semi"))
+    rounds, unfinished = [first], first
     while True:
-        mixes = Lookup(_solved(candidates, points), "root_id", crowded=F.count_if(F.col("tried") >= shortlist))
-        if rounds:
-            before = rounds[-1].selectExpr("root_id", "volatility AS before")
-            unfinished = mixes.table.join(before, "root_id").where("volatility < before")
-        else:
-            unfinished = mixes.table.where(F.col("tried") >= shortlist)
-        rounds.append(mixes.table)
-        if len(rounds) == 1 and not mixes.figures["crowded"]:
-            return mixes.table
         # No mix is shorter than the lowest projection of any one symbol on the direction of this one.
         projection = "aggregate(zip_with(vector, point, (a, b) -> a * b), 0d, (total, x) -> total + x) / volatility"
         open_mixes = Lookup(unfinished.where(F.col("volatility") > ABSOLUTE_GAP), "root_id")
-        tested = points.join(open_mixes.join(held, "inner")).withColumn("projection", F.expr(projection))
-        better = pin(most_promising(tested.where(f"projection < volatility * {1 - RELATIVE_GAP}d"), "projection"))
+        members = with_vectors(open_mixes.join(held, "left_semi"))
+        tested = open_mixes.join(members, "inner").withColumn("projection", F.expr(projection))
+        lower = tested.where(f"projection < volatility * {1 - RELATIVE_GAP}d")
+        better = pin(_most_promising(lower, "projection", shortlist))
         if better.isEmpty():
-            best = F.min_by(F.struct("weights", "volatility"), "volatility").alias("best")
-            return pin(concat_tables(*rounds).groupBy("root_id").agg(best).select("root_id", "best.*"))
-        in_use = mixes.table.join(better, "root_id", "left_semi").selectExpr("root_id", "explode(weights.symbol)")
-        candidates = better.union(in_use).distinct()
+            break
+        in_use = rounds[-1].join(better, "root_id", "left_semi").selectExpr("root_id", "explode(weights.symbol)")
+        before = rounds[-1].selectExpr("root_id", "volatility AS before")
+        rounds.append(pin(_solved(with_vectors(better.union(in_use).distinct()))))
+        unfinished = rounds[-1].join(before, "root_id").where("volatility < before")
+    equal = (
+        with_vectors(held)
+        .selectExpr("root_id", "posexplode(vector) AS (place, move)")
+        .groupBy("root_id", "place")
+        .agg(F.avg("move").alias("move"))
+        .groupBy("root_id")
+        .agg(F.expr("sqrt(sum(move * move)) AS equal_volatility"))
+    )
+    best = F.min_by(F.struct("weights", "volatility"), "volatility").alias("best")
+    return pin(concat_tables(*rounds).groupBy("root_id").agg(best).select("root_id", "best.*").join(equal, "root_id"))
 
 
-def _solved(candidates: DataFrame, points: Lookup) -> DataFrame:
+def _solved(candidates: DataFrame) -> DataFrame:
+    """One row per root: how many symbols with a `vector` were `tried`, and the fields of `_MIX` for those."""
     mix_type = to_arrow_type(StructType.fromDDL(_MIX))
 
     def solve_one(members: pa.StructArray) -> dict:
         matrix = members.field("vector").flatten().to_numpy().reshape(len(members), -1)
         weights = nearest_to_origin(matrix)
         used = [pair for pair in zip(members.field("symbol").to_pylist(), weights) if pair[1] > 0]
-        return {"weights": used, "point": weights @ matrix, "volatility": np.linalg.norm(weights @ matrix)}
+        point, equal = weights @ matrix, np.linalg.norm(matrix.mean(axis=0))
+        return {"weights": used, "point": point, "volatility": np.linalg.norm(point), "equal_volatility": equal}
 
     def solve(shortlists):
         return pa.array([solve_one(members.values.sort(by="symbol")) for members in shortlists], mix_type)
 
     members = F.collect_list(F.struct("symbol", "vector")).alias("members")
-    grouped = scattered(points.join(candidates), "root_id").groupBy("root_id").agg(members)
+    grouped = scattered(candidates, "root_id").groupBy("root_id").agg(members)
     mix = F.arrow_udf(solve, _MIX)("members").alias("mix")
     solved = grouped.select("root_id", F.size("members").alias("tried"), mix)
     return solved.select("root_id", "tried", "mix.*")
