@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_table, column
+from tests.support import assert_same_table, column, plan_of
 from tickfolio.sources.clean_csv import read_inferred_ticks
 
 MARCH_4, APRIL_3 = dt.datetime(2025, 3, 4), dt.datetime(2025, 4, 3)
@@ -38,6 +38,12 @@ def test_the_time_format_follows_from_the_values(spark, tmp_path, times):
     assert column(read_inferred_ticks(spark, timed(tmp_path, times)), "ts") == list(times.values())
 
 
+def test_each_date_is_vetted_and_parsed_only_once(spark, tmp_path):
+    ticks = read_inferred_ticks(spark, timed(tmp_path, ["13/03/2025 10:00-05"]))
+    assert column(ticks, "ts") == [dt.datetime(2025, 3, 13, 15)]
+    assert plan_of(ticks).count("d/M/yyyy") == 2
+
+
 def test_one_date_at_the_very_end_decides_for_a_whole_split_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "20000")

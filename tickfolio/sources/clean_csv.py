@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickfolio.functions.columns import quoted
+from tickfolio.functions.columns import quoted, unused_name
 from tickfolio.functions.numbers import finite_or_null
 from tickfolio.functions.times import parse_iso_time, parse_timestamp
 from tickfolio.operators.feeds import concat_tables
@@ -47,17 +47,34 @@ class TickFormat:
     def time(self, text: Column) -> Column:
         """A date, alone or with a clock and an offset as in `parse_iso_time`, in UTC; NULL if it does not fit."""
         date, clock = _date_and_clock(text)
-        midnight = parse_timestamp(date, self.date_pattern)
-
-        def at(time: Column) -> Column:
-            return parse_iso_time(F.concat_ws(" ", midnight.cast("date").cast("string"), F.nullif(time, F.lit(""))))
-
-        time = at(clock)
+        return self._time(self._iso_text(parse_timestamp(date, self.date_pattern), clock), clock)
+
+    def with_time(self, text: DataFrame, name: str) -> DataFrame:
+        """Add the `time` of each `timestamp` as the column `name`.
+
+        Each step gets a column of its own. Within one conditional expression, Spark repeats a step for every use.
+        """
+        date, clock, iso = (unused_name(f"{name}_{step}", text) for step in ("date", "clock", "iso"))
+        return (
+            text.withColumns(dict(zip((date, clock), _date_and_clock(F.col("timestamp")))))
+            .withColumn(iso, self._iso_text(parse_timestamp(date, self.date_pattern), F.col(clock)))
+            .withColumn(name, self._time(F.col(iso), F.col(clock)))
+            .drop(date, clock, iso)
+        )
+
+    def _iso_text(self, midnight: Column, clock: Column) -> Column:
+        """The date with its year first, and the clock without any AM or PM; NULL if there is no date."""
         if self.twelve_hour:
-            hour, half = (F.upper(F.regexp_extract(clock, _TWELVE_HOUR_CLOCK, group)) for group in (1, 3))
-            shift = 12 * ((half == "P").cast("int") - (hour == "12").cast("int"))
-            time = at(F.regexp_replace(clock, _TWELVE_HOUR_CLOCK, "$1$2")) + shift.cast("interval hour")
-        return F.when(midnight.isNotNull(), time)
+            clock = F.regexp_replace(clock, _TWELVE_HOUR_CLOCK, "$1$2")
+        spaced = F.when(clock != "", F.concat(F.lit(" "), clock)).otherwise("")
+        return F.concat(midnight.cast("date").cast("string"), spaced)
+
+    def _time(self, iso_text: Column, clock: Column) -> Column:
+        if not self.twelve_hour:
+            return parse_iso_time(iso_text)
+        hour, half = (F.upper(F.regexp_extract(clock, _TWELVE_HOUR_CLOCK, group)) for group in (1, 3))
+        shift = 12 * ((half == "P").cast("int") - (hour == "12").cast("int"))
+        return parse_iso_time(iso_text) + shift.cast("interval hour")
 
 
 def read_uniform_ticks(
@@ -90,7 +107,8 @@ def read_inferred_ticks(spark: SparkSession, path: str) -> DataFrame:
     """
     text = read_fields(spark, path)
     found = infer_format(text)
-    return _typed(text, found.types, found.time)
+    time = unused_name("_time", text)
+    return _typed(found.with_time(text, time), found.types, lambda _: F.col(time)).drop(time)
 
 
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
