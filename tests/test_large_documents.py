@@ -148,6 +148,14 @@ def test_a_tree_that_would_overflow_a_row_is_refused_before_it_is_joined(spark,
     assert join_parts(parts, ["file"], max_bytes=2_000_000).count() == len(trees)
 
 
+def test_the_largest_of_many_files_are_not_all_parsed_by_one_task(spark, tmp_path):
+    for number in range(700):
+        (tmp_path / f"{number}.json").write_text(json.dumps({"owner": "x" * 150_000} if number < 64 else {}))
+    large = PortfolioDocuments.from_folder(spark, str(tmp_path)).accepted().where("file_id < 64")
+    shares = Counter(task for (task,) in large.select(F.spark_partition_id()).collect())
+    assert shares.total() == 64 and max(shares.values()) <= 12 + 64 / spark.sparkContext.defaultParallelism
+
+
 def test_documents_are_shuffled_once_for_both_the_roll_up_and_the_nesting(spark, trees, larger_sample):
     assert operators_of(parts_of(spark, trees))["Exchange"] == 1
     assert jobs_run(spark, lambda: compute(files.portfolio_snapshot(spark, larger_sample.folder))) <= 13

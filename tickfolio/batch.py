@@ -124,13 +124,18 @@ def run_batch(
     and with `indent` it is laid out there for reading.
     """
     check_window(window)
-    ticks = load_ticks(spark, tick_folder, output_folder, timestamp_pattern=timestamp_pattern)
-    rolling = write_table(rolling_metrics(ticks, window, FILE_ORDER), f"{output_folder}/rolling_metrics")
-    risky = write_table(return_risk_metrics(ticks, window, FILE_ORDER), f"{output_folder}/return_risk_metrics")
-
-    documents = PortfolioDocuments.from_folder(spark, portfolio_folder, node_paths=False)
-    write_table(documents.rejected(), f"{output_folder}/rejected_portfolios")
-    parts = pin(document_parts(documents, symbol_risk(ticks, window, FILE_ORDER)))
+    ticks, documents = side_by_side(
+        spark,
+        lambda: load_ticks(spark, tick_folder, output_folder, timestamp_pattern=timestamp_pattern),
+        lambda: PortfolioDocuments.from_folder(spark, portfolio_folder, node_paths=False),
+    )
+    rolling, risky, _, parts = side_by_side(
+        spark,
+        lambda: write_table(rolling_metrics(ticks, window, FILE_ORDER), f"{output_folder}/rolling_metrics"),
+        lambda: write_table(return_risk_metrics(ticks, window, FILE_ORDER), f"{output_folder}/return_risk_metrics"),
+        lambda: write_table(documents.rejected(), f"{output_folder}/rejected_portfolios"),
+        lambda: pin(document_parts(documents, symbol_risk(ticks, window, FILE_ORDER))),
+    )
     check_totals(parts.where("part_no = 1"), documents, latest_prices(ticks, FILE_ORDER))
     snapshots = write_snapshots(parts, f"{output_folder}/snapshots", documents.origin)
     if bare_snapshots or indent is not None:

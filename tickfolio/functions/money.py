@@ -129,8 +129,13 @@ class Ledger:
         return f"(double({amount}) % {_COARSER_THAN_CENTS}d)" if self._units else amount
 
     def _coarse_sums(self, amount: str) -> list[Column]:
-        digits = (f"try_cast(double({amount}) / {unit!r}d % {2.0**_LIMB_BITS!r}d AS long)" for unit in self._units)
-        return [F.expr(f"sum(cast({digit} AS {_LIMB}))") for digit in digits]
+        """Each limb skips the amounts that are too small to reach it, because even adding a decimal 0 is slow."""
+
+        def limb_sum(unit: float) -> Column:
+            digit = f"try_cast(double({amount}) / {unit!r}d % {2.0**_LIMB_BITS!r}d AS long)"
+            return F.expr(f"sum(cast({digit} AS {_LIMB})) FILTER (WHERE abs(double({amount})) >= {unit!r}d)")
+
+        return [*map(limb_sum, self._units)]
 
 
 def plus(total: Column | str, other: Column | str) -> Column:

@@ -142,5 +142,5 @@ def market_batch_run(
     spark: SparkSession, data_dir: str, output: str | None = None, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
     """Run the whole batch on the delivered files and return its summary."""
-    folders = _tick_folder(spark, data_dir), _portfolio_folder(spark, data_dir)
+    folders = side_by_side(spark, lambda: _tick_folder(spark, data_dir), lambda: _portfolio_folder(spark, data_dir))
     return batch.run_batch(spark, *folders, output or scratch_folder(spark, "batch"), window)
