@@ -195,6 +195,14 @@ def test_a_load_of_one_tick_reads_few_of_the_positions(spark, tmp_path, job):
     assert_same_table(updater.result().select("node_id", "total_value"), expected)
 
 
+def test_a_first_load_reads_its_stored_ticks_back_only_once(spark, tmp_path):
+    when = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, id) AS ts"
+    ticks = spark.range(50_000).selectExpr("id AS seq", "string(id % 5) AS symbol", when, "10d + id % 13 AS price")
+    risk = restated.SymbolRisk(spark, str(tmp_path))
+    assert records_read(spark, lambda: risk.apply(ticks, 3)) < 2.5 * 50_000
+    assert_same_table(risk.result(), symbol_risk(ticks).drop("last_ts"))
+
+
 def test_dates_may_span_the_whole_calendar(spark, tmp_path):
     when = "TIMESTAMP_NTZ '0001-01-01' + make_dt_interval(int(id) * 365200) AS ts"
     ticks = spark.range(11).selectExpr("id AS seq", "'A' AS symbol", when, "1d AS price", "'V' AS venue")

@@ -89,6 +89,12 @@ def near_paths(nodes: DataFrame) -> DataFrame:
     return node_paths(nodes, 1 + NEAR_ANCESTORS)
 
 
+def rooted_paths(nodes: DataFrame) -> DataFrame:
+    """`near_paths` with the `root_id` of `node_roots`, from one climb."""
+    rooted = _climb(nodes, 1 + NEAR_ANCESTORS).where("_climb.above IS NULL")
+    return rooted.selectExpr("*", "_climb.path", "_climb.top AS root_id").drop("_climb")
+
+
 class Ancestry:
     """Aggregates over each node's subtree or over its ancestors, at a cost that grows with the log of the depth.
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfolio.functions.money import TOTAL_TYPE, Ledger, difference, largest, plus
 from tickfolio.functions.numbers import finite_or_null
 from tickfolio.operators.feeds import concat_tables
-from tickfolio.operators.hierarchy import Ancestry, near_paths, node_roots, with_root
+from tickfolio.operators.hierarchy import Ancestry, near_paths, rooted_paths, with_root
 from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.operators.rollup import roll_up
 from tickfolio.operators.ticks import series_ticks
 from tickfolio.operators.valuation import position_metrics
 from tickfolio.operators.versions import VERSION_ORDER
 from tickfolio.plans.lookup import Lookup
+from tickfolio.plans.steps import side_by_side
 from tickfolio.sources.portfolio_json import PortfolioDocuments
 from tickfolio.streaming.restated import SymbolRisk
 from tickfolio.streaming.standing import StandingTable, buckets_of
@@ -88,37 +91,37 @@ class PortfolioValues(Updater):
 class PortfolioRollup(Updater):
     """`symbol_risk` and `portfolio_rollup`, kept current. A load redoes the trees that hold its symbols.
 
-    When the job is first set up, the portfolios are stored by root, with a list of the roots that hold each symbol.
-    A load reads only those trees.
+    Alongside the first load, the portfolios are stored by root, with a list of the roots that hold each symbol.
+    A later load reads only those trees.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, nodes: DataFrame, positions: DataFrame, window: int = DEFAULT_WINDOW
     ):
         schema = "node_id long, total_value double, aggregate_volatility double, max_drawdown double"
-
-        def paths() -> DataFrame:
-            return near_paths(node_roots(nodes.select("node_id", "parent_id"))).select("node_id", "path", "root_id")
-
-        def rooted() -> DataFrame:
-            return with_root(positions.select(*_HOLDING), self.paths.rows)
-
-        self.paths = StandingTable(spark, f"{folder}/paths", "root_id", paths)
-        self.positions = StandingTable(spark, f"{folder}/positions", "root_id", rooted)
-        held = self.positions.rows.select("symbol", "root_id")
-        self.holders = StandingTable(spark, f"{folder}/holders", "symbol", held.distinct)
+        self._spark, self._portfolios = spark, (nodes.select("node_id", "parent_id"), positions.select(*_HOLDING))
         self.symbols = SymbolRisk(spark, folder, window)
         self.nodes = KeyedTable(spark, f"{folder}/node_metrics", schema, ["node_id"])
         super().__init__(folder, self.nodes)
 
+    @cached_property
+    def _standing(self) -> tuple[StandingTable, StandingTable, StandingTable]:
+        """The paths and positions by root, and the roots that hold each symbol."""
+        spark, folder, (nodes, held) = self._spark, self.folder, self._portfolios
+        paths = StandingTable(spark, f"{folder}/paths", "root_id", lambda: rooted_paths(nodes).drop("parent_id"))
+        positions = StandingTable(spark, f"{folder}/positions", "root_id", lambda: with_root(held, paths.rows))
+        holdings = positions.rows.select("symbol", "root_id")
+        return paths, positions, StandingTable(spark, f"{folder}/holders", "symbol", holdings.distinct)
+
     def update(self, rows: DataFrame, load: int) -> None:
-        self.symbols.update(rows, load)
-        paths, positions = self.paths.rows, self.positions.rows
+        standing, _ = side_by_side(self._spark, lambda: self._standing, lambda: self.symbols.update(rows, load))
+        all_paths, all_positions, holders = standing
+        paths, positions = all_paths.rows, all_positions.rows
         if self.next_load() > 0:
             moved = Lookup(self.symbols.risk.changes(load).select("symbol"), "symbol", buckets=buckets_of("symbol"))
-            holders = self.holders.matching(moved).select("root_id").distinct()
-            roots = Lookup(holders, "root_id", buckets=buckets_of("root_id"))
-            paths, positions = self.paths.matching(roots), self.positions.matching(roots)
+            touched = holders.matching(moved).select("root_id").distinct()
+            roots = Lookup(touched, "root_id", buckets=buckets_of("root_id"))
+            paths, positions = all_paths.matching(roots), all_positions.matching(roots)
         risk = self.symbols.risk.current(load + 1)
         self.nodes.upsert(roll_up(paths, position_metrics(positions, risk)), load)
 

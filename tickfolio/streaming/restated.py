@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfolio.functions.numbers import finite_or_null
@@ -23,7 +23,7 @@ from tickfolio.operators.ticks import series_ticks
 from tickfolio.plans.lookup import Lookup
 from tickfolio.plans.moments import check_window
 from tickfolio.plans.scratch import pin
-from tickfolio.plans.series import Series, is_small
+from tickfolio.plans.series import CONTEXT, SLICE, Series, is_small
 from tickfolio.streaming.tables import AppendTable, KeyedTable, footprint, within
 from tickfolio.streaming.updater import Updater
 
@@ -62,12 +62,20 @@ class TickHistory:
     def add(self, ticks: DataFrame, load: int) -> Rewind:
         """Store a load and restate the days that it affects."""
         self.ticks.append(series_ticks(ticks), load)
-        rewind = self._rewind(load)
+        rewind = self._rewind(load) if self.ticks.loads(before=load) else self._from_start(load)
         states = pin(self._day_states(rewind))
         self.days.upsert(states, load)
         self.latest.upsert(states.where("is_latest"), load)
         return rewind
 
+    def _from_start(self, load: int) -> Rewind:
+        """The first load has no states to resume from, so its ticks need not be searched or narrowed."""
+        ticks = self.ticks.read_loads(load).selectExpr(
+            "seq", "symbol", "ts", "price", "true AS fresh", "double(NULL) AS earlier_peak"
+        )
+        no_states = self.latest.versions(load).select("symbol", *_STATE, "opened")
+        return Rewind(no_states, Series(ticks, lookback=self.tail_length - 1), lambda rows: rows)
+
     def _rewind(self, load: int) -> Rewind:
         oldest = self.ticks.read_loads(load).groupBy("symbol").agg(F.min("ts").alias("since"))
         touched = Lookup(oldest, "symbol", cells=footprint("since"))
@@ -99,30 +107,42 @@ class TickHistory:
         return Rewind(starts.table.where("state IS NOT NULL").select("symbol", "state.*"), series, narrow)
 
     def _day_states(self, rewind: Rewind) -> DataFrame:
-        def last_prices(prices: str) -> Column:
-            return F.expr(f"slice({prices}, greatest(size({prices}) - {self.tail_length - 1}, 1), {self.tail_length})")
-
-        series = rewind.ticks
-        rows = rows_with_drawdown(series, "earlier_peak").select("*", trade_date())
+        def last_prices(prices: str, count: int | str = self.tail_length) -> str:
+            return f"slice({prices}, greatest(size({prices}) - {count} + 1, 1), {self.tail_length})"
+
+        # With the date in place beforehand, the peaks, earlier prices and ends of days are found in one pass.
+        series = rewind.ticks.of(rewind.ticks.table.select("*", trade_date()))
+        earlier = {f"back_{n}": F.lag("price", n).over(series.window) for n in range(self.tail_length - 1, 0, -1)}
+        rows = rows_with_drawdown(series, "earlier_peak").withColumns({**earlier, "closes": ends_day(series)})
+        # Spark aggregates plain numbers in a hash table, whereas for a list it would sort all ticks a second time.
+        closing = (f"max_by({price}, {SLICE}) FILTER (WHERE closes)" for price in (*earlier, "price"))
         days = (
-            series.own_rows(rows.withColumn("closing", ends_day(series, self.tail_length)))
+            rows.where(f"NOT {CONTEXT}")
             .groupBy("symbol", "trade_date")
             .agg(
                 F.max("ts").alias("last_ts"),
                 F.count("*").alias("tick_count"),
                 F.max("peak").alias("peak"),
                 F.min("drawdown").alias("drawdown"),
-                F.expr("sort_array(collect_list(struct(ts, seq, price)) FILTER (WHERE closing)).price AS tail"),
+                F.expr(f"array({', '.join(closing)}) AS tail"),
             )
-            .withColumns({"tail": last_prices("tail"), "restated": F.lit(True)})
+            .withColumn("restated", F.lit(True))
         )
         so_far = Window.partitionBy("symbol").orderBy("last_ts")
         running = {
             "tick_count": F.sum("tick_count").over(so_far),
             "drawdown": F.min("drawdown").over(so_far),
-            "tail": F.flatten(F.collect_list("tail").over(so_far.rowsBetween(1 - self.tail_length, 0))),
+            "replayed": F.sum(F.expr("if(restated, tick_count, 0)")).over(so_far),
+            "resumed": F.first(F.expr("if(restated, array(), tail)")).over(so_far),
         }
-        states = concat_tables(days, rewind.states).withColumns(running).withColumn("tail", last_prices("tail"))
+        # Where the replayed ticks do not yet fill a tail, the rest comes from the state that work resumed from.
+        own = last_prices("tail", f"int(least(replayed, {self.tail_length}))")
+        states = (
+            concat_tables(days, rewind.states)
+            .withColumns(running)
+            .withColumn("tail", F.expr(f"resumed || {own}"))
+            .withColumn("tail", F.expr(last_prices("tail")))
+        )
         # A day that was only extended keeps the opening that it had.
         extended = F.lag("trade_date").over(so_far) == F.col("trade_date")
         opened = F.when(extended, F.lag("opened").over(so_far)).otherwise(F.lag(F.struct(*_STATE)).over(so_far))
