@@ -4,9 +4,11 @@ import datetime as dt
 import operator
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, minute, price_ticks, table
 from tickfolio.jobs import series, series_sql
+from tickfolio.operators import per_symbol
 from tickfolio.operators.per_symbol import RunningState, apply_per_symbol
 from tickfolio.operators.rolling import rolling_statistics
 
@@ -23,6 +25,15 @@ def test_the_exponential_average_equals_a_plain_loop(either_spark, awkward):
     assert_same_table(series.exponential_moving_average(either_spark, awkward.folder), expected)
 
 
+def test_more_ticks_get_more_tasks_and_keep_their_whole_numbers(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(per_symbol, "TASK_ROWS", 100)
+    fields = "id AS seq", "'A' AS symbol", "TIMESTAMP_NTZ '2025-01-01' AS ts", "1d AS price"
+    ticks = spark_at_scale.range(2**60, 2**60 + 2000).selectExpr(*fields)
+    found = per_symbol.exponential_moving_average(ticks).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 2000 and (found["seq"] - found["row_no"] == 2**60 - 1).all()
+    assert found["task"].value_counts().max() <= 500
+
+
 def test_a_calculation_with_a_lookback_equals_the_built_in_one(either_spark):
     ticks = price_ticks(either_spark, A=[100 + n * n % 17 for n in range(200)], B=[1, 2, 3])
     custom = apply_per_symbol(

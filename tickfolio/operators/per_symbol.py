@@ -21,10 +21,11 @@ from pyspark.sql.types import StructType
 from tickfolio.operators.rolling import DEFAULT_WINDOW
 from tickfolio.operators.ticks import series_ticks
 from tickfolio.plans.moments import check_window
-from tickfolio.plans.scratch import pin
-from tickfolio.plans.series import CONTEXT, FINAL, SLICE, TICK_ORDER, Series
+from tickfolio.plans.series import CONTEXT, FINAL, SLICE, TICK_ORDER, Sample, Series
 
 Frames = Iterator[pd.DataFrame]
+#: About how many ticks one task sorts. A larger table gets more tasks.
+TASK_ROWS = 500_000
 _STATE = "_state"
 
 
@@ -67,23 +68,35 @@ def apply_per_symbol(
     if lookback is not None and lookback < 0:
         raise ValueError(f"lookback cannot be negative: {lookback}")
     ticks = series_ticks(ticks, order)
+    sample = Sample.of(ticks.select("symbol", *order), lookback or 0, ["symbol"])
     if state is not None:
-        return _apply_with_state(Series(ticks, order), calculate, schema, state)
+        return _apply_with_state(Series(ticks, order, sample=sample), calculate, schema, state, sample.total)
     if lookback is not None:
-        return _apply_with_lookback(Series(ticks, order, lookback), calculate, schema, lookback)
+        series = Series(ticks, order, lookback, sample=sample)
+        return _apply_with_lookback(series, calculate, schema, lookback, sample.total)
 
     def whole(frames: Frames) -> Frames:
         yield calculate(pd.concat(frames, ignore_index=True))
 
-    return _per_group(_arranged(ticks, ["symbol"], order), ["symbol"], calculate if in_batches else whole, schema)
+    rows = _arranged(ticks, ["symbol"], order, sample.total)
+    return _per_group(rows, ["symbol"], calculate if in_batches else whole, schema)
 
 
-def _arranged(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+def _arranged(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: float = 0) -> DataFrame:
+    """Each group's rows side by side and in order, in as many tasks as their `total` calls for, if it is known."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_ROWS))
+    dealt = rows.repartition(tasks, *keys) if total else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order)
 
 
-def _per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[Frames], Iterable], schema) -> DataFrame:
-    """Stream each group of `_arranged` rows through `work`, as frames of bounded size."""
+def _per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[Iterator], Iterable],
+    schema,
+    unpack: Callable[[pa.RecordBatch], Any] = lambda stretch: stretch.to_pandas(),
+) -> DataFrame:
+    """Stream each group of `_arranged` rows through `work` in stretches of bounded size, by default as frames."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema, keys = to_arrow_schema(schema), list(keys)
 
@@ -95,13 +108,13 @@ def _per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[Frames], It
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in itertools.groupby(stretches(batches), itemgetter(0)):
-            for result in filter(len, work(stretch.to_pandas() for _, stretch in group)):
+            for result in filter(len, work(unpack(stretch) for _, stretch in group)):
                 yield from pa.Table.from_pandas(result, arrow_schema, preserve_index=False, nthreads=1).to_batches()
 
     return rows.mapInArrow(run, schema)
 
 
-def _apply_with_lookback(series: Series, calculate, schema, lookback: int) -> DataFrame:
+def _apply_with_lookback(series: Series, calculate, schema, lookback: int, total: float) -> DataFrame:
     columns = series.table.columns
 
     def calculate_slice(frames: Frames) -> Frames:
@@ -114,11 +127,11 @@ def _apply_with_lookback(series: Series, calculate, schema, lookback: int) -> Da
             yield result[~frame[CONTEXT].to_numpy()]
             earlier = [frame.tail(lookback).assign(**{CONTEXT: True})] if lookback else []
 
-    rows = _arranged(series.rows(), series.partition, series.order)
+    rows = _arranged(series.rows(), series.partition, series.order, total)
     return _per_group(rows, series.partition, calculate_slice, schema)
 
 
-def _apply_with_state(series: Series, calculate, schema, state: RunningState) -> DataFrame:
+def _apply_with_state(series: Series, calculate, schema, state: RunningState, total: float) -> DataFrame:
     """Summarise all slices at once, chain the summaries per symbol, then calculate all slices at once."""
     _, summarise, advance = state
     columns, initial, rows = series.table.columns, pickle.dumps(state.initial), series.rows()
@@ -135,28 +148,32 @@ def _apply_with_state(series: Series, calculate, schema, state: RunningState) ->
                 current = advance(current, pickle.loads(summary))
             yield pd.DataFrame({"symbol": [symbol], SLICE: number + 1, _STATE: pickle.dumps(current)})
 
-    def calculate_slice(frames: Frames) -> Frames:
+    def state_and_ticks(stretch: pa.RecordBatch) -> tuple[bytes | None, pd.DataFrame]:
+        # The state's row goes before pandas sees it, since its NULLs would turn whole numbers into floats.
+        start = stretch[_STATE][0].as_py()
+        return start, stretch.select(columns).slice(0 if start is None else 1).to_pandas()
+
+    def calculate_slice(stretches: Iterator[tuple[bytes | None, pd.DataFrame]]) -> Frames:
         current, before = pickle.loads(initial), None
-        for frame in frames:
-            if isinstance(frame[_STATE].iloc[0], bytes):
-                current = pickle.loads(frame[_STATE].iloc[0])
+        for start, frame in stretches:
+            if start is not None:
+                current = pickle.loads(start)
             elif before is not None:
-                current = advance(current, summarise(before[columns]))
-            yield calculate(frame[columns], current)
-            before = frame
+                current = advance(current, summarise(before))
+            if len(frame):
+                yield calculate(frame.copy(), current)
+                before = frame.copy()
 
     keys, order, packed = series.partition, series.order, f"symbol string, {SLICE} int"
-    if not series.is_sliced:
-        stateless = _arranged(rows, keys, order).withColumn(_STATE, F.lit(None).cast("binary"))
-        return _per_group(stateless, keys, calculate_slice, schema)
-    earlier = _arranged(rows.where(f"NOT {FINAL}"), keys, order)
-    summaries = _per_group(earlier, keys, summarise_slice, f"{packed}, step long, summary binary")
-    by_symbol = _arranged(summaries, ["symbol"], [SLICE, "step"])
-    starts = _per_group(by_symbol, ["symbol"], chain, f"{packed}, {_STATE} binary")
-    # A slice's state rides on its first row. The window has already brought the slice together, in order.
-    first = F.when(F.row_number().over(series.window) == 1, F.col(_STATE))
-    started = rows.join(pin(starts).hint("merge"), keys, "left").withColumn(_STATE, first)
-    return _per_group(started.sortWithinPartitions(*keys, *order), keys, calculate_slice, schema)
+    started = rows.withColumn(_STATE, F.lit(None).cast("binary")).drop(CONTEXT, FINAL)
+    if series.is_sliced:
+        earlier = _arranged(rows.where(f"NOT {FINAL}"), keys, order, total)
+        summaries = _per_group(earlier, keys, summarise_slice, f"{packed}, step long, summary binary")
+        by_symbol = _arranged(summaries, ["symbol"], [SLICE, "step"])
+        starts = _per_group(by_symbol, ["symbol"], chain, f"{packed}, {_STATE} binary")
+        # A slice's state is a row without a time, so the one sort of the ticks puts it ahead of them.
+        started = started.unionByName(starts, allowMissingColumns=True)
+    return _per_group(_arranged(started, keys, order, total), keys, calculate_slice, schema, state_and_ticks)
 
 
 def exponential_moving_average(ticks: DataFrame, span: int = DEFAULT_WINDOW) -> DataFrame:

@@ -83,6 +83,8 @@ class Sample(NamedTuple):
     fraction: float = 0
     #: About how many rows of the table share a key at most.
     longest: float = 0
+    #: About how many rows the table has.
+    total: float = 0
 
     @classmethod
     def of(cls, table: DataFrame, lookback: int = 0, keys: Sequence[str] = (), slice_rows: int | None = None) -> Sample:
@@ -94,8 +96,8 @@ class Sample(NamedTuple):
         # A frequent-items sketch of k counters is off by at most 3.5 / k of the rows.
         top = f"get(approx_top_k(xxhash64({', '.join(['0', *map(quoted, keys)])}), 1, 350), 0).count"
         longest = F.expr(f"coalesce({top}, 0) + count(*) / 100")
-        rows, figures = pin_and_measure(table.sample(fraction, seed=0), longest=longest)
-        return cls(rows, fraction, figures["longest"] / fraction)
+        rows, figures = pin_and_measure(table.sample(fraction, seed=0), longest=longest, total=F.count("*"))
+        return cls(rows, fraction, figures["longest"] / fraction, figures["total"] / fraction)
 
     def through(self, derive: Callable[[DataFrame], DataFrame]) -> Sample:
         """The sample of a table that `derive` makes, row by row, from the sampled one."""
