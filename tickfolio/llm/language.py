@@ -32,6 +32,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _BATCH_TEXTS, _BATCH_BYTES = 64, 256 << 10
 _TRAINING_TASKS = 16
 _WINDOW_CHARACTERS = 1024
+_ROUNDING = 1e-12
 _LETTER = r"\p{L}"
 _LETTERS_ONLY = re.sub(rb"[^a-z\x80-\xff]", b" ", bytes(range(256)))
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -84,7 +85,9 @@ class LanguageModel:
         if self.landmarks:
             outputs = self.landmarks.kernel(texts) @ self.weights
             lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-            choice[lettered] = outputs.argmax(axis=1)[lettered]
+            # A matrix product may round equal columns differently, which must not decide a tie.
+            tied = outputs >= outputs.max(axis=1, keepdims=True) - _ROUNDING
+            choice[lettered] = tied.argmax(axis=1)[lettered]
             score[lettered] = outputs.max(axis=1).clip(0, 1)[lettered]
         names = pa.array([*self.languages, UNDETERMINED]).take(choice)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
